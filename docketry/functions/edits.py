@@ -14,13 +14,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 OPERATIONS = ("ins", "del", "rep")
 EDIT_COUNTS = tuple(f"n_{operation}" for operation in OPERATIONS)
 
 _RESULT_TYPE = StructType([StructField(name, IntegerType()) for name in EDIT_COUNTS])
 _LENGTH_CLASSES = (16, 32, 64, 1024, 8192, 65536)
+_CHARACTERS_AT_ONCE = 250_000
 
 
 def edit_counts(observed: Column | str, target: Column | str) -> Column:
@@ -31,6 +32,17 @@ def edit_counts(observed: Column | str, target: Column | str) -> Column:
     return F.arrow_udf(count_edits, _RESULT_TYPE)(observed, target)
 
 
+def edit_counts_of_each(observed: Column | str, target: Column | str) -> Column:
+    """The ``edit_counts`` of each text in the array ``observed``. A null array is read as empty."""
+    return F.arrow_udf(_count_edits_of_each, ArrayType(_RESULT_TYPE))(observed, target)
+
+
+def _count_edits_of_each(observed: pa.Array, target: pa.Array) -> pa.Array:
+    sizes = pc.list_value_length(observed).fill_null(0).to_numpy()
+    counts = count_edits(observed.flatten(), target.take(np.repeat(np.arange(len(sizes)), sizes)))
+    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]), counts)
+
+
 def count_edits(observed: pa.Array, target: pa.Array) -> pa.Array:
     """Edit counts for one Arrow batch. Labels repeat heavily, so each distinct pair is aligned only once."""
     left, right = _Texts(observed), _Texts(target)
@@ -41,8 +53,10 @@ def count_edits(observed: pa.Array, target: pa.Array) -> pa.Array:
     size_class = left.length_classes[left_ids] * (len(_LENGTH_CLASSES) + 1) + right.length_classes[right_ids]
     counts = np.empty((len(EDIT_COUNTS), len(pairs)), dtype=np.int32)
     for size in np.unique(size_class):
-        chosen = np.flatnonzero(size_class == size)
-        counts[:, chosen] = _align(*left.padded(left_ids[chosen]), *right.padded(right_ids[chosen]))
+        alike = np.flatnonzero(size_class == size)
+        longest = max(left.lengths[left_ids[alike]].max(), right.lengths[right_ids[alike]].max(), 1)
+        for chosen in np.array_split(alike, min(len(alike), len(alike) * longest // _CHARACTERS_AT_ONCE + 1)):
+            counts[:, chosen] = _align(*left.padded(left_ids[chosen]), *right.padded(right_ids[chosen]))
     return pa.StructArray.from_arrays([count[pair_of_row] for count in counts], names=EDIT_COUNTS)
 
 

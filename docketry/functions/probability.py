@@ -9,40 +9,41 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from docketry.functions.edits import EDIT_COUNTS
+from docketry.settings import NoiseRates
 
 # A probability or density below this is reported as 0.
 NEGLIGIBLE = 1e-300
 
 LOG_ROOT_TWO_PI = math.log(2 * math.pi) / 2
 
-# The greatest number whose factorial fits a bigint.
-_LARGEST_EXACT_FACTORIAL = 20
+_TABLED_FACTORIALS = 32
 
 
 def total(terms: Iterable[Column]) -> Column:
     return reduce(operator.add, terms)
 
 
-def log_factorial(count: str) -> Column:
-    """ln(k!), by Stirling's series where k! is too large; there the series is exact to twelve digits."""
-    return F.expr(
-        f"""IF({count} <= {_LARGEST_EXACT_FACTORIAL},
-               ln(factorial({count})),
-               ({count} + 0.5D) * ln({count}) - {count} + {LOG_ROOT_TWO_PI}D
-                   + 1 / (12D * {count}) - 1 / (360 * pow({count}, 3)) + 1 / (1260 * pow({count}, 5)))"""
-    )
+def log_factorial(count: Column) -> Column:
+    """ln(k!) from a table, and beyond it by Stirling's series, which is there exact to thirteen digits."""
+    table = F.expr(f"array({', '.join(f'{math.lgamma(k + 1)}D' for k in range(_TABLED_FACTORIALS))})")
+    k = count.cast("double")
+    corrections = (1 / 12 - (1 / 360 - 1 / 1260 / (k * k)) / (k * k)) / k
+    return F.coalesce(F.get(table, count), (k + 0.5) * F.ln(k) - k + LOG_ROOT_TWO_PI + corrections)
 
 
-def poisson_log_pmf(count: str, mean: Column | float) -> Column:
-    """The log probability of a count. A mean of 0 puts all probability on the count 0."""
-    observed, mean = F.col(count), F.lit(mean)
-    general = observed * F.ln(mean) - mean - log_factorial(count)
-    return F.when(observed == 0, -mean).when(mean == 0, -math.inf).otherwise(general)
+def noise_log_likelihood(edits: Column, rates: NoiseRates, scale: Column | None = None) -> Column:
+    """The log probability of ``edit_counts`` as three independent Poisson counts, with means ``rates`` times ``scale``.
 
+    A mean of 0 puts all probability on the count 0.
+    """
+    counts, scale = [edits[name] for name in EDIT_COUNTS], F.lit(1.0) if scale is None else scale
+    terms = (times_log(count, scale * rate) - log_factorial(count) for count, rate in zip(counts, rates, strict=True))
+    return total(terms) - scale * sum(rates)
 
-def noise_log_likelihood(means: Iterable[Column | float]) -> Column:
-    """The log probability of a row's ``n_ins``, ``n_del`` and ``n_rep`` as three independent Poisson counts."""
-    return total(poisson_log_pmf(count, mean) for count, mean in zip(EDIT_COUNTS, means, strict=True))
+
+def times_log(count: Column, mean: Column) -> Column:
+    """``count * ln(mean)``, which is 0 for the count 0 whatever the mean."""
+    return F.when(count == 0, 0.0).otherwise(count * F.coalesce(F.ln(mean), F.lit(-math.inf)))
 
 
 def from_log(log_value: Column) -> Column:

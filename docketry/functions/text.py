@@ -1,28 +1,24 @@
 """Cleaning OCR text and finding numbers in it."""
 
-import sys
 import unicodedata
+from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SPACE = r"\p{IsWhite_Space}"
 _NUMBER = r"\p{Nd}+\.?\p{Nd}*"
 
+# Only ideographs, tags and private characters lie beyond this code point.
+_END_OF_SCRIPTS = 0x20000
+
 # Weighbridges print kilograms to the gram.
 _DECIMAL_PLACES = 3
 
 
-def has_text(text: Column | str) -> Column:
-    """False for null and for the empty text; white space counts as text."""
-    return F.coalesce(F.octet_length(text), F.lit(0)) > 0
-
-
 def tidy(text: Column) -> Column:
     """Strip Unicode white space from both ends, then turn each line feed into a space."""
-    stripped = F.regexp_replace(text, rf"\A{_SPACE}+|{_SPACE}(?<!{_SPACE}{{2}}){_SPACE}*+\z", "")
-    return F.replace(stripped, F.lit("\n"), F.lit(" "))
+    return F.replace(F.btrim(text, F.lit(_characters(str.isspace))), F.lit("\n"), F.lit(" "))
 
 
 def first_number(text: Column | str) -> Column:
@@ -36,7 +32,9 @@ def first_number(text: Column | str) -> Column:
 def number_value(number: Column) -> Column:
     """A ``first_number`` as a double, infinite on overflow. Digits of any script count by their worth."""
     is_ascii = F.octet_length(number) == F.length(number)
-    return F.when(is_ascii, number).otherwise(F.translate(number, *_digit_worths())).cast("double")
+    digits = _characters(str.isdecimal)
+    worths = "".join(str(unicodedata.decimal(digit)) for digit in digits)
+    return F.when(is_ascii, number).otherwise(F.translate(number, digits, worths)).cast("double")
 
 
 def is_plain_number(text: Column | str) -> Column:
@@ -58,6 +56,5 @@ def probability_text(probability: Column) -> Column:
 
 
 @cache
-def _digit_worths() -> tuple[str, str]:
-    digits = "".join(filter(str.isdecimal, map(chr, range(128, sys.maxunicode))))
-    return digits, "".join(str(unicodedata.decimal(digit)) for digit in digits)
+def _characters(belongs: Callable[[str], bool]) -> str:
+    return "".join(filter(belongs, map(chr, range(_END_OF_SCRIPTS))))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.operators.matching import REQUEST, best_match, score
+from docketry.operators.matching import REQUEST, WITHOUT_VALUE, best_match, score, slices
 from docketry.operators.noise import IS_PAIR
 from docketry.operators.relational import rows_of
 from docketry.settings import NoiseRates, Thresholds
@@ -17,12 +17,12 @@ def match_labelled(labelled: DataFrame, fields: Sequence[str], rates: NoiseRates
     Each field also gets one row without a document, so that counts by field exist even if there are no documents.
     """
     each_field = F.explode(F.lit(list(fields))).alias("field")
-    is_true = F.expr("lower(actual_field_name) <=> field")
-    scored = score(labelled.select("*", each_field).withColumn("is_true", is_true), rates)
-    matches = scored.groupBy(*REQUEST).agg(
-        best_match(thresholds, carry=["sample_id", "is_true"]).alias("match"), F.bool_or("is_true").alias("is_present")
+    rows = labelled.selectExpr("doc_id", "sample_id AS row_idx", "field_name", "lower(actual_field_name) AS actual")
+    sliced = slices(rows, (*WITHOUT_VALUE, "actual"), F.collect_set("actual").alias("actuals")).select("*", each_field)
+    matches = score(sliced, rates).groupBy(*REQUEST).agg(
+        best_match(thresholds).alias("match"), F.expr("bool_or(array_contains(actuals, field)) AS is_present")
     )
-    judged = matches.selectExpr(*REQUEST, "match.*", "is_present", "match.best.is_true AS is_correct").drop("best")
+    judged = matches.selectExpr(*REQUEST, "match.*", "is_present", "match.best.actual = field AS is_correct").drop("best")
     placeholders = labelled.sparkSession.range(0, 1, numPartitions=1).select(each_field)
     return judged.unionByName(placeholders, allowMissingColumns=True)
 

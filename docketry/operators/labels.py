@@ -7,9 +7,10 @@ all with all.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from docketry.functions.edits import edit_counts
 from docketry.functions.probability import noise_log_likelihood
 from docketry.operators.components import connected_components
-from docketry.operators.matching import scaled_to_field, with_edits
+from docketry.operators.matching import field_length_scale
 from docketry.operators.relational import salted_join, shuffle_partitions
 from docketry.settings import NoiseRates
 from docketry.storage import materialize
@@ -100,10 +101,11 @@ def similar_pairs(labels: DataFrame, fields: DataFrame, max_distance: int) -> Da
 def classify(rows: DataFrame, fields: DataFrame, rates: NoiseRates, max_distance: int) -> DataFrame:
     """For each distinct label, the most probable of the nearby known ``fields``, which each have a ``prior``."""
     labels = _labelled(rows).select("label").distinct()
-    nearby = with_edits(similar_pairs(labels, fields.select("field", "prior"), max_distance))
-    score = F.col("prior") * F.exp(noise_log_likelihood(scaled_to_field(rates)))
+    score = F.col("prior") * F.exp(noise_log_likelihood(F.col("edits"), rates, field_length_scale()))
     return (
-        nearby.select("label", "field", score.alias("score"))
+        similar_pairs(labels, fields.select("field", "prior"), max_distance)
+        .withColumn("edits", edit_counts("label", "field"))
+        .select("label", "field", score.alias("score"))
         .unionByName(labels, allowMissingColumns=True)
         .groupBy("label")
         .agg(

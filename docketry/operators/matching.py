@@ -7,13 +7,13 @@ posterior is.
 """
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docketry.functions.edits import edit_counts
+from docketry.functions.edits import edit_counts_of_each
 from docketry.functions.names import stem
 from docketry.functions.probability import from_log, noise_log_likelihood
 from docketry.operators.ocr import TASK_ORDER
@@ -24,11 +24,12 @@ from docketry.storage import materialize
 
 REQUEST = ("doc_id", "field")
 CANDIDATE = ("row_idx", "field_name", "field_value")
+WITHOUT_VALUE = ("row_idx", "field_name")
 
 # A document is handled in slices of 2 ** SLICE_BITS consecutive row numbers. An ordinary one has only slice 0.
 SLICE_BITS = 9
 
-# Row numbers below this are those of ordinary documents; see ``match_nearby``.
+# Row numbers below this are those of ordinary documents; see ``nearby_rows``.
 _ORDINARY_ROWS = 32
 
 
@@ -50,57 +51,45 @@ def explode_requests(tasks: DataFrame) -> DataFrame:
     return tasks.selectExpr("* EXCEPT (field_map)", "posexplode(field_map) AS (field_pos, field, extractor)")
 
 
-def _slices(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """The distinct candidates of each slice of each document, as one row.
+def slices(rows: DataFrame, identity: Sequence[str] = CANDIDATE, *figures: Column) -> DataFrame:
+    """One row for each slice of each document, with its distinct ``candidates`` in order and any further aggregates.
 
-    This one shuffle drops repeated rows (already on the map side), cuts a huge document into bounded pieces and lays
-    the pieces out for the join with the requests.
+    Rows are the same if they agree in ``identity``. This one shuffle drops repeats (already on the map side), cuts a
+    huge document into bounded pieces, and lays the pieces out for the join with the requests.
     """
-    return (
-        rows.where("field_name != ''")
-        .groupBy("doc_id", F.shiftright("row_idx", SLICE_BITS).alias("slice"))
-        .agg(F.collect_set(F.struct(*identity)).alias("candidates"))
-    )
-
+    candidates = F.sort_array(F.collect_set(F.when(F.expr("field_name != ''"), F.struct(*identity))))
+    return rows.groupBy("doc_id", _slice_number()).agg(candidates.alias("candidates"), *figures)
 
-def pair_with_field(rows: DataFrame, field: str, identity: Sequence[str] = CANDIDATE) -> DataFrame:
-    """Every document's distinct candidates, each paired with the same ``field``."""
-    return _slices(rows, identity).select("doc_id", F.lit(field).alias("field"), F.inline("candidates"))
 
+def _slice_number() -> Column:
+    return F.expr(f"shiftright(row_idx, {SLICE_BITS}) AS slice")
 
-def pair_with_requests(requests: DataFrame, rows: DataFrame, identity: Sequence[str] = CANDIDATE) -> DataFrame:
-    """Each request with each distinct candidate of its document. Rows are the same if they agree in ``identity``.
 
-    No request is lost: where there is no candidate to pair it with, the candidate's columns are null.
-    """
-    further_slices = (
-        rows.where(f"row_idx < 0 OR row_idx >= {1 << SLICE_BITS}")
-        .select("doc_id", F.shiftright("row_idx", SLICE_BITS).alias("slice"))
-        .distinct()
-    )
-    per_slice = requests.withColumn("slice", F.lit(0)).unionByName(requests.join(further_slices, "doc_id"))
-    paired = per_slice.join(_slices(rows, identity), ["doc_id", "slice"], "left")
-    return paired.selectExpr("* EXCEPT (candidates)", "inline_outer(candidates)")
+def requested_slices(requests: DataFrame, rows: DataFrame, identity: Sequence[str] = CANDIDATE) -> DataFrame:
+    """Each request with each of its document's ``slices``. Every request has slice 0, if only with null candidates."""
+    further = rows.where(f"row_idx < 0 OR row_idx >= {1 << SLICE_BITS}").select("doc_id", _slice_number()).distinct()
+    per_slice = requests.withColumn("slice", F.lit(0)).unionByName(requests.join(further, "doc_id"))
+    return per_slice.join(slices(rows, identity), ["doc_id", "slice"], "left")
 
 
-def with_edits(pairs: DataFrame, observed: Column | str = "label", target: str = "field") -> DataFrame:
-    """Add ``n_ins``, ``n_del`` and ``n_rep``."""
-    return pairs.withColumn("edits", edit_counts(observed, target)).selectExpr("* EXCEPT (edits)", "edits.*")
+def field_length_scale() -> Column:
+    """The factor that makes the noise rates grow with the length of the wanted ``field``."""
+    return F.length("field") / RATE_LENGTH
 
 
-def likelihood(means: Iterable[Column | float]) -> Column:
-    """The likelihood of a pair at the given Poisson means; 0 if it has no label."""
-    return F.when(F.expr("label != ''"), from_log(noise_log_likelihood(means))).otherwise(0.0)
+def _likelihoods(rates: NoiseRates, scale: Column | None = None) -> Column:
+    return F.transform(F.transform("edits", lambda edits: noise_log_likelihood(edits, rates, scale)), from_log)
 
 
-def scaled_to_field(rates: NoiseRates) -> list[Column]:
-    """Poisson means that grow with the length of the wanted ``field``."""
-    return [F.length("field") / RATE_LENGTH * rate for rate in rates]
+def score(sliced: DataFrame, rates: NoiseRates, scale: Column | None = None) -> DataFrame:
+    """Add the ``edits`` and ``likelihoods`` of a slice's candidates as readings of ``field``."""
+    labels = F.transform("candidates.field_name", F.lower)
+    aligned = sliced.withColumn("edits", edit_counts_of_each(labels, "field"))
+    return aligned.withColumn("likelihoods", _likelihoods(rates, scale))
 
 
-def score(pairs: DataFrame, means: Iterable[Column | float]) -> DataFrame:
-    """Add the lower-cased ``label``, its edit counts against ``field``, and its ``likelihood``."""
-    return with_edits(pairs.withColumn("label", F.lower("field_name"))).withColumn("likelihood", likelihood(means))
+def _summed(likelihoods: str) -> Column:
+    return F.expr(f"aggregate({likelihoods}, 0D, (sum, likelihood) -> sum + likelihood)")
 
 
 def outcome_of(greatest: Column, posterior: Column, thresholds: Thresholds) -> Column:
@@ -112,28 +101,29 @@ def outcome_of(greatest: Column, posterior: Column, thresholds: Thresholds) -> C
     )
 
 
-def best_match(thresholds: Thresholds, by: str = "likelihood", carry: Sequence[str] = CANDIDATE) -> Column:
-    """Aggregate a request's scored pairs into ``(outcome, likelihood, posterior, best)``.
+def best_match(thresholds: Thresholds, by: str = "likelihoods") -> Column:
+    """Aggregate a request's scored slices into ``(outcome, likelihood, posterior, best)``.
 
-    ``best`` holds the ``carry`` columns of the likeliest candidate; ties go to the smallest of those.
+    ``best`` is the likeliest candidate; ties go to the first.
     """
-    greatest = F.max(by)
-    posterior = F.try_divide(greatest, F.sum(by))
+    greatest = F.zeroifnull(F.max(F.array_max(by)))
+    posterior = F.try_divide(greatest, F.sum(_summed(by)))
+    leader = f"get(candidates, int(array_position({by}, array_max({by}))) - 1)"
     return F.struct(
         outcome_of(greatest, posterior, thresholds).alias("outcome"),
         greatest.alias("likelihood"),
         posterior.alias("posterior"),
-        F.min(F.struct(F.negative(by).alias("order"), *carry)).alias("best"),
+        F.expr(f"min(struct(coalesce(-array_max({by}), 1) AS order, {leader} AS leader)).leader AS best"),
     )
 
 
-def with_match(decided: DataFrame, match: str = "match") -> DataFrame:
-    """Spread a ``best_match`` into columns, adding the ``row_idx`` and ``value_string`` of matched requests."""
+def with_match(decided: DataFrame) -> DataFrame:
+    """Spread the ``best_match`` in ``match`` into columns, adding the ``row_idx`` and ``value_string`` if it matched."""
     return decided.selectExpr(
-        f"* EXCEPT ({match})",
-        f"{match}.*",
-        f"IF({match}.outcome = 'matched', {match}.best.row_idx, NULL) AS row_idx",
-        f"IF({match}.outcome = 'matched', {match}.best.field_value, NULL) AS value_string",
+        "* EXCEPT (match)",
+        "match.*",
+        "IF(match.outcome = 'matched', match.best.row_idx, NULL) AS row_idx",
+        "IF(match.outcome = 'matched', match.best.field_value, NULL) AS value_string",
     )
 
 
@@ -146,40 +136,47 @@ def match_requests(
     requests: DataFrame, rows: DataFrame, rates: NoiseRates, thresholds: Thresholds, identity: Sequence[str] = CANDIDATE
 ) -> DataFrame:
     """Every request, with all its columns and its match among the OCR ``rows`` of its document."""
-    return decide(score(pair_with_requests(requests, rows, identity), rates), requests.columns, thresholds)
+    return decide(score(requested_slices(requests, rows, identity), rates), requests.columns, thresholds)
 
 
 def compare_models(
     requests: DataFrame,
     rows: DataFrame,
-    old_means: Iterable[Column | float],
-    new_means: Iterable[Column | float],
     thresholds: Thresholds,
+    old_rates: NoiseRates,
+    new_rates: NoiseRates,
+    new_scale: Column | None = None,
 ) -> DataFrame:
-    """Match at the new means, with the ``best_match`` at the old ones in ``old``. Labels are aligned only once."""
-    scored = score(pair_with_requests(requests, rows), new_means).withColumn("old_likelihood", likelihood(old_means))
-    old = best_match(thresholds, by="old_likelihood", carry=["row_idx"])
-    return with_match(scored.groupBy(*requests.columns).agg(best_match(thresholds).alias("match"), old.alias("old")))
+    """Match by the new model, with the ``best_match`` at the old rates in ``old``. Labels are aligned only once."""
+    scored = score(requested_slices(requests, rows), new_rates, new_scale).withColumn("old", _likelihoods(old_rates))
+    both = best_match(thresholds).alias("match"), best_match(thresholds, by="old").alias("old")
+    return with_match(scored.groupBy(*requests.columns).agg(*both))
 
 
-def match_nearby(
+def nearby_rows(
     requests: DataFrame, rows: DataFrame, rates: NoiseRates, thresholds: Thresholds, tolerance: float
 ) -> DataFrame:
-    """Like ``match_requests``, but labels far from the field are neither aligned nor aggregated.
+    """Thin the OCR rows out during the scan, so that matching shuffles and aligns less.
 
-    Where a field is present, the posterior is too high by at most ``tolerance``, however large the document. Half of
-    the likelihood that may be neglected for this is shared by the first row numbers and half by all others, which
-    sets how far a label may be in each part. Where a field is absent, only the outcome means anything.
+    A label is at least as many edits from a field as their lengths differ. Labels too far from every wanted field to
+    matter are dropped, and those too far to be picked lose their value. Whether a field is present, and its pick, stay
+    exact. Its posterior rises by at most ``tolerance`` however large the document is: half of the likelihood that may
+    be neglected is shared by the first row numbers, and half by all the others.
     """
     allowance = tolerance * thresholds.likelihood / 2
     ordinary, further = _reach(rates, allowance / _ORDINARY_ROWS), _reach(rates, allowance / 2**32)
-    reach = f"IF(row_idx BETWEEN 0 AND {_ORDINARY_ROWS - 1}, {ordinary}, {further})"
-    near = pair_with_requests(requests, rows).where(f"levenshtein(lower(field_name), field, {reach}) >= 0")
-    return decide(score(near.unionByName(requests, allowMissingColumns=True), rates), requests.columns, thresholds)
+    wanted = requests.agg(F.expr("struct(min(length(field)) AS shortest, max(length(field)) AS longest)")).scalar()
+    return (
+        rows.withColumns({"wanted": wanted, "length": F.length(F.lower("field_name"))})
+        .withColumn("gap", F.expr("greatest(length - wanted.longest, wanted.shortest - length)"))
+        .where(f"gap <= IF(row_idx BETWEEN 0 AND {_ORDINARY_ROWS - 1}, {ordinary}, {further})")
+        .withColumn("field_value", F.expr(f"IF(gap <= {_reach(rates, thresholds.likelihood)}, field_value, NULL)"))
+        .select(*rows.columns)
+    )
 
 
 def _reach(rates: NoiseRates, negligible: float) -> int:
-    """The edit distance beyond which no label is likelier than ``negligible``.
+    """The edit distance beyond which every label is less likely than ``negligible``.
 
     The likeliest split of one more edit always extends the likeliest split so far, as Poisson counts are log-concave.
     """
@@ -187,37 +184,44 @@ def _reach(rates: NoiseRates, negligible: float) -> int:
     for distance in count():
         factor, kind = max((mean / (n + 1), kind) for kind, (mean, n) in enumerate(zip(means, edits, strict=True)))
         likeliest *= factor
-        if factor <= 1 and likeliest <= negligible:
+        if factor <= 1 and likeliest < negligible:
             break
         edits[kind] += 1
     return distance
 
 
-def with_posteriors(scored: DataFrame) -> DataFrame:
-    """Add each candidate's ``posterior``. Sums are handed back slice by slice, so a huge document stays spread out."""
-    totals = (
-        scored.groupBy(*REQUEST, "slice")
-        .agg(F.sum("likelihood").alias("total"))
-        .withColumn("total", F.sum("total").over(Window.partitionBy(*REQUEST)))
+def posteriors(scored: DataFrame) -> DataFrame:
+    """One row for each candidate of each request, with its ``row_idx``, ``likelihood`` and ``posterior``.
+
+    A request's sum is handed back slice by slice, so a huge document stays spread out.
+    """
+    piece = [*REQUEST, "slice"]
+    scored = materialize(scored.select(*piece, "candidates.row_idx", "likelihoods", _summed("likelihoods").alias("sum")))
+    totals = scored.select(*piece, F.sum("sum").over(Window.partitionBy(*REQUEST)).alias("total"))
+    return (
+        scored.join(totals, piece)
+        .selectExpr(*REQUEST, "total", "inline(arrays_zip(row_idx, likelihoods)) AS (row_idx, likelihood)")
+        .selectExpr("* EXCEPT (total)", "try_divide(likelihood, total) AS posterior")
     )
-    return scored.join(totals, [*REQUEST, "slice"]).withColumn("posterior", F.try_divide("likelihood", "total"))
 
 
 def top_candidates(scored: DataFrame, thresholds: Thresholds, places: int) -> DataFrame:
     """The likeliest candidates of each request, with their ``place`` and ``posterior`` and the request's outcome."""
-    candidate = F.when(F.col("likelihood") > 0, F.struct(F.negative("likelihood").alias("order"), *CANDIDATE))
-    per_slice = scored.groupBy(*REQUEST, "slice").agg(
-        F.sum("likelihood").alias("slice_total"),
-        F.slice(F.sort_array(F.collect_list(candidate)), 1, places).alias("leaders"),
+    order = "sort_array(transform(likelihoods, (likelihood, i) -> struct(-likelihood AS order, i AS i)))"
+    leaders = (
+        scored.withColumn("slice_sum", _summed("likelihoods"))
+        .selectExpr("*", f"posexplode(slice({order}, 1, {places})) AS (slice_place, leader)")
+        .selectExpr(*REQUEST, "slice_sum", "slice_place", "-leader.order AS likelihood", "candidates[leader.i] AS row")
+        .where("likelihood > 0")
     )
     request = Window.partitionBy(*REQUEST)
-    ranked = per_slice.select(*REQUEST, "slice_total", F.posexplode("leaders")).select(
+    ranked = leaders.select(
         *REQUEST,
-        *(f"col.{name}" for name in CANDIDATE),
-        F.negative("col.order").alias("likelihood"),
-        F.row_number().over(request.orderBy("col.order", "col.row_idx")).alias("place"),
-        F.negative(F.min("col.order").over(request)).alias("greatest"),
-        F.sum(F.expr("IF(pos = 0, slice_total, 0)")).over(request).alias("total"),
+        "row.*",
+        "likelihood",
+        F.row_number().over(request.orderBy(F.desc("likelihood"), "row.row_idx")).alias("place"),
+        F.max("likelihood").over(request).alias("greatest"),
+        F.sum(F.expr("IF(slice_place = 0, slice_sum, 0)")).over(request).alias("total"),
     )
     return ranked.where(F.col("place") <= places).withColumns(
         {

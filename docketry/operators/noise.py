@@ -12,9 +12,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from docketry.functions.edits import EDIT_COUNTS, OPERATIONS
-from docketry.functions.probability import from_log, log_factorial, noise_log_likelihood, total
-from docketry.operators.matching import pair_with_field, with_edits
+from docketry.functions.edits import EDIT_COUNTS, OPERATIONS, edit_counts
+from docketry.functions.probability import from_log, log_factorial, noise_log_likelihood, times_log, total
+from docketry.operators.matching import WITHOUT_VALUE, score, slices
 from docketry.operators.relational import rows_of, small_frame
 from docketry.settings import RATE_LENGTH, NoiseRates
 from docketry.storage import materialize
@@ -34,16 +34,19 @@ _REPEATABLE_DECIMALS = 12
 def labelled_pairs(labelled: DataFrame, *keep: str) -> DataFrame:
     """One row for each pair, with its edit counts, its ``length`` and ``n`` = 1."""
     pairs = labelled.where(IS_PAIR).selectExpr("field_name", "actual_field_name", *keep, "1L AS n")
-    return _measured(pairs)
+    return with_edit_counts(pairs)
 
 
 def distinct_pairs(labelled: DataFrame) -> DataFrame:
     """Like ``labelled_pairs``, with equal pairs folded into ``n`` before they are aligned."""
-    return _measured(labelled.where(IS_PAIR).groupBy("field_name", "actual_field_name").agg(F.count("*").alias("n")))
+    pairs = labelled.where(IS_PAIR).groupBy("field_name", "actual_field_name").agg(F.count("*").alias("n"))
+    return with_edit_counts(pairs)
 
 
-def _measured(pairs: DataFrame) -> DataFrame:
-    return with_edits(pairs, "field_name", "actual_field_name").withColumn("length", F.length("field_name"))
+def with_edit_counts(labelled: DataFrame) -> DataFrame:
+    """Add the three edit counts from the true label to the observed one, and the ``length`` of the observed one."""
+    aligned = labelled.withColumn("edits", edit_counts("field_name", "actual_field_name"))
+    return aligned.selectExpr("* EXCEPT (edits)", "edits.*", "length(field_name) AS length")
 
 
 def pair_totals() -> list[Column]:
@@ -89,17 +92,14 @@ def totals_by_field(pairs: DataFrame) -> DataFrame:
 
 def _rate_free_sums() -> list[Column]:
     """For each operation, the part of the pairs' log-likelihood that does not depend on the rate."""
-    return [
-        F.zeroifnull(F.sum(F.col("n") * (F.expr(f"{count} * ln(length)") - log_factorial(count)))).alias(f"free_{count}")
-        for count in EDIT_COUNTS
-    ]
+    terms = {count: F.expr(f"{count} * ln(length)") - log_factorial(F.col(count)) for count in EDIT_COUNTS}
+    return [F.zeroifnull(F.sum(F.col("n") * term)).alias(f"free_{count}") for count, term in terms.items()]
 
 
 def _log_likelihood(operation: str, rate: Column | float) -> Column:
     """The summed log probability of an operation's counts at any rate, from the two kinds of sums alone."""
-    count, per_char = F.col(f"n_{operation}"), F.lit(rate) / RATE_LENGTH
-    occurred = F.when(count == 0, 0.0).when(per_char == 0, -math.inf).otherwise(count * F.ln(per_char))
-    return occurred - per_char * F.col("n_chars") + F.col(f"free_n_{operation}")
+    per_char = F.lit(rate) / RATE_LENGTH
+    return times_log(F.col(f"n_{operation}"), per_char) - per_char * F.col("n_chars") + F.col(f"free_n_{operation}")
 
 
 def log_likelihoods(pairs: DataFrame, rates: NoiseRates, percents: Sequence[int]) -> DataFrame:
@@ -141,7 +141,7 @@ def cross_validate(labelled: DataFrame, baseline: NoiseRates, n_folds: int) -> D
     A document's fold follows from its first sample id. Sums by document are enough for both fitting and scoring, so
     the rows are read once and never joined.
     """
-    rows = _measured(labelled.withColumn("n", F.expr(f"IF({IS_PAIR}, 1L, 0L)")))
+    rows = with_edit_counts(labelled.withColumn("n", F.expr(f"IF({IS_PAIR}, 1L, 0L)")))
     documents = rows.groupBy("doc_id").agg(
         F.expr(f"int(pmod(min(sample_id), {n_folds})) AS own_fold"), *pair_totals(), *_rate_free_sums()
     )
@@ -228,10 +228,16 @@ def adapt_rates(rows: DataFrame, field: str, start: NoiseRates, min_likelihood:
     Only documents that plausibly hold the field at the starting rates take part. Labels are aligned once and boiled
     down to how often each document has each triple of edit counts; every step is one pass over those.
     """
-    candidates = pair_with_field(rows, field, identity=("row_idx", "field_name"))
-    triples = with_edits(candidates, F.lower("field_name")).groupBy("doc_id", *EDIT_COUNTS).agg(F.count("*").alias("n"))
-    greatest = F.max(from_log(noise_log_likelihood(start))).over(Window.partitionBy("doc_id"))
-    kept = triples.withColumn("greatest", greatest).where(F.col("greatest") >= min_likelihood).drop("greatest").persist()
+    scored = score(slices(rows, WITHOUT_VALUE).withColumn("field", F.lit(field)), start)
+    triples = scored.select("doc_id", F.inline("edits")).groupBy("doc_id", *EDIT_COUNTS).agg(F.count("*").alias("n"))
+    likelihood = from_log(noise_log_likelihood(F.struct(*EDIT_COUNTS), start))
+    kept = (
+        triples.withColumn("greatest", F.max(likelihood).over(Window.partitionBy("doc_id")))
+        .where(F.col("greatest") >= min_likelihood)
+        .withColumn("rate_free", F.ln("n") - total(log_factorial(F.col(count)) for count in EDIT_COUNTS))
+        .select("doc_id", *EDIT_COUNTS, "rate_free")
+        .persist()
+    )
 
     history, rates = [], start
     try:
@@ -248,8 +254,10 @@ def adapt_rates(rows: DataFrame, field: str, start: NoiseRates, min_likelihood:
 
 
 def _expectation(triples: DataFrame, rates: NoiseRates) -> Row:
+    """The number of documents, their summed log-likelihood, and the mean expected count of each operation."""
+    terms = (times_log(F.col(count), F.lit(rate)) for count, rate in zip(EDIT_COUNTS, rates, strict=True))
     documents = (
-        triples.withColumn("mass", F.col("n") * from_log(noise_log_likelihood(rates)))
+        triples.withColumn("mass", F.exp(F.col("rate_free") + total(terms) - sum(rates)))
         .groupBy("doc_id")
         .agg(F.expr("sum(mass) AS mass"), *(F.expr(f"sum(mass * {count}) AS {count}") for count in EDIT_COUNTS))
     )

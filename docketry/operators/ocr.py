@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from docketry.functions.names import stem
 from docketry.functions.text import tidy
-from docketry.operators.relational import latest, salted_join
+from docketry.operators.relational import latest, salted_join, spread
 from docketry.operators.validation import TASK
 from docketry.schemas import OCR_PAGES
 
@@ -18,6 +18,7 @@ _FORM_FIELDS = """
     flatten(transform(coalesce(pages, array()), (page, page_idx) ->
         transform(coalesce(page.form_fields, array()), pair -> struct(page_idx AS page_idx, pair AS pair))))
 """
+_N_ROWS = "aggregate(coalesce(pages, array()), 0L, (n, page) -> n + coalesce(array_size(page.form_fields), 0))"
 
 
 def _readings(pair: Column) -> list[Column]:
@@ -48,7 +49,7 @@ def parse_answers(calls: DataFrame) -> DataFrame:
         calls.withColumn("response", F.from_json("answer", f"pages {OCR_PAGES}, damaged string", options))
         .withColumn("reason", F.expr(f"coalesce(reason, IF({is_usable}, NULL, 'Answer is not an OCR response'))"))
         .withColumn("pages", F.col("response.pages"))
-        .withColumn("n_rows", F.expr(f"IF(reason IS NULL, size({_FORM_FIELDS}), NULL)"))
+        .withColumn("n_rows", F.expr(f"IF(reason IS NULL, {_N_ROWS}, NULL)"))
     )
 
 
@@ -57,7 +58,7 @@ def judge_ocr_tasks(tasks: DataFrame, images: DataFrame, responses: DataFrame) -
 
     The reason is the first missing property, else ``image`` or ``ocr`` for whichever cannot be found.
     """
-    sizes = responses.selectExpr("content_id", f"bigint(size({_FORM_FIELDS})) AS n_rows")
+    sizes = responses.selectExpr("content_id", f"{_N_ROWS} AS n_rows")
     answered = salted_join(images.select("file_name", "content_id"), sizes, "content_id", spread_by="file_name")
     not_found = F.expr("CASE WHEN content_id IS NULL THEN 'image' WHEN n_rows IS NULL THEN 'ocr' END")
     return salted_join(tasks, answered, "file_name", spread_by="task_id").withColumns(
@@ -73,5 +74,6 @@ def current_scans(judged_tasks: DataFrame) -> DataFrame:
 
 def with_response_rows(scans: DataFrame, responses: DataFrame) -> DataFrame:
     """Add ``rows`` to tasks that have a ``content_id``; it is null where the image has no response."""
-    rows = responses.select("content_id", response_rows().alias("rows"))
-    return salted_join(scans, rows, "content_id", spread_by="task_id")
+    answered = responses.selectExpr("content_id", "coalesce(pages, array()) AS pages")
+    joined = spread(salted_join(scans, answered, "content_id", spread_by="task_id"), "task_id")
+    return joined.withColumn("rows", F.when(F.isnotnull("pages"), response_rows())).drop("pages")

@@ -87,9 +87,9 @@ def carry_uploads(run: Run, uploads: DataFrame, responses: DataFrame, extractors
 
 def _resolve(scans: DataFrame, extractors: Extractors, settings: Settings) -> DataFrame:
     """Extract each task's fields from its own ``rows``, which lie beside it and so need no join."""
-    requests = matching.explode_requests(scans.select("doc_id", *TASK_ORDER, "field_map", "rows"))
-    request = requests.drop("rows").columns
-    scored = matching.score(requests.select(*request, F.inline_outer("rows")), settings.rates)
+    candidates = "filter(rows, row -> row.field_name != '') AS candidates"
+    requests = matching.explode_requests(scans.selectExpr("doc_id", *TASK_ORDER, "field_map", candidates))
+    scored, request = matching.score(requests, settings.rates), requests.drop("candidates").columns
     return results.resolve(matching.decide(scored, request, settings.thresholds), extractors, settings)
 
 

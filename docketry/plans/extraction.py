@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from docketry.operators import kv_csv, matching, results
 from docketry.operators.matching import REQUEST
-from docketry.operators.relational import salted_join
+from docketry.operators.relational import salted_join, spread
 from docketry.plans import stages
 from docketry.plans.field_matching import current_requests
 from docketry.run import Run
@@ -84,7 +84,7 @@ def extract_fields_from_csv(spark: SparkSession, data_dir: str, settings: Settin
         run.quarantine(TASK_REQUESTS, located.withColumn("reason", reason))
 
     records, extractors, _ = run.together(
-        lambda: materialize(kv_csv.parse_records(files.join(winners, "file_name", "left_semi"))),
+        lambda: materialize(kv_csv.parse_records(spread(files, "file_name").join(winners, "file_name", "left_semi"))),
         lambda: stages.load_extractors(run),
         quarantine_tasks,
     )
@@ -109,13 +109,9 @@ def backfill_new_field(spark: SparkSession, data_dir: str, settings: Settings |
 
     requested = current_requests(run).selectExpr(*REQUEST, "extractor", "false AS is_added")
     new_field = {"field": run.settings.backfill_field, "extractor": run.settings.backfill_extractor, "is_added": True}
-    further = (
-        rows.select("doc_id")
-        .distinct()
-        .join(requested.where(F.col("field") == new_field["field"]), "doc_id", "left_anti")
-        .withColumns({name: F.lit(value) for name, value in new_field.items()})
-    )
-    requests = requested.unionByName(further)
+    further = rows.select("doc_id").distinct().withColumns({name: F.lit(value) for name, value in new_field.items()})
+    requests = requested.unionByName(further).groupBy(*REQUEST).agg(F.min(F.struct("is_added", "extractor")).alias("ask"))
+    requests = requests.select(*REQUEST, "ask.*")
     if table.exists():
         requests = requests.join(stored, list(REQUEST), "left_anti")
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketry.functions.edits import EDIT_COUNTS
+from docketry.functions.edits import edit_counts
+from docketry.functions.probability import from_log, noise_log_likelihood
 from docketry.functions.text import first_number
 from docketry.operators import matching
 from docketry.operators.matching import CANDIDATE, REQUEST
@@ -15,7 +16,6 @@ MATCH_INPUTS = (TASK_REQUESTS, OCR_FIELDS)
 
 _FIGURES = ("likelihood", "posterior")
 _PICK = ("row_idx", "value_string")
-_LABEL_ONLY = ("row_idx", "field_name")
 _POSTERIOR_TOLERANCE = 0.01
 _PLACES_OFFERED = 3
 
@@ -38,17 +38,17 @@ def requested_fields(spark: SparkSession, data_dir: str, settings: Settings | No
 def label_likelihoods(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Score each observed label as a noisy reading of each field that is wanted from a document printing it."""
     run = Run(spark, data_dir, settings, reads=MATCH_INPUTS)
-    paired = matching.pair_with_requests(*_requests_and_rows(run), identity=["field_name"])
-    pairs = paired.select("field", F.lower("field_name").alias("label")).dropna().distinct()
-    likelihood = matching.likelihood(run.settings.rates).alias("likelihood")
-    return matching.with_edits(pairs).select("field", "label", *EDIT_COUNTS, likelihood)
+    sliced = matching.requested_slices(*_requests_and_rows(run), identity=["field_name"])
+    pairs = sliced.select("field", F.inline("candidates")).selectExpr("field", "lower(field_name) AS label").distinct()
+    likelihood = from_log(noise_log_likelihood(F.col("edits"), run.settings.rates)).alias("likelihood")
+    return pairs.withColumn("edits", edit_counts("label", "field")).select("field", "label", "edits.*", likelihood)
 
 
 def candidate_posteriors(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Attach to every OCR row the probability that it is each field wanted from its document."""
     run = Run(spark, data_dir, settings, reads=MATCH_INPUTS)
-    pairs = matching.pair_with_requests(*_requests_and_rows(run), identity=_LABEL_ONLY).dropna(subset="row_idx")
-    return matching.with_posteriors(matching.score(pairs, run.settings.rates)).select(*REQUEST, "row_idx", *_FIGURES)
+    sliced = matching.requested_slices(*_requests_and_rows(run), identity=matching.WITHOUT_VALUE)
+    return matching.posteriors(matching.score(sliced, run.settings.rates))
 
 
 def match_fields(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
@@ -62,7 +62,7 @@ def match_fields_per_char(spark: SparkSession, data_dir: str, settings: Settings
     """Match with noise that grows with the length of the field's name, beside the outcome at fixed rates."""
     run = Run(spark, data_dir, settings, reads=MATCH_INPUTS)
     rates, thresholds = run.settings.rates, run.settings.thresholds
-    matches = matching.compare_models(*_requests_and_rows(run), rates, matching.scaled_to_field(rates), thresholds)
+    matches = matching.compare_models(*_requests_and_rows(run), thresholds, rates, rates, matching.field_length_scale())
     return matches.select(*REQUEST, "outcome", F.col("old.outcome").alias("fixed_outcome"), *_FIGURES, *_PICK)
 
 
@@ -70,7 +70,9 @@ def match_fields_approx(spark: SparkSession, data_dir: str, settings: Settings |
     """Match more cheaply by neglecting far labels. The pick is exact, and its posterior is within 0.01."""
     run = Run(spark, data_dir, settings, reads=MATCH_INPUTS)
     rates, thresholds = run.settings.rates, run.settings.thresholds
-    matches = matching.match_nearby(*_requests_and_rows(run), rates, thresholds, _POSTERIOR_TOLERANCE)
+    requests, rows = _requests_and_rows(run)
+    nearby = matching.nearby_rows(requests, rows, rates, thresholds, _POSTERIOR_TOLERANCE)
+    matches = matching.match_requests(requests, nearby, rates, thresholds)
     return matches.withColumn("found", F.expr("outcome != 'absent'")).selectExpr(
         *REQUEST,
         "found",
@@ -84,7 +86,7 @@ def match_fields_approx(spark: SparkSession, data_dir: str, settings: Settings |
 def review_candidates(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Offer the three most probable rows for every field that failed to match, for a person to choose from."""
     run = Run(spark, data_dir, settings, reads=MATCH_INPUTS)
-    scored = matching.score(matching.pair_with_requests(*_requests_and_rows(run)), run.settings.rates)
+    scored = matching.score(matching.requested_slices(*_requests_and_rows(run)), run.settings.rates)
     leaders = matching.top_candidates(scored, run.settings.thresholds, _PLACES_OFFERED)
     return leaders.where("outcome != 'matched'").select(*REQUEST, "place", "outcome", *CANDIDATE, *_FIGURES)
 
@@ -99,7 +101,8 @@ def near_miss_labels(spark: SparkSession, data_dir: str, settings: Settings | No
 def guess_total_weight(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Pick every document's most probable total weight, with no task and no thresholds, and say how sure that is."""
     run = Run(spark, data_dir, settings, reads=[OCR_FIELDS])
-    scored = matching.score(matching.pair_with_field(run.read(OCR_FIELDS), TOTAL_WEIGHT), run.settings.rates)
+    sliced = matching.slices(run.read(OCR_FIELDS)).withColumn("field", F.lit(TOTAL_WEIGHT))
+    scored = matching.score(sliced, run.settings.rates)
     picks = matching.decide(scored, ["doc_id"], run.settings.thresholds).where("likelihood > 0")
     value = first_number("best.field_value").alias("value")
     return picks.select("doc_id", *(f"best.{name}" for name in CANDIDATE), "posterior", value)

@@ -10,7 +10,7 @@ from docketry.operators import naming
 from docketry.operators.validation import status_code
 from docketry.plans import stages
 from docketry.run import Run
-from docketry.schemas import CATALOG, IMAGE_OBJECTS, MAPPING, NAME_MAPPINGS, UPLOAD_EVENTS
+from docketry.schemas import CATALOG, IMAGE_OBJECTS, NAME_MAPPINGS, UPLOAD_EVENTS
 from docketry.settings import Settings
 from docketry.storage import materialize
 

@@ -35,7 +35,7 @@ def edit_operations(spark: SparkSession, data_dir: str, settings: Settings | Non
     run = Run(spark, data_dir, settings, reads=[LABELLED_FIELDS])
     texts = ("field_name", "actual_field_name")
     pairs = run.read(LABELLED_FIELDS).select(*texts).dropna().distinct()
-    return matching.with_edits(pairs, *texts).selectExpr(*texts, "n_ins + n_del + n_rep AS distance", *EDIT_COUNTS)
+    return noise.with_edit_counts(pairs).selectExpr(*texts, "n_ins + n_del + n_rep AS distance", *EDIT_COUNTS)
 
 
 def fit_noise_rates(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
@@ -90,7 +90,7 @@ def refit_and_rematch(spark: SparkSession, data_dir: str, settings: Settings | N
     run = Run(spark, data_dir, settings, reads=[LABELLED_FIELDS, *MATCH_INPUTS])
     fitted = store_rates(run, noise.distinct_pairs(run.read(LABELLED_FIELDS)).agg(*noise.pair_totals()).first())
     requests, rows = current_requests(run).select(*REQUEST), run.read(OCR_FIELDS)
-    matches = matching.compare_models(requests, rows, run.settings.rates, fitted, run.settings.thresholds).selectExpr(
+    matches = matching.compare_models(requests, rows, run.settings.thresholds, run.settings.rates, fitted).selectExpr(
         *REQUEST,
         "old.outcome AS old_outcome",
         "outcome",

@@ -88,13 +88,13 @@ def process_images(spark: SparkSession, data_dir: str, settings: Settings | None
 def flatten_ocr(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Turn nested OCR responses into ordered, trimmed key/value rows."""
     run = Run(spark, data_dir, settings, reads=[OCR_RESPONSES])
-    return ocr.flatten_responses(run.read(OCR_RESPONSES))
+    return ocr.flatten_responses(run.read_spread(OCR_RESPONSES))
 
 
 def write_kv_csv(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Export each OCR response as the key/value CSV file ``kv_files/<content_id>.csv``."""
     run = Run(spark, data_dir, settings, reads=[OCR_RESPONSES])
-    responses = run.read(OCR_RESPONSES).withColumn("rows", ocr.response_rows())
+    responses = run.read_spread(OCR_RESPONSES).withColumn("rows", ocr.response_rows())
     files = materialize(
         responses.select(
             "content_id",
@@ -110,6 +110,6 @@ def write_kv_csv(spark: SparkSession, data_dir: str, settings: Settings | None =
 def read_kv_csv(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Read many key/value CSV files into one typed table of distinct records, and quarantine the bad records."""
     run = Run(spark, data_dir, settings, reads=[KV_FILES])
-    records = materialize(kv_csv.parse_records(run.read(KV_FILES)))
+    records = materialize(kv_csv.parse_records(run.read_spread(KV_FILES)))
     run.quarantine(CSV_RECORDS, records)
     return kv_csv.good_rows(records).distinct()

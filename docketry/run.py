@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docketry import sources
 from docketry.extractors import load_plugin
+from docketry.operators.relational import spread
 from docketry.schemas import INPUT_TABLES, Table, quarantine_of
 from docketry.settings import Location, NoiseRates, Settings, SettingsError, Thresholds, require
 from docketry.sinks.tables import MicroBatch, StoredTable
@@ -54,6 +55,10 @@ class Run:
         """Messages are delivered at least once; this gives each of them once."""
         return self.read(table).dropDuplicates(list(table.key))
 
+    def read_spread(self, table: Table) -> DataFrame:
+        """A table whose rows are whole documents, ready for parsing on all cores."""
+        return spread(self.read(table), *table.key)
+
     def stored(self, table: Table) -> StoredTable:
         return StoredTable(self.output / table.name, table, self._batch)
 

@@ -5,12 +5,16 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from itertools import accumulate
 from typing import Self
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from docketry.settings import require
 
+_MOST_FILES_MEASURED = 64
+
 _scope_folders: ContextVar[list["SharedPath"] | None] = ContextVar("scope_folders", default=None)
 
 
@@ -36,6 +40,9 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._file_system.getFileStatus(self._path).isFile()
 
+    def size(self) -> int:
+        return self._file_system.getFileStatus(self._path).getLen()
+
     def child_names(self) -> list[str]:
         statuses = self._file_system.listStatus(self._path) if self.exists() else []
         return sorted(status.getPath().getName() for status in statuses)
@@ -55,6 +62,13 @@ class SharedPath:
             stream.close()
 
 
+def reads_less_than(frame: DataFrame, n_bytes: int) -> bool:
+    """Whether a frame is known to come from a few files that together are smaller than this."""
+    files = frame.inputFiles()
+    sizes = (SharedPath(frame.sparkSession, unquote(file)).size() for file in files)
+    return 0 < len(files) <= _MOST_FILES_MEASURED and all(total < n_bytes for total in accumulate(sizes))
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> SharedPath:
     """A new folder under the shared folder that the cluster names in ``spark.checkpoint.dir``."""
     context = spark.sparkContext

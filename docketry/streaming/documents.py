@@ -106,7 +106,8 @@ def stream_ingest_kv_files(spark: SparkSession, data_dir: str, settings: Setting
         )
 
     stream = Stream(run, "ingest_kv_files")
-    stream.process(kv_csv.parse_records(stream.read(KV_FILES)), handle)
+    files = stream.read(KV_FILES)
+    stream.process(kv_csv.parse_records(files.repartition(spark.sparkContext.defaultParallelism, "file_name")), handle)
     return run.stored(KV_LEDGER).read()
 
 
