@@ -36,18 +36,20 @@ def parse_records(files: DataFrame) -> DataFrame:
         files.where(is_kv_file("file_name"))
         .select("file_name", computed_once(lines).alias("lines"))
         .selectExpr("file_name", "posexplode_outer(slice(lines, 2, size(lines))) AS (record_no, record)")
-        .withColumn("cells", computed_once(F.regexp_extract_all(F.expr("record || ','"), F.lit(f"({_CELL}),"))))
-        .withColumns({name: _unquoted(F.get("cells", position)) for position, name in enumerate(KV_RECORD)})
+        .withColumn("cells", computed_once(_cells(F.col("record"))))
     )
 
     typed = {}
     reason = F.when(F.isnull("record"), None).when(F.size("cells") != len(KV_RECORD), "wrong number of cells")
-    for name, kind in KV_RECORD.items():
-        if kind in _SPELLINGS:
-            typed[name] = F.when(F.col(name).rlike(rf"\A(?:{_SPELLINGS[kind]})\z"), F.col(name).try_cast(kind))
-            is_expected = F.lit(True) if name == "row_idx" else F.isnotnull(name)
-            reason = reason.when(is_expected & F.isnull(typed[name]), f"{name} is not a number")
-    return records.withColumns({"reason": reason, **typed}).select(
+    for position, (name, kind) in enumerate(KV_RECORD.items()):
+        cell = F.get("cells", position)
+        if kind == "string":
+            typed[name] = F.when(cell != "", cell)
+        else:
+            typed[name] = F.when(cell.rlike(rf"\A(?:{_SPELLINGS[kind]})\z"), cell.try_cast(kind))
+            is_required = F.lit(True) if name == "row_idx" else cell != ""
+            reason = reason.when(is_required & F.isnull(name), f"{name} is not a number")
+    return records.withColumns(typed).withColumn("reason", reason).select(
         "file_name",
         stem("file_name").alias("doc_id"),
         *KV_RECORD,
@@ -57,15 +59,16 @@ def parse_records(files: DataFrame) -> DataFrame:
     )
 
 
+def _cells(record: Column) -> Column:
+    """The texts of a record's cells. Most records have no quotes and are simply split."""
+    spelled = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"))
+    return F.when(record.contains('"'), F.transform(spelled, _unquoted)).otherwise(F.split(record, ","))
+
+
 def _unquoted(cell: Column) -> Column:
-    """A cell's text, null if it is empty."""
     pattern = f'(?s)"({_INSIDE_QUOTES})"?(.*)'
     inside = F.replace(F.regexp_extract(cell, pattern, 1), F.lit('""'), F.lit('"'))
-    return (
-        F.when(cell.isin("", '"', '""'), None)
-        .when(cell.startswith('"'), F.concat(inside, F.regexp_extract(cell, pattern, 2)))
-        .otherwise(cell)
-    )
+    return F.when(cell.startswith('"'), F.concat(inside, F.regexp_extract(cell, pattern, 2))).otherwise(cell)
 
 
 def good_rows(records: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StringType, StructField, StructType
 
 from docketry.functions.names import stem
 from docketry.schemas import (
@@ -95,9 +96,13 @@ def labels_csv(reader: Reader, path: str) -> DataFrame:
 def _sheet(reader: Reader, path: str, *headings: str) -> DataFrame:
     """CSV with every cell as text, so that the caller alone decides the types."""
     require(isinstance(reader, DataFrameReader), f"CSV sheets cannot be streamed: {path}")
-    sheet = reader.csv(path, header=True, enforceSchema=False, escape='"')
-    require(set(headings) <= set(sheet.columns), f"{path} must have the columns {list(headings)}")
-    return sheet
+    reader = reader.options(header=True, escape='"')
+    found = reader.csv(path).columns
+    require(set(headings) <= set(found), f"{path} must have the columns {list(headings)}")
+
+    # Every file's header is checked against this one. Spark calls an unnamed first column "_c0".
+    layout = StructType([StructField("" if name == "_c0" else name, StringType()) for name in found])
+    return reader.csv(path, schema=layout, enforceSchema=False)
 
 
 def _files(reader: Reader, path: str) -> DataFrame:

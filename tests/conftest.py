@@ -1,6 +1,9 @@
 import pytest
 from pyspark.sql import SparkSession
 
+from docketry.operators import relational
+from docketry.run import Run
+from docketry.settings import Settings
 from tests.odd_rows import ODD_ROWS
 from tests.tables import write_mixed_tables
 
@@ -27,3 +30,28 @@ def spark():
 def data_dir(tmp_path_factory):
     """Ordinary rows and awkward ones together."""
     return write_mixed_tables(tmp_path_factory.mktemp("mixed"), **ODD_ROWS)
+
+
+@pytest.fixture
+def settings(tmp_path):
+    """Default settings with an output folder that lasts from one run to the next."""
+    return Settings(output_dir=str(tmp_path / "out put"))
+
+
+@pytest.fixture
+def stored(spark, settings):
+    """Reads a table from that output folder."""
+    return lambda table: Run(spark, "", settings, reads=[]).stored(table).read()
+
+
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """Makes tiny inputs take the paths that large ones take: salted and thinned joins, and no automatic broadcast."""
+    monkeypatch.setattr(relational, "SMALL_INPUT_BYTES", 0)
+    monkeypatch.setattr(relational, "MIN_HOT_ROWS", 1)
+    options = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in options.items():
+        spark.conf.set(name, value)
+    yield
+    for name in options:
+        spark.conf.unset(name)

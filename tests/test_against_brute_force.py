@@ -7,6 +7,11 @@ from tests.brute_force import CONDITIONS, EXPECTED, Tables, assert_right
 from tests.tables import write_tables
 
 CHECKED = [*EXPECTED, *CONDITIONS]
+SIZE_DEPENDENT = [
+    *("process_images", "extract_fields_from_csv", "uploads_to_tickets", "image_catalog", "repair_name_collisions"),
+    *("near_miss_labels", "weight_tail_probability", "label_variant_groups"),
+    *("stream_process_images", "stream_extract_fields", "stream_load_tickets", "stream_reply_timeout"),
+]
 
 
 @pytest.fixture(scope="module")
@@ -28,6 +33,11 @@ def test_ordinary_and_odd_rows(spark, mixed, job):
     assert_right(job, mixed, JOBS[job](spark, mixed.folder))
 
 
+@pytest.mark.parametrize("job", SIZE_DEPENDENT)
+def test_plans_for_large_inputs(spark, mixed, as_if_large, job):
+    assert_right(job, mixed, JOBS[job](spark, mixed.folder))
+
+
 @pytest.mark.parametrize("job", CHECKED)
 def test_empty_tables(spark, empty, job):
     assert_right(job, empty, JOBS[job](spark, empty.folder))
