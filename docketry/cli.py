@@ -14,6 +14,7 @@ from docketry.plans import (
     extraction,
     field_matching,
     intake,
+    maintenance,
     noise_model,
     scans,
     ticketing,
@@ -28,7 +29,7 @@ from docketry.streaming import calls, documents, monitors
 
 _JOB_MODULES = (
     *(end_to_end, intake, scans, field_matching, extraction, values, ticketing, audits),
-    *(noise_model, weight_study, vocabulary),
+    *(noise_model, weight_study, vocabulary, maintenance),
     *(documents, calls, monitors),
 )
 
@@ -56,13 +57,12 @@ def _assignment(text: str) -> dict[str, Any]:
 
 def _parser() -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
-    options.add_argument("--data", metavar="DIR", help="folder that holds the inputs as <table>.parquet")
-    options.add_argument("--output", metavar="DIR", required=True, help="folder for stored tables, files and checkpoints")
-    options.add_argument("--settings", metavar="FILE", action="append", default=[], help="JSON settings; may be repeated")
-    options.add_argument(
-        "--set", metavar="NAME=VALUE", action="append", default=[], type=_assignment, help="one setting; may be repeated"
-    )
-    options.add_argument("--show", metavar="N", type=int, default=10, help="rows of the report to print")
+    add = options.add_argument
+    add("--data", metavar="DIR", help="folder that holds the inputs as <table>.parquet")
+    add("--output", metavar="DIR", required=True, help="folder for stored tables, files and checkpoints")
+    add("--settings", metavar="FILE", action="append", default=[], help="JSON settings; may be repeated")
+    add("--set", metavar="NAME=VALUE", action="append", default=[], type=_assignment, help="one setting; likewise")
+    add("--show", metavar="N", type=int, default=10, help="rows of the report to print")
 
     parser = argparse.ArgumentParser(prog="docketry", description="Turn scanned delivery tickets into checked records.")
     jobs = parser.add_subparsers(dest="job", metavar="JOB", required=True)

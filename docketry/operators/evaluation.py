@@ -19,12 +19,11 @@ def match_labelled(labelled: DataFrame, fields: Sequence[str], rates: NoiseRates
     each_field = F.explode(F.lit(list(fields))).alias("field")
     rows = labelled.selectExpr("doc_id", "sample_id AS row_idx", "field_name", "lower(actual_field_name) AS actual")
     sliced = slices(rows, (*WITHOUT_VALUE, "actual"), F.collect_set("actual").alias("actuals")).select("*", each_field)
-    matches = score(sliced, rates).groupBy(*REQUEST).agg(
-        best_match(thresholds).alias("match"), F.expr("bool_or(array_contains(actuals, field)) AS is_present")
-    )
-    judged = matches.selectExpr(*REQUEST, "match.*", "is_present", "match.best.actual = field AS is_correct").drop("best")
+    is_present = F.expr("bool_or(array_contains(actuals, field)) AS is_present")
+    matches = score(sliced, rates).groupBy(*REQUEST).agg(best_match(thresholds).alias("match"), is_present)
+    judged = matches.selectExpr(*REQUEST, "match.*", "is_present", "match.best.actual = field AS is_correct")
     placeholders = labelled.sparkSession.range(0, 1, numPartitions=1).select(each_field)
-    return judged.unionByName(placeholders, allowMissingColumns=True)
+    return judged.drop("best").unionByName(placeholders, allowMissingColumns=True)
 
 
 def accuracy(matches: DataFrame) -> DataFrame:

@@ -92,7 +92,7 @@ def csv_text(rows: Column | str) -> Column:
     """The whole file for an array of key/value rows."""
 
     def record(row: Column) -> Column:
-        cells = (_quoted(row[name]) if kind == "string" else row[name].cast("string") for name, kind in KV_RECORD.items())
+        cells = (_quoted(row[name]) if kind == "string" else row[name] for name, kind in KV_RECORD.items())
         return F.concat(F.concat_ws(",", *cells), F.lit("\n"))
 
     return F.concat_ws("", F.lit(f"{HEADER}\n"), F.transform(rows, record))

@@ -28,6 +28,7 @@ WITHOUT_VALUE = ("row_idx", "field_name")
 
 # A document is handled in slices of 2 ** SLICE_BITS consecutive row numbers. An ordinary one has only slice 0.
 SLICE_BITS = 9
+_SLICE_NUMBER = f"shiftright(row_idx, {SLICE_BITS})"
 
 # Row numbers below this are those of ordinary documents; see ``nearby_rows``.
 _ORDINARY_ROWS = 32
@@ -58,18 +59,18 @@ def slices(rows: DataFrame, identity: Sequence[str] = CANDIDATE, *figures: Colum
     huge document into bounded pieces, and lays the pieces out for the join with the requests.
     """
     candidates = F.sort_array(F.collect_set(F.when(F.expr("field_name != ''"), F.struct(*identity))))
-    return rows.groupBy("doc_id", _slice_number()).agg(candidates.alias("candidates"), *figures)
-
-
-def _slice_number() -> Column:
-    return F.expr(f"shiftright(row_idx, {SLICE_BITS}) AS slice")
+    return rows.groupBy("doc_id", F.expr(f"{_SLICE_NUMBER} AS slice")).agg(candidates.alias("candidates"), *figures)
 
 
 def requested_slices(requests: DataFrame, rows: DataFrame, identity: Sequence[str] = CANDIDATE) -> DataFrame:
     """Each request with each of its document's ``slices``. Every request has slice 0, if only with null candidates."""
-    further = rows.where(f"row_idx < 0 OR row_idx >= {1 << SLICE_BITS}").select("doc_id", _slice_number()).distinct()
-    per_slice = requests.withColumn("slice", F.lit(0)).unionByName(requests.join(further, "doc_id"))
-    return per_slice.join(slices(rows, identity), ["doc_id", "slice"], "left")
+    long_documents = (
+        rows.where(f"row_idx < 0 OR row_idx >= {1 << SLICE_BITS}")
+        .selectExpr("doc_id", f"explode(array(0, {_SLICE_NUMBER})) AS slice")
+        .distinct()
+    )
+    per_slice = requests.join(long_documents, "doc_id", "left").fillna(0, "slice")
+    return per_slice.join(slices(rows, identity).hint("merge"), ["doc_id", "slice"], "left")
 
 
 def field_length_scale() -> Column:
@@ -118,7 +119,7 @@ def best_match(thresholds: Thresholds, by: str = "likelihoods") -> Column:
 
 
 def with_match(decided: DataFrame) -> DataFrame:
-    """Spread the ``best_match`` in ``match`` into columns, adding the ``row_idx`` and ``value_string`` if it matched."""
+    """Spread the ``best_match`` in ``match`` into columns, adding ``row_idx`` and ``value_string`` if it matched."""
     return decided.selectExpr(
         "* EXCEPT (match)",
         "match.*",
@@ -196,8 +197,9 @@ def posteriors(scored: DataFrame) -> DataFrame:
     A request's sum is handed back slice by slice, so a huge document stays spread out.
     """
     piece = [*REQUEST, "slice"]
-    scored = materialize(scored.select(*piece, "candidates.row_idx", "likelihoods", _summed("likelihoods").alias("sum")))
-    totals = scored.select(*piece, F.sum("sum").over(Window.partitionBy(*REQUEST)).alias("total"))
+    slice_sum = _summed("likelihoods").alias("slice_sum")
+    scored = materialize(scored.select(*piece, "candidates.row_idx", "likelihoods", slice_sum))
+    totals = scored.select(*piece, F.sum("slice_sum").over(Window.partitionBy(*REQUEST)).alias("total"))
     return (
         scored.join(totals, piece)
         .selectExpr(*REQUEST, "total", "inline(arrays_zip(row_idx, likelihoods)) AS (row_idx, likelihood)")

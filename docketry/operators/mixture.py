@@ -57,9 +57,12 @@ class Mixture(NamedTuple):
         ordered = sorted(components, key=lambda row: row.component)
         return cls(*(tuple(row[name] for row in ordered) for name in ("share", "mean", "stddev")))
 
+    def components(self) -> list[tuple[float, float, float]]:
+        return list(zip(self.shares, self.means, self.stddevs, strict=True))
+
     def log_terms(self, x: Column) -> list[Column]:
         """For each component, the log of its share times its density."""
-        return [normal_log_density(x, mean, stddev) + math.log(share) for share, mean, stddev in zip(*self, strict=True)]
+        return [normal_log_density(x, mean, stddev) + math.log(share) for share, mean, stddev in self.components()]
 
     def log_density(self, x: Column) -> Column:
         return log_sum_exp(self.log_terms(x))
@@ -96,7 +99,7 @@ def _thirds(numbers: DataFrame, ranking: Ranking) -> Mixture:
     sizes = [(ranking.count + N_COMPONENTS - 1 - third) // N_COMPONENTS for third in range(N_COMPONENTS)]
     borders = list(accumulate(sizes, initial=0))
     ends = ranking.at(1, *borders[1:])
-    n_at_most = dict(zip((cell.high for cell in ranking.cells), accumulate(cell.count for cell in ranking.cells)))
+    n_at_most = {end: sum(cell.count for cell in ranking.cells if cell.high <= end) for end in ends}
 
     x, masses = F.col("x"), []
     for (start, stop), (low, high) in zip(pairwise(borders), pairwise(ends), strict=True):
@@ -162,7 +165,7 @@ def objective_parts(weights: DataFrame, mixture: Mixture) -> DataFrame:
     The second is never above the first, and is greatest when every component is the single normal fit.
     """
     x, components = F.col("x"), []
-    for number, (share, mean, stddev) in enumerate(zip(*mixture, strict=True)):
+    for number, (share, mean, stddev) in enumerate(mixture.components()):
         part = F.zeroifnull(F.sum(normal_log_density(x, mean, stddev))) * share
         components.append({"component": number, "mean": mean, "stddev": stddev, "share": share, "objective_part": part})
     return finite_weights(weights).select(

@@ -21,6 +21,10 @@ from docketry.storage import materialize
 
 IS_PAIR = "field_name != '' AND actual_field_name != ''"
 
+_ADAPTATION_STEP = (
+    "iteration int, n_documents bigint, ins_rate double, del_rate double, rep_rate double, log_likelihood double"
+)
+
 # The fit check counts this many edits or more as one class.
 _MANY_EDITS = 3
 
@@ -249,8 +253,7 @@ def adapt_rates(rows: DataFrame, field: str, start: NoiseRates, min_likelihood:
             rates = NoiseRates(*mean_counts)
     finally:
         kept.unpersist()
-    schema = "iteration int, n_documents bigint, ins_rate double, del_rate double, rep_rate double, log_likelihood double"
-    return small_frame(rows.sparkSession, history, schema)
+    return small_frame(rows.sparkSession, history, _ADAPTATION_STEP)
 
 
 def _expectation(triples: DataFrame, rates: NoiseRates) -> Row:

@@ -12,14 +12,15 @@ from pyspark.sql.types import StructType
 
 from docketry.storage import reads_less_than
 
-# Input smaller than this is joined quickly even by one task, so no extra pass is spent on balancing or thinning it.
-SMALL_INPUT_BYTES = 4 << 20
+# Below these sizes of input files, a pass to balance or to thin a join would cost more than it saves.
+UNSALTED_BYTES = 256 << 10
+UNTHINNED_BYTES = 16 << 20
 
 # Spark reads files in splits of up to this size.
 _SPLIT_BYTES = 128 << 20
 
 # A key with fewer rows than this is never worth splitting.
-MIN_HOT_ROWS = 10_000
+MIN_HOT_ROWS = 500
 
 # Of any rows, a key that is not among this many commonest holds under half a percent.
 _TRACKED_KEYS = 200
@@ -33,7 +34,7 @@ def shuffle_partitions(frame: DataFrame) -> int:
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Before costly work on each row, spread an input over all cores if its files are too few and small to fill them."""
+    """Before costly work on each row, spread an input over all cores if its files are too small to fill them."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, key) if reads_less_than(rows, cores * _SPLIT_BYTES) else rows
 
@@ -69,7 +70,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, ho
     ``spread_by``, and their lookup row is repeated for each salt. The sketch steers only the balance, never the
     result. ``how`` is ``left`` or ``inner``.
     """
-    ways_by_hash = {} if reads_less_than(rows, SMALL_INPUT_BYTES) else _hot_keys(rows, key)
+    ways_by_hash = {} if reads_less_than(rows, UNSALTED_BYTES) else _hot_keys(rows, key)
     if not ways_by_hash:
         return rows.join(lookup, key, how)
     listed = ", ".join(f"{key_hash}L, {ways}" for key_hash, ways in ways_by_hash.items())
@@ -92,7 +93,7 @@ def narrowed(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     The join that follows then shuffles only what the batch needs. If the batch is too large to broadcast its key
     hashes, the table is returned whole.
     """
-    if reads_less_than(table, SMALL_INPUT_BYTES) or rows.count() > MAX_BROADCAST_KEYS:
+    if reads_less_than(table, UNTHINNED_BYTES) or rows.count() > MAX_BROADCAST_KEYS:
         return table
     wanted = F.broadcast(rows.select(F.xxhash64(key).alias("wanted_hash")))
     return table.join(wanted, F.xxhash64(key) == F.col("wanted_hash"), "left_semi")

@@ -35,6 +35,14 @@ def outside_calls(calls: DataFrame) -> DataFrame:
     return calls.where((F.col("extractor") != WEIGHT_EXTRACTOR) & (F.col("topic") != ""))
 
 
+def call_columns() -> dict[str, Column]:
+    """The id and the topic of the call that a task's matched field makes. No two fields share a topic."""
+    return {
+        "call_id": F.xxhash64("task_id", "field_pos", "value_string"),
+        "topic": F.concat_ws("_", "extractor", "doc_id", "task_id", "field_pos"),
+    }
+
+
 def well_formed(replies: DataFrame) -> DataFrame:
     """The replies that are one JSON object, with its ``members``."""
     return with_members(replies, "reply_text").where("members IS NOT NULL")
@@ -60,13 +68,7 @@ def settle_calls(calls: DataFrame, replies: DataFrame, timeout_seconds: float) -
 
     Both ends of the wait are included, and one reply may serve several calls. Neither input may hold repeats.
     """
-    asked = calls.select(
-        "topic",
-        _call_period(timeout_seconds).alias("period"),
-        F.unix_micros("sent_ts").alias("at"),
-        "call_id",
-        "extractor",
-    )
+    asked = calls.withColumns({"period": _call_period(timeout_seconds), "at": F.unix_micros("sent_ts")})
     answered = (
         well_formed(replies)
         .withColumns({"at": F.unix_micros("published_ts"), **reply_columns(F.col("members"))})
@@ -78,9 +80,7 @@ def settle_calls(calls: DataFrame, replies: DataFrame, timeout_seconds: float) -
     before_call = timeline.rangeBetween(Window.unboundedPreceding, -1)
     until_deadline = timeline.rangeBetween(Window.unboundedPreceding, _micros(timeout_seconds))
     waits = asked.unionByName(answered, allowMissingColumns=True).select(
-        "call_id",
-        "extractor",
-        "topic",
+        *calls.columns,
         (F.count("reply").over(until_deadline) - F.count("reply").over(before_call)).alias("n_replies"),
         F.max_by("reply", F.struct("reply.at", "reply.message_id")).over(until_deadline).alias("last"),
     )
@@ -109,7 +109,8 @@ def resettle(arrivals: DataFrame, log: DataFrame, timeout_seconds: float) -> Dat
     by_replies = arrivals.where("message_id IS NOT NULL").select("topic", _reply_periods(timeout_seconds))
     calls = (
         nearby.where(F.col("sent_ts").between(*stretch))
-        .dropDuplicates(["call_id"])
+        .select("call_id", "extractor", "topic", "sent_ts")
+        .distinct()
         .withColumn("period", _call_period(timeout_seconds))
         .join(by_calls.union(by_replies).distinct(), ["topic", "period"], "left_semi")
     )

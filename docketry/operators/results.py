@@ -96,7 +96,8 @@ def _listed_fields() -> Column:
 
 def _with_entry(results: DataFrame, entry: Column) -> DataFrame:
     replies = results.withColumn("entry", computed_once(as_object(entry))).withColumns(reply_columns(F.col("entry")))
-    return replies.withColumns({"n_checks": F.zeroifnull(F.array_size(F.map_keys("checks"))), "failed": failed_checks()})
+    n_checks = F.zeroifnull(F.array_size(F.map_keys("checks")))
+    return replies.withColumns({"n_checks": n_checks, "failed": failed_checks()})
 
 
 def result_fields(results: DataFrame) -> DataFrame:
@@ -134,12 +135,11 @@ def audit_results(events: DataFrame) -> DataFrame:
     names = F.transform(as_list(members[FIELD_LIST]), as_string)
     listed = F.when(F.forall("names", F.isnotnull), F.array_distinct("names"))
     entries = F.transform("listed", lambda name: as_object(members[name]))
+    unlisted = F.array_except(F.map_keys(members), F.concat("listed", F.lit([FIELD_LIST, IMAGE_URL])))
     counts = F.struct(
         F.array_size("listed").alias("n_fields"),
         F.array_size(F.filter(entries, lambda entry: reply_verdict(entry) != "ok")).alias("n_bad"),
-        F.array_size(F.array_except(F.map_keys(members), F.concat("listed", F.lit([FIELD_LIST, IMAGE_URL])))).alias(
-            "n_unlisted"
-        ),
+        F.array_size(unlisted).alias("n_unlisted"),
     )
     verdict = """
         CASE WHEN members IS NULL THEN 'not an object'

@@ -24,10 +24,17 @@ def documents_named(events: DataFrame) -> DataFrame:
 def find_images(documents: DataFrame, images: DataFrame) -> DataFrame:
     """For each distinct ``doc_id``, count the image names that start with it, and give the one image or an ``error``.
 
-    The prefixes of the names are counted before they are joined, so even an id that starts every name costs one row.
+    The prefixes of the names are aggregated before they are joined, so even an id that starts every name costs one
+    row. A name that is listed twice is counted twice, but is still one image.
     """
-    found = _prefixes(images, documents).groupBy("doc_id").agg(
-        F.expr("count(*) AS n"), F.expr("count_if(stem = doc_id) AS n_same"), F.expr("min(file_name) AS name")
+    found = (
+        narrowed(_prefixes(images, documents), documents, "doc_id")
+        .groupBy("doc_id")
+        .agg(
+            F.expr("count(*) AS n"),
+            F.expr("count_if(stem = doc_id) AS n_same"),
+            F.expr("IF(min(file_name) = max(file_name), min(file_name), NULL) AS image_name"),
+        )
     )
     return (
         documents.select("doc_id")
@@ -37,17 +44,12 @@ def find_images(documents: DataFrame, images: DataFrame) -> DataFrame:
             "doc_id",
             "coalesce(n, 0) AS n_images",
             "coalesce(n_same, 0) AS n_same_stem",
-            "IF(n = 1, name, NULL) AS image_name",
-            f"CASE WHEN n IS NULL THEN '{NO_IMAGE}' WHEN n > 1 THEN '{SEVERAL_IMAGES}' END AS error",
+            "image_name",
+            f"CASE WHEN n IS NULL THEN '{NO_IMAGE}' WHEN image_name IS NULL THEN '{SEVERAL_IMAGES}' END AS error",
         )
     )
 
 
-def images_for(documents: DataFrame, images: DataFrame) -> DataFrame:
-    """The distinct image names that ``find_images`` needs for a small batch of documents."""
-    return narrowed(_prefixes(images, documents), documents, "doc_id").select("file_name").distinct()
-
-
 def _prefixes(images: DataFrame, documents: DataFrame) -> DataFrame:
     """Each image with the prefixes of its name that may be a ``doc_id``, which turns "starts with" into equality.
 
@@ -81,12 +83,18 @@ def judge_loads(events: DataFrame, found_images: DataFrame) -> DataFrame:
 def with_ticket(results: DataFrame, settings: Settings) -> DataFrame:
     """Add the image link, its expiry and the ticket's JSON to parsed results that have an ``image_name``."""
     linked = results.withColumn(IMAGE_URL, F.concat(F.lit(f"{settings.image_bucket}/"), "image_name"))
-    return linked.withColumns(
-        {
-            "expires_ts": minutes_after("written_ts", settings.link_minutes),
-            "ticket_json": json_text(with_member(F.col("members"), IMAGE_URL, F.col(IMAGE_URL))),
-        }
-    ).drop("members")
+    expiry = minutes_after("written_ts", settings.link_minutes)
+    return linked.withColumns({"expires_ts": expiry, "ticket_json": _ticket_json()}).drop("members")
+
+
+def _ticket_json() -> Column:
+    """The link is appended to the file's own text. Only a result that already has a link is written anew."""
+    members = F.col("members")
+    unclosed = F.regexp_extract("file_text", r"(?s)(.*)\}", 1)
+    link = F.substr(F.to_json(F.struct(IMAGE_URL)), F.lit(2))
+    needs_rewriting = F.map_contains_key(members, IMAGE_URL) | (F.size(members) == 0)
+    rewritten = json_text(with_member(members, IMAGE_URL, F.col(IMAGE_URL)))
+    return F.when(needs_rewriting, rewritten).otherwise(F.concat_ws(", ", unclosed, link))
 
 
 def newest_tickets(tickets: DataFrame) -> DataFrame:

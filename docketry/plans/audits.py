@@ -12,15 +12,7 @@ from docketry.operators.json_objects import with_members
 from docketry.operators.kv_csv import is_kv_file
 from docketry.operators.validation import MESSAGE_KINDS, missing_properties
 from docketry.run import Run
-from docketry.schemas import (
-    EXTRACTOR_REPLIES,
-    IMAGE_OBJECTS,
-    KV_FILES,
-    NAME_MAPPINGS,
-    OCR_FIELDS,
-    RESULT_FILES,
-    Table,
-)
+from docketry.schemas import EXTRACTOR_REPLIES, IMAGE_OBJECTS, KV_FILES, NAME_MAPPINGS, OCR_FIELDS, RESULT_FILES, Table
 from docketry.settings import Settings
 from docketry.storage import materialize
 

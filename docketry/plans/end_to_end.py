@@ -20,21 +20,13 @@ from docketry.schemas import (
     RESULTS,
     TASK_REQUESTS,
     UPLOAD_EVENTS,
-    Table,
-    columns,
+    UPLOAD_OUTCOMES,
 )
 from docketry.settings import Settings
 from docketry.storage import materialize
 
 CHAIN_INPUTS = (*stages.INTAKE_INPUTS, OCR_RESPONSES, REFERENCE_WEIGHTS)
 
-UPLOAD_OUTCOMES = Table(
-    "upload_outcomes",
-    columns(file_name="string", event_id="bigint", event_ts="timestamp", mapped_name="string", **FIELD_RESULT),
-    key=("file_name",),
-    newest_by=naming.UPLOAD_ORDER,
-)
-
 
 def uploads_to_tickets(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Take uploads through naming, OCR rows and field extraction to stored tickets.
@@ -63,7 +55,7 @@ def carry_uploads(run: Run, uploads: DataFrame, responses: DataFrame, extractors
     def store_results_and_tickets() -> None:
         assembled = results.assemble(fields, run.settings.result_bucket)
         documents = materialize(latest(assembled, ["doc_id"], results.VERSION_ORDER))
-        images = tickets.images_for(documents, run.stored(CATALOG).read_versions())
+        images = tickets.find_images(documents, run.stored(CATALOG).read_versions())
         run.together(
             lambda: run.stored(RESULTS).upsert(documents),
             lambda: stages.load_results(run, documents.select(*RESULT_FILES.columns), images),
@@ -97,12 +89,12 @@ def upload_report(run: Run) -> DataFrame:
     """The stored outcome of each file name, with its status judged by the catalogue as it is now."""
     table = run.stored(UPLOAD_OUTCOMES)
     documents = table.read_versions().select(stem("mapped_name").alias("doc_id"))
-    crowded = tickets.find_images(documents, run.stored(CATALOG).read()).where("n_images > 1")
+    images = tickets.find_images(documents, run.stored(CATALOG).read_versions())
     outcomes = table.read().withColumn("doc_id", stem("mapped_name"))
-    return salted_join(outcomes, crowded, "doc_id", spread_by="file_name").selectExpr(
+    return salted_join(outcomes, images, "doc_id", spread_by="file_name").selectExpr(
         "file_name",
         "event_id",
         "mapped_name",
-        "CASE WHEN success IS NULL THEN 'no ocr' WHEN n_images > 1 THEN 'ambiguous image' ELSE 'loaded' END AS status",
+        "CASE WHEN success IS NULL THEN 'no ocr' WHEN error IS NULL THEN 'loaded' ELSE 'ambiguous image' END AS status",
         *FIELD_RESULT,
     )

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketry.operators import kv_csv, matching, results
+from docketry.functions.replies import REPLY_COLUMNS, TIMEOUT_ERROR, weight_check_columns
+from docketry.operators import kv_csv, matching, replies, results
 from docketry.operators.matching import REQUEST
 from docketry.operators.relational import salted_join, spread
 from docketry.plans import stages
@@ -11,25 +12,24 @@ from docketry.plans.field_matching import current_requests
 from docketry.run import Run
 from docketry.schemas import (
     CSV_RECORDS,
+    EXTRACTOR_REPLIES,
     FIELD_RESULT,
+    FIELD_RESULTS,
     KV_FILES,
     KV_RECORD,
     OCR_FIELDS,
+    OUTSIDE_CALLS,
     REFERENCE_WEIGHTS,
     RESULT_FILES,
     RESULTS,
     TASK_REQUESTS,
-    Table,
-    columns,
 )
-from docketry.settings import Settings
+from docketry.settings import Settings, require
 from docketry.sinks.files import write_named_files
 from docketry.storage import materialize
 
 EXTRACTION_INPUTS = (TASK_REQUESTS, OCR_FIELDS, REFERENCE_WEIGHTS)
 
-FIELD_RESULTS = Table("field_results", columns(doc_id="string", field="string", **FIELD_RESULT), key=REQUEST)
-
 _REPORT = (*REQUEST, "likelihood", "posterior", *FIELD_RESULT)
 
 
@@ -39,23 +39,38 @@ def extract_document_fields(spark: SparkSession, data_dir: str, settings: Settin
     Each document's JSON result replaces its earlier one whole. Returns one row per document and field.
     """
     run = Run(spark, data_dir, settings, reads=EXTRACTION_INPUTS)
-    return _extract_and_store(run).select(*_REPORT)
+    fields = _extract(run)
+    _store(run, fields)
+    return fields.select(*_REPORT)
 
 
-def _extract_and_store(run: Run) -> DataFrame:
+def _extract(run: Run) -> DataFrame:
     requests = current_requests(run).drop("file_name")
-    fields = materialize(stages.extract_fields(run, requests, run.read(OCR_FIELDS), stages.load_extractors(run)))
+    return materialize(stages.extract_fields(run, requests, run.read(OCR_FIELDS), stages.load_extractors(run)))
+
+
+def _store(run: Run, fields: DataFrame) -> None:
     run.together(
         lambda: run.stored(RESULTS).upsert(results.assemble(fields, run.settings.result_bucket)),
         lambda: run.quarantine(TASK_REQUESTS, matching.judge_tasks(run.read(TASK_REQUESTS), "match")),
     )
-    return fields
 
 
 def write_result_json(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Extract each document's fields and export the stored results as the files ``result_files/<doc_id>.json``."""
     run = Run(spark, data_dir, settings, reads=EXTRACTION_INPUTS)
-    _extract_and_store(run)
+    _store(run, _extract(run))
+    return _export(run)
+
+
+def export_results(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Export the results that any job has stored in the output folder as the files ``result_files/<doc_id>.json``."""
+    run = Run(spark, data_dir, settings, reads=[])
+    require(run.stored(RESULTS).exists(), f"no results are stored in {run.output}")
+    return _export(run)
+
+
+def _export(run: Run) -> DataFrame:
     stored = run.stored(RESULTS).read()
     write_named_files(stored, F.col("file_name"), F.col("file_text"), run.output / RESULT_FILES.name)
     return stored.selectExpr(
@@ -97,6 +112,27 @@ def extract_fields_from_csv(spark: SparkSession, data_dir: str, settings: Settin
     return fields.select(*_REPORT)
 
 
+def call_outside_extractors(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Extract documents whose fields also need outside extractors: queue a call for each, and merge the replies.
+
+    A call is stored in ``extractor_calls`` once, with the time at which it was first queued. Its field stands as timed
+    out until a later run finds a timely reply. Returns each call with its outcome so far.
+    """
+    run = Run(spark, data_dir, settings, reads=[*EXTRACTION_INPUTS, EXTRACTOR_REPLIES])
+    fields = _extract(run)
+    is_outside = F.expr(f"(error_type = '{TIMEOUT_ERROR}' AND extractor != '' AND value_string != '') IS TRUE")
+    calls = fields.where(is_outside).drop(*REPLY_COLUMNS).withColumns(replies.call_columns())
+
+    queue = run.stored(OUTSIDE_CALLS)
+    queue.insert(calls.withColumn("sent_ts", F.current_timestamp()))
+    sent = calls.join(queue.read().select(*OUTSIDE_CALLS.key, "sent_ts"), list(OUTSIDE_CALLS.key))
+    settled = materialize(replies.settle_calls(sent, run.read_once(EXTRACTOR_REPLIES), run.settings.timeout_seconds))
+
+    merged = fields.where(~is_outside).union(settled.withColumns(weight_check_columns()).select(*fields.columns))
+    _store(run, merged)
+    return settled.select(*REQUEST, "extractor", "topic", "value_string", "timed_out", "success", "error_type", "value")
+
+
 def backfill_new_field(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Extract ``backfill_field`` from every scanned document and merge it into the stored results by field.
 
@@ -110,8 +146,8 @@ def backfill_new_field(spark: SparkSession, data_dir: str, settings: Settings |
     requested = current_requests(run).selectExpr(*REQUEST, "extractor", "false AS is_added")
     new_field = {"field": run.settings.backfill_field, "extractor": run.settings.backfill_extractor, "is_added": True}
     further = rows.select("doc_id").distinct().withColumns({name: F.lit(value) for name, value in new_field.items()})
-    requests = requested.unionByName(further).groupBy(*REQUEST).agg(F.min(F.struct("is_added", "extractor")).alias("ask"))
-    requests = requests.select(*REQUEST, "ask.*")
+    task_first = F.min(F.struct("is_added", "extractor")).alias("ask")
+    requests = requested.unionByName(further).groupBy(*REQUEST).agg(task_first).select(*REQUEST, "ask.*")
     if table.exists():
         requests = requests.join(stored, list(REQUEST), "left_anti")
 

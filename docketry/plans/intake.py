@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from docketry.functions.names import stem
 from docketry.operators import naming
+from docketry.operators.relational import small_frame
 from docketry.operators.validation import status_code
 from docketry.plans import stages
 from docketry.run import Run
@@ -93,13 +94,19 @@ def overwritten_uploads(spark: SparkSession, data_dir: str, settings: Settings |
     return naming.reused_names(run.read_once(UPLOAD_EVENTS))
 
 
+def duplicate_uploads(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Find images uploaded under several names. Each name becomes a ticket, so the delivery would be counted twice."""
+    run = Run(spark, data_dir, settings, reads=[UPLOAD_EVENTS])
+    return naming.images_under_several_names(run.read(UPLOAD_EVENTS))
+
+
 def export_name_mapping(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Write the name mapping as JSON object files of bounded size, into a new folder whose path is returned."""
     run = Run(spark, data_dir, settings, reads=[NAME_MAPPINGS])
     folder = str(run.output / f"name_mapping_exports/{uuid.uuid4().hex}")
     objects = naming.mapping_as_json(run.read(NAME_MAPPINGS), _ENTRIES_PER_FILE)
     objects.write.option("maxRecordsPerFile", 1).text(folder)
-    return spark.range(0, 1, numPartitions=1).select(F.lit(folder).alias("folder"))
+    return small_frame(spark, [(folder,)], "folder string")
 
 
 def import_name_mapping(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:

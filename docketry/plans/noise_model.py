@@ -10,7 +10,7 @@ from docketry.operators import evaluation, matching, noise
 from docketry.operators.matching import REQUEST
 from docketry.plans.field_matching import MATCH_INPUTS, current_requests
 from docketry.run import Run
-from docketry.schemas import LABELLED_FIELDS, OCR_FIELDS
+from docketry.schemas import LABELLED_FIELDS, NOISE_TOTALS, OCR_FIELDS
 from docketry.settings import TOTAL_WEIGHT, NoiseRates, Settings, Thresholds
 
 EVALUATED_FIELDS = (TOTAL_WEIGHT, "net weight", "ticket no", "date")
@@ -41,9 +41,10 @@ def edit_operations(spark: SparkSession, data_dir: str, settings: Settings | Non
 def fit_noise_rates(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Learn the insertion, deletion and replacement rates from hand labels, and store them as a settings file."""
     run = Run(spark, data_dir, settings, reads=[LABELLED_FIELDS])
-    totals = run.store_report("noise_totals", noise.distinct_pairs(run.read(LABELLED_FIELDS)).agg(*noise.pair_totals()))
-    store_rates(run, totals.first())
-    return noise.rates_by_operation(totals)
+    totals = run.stored(NOISE_TOTALS)
+    totals.replace(noise.distinct_pairs(run.read(LABELLED_FIELDS)).agg(*noise.pair_totals()))
+    store_rates(run, totals.read().first())
+    return noise.rates_by_operation(totals.read())
 
 
 def noise_rates_by_field(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
@@ -106,7 +107,8 @@ def match_accuracy(spark: SparkSession, data_dir: str, settings: Settings | None
     """Measure the matcher's precision and recall on four common fields against the hand labels."""
     run = Run(spark, data_dir, settings, reads=[LABELLED_FIELDS])
     rates, thresholds = run.settings.rates, run.settings.thresholds
-    return evaluation.accuracy(evaluation.match_labelled(run.read(LABELLED_FIELDS), EVALUATED_FIELDS, rates, thresholds))
+    matches = evaluation.match_labelled(run.read(LABELLED_FIELDS), EVALUATED_FIELDS, rates, thresholds)
+    return evaluation.accuracy(matches)
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:

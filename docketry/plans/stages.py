@@ -130,13 +130,12 @@ def extract_fields(
     return results.resolve(matches, extractors, run.settings)
 
 
-def load_results(run: Run, events: DataFrame, images: DataFrame) -> DataFrame:
+def load_results(run: Run, events: DataFrame, found_images: DataFrame) -> DataFrame:
     """Upsert a ticket for each document with a loadable result file, and quarantine the other events.
 
     Returns the events, with a ``reason`` for the rejected ones.
     """
-    found = tickets.find_images(tickets.documents_named(events), images)
-    judged = tickets.with_ticket(tickets.judge_loads(events, found), run.settings)
+    judged = tickets.with_ticket(tickets.judge_loads(events, found_images), run.settings)
     judged = materialize(judged.withColumn("file_text", F.expr("IF(reason IS NULL, NULL, file_text)")))
     run.together(
         lambda: run.quarantine(RESULT_FILES, judged),

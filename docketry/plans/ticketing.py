@@ -13,15 +13,13 @@ from docketry.operators.results import IMAGE_URL, VERSION_ORDER
 from docketry.operators.validation import status_code
 from docketry.plans import stages
 from docketry.run import Run
-from docketry.schemas import IMAGE_OBJECTS, NAME_MAPPINGS, RESULT_FILES, TICKETS, Table, columns
+from docketry.schemas import DELIVERIES, IMAGE_OBJECTS, NAME_MAPPINGS, RESULT_FILES, TICKETS
 from docketry.settings import Settings, require
 from docketry.sinks.services import Post, http_post, post_rows, signed_link
 from docketry.storage import SharedPath
 
 LOAD_INPUTS = (RESULT_FILES, IMAGE_OBJECTS)
 
-DELIVERIES = Table("deliveries", columns(request_key="string", doc_id="string", event_id="bigint"), key=("request_key",))
-
 
 def load_tickets(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Load finished results into the ticket table: find each one's image, add the link and upsert by document.
@@ -33,7 +31,7 @@ def load_tickets(spark: SparkSession, data_dir: str, settings: Settings | None =
 
 
 def _loaded_tickets(run: Run) -> DataFrame:
-    stages.load_results(run, run.read_once(RESULT_FILES), run.read(IMAGE_OBJECTS))
+    stages.load_results(run, run.read_once(RESULT_FILES), _found_images(run))
     return run.stored(TICKETS).read()
 
 

@@ -11,7 +11,7 @@ from docketry.operators.validation import CALL
 from docketry.plans import stages
 from docketry.plugins import delivery_date, unit_check
 from docketry.run import Run
-from docketry.schemas import EXTRACTOR_CALLS, EXTRACTOR_REPLIES, OCR_FIELDS, REFERENCE_WEIGHTS
+from docketry.schemas import CALL_OUTCOMES, EXTRACTOR_CALLS, EXTRACTOR_REPLIES, OCR_FIELDS, REFERENCE_WEIGHTS
 from docketry.settings import WEIGHT_EXTRACTOR, Settings
 from docketry.storage import materialize
 
@@ -91,7 +91,7 @@ def reply_timeout(spark: SparkSession, data_dir: str, settings: Settings | None
     run = Run(spark, data_dir, settings, reads=REPLY_INPUTS)
     calls = replies.outside_calls(run.read(EXTRACTOR_CALLS)).dropDuplicates(["call_id"])
     settled = replies.settle_calls(calls, run.read_once(EXTRACTOR_REPLIES), run.settings.timeout_seconds)
-    return settled.select("call_id", "timed_out", "n_replies", "message_id", "success", "error_type", "value")
+    return settled.select(*CALL_OUTCOMES.columns)
 
 
 def dispatch_extractors(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
@@ -114,11 +114,8 @@ def dispatch_extractors(spark: SparkSession, data_dir: str, settings: Settings |
 
     inside = extractors.reply(on("shipped", "user"), timeout)
     outside = replies.settle_calls(on("outside"), run.read_once(EXTRACTOR_REPLIES), timeout)
-    answered = (
-        inside.select("call_id", "topic", "route", *REPLY_COLUMNS)
-        .union(outside.select("call_id", "topic", F.lit("outside"), *REPLY_COLUMNS))
-        .unionByName(on("rejected"), allowMissingColumns=True)
-    )
+    kept = (*calls.columns, *REPLY_COLUMNS)
+    answered = inside.select(*kept).union(outside.select(*kept)).unionByName(on("rejected"), allowMissingColumns=True)
     n_failed_checks = F.when(F.col("success"), F.size(failed_checks())).alias("n_failed_checks")
     return _publish(run, answered).select("call_id", "route", "success", "error_type", "value", n_failed_checks)
 

@@ -10,20 +10,11 @@ from docketry.operators.mixture import Mixture
 from docketry.operators.relational import small_frame
 from docketry.plans.values import WEIGHT_INPUTS, extracted_weights
 from docketry.run import Run
-from docketry.schemas import REFERENCE_WEIGHTS, RESULT_FILES, Table, columns
+from docketry.schemas import GROWN_WEIGHTS, RECHECKED_RESULTS, REFERENCE_WEIGHTS, RESULT_FILES, WEIGHT_MIXTURE
 from docketry.settings import Settings
 from docketry.storage import materialize
 
-WEIGHT_MIXTURE = Table(
-    "weight_mixture",
-    columns(component="int", share="double", mean="double", stddev="double", n_weights="bigint", score="double"),
-    key=("component",),
-)
-RECHECKED_RESULTS = Table(
-    "rechecked_results", columns(doc_id="string", **RESULT_FILES.columns), key=("doc_id",), newest_by=results.VERSION_ORDER
-)
-# Weights from before the first refresh have no document.
-GROWN_WEIGHTS = Table(REFERENCE_WEIGHTS.name, columns(doc_id="string", weight="double"))
+_PARAMETERS = ", ".join(f"{name} array<double>" for name in Mixture._fields)
 
 
 def weight_pass_band(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
@@ -76,32 +67,37 @@ def fit_weight_mixture(spark: SparkSession, data_dir: str, settings: Settings |
 
 def _fit_and_store(run: Run) -> DataFrame:
     fit = mixture.fit_mixture(run.read(REFERENCE_WEIGHTS))
-    components = zip(*fit.mixture, strict=True) if fit else []
+    components = fit.mixture.components() if fit else []
     rows = [(number, *component, fit.n_weights, fit.score) for number, component in enumerate(components)]
     table = run.stored(WEIGHT_MIXTURE)
     table.replace(small_frame(run.spark, rows, WEIGHT_MIXTURE.ddl))
     return table.read()
 
 
-def _stored_mixture(run: Run) -> tuple[Mixture, bool]:
-    """The stored mixture, fitted first if there is none, and whether there is one even then."""
+def _stored_mixture(run: Run) -> Mixture | None:
+    """The stored mixture, fitted first if there is none."""
     components = run.stored(WEIGHT_MIXTURE).read().collect() or _fit_and_store(run).collect()
-    return (Mixture.from_rows(components), True) if components else (Mixture.from_raw(run.settings.raw_mixture), False)
+    return Mixture.from_rows(components) if components else None
 
 
 def mixture_density_curve(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Give the density curve of the stored weight mixture, fitting it first if need be."""
-    fitted, exists = _stored_mixture(Run(spark, data_dir, settings, reads=[REFERENCE_WEIGHTS]))
+    fitted = _stored_mixture(Run(spark, data_dir, settings, reads=[REFERENCE_WEIGHTS]))
+    if fitted is None:
+        return small_frame(spark, [], f"point int, x double, density double, {_PARAMETERS}")
     density = from_log(fitted.log_density(F.col("x"))).alias("density")
-    return weights.curve_grid(spark).where(F.lit(exists)).select("point", "x", density, *fitted.columns())
+    return weights.curve_grid(spark).select("point", "x", density, *fitted.columns())
 
 
 def score_weight_likelihood(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Give each extracted weight its likelihood and load class under the stored mixture, fitting it if need be."""
     run = Run(spark, data_dir, settings, reads=WEIGHT_INPUTS)
-    fitted, exists = _stored_mixture(run)
+    fitted = _stored_mixture(run)
+    if fitted is None:
+        scores = "log_density double, component int, membership double"
+        return small_frame(spark, [], f"call_id bigint, value string, {scores}, {_PARAMETERS}")
     scored = mixture.with_load_class(extracted_weights(run), number_value(F.col("value")), fitted)
-    return scored.where(F.lit(exists)).select("*", *fitted.columns())
+    return scored.select("*", *fitted.columns())
 
 
 def recheck_stored_weights(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:

@@ -25,6 +25,10 @@ def columns(**types: str) -> dict[str, str]:
     return types
 
 
+def _counts(*names: str) -> dict[str, str]:
+    return dict.fromkeys(names, "bigint")
+
+
 def quarantine_of(table: Table) -> Table:
     """Where a table's rejected rows go: unchanged, so that they can be mended and sent again, plus the reason."""
     return Table(f"quarantine/{table.name}", columns(**table.columns, reason="string"), key=(*table.key, "reason"))
@@ -137,7 +141,9 @@ CATALOG = replace(
 OCR_TASKS = replace(TASK_REQUESTS, name="ocr_tasks", columns=columns(**TASK_REQUESTS.columns, input_name="string"))
 MATCH_TASKS = replace(TASK_REQUESTS, name="match_tasks")
 CSV_RECORDS = Table(
-    "csv_records", columns(file_name="string", record_no="int", record="string"), key=("file_name", "record_no", "record")
+    "csv_records",
+    columns(file_name="string", record_no="int", record="string"),
+    key=("file_name", "record_no", "record"),
 )
 DOCUMENT_ROWS = Table(
     "document_rows",
@@ -145,6 +151,33 @@ DOCUMENT_ROWS = Table(
     key=("doc_id",),
     newest_by=("enqueued_ts", "task_id"),
 )
+KV_ROWS = replace(OCR_FIELDS, columns=columns(file_name="string", **OCR_FIELDS.columns))
+KV_LEDGER = Table(
+    "kv_ledger",
+    columns(file_name="string", doc_id="string", **_counts("n_rows", "n_repeats", "n_bad")),
+    key=("file_name",),
+)
+OUTSIDE_CALLS = replace(EXTRACTOR_CALLS, key=("topic", "call_id"))
+# Each row is a call or a reply; the other kind's columns are null.
+TOPIC_LOG = Table("topic_log", {**EXTRACTOR_CALLS.columns, **EXTRACTOR_REPLIES.columns})
+CALL_OUTCOMES = Table(
+    "call_outcomes",
+    columns(
+        call_id="bigint",
+        timed_out="boolean",
+        n_replies="bigint",
+        message_id="bigint",
+        success="boolean",
+        error_type="string",
+        value="string",
+    ),
+    key=("call_id",),
+)
+LATEST_REPLIES = Table(
+    "latest_replies",
+    columns(topic="string", n_replies="bigint", message_id="bigint", published_ts="timestamp", reply_text="string"),
+    key=("topic",),
+)
 REPLIES = Table(
     "replies", columns(call_id="bigint", topic="string", **FIELD_RESULT, reply_json="string"), key=("call_id",)
 )
@@ -154,6 +187,10 @@ RESULTS = Table(
     key=("doc_id",),
     newest_by=("written_ts", "event_id"),
 )
+RECHECKED_RESULTS = replace(RESULTS, name="rechecked_results", columns=columns(doc_id="string", **RESULT_FILES.columns))
+FIELD_RESULTS = Table(
+    "field_results", columns(doc_id="string", field="string", **FIELD_RESULT), key=("doc_id", "field")
+)
 TICKETS = Table(
     "tickets",
     columns(
@@ -168,3 +205,40 @@ TICKETS = Table(
     key=("doc_id",),
     newest_by=("written_ts", "event_id"),
 )
+TICKET_VERSIONS = Table("ticket_versions", columns(doc_id="string", n_versions="bigint"))
+DELIVERIES = Table(
+    "deliveries", columns(request_key="string", doc_id="string", event_id="bigint"), key=("request_key",)
+)
+UPLOAD_OUTCOMES = Table(
+    "upload_outcomes",
+    columns(file_name="string", event_id="bigint", event_ts="timestamp", mapped_name="string", **FIELD_RESULT),
+    key=("file_name",),
+    newest_by=("event_ts", "event_id"),
+)
+
+# What the models and monitors store.
+
+NOISE_TOTALS = Table("noise_totals", _counts("n_pairs", "n_chars", "n_ins", "n_del", "n_rep"))
+WEIGHT_MIXTURE = Table(
+    "weight_mixture",
+    columns(component="int", share="double", mean="double", stddev="double", n_weights="bigint", score="double"),
+    key=("component",),
+)
+GROWN_WEIGHTS = Table(REFERENCE_WEIGHTS.name, columns(doc_id="string", weight="double"))
+HOURLY_FAILURES = Table(
+    "hourly_failures",
+    columns(
+        hour_start="timestamp",
+        **_counts("n_fields", "n_success", "n_flagged", "n_name_errors", "n_value_errors", "n_timeouts"),
+    ),
+    key=("hour_start",),
+)
+
+# The tables that gain a folder with every run or batch.
+GROWING_TABLES = (
+    *(MAPPING, CATALOG, OCR_TASKS, OCR_RESPONSES, DOCUMENT_ROWS, KV_ROWS, KV_LEDGER, MATCH_TASKS),
+    *(OUTSIDE_CALLS, REPLIES, TOPIC_LOG, CALL_OUTCOMES, LATEST_REPLIES),
+    *(RESULTS, FIELD_RESULTS, RECHECKED_RESULTS, TICKETS, TICKET_VERSIONS, DELIVERIES),
+    *(UPLOAD_OUTCOMES, HOURLY_FAILURES),
+    *map(quarantine_of, (UPLOAD_EVENTS, TASK_REQUESTS, CSV_RECORDS, EXTRACTOR_CALLS, EXTRACTOR_REPLIES, RESULT_FILES)),
+)

@@ -126,11 +126,9 @@ class Settings:
             "poll_seconds must be a positive integer",
         )
         require(_is_number(self.timeout_seconds) and self.timeout_seconds > 0, "timeout_seconds must be above 0")
-        require(
-            isinstance(self.fields, Mapping) and self.fields and all(map(_is_text, (*self.fields, *self.fields.values()))),
-            "fields must map at least one field name to an extractor name",
-        )
-        require(not isinstance(self.plugins, str) and all(map(_is_text, self.plugins)), "plugins must list module names")
+        require(isinstance(self.fields, Mapping) and self.fields, "fields must map at least one field to an extractor")
+        require(all(map(_is_text, (*self.fields, *self.fields.values()))), "fields must hold non-empty names")
+        require(not isinstance(self.plugins, str) and all(map(_is_text, self.plugins)), "plugins must list modules")
         require(all(isinstance(value, Location) for value in self.inputs.values()), "inputs must hold locations")
 
     @property

@@ -54,9 +54,9 @@ def post_rows(rows: DataFrame, url: str, body_of: Callable[[dict], str], post: P
         with ThreadPoolExecutor(_REQUESTS_PER_TASK) as pool:
             for batch in batches:
                 outcomes = list(pool.map(send, batch.to_pylist()))
-                for position, name in enumerate(("answer", "reason")):
-                    batch = batch.append_column(name, pa.array([outcome[position] for outcome in outcomes], pa.string()))
-                yield batch
+                answers = pa.array([answer for answer, _ in outcomes], pa.string())
+                reasons = pa.array([reason for _, reason in outcomes], pa.string())
+                yield batch.append_column("answer", answers).append_column("reason", reasons)
 
     schema = rows.selectExpr("*", "string(NULL) AS answer", "string(NULL) AS reason").schema
     return materialize(rows.repartition(shuffle_partitions(rows), "request_key").mapInArrow(send_batches, schema))

@@ -7,31 +7,10 @@ from docketry.operators import replies
 from docketry.plans import stages
 from docketry.plans.values import REPLY_INPUTS, WEIGHT_INPUTS
 from docketry.run import Run
-from docketry.schemas import EXTRACTOR_CALLS, EXTRACTOR_REPLIES, REPLIES, Table, columns
+from docketry.schemas import CALL_OUTCOMES, EXTRACTOR_CALLS, EXTRACTOR_REPLIES, LATEST_REPLIES, REPLIES, TOPIC_LOG
 from docketry.settings import Settings
 from docketry.streaming.runner import Stream
 
-# Each row is a call or a reply; the other kind's columns are null.
-TOPIC_LOG = Table("topic_log", {**EXTRACTOR_CALLS.columns, **EXTRACTOR_REPLIES.columns})
-CALL_OUTCOMES = Table(
-    "call_outcomes",
-    columns(
-        call_id="bigint",
-        timed_out="boolean",
-        n_replies="bigint",
-        message_id="bigint",
-        success="boolean",
-        error_type="string",
-        value="string",
-    ),
-    key=("call_id",),
-)
-LATEST_REPLIES = Table(
-    "latest_replies",
-    columns(topic="string", n_replies="bigint", message_id="bigint", published_ts="timestamp", reply_text="string"),
-    key=("topic",),
-)
-
 
 def stream_extract_total_weight(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Serve the weight extractor on a stream of calls, storing exactly one reply for each valid call."""

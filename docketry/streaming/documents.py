@@ -1,7 +1,5 @@
 """The four stages as streaming jobs. Each stores what its batch twin stores, and ends with the same rows."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +16,9 @@ from docketry.schemas import (
     FIELD_RESULT,
     IMAGE_OBJECTS,
     KV_FILES,
+    KV_LEDGER,
     KV_RECORD,
+    KV_ROWS,
     MAPPING,
     OCR_FIELDS,
     OCR_RESPONSES,
@@ -26,23 +26,14 @@ from docketry.schemas import (
     RESULT_FILES,
     RESULTS,
     TASK_REQUESTS,
+    TICKET_VERSIONS,
     TICKETS,
     UPLOAD_EVENTS,
-    Table,
-    columns,
 )
 from docketry.settings import Settings
 from docketry.storage import materialize
 from docketry.streaming.runner import Stream
 
-KV_ROWS = replace(OCR_FIELDS, columns=columns(file_name="string", **OCR_FIELDS.columns))
-KV_LEDGER = Table(
-    "kv_ledger",
-    columns(file_name="string", doc_id="string", n_rows="bigint", n_repeats="bigint", n_bad="bigint"),
-    key=("file_name",),
-)
-TICKET_VERSIONS = Table("ticket_versions", columns(doc_id="string", n_versions="bigint"))
-
 
 def stream_receive_images(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Name, catalogue and queue images as they arrive, keeping one mapping across batches and restarts.
@@ -136,7 +127,7 @@ def stream_load_tickets(spark: SparkSession, data_dir: str, settings: Settings |
     run = Run(spark, data_dir, settings, reads=LOAD_INPUTS)
 
     def handle(run: Run, events: DataFrame) -> None:
-        images = tickets.images_for(tickets.documents_named(events), run.read(IMAGE_OBJECTS))
+        images = tickets.find_images(tickets.documents_named(events), run.read(IMAGE_OBJECTS))
         accepted = stages.load_results(run, events, images).where("reason IS NULL")
         run.stored(TICKET_VERSIONS).append(accepted.groupBy("doc_id").agg(F.count("*").alias("n_versions")))
 

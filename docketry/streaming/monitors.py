@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketry.functions.edits import EDIT_COUNTS, OPERATIONS
+from docketry.functions.edits import OPERATIONS
 from docketry.functions.replies import NAME_ERROR, TIMEOUT_ERROR, VALUE_ERROR
 from docketry.operators import noise, results
 from docketry.plans.noise_model import store_rates
 from docketry.run import Run
-from docketry.schemas import LABELLED_FIELDS, RESULT_FILES, Table, columns
+from docketry.schemas import HOURLY_FAILURES, LABELLED_FIELDS, NOISE_TOTALS, RESULT_FILES
 from docketry.settings import Settings
 from docketry.streaming.runner import Stream
 
@@ -21,26 +21,21 @@ _HOURLY_COUNTS = {
     "n_timeouts": f"NOT success AND error_type = '{TIMEOUT_ERROR}'",
 }
 
-RUNNING_NOISE_TOTALS = Table("running_noise_totals", dict.fromkeys(("n_pairs", "n_chars", *EDIT_COUNTS), "bigint"))
-HOURLY_FAILURES = Table(
-    "hourly_failures", columns(hour_start="timestamp", **dict.fromkeys(_HOURLY_COUNTS, "bigint")), key=("hour_start",)
-)
-
 
 def stream_noise_rates(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Keep the noise rates fitted to all hand labels so far, storing them as a settings file after each batch."""
     run = Run(spark, data_dir, settings, reads=[LABELLED_FIELDS])
 
     def handle(run: Run, totals: DataFrame) -> None:
-        run.together(lambda: run.stored(RUNNING_NOISE_TOTALS).replace(totals), lambda: store_rates(run, totals.first()))
+        run.together(lambda: run.stored(NOISE_TOTALS).replace(totals), lambda: store_rates(run, totals.first()))
 
     stream = Stream(run, "noise_rates")
     stream.process(noise.labelled_pairs(stream.read(LABELLED_FIELDS)).agg(*noise.pair_totals()), handle, "complete")
 
     # Summing gives one row even if no batch has come yet.
-    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in RUNNING_NOISE_TOTALS.columns)
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in NOISE_TOTALS.columns)
     rates = (noise.fitted_rate(operation).alias(f"{operation}_rate") for operation in OPERATIONS)
-    return run.stored(RUNNING_NOISE_TOTALS).read().agg(*sums).select("n_pairs", "n_chars", *rates)
+    return run.stored(NOISE_TOTALS).read().agg(*sums).select("n_pairs", "n_chars", *rates)
 
 
 def stream_hourly_failures(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:

@@ -119,7 +119,7 @@ def decimals_pass(value):
 
 @cache
 def finite_weights(tables):
-    return sorted(row.weight for row in tables.reference_weights if row.weight is not None and math.isfinite(row.weight))
+    return sorted(weight for (weight,) in tables.reference_weights if weight is not None and math.isfinite(weight))
 
 
 def sides(tables, value):

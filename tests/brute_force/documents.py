@@ -97,10 +97,12 @@ def upsert_image_catalog(tables):
     known = mapping(tables)
     entries = {(False, image.file_name): (image.file_name, "kept", *image[1:]) for image in tables.image_objects}
     accepted = [event for event in tables.upload_events if is_image(event.file_name)]
-    for key, events in grouped(accepted, lambda e: (e.file_name not in known, known.get(e.file_name, e.file_name))).items():
+    by_entry = grouped(accepted, lambda e: (e.file_name not in known, known.get(e.file_name, e.file_name)))
+    for key, events in by_entry.items():
         event = newest(events)
         if key not in entries or event.event_ts >= entries[key][-1]:
-            entries[key] = (mapped_name(tables, event.file_name), "replaced" if key in entries else "inserted", *event[3:])
+            action = "replaced" if key in entries else "inserted"
+            entries[key] = (mapped_name(tables, event.file_name), action, *event[3:])
     return [key + entry for key, entry in entries.items()]
 
 
@@ -124,6 +126,16 @@ def overwritten_uploads(tables):
     return rows
 
 
+@expected
+def duplicate_uploads(tables):
+    rows = []
+    for content_id, events in grouped(map(newest, uploads_by_name(tables).values()), "content_id").items():
+        if content_id is not None and len(events) > 1:
+            first = min(events, key=lambda event: (event.event_ts, event.event_id))
+            rows += [(e.file_name, e.event_id, content_id, len(events), first.file_name, e != first) for e in events]
+    return rows
+
+
 @cache
 def responses(tables):
     """For each content id, its (page, record) pairs."""
@@ -134,7 +146,8 @@ def responses(tables):
 
     flattened = {}
     for content_id, pages in tables.ocr_responses:
-        pairs = [(i, pair or {}) for i, page in enumerate(pages or []) for pair in (page or {}).get("form_fields") or []]
+        lists = [(page or {}).get("form_fields") or [] for page in pages or []]
+        pairs = [(page, pair or {}) for page, found in enumerate(lists) for pair in found]
         flattened[content_id] = [
             (page, Record(row_idx, *reading(pair.get("field_name")), *reading(pair.get("field_value"))))
             for row_idx, (page, pair) in enumerate(pairs)
@@ -150,7 +163,7 @@ def flatten_ocr(tables):
 @expected
 def write_kv_csv(tables):
     def reads_back(rows):
-        wanted = [row._replace(field_name=row.field_name or None, field_value=row.field_value or None) for _, row in rows]
+        wanted = [tuple(None if cell == "" else cell for cell in row) for _, row in rows]
         return Satisfying(lambda text: text.startswith(HEADER) and text[-1] == "\n" and records(text) == wanted, wanted)
 
     return [(content, f"{content}.csv", len(rows), reads_back(rows)) for content, rows in responses(tables).items()]
@@ -437,6 +450,17 @@ def write_result_json(tables):
     return rows
 
 
+@expected
+def call_outside_extractors(tables):
+    """No reply can be there yet on the first run."""
+    rows = []
+    for request, found in matches(tables):
+        if found.value_string and request.extractor not in (None, "", "totalWeight"):
+            topic = f"{request.extractor}_{request.doc_id}_{request.task.task_id}_{request.field_pos}"
+            rows.append((*request[:3], topic, found.value_string, True, False, "timeout", None))
+    return rows
+
+
 @expected
 def backfill_new_field(tables):
     stored = {request[:2]: (False, *reply) for request, _, reply in resolved(tables)}

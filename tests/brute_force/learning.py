@@ -32,9 +32,9 @@ Pair = namedtuple("Pair", "doc_id field length counts")
 @cache
 def pairs(tables):
     return [
-        Pair(row.doc_id, row.actual_field_name.lower(), len(row.field_name), edits(row.field_name, row.actual_field_name))
-        for row in tables.labelled_fields
-        if row.field_name and row.actual_field_name
+        Pair(doc_id, actual.lower(), len(observed), edits(observed, actual))
+        for _, doc_id, observed, *_, actual in tables.labelled_fields
+        if observed and actual
     ]
 
 
@@ -100,7 +100,8 @@ def noise_model_fit_check(tables):
 
 @expected
 def cross_validate_noise_rates(tables):
-    folds = {doc: min(row.sample_id for row in rows) % 5 for doc, rows in grouped(tables.labelled_fields, "doc_id").items()}
+    documents = grouped(tables.labelled_fields, "doc_id")
+    folds = {doc_id: min(row.sample_id for row in rows) % 5 for doc_id, rows in documents.items()}
     rows = []
     for fold, test in grouped(pairs(tables), lambda pair: folds[pair.doc_id]).items():
         train = [pair for pair in pairs(tables) if folds[pair.doc_id] != fold]
@@ -177,7 +178,8 @@ def adapt_noise_rates(tables):
         masses = [[likelihood(label, field, rates) for label in labels] for labels in documents]
         rows.append((iteration, len(documents), *rates, sum(math.log(sum(mass)) for mass in masses)))
         counts = ([edits(label, field) for label in labels] for labels in documents)
-        rates = np.mean([np.average(c, axis=0, weights=m) for c, m in zip(counts, masses, strict=True)], axis=0).tolist()
+        means = [np.average(triples, axis=0, weights=mass) for triples, mass in zip(counts, masses, strict=True)]
+        rates = np.mean(means, axis=0).tolist()
     return rows
 
 
@@ -204,7 +206,7 @@ def labels(tables):
 def classify_labels(tables):
     known, rates, rows = Counter(pair.field for pair in pairs(tables)), fit(pairs(tables), 1), []
     for label in labels(tables):
-        plausible = [field for field in known if abs(len(field) - len(label)) <= 3 and len(set(field) - set(label)) <= 3]
+        plausible = [name for name in known if abs(len(name) - len(label)) <= 3 and len(set(name) - set(label)) <= 3]
         near = [field for field in sorted(plausible) if sum(edits(label, field)) <= 3]
         scores = {field: known[field] * likelihood(label, field, [r * len(field) for r in rates]) for field in near}
         best = max(scores, key=scores.get) if any(scores.values()) else None
@@ -281,7 +283,8 @@ def weight_histogram(tables):
         return []
     low, width, bin_of = binning(weights)
     counts = Counter(map(bin_of, weights))
-    return [(b, low + b * width, low + (b + 1) * width, counts[b], counts[b] / width / len(weights)) for b in range(100)]
+    edges = [low + number * width for number in range(101)]
+    return [(b, edges[b], edges[b + 1], counts[b], counts[b] / width / len(weights)) for b in range(100)]
 
 
 def log_terms(xs, shares, means, stddevs):
@@ -324,7 +327,8 @@ def mixture_objective(tables):
 
 def assert_good_mixture(weights, shares, means, stddevs):
     """Check that a mixture is nearly converged and no worse than the thirds of the weights, and return its score."""
-    assert min(shares) > 0 and sum(shares) == pytest.approx(1) and min(stddevs) >= 0.001 and list(means) == sorted(means)
+    assert min(shares) > 0 and sum(shares) == pytest.approx(1)
+    assert min(stddevs) >= 0.001 and list(means) == sorted(means)
     score = log_densities(weights, shares, means, stddevs).mean()
 
     x, terms = np.array(weights)[:, None], log_terms(weights, shares, means, stddevs)

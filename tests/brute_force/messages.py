@@ -31,7 +31,8 @@ def read_entry(member):
     error = typed(member.get("error"), dict) or {}
     checks = {name: check for name, check in (typed(member.get("checks"), dict) or {}).items() if type(check) is bool}
     texts = (typed(text, str) for text in (member.get("value"), error.get("type"), error.get("description")))
-    return Entry(typed(member.get("success"), bool), *texts, checks, sorted(name for name in checks if not checks[name]))
+    failed = sorted(name for name in checks if not checks[name])
+    return Entry(typed(member.get("success"), bool), *texts, checks, failed)
 
 
 def has_rank_near(ascending, value, rank, slack):
@@ -59,7 +60,7 @@ def validate_messages(tables):
 def weight_calls(tables):
     """Each call to the weight extractor with its reply, None if it is rejected."""
     calls = grouped(tables.extractor_calls, "extractor")["totalWeight"]
-    return [(call, weight_reply(tables, call.value_string) if call.topic and call.value_string else None) for call in calls]
+    return [(c, weight_reply(tables, c.value_string) if c.topic and c.value_string else None) for c in calls]
 
 
 def extracted(tables):
@@ -76,7 +77,7 @@ def extract_total_weight(tables):
 
 @expected
 def stream_extract_total_weight(tables):
-    return [(call[0], call.topic, *reply, json_like(reply_json(reply))) for call, reply in weight_calls(tables) if reply]
+    return [(c.call_id, c.topic, *reply, json_like(reply_json(reply))) for c, reply in weight_calls(tables) if reply]
 
 
 @expected
@@ -108,7 +109,7 @@ def custom_checks(tables):
         if reply and reply[0]:
             has_unit = any(unit in call.value_string for unit in ("kg", "Kg", "kG", "KG"))
             checks = {"extremeValueCheck": reply[3], "decimalPlaceCheck": reply[4], "unitCheck": has_unit}
-            rows += [(call.call_id, name, reply[2], passed, not all(checks.values())) for name, passed in checks.items()]
+            rows += [(call.call_id, name, reply[2], checks[name], not all(checks.values())) for name in checks]
     return rows
 
 
@@ -188,7 +189,7 @@ def extractor_latency(tables, rows):
         delays = sorted(wait.total_seconds() for wait in waits)
         assert (n_calls, n_answered, n_slow) == (len(calls), len(delays), sum(delay > 20 for delay in delays))
         for share, value in zip((0.5, 0.95, 0.99), quantiles, strict=True):
-            assert has_rank_near(delays, value, share * len(delays), 0.005 * len(delays) + 1) if delays else value is None
+            assert has_rank_near(delays, value, share * n_answered, 0.005 * n_answered + 1) if delays else value is None
 
 
 def verdict(reply):
@@ -211,7 +212,7 @@ def verdict(reply):
 
 @expected
 def validate_replies(tables):
-    return [(reply.message_id, reply.topic, verdict(json_object(reply.reply_text))) for reply in tables.extractor_replies]
+    return [(*reply[:2], verdict(json_object(reply.reply_text))) for reply in tables.extractor_replies]
 
 
 @expected

@@ -144,13 +144,15 @@ TASKS = [
     ),
 ]
 
-VALUE_TEXTS = ["1200.123", "1200.", "01967.12", "5.0000 KG", "no. digits", " ", "", None, "9" * 400, "１２.٣٤٥", "𝟗𝟗𝟗", "0"]
+VALUE_TEXTS = ["1200.123", "1200.", "01967.12", "5.0000 KG", "no. digits", " ", "", None]
+VALUE_TEXTS += ["9" * 400, "１２.٣٤٥", "𝟗𝟗𝟗", "0"]
 DATE_TEXTS = ["x131/12/20245", "29/02/1900", "29/02/2000", "01/01/0000", "10/10/1582", "1/1/2025", "٠١/٠١/٢٠٢٥"]
+CALL_SECONDS = (-30, -20.000001, -20, -7, 0, 0, 0.000001, 19, 21, 41, 9999)
 CALLS = [
     *(("totalWeight", "t", text, at(0)) for text in (*VALUE_TEXTS, "1000000000", "1000000000.5", "5 Kg")),
     ("totalWeight", "", "12", at(0)),
     *(("deliveryDate", "date", text, at(0)) for text in DATE_TEXTS),
-    *(("outside", "busy", "x", at(seconds)) for seconds in (-30, -20.000001, -20, -7, 0, 0, 0.000001, 19, 21, 41, 9999)),
+    *(("outside", "busy", "x", at(seconds)) for seconds in CALL_SECONDS),
     ("outside", "slow", "x", at(-90000)),
     ("outside", "busy", None, at(1)),
     ("unheard", "Busy", "x", at(1)),
@@ -220,7 +222,8 @@ def _hand_labels():
     for number in range(120):
         for actual in rng.sample(["Total Weight", "Net Weight", "Ticket No", "Date", "Rate", "To"], 3):
             cut = rng.randrange(len(actual))
-            label = rng.choice([actual, f"{actual}:", actual[:cut] + actual[cut + 1 :], f"{actual[:cut]}#{actual[cut + 1 :]}"])
+            start, end = actual[:cut], actual[cut + 1 :]
+            label = rng.choice([actual, f"{actual}:", start + end, f"{start}#{end}"])
             rows.append((f"plain {number}", label, rng.random(), "1", 0.5, actual))
     return [(number, *row) for number, row in enumerate(rows, -3)]
 

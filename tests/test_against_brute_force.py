@@ -25,7 +25,8 @@ def empty(tmp_path_factory):
 
 
 def test_every_job_has_a_twin_or_a_round_trip_test():
-    assert set(JOBS) - set(CHECKED) == {"export_name_mapping", "recognize_images", "deliver_tickets"}
+    round_trips = {"export_name_mapping", "export_results", "compact_tables", "recognize_images", "deliver_tickets"}
+    assert set(JOBS) - set(CHECKED) == round_trips
 
 
 @pytest.mark.parametrize("job", CHECKED)

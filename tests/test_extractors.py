@@ -20,7 +20,8 @@ def register(extractors):
 def test_a_plain_python_extractor_answers_calls(spark, tmp_path):
     texts = [("plate", "ab 12"), ("plate", "12"), ("totalWeight", "-5"), ("Plate", "ab")]
     calls = [(number, name, "t", text, at(0)) for number, (name, text) in enumerate(texts)]
-    assert sorted(values.dispatch_extractors(spark, write_tables(tmp_path, extractor_calls=calls), WITH_PLUGIN).collect()) == [
+    data = write_tables(tmp_path, extractor_calls=calls)
+    assert sorted(values.dispatch_extractors(spark, data, WITH_PLUGIN).collect()) == [
         (0, "user", True, None, "AB12", 0),
         (1, "user", False, "field value", None, None),
         (2, "shipped", True, None, "5", 1),

@@ -148,8 +148,8 @@ def test_mixture_on_awkward_weights(spark, name):
 
 
 def test_mixture_recovers_known_loads_however_rows_are_split(spark):
-    rng = np.random.default_rng(6)
-    loads = frame(spark, weight=[*rng.normal(300, 50, 5000), *rng.normal(1500, 200, 3000), *rng.normal(5000, 700, 2000)])
+    normal = np.random.default_rng(6).normal
+    loads = frame(spark, weight=[*normal(300, 50, 5000), *normal(1500, 200, 3000), *normal(5000, 700, 2000)])
     fit = mixture.fit_mixture(loads)
     assert np.allclose(fit.mixture, [(0.5, 0.3, 0.2), (300, 1500, 5000), (50, 200, 700)], rtol=0.05)
     assert mixture.fit_mixture(loads.repartition(5)).mixture == fit.mixture

@@ -47,7 +47,8 @@ def test_each_image_is_recognized_once_and_only_failures_are_sent_again(spark, t
     settings, response = replace(settings, ocr_url="https://ocr.invalid"), json.dumps({"pages": RESPONSES[0][1]})
 
     answers = {"store/a.png": response, "store/b b.jpg": 403, "store/c1.jpg": "<html>"}
-    first = scans.recognize_images(spark, data, settings, recording(tmp_path / "1", lambda body, _: answers[body["image"]]))
+    unreliable = recording(tmp_path / "1", lambda body, _: answers[body["image"]])
+    first = scans.recognize_images(spark, data, settings, unreliable)
     assert sorted(first.select("content_id", "mime_type", "reason", "n_rows").collect()) == [
         (1, "image/png", None, 2),
         (2, "image/jpeg", "HTTP Error 403: no", None),

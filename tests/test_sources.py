@@ -65,12 +65,14 @@ def test_an_inbox_folder_gives_upload_events(spark, tmp_path):
 def test_a_folder_of_results(spark, tmp_path):
     results = write_files(tmp_path / "results", {"gate%2Fa+b.json": GOOD, "cut.json": GOOD[:-1]})
     images = write_files(tmp_path / "images", {"gate/a+b.png": "1", "cut.png": "2"})
-    loaded = ticketing.load_tickets(spark, "", reading(result_files=(results, "files"), image_objects=(images, "files")))
+    settings = reading(result_files=(results, "files"), image_objects=(images, "files"))
+    loaded = ticketing.load_tickets(spark, "", settings)
     assert loaded.select("doc_id", "image_url").collect() == [("gate/a+b", "ticket-images/gate/a+b.png")]
 
 
 def test_weights_as_csv(spark, tmp_path):
-    write_files(tmp_path, {"w.csv": "Truck,Weight\r\nA,100.000\r\nB,\r\nC,heavy\r\nD,300\r\n", "other.csv": "Mass\n1\n"})
+    write_files(tmp_path, {"w.csv": "Truck,Weight\r\nA,100.000\r\nB,\r\nC,heavy\r\nD,300\r\n"})
+    write_files(tmp_path, {"other.csv": "Mass\n1\n"})
     fit = weight_study.weight_normal_fit(spark, "", reading(reference_weights=(tmp_path / "w.csv", "csv")))
     assert fit.first()[:3] == (2, 200.0, 100.0)
     with pytest.raises(SettingsError, match="Weight"):

@@ -2,11 +2,23 @@
 
 import json
 from dataclasses import replace
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
-from docketry.plans import audits, end_to_end, extraction, intake, noise_model, scans, ticketing, values, weight_study
+from docketry.plans import (
+    audits,
+    end_to_end,
+    extraction,
+    intake,
+    maintenance,
+    noise_model,
+    scans,
+    ticketing,
+    values,
+    weight_study,
+)
 from docketry.run import load_settings
 from docketry.schemas import (
     CATALOG,
@@ -16,6 +28,7 @@ from docketry.schemas import (
     MAPPING,
     MATCH_TASKS,
     OCR_TASKS,
+    OUTSIDE_CALLS,
     REPLIES,
     RESULT_FILES,
     RESULTS,
@@ -44,8 +57,9 @@ def test_receiving_twice_keeps_names_and_tasks(spark, data_dir, settings, stored
     kept = (MAPPING, CATALOG, OCR_TASKS, quarantine_of(UPLOAD_EVENTS))
     before = [rows_of(stored(table)) for table in kept]
     assert_same_rows(intake.receive_images(spark, data_dir, settings).collect(), first)
+    folders = dict(maintenance.compact_tables(spark, "", settings).collect())
     for table, rows in zip(kept, before, strict=True):
-        assert_same_rows(rows_of(stored(table)), rows)
+        assert_same_rows(rows_of(spark.read.parquet(folders[table.name])), rows)
 
     accepted = [row for row in first if row.status_code == 204]
     tasks = stored(OCR_TASKS).select("task_id", "file_name", "field_map").collect()
@@ -77,13 +91,17 @@ def test_the_stages_one_by_one_give_the_tickets_of_the_whole_chain(spark, tmp_pa
     assert [ticket.event_id for ticket in stepwise] == [1, 2]
     assert json.loads(stepwise[0].ticket_json) == json.loads(wanted)
 
+    extraction.export_results(spark, "", settings)
+    exported = {file.name: file.read_text() for file in Path(settings.output_dir, "result_files").iterdir()}
+    assert exported == dict(stored(RESULTS).select("file_name", "file_text").collect())
+
     end_to_end.uploads_to_tickets(spark, data, replace(settings, output_dir=str(tmp_path / "whole")))
     assert_same_rows(spark.read.parquet(f"{tmp_path}/whole/tickets/*").collect(), stepwise)
 
 
 def test_the_whole_chain_stores_each_stage(spark, tmp_path, settings, stored):
-    names, images = [("no number.png", "a.png")], [("a_small.png", 9, 1, at(0))]
-    data = write_tables(tmp_path, upload_events=UPLOADS, ocr_responses=RESPONSES, name_mappings=names, image_objects=images)
+    store = {"name_mappings": [("no number.png", "a.png")], "image_objects": [("a_small.png", 9, 1, at(0))]}
+    data = write_tables(tmp_path, upload_events=UPLOADS, ocr_responses=RESPONSES, **store)
     end_to_end.uploads_to_tickets(spark, data, settings)
     assert [stored(table).count() for table in (MAPPING, CATALOG, DOCUMENT_ROWS, RESULTS, TICKETS)] == [3, 4, 2, 2, 1]
     assert [stored(quarantine_of(table)).first().reason for table in (UPLOAD_EVENTS, TASK_REQUESTS, RESULT_FILES)] == [
@@ -127,6 +145,20 @@ def test_bad_records_and_tasks_without_a_file_are_quarantined(spark, tmp_path, s
     }
 
 
+def test_an_outside_reply_reaches_the_result_of_its_own_field(spark, tmp_path, settings, stored):
+    tasks = [(1, "match", "b", "d.csv", [("volume", "outside"), ("haulier", "outside")], at(0))]
+    tables = {"task_requests": tasks, "ocr_fields": [("d", 0, "Volume", 1, "6 m3", 1), ("d", 1, "Haulier", 1, "x", 1)]}
+    extraction.call_outside_extractors(spark, write_tables(tmp_path / "1", **tables), settings)
+    [call] = stored(OUTSIDE_CALLS).where("value_string = '6 m3'").toArrow().to_pylist()
+
+    reply = (1, call["topic"], json.dumps(success("6", rangeCheck=False)), call["sent_ts"] + timedelta(seconds=20))
+    data = write_tables(tmp_path / "2", **tables, extractor_replies=[reply])
+    extraction.call_outside_extractors(spark, data, settings)
+    written = json.loads(stored(RESULTS).first().file_text)
+    assert written["volume"] == success("6", rangeCheck=False) and written["haulier"]["error"]["type"] == "timeout"
+    assert stored(OUTSIDE_CALLS).count() == 2
+
+
 def test_a_second_backfill_adds_nothing(spark, data_dir, settings):
     first, second = (extraction.backfill_new_field(spark, data_dir, settings) for _ in range(2))
     assert second.where("is_added").isEmpty()
