@@ -94,28 +94,31 @@ def settle_calls(calls: DataFrame, replies: DataFrame, timeout_seconds: float) -
     return waits.where("call_id IS NOT NULL").withColumns({"timed_out": timed_out, **outcome}).drop("last")
 
 
+def as_log(calls: DataFrame, replies: DataFrame) -> DataFrame:
+    """Calls and replies in one frame, each with its time in ``micros``."""
+    messages = calls.unionByName(replies, allowMissingColumns=True)
+    return messages.withColumn("micros", F.unix_micros(F.coalesce("sent_ts", "published_ts")))
+
+
 def resettle(arrivals: DataFrame, log: DataFrame, timeout_seconds: float) -> DataFrame:
-    """Settle the logged calls that newly arrived calls and replies can affect. Both frames mix the two kinds.
+    """Settle the logged calls that newly logged messages can affect. Both frames are formed by ``as_log``.
 
     Only the stretch of time around the arrivals is read from the log, and only their topics are shuffled.
     """
-    instant = F.unix_micros(F.coalesce("sent_ts", "published_ts"))
-    first, last = arrivals.agg(F.zeroifnull(F.min(instant)), F.zeroifnull(F.max(instant))).first()
+    first, last = arrivals.selectExpr("nvl(min(micros), 0)", "nvl(max(micros), 0)").first()
     margin = 2 * _micros(timeout_seconds)
-    stretch = F.timestamp_micros(F.lit(first - margin)), F.timestamp_micros(F.lit(last + margin))
-    nearby = narrowed(log, arrivals, "topic")
+    nearby = narrowed(log.where(F.col("micros").between(first - margin, last + margin)), arrivals, "topic")
 
-    by_calls = arrivals.where("call_id IS NOT NULL").select("topic", _call_period(timeout_seconds).alias("period"))
-    by_replies = arrivals.where("message_id IS NOT NULL").select("topic", _reply_periods(timeout_seconds))
+    is_call = F.isnotnull("call_id")
+    by_calls = arrivals.where(is_call).select("topic", _call_period(timeout_seconds).alias("period"))
+    by_replies = arrivals.where(~is_call).select("topic", _reply_periods(timeout_seconds))
     calls = (
-        nearby.where(F.col("sent_ts").between(*stretch))
-        .select("call_id", "extractor", "topic", "sent_ts")
+        nearby.where(is_call)
+        .select("call_id", "extractor", "topic", "sent_ts", _call_period(timeout_seconds).alias("period"))
         .distinct()
-        .withColumn("period", _call_period(timeout_seconds))
-        .join(by_calls.union(by_replies).distinct(), ["topic", "period"], "left_semi")
+        .join(by_calls.union(by_replies).distinct(), ["topic", "period"])
     )
-    replies = nearby.where(F.col("published_ts").between(*stretch)).dropDuplicates(["message_id"])
-    return settle_calls(calls, replies, timeout_seconds)
+    return settle_calls(calls, nearby.where(~is_call).dropDuplicates(["message_id"]), timeout_seconds)
 
 
 def reply_delays(calls: DataFrame, replies: DataFrame) -> DataFrame:

@@ -158,8 +158,8 @@ KV_LEDGER = Table(
     key=("file_name",),
 )
 OUTSIDE_CALLS = replace(EXTRACTOR_CALLS, key=("topic", "call_id"))
-# Each row is a call or a reply; the other kind's columns are null.
-TOPIC_LOG = Table("topic_log", {**EXTRACTOR_CALLS.columns, **EXTRACTOR_REPLIES.columns})
+# Each row is a call or a reply. Its time is repeated as a number, by which Parquet can skip whole files.
+TOPIC_LOG = Table("topic_log", {**EXTRACTOR_CALLS.columns, **EXTRACTOR_REPLIES.columns, "micros": "bigint"})
 CALL_OUTCOMES = Table(
     "call_outcomes",
     columns(

@@ -38,7 +38,7 @@ def stream_reply_timeout(spark: SparkSession, data_dir: str, settings: Settings
         run.stored(CALL_OUTCOMES).upsert(replies.resettle(messages, log.read(), run.settings.timeout_seconds))
 
     calls, answers = run.together(lambda: stream.read(EXTRACTOR_CALLS), lambda: stream.read(EXTRACTOR_REPLIES))
-    stream.process(replies.outside_calls(calls).unionByName(answers, allowMissingColumns=True), handle)
+    stream.process(replies.as_log(replies.outside_calls(calls), answers), handle)
     return run.stored(CALL_OUTCOMES).read()
 
 
