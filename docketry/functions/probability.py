@@ -23,6 +23,11 @@ def total(terms: Iterable[Column]) -> Column:
     return reduce(operator.add, terms)
 
 
+def array_total(array: str) -> Column:
+    """The sum of the doubles in an array, given as SQL."""
+    return F.expr(f"aggregate({array}, 0D, (sum, term) -> sum + term)")
+
+
 def log_factorial(count: Column) -> Column:
     """ln(k!) from a table, and beyond it by Stirling's series, which is there exact to thirteen digits."""
     table = F.expr(f"array({', '.join(f'{math.lgamma(k + 1)}D' for k in range(_TABLED_FACTORIALS))})")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from docketry.functions.edits import edit_counts
 from docketry.functions.probability import noise_log_likelihood
 from docketry.operators.components import connected_components
-from docketry.operators.matching import field_length_scale
+from docketry.operators.matching import WITHOUT_VALUE, field_length_scale, slices
 from docketry.operators.relational import salted_join, shuffle_partitions
 from docketry.settings import NoiseRates
 from docketry.storage import materialize
@@ -32,7 +32,8 @@ def common_labels(rows: DataFrame, min_share: float) -> DataFrame:
 
 def variant_groups(rows: DataFrame) -> DataFrame:
     """Each label with its group: all labels that chains of single edits reach, named after the commonest of them."""
-    counted = _labelled(rows).groupBy("label").agg(F.count_distinct("doc_id", "row_idx").alias("n_rows"))
+    distinct_rows = slices(rows, WITHOUT_VALUE).select(F.inline("candidates"))
+    counted = _labelled(distinct_rows).groupBy("label").agg(F.count("*").alias("n_rows"))
     labels = materialize(counted.withColumn("node", F.monotonically_increasing_id()))
 
     roots = connected_components(_single_edit_links(labels))

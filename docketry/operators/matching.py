@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from docketry.functions.edits import edit_counts_of_each
 from docketry.functions.names import stem
-from docketry.functions.probability import from_log, noise_log_likelihood
+from docketry.functions.probability import array_total, from_log, noise_log_likelihood
 from docketry.operators.ocr import TASK_ORDER
 from docketry.operators.relational import latest, salted_join
 from docketry.operators.validation import TASK
@@ -89,10 +89,6 @@ def score(sliced: DataFrame, rates: NoiseRates, scale: Column | None = None) ->
     return aligned.withColumn("likelihoods", _likelihoods(rates, scale))
 
 
-def _summed(likelihoods: str) -> Column:
-    return F.expr(f"aggregate({likelihoods}, 0D, (sum, likelihood) -> sum + likelihood)")
-
-
 def outcome_of(greatest: Column, posterior: Column, thresholds: Thresholds) -> Column:
     """``absent``, ``ambiguous`` or ``matched``, by the best candidate's figures. Meeting a threshold passes it."""
     return (
@@ -108,7 +104,7 @@ def best_match(thresholds: Thresholds, by: str = "likelihoods") -> Column:
     ``best`` is the likeliest candidate; ties go to the first.
     """
     greatest = F.zeroifnull(F.max(F.array_max(by)))
-    posterior = F.try_divide(greatest, F.sum(_summed(by)))
+    posterior = F.try_divide(greatest, F.sum(array_total(by)))
     leader = f"get(candidates, int(array_position({by}, array_max({by}))) - 1)"
     return F.struct(
         outcome_of(greatest, posterior, thresholds).alias("outcome"),
@@ -197,7 +193,7 @@ def posteriors(scored: DataFrame) -> DataFrame:
     A request's sum is handed back slice by slice, so a huge document stays spread out.
     """
     piece = [*REQUEST, "slice"]
-    slice_sum = _summed("likelihoods").alias("slice_sum")
+    slice_sum = array_total("likelihoods").alias("slice_sum")
     scored = materialize(scored.select(*piece, "candidates.row_idx", "likelihoods", slice_sum))
     totals = scored.select(*piece, F.sum("slice_sum").over(Window.partitionBy(*REQUEST)).alias("total"))
     return (
@@ -211,7 +207,7 @@ def top_candidates(scored: DataFrame, thresholds: Thresholds, places: int) -> Da
     """The likeliest candidates of each request, with their ``place`` and ``posterior`` and the request's outcome."""
     order = "sort_array(transform(likelihoods, (likelihood, i) -> struct(-likelihood AS order, i AS i)))"
     leaders = (
-        scored.withColumn("slice_sum", _summed("likelihoods"))
+        scored.withColumn("slice_sum", array_total("likelihoods"))
         .selectExpr("*", f"posexplode(slice({order}, 1, {places})) AS (slice_place, leader)")
         .selectExpr(*REQUEST, "slice_sum", "slice_place", "-leader.order AS likelihood", "candidates[leader.i] AS row")
         .where("likelihood > 0")

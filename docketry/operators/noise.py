@@ -9,11 +9,11 @@ import math
 from collections.abc import Iterable, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from docketry.functions.edits import EDIT_COUNTS, OPERATIONS, edit_counts
-from docketry.functions.probability import from_log, log_factorial, noise_log_likelihood, times_log, total
+from docketry.functions.probability import array_total, log_factorial, noise_log_likelihood, times_log, total
 from docketry.operators.matching import WITHOUT_VALUE, score, slices
 from docketry.operators.relational import rows_of, small_frame
 from docketry.settings import RATE_LENGTH, NoiseRates
@@ -229,40 +229,45 @@ def bootstrap(labelled: DataFrame, n_resamples: int) -> DataFrame:
 def adapt_rates(rows: DataFrame, field: str, start: NoiseRates, min_likelihood: float, n_steps: int) -> DataFrame:
     """Re-estimate the rates without hand labels, by expectation-maximisation over which row is the ``field``.
 
-    Only documents that plausibly hold the field at the starting rates take part. Labels are aligned once and boiled
-    down to how often each document has each triple of edit counts; every step is one pass over those.
+    Only documents that plausibly hold the field at the starting rates take part.
     """
-    scored = score(slices(rows, WITHOUT_VALUE).withColumn("field", F.lit(field)), start)
-    triples = scored.select("doc_id", F.inline("edits")).groupBy("doc_id", *EDIT_COUNTS).agg(F.count("*").alias("n"))
-    likelihood = from_log(noise_log_likelihood(F.struct(*EDIT_COUNTS), start))
-    kept = (
-        triples.withColumn("greatest", F.max(likelihood).over(Window.partitionBy("doc_id")))
-        .where(F.col("greatest") >= min_likelihood)
-        .withColumn("rate_free", F.ln("n") - total(log_factorial(F.col(count)) for count in EDIT_COUNTS))
-        .select("doc_id", *EDIT_COUNTS, "rate_free")
-        .persist()
-    )
-
+    profiles = materialize(_edit_profiles(rows, field, start).where(F.col("greatest") >= min_likelihood))
     history, rates = [], start
-    try:
-        for iteration in range(n_steps + 1):
-            n_documents, log_likelihood, *mean_counts = _expectation(kept, rates)
-            if not n_documents:
-                break
-            history.append((iteration, n_documents, *map(float, rates), log_likelihood))
-            rates = NoiseRates(*mean_counts)
-    finally:
-        kept.unpersist()
+    for iteration in range(n_steps + 1):
+        n_documents, log_likelihood, *mean_counts = _expectation(profiles, rates)
+        if not n_documents:
+            break
+        history.append((iteration, n_documents, *map(float, rates), log_likelihood))
+        rates = NoiseRates(*mean_counts)
     return small_frame(rows.sparkSession, history, _ADAPTATION_STEP)
 
 
-def _expectation(triples: DataFrame, rates: NoiseRates) -> Row:
+def _edit_profiles(rows: DataFrame, field: str, rates: NoiseRates) -> DataFrame:
+    """Each document's ``greatest`` likelihood, and its distinct ``triples`` of edit counts with their rate-free terms.
+
+    The number of triples is bounded by the labels' length, not by their number. So a huge document is one small row
+    too, and no step needs a shuffle.
+    """
+    scored = score(slices(rows, WITHOUT_VALUE).withColumn("field", F.lit(field)), rates)
+    counted = scored.select("doc_id", F.inline("edits")).groupBy("doc_id", *EDIT_COUNTS).count()
+    rate_free = F.ln("count") - total(log_factorial(F.col(count)) for count in EDIT_COUNTS)
+    profiles = counted.groupBy("doc_id").agg(
+        F.exp(F.max(noise_log_likelihood(F.struct(*EDIT_COUNTS), rates))).alias("greatest"),
+        F.collect_list(F.struct(*EDIT_COUNTS, rate_free.alias("rate_free"))).alias("triples"),
+    )
+    return profiles.drop("doc_id")
+
+
+def _expectation(profiles: DataFrame, rates: NoiseRates) -> Row:
     """The number of documents, their summed log-likelihood, and the mean expected count of each operation."""
-    terms = (times_log(F.col(count), F.lit(rate)) for count, rate in zip(EDIT_COUNTS, rates, strict=True))
-    documents = (
-        triples.withColumn("mass", F.exp(F.col("rate_free") + total(terms) - sum(rates)))
-        .groupBy("doc_id")
-        .agg(F.expr("sum(mass) AS mass"), *(F.expr(f"sum(mass * {count}) AS {count}") for count in EDIT_COUNTS))
+
+    def mass(triple: Column) -> Column:
+        terms = (times_log(triple[count], F.lit(rate)) for count, rate in zip(EDIT_COUNTS, rates, strict=True))
+        return F.exp(triple["rate_free"] + total(terms) - sum(rates))
+
+    weighted = (array_total(f"zip_with(masses, triples.{count}, (mass, n) -> mass * n)") for count in EDIT_COUNTS)
+    documents = profiles.withColumn("masses", F.transform("triples", mass)).select(
+        array_total("masses").alias("mass"), *map(Column.alias, weighted, EDIT_COUNTS)
     )
     mean_counts = (f"avg(try_divide({count}, mass))" for count in EDIT_COUNTS)
     return documents.selectExpr("count(*)", "sum(ln(mass))", *mean_counts).first()

@@ -63,26 +63,31 @@ def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(layout)), layout)
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "left") -> DataFrame:
+def salted_join(rows: DataFrame, lookup: DataFrame, *key: str, spread_by: str, how: str = "left") -> DataFrame:
     """Join ``rows`` with the ``lookup`` row of their key, spreading hot keys over as many tasks as they need.
 
-    One sketching pass over ``rows`` finds the keys that would overfill a task. Their rows are salted by the column
-    ``spread_by``, and their lookup row is repeated for each salt. The sketch steers only the balance, never the
-    result. ``how`` is ``left`` or ``inner``.
+    The rows of a hot key are salted by the column ``spread_by``, and its lookup row is repeated for each salt. Which
+    keys count as hot affects only the balance, never the result. ``how`` is ``left`` or ``inner``.
     """
-    ways_by_hash = {} if reads_less_than(rows, UNSALTED_BYTES) else _hot_keys(rows, key)
+    ways_by_hash = hot_keys(rows, *key)
     if not ways_by_hash:
-        return rows.join(lookup, key, how)
+        return rows.join(lookup, list(key), how)
     listed = ", ".join(f"{key_hash}L, {ways}" for key_hash, ways in ways_by_hash.items())
-    ways = F.coalesce(F.expr(f"map({listed})")[F.xxhash64(key)], F.lit(1))
+    ways = F.coalesce(F.expr(f"map({listed})")[F.xxhash64(*key)], F.lit(1))
     salted = rows.withColumn("salt", F.pmod(F.hash(spread_by), ways))
     repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return salted.join(repeated, [key, "salt"], how).drop("salt")
+    return salted.join(repeated, [*key, "salt"], how).drop("salt")
 
 
-def _hot_keys(rows: DataFrame, key: str) -> dict[int, int]:
-    """For each hot key's hash, into how many pieces to cut it so that none is above a quarter of a task's share."""
-    n_rows, commonest = rows.selectExpr("count(*)", f"approx_top_k(xxhash64({key}), {_TRACKED_KEYS})").first()
+def hot_keys(rows: DataFrame, *key: str) -> dict[int, int]:
+    """The hashes of the keys that hold over a quarter of a task's share, and into how many such pieces each falls.
+
+    This takes one sketching pass over the key, without a shuffle of its own.
+    """
+    if reads_less_than(rows, UNSALTED_BYTES):
+        return {}
+    sketch = f"approx_top_k(xxhash64({', '.join(key)}), {_TRACKED_KEYS})"
+    n_rows, commonest = rows.selectExpr("count(*)", sketch).first()
     piece = max(MIN_HOT_ROWS, n_rows / shuffle_partitions(rows) / 4)
     return {key_hash: math.ceil(count / piece) for key_hash, count in commonest if count > piece}
 

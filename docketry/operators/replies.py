@@ -18,10 +18,12 @@ from docketry.functions.replies import (
     weight_check_columns,
 )
 from docketry.operators.json_objects import with_members
-from docketry.operators.relational import narrowed
+from docketry.operators.relational import hot_keys, narrowed, salted_join
 from docketry.settings import WEIGHT_EXTRACTOR
 
-_LATENCY_PERIOD = 300 * MICROS_PER_SECOND
+_SENDING = ("topic", "sent_ts")
+
+_LATENCY_PERIOD = 60 * MICROS_PER_SECOND
 _LATENCY_QUANTILES = {"p50_seconds": 0.5, "p95_seconds": 0.95, "p99_seconds": 0.99}
 
 
@@ -52,46 +54,68 @@ def _micros(seconds: float) -> int:
     return max(1, round(seconds * MICROS_PER_SECOND))
 
 
-def _call_period(timeout_seconds: float) -> Column:
-    """The period, one timeout long, in which a call was sent."""
-    return period_number(F.unix_micros("sent_ts"), _micros(timeout_seconds))
+def _period(timestamp: str, width: int) -> Column:
+    return period_number(F.unix_micros(timestamp), width).alias("period")
+
+
+def _answered_periods(timeout: int) -> Column:
+    """With periods one timeout long, a reply can answer only the calls of its own period and of the one before."""
+    own = _period("published_ts", timeout)
+    return F.explode(F.array(own - 1, own)).alias("period")
 
 
-def _reply_periods(timeout_seconds: float) -> Column:
-    """The periods whose calls a reply may answer, one per row: its own and the one before."""
-    own = period_number(F.unix_micros("published_ts"), _micros(timeout_seconds))
-    return F.explode(F.array(own - 1, own))
+def _has_burst(calls: DataFrame, replies: DataFrame, width: int) -> bool:
+    """Whether one period of one topic would overfill a task, as when a busy sender's clock is stuck.
+
+    The timeline is then given one row per instant, which bounds a period, and the calls are joined back to it.
+    """
+    events = calls.select(*_SENDING).union(replies.select("topic", "published_ts")).toDF("topic", "ts")
+    return bool(hot_keys(events.select("topic", _period("ts", width)), "topic", "period"))
 
 
 def settle_calls(calls: DataFrame, replies: DataFrame, timeout_seconds: float) -> DataFrame:
     """Give each call the last well-formed reply on its topic within the timeout, or a timeout error.
 
-    Both ends of the wait are included, and one reply may serve several calls. Neither input may hold repeats.
+    Both ends of the wait are included, one reply may serve several calls, and repeats count once.
     """
-    asked = calls.withColumns({"period": _call_period(timeout_seconds), "at": F.unix_micros("sent_ts")})
-    answered = (
-        well_formed(replies)
-        .withColumns({"at": F.unix_micros("published_ts"), **reply_columns(F.col("members"))})
-        .withColumn("reply", F.struct("at", "message_id", *REPLY_COLUMNS))
-        .select("topic", _reply_periods(timeout_seconds).alias("period"), "at", "reply")
-    )
-
-    timeline = Window.partitionBy("topic", "period").orderBy("at")
-    before_call = timeline.rangeBetween(Window.unboundedPreceding, -1)
-    until_deadline = timeline.rangeBetween(Window.unboundedPreceding, _micros(timeout_seconds))
-    waits = asked.unionByName(answered, allowMissingColumns=True).select(
-        *calls.columns,
-        (F.count("reply").over(until_deadline) - F.count("reply").over(before_call)).alias("n_replies"),
-        F.max_by("reply", F.struct("reply.at", "reply.message_id")).over(until_deadline).alias("last"),
+    timeout, asked = _micros(timeout_seconds), calls.dropDuplicates(["call_id", "topic"])
+    answers = (
+        well_formed(replies.dropDuplicates(["message_id"]))
+        .withColumns(reply_columns(F.col("members")))
+        .select("topic", "published_ts", F.lit(1).alias("n"), F.struct("message_id", *REPLY_COLUMNS).alias("reply"))
     )
+    if _has_burst(calls, replies, timeout):
+        per_instant = answers.groupBy("topic", "published_ts")
+        answers = per_instant.agg(F.expr("sum(n) AS n"), F.expr("max_by(reply, reply.message_id) AS reply"))
+        instants = _wait(calls.select(*_SENDING).distinct(), answers, timeout)
+        waits = salted_join(asked, instants, *_SENDING, spread_by="call_id")
+    else:
+        waits = _wait(asked, answers, timeout)
 
     timed_out = F.col("n_replies") == 0
-    timeout = {"success": False, "error_type": TIMEOUT_ERROR, "error_description": timeout_description(timeout_seconds)}
+    error = {"success": False, "error_type": TIMEOUT_ERROR, "error_description": timeout_description(timeout_seconds)}
     outcome = {
-        name: F.when(timed_out, timeout.get(name)).otherwise(F.col(f"last.{name}"))
+        name: F.when(timed_out, error.get(name)).otherwise(F.col(f"last.{name}"))
         for name in ("message_id", *REPLY_COLUMNS)
     }
-    return waits.where("call_id IS NOT NULL").withColumns({"timed_out": timed_out, **outcome}).drop("last")
+    return waits.withColumns({"timed_out": timed_out, **outcome}).drop("last")
+
+
+def _wait(calls: DataFrame, answers: DataFrame, timeout: int) -> DataFrame:
+    """Add the number of timely answers, ``n_replies``, and the ``last`` answer up to the deadline."""
+    asked = calls.select("*", _period("sent_ts", timeout))
+    events = asked.unionByName(answers.select("*", _answered_periods(timeout)), allowMissingColumns=True)
+
+    timeline = Window.partitionBy("topic", "period").orderBy("at")
+    before_call = timeline.rangeBetween(Window.unboundedPreceding, -1)
+    until_deadline = timeline.rangeBetween(Window.unboundedPreceding, timeout)
+    n_replies = F.zeroifnull(F.sum("n").over(until_deadline)) - F.zeroifnull(F.sum("n").over(before_call))
+    last = F.max_by("reply", F.struct("published_ts", "reply.message_id")).over(until_deadline)
+    return (
+        events.withColumn("at", F.unix_micros(F.coalesce("sent_ts", "published_ts")))
+        .select(*calls.columns, n_replies.alias("n_replies"), last.alias("last"))
+        .where("sent_ts IS NOT NULL")
+    )
 
 
 def as_log(calls: DataFrame, replies: DataFrame) -> DataFrame:
@@ -106,43 +130,45 @@ def resettle(arrivals: DataFrame, log: DataFrame, timeout_seconds: float) -> Dat
     Only the stretch of time around the arrivals is read from the log, and only their topics are shuffled.
     """
     first, last = arrivals.selectExpr("nvl(min(micros), 0)", "nvl(max(micros), 0)").first()
-    margin = 2 * _micros(timeout_seconds)
-    nearby = narrowed(log.where(F.col("micros").between(first - margin, last + margin)), arrivals, "topic")
+    timeout = _micros(timeout_seconds)
+    nearby = narrowed(log.where(F.col("micros").between(first - 2 * timeout, last + 2 * timeout)), arrivals, "topic")
 
     is_call = F.isnotnull("call_id")
-    by_calls = arrivals.where(is_call).select("topic", _call_period(timeout_seconds).alias("period"))
-    by_replies = arrivals.where(~is_call).select("topic", _reply_periods(timeout_seconds))
-    calls = (
-        nearby.where(is_call)
-        .select("call_id", "extractor", "topic", "sent_ts", _call_period(timeout_seconds).alias("period"))
-        .distinct()
-        .join(by_calls.union(by_replies).distinct(), ["topic", "period"])
-    )
-    return settle_calls(calls, nearby.where(~is_call).dropDuplicates(["message_id"]), timeout_seconds)
+    by_calls = arrivals.where(is_call).select("topic", _period("sent_ts", timeout))
+    touched = by_calls.union(arrivals.where(~is_call).select("topic", _answered_periods(timeout))).distinct()
+    logged = nearby.where(is_call).select("call_id", "extractor", *_SENDING, _period("sent_ts", timeout))
+    calls = salted_join(logged, touched, "topic", "period", spread_by="call_id", how="inner").drop("period")
+    return settle_calls(calls, nearby.where(~is_call), timeout_seconds)
 
 
 def reply_delays(calls: DataFrame, replies: DataFrame) -> DataFrame:
-    """For each call, its ``extractor`` and the ``delay`` in seconds until the next reply on its topic, if any."""
-    asked = calls.select("topic", F.unix_micros("sent_ts").alias("at"), "extractor")
-    answered = replies.select("topic", F.unix_micros("published_ts").alias("at")).distinct()
-    events = asked.unionByName(answered.withColumn("reply_at", F.col("at")), allowMissingColumns=True)
-    events = events.withColumn("period", period_number(F.col("at"), _LATENCY_PERIOD))
+    """Each distinct call with the ``delay`` in seconds until the next reply on its topic, if any."""
+    asked = calls.select("call_id", "extractor", *_SENDING).distinct()
+    if not _has_burst(calls, replies, _LATENCY_PERIOD):
+        return _with_delay(asked, replies)
+    return salted_join(asked, _with_delay(calls.select(*_SENDING).distinct(), replies), *_SENDING, spread_by="call_id")
+
+
+def _with_delay(calls: DataFrame, replies: DataFrame) -> DataFrame:
+    events = calls.unionByName(replies.select("topic", "published_ts").distinct(), allowMissingColumns=True)
+    events = events.withColumn("at", F.coalesce("sent_ts", "published_ts")).select("*", _period("at", _LATENCY_PERIOD))
 
     # Each period is also told of the first reply after it, found on a timeline with one row per period.
     later_periods = Window.partitionBy("topic").orderBy(F.desc("period")).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         events.groupBy("topic", "period")
-        .agg(F.min("reply_at").alias("reply_at"))
-        .withColumn("reply_at", F.min("reply_at").over(later_periods))
-        .where("reply_at IS NOT NULL")
-        .withColumn("at", F.col("reply_at"))
+        .agg(F.min("published_ts").alias("published_ts"))
+        .withColumn("published_ts", F.min("published_ts").over(later_periods))
+        .where("published_ts IS NOT NULL")
+        .withColumn("at", F.col("published_ts"))
     )
 
-    next_reply = F.min("reply_at").over(Window.partitionBy("topic", "period").orderBy(F.desc("at")))
+    next_reply = F.min("published_ts").over(Window.partitionBy("topic", "period").orderBy(F.desc("at")))
+    delay = (F.unix_micros(next_reply) - F.unix_micros("sent_ts")) / MICROS_PER_SECOND
     return (
         events.unionByName(carried, allowMissingColumns=True)
-        .select("extractor", ((next_reply - F.col("at")) / MICROS_PER_SECOND).alias("delay"))
-        .where("extractor IS NOT NULL")
+        .select(*calls.columns, delay.alias("delay"))
+        .where("sent_ts IS NOT NULL")
     )
 
 

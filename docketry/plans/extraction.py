@@ -126,7 +126,7 @@ def call_outside_extractors(spark: SparkSession, data_dir: str, settings: Settin
     queue = run.stored(OUTSIDE_CALLS)
     queue.insert(calls.withColumn("sent_ts", F.current_timestamp()))
     sent = calls.join(queue.read().select(*OUTSIDE_CALLS.key, "sent_ts"), list(OUTSIDE_CALLS.key))
-    settled = materialize(replies.settle_calls(sent, run.read_once(EXTRACTOR_REPLIES), run.settings.timeout_seconds))
+    settled = materialize(replies.settle_calls(sent, run.read(EXTRACTOR_REPLIES), run.settings.timeout_seconds))
 
     merged = fields.where(~is_outside).union(settled.withColumns(weight_check_columns()).select(*fields.columns))
     _store(run, merged)

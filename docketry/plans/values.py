@@ -89,8 +89,8 @@ def custom_checks(spark: SparkSession, data_dir: str, settings: Settings | None
 def reply_timeout(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Settle each call to an outside extractor with its last reply within the timeout, or with a timeout error."""
     run = Run(spark, data_dir, settings, reads=REPLY_INPUTS)
-    calls = replies.outside_calls(run.read(EXTRACTOR_CALLS)).dropDuplicates(["call_id"])
-    settled = replies.settle_calls(calls, run.read_once(EXTRACTOR_REPLIES), run.settings.timeout_seconds)
+    calls = replies.outside_calls(run.read(EXTRACTOR_CALLS))
+    settled = replies.settle_calls(calls, run.read(EXTRACTOR_REPLIES), run.settings.timeout_seconds)
     return settled.select(*CALL_OUTCOMES.columns)
 
 
@@ -110,12 +110,13 @@ def dispatch_extractors(spark: SparkSession, data_dir: str, settings: Settings |
     calls = run.read(EXTRACTOR_CALLS).withColumn("reason", CALL.first_complaint()).withColumn("route", route)
 
     def on(*routes: str) -> DataFrame:
-        return calls.where(F.col("route").isin(*routes)).distinct()
+        return calls.where(F.col("route").isin(*routes))
 
-    inside = extractors.reply(on("shipped", "user"), timeout)
-    outside = replies.settle_calls(on("outside"), run.read_once(EXTRACTOR_REPLIES), timeout)
+    inside = extractors.reply(on("shipped", "user").distinct(), timeout)
+    outside = replies.settle_calls(on("outside"), run.read(EXTRACTOR_REPLIES), timeout)
     kept = (*calls.columns, *REPLY_COLUMNS)
-    answered = inside.select(*kept).union(outside.select(*kept)).unionByName(on("rejected"), allowMissingColumns=True)
+    answered = inside.select(*kept).union(outside.select(*kept))
+    answered = answered.unionByName(on("rejected").distinct(), allowMissingColumns=True)
     n_failed_checks = F.when(F.col("success"), F.size(failed_checks())).alias("n_failed_checks")
     return _publish(run, answered).select("call_id", "route", "success", "error_type", "value", n_failed_checks)
 
@@ -123,6 +124,6 @@ def dispatch_extractors(spark: SparkSession, data_dir: str, settings: Settings |
 def extractor_latency(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Estimate how long each outside extractor takes to reply, to choose the timeout."""
     run = Run(spark, data_dir, settings, reads=REPLY_INPUTS)
-    calls = replies.outside_calls(run.read(EXTRACTOR_CALLS)).dropDuplicates(["call_id"])
+    calls = replies.outside_calls(run.read(EXTRACTOR_CALLS))
     delays = replies.reply_delays(calls, run.read(EXTRACTOR_REPLIES))
     return replies.latency_summary(delays, run.settings.timeout_seconds)

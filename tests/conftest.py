@@ -5,6 +5,7 @@ from docketry.operators import relational
 from docketry.run import Run
 from docketry.settings import Settings
 from tests.odd_rows import ODD_ROWS
+from tests.random_rows import random_rows
 from tests.tables import write_mixed_tables
 
 pytest.register_assert_rewrite("tests.brute_force", "tests.comparing")
@@ -28,8 +29,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_dir(tmp_path_factory):
-    """Ordinary rows and awkward ones together."""
-    return write_mixed_tables(tmp_path_factory.mktemp("mixed"), **ODD_ROWS)
+    """Ordinary, awkward and random rows together."""
+    return write_mixed_tables(tmp_path_factory.mktemp("mixed"), ODD_ROWS, random_rows(seed=1))
 
 
 @pytest.fixture

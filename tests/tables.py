@@ -27,9 +27,10 @@ def write_tables(folder, **rows):
     return str(folder)
 
 
-def write_mixed_tables(folder, **rows):
+def write_mixed_tables(folder, *additions):
     """The smallest sample tables with further rows, shuffled so that late rows and repeats cross batch borders."""
     for name in INPUT_TABLES:
-        table = pa.concat_tables([pq.read_table(sample_folder() / f"{name}.parquet"), arrow_table(name, rows[name])])
+        further = [arrow_table(name, rows[name]) for rows in additions]
+        table = pa.concat_tables([pq.read_table(sample_folder() / f"{name}.parquet"), *further])
         pq.write_table(table.take(random.Random(1).sample(range(len(table)), len(table))), f"{folder}/{name}.parquet")
     return str(folder)

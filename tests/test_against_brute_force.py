@@ -9,7 +9,7 @@ from tests.tables import write_tables
 CHECKED = [*EXPECTED, *CONDITIONS]
 SIZE_DEPENDENT = [
     *("process_images", "extract_fields_from_csv", "uploads_to_tickets", "image_catalog", "repair_name_collisions"),
-    *("near_miss_labels", "weight_tail_probability", "label_variant_groups"),
+    *("near_miss_labels", "weight_tail_probability", "label_variant_groups", "reply_timeout", "extractor_latency"),
     *("stream_process_images", "stream_extract_fields", "stream_load_tickets", "stream_reply_timeout"),
 ]
 

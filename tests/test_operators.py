@@ -107,6 +107,16 @@ def test_a_busy_topic_is_settled_without_pairing_calls_and_replies(spark):
     assert settled.where("n_replies = 50000 - call_id AND message_id = 49999").count() == 50_000
 
 
+def test_a_stuck_clock_does_not_put_a_topic_in_one_task(spark, as_if_large):
+    ticks = spark.range(20_000).selectExpr("id", "'busy' AS topic", "timestamp_seconds(id DIV 19999) AS ts")
+    calls = ticks.selectExpr("id AS call_id", "'outside' AS extractor", "topic", "ts AS sent_ts")
+    answers = ticks.selectExpr("id AS message_id", "topic", "'{}' AS reply_text", "ts AS published_ts")
+    settled, delays = replies.settle_calls(calls, answers, timeout_seconds=20), replies.reply_delays(calls, answers)
+    assert dict(settled.where("message_id = 19999").groupBy("n_replies").count().collect()) == {20_000: 19_999, 1: 1}
+    assert delays.where("delay = 0").count() == 20_000
+    assert max(largest_partition(settled), largest_partition(delays)) < 20_000 / 3
+
+
 GENERATOR = np.random.default_rng(5)
 SPREADS = {
     "wide": GENERATOR.normal(size=3000) * 10.0 ** GENERATOR.integers(-300, 300, 3000),
