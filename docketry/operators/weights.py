@@ -80,7 +80,7 @@ def with_tail_probability(values: DataFrame, weights: DataFrame, spread_by: str)
     values = values.withColumn("x", number_value(F.col("value")))
     ranks = cumulative_counts(finite_weights(weights).union(values.selectExpr("x", "0L")))
     return (
-        salted_join(values, ranks, "x", spread_by, how="inner")
+        salted_join(values, ranks, "x", spread_by=spread_by, how="inner")
         .withColumn("tail_probability", F.try_divide(F.least("n_at_most", "n_at_least"), "n_all"))
         .withColumn("is_extreme", F.expr(f"least(n_at_most, n_at_least) * {TAIL_ONE_IN} < n_all"))
         .drop("x", "n_all")
