@@ -17,7 +17,7 @@ from docketry.functions.edits import edit_counts_of_each
 from docketry.functions.names import stem
 from docketry.functions.probability import array_total, from_log, noise_log_likelihood
 from docketry.operators.ocr import TASK_ORDER
-from docketry.operators.relational import latest, salted_join
+from docketry.operators.relational import computed_once, latest, salted_join
 from docketry.operators.validation import TASK
 from docketry.settings import RATE_LENGTH, NoiseRates, Thresholds
 from docketry.storage import materialize
@@ -30,7 +30,7 @@ WITHOUT_VALUE = ("row_idx", "field_name")
 SLICE_BITS = 9
 _SLICE_NUMBER = f"shiftright(row_idx, {SLICE_BITS})"
 
-# Row numbers below this are those of ordinary documents; see ``nearby_rows``.
+# Row numbers below this are those of ordinary documents; see ``match_nearby``.
 _ORDINARY_ROWS = 32
 
 
@@ -150,26 +150,21 @@ def compare_models(
     return with_match(scored.groupBy(*requests.columns).agg(*both))
 
 
-def nearby_rows(
+def match_nearby(
     requests: DataFrame, rows: DataFrame, rates: NoiseRates, thresholds: Thresholds, tolerance: float
 ) -> DataFrame:
-    """Thin the OCR rows out during the scan, so that matching shuffles and aligns less.
+    """Like ``match_requests``, but labels that a bounded ``levenshtein`` finds too far to matter are never aligned.
 
-    A label is at least as many edits from a field as their lengths differ. Labels too far from every wanted field to
-    matter are dropped, and those too far to be picked lose their value. Whether a field is present, and its pick, stay
-    exact. Its posterior rises by at most ``tolerance`` however large the document is: half of the likelihood that may
-    be neglected is shared by the first row numbers, and half by all the others.
+    Whether a field is present, and its pick, stay exact. Its posterior rises by at most ``tolerance`` however large
+    the document is: half of the likelihood that may be neglected is shared by the first row numbers, and half by all
+    the others.
     """
     allowance = tolerance * thresholds.likelihood / 2
     ordinary, further = _reach(rates, allowance / _ORDINARY_ROWS), _reach(rates, allowance / 2**32)
-    wanted = requests.agg(F.expr("struct(min(length(field)) AS shortest, max(length(field)) AS longest)")).scalar()
-    return (
-        rows.withColumns({"wanted": wanted, "length": F.length(F.lower("field_name"))})
-        .withColumn("gap", F.expr("greatest(length - wanted.longest, wanted.shortest - length)"))
-        .where(f"gap <= IF(row_idx BETWEEN 0 AND {_ORDINARY_ROWS - 1}, {ordinary}, {further})")
-        .withColumn("field_value", F.expr(f"IF(gap <= {_reach(rates, thresholds.likelihood)}, field_value, NULL)"))
-        .select(*rows.columns)
-    )
+    reach = f"IF(row.row_idx BETWEEN 0 AND {_ORDINARY_ROWS - 1}, {ordinary}, {further})"
+    nearby = F.expr(f"filter(candidates, row -> levenshtein(lower(row.field_name), field, {reach}) >= 0)")
+    sliced = requested_slices(requests, rows).withColumn("candidates", computed_once(nearby))
+    return decide(score(sliced, rates), requests.columns, thresholds)
 
 
 def _reach(rates: NoiseRates, negligible: float) -> int:

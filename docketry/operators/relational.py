@@ -14,7 +14,7 @@ from docketry.storage import reads_less_than
 
 # Below these sizes of input files, a pass to balance or to thin a join would cost more than it saves.
 UNSALTED_BYTES = 256 << 10
-UNTHINNED_BYTES = 16 << 20
+UNTHINNED_BYTES = 2 << 20
 
 # Spark reads files in splits of up to this size.
 _SPLIT_BYTES = 128 << 20

@@ -67,12 +67,10 @@ def match_fields_per_char(spark: SparkSession, data_dir: str, settings: Settings
 
 
 def match_fields_approx(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
-    """Match more cheaply by neglecting far labels. The pick is exact, and its posterior is within 0.01."""
+    """Match without aligning labels far from the field. The pick is exact, and its posterior is within 0.01."""
     run = Run(spark, data_dir, settings, reads=MATCH_INPUTS)
     rates, thresholds = run.settings.rates, run.settings.thresholds
-    requests, rows = _requests_and_rows(run)
-    nearby = matching.nearby_rows(requests, rows, rates, thresholds, _POSTERIOR_TOLERANCE)
-    matches = matching.match_requests(requests, nearby, rates, thresholds)
+    matches = matching.match_nearby(*_requests_and_rows(run), rates, thresholds, _POSTERIOR_TOLERANCE)
     return matches.withColumn("found", F.expr("outcome != 'absent'")).selectExpr(
         *REQUEST,
         "found",

@@ -58,14 +58,13 @@ def test_a_huge_document_is_matched_in_bounded_slices(spark, as_if_large):
     assert match.posterior == pytest.approx(1 / (1 + 59_999 * NoiseRates().replacement ** 7 / math.factorial(7)))
 
 
-def test_thinning_keeps_far_labels_where_they_are_many_enough_to_matter(spark):
-    label = "CASE id WHEN 0 THEN 'date' WHEN 1 THEN repeat('x', 99) ELSE 'date' || repeat(':', 9) END AS field_name"
+def test_approximate_matching_keeps_far_labels_where_they_are_many_enough_to_matter(spark):
+    label = "CASE id WHEN 0 THEN 'date' WHEN 1 THEN 'date::::::::::' ELSE 'date' || repeat(':', 9) END AS field_name"
     rows = spark.range(200_000).selectExpr("'bulk' AS doc_id", "int(id) AS row_idx", label, "'1' AS field_value")
     requests, model = frame(spark, doc_id=["bulk"], field=["date"]), (NoiseRates(), Thresholds())
-    nearby = matching.nearby_rows(requests, rows, *model, tolerance=0.01)
-    exact, approximate = (matching.match_requests(requests, some, *model).first().posterior for some in (rows, nearby))
-    assert nearby.count() < rows.count()
-    assert exact < 0.95 and 0 <= approximate - exact <= 0.01
+    exact = matching.match_requests(requests, rows, *model).first().posterior
+    approximate = matching.match_nearby(requests, rows, *model, tolerance=0.01).first().posterior
+    assert exact < 0.95 and 1e-9 < approximate - exact <= 0.01
 
 
 def test_csv_parsing_of_random_damage(spark):
