@@ -19,6 +19,7 @@ from docketry.schemas import (
     RESULT_FILES,
     RESULTS,
     TASK_REQUESTS,
+    TICKETS,
     UPLOAD_EVENTS,
     UPLOAD_OUTCOMES,
 )
@@ -37,7 +38,7 @@ def uploads_to_tickets(spark: SparkSession, data_dir: str, settings: Settings |
     run = Run(spark, data_dir, settings, reads=CHAIN_INPUTS)
     _, extractors = run.together(lambda: stages.seed_image_store(run), lambda: stages.load_extractors(run))
     carry_uploads(run, naming.judge_uploads(run.read_once(UPLOAD_EVENTS)), run.read(OCR_RESPONSES), extractors)
-    return upload_report(run)
+    return conclude(run)
 
 
 def carry_uploads(run: Run, uploads: DataFrame, responses: DataFrame, extractors: Extractors) -> None:
@@ -85,7 +86,22 @@ def _resolve(scans: DataFrame, extractors: Extractors, settings: Settings) -> Da
     return results.resolve(matching.decide(scored, request, settings.thresholds), extractors, settings)
 
 
-def upload_report(run: Run) -> DataFrame:
+def conclude(run: Run) -> DataFrame:
+    """Report on every file name, and withdraw the tickets of documents that no longer count as loaded.
+
+    That happens when a later batch or run replaces an image by one without OCR, or adds a second image to a document.
+    """
+    report, stored = _upload_report(run), run.stored(TICKETS)
+    if len(stored.folders()) > 1:
+        report = materialize(report)
+        documents = report.groupBy(stem("mapped_name").alias("doc_id"))
+        unloaded = documents.agg(F.expr("bool_and(status != 'loaded') AS is_unloaded")).where("is_unloaded")
+        if not stored.read().join(unloaded, "doc_id").isEmpty():
+            stored.replace(stored.read().join(unloaded, "doc_id", "left_anti"))
+    return report
+
+
+def _upload_report(run: Run) -> DataFrame:
     """The stored outcome of each file name, with its status judged by the catalogue as it is now."""
     table = run.stored(UPLOAD_OUTCOMES)
     documents = table.read_versions().select(stem("mapped_name").alias("doc_id"))

@@ -6,14 +6,13 @@ the loose files that scanners and spreadsheets produce; see ``docketry.sources.f
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docketry.schemas import CATALOG, IMAGE_OBJECTS, RESULT_FILES, RESULTS, Table
+from docketry.schemas import DOCUMENT_ROWS, GROWING_TABLES, Table
 from docketry.settings import Location
 from docketry.sinks.tables import StoredTable
 from docketry.sources.files import FILE_READERS, Reader
 from docketry.storage import SharedPath
 
-# Inputs that an earlier stage keeps by upserting, and whose versions are resolved by that stage's rule.
-_STORED_AS = {IMAGE_OBJECTS.name: CATALOG, RESULT_FILES.name: RESULTS}
+_STORED_TABLES = {table.name: table for table in GROWING_TABLES}
 
 
 def formats_of(table: Table) -> list[str]:
@@ -22,11 +21,19 @@ def formats_of(table: Table) -> list[str]:
 
 def read_table(spark: SparkSession, table: Table, location: Location) -> DataFrame:
     if location.format == "stored":
-        stored = StoredTable(SharedPath(spark, location.path), _STORED_AS.get(table.name, table))
-        return stored.read().select(*table.columns)
+        return _read_stored(SharedPath(spark, location.path), table)
     return _load(spark.read, table, location)
 
 
+def _read_stored(path: SharedPath, table: Table) -> DataFrame:
+    """The folder's name tells which table the other job keeps there, and so by which rule its versions are resolved."""
+    kept_as = _STORED_TABLES.get(str(path).rpartition("/")[2], table)
+    rows = StoredTable(path, kept_as).read()
+    if kept_as is DOCUMENT_ROWS:
+        rows = rows.selectExpr("doc_id", "inline(rows)")
+    return rows.select(*table.columns)
+
+
 def stream_table(spark: SparkSession, table: Table, location: Location, files_per_batch: int) -> DataFrame:
     """The rows of the files that lie in a folder or arrive there later."""
     if location.format == "stored":

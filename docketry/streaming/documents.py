@@ -1,4 +1,4 @@
-"""The four stages as streaming jobs. Each stores what its batch twin stores, and ends with the same rows."""
+"""The four stages as streaming jobs. What they return does not depend on arrival order or batch borders."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -151,4 +151,4 @@ def stream_uploads_to_tickets(spark: SparkSession, data_dir: str, settings: Sett
         end_to_end.carry_uploads(run, uploads, responses, extractors)
 
     stream.process(arrivals, handle)
-    return end_to_end.upload_report(run)
+    return end_to_end.conclude(run)

@@ -36,6 +36,7 @@ def test_salted_join_spreads_a_hot_key_and_loses_nothing(spark, as_if_large):
     joined = relational.salted_join(rows, lookup, "key", spread_by="id")
     assert_same_rows(rows_of(joined), rows_of(rows.join(lookup, "key", "left")))
     assert largest_partition(joined) < 24_000 / 4
+    assert relational.hot_keys(lookup, "key") == relational.hot_keys(rows.where("id < 0"), "key") == {}
 
 
 def test_a_batch_too_large_to_broadcast_does_not_narrow(spark, monkeypatch):

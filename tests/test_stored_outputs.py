@@ -39,6 +39,7 @@ from docketry.schemas import (
     quarantine_of,
 )
 from docketry.settings import Location, Thresholds
+from docketry.streaming import documents as streams
 from tests.brute_force import Tables, assert_right, documents, learning
 from tests.comparing import assert_same_rows, rows_of
 from tests.odd_rows import HEADER, RESPONSES, WEIGHT, at, result, success
@@ -52,6 +53,13 @@ UPLOADS = [
 ]
 
 
+def fed_by(settings, **folders):
+    """The settings with some inputs taken from what earlier jobs have put in the output folder."""
+    kinds = {table: "files" if table == "kv_files" else "stored" for table in folders}
+    inputs = {table: Location(f"{settings.output_dir}/{name}", kinds[table]) for table, name in folders.items()}
+    return replace(settings, inputs=inputs)
+
+
 def test_receiving_twice_keeps_names_and_tasks(spark, data_dir, settings, stored):
     first = intake.receive_images(spark, data_dir, settings).collect()
     kept = (MAPPING, CATALOG, OCR_TASKS, quarantine_of(UPLOAD_EVENTS))
@@ -74,16 +82,10 @@ def test_receiving_twice_keeps_names_and_tasks(spark, data_dir, settings, stored
 
 def test_the_stages_one_by_one_give_the_tickets_of_the_whole_chain(spark, tmp_path, settings, stored):
     data = write_tables(tmp_path / "data", upload_events=UPLOADS, ocr_responses=RESPONSES)
-
-    def fed_by(**folders):
-        kinds = {table: "files" if table == "kv_files" else "stored" for table in folders}
-        inputs = {table: Location(f"{settings.output_dir}/{name}", kinds[table]) for table, name in folders.items()}
-        return replace(settings, inputs=inputs)
-
     intake.receive_images(spark, data, settings)
-    scans.process_images(spark, data, fed_by(task_requests="ocr_tasks", image_objects="image_objects"))
-    extraction.extract_fields_from_csv(spark, data, fed_by(task_requests="match_tasks", kv_files="kv_files"))
-    ticketing.load_tickets(spark, data, fed_by(result_files="results", image_objects="image_objects"))
+    scans.process_images(spark, data, fed_by(settings, task_requests="ocr_tasks", image_objects="image_objects"))
+    extraction.extract_fields_from_csv(spark, data, fed_by(settings, task_requests="match_tasks", kv_files="kv_files"))
+    ticketing.load_tickets(spark, data, fed_by(settings, result_files="results", image_objects="image_objects"))
     stepwise = stored(TICKETS).orderBy("event_id").collect()
 
     checks = {"extremeValueCheck": True, "decimalPlaceCheck": True}
@@ -99,6 +101,30 @@ def test_the_stages_one_by_one_give_the_tickets_of_the_whole_chain(spark, tmp_pa
     assert_same_rows(spark.read.parquet(f"{tmp_path}/whole/tickets/*").collect(), stepwise)
 
 
+def test_streaming_stages_feed_each_other(spark, tmp_path, settings):
+    data = write_tables(tmp_path / "data", upload_events=UPLOADS, ocr_responses=RESPONSES)
+    settings = replace(settings, backlog_batches=1)
+    images, rows = {"image_objects": "image_objects"}, {"ocr_fields": "document_rows"}
+    streams.stream_receive_images(spark, data, settings)
+    streams.stream_process_images(spark, data, fed_by(settings, task_requests="ocr_tasks", **images))
+    streams.stream_extract_fields(spark, data, fed_by(settings, task_requests="match_tasks", **rows))
+    tickets = streams.stream_load_tickets(spark, data, fed_by(settings, result_files="results", **images)).collect()
+    assert {row.event_id: json.loads(row.ticket_json)["total weight"]["value"] for row in tickets} == {
+        1: "1200.500",
+        2: None,
+    }
+
+
+def test_later_uploads_can_withdraw_a_ticket(spark, tmp_path, settings, stored):
+    names = [("no number.png", "a.png"), ("second.png", "a2.png")]
+    early = [*UPLOADS[:2], (5, "in", "stays.png", 1, 10, at(0))]
+    later = [(6, "in", "good.jpg", 404, 10, at(9)), (7, "in", "second.png", 404, 10, at(9))]
+    for number, (uploads, loaded) in enumerate([(early, [1, 2, 5]), (later, [5])]):
+        data = write_tables(tmp_path / str(number), upload_events=uploads, ocr_responses=RESPONSES, name_mappings=names)
+        end_to_end.uploads_to_tickets(spark, data, settings)
+        assert sorted(ticket.event_id for ticket in stored(TICKETS).collect()) == loaded
+
+
 def test_the_whole_chain_stores_each_stage(spark, tmp_path, settings, stored):
     store = {"name_mappings": [("no number.png", "a.png")], "image_objects": [("a_small.png", 9, 1, at(0))]}
     data = write_tables(tmp_path, upload_events=UPLOADS, ocr_responses=RESPONSES, **store)
