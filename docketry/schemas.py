@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 class Table:
     """A table's name and columns.
 
-    ``key`` identifies a row. Where rows are upserted, the greatest ``newest_by`` wins, then the latest write.
+    Rows are inserted and upserted by ``key``. In an upsert the greatest ``newest_by`` wins, then the latest write.
     """
 
     name: str
@@ -151,7 +151,7 @@ DOCUMENT_ROWS = Table(
     key=("doc_id",),
     newest_by=("enqueued_ts", "task_id"),
 )
-KV_ROWS = replace(OCR_FIELDS, columns=columns(file_name="string", **OCR_FIELDS.columns))
+KV_ROWS = replace(OCR_FIELDS, columns=columns(file_name="string", **OCR_FIELDS.columns), key=("file_name",))
 KV_LEDGER = Table(
     "kv_ledger",
     columns(file_name="string", doc_id="string", **_counts("n_rows", "n_repeats", "n_bad")),
@@ -205,7 +205,7 @@ TICKETS = Table(
     key=("doc_id",),
     newest_by=("written_ts", "event_id"),
 )
-TICKET_VERSIONS = Table("ticket_versions", columns(doc_id="string", n_versions="bigint"))
+TICKET_VERSIONS = Table("ticket_versions", columns(event_id="bigint", doc_id="string"), key=("event_id",))
 DELIVERIES = Table(
     "deliveries", columns(request_key="string", doc_id="string", event_id="bigint"), key=("request_key",)
 )

@@ -12,14 +12,19 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.operators.relational import latest
+from docketry.operators.relational import latest, narrowed
 from docketry.schemas import Table
 from docketry.storage import SharedPath
 
-_FOLDER_NAME = re.compile(r"(?P<number>\d+)-(?P<mode>append|upsert|replace)-(?:(?P<stream>\w+)-(?P<batch>\d+)-)?\w+")
+# A stream may never stop, so it compacts a table by itself once this many writes have piled up.
+MOST_STREAM_WRITES = 200
+
+_FOLDER_NAME = re.compile(r"(?P<number>\d+)-(?P<mode>append|upsert|replace)-(?P<label>(?P<stream>\w+)-\d+-)?\w+")
 
 
 class MicroBatch(NamedTuple):
+    """Batch numbers start again with a new checkpoint, so ``stream`` must identify the checkpoint."""
+
     stream: str
     number: int
 
@@ -60,7 +65,10 @@ class StoredTable:
         A stream passes on each key once by itself, so its rows are not compared with its own earlier writes.
         """
         others = [write for write in self._writes() if not self._batch or write["stream"] != self._batch.stream]
-        self.append(rows.join(self._scan(others), list(self.table.key), "left_anti") if others else rows)
+        if others:
+            stored = narrowed(self._scan(others), rows, self.table.key[0]) if self._batch else self._scan(others)
+            rows = rows.join(stored, list(self.table.key), "left_anti")
+        self.append(rows)
 
     def upsert(self, rows: DataFrame) -> None:
         """Add rows, one per key, each replacing the stored row of its key unless that one is newer."""
@@ -73,34 +81,28 @@ class StoredTable:
     def compact(self) -> None:
         """Fold all writes into one plain Parquet folder, which is cheaper to read and open to any tool."""
         if len(self._writes()) > 1:
-            self.replace(self.read())
+            StoredTable(self.path, self.table).replace(self.read())
 
     def _write(self, rows: DataFrame, mode: str, **options: int) -> None:
-        begun = self._begun_writes()
         label = ""
         if self._batch:
-            mine = (self._batch.stream, str(self._batch.number))
-            if any(write.group("stream", "batch") == mine and self._is_complete(write) for write in begun):
+            label = f"{self._batch.stream}-{self._batch.number}-"
+            if any(write["label"] == label for write in self._history()):
                 return
-            label = "-".join(mine) + "-"
-        number = int(begun[-1]["number"]) + 1 if begun else 0
+            if len(self._writes()) >= MOST_STREAM_WRITES:
+                self.compact()
+        number = max((int(write["number"]) + 1 for write in self._history()), default=0)
         writer = rows.select(*self.table.columns).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.options(**options).parquet(f"{self.path}/{number:010d}-{mode}-{label}{uuid.uuid4().hex[:8]}")
 
-    def _begun_writes(self) -> list[re.Match]:
-        return [write for name in self.path.child_names() if (write := _FOLDER_NAME.fullmatch(name))]
-
-    def _is_complete(self, write: re.Match) -> bool:
-        return (self.path / f"{write.string}/_SUCCESS").exists()
+    def _history(self) -> list[re.Match]:
+        """All complete writes, oldest first."""
+        return [write for folder in self.path.folders_holding("_SUCCESS") if (write := _FOLDER_NAME.fullmatch(folder))]
 
     def _writes(self) -> list[re.Match]:
-        """The complete writes from the last replacement on, oldest first."""
-        writes = []
-        for write in filter(self._is_complete, reversed(self._begun_writes())):
-            writes.append(write)
-            if write["mode"] == "replace":
-                break
-        return writes[::-1]
+        """The complete writes from the last replacement on."""
+        history = self._history()
+        return history[max((i for i, write in enumerate(history) if write["mode"] == "replace"), default=0) :]
 
     def _scan(self, writes: list[re.Match]) -> DataFrame:
         return self.path.spark.read.schema(self.table.ddl).parquet(*(f"{self.path}/{write.string}" for write in writes))

@@ -43,9 +43,10 @@ class SharedPath:
     def size(self) -> int:
         return self._file_system.getFileStatus(self._path).getLen()
 
-    def child_names(self) -> list[str]:
-        statuses = self._file_system.listStatus(self._path) if self.exists() else []
-        return sorted(status.getPath().getName() for status in statuses)
+    def folders_holding(self, file_name: str) -> list[str]:
+        """The sorted names of the subfolders that hold a file of this name."""
+        statuses = self._file_system.globStatus((self / f"*/{file_name}")._path)
+        return sorted(status.getPath().toString().split("/")[-2] for status in statuses)
 
     def read_text(self) -> str:
         stream = self._file_system.open(self._path)

@@ -91,8 +91,8 @@ def stream_ingest_kv_files(spark: SparkSession, data_dir: str, settings: Setting
 
     def handle(run: Run, records: DataFrame) -> None:
         run.together(
-            lambda: run.stored(KV_ROWS).append(kv_csv.good_rows(records).distinct()),
-            lambda: run.stored(KV_LEDGER).append(kv_csv.record_ledger(records)),
+            lambda: run.stored(KV_ROWS).insert(kv_csv.good_rows(records).distinct()),
+            lambda: run.stored(KV_LEDGER).insert(kv_csv.record_ledger(records)),
             lambda: run.quarantine(CSV_RECORDS, records),
         )
 
@@ -128,12 +128,11 @@ def stream_load_tickets(spark: SparkSession, data_dir: str, settings: Settings |
 
     def handle(run: Run, events: DataFrame) -> None:
         images = tickets.find_images(tickets.documents_named(events), run.read(IMAGE_OBJECTS))
-        accepted = stages.load_results(run, events, images).where("reason IS NULL")
-        run.stored(TICKET_VERSIONS).append(accepted.groupBy("doc_id").agg(F.count("*").alias("n_versions")))
+        run.stored(TICKET_VERSIONS).insert(stages.load_results(run, events, images).where("reason IS NULL"))
 
     stream = Stream(run, "load_tickets")
     stream.process(stream.read(RESULT_FILES).dropDuplicates(["event_id"]), handle)
-    versions = run.stored(TICKET_VERSIONS).read().groupBy("doc_id").agg(F.sum("n_versions").alias("n_versions"))
+    versions = run.stored(TICKET_VERSIONS).read().groupBy("doc_id").agg(F.count("*").alias("n_versions"))
     loaded = run.stored(TICKETS).read().join(versions, "doc_id")
     return loaded.select("doc_id", "event_id", "n_versions", "image_url", "expires_ts", "ticket_json")
 

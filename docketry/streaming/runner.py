@@ -7,6 +7,7 @@ job that is started again on the same folder goes on where it stopped.
 
 import math
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,11 +60,11 @@ class Stream:
         A batch is computed once, whatever ``handle`` does with it. It is handed over in the job's own session, where
         adaptive execution is on, and with a run whose table writes take effect once even if the batch is replayed.
         """
-        run = self._run
+        run, stream_id = self._run, Future()
 
         def on_batch(batch: DataFrame, number: int) -> None:
             with scratch_scope():
-                handle(run.in_batch(MicroBatch(self._name, number)), materialize(batch, run.spark))
+                handle(run.in_batch(MicroBatch(stream_id.result(), number)), materialize(batch, run.spark))
 
         poll = run.settings.poll_seconds
         writer = (
@@ -74,6 +75,7 @@ class Stream:
         )
         with _state_defaults(run.spark):
             query = writer.start()
+            stream_id.set_result(f"{self._name}_{query.id[:8]}")
         try:
             query.awaitTermination()
         finally:

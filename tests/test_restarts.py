@@ -1,6 +1,7 @@
 """Jobs that are stopped half-way and started again lose nothing and double nothing."""
 
 import itertools
+import shutil
 import threading
 import time
 from dataclasses import replace
@@ -15,7 +16,7 @@ from docketry.sinks.tables import StoredTable
 from docketry.streaming import calls, documents
 from tests.brute_force import Tables, assert_right
 from tests.odd_rows import HEADER, at
-from tests.tables import arrow_table
+from tests.tables import arrow_table, write_tables
 
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
 
@@ -82,6 +83,16 @@ def test_a_call_is_answered_by_a_reply_that_arrives_in_a_later_run(spark, tmp_pa
     assert outcomes_after("extractor_replies", (7, "t", "{}", at(20))) == [(1, False, 7)]
 
 
+def test_a_stream_that_lost_its_checkpoint_neither_skips_nor_doubles(spark, tmp_path, settings):
+    sent = [(number, "totalWeight", "t", "5", at(0)) for number in (1, 2)]
+    calls.stream_extract_total_weight(spark, write_tables(tmp_path / "1", extractor_calls=sent[:1]), settings)
+
+    shutil.copytree(settings.output_dir, tmp_path / "restored", ignore=shutil.ignore_patterns("streams"))
+    restored = replace(settings, output_dir=str(tmp_path / "restored"), backlog_batches=1)
+    replies = calls.stream_extract_total_weight(spark, write_tables(tmp_path / "2", extractor_calls=sent), restored)
+    assert sorted(reply.call_id for reply in replies.collect()) == [1, 2]
+
+
 def test_a_polling_stream_picks_up_files_until_it_is_stopped(spark, tmp_path, settings, stored):
     (inbox := tmp_path / "inbox").mkdir()
     settings = replace(settings, poll_seconds=1, inputs={"kv_files": Location(str(inbox), "files")})

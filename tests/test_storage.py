@@ -55,6 +55,14 @@ def test_a_replayed_batch_writes_once_and_respects_other_writers(notes, rows):
     assert sorted(notes.read().collect()) == [("a", 1, "batch job"), ("b", 1, "stream")]
 
 
+def test_a_long_stream_compacts_by_itself_and_still_ignores_replays(notes, rows, monkeypatch):
+    monkeypatch.setattr("docketry.sinks.tables.MOST_STREAM_WRITES", 3)
+    for number in (0, 1, 2, 3, 3, 4, 2):
+        StoredTable(notes.path, NOTES, MicroBatch("feed", number)).append(rows((str(number), 1, "x")))
+    assert sorted(row.name for row in notes.read().collect()) == list("01234")
+    assert len(notes.folders()) == 3
+
+
 def test_compacting_gives_one_plain_parquet_folder(spark, notes, rows):
     notes.upsert(rows(("a", 1, "old")))
     notes.upsert(rows(("a", 2, "new")))
