@@ -11,7 +11,7 @@ from docketry.functions.edits import edit_counts
 from docketry.functions.probability import noise_log_likelihood
 from docketry.operators.components import connected_components
 from docketry.operators.matching import WITHOUT_VALUE, field_length_scale, slices
-from docketry.operators.relational import salted_join, shuffle_partitions
+from docketry.operators.relational import salted_join, spread
 from docketry.settings import NoiseRates
 from docketry.storage import materialize
 
@@ -54,7 +54,7 @@ def _single_edit_links(labels: DataFrame) -> DataFrame:
     hub and not to each other. A remainder has at most one label per position and character, so its group is bounded.
     """
     remainders = (
-        labels.repartition(shuffle_partitions(labels), "node")
+        spread(labels, "node")
         .selectExpr("node", "label", "explode(sequence(0, length(label))) AS position")
         .selectExpr("node", "position", "IF(position = 0, label, overlay(label, '', position, 1)) AS remainder")
         .withColumn("remainder", F.expr("IF(octet_length(remainder) < 64, remainder, sha2(remainder, 256))"))

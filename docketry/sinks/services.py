@@ -14,7 +14,7 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from docketry.operators.relational import shuffle_partitions
+from docketry.operators.relational import spread
 from docketry.storage import materialize
 
 Post = Callable[[str, str, dict[str, str]], str]
@@ -59,7 +59,7 @@ def post_rows(rows: DataFrame, url: str, body_of: Callable[[dict], str], post: P
                 yield batch.append_column("answer", answers).append_column("reason", reasons)
 
     schema = rows.selectExpr("*", "string(NULL) AS answer", "string(NULL) AS reason").schema
-    return materialize(rows.repartition(shuffle_partitions(rows), "request_key").mapInArrow(send_batches, schema))
+    return materialize(spread(rows, "request_key").mapInArrow(send_batches, schema))
 
 
 def _is_refusal(error: Exception) -> bool:
