@@ -17,27 +17,38 @@ from pyspark.sql import functions as F
 from docketry.operators.relational import salted_join
 from docketry.storage import materialize
 
-EDGES_PER_TASK = 500_000
+# Every core gets a piece, as long as the pieces stay between these sizes.
+MIN_PIECE_EDGES = 500
+MAX_PIECE_EDGES = 500_000
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK, level: int = 0) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """For edges between distinct bigint nodes ``a`` and ``b``: each ``node`` with the ``root`` of its component."""
-    edges = materialize(edges.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-    n_pieces = max(1, math.ceil(edges.count() / edges_per_task))
+    levels = []
+    links = materialize(edges.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+    roots = links.selectExpr("a AS node", "b AS root")
+    while n_links := links.count():
+        levels.append(_contract(links, n_links, len(levels)))
+        links = levels[-1].selectExpr("parent AS a", "explode(roots) AS b").where("a != b").distinct()
+
+    if levels:
+        roots = levels.pop().selectExpr("node", "parent AS root")
+    for parents in reversed(levels):
+        joined = salted_join(parents.drop("roots"), roots.toDF("parent", "root"), "parent", spread_by="node")
+        roots = joined.selectExpr("node", "coalesce(root, parent) AS root")
+    return materialize(roots)
+
+
+def _contract(links: DataFrame, n_links: int, level: int) -> DataFrame:
+    """Each ``node`` with its ``roots``, at most one per piece, and the least of them as its ``parent``."""
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    n_pieces = max(min(cores, math.ceil(n_links / MIN_PIECE_EDGES)), math.ceil(n_links / MAX_PIECE_EDGES))
 
     # A range keeps a node's edges to better-ranked neighbours together, yet splits a hub over several pieces.
-    ranked = edges.selectExpr("a", "b", f"xxhash64(a, {level}) AS rank_a", f"xxhash64(b, {level}) AS rank_b")
+    ranked = links.selectExpr("a", "b", f"xxhash64(a, {level}) AS rank_a", f"xxhash64(b, {level}) AS rank_b")
     pieces = ranked.repartitionByRange(n_pieces, F.greatest("rank_a", "rank_b"), F.least("rank_a", "rank_b"))
-    local = materialize(pieces.mapInArrow(_local_roots, "node bigint, root bigint"))
-    if n_pieces == 1:
-        return local
-
-    # A node has at most one root per piece.
-    parents = local.groupBy("node").agg(F.min("root").alias("parent"), F.collect_set("root").alias("roots"))
-    links = parents.selectExpr("parent AS a", "explode(roots) AS b").where("a != b")
-    above = connected_components(links, edges_per_task, level + 1).withColumnRenamed("node", "parent")
-    joined = salted_join(parents.drop("roots"), above, "parent", spread_by="node")
-    return materialize(joined.selectExpr("node", "coalesce(root, parent) AS root"))
+    local = pieces.mapInArrow(_local_roots, "node bigint, root bigint")
+    return materialize(local.groupBy("node").agg(F.min("root").alias("parent"), F.collect_set("root").alias("roots")))
 
 
 def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

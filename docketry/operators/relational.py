@@ -10,20 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from docketry.storage import reads_less_than
-
-# Below these sizes of input files, a pass to balance or to thin a join would cost more than it saves.
-UNSALTED_BYTES = 256 << 10
-UNTHINNED_BYTES = 2 << 20
-
-# Spark reads files in splits of up to this size.
-_SPLIT_BYTES = 128 << 20
-
 # A key with fewer rows than this is never worth splitting.
 MIN_HOT_ROWS = 500
 
-# Of any rows, a key that is not among this many commonest holds under half a percent.
-_TRACKED_KEYS = 200
+# Spark's sketch of the commonest values tracks at most this many.
+_MAX_TRACKED_KEYS = 1_000_000
 
 # Up to this many 8-byte key hashes may be broadcast.
 MAX_BROADCAST_KEYS = 2_000_000
@@ -34,9 +25,9 @@ def shuffle_partitions(frame: DataFrame) -> int:
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Before costly work on each row, spread an input over all cores if its files are too small to fill them."""
+    """Before costly work on each row, spread an input over all cores if it has too few files to fill them."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if reads_less_than(rows, cores * _SPLIT_BYTES) else rows
+    return rows.repartition(cores, key) if len(rows.inputFiles()) < cores else rows
 
 
 def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -72,23 +63,26 @@ def salted_join(rows: DataFrame, lookup: DataFrame, *key: str, spread_by: str, h
     ways_by_hash = hot_keys(rows, *key)
     if not ways_by_hash:
         return rows.join(lookup, list(key), how)
-    listed = ", ".join(f"{key_hash}L, {ways}" for key_hash, ways in ways_by_hash.items())
-    ways = F.coalesce(F.expr(f"map({listed})")[F.xxhash64(*key)], F.lit(1))
-    salted = rows.withColumn("salt", F.pmod(F.hash(spread_by), ways))
-    repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return salted.join(repeated, [*key, "salt"], how).drop("salt")
+    hot = F.broadcast(small_frame(rows.sparkSession, list(ways_by_hash.items()), "hot_hash long, ways int"))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(hot, F.xxhash64(*key) == F.col("hot_hash"), "left")
+        return marked.withColumn("salt", salt).drop("hot_hash", "ways")
+
+    ways = F.coalesce("ways", F.lit(1))
+    repeated = salted(lookup, F.explode(F.sequence(F.lit(0), ways - 1)))
+    return salted(rows, F.pmod(F.hash(spread_by), ways)).join(repeated, [*key, "salt"], how).drop("salt")
 
 
 def hot_keys(rows: DataFrame, *key: str) -> dict[int, int]:
     """The hashes of the keys that hold over a quarter of a task's share, and into how many such pieces each falls.
 
-    This takes one sketching pass over the key, without a shuffle of its own.
+    There are at most four such keys per shuffle partition. Finding them takes one sketching pass over the key.
     """
-    if reads_less_than(rows, UNSALTED_BYTES):
-        return {}
-    sketch = f"approx_top_k(xxhash64({', '.join(key)}), {_TRACKED_KEYS})"
+    n_pieces = min(4 * shuffle_partitions(rows), _MAX_TRACKED_KEYS // 10)
+    sketch = f"approx_top_k(xxhash64({', '.join(key)}), {n_pieces}, {max(1000, 10 * n_pieces)})"
     n_rows, commonest = rows.selectExpr("count(*)", sketch).first()
-    piece = max(MIN_HOT_ROWS, n_rows / shuffle_partitions(rows) / 4)
+    piece = max(MIN_HOT_ROWS, n_rows / n_pieces)
     return {key_hash: math.ceil(count / piece) for key_hash, count in commonest if count > piece}
 
 
@@ -98,7 +92,7 @@ def narrowed(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     The join that follows then shuffles only what the batch needs. If the batch is too large to broadcast its key
     hashes, the table is returned whole.
     """
-    if reads_less_than(table, UNTHINNED_BYTES) or rows.count() > MAX_BROADCAST_KEYS:
+    if rows.count() > MAX_BROADCAST_KEYS:
         return table
     wanted = F.broadcast(rows.select(F.xxhash64(key).alias("wanted_hash")))
     return table.join(wanted, F.xxhash64(key) == F.col("wanted_hash"), "left_semi")

@@ -2,19 +2,15 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
-from itertools import accumulate
 from typing import Self
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from docketry.settings import require
 
-_MOST_FILES_MEASURED = 64
-
 _scope_folders: ContextVar[list["SharedPath"] | None] = ContextVar("scope_folders", default=None)
 
 
@@ -63,13 +59,6 @@ class SharedPath:
             stream.close()
 
 
-def reads_less_than(frame: DataFrame, n_bytes: int) -> bool:
-    """Whether a frame is known to come from a few files that together are smaller than this."""
-    files = frame.inputFiles()
-    sizes = (SharedPath(frame.sparkSession, unquote(file)).size() for file in files)
-    return 0 < len(files) <= _MOST_FILES_MEASURED and all(total < n_bytes for total in accumulate(sizes))
-
-
 def scratch_folder(spark: SparkSession, purpose: str) -> SharedPath:
     """A new folder under the shared folder that the cluster names in ``spark.checkpoint.dir``."""
     context = spark.sparkContext
@@ -97,6 +86,22 @@ def scratch_scope() -> Iterator[None]:
             folder._file_system.delete(folder._path, True)
 
 
+@contextmanager
+def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Set options of the session for the actions inside, and put back what they were."""
+    before = {name: spark.conf.get(name, None) for name in options}
+    for name, value in options.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute a frame once into shared scratch space, and read it back in ``spark`` or in its own session.
 

@@ -47,9 +47,8 @@ def stored(spark, settings):
 
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
-    """Makes tiny inputs take the paths that large ones take: salted and thinned joins, and no automatic broadcast."""
-    for limit in ("UNSALTED_BYTES", "UNTHINNED_BYTES", "MIN_HOT_ROWS"):
-        monkeypatch.setattr(relational, limit, 1)
+    """Makes the hot keys of tiny inputs count as hot, and keeps Spark from broadcasting or merging their partitions."""
+    monkeypatch.setattr(relational, "MIN_HOT_ROWS", 1)
     options = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     for name, value in options.items():
         spark.conf.set(name, value)

@@ -174,7 +174,7 @@ def test_components_across_many_pieces(spark):
     star = [(5000, leaf) for leaf in range(5001, 5800)]
     couples = [(node, node + 1) for node in range(-200, -100, 2)]
     a, b = zip(*chain, *star, *couples, strict=True)
-    roots = connected_components(frame(spark, a=a, b=b), edges_per_task=200)
+    roots = connected_components(frame(spark, a=a, b=b))
     groups = sorted(row[1] for row in roots.groupBy("root").agg(F.sort_array(F.collect_list("node"))).collect())
     assert groups == [*map(list, couples), list(range(1500)), list(range(5000, 5800))]
 
