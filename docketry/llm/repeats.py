@@ -60,7 +60,7 @@ def _bytes(text: str) -> Column:
 
 
 def _with_cuts(docs: DataFrame, window: int, per_block: int, whole_characters: bool) -> DataFrame:
-    require(1 <= window <= 10_000 and per_block >= 2, "a repeat has 1 to 10,000 bytes, and a block at least 2 pieces")
+    require(2 <= window <= 10_000 and per_block >= 2, "a repeat has 2 to 10,000 bytes, and a block at least 2 pieces")
 
     def cut(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
         return _cut_out(texts, starts, ends, whole_characters)
@@ -130,7 +130,8 @@ def _sort_blocks(pieces: pa.RecordBatch, blocks: np.ndarray, window: int, sorter
     unique, position = farthest < 0, pieces["start"].to_numpy() + anchor
 
     split = np.flatnonzero(pieces["n_blocks"].to_numpy() > 1)
-    copies = pieces["context"].take(split).dictionary_encode().indices.to_numpy()
+    contexts = pieces["context"].take(split).dictionary_encode().indices.to_numpy()
+    copies = owners(np.diff(blocks))[split] << 32 | contexts
     passed_on = np.zeros(len(pieces), bool)
     passed_on[split[np.unique(copies, return_index=True)[1]]] = True
     outcome = {
