@@ -70,19 +70,17 @@ def _rung_length(rungs: np.ndarray) -> np.ndarray:
     return np.maximum(rungs - 8 * shift, 0) << shift
 
 
-def _fingerprints(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    polynomial = PolynomialHash(_SEED)
-    for texts in batches:
-        records = np.zeros(len(texts), _LAYOUT)
-        for part in text_portions(texts, _PORTION_BYTES):
-            symbols, offsets = code_points(texts[part])
-            hashes, lengths = polynomial.prefixes(symbols), np.diff(offsets)
-            rungs = _rung_length(_top_rung(lengths)[:, None] - np.arange(_N_RUNGS))
-            records["length"][part] = lengths
-            records["whole"][part] = hashes.of_spans(offsets[:-1], lengths)
-            records["starts"][part] = hashes.of_spans(offsets[:-1, None], rungs) >> 32
-            records["ends"][part] = hashes.of_spans(offsets[1:, None] - rungs, rungs) >> 32
-        yield binaries(records.view(np.uint8), np.arange(len(texts) + 1) * _LAYOUT.itemsize)
+def _fingerprints(texts: pa.Array) -> pa.Array:
+    polynomial, records = PolynomialHash(_SEED), np.zeros(len(texts), _LAYOUT)
+    for part in text_portions(texts, _PORTION_BYTES):
+        symbols, offsets = code_points(texts[part])
+        hashes, lengths = polynomial.prefixes(symbols), np.diff(offsets)
+        rungs = _rung_length(_top_rung(lengths)[:, None] - np.arange(_N_RUNGS))
+        records["length"][part] = lengths
+        records["whole"][part] = hashes.of_spans(offsets[:-1], lengths)
+        records["starts"][part] = hashes.of_spans(offsets[:-1, None], rungs) >> 32
+        records["ends"][part] = hashes.of_spans(offsets[1:, None] - rungs, rungs) >> 32
+    return binaries(records.view(np.uint8), np.arange(len(texts) + 1) * _LAYOUT.itemsize)
 
 
 def _likenesses(one: pa.Array, other: pa.Array) -> pa.Array:
