@@ -15,11 +15,9 @@ from collections.abc import Iterator
 from datetime import UTC, datetime
 from itertools import chain
 from typing import BinaryIO
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +29,7 @@ from docketry.llm.corpus import one_per_id
 from docketry.llm.scratch import leaving_only_its_result, save
 from docketry.operators.relational import salted_join
 from docketry.settings import require
+from docketry.sinks.files import open_folder
 from docketry.storage import SharedPath
 
 MIN_REVISIT_BYTES = 100
@@ -73,7 +72,7 @@ def write_archives(
         if (first := next(filter(len, batches), None)) is None:
             return
         name = f"pages-{TaskContext.get().partitionId():06}.warc{'.gz' * compressed}"
-        file_system, root = _locate(folder)
+        file_system, root = open_folder(folder)
         file_system.create_dir(root)
         with file_system.open_output_stream(draft := f"{root}/.{uuid.uuid4().hex}", None, 1 << 20) as file:
             for batch in chain([first], batches):
@@ -197,11 +196,6 @@ def _read_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pylist([{"path": path, "offset": stop, "record_type": DAMAGED}], _RECORDS)
 
 
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    """Spark gives paths unescaped, and has its own name for the scheme of S3."""
-    return fs.FileSystem.from_uri(path if path.startswith("/") else quote(re.sub("^s3a:", "s3:", path), safe=":/@"))
-
-
 def _open(path: str) -> BinaryIO:
-    file_system, name = _locate(path)
+    file_system, name = open_folder(path)
     return io.BufferedReader(file_system.open_input_file(name), 1 << 18)
