@@ -15,7 +15,7 @@ from docketry.llm.near_duplicates import drop_near_duplicates
 from docketry.llm.packing import cut_pieces, pack_pieces
 from docketry.llm.queries import PACKING_TOKENIZER, read_table
 from docketry.llm.repeats import remove_repeats
-from docketry.llm.scratch import leaving_only_its_result
+from docketry.llm.scratch import leaving_only_its_result, save
 from docketry.llm.tokenizing import tokenizer_file
 
 # Fifty words of ordinary prose take more bytes than this, even if they are short ones.
@@ -32,7 +32,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     profiles = learn_languages(docs)
     if not profiles.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.where(profiles.identify("text")["score"] > profiles.chance_score)
+    return docs.where(profiles.identify("text")["score"] > 2 * profiles.chance_deviation)
 
 
 def remove_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,14 +71,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 @leaving_only_its_result
 def _through_all_stages(docs: DataFrame, sf_dir: str) -> DataFrame:
-    for _, stage in STAGES:
-        docs = _through_stage(docs, stage, sf_dir)
-    return docs
-
-
-@leaving_only_its_result
-def _through_stage(docs: DataFrame, stage, sf_dir: str) -> DataFrame:
-    return stage(docs.sparkSession, docs, sf_dir)
+    *cleaning, last = (stage for _, stage in STAGES)
+    for stage in cleaning:
+        docs = save(stage(docs.sparkSession, docs, sf_dir))
+    return last(docs.sparkSession, docs, sf_dir)
 
 
 def _edited(docs: DataFrame) -> DataFrame:

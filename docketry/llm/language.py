@@ -38,7 +38,7 @@ class LanguageProfiles:
     prototypes: np.ndarray
 
     @property
-    def chance_score(self) -> float:
+    def chance_deviation(self) -> float:
         """The standard deviation of the cosine between two profiles that share no trigram."""
         return self.prototypes.shape[1] ** -0.5
 
