@@ -37,6 +37,38 @@ def edit_counts_of_each(observed: Column | str, target: Column | str) -> Column:
     return F.arrow_udf(_count_edits_of_each, ArrayType(_RESULT_TYPE))(observed, target)
 
 
+def alignment(observed: Column | str, target: Column | str) -> Column:
+    """The steps of the alignment that ``edit_counts`` counts, each a ``true_char`` and an ``observed_char``.
+
+    One of the two is empty where a character was added or lost.
+    """
+
+    def align_each(observed: pa.Array, target: pa.Array) -> pa.Array:
+        step = pa.struct({"true_char": pa.string(), "observed_char": pa.string()})
+        texts = (side.fill_null("").to_pylist() for side in (observed, target))
+        return pa.array(map(_steps, *texts), pa.list_(step))
+
+    return F.arrow_udf(align_each, "array<struct<true_char: string, observed_char: string>>")(observed, target)
+
+
+def _steps(observed: str, target: str) -> list[tuple[str, str]]:
+    costs = [list(range(len(target) + 1))]
+    for i, seen in enumerate(observed):
+        above, row = costs[i], [i + 1]
+        for j, wanted in enumerate(target):
+            row.append(above[j] if seen == wanted else 1 + min(above[j + 1], row[j], above[j]))
+        costs.append(row)
+
+    steps, i, j = [], len(observed), len(target)
+    while i or j:
+        moves = [(1, 1)] if i and j and observed[i - 1] == target[j - 1] else [(1, 0), (0, 1), (1, 1)]
+        sources = [(i - up, j - left) for up, left in moves if up <= i and left <= j]
+        from_i, from_j = min(sources, key=lambda cell: costs[cell[0]][cell[1]])
+        steps.append((target[from_j:j], observed[from_i:i]))
+        i, j = from_i, from_j
+    return steps[::-1]
+
+
 def _count_edits_of_each(observed: pa.Array, target: pa.Array) -> pa.Array:
     sizes = pc.list_value_length(observed).fill_null(0).to_numpy()
     counts = count_edits(observed.flatten(), target.take(np.repeat(np.arange(len(sizes)), sizes)))

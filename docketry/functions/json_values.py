@@ -29,13 +29,6 @@ def is_null(value: Column) -> Column:
     return F.isnull(value) | F.is_variant_null(value)
 
 
-def with_member(members: Column, name: str, value: Column) -> Column:
-    """The object with one member added or replaced, as a VARIANT. A null object is taken as empty."""
-    added = F.create_map(F.lit(name), value.cast("variant"))
-    others = F.map_filter(members, lambda member, _: member != name)
-    return F.to_variant_object(F.coalesce(F.map_concat(others, added), added))
-
-
 def json_text(value: Column) -> Column:
     """JSON text with nulls written out."""
     return F.to_json(value, {"ignoreNullFields": "false"})

@@ -16,6 +16,7 @@ REPLY_COLUMNS = ("success", "error_type", "error_description", "value", "checks"
 NAME_ERROR = "field name"
 VALUE_ERROR = "field value"
 TIMEOUT_ERROR = "timeout"
+STILL_WAITING = "waiting"
 EXTREME_VALUE_CHECK = "extremeValueCheck"
 DECIMAL_PLACE_CHECK = "decimalPlaceCheck"
 

@@ -6,16 +6,22 @@ from pyspark.sql import functions as F
 from docketry.functions.json_values import as_list, as_object
 from docketry.operators.relational import computed_once
 
+# A JSON string, or else a long run of digits.
+_STRING_OR_DIGITS = r'(?s)("(?:[^"\\]++|\\.)*+"?)|([0-9]{40})[0-9]++'
+
 
 def with_members(frame: DataFrame, text: str) -> DataFrame:
     """Add the map ``members``, which is null unless ``text`` is exactly one well-formed JSON object.
 
     Of equally named members the last counts, which takes the session option set here. Spark stops reading after the
     first JSON value. To notice anything behind it, the text is parsed as the list ``[text, hash of text]``, and the
-    hash must come out second.
+    hash must come out second. Spark also refuses very long numbers, so a text that it refuses is tried again with those
+    cut short; numbers are never read from ``members``.
     """
     frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    sealed = as_list(F.expr(f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"))
+    spellings = F.col(text), F.regexp_replace(text, _STRING_OR_DIGITS, "$1$2")
+    seal = F.concat(F.lit(","), F.xxhash64(text), F.lit("]"))
+    sealed = as_list(F.coalesce(*(F.try_parse_json(F.concat(F.lit("["), spelling, seal)) for spelling in spellings)))
     is_whole = F.expr(f"to_json(get(sealed, 1)) = string(xxhash64({text}))")
     members = F.when(is_whole, as_object(F.get("sealed", 0)))
     return frame.withColumn("sealed", sealed).withColumn("members", computed_once(members)).drop("sealed")

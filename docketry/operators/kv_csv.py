@@ -76,6 +76,12 @@ def good_rows(records: DataFrame) -> DataFrame:
     return records.where("record_no IS NOT NULL AND reason IS NULL").select("file_name", "doc_id", *KV_RECORD)
 
 
+def rows_by_file(records: DataFrame) -> DataFrame:
+    """For each file, its distinct good records in order as the array ``rows``."""
+    good = F.when(F.expr("record_no IS NOT NULL AND reason IS NULL"), F.struct(*KV_RECORD))
+    return records.groupBy("file_name", "doc_id").agg(F.sort_array(F.collect_set(good)).alias("rows"))
+
+
 def record_ledger(records: DataFrame) -> DataFrame:
     """For each file, how many distinct good records, repeats of them and bad records it holds."""
     tallies = records.groupBy("file_name", "doc_id", *KV_RECORD).agg(

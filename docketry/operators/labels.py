@@ -92,7 +92,7 @@ def similar_pairs(labels: DataFrame, fields: DataFrame, max_distance: int) -> Da
         .withColumn("text", F.expr(f"substring(label, {start} + shift + 1, {size})"))
     )
     return (
-        probes.join(segments, ["length", "segment", "text"])
+        salted_join(probes, segments, "length", "segment", "text", spread_by="label", how="inner")
         .where(f"levenshtein(label, field, {max_distance}) >= 0")
         .select("label", *fields.columns)
         .distinct()
@@ -101,7 +101,7 @@ def similar_pairs(labels: DataFrame, fields: DataFrame, max_distance: int) -> Da
 
 def classify(rows: DataFrame, fields: DataFrame, rates: NoiseRates, max_distance: int) -> DataFrame:
     """For each distinct label, the most probable of the nearby known ``fields``, which each have a ``prior``."""
-    labels = _labelled(rows).select("label").distinct()
+    labels = materialize(_labelled(rows).select("label").distinct())
     score = F.col("prior") * F.exp(noise_log_likelihood(F.col("edits"), rates, field_length_scale()))
     return (
         similar_pairs(labels, fields.select("field", "prior"), max_distance)

@@ -17,7 +17,7 @@ from docketry.functions.edits import edit_counts_of_each
 from docketry.functions.names import stem
 from docketry.functions.probability import array_total, from_log, noise_log_likelihood
 from docketry.operators.ocr import TASK_ORDER
-from docketry.operators.relational import computed_once, latest, salted_join
+from docketry.operators.relational import computed_once, latest, narrowed, salted_join
 from docketry.operators.validation import TASK
 from docketry.settings import RATE_LENGTH, NoiseRates, Thresholds
 from docketry.storage import materialize
@@ -32,6 +32,7 @@ _SLICE_NUMBER = f"shiftright(row_idx, {SLICE_BITS})"
 
 # Row numbers below this are those of ordinary documents; see ``match_nearby``.
 _ORDINARY_ROWS = 32
+_MOST_LISTED_FIELDS = 100
 
 
 def judge_tasks(tasks: DataFrame, queue: str) -> DataFrame:
@@ -63,14 +64,17 @@ def slices(rows: DataFrame, identity: Sequence[str] = CANDIDATE, *figures: Colum
 
 
 def requested_slices(requests: DataFrame, rows: DataFrame, identity: Sequence[str] = CANDIDATE) -> DataFrame:
-    """Each request with each of its document's ``slices``. Every request has slice 0, if only with null candidates."""
-    long_documents = (
-        rows.where(f"row_idx < 0 OR row_idx >= {1 << SLICE_BITS}")
-        .selectExpr("doc_id", f"explode(array(0, {_SLICE_NUMBER})) AS slice")
-        .distinct()
-    )
-    per_slice = requests.join(long_documents, "doc_id", "left").fillna(0, "slice")
-    return per_slice.join(slices(rows, identity).hint("merge"), ["doc_id", "slice"], "left")
+    """Each request with each of its document's ``slices``. Every request has slice 0, if only with null candidates.
+
+    Rows of documents that nobody asks about are dropped as they are scanned.
+    """
+    requests = materialize(requests)
+    beyond_first = rows.where(f"row_idx < 0 OR row_idx >= {1 << SLICE_BITS}")
+    further = beyond_first.selectExpr("doc_id", f"{_SLICE_NUMBER} AS slice").distinct()
+    per_slice = salted_join(further, requests, "doc_id", spread_by="slice", how="inner")
+    per_slice = per_slice.unionByName(requests.withColumn("slice", F.lit(0)))
+    sliced = slices(narrowed(rows, requests, "doc_id"), identity)
+    return per_slice.join(sliced.hint("merge"), ["doc_id", "slice"], "left")
 
 
 def field_length_scale() -> Column:
@@ -157,16 +161,29 @@ def match_nearby(
 
     Whether a field is present, and its pick, stay exact. Its posterior rises by at most ``tolerance`` however large
     the document is: half of the likelihood that may be neglected is shared by the first row numbers, and half by all
-    the others.
+    the others. Labels too long for any wanted field are not even shuffled, nor are the values of rows that cannot be
+    picked.
     """
     allowance = tolerance * thresholds.likelihood / 2
     ordinary, further = _reach(rates, allowance / _ORDINARY_ROWS), _reach(rates, allowance / 2**32)
-    reach = f"IF(row.row_idx BETWEEN 0 AND {_ORDINARY_ROWS - 1}, {ordinary}, {further})"
-    nearby = F.expr(f"filter(candidates, row -> levenshtein(lower(row.field_name), field, {reach}) >= 0)")
-    sliced = requested_slices(requests, rows).withColumn("candidates", computed_once(nearby))
+    reach = f"IF({{}} BETWEEN 0 AND {_ORDINARY_ROWS - 1}, {ordinary}, {further})"
+    rows = _thinned(rows, requests, F.expr(reach.format("row_idx")), _reach(rates, thresholds.likelihood))
+    is_nearby = f"levenshtein(lower(row.field_name), field, {reach.format('row.row_idx')}) >= 0"
+    nearby = computed_once(F.expr(f"filter(candidates, row -> {is_nearby})"))
+    sliced = requested_slices(requests, rows).withColumn("candidates", nearby)
     return decide(score(sliced, rates), requests.columns, thresholds)
 
 
+def _thinned(rows: DataFrame, requests: DataFrame, reach: Column, pick_reach: int) -> DataFrame:
+    """Judge each row against all wanted fields at once. If those are too many to list, every row keeps its value."""
+    longest_first = requests.select("field").distinct().orderBy(F.desc(F.length("field")))
+    fields = [row.field for row in longest_first.take(_MOST_LISTED_FIELDS)] or [""]
+    label = F.lower("field_name")
+    is_close = F.exists(F.lit(fields), lambda field: F.levenshtein(label, field, pick_reach) >= 0)
+    value = F.when(F.lit(len(fields) == _MOST_LISTED_FIELDS) | is_close, F.col("field_value"))
+    return rows.where(F.length(label) <= len(fields[0]) + reach).withColumn("field_value", value)
+
+
 def _reach(rates: NoiseRates, negligible: float) -> int:
     """The edit distance beyond which every label is less likely than ``negligible``.
 
@@ -183,40 +200,33 @@ def _reach(rates: NoiseRates, negligible: float) -> int:
 
 
 def posteriors(scored: DataFrame) -> DataFrame:
-    """One row for each candidate of each request, with its ``row_idx``, ``likelihood`` and ``posterior``.
-
-    A request's sum is handed back slice by slice, so a huge document stays spread out.
-    """
-    piece = [*REQUEST, "slice"]
+    """One row for each candidate of each request, with its ``row_idx``, ``likelihood`` and ``posterior``."""
     slice_sum = array_total("likelihoods").alias("slice_sum")
-    scored = materialize(scored.select(*piece, "candidates.row_idx", "likelihoods", slice_sum))
-    totals = scored.select(*piece, F.sum("slice_sum").over(Window.partitionBy(*REQUEST)).alias("total"))
+    scored = materialize(scored.select(*REQUEST, "slice", "candidates.row_idx", "likelihoods", slice_sum))
+    totals = scored.groupBy(*REQUEST).agg(F.sum("slice_sum").alias("total"))
     return (
-        scored.join(totals, piece)
+        salted_join(scored, totals, *REQUEST, spread_by="slice")
         .selectExpr(*REQUEST, "total", "inline(arrays_zip(row_idx, likelihoods)) AS (row_idx, likelihood)")
         .selectExpr("* EXCEPT (total)", "try_divide(likelihood, total) AS posterior")
     )
 
 
 def top_candidates(scored: DataFrame, thresholds: Thresholds, places: int) -> DataFrame:
-    """The likeliest candidates of each request, with their ``place`` and ``posterior`` and the request's outcome."""
+    """The likeliest candidates of each request, with their ``place`` and ``posterior`` and the request's outcome.
+
+    The ranking stands alone, so Spark cuts each request to its ``places`` in every task before the shuffle.
+    """
     order = "sort_array(transform(likelihoods, (likelihood, i) -> struct(-likelihood AS order, i AS i)))"
-    leaders = (
+    leaders = materialize(
         scored.withColumn("slice_sum", array_total("likelihoods"))
         .selectExpr("*", f"posexplode(slice({order}, 1, {places})) AS (slice_place, leader)")
         .selectExpr(*REQUEST, "slice_sum", "slice_place", "-leader.order AS likelihood", "candidates[leader.i] AS row")
         .where("likelihood > 0")
     )
-    request = Window.partitionBy(*REQUEST)
-    ranked = leaders.select(
-        *REQUEST,
-        "row.*",
-        "likelihood",
-        F.row_number().over(request.orderBy(F.desc("likelihood"), "row.row_idx")).alias("place"),
-        F.max("likelihood").over(request).alias("greatest"),
-        F.sum(F.expr("IF(slice_place = 0, slice_sum, 0)")).over(request).alias("total"),
-    )
-    return ranked.where(F.col("place") <= places).withColumns(
+    figures = F.max("likelihood").alias("greatest"), F.expr("sum(IF(slice_place = 0, slice_sum, 0)) AS total")
+    place = F.row_number().over(Window.partitionBy(*REQUEST).orderBy(F.desc("likelihood"), "row_idx"))
+    ranked = leaders.select(*REQUEST, "row.*", "likelihood").withColumn("place", place).where(F.col("place") <= places)
+    return ranked.join(leaders.groupBy(*REQUEST).agg(*figures), list(REQUEST)).withColumns(
         {
             "posterior": F.try_divide("likelihood", "total"),
             "outcome": outcome_of(F.col("greatest"), F.try_divide("greatest", "total"), thresholds),

@@ -12,7 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from docketry.functions.edits import EDIT_COUNTS, OPERATIONS, edit_counts
+from docketry.functions.edits import EDIT_COUNTS, OPERATIONS, alignment, edit_counts
 from docketry.functions.probability import array_total, log_factorial, noise_log_likelihood, times_log, total
 from docketry.operators.matching import WITHOUT_VALUE, score, slices
 from docketry.operators.relational import rows_of, small_frame
@@ -53,6 +53,19 @@ def with_edit_counts(labelled: DataFrame) -> DataFrame:
     return aligned.selectExpr("* EXCEPT (edits)", "edits.*", "length(field_name) AS length")
 
 
+def character_confusions(labelled: DataFrame) -> DataFrame:
+    """How often each true character is read as each character, or lost, and each character is added.
+
+    Every true character takes part in exactly one step, so its steps add up to its occurrences.
+    """
+    pairs = labelled.where(IS_PAIR).groupBy("field_name", "actual_field_name").count()
+    steps = pairs.select("count", F.inline(alignment("field_name", "actual_field_name")))
+    tallies = materialize(steps.groupBy("true_char", "observed_char").agg(F.sum("count").alias("n_times")))
+    occurrences = tallies.where("true_char != ''").selectExpr("explode(array(true_char, '')) AS true_char", "n_times")
+    totals = occurrences.groupBy("true_char").agg(F.sum("n_times").alias("n_true"))
+    return tallies.join(totals, "true_char").withColumn("rate", F.expr("n_times / n_true"))
+
+
 def pair_totals() -> list[Column]:
     """Aggregates of pairs that a fit needs: ``n_pairs``, ``n_chars`` and the three summed edit counts."""
     sums = {"n_pairs": "n", "n_chars": "n * length", **{count: f"n * {count}" for count in EDIT_COUNTS}}

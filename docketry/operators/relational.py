@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from itertools import accumulate
 from typing import Any
 
 import pyarrow as pa
@@ -10,6 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from docketry.storage import materialize
+
+# Spark's increasing ids count a partition's rows in this many bits, below the partition's number.
+_ROW_NUMBER_BITS = 33
+
 # A key with fewer rows than this is never worth splitting.
 MIN_HOT_ROWS = 500
 
@@ -36,6 +42,16 @@ def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFra
     return rows.groupBy(*key).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("kept")).select(*key, "kept.*")
 
 
+def numbered(rows: DataFrame, name: str, *order: str) -> DataFrame:
+    """Number all rows from 0 in this order, on all tasks. Only the size of each sorted partition is collected."""
+    placed = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    partition = F.shiftright(name, _ROW_NUMBER_BITS)
+    sizes = dict(placed.groupBy(partition).count().collect())
+    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
+    start = F.expr(f"array({', '.join(f'{start}L' for start in starts)})")[partition.cast("int")]
+    return placed.withColumn(name, start + F.col(name) % (1 << _ROW_NUMBER_BITS))
+
+
 def computed_once(value: Column) -> Column:
     """A costly value for ``withColumn``. Catalyst would otherwise copy it into every later filter on that column."""
     return F.explode(F.array(value))

@@ -11,6 +11,7 @@ from docketry.functions.instants import MICROS_PER_SECOND, period_number
 from docketry.functions.json_values import json_text
 from docketry.functions.replies import (
     REPLY_COLUMNS,
+    STILL_WAITING,
     TIMEOUT_ERROR,
     reply_columns,
     reply_object,
@@ -18,11 +19,15 @@ from docketry.functions.replies import (
     weight_check_columns,
 )
 from docketry.operators.json_objects import with_members
-from docketry.operators.relational import hot_keys, narrowed, salted_join
+from docketry.operators.relational import narrowed, salted_join
 from docketry.settings import WEIGHT_EXTRACTOR
+from docketry.storage import materialize
 
 _SENDING = ("topic", "sent_ts")
 
+# A log is read in at most this many stretches of time.
+_MOST_STRETCHES = 48
+
 _LATENCY_PERIOD = 60 * MICROS_PER_SECOND
 _LATENCY_QUANTILES = {"p50_seconds": 0.5, "p95_seconds": 0.95, "p99_seconds": 0.99}
 
@@ -37,12 +42,29 @@ def outside_calls(calls: DataFrame) -> DataFrame:
     return calls.where((F.col("extractor") != WEIGHT_EXTRACTOR) & (F.col("topic") != ""))
 
 
-def call_columns() -> dict[str, Column]:
-    """The id and the topic of the call that a task's matched field makes. No two fields share a topic."""
-    return {
+def _needs_call() -> Column:
+    """Whether a resolved field was matched, and names an extractor that did not answer inside the job."""
+    return F.expr(f"error_type <=> '{TIMEOUT_ERROR}' AND extractor IS NOT NULL")
+
+
+def calls_of(resolved: DataFrame) -> DataFrame:
+    """The fields that need an outside extractor, each as a call that is sent at its task's time."""
+    call = {
         "call_id": F.xxhash64("task_id", "field_pos", "value_string"),
-        "topic": F.concat_ws("_", "extractor", "doc_id", "task_id", "field_pos"),
+        "topic": F.concat_ws("_", "extractor", "doc_id"),
+        "sent_ts": F.col("enqueued_ts"),
     }
+    return resolved.where(_needs_call()).withColumns(call)
+
+
+def merge_replies(
+    resolved: DataFrame, replies: DataFrame, timeout_seconds: float, may_wait: Column | bool = False
+) -> DataFrame:
+    """The resolved fields, with the outcome of ``settle_calls`` in those that make a call. A reply is kept whole."""
+    calls = calls_of(resolved).drop(*REPLY_COLUMNS)
+    entry = {"entry_json": F.coalesce("reply_text", json_text(reply_object())), **weight_check_columns()}
+    settled = settle_calls(calls, replies, timeout_seconds, may_wait).withColumns(entry)
+    return settled.unionByName(resolved.where(~_needs_call()), allowMissingColumns=True)
 
 
 def well_formed(replies: DataFrame) -> DataFrame:
@@ -64,41 +86,36 @@ def _answered_periods(timeout: int) -> Column:
     return F.explode(F.array(own - 1, own)).alias("period")
 
 
-def _has_burst(calls: DataFrame, replies: DataFrame, width: int) -> bool:
-    """Whether one period of one topic would overfill a task, as when a busy sender's clock is stuck.
-
-    The timeline is then given one row per instant, which bounds a period, and the calls are joined back to it.
-    """
-    events = calls.select(*_SENDING).union(replies.select("topic", "published_ts")).toDF("topic", "ts")
-    return bool(hot_keys(events.select("topic", _period("ts", width)), "topic", "period"))
-
-
-def settle_calls(calls: DataFrame, replies: DataFrame, timeout_seconds: float) -> DataFrame:
+def settle_calls(
+    calls: DataFrame, replies: DataFrame, timeout_seconds: float, may_wait: Column | bool = False
+) -> DataFrame:
     """Give each call the last well-formed reply on its topic within the timeout, or a timeout error.
 
-    Both ends of the wait are included, one reply may serve several calls, and repeats count once.
+    Both ends of the wait are included, one reply may serve several calls, and repeats count once. An unanswered call
+    that ``may_wait`` for replies yet to arrive has the error type ``waiting`` instead. The timeline has one row per
+    instant, which bounds a period even if a busy sender's clock is stuck, and the calls are joined back to it.
     """
-    timeout, asked = _micros(timeout_seconds), calls.dropDuplicates(["call_id", "topic"])
+    reply = F.struct("message_id", "reply_text", *REPLY_COLUMNS)
     answers = (
         well_formed(replies.dropDuplicates(["message_id"]))
         .withColumns(reply_columns(F.col("members")))
-        .select("topic", "published_ts", F.lit(1).alias("n"), F.struct("message_id", *REPLY_COLUMNS).alias("reply"))
+        .groupBy("topic", "published_ts")
+        .agg(F.count("*").alias("n"), F.max_by(reply, "message_id").alias("reply"))
     )
-    if _has_burst(calls, replies, timeout):
-        per_instant = answers.groupBy("topic", "published_ts")
-        answers = per_instant.agg(F.expr("sum(n) AS n"), F.expr("max_by(reply, reply.message_id) AS reply"))
-        instants = _wait(calls.select(*_SENDING).distinct(), answers, timeout)
-        waits = salted_join(asked, instants, *_SENDING, spread_by="call_id")
-    else:
-        waits = _wait(asked, answers, timeout)
-
-    timed_out = F.col("n_replies") == 0
-    error = {"success": False, "error_type": TIMEOUT_ERROR, "error_description": timeout_description(timeout_seconds)}
+    instants = _wait(calls.select(*_SENDING).distinct(), answers, _micros(timeout_seconds))
+    waits = salted_join(calls.dropDuplicates(["call_id", "topic"]), instants, *_SENDING, spread_by="call_id")
+
+    is_unanswered, may_wait = F.col("n_replies") == 0, F.lit(may_wait)
+    error = {
+        "success": False,
+        "error_type": F.when(may_wait, STILL_WAITING).otherwise(TIMEOUT_ERROR),
+        "error_description": F.when(may_wait, "No reply yet").otherwise(timeout_description(timeout_seconds)),
+    }
     outcome = {
-        name: F.when(timed_out, error.get(name)).otherwise(F.col(f"last.{name}"))
-        for name in ("message_id", *REPLY_COLUMNS)
+        name: F.when(is_unanswered, error.get(name)).otherwise(F.col(f"last.{name}"))
+        for name in ("message_id", "reply_text", *REPLY_COLUMNS)
     }
-    return waits.withColumns({"timed_out": timed_out, **outcome}).drop("last")
+    return waits.withColumns({"timed_out": is_unanswered & ~may_wait, **outcome}).drop("last")
 
 
 def _wait(calls: DataFrame, answers: DataFrame, timeout: int) -> DataFrame:
@@ -124,28 +141,37 @@ def as_log(calls: DataFrame, replies: DataFrame) -> DataFrame:
     return messages.withColumn("micros", F.unix_micros(F.coalesce("sent_ts", "published_ts")))
 
 
+def logged_near(log: DataFrame, messages: DataFrame, reach_seconds: float) -> DataFrame:
+    """At least the logged rows on the ``topic`` of some message and within this reach of its ``micros``.
+
+    Only the stretches of time that hold messages are read, so one late message does not bring the days between along.
+    """
+    first, last = messages.selectExpr("nvl(min(micros), 0)", "nvl(max(micros), 0)").first()
+    stretch = period_number(F.col("micros") - first, (last - first) // _MOST_STRETCHES + 1)
+    stretches, reach = messages.groupBy(stretch).agg(F.min("micros"), F.max("micros")).collect(), _micros(reach_seconds)
+    is_near = " OR ".join(f"micros >= {low - reach} AND micros <= {high + reach}" for _, low, high in stretches)
+    return narrowed(log.where(is_near or "false"), messages, "topic")
+
+
 def resettle(arrivals: DataFrame, log: DataFrame, timeout_seconds: float) -> DataFrame:
-    """Settle the logged calls that newly logged messages can affect. Both frames are formed by ``as_log``.
+    """Settle the logged calls that newly logged messages can affect; the unanswered ones are left waiting.
 
-    Only the stretch of time around the arrivals is read from the log, and only their topics are shuffled.
+    Both frames are formed by ``as_log``.
     """
-    first, last = arrivals.selectExpr("nvl(min(micros), 0)", "nvl(max(micros), 0)").first()
     timeout = _micros(timeout_seconds)
-    nearby = narrowed(log.where(F.col("micros").between(first - 2 * timeout, last + 2 * timeout)), arrivals, "topic")
+    nearby = materialize(logged_near(log, arrivals, 2 * timeout_seconds))
 
     is_call = F.isnotnull("call_id")
     by_calls = arrivals.where(is_call).select("topic", _period("sent_ts", timeout))
     touched = by_calls.union(arrivals.where(~is_call).select("topic", _answered_periods(timeout))).distinct()
     logged = nearby.where(is_call).select("call_id", "extractor", *_SENDING, _period("sent_ts", timeout))
     calls = salted_join(logged, touched, "topic", "period", spread_by="call_id", how="inner").drop("period")
-    return settle_calls(calls, nearby.where(~is_call), timeout_seconds)
+    return settle_calls(calls, nearby.where(~is_call), timeout_seconds, may_wait=True)
 
 
 def reply_delays(calls: DataFrame, replies: DataFrame) -> DataFrame:
     """Each distinct call with the ``delay`` in seconds until the next reply on its topic, if any."""
     asked = calls.select("call_id", "extractor", *_SENDING).distinct()
-    if not _has_burst(calls, replies, _LATENCY_PERIOD):
-        return _with_delay(asked, replies)
     return salted_join(asked, _with_delay(calls.select(*_SENDING).distinct(), replies), *_SENDING, spread_by="call_id")
 
 

@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketry.extractors import Extractors
-from docketry.functions.json_values import as_list, as_object, as_string, json_text, with_member
+from docketry.functions.json_edits import json_value, with_member_texts
+from docketry.functions.json_values import as_list, as_object, as_string, json_text
 from docketry.functions.names import stem
 from docketry.functions.replies import (
+    DECIMAL_PLACE_CHECK,
     EXTREME_VALUE_CHECK,
     NAME_ERROR,
     failed_checks,
@@ -20,7 +22,7 @@ from docketry.operators.json_objects import with_members
 from docketry.operators.relational import computed_once, latest
 from docketry.operators.validation import RESULT
 from docketry.operators.weights import PassBand, is_finite
-from docketry.schemas import FIELD_RESULT
+from docketry.schemas import AS_OF, RESULT_FIELD, RESULT_FILES
 from docketry.settings import TOTAL_WEIGHT, Settings
 
 # The members of a result that are not fields.
@@ -35,19 +37,29 @@ _AMBIGUOUS = "Maximum a posteriori field name does not meet likelihood threshold
 
 
 def resolve(matches: DataFrame, extractors: Extractors, settings: Settings) -> DataFrame:
-    """Add each request's reply columns: its extractor's answer if it matched, else why it did not."""
+    """Add each request's reply columns and ``entry_json``: its extractor's answer if it matched, else why not."""
     thresholds = settings.thresholds
     absent = F.concat(F.lit(_ABSENT.format(thresholds.likelihood)), probability_text(F.col("likelihood")))
     ambiguous = F.concat(F.lit(_AMBIGUOUS.format(thresholds.posterior)), probability_text(F.col("posterior")))
     outcome = F.col("outcome")
     unmatched = F.when(outcome == "absent", absent).when(outcome == "ambiguous", ambiguous)
-    return extractors.reply(matches.drop("best"), settings.timeout_seconds).withColumns(
+    replied = extractors.reply(matches.drop("best"), settings.timeout_seconds).withColumns(
         {
             "error_type": F.when(outcome == "matched", F.col("error_type")).otherwise(NAME_ERROR),
             "error_description": F.coalesce(unmatched, "error_description"),
             **weight_check_columns(),
         }
     )
+    return replied.withColumn("entry_json", json_text(reply_object()))
+
+
+def as_of(time: str, number: str) -> dict[str, Column]:
+    """The columns that rank a document's stored row as of one message."""
+    return dict(zip(AS_OF, (F.col(time), F.col(number)), strict=True))
+
+
+def result_file(bucket: str) -> dict[str, Column]:
+    return {"bucket_name": F.lit(bucket), "file_name": F.concat("doc_id", F.lit(".json"))}
 
 
 def assemble(resolved: DataFrame, bucket: str) -> DataFrame:
@@ -56,20 +68,38 @@ def assemble(resolved: DataFrame, bucket: str) -> DataFrame:
     A result has as many entries as its task's ``field_map``. It takes the task's id and time as its version, so that
     it can be fed to the ticket load like any other result file.
     """
-    entry = json_text(F.create_map("field", reply_object()))
-    member = F.expr(f"IF(field = '{FIELD_LIST}', NULL, substring(entry, 2, length(entry) - 2)) AS member")
-    parts = F.sort_array(F.collect_list(F.struct("field_pos", F.struct("field", *FIELD_RESULT).alias("typed"), member)))
-    documents = resolved.withColumn("entry", entry).groupBy("doc_id", "task_id", "enqueued_ts")
+    member = F.when(F.col("field") != FIELD_LIST, F.concat(json_value(F.col("field")), F.lit(":"), "entry_json"))
+    typed = F.struct(*RESULT_FIELD)
+    parts = F.sort_array(F.collect_list(F.struct("field_pos", typed.alias("typed"), member.alias("member"))))
+    documents = resolved.groupBy("doc_id", F.col("task_id").alias("event_id"), F.col("enqueued_ts").alias("written_ts"))
     members = F.concat_ws(",", F.concat(F.lit(f'"{FIELD_LIST}":'), F.to_json("parts.typed.field")), "parts.member")
-    return documents.agg(parts.alias("parts")).select(
-        "doc_id",
-        F.col("task_id").alias("event_id"),
-        F.lit(bucket).alias("bucket_name"),
-        F.concat("doc_id", F.lit(".json")).alias("file_name"),
-        F.concat(F.lit("{"), members, F.lit("}")).alias("file_text"),
-        F.col("enqueued_ts").alias("written_ts"),
-        F.col("parts.typed").alias("fields"),
-    )
+    content = {"file_text": F.concat(F.lit("{"), members, F.lit("}")), "fields": F.col("parts.typed")}
+    assembled = documents.agg(parts.alias("parts")).withColumns(content | result_file(bucket) | as_of(*VERSION_ORDER))
+    return assembled.drop("parts")
+
+
+def next_version(previous_ts: Column | str = "written_ts") -> dict[str, Column]:
+    """The id and time of a result whose ``file_text`` was amended, so that the ticket load takes it as a newer file."""
+    written_ts = F.greatest("written_ts", F.timestamp_micros(F.unix_micros(previous_ts) + 1))
+    return {"event_id": F.xxhash64("doc_id", "file_text", written_ts), "written_ts": written_ts}
+
+
+def with_added_field(stored: DataFrame, added: DataFrame, field: str, bucket: str) -> DataFrame:
+    """The ``stored`` results, with ``is_amended`` for those that gain their resolved row of ``added``.
+
+    A document without a result gets one that is dated to the epoch, so that the result of any task replaces it.
+    """
+    typed = F.struct(*RESULT_FIELD)
+    joined = stored.join(added.select("doc_id", "entry_json", F.array(typed).alias("more")), "doc_id", "full")
+    epoch = F.timestamp_seconds(F.lit(0))
+    blank = {"file_text": F.lit("{}"), "written_ts": epoch, "as_of_ts": epoch, **result_file(bucket)}
+    joined = joined.withColumns({name: F.coalesce(name, value) for name, value in blank.items()})
+    fields, is_amended = F.coalesce(F.concat("fields", "more"), "fields", "more"), F.isnotnull("more")
+    changes = {(field,): F.col("entry_json")} | {(FIELD_LIST,): F.to_json(fields["field"])}
+    text = F.coalesce(with_member_texts(F.when(is_amended, F.col("file_text")), changes), "file_text")
+    joined = joined.withColumns({"fields": fields, "file_text": text, "is_amended": is_amended})
+    version = {name: F.when(is_amended, value).otherwise(F.col(name)) for name, value in next_version().items()}
+    return joined.withColumns(version).drop("entry_json", "more")
 
 
 def judge_result_files(events: DataFrame) -> DataFrame:
@@ -105,6 +135,18 @@ def result_fields(results: DataFrame) -> DataFrame:
     return _with_entry(results.withColumn("field", F.explode(_listed_fields())), F.expr("members[field]"))
 
 
+def read_versions(events: DataFrame) -> DataFrame:
+    """Parse each event once, into its rows of ``result_fields``, or one row without a ``field``.
+
+    Only an event that has a ``reason`` keeps its text, for the quarantine.
+    """
+    judged = judge_result_files(events).withColumn("file_text", F.expr("IF(reason IS NULL, NULL, file_text)"))
+    listed = judged.withColumn("field", F.explode_outer(F.when(F.isnull("reason"), _listed_fields())))
+    entries = _with_entry(listed, F.expr("members[field]")).withColumn("failed_checks", F.array_join("failed", ","))
+    reply = ("success", "value", "error_type", "error_description", "n_checks", "failed_checks")
+    return entries.select(*RESULT_FILES.columns, "reason", "doc_id", "field", *reply)
+
+
 def with_total_weight(results: DataFrame) -> DataFrame:
     """Add the columns of ``result_fields`` for the total weight, and the ``trusted_weight``.
 
@@ -117,17 +159,27 @@ def with_total_weight(results: DataFrame) -> DataFrame:
 
 
 def recheck_weights(results: DataFrame, band: PassBand) -> DataFrame:
-    """Repeat the extreme value check on successful total weights; ``file_text`` is the result with the new verdict."""
+    """Repeat the extreme value check on successful total weights. A result is amended if its verdict ``changed``."""
     new_check = band.admits(F.col("value").try_cast("double"))
-    checks = with_member(as_object(F.col("entry")["checks"]), EXTREME_VALUE_CHECK, F.col("new_check"))
-    updated = with_member(F.col("members"), TOTAL_WEIGHT, with_member(F.col("entry"), "checks", checks))
-    return (
+    checked = (
         with_total_weight(results)
         .where(F.col("success") & is_plain_number("value"))
         .withColumns({"old_check": F.col("checks")[EXTREME_VALUE_CHECK], "new_check": new_check})
-        .withColumns({"changed": F.expr("old_check IS DISTINCT FROM new_check"), "file_text": json_text(updated)})
+        .withColumn("changed", F.expr("old_check IS DISTINCT FROM new_check"))
     )
 
+    def typed(field: Column) -> Column:
+        reply = reply_columns(as_object(F.col("members")[field]))
+        verdict = F.when(field == TOTAL_WEIGHT, F.col("new_check")).otherwise(reply["checks"][EXTREME_VALUE_CHECK])
+        checks = {"extreme_value_check": verdict, "decimal_place_check": reply["checks"][DECIMAL_PLACE_CHECK]}
+        values = {"field": field, **reply, **checks}
+        return F.struct(*(values[name].alias(name) for name in RESULT_FIELD))
+
+    flag = {(TOTAL_WEIGHT, "checks", EXTREME_VALUE_CHECK): F.col("new_check").cast("string")}
+    text = with_member_texts(F.expr("IF(changed, file_text, NULL)"), flag)
+    fields = F.when(F.col("changed"), F.transform(_listed_fields(), typed))
+    return checked.withColumns({"file_text": text, "fields": fields}).withColumns(next_version())
+
 
 def audit_results(events: DataFrame) -> DataFrame:
     """Add a ``verdict`` on each file's form, and how many fields it lists, gets wrong, and holds without listing."""

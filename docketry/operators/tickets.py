@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketry.functions.instants import minutes_after, utc_date
-from docketry.functions.json_values import json_text, with_member
+from docketry.functions.json_edits import json_value, with_member_texts
 from docketry.functions.names import stem
 from docketry.operators.relational import latest, narrowed, salted_join
-from docketry.operators.results import IMAGE_URL, VERSION_ORDER, judge_result_files, with_total_weight
+from docketry.operators.results import IMAGE_URL, judge_result_files, with_total_weight
 from docketry.schemas import TICKETS
 from docketry.settings import Settings
 
@@ -28,7 +28,7 @@ def find_images(documents: DataFrame, images: DataFrame) -> DataFrame:
     row. A name that is listed twice is counted twice, but is still one image.
     """
     found = (
-        narrowed(_prefixes(images, documents), documents, "doc_id")
+        narrowed(possible_documents(images, documents), documents, "doc_id")
         .groupBy("doc_id")
         .agg(
             F.expr("count(*) AS n"),
@@ -50,7 +50,7 @@ def find_images(documents: DataFrame, images: DataFrame) -> DataFrame:
     )
 
 
-def _prefixes(images: DataFrame, documents: DataFrame) -> DataFrame:
+def possible_documents(images: DataFrame, documents: DataFrame) -> DataFrame:
     """Each image with the prefixes of its name that may be a ``doc_id``, which turns "starts with" into equality.
 
     Names are cut only to the lengths that ids have, and only within the stem, as ids have no dot. A 64-bit signature
@@ -88,17 +88,18 @@ def with_ticket(results: DataFrame, settings: Settings) -> DataFrame:
 
 
 def _ticket_json() -> Column:
-    """The link is appended to the file's own text. Only a result that already has a link is written anew."""
+    """The link is appended to the file's own text. Only a result that already has a link is cut into members."""
     members = F.col("members")
     unclosed = F.regexp_extract("file_text", r"(?s)(.*)\}", 1)
     link = F.substr(F.to_json(F.struct(IMAGE_URL)), F.lit(2))
     needs_rewriting = F.map_contains_key(members, IMAGE_URL) | (F.size(members) == 0)
-    rewritten = json_text(with_member(members, IMAGE_URL, F.col(IMAGE_URL)))
-    return F.when(needs_rewriting, rewritten).otherwise(F.concat_ws(", ", unclosed, link))
+    new_link = {(IMAGE_URL,): F.when(needs_rewriting, json_value(F.col(IMAGE_URL)))}
+    rewritten = with_member_texts(F.when(needs_rewriting, F.col("file_text")), new_link)
+    return F.coalesce(rewritten, F.concat_ws(", ", unclosed, link))
 
 
 def newest_tickets(tickets: DataFrame) -> DataFrame:
-    return latest(tickets.select(*TICKETS.columns), ["doc_id"], VERSION_ORDER)
+    return latest(tickets.select(*TICKETS.columns), ["doc_id"], TICKETS.newest_by)
 
 
 def daily_totals(loaded_results: DataFrame) -> DataFrame:

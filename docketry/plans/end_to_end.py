@@ -7,10 +7,11 @@ from docketry.extractors import Extractors
 from docketry.functions.names import stem
 from docketry.operators import matching, naming, ocr, results, tickets
 from docketry.operators.ocr import TASK_ORDER
-from docketry.operators.relational import latest, salted_join
+from docketry.operators.relational import latest, narrowed, salted_join
 from docketry.plans import stages
 from docketry.run import Run
 from docketry.schemas import (
+    AS_OF,
     CATALOG,
     DOCUMENT_ROWS,
     FIELD_RESULT,
@@ -22,6 +23,7 @@ from docketry.schemas import (
     TICKETS,
     UPLOAD_EVENTS,
     UPLOAD_OUTCOMES,
+    Table,
 )
 from docketry.settings import Settings
 from docketry.storage import materialize
@@ -38,44 +40,59 @@ def uploads_to_tickets(spark: SparkSession, data_dir: str, settings: Settings |
     run = Run(spark, data_dir, settings, reads=CHAIN_INPUTS)
     _, extractors = run.together(lambda: stages.seed_image_store(run), lambda: stages.load_extractors(run))
     carry_uploads(run, naming.judge_uploads(run.read_once(UPLOAD_EVENTS)), run.read(OCR_RESPONSES), extractors)
-    return conclude(run)
+    return upload_report(run)
 
 
 def carry_uploads(run: Run, uploads: DataFrame, responses: DataFrame, extractors: Extractors) -> None:
     """Take judged uploads through every stage, storing what each stage makes and quarantining what it rejects."""
     named = stages.name_uploads(run, uploads)
 
-    def read_fields() -> tuple[DataFrame, DataFrame]:
+    def read_fields() -> None:
         newest = latest(stages.ocr_tasks(run, named), ["input_name"], TASK_ORDER)
         additions = {"doc_id": stem("file_name"), "reason": F.when(F.isnull("rows"), "ocr")}
         scans = materialize(ocr.with_response_rows(newest, responses).withColumns(additions))
-        return scans, materialize(_resolve(scans.where("reason IS NULL"), extractors, run.settings))
+        fields = _resolve(scans.where("reason IS NULL"), extractors, run.settings)
+        contents = results.assemble(fields, run.settings.result_bucket).select("event_id", "file_text", "fields")
+        upload = "input_name AS file_name", "task_id AS event_id", "enqueued_ts AS event_ts", "file_name AS mapped_name"
+        outcomes = scans.selectExpr(*upload, "doc_id", "rows").join(contents, "event_id", "left")
+        run.together(lambda: run.stored(UPLOAD_OUTCOMES).upsert(outcomes), lambda: run.quarantine(TASK_REQUESTS, scans))
 
-    (scans, fields), _ = run.together(read_fields, lambda: stages.store_uploads(run, named))
+    run.together(read_fields, lambda: stages.store_uploads(run, named))
+    _settle_documents(run, named.selectExpr("mapped_name AS file_name").dropna())
 
-    def store_results_and_tickets() -> None:
-        assembled = results.assemble(fields, run.settings.result_bucket)
-        documents = materialize(latest(assembled, ["doc_id"], results.VERSION_ORDER))
-        images = tickets.find_images(documents, run.stored(CATALOG).read_versions())
+
+def _settle_documents(run: Run, new_images: DataFrame) -> None:
+    """Store the rows, result and ticket of each document whose id starts the name of a new image.
+
+    They come from the newest readable one among the current uploads of the document's names, whichever batch brought
+    that. So what is stored does not depend on batch borders, and what a document has lost is withdrawn.
+    """
+    outcomes = run.stored(UPLOAD_OUTCOMES)
+    uploads = outcomes.read_for(tickets.possible_documents(new_images, outcomes.read_versions()), "doc_id")
+    order = F.struct(F.col("event_ts").alias("as_of_ts"), F.col("event_id").alias("as_of_id"))
+    content = F.struct("event_id", F.col("event_ts").alias("written_ts"), "rows", "file_text", "fields")
+    choice = F.max(order).alias("newest"), F.max_by(content, F.when(F.isnotnull("rows"), order)).alias("chosen")
+    documents = materialize(uploads.groupBy("doc_id").agg(*choice).select("doc_id", "newest.*", "chosen.*"))
+    readable = documents.where("rows IS NOT NULL").withColumns(results.result_file(run.settings.result_bucket))
+
+    def store(table: Table, rows: DataFrame) -> None:
+        stored = run.stored(table)
+        if stored.exists():
+            lost = documents.select("doc_id", *AS_OF).join(rows, "doc_id", "left_anti")
+            withdrawn = lost.join(narrowed(stored.read_versions(), documents, "doc_id"), "doc_id", "left_semi")
+            rows = rows.unionByName(withdrawn, allowMissingColumns=True)
+        stored.upsert(rows)
+
+    def load() -> None:
+        images = tickets.find_images(readable, run.stored(CATALOG).read_versions())
+        judged = stages.judge_loads(run, readable.drop("rows", "fields"), images)
         run.together(
-            lambda: run.stored(RESULTS).upsert(documents),
-            lambda: stages.load_results(run, documents.select(*RESULT_FILES.columns), images),
+            lambda: store(TICKETS, judged.where("reason IS NULL")),
+            lambda: run.quarantine(RESULT_FILES, judged, may_recur=True),
         )
 
-    first_fields = fields.where("field_pos = 0").select("task_id", *FIELD_RESULT)
-    outcomes = scans.join(first_fields, "task_id", "left").selectExpr(
-        "input_name AS file_name",
-        "task_id AS event_id",
-        "enqueued_ts AS event_ts",
-        "file_name AS mapped_name",
-        *FIELD_RESULT,
-    )
-    run.together(
-        store_results_and_tickets,
-        lambda: run.stored(DOCUMENT_ROWS).upsert(latest(scans.where("reason IS NULL"), ["doc_id"], TASK_ORDER)),
-        lambda: run.stored(UPLOAD_OUTCOMES).upsert(outcomes),
-        lambda: run.quarantine(TASK_REQUESTS, scans),
-    )
+    scans = readable.withColumnRenamed("event_id", "task_id")
+    run.together(load, lambda: store(RESULTS, readable), lambda: store(DOCUMENT_ROWS, scans))
 
 
 def _resolve(scans: DataFrame, extractors: Extractors, settings: Settings) -> DataFrame:
@@ -86,31 +103,14 @@ def _resolve(scans: DataFrame, extractors: Extractors, settings: Settings) -> Da
     return results.resolve(matching.decide(scored, request, settings.thresholds), extractors, settings)
 
 
-def conclude(run: Run) -> DataFrame:
-    """Report on every file name, and withdraw the tickets of documents that no longer count as loaded.
-
-    That happens when a later batch or run replaces an image by one without OCR, or adds a second image to a document.
-    """
-    report, stored = _upload_report(run), run.stored(TICKETS)
-    if len(stored.folders()) > 1:
-        report = materialize(report)
-        documents = report.groupBy(stem("mapped_name").alias("doc_id"))
-        unloaded = documents.agg(F.expr("bool_and(status != 'loaded') AS is_unloaded")).where("is_unloaded")
-        if not stored.read().join(unloaded, "doc_id").isEmpty():
-            stored.replace(stored.read().join(unloaded, "doc_id", "left_anti"))
-    return report
-
-
-def _upload_report(run: Run) -> DataFrame:
-    """The stored outcome of each file name, with its status judged by the catalogue as it is now."""
-    table = run.stored(UPLOAD_OUTCOMES)
-    documents = table.read_versions().select(stem("mapped_name").alias("doc_id"))
-    images = tickets.find_images(documents, run.stored(CATALOG).read_versions())
-    outcomes = table.read().withColumn("doc_id", stem("mapped_name"))
-    return salted_join(outcomes, images, "doc_id", spread_by="file_name").selectExpr(
+def upload_report(run: Run) -> DataFrame:
+    """The stored outcome of each file name. A readable upload lacks a ticket only if its image is ambiguous."""
+    loaded = run.stored(TICKETS).read().selectExpr("doc_id", "true AS is_loaded")
+    outcomes = run.stored(UPLOAD_OUTCOMES).read().selectExpr("file_name", "event_id", "mapped_name", "doc_id", "fields")
+    return salted_join(outcomes, loaded, "doc_id", spread_by="file_name").selectExpr(
         "file_name",
         "event_id",
         "mapped_name",
-        "CASE WHEN success IS NULL THEN 'no ocr' WHEN error IS NULL THEN 'loaded' ELSE 'ambiguous image' END AS status",
-        *FIELD_RESULT,
+        "CASE WHEN fields IS NULL THEN 'no ocr' WHEN is_loaded THEN 'loaded' ELSE 'ambiguous image' END AS status",
+        *(f"fields[0].{name} AS {name}" for name in FIELD_RESULT),
     )

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketry.functions.replies import REPLY_COLUMNS, TIMEOUT_ERROR, weight_check_columns
 from docketry.operators import kv_csv, matching, replies, results
 from docketry.operators.matching import REQUEST
 from docketry.operators.relational import salted_join, spread
@@ -11,12 +10,12 @@ from docketry.plans import stages
 from docketry.plans.field_matching import current_requests
 from docketry.run import Run
 from docketry.schemas import (
+    AS_OF,
     CSV_RECORDS,
-    EXTRACTOR_REPLIES,
     FIELD_RESULT,
-    FIELD_RESULTS,
     KV_FILES,
     KV_RECORD,
+    MATCH_REPLIES,
     OCR_FIELDS,
     OUTSIDE_CALLS,
     REFERENCE_WEIGHTS,
@@ -50,10 +49,8 @@ def _extract(run: Run) -> DataFrame:
 
 
 def _store(run: Run, fields: DataFrame) -> None:
-    run.together(
-        lambda: run.stored(RESULTS).upsert(results.assemble(fields, run.settings.result_bucket)),
-        lambda: run.quarantine(TASK_REQUESTS, matching.judge_tasks(run.read(TASK_REQUESTS), "match")),
-    )
+    tasks = matching.judge_tasks(run.read(TASK_REQUESTS), "match")
+    run.together(lambda: stages.store_changed_results(run, fields), lambda: run.quarantine(TASK_REQUESTS, tasks))
 
 
 def write_result_json(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
@@ -105,54 +102,49 @@ def extract_fields_from_csv(spark: SparkSession, data_dir: str, settings: Settin
     )
     requests = matching.explode_requests(winners.join(files, "file_name", "left_semi").drop("file_name"))
     fields = materialize(stages.extract_fields(run, requests, kv_csv.good_rows(records), extractors, list(KV_RECORD)))
-    run.together(
-        lambda: run.stored(RESULTS).upsert(results.assemble(fields, run.settings.result_bucket)),
-        lambda: run.quarantine(CSV_RECORDS, records),
-    )
+    run.together(lambda: stages.store_changed_results(run, fields), lambda: run.quarantine(CSV_RECORDS, records))
     return fields.select(*_REPORT)
 
 
 def call_outside_extractors(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Extract documents whose fields also need outside extractors: queue a call for each, and merge the replies.
 
-    A call is stored in ``extractor_calls`` once, with the time at which it was first queued. Its field stands as timed
-    out until a later run finds a timely reply. Returns each call with its outcome so far.
+    A call is stored in ``extractor_calls`` once. It counts as sent at its task's time, and is answered on the topic
+    ``<extractor>_<doc_id>`` in ``match_replies``. Returns each call with its outcome.
     """
-    run = Run(spark, data_dir, settings, reads=[*EXTRACTION_INPUTS, EXTRACTOR_REPLIES])
+    run = Run(spark, data_dir, settings, reads=[*EXTRACTION_INPUTS, MATCH_REPLIES])
     fields = _extract(run)
-    is_outside = F.expr(f"(error_type = '{TIMEOUT_ERROR}' AND extractor != '' AND value_string != '') IS TRUE")
-    calls = fields.where(is_outside).drop(*REPLY_COLUMNS).withColumns(replies.call_columns())
-
-    queue = run.stored(OUTSIDE_CALLS)
-    queue.insert(calls.withColumn("sent_ts", F.current_timestamp()))
-    sent = calls.join(queue.read().select(*OUTSIDE_CALLS.key, "sent_ts"), list(OUTSIDE_CALLS.key))
-    settled = materialize(replies.settle_calls(sent, run.read(EXTRACTOR_REPLIES), run.settings.timeout_seconds))
-
-    merged = fields.where(~is_outside).union(settled.withColumns(weight_check_columns()).select(*fields.columns))
+    merged, _ = run.together(
+        lambda: materialize(replies.merge_replies(fields, run.read(MATCH_REPLIES), run.settings.timeout_seconds)),
+        lambda: run.stored(OUTSIDE_CALLS).insert(replies.calls_of(fields)),
+    )
     _store(run, merged)
-    return settled.select(*REQUEST, "extractor", "topic", "value_string", "timed_out", "success", "error_type", "value")
+    outcome = ("timed_out", "success", "error_type", "value")
+    return merged.where("topic IS NOT NULL").select(*REQUEST, "extractor", "topic", "value_string", *outcome)
 
 
 def backfill_new_field(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
-    """Extract ``backfill_field`` from every scanned document and merge it into the stored results by field.
+    """Extract ``backfill_field`` from every scanned document whose stored result lacks it, and add it to that result.
 
-    Requested fields that are not stored yet are extracted in the same pass over the rows. Stored rows never change,
-    so a second backfill adds nothing. Returns all rows, with ``is_added`` for those that this backfill added.
+    Tasks that have no result yet are extracted in the same pass over the rows. Stored fields never change, so a second
+    backfill adds nothing. Returns every field of every result, with ``is_added`` for those that this backfill added.
     """
     run = Run(spark, data_dir, settings, reads=EXTRACTION_INPUTS)
-    rows, table = run.read(OCR_FIELDS), run.stored(FIELD_RESULTS)
-    stored = table.read()
-
-    requested = current_requests(run).selectExpr(*REQUEST, "extractor", "false AS is_added")
-    new_field = {"field": run.settings.backfill_field, "extractor": run.settings.backfill_extractor, "is_added": True}
-    further = rows.select("doc_id").distinct().withColumns({name: F.lit(value) for name, value in new_field.items()})
-    task_first = F.min(F.struct("is_added", "extractor")).alias("ask")
-    requests = requested.unionByName(further).groupBy(*REQUEST).agg(task_first).select(*REQUEST, "ask.*")
-    if table.exists():
-        requests = requests.join(stored, list(REQUEST), "left_anti")
-
-    requests, extractors = run.together(lambda: materialize(requests), lambda: stages.load_extractors(run))
-    report = (*REQUEST, "is_added", *FIELD_RESULT)
-    extracted = materialize(stages.extract_fields(run, requests, rows, extractors).select(*report))
-    table.append(extracted)
-    return extracted.unionByName(stored.withColumn("is_added", F.lit(False)))
+    field, bucket = run.settings.backfill_field, run.settings.result_bucket
+    rows, table = run.read(OCR_FIELDS), run.stored(RESULTS)
+
+    tasks = current_requests(run).drop("file_name").join(table.read().select("doc_id", *AS_OF), "doc_id", "left")
+    due = materialize(tasks.where("as_of_ts IS NULL OR (enqueued_ts, task_id) > (as_of_ts, as_of_id)").drop(*AS_OF))
+    kept = table.read().join(due, "doc_id", "left_anti")
+    present = due.select(*REQUEST).union(kept.select("doc_id", F.explode("fields.field")))
+    further = rows.select("doc_id").distinct().join(present.where(F.col("field") == field), "doc_id", "left_anti")
+    further = further.withColumns({"field": F.lit(field), "extractor": F.lit(run.settings.backfill_extractor)})
+    requests = due.unionByName(further, allowMissingColumns=True)
+    extracted = materialize(stages.extract_fields(run, requests, rows, stages.load_extractors(run)))
+
+    fresh = results.assemble(extracted.where("task_id IS NOT NULL"), bucket).withColumn("is_fresh", F.lit(True))
+    before = fresh.unionByName(kept.withColumn("is_fresh", F.lit(False)))
+    merged = materialize(results.with_added_field(before, extracted.where("task_id IS NULL"), field, bucket))
+    table.upsert(merged.where("is_fresh OR is_amended"))
+    is_added = (F.col("is_amended") & (F.col("field") == field)).alias("is_added")
+    return merged.select("doc_id", "is_amended", F.inline("fields")).select(*REQUEST, is_added, *FIELD_RESULT)

@@ -38,6 +38,12 @@ def edit_operations(spark: SparkSession, data_dir: str, settings: Settings | Non
     return noise.with_edit_counts(pairs).selectExpr(*texts, "n_ins + n_del + n_rep AS distance", *EDIT_COUNTS)
 
 
+def character_confusions(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Learn which characters the OCR drops, adds or mistakes for others. The noise model takes them all to be alike."""
+    run = Run(spark, data_dir, settings, reads=[LABELLED_FIELDS])
+    return noise.character_confusions(run.read(LABELLED_FIELDS))
+
+
 def fit_noise_rates(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Learn the insertion, deletion and replacement rates from hand labels, and store them as a settings file."""
     run = Run(spark, data_dir, settings, reads=[LABELLED_FIELDS])

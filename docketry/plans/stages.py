@@ -22,6 +22,7 @@ from docketry.schemas import (
     REFERENCE_WEIGHTS,
     REPLIES,
     RESULT_FILES,
+    RESULTS,
     TICKETS,
     UPLOAD_EVENTS,
 )
@@ -130,13 +131,32 @@ def extract_fields(
     return results.resolve(matches, extractors, run.settings)
 
 
+def store_changed_results(run: Run, resolved: DataFrame) -> None:
+    """Upsert the results of resolved fields. One that replaces a stored result is a newer file to the ticket load."""
+    table, assembled = run.stored(RESULTS), results.assemble(resolved, run.settings.result_bucket)
+    if table.exists():
+        stored = table.read_for(resolved, "doc_id").select("doc_id", F.struct("*").alias("old"))
+        order = "(as_of_ts, as_of_id) {} (old.as_of_ts, old.as_of_id)"
+        is_due = f"old IS NULL OR {order.format('>')} OR {order.format('=')} AND file_text != old.file_text"
+        looks_older = F.expr("(written_ts, event_id) <= (old.written_ts, old.event_id)")
+        newer = results.next_version("old.written_ts")
+        version = {name: F.when(looks_older, value).otherwise(F.col(name)) for name, value in newer.items()}
+        assembled = assembled.join(stored, "doc_id", "left").where(is_due).withColumns(version)
+    table.upsert(assembled)
+
+
+def judge_loads(run: Run, events: DataFrame, found_images: DataFrame) -> DataFrame:
+    """Result file events with their ticket or, if they are rejected, their ``reason`` and their text."""
+    judged = tickets.with_ticket(tickets.judge_loads(events, found_images), run.settings)
+    return materialize(judged.withColumn("file_text", F.expr("IF(reason IS NULL, NULL, file_text)")))
+
+
 def load_results(run: Run, events: DataFrame, found_images: DataFrame) -> DataFrame:
     """Upsert a ticket for each document with a loadable result file, and quarantine the other events.
 
     Returns the events, with a ``reason`` for the rejected ones.
     """
-    judged = tickets.with_ticket(tickets.judge_loads(events, found_images), run.settings)
-    judged = materialize(judged.withColumn("file_text", F.expr("IF(reason IS NULL, NULL, file_text)")))
+    judged = judge_loads(run, events, found_images).withColumns(results.as_of(*results.VERSION_ORDER))
     run.together(
         lambda: run.quarantine(RESULT_FILES, judged),
         lambda: run.stored(TICKETS).upsert(tickets.newest_tickets(judged.where("reason IS NULL"))),

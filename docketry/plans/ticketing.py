@@ -6,17 +6,18 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docketry.functions.json_edits import put_member
 from docketry.functions.names import stem
-from docketry.operators import results, tickets
-from docketry.operators.relational import latest
+from docketry.operators import history, results, tickets
+from docketry.operators.relational import latest, spread
 from docketry.operators.results import IMAGE_URL, VERSION_ORDER
 from docketry.operators.validation import status_code
 from docketry.plans import stages
 from docketry.run import Run
-from docketry.schemas import DELIVERIES, IMAGE_OBJECTS, NAME_MAPPINGS, RESULT_FILES, TICKETS
+from docketry.schemas import AS_OF, DELIVERIES, IMAGE_OBJECTS, NAME_MAPPINGS, RESULT_FILES, TICKETS
 from docketry.settings import Settings, require
 from docketry.sinks.services import Post, http_post, post_rows, signed_link
-from docketry.storage import SharedPath
+from docketry.storage import SharedPath, materialize
 
 LOAD_INPUTS = (RESULT_FILES, IMAGE_OBJECTS)
 
@@ -27,7 +28,7 @@ def load_tickets(spark: SparkSession, data_dir: str, settings: Settings | None =
     Returns the ticket table. Results that cannot be read, or have no image or several, are quarantined.
     """
     run = Run(spark, data_dir, settings, reads=LOAD_INPUTS)
-    return _loaded_tickets(run).drop("written_ts")
+    return _loaded_tickets(run).drop("written_ts", *AS_OF)
 
 
 def _loaded_tickets(run: Run) -> DataFrame:
@@ -52,7 +53,7 @@ def deliver_tickets(
 
     def body_of(ticket: dict) -> str:
         link = signed_link(ticket[IMAGE_URL], int(time.time()) + lifetime, key)
-        return json.dumps({**json.loads(ticket["ticket_json"]), IMAGE_URL: link})
+        return put_member(ticket["ticket_json"], (IMAGE_URL,), json.dumps(link))
 
     deliveries = run.stored(DELIVERIES)
     request_key = F.sha2(F.concat_ws("\n", "event_id", "ticket_json"), 256).alias("request_key")
@@ -75,25 +76,26 @@ def _found_images(run: Run) -> DataFrame:
 
 def read_result_json(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Read every version of the JSON results into one row per field, and quarantine the unreadable ones."""
+    fields = _readable_versions(Run(spark, data_dir, settings, reads=[RESULT_FILES]))
+    current = latest(fields.select("doc_id", *VERSION_ORDER), ["doc_id"], VERSION_ORDER)
+    marked = fields.where("field IS NOT NULL").join(current.selectExpr("event_id", "true AS mark"), "event_id", "left")
+    reply = ("success", "value", "error_type", "error_description", "n_checks", "failed_checks")
+    return marked.selectExpr("event_id", "field", "doc_id", "mark IS NOT NULL AS is_current", *reply)
+
+
+def result_field_history(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Store what overwriting a result loses: every state that each field has had, and from when to when it held.
+
+    A state is the field's success, value, error type and failed checks. One that still holds has no ``valid_to``.
+    """
     run = Run(spark, data_dir, settings, reads=[RESULT_FILES])
-    events = run.read(RESULT_FILES)
-    run.quarantine(RESULT_FILES, results.judge_result_files(events))
-
-    versions = results.readable_results(events).select("doc_id", *VERSION_ORDER)
-    current = latest(versions, ["doc_id"], VERSION_ORDER).selectExpr("event_id", "true AS is_current")
-    readable = results.readable_results(run.read_once(RESULT_FILES).join(current, "event_id", "left"))
-    return results.result_fields(readable).selectExpr(
-        "event_id",
-        "field",
-        "doc_id",
-        "is_current IS NOT NULL AS is_current",
-        "success",
-        "value",
-        "error_type",
-        "error_description",
-        "n_checks",
-        "array_join(failed, ',') AS failed_checks",
-    )
+    return run.store_report("field_history", history.field_history(_readable_versions(run)))
+
+
+def _readable_versions(run: Run) -> DataFrame:
+    fields = materialize(results.read_versions(spread(run.read_once(RESULT_FILES), "event_id")))
+    run.quarantine(RESULT_FILES, fields)
+    return fields.where("reason IS NULL")
 
 
 def review_queue(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:

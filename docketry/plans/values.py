@@ -11,7 +11,7 @@ from docketry.operators.validation import CALL
 from docketry.plans import stages
 from docketry.plugins import delivery_date, unit_check
 from docketry.run import Run
-from docketry.schemas import CALL_OUTCOMES, EXTRACTOR_CALLS, EXTRACTOR_REPLIES, OCR_FIELDS, REFERENCE_WEIGHTS
+from docketry.schemas import CALL_OUTCOME, EXTRACTOR_CALLS, EXTRACTOR_REPLIES, OCR_FIELDS, REFERENCE_WEIGHTS
 from docketry.settings import WEIGHT_EXTRACTOR, Settings
 from docketry.storage import materialize
 
@@ -91,7 +91,7 @@ def reply_timeout(spark: SparkSession, data_dir: str, settings: Settings | None
     run = Run(spark, data_dir, settings, reads=REPLY_INPUTS)
     calls = replies.outside_calls(run.read(EXTRACTOR_CALLS))
     settled = replies.settle_calls(calls, run.read(EXTRACTOR_REPLIES), run.settings.timeout_seconds)
-    return settled.select(*CALL_OUTCOMES.columns)
+    return settled.select(*CALL_OUTCOME)
 
 
 def dispatch_extractors(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:

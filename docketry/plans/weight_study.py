@@ -1,16 +1,17 @@
 """Jobs that study the reference weights, keep them fresh, and judge weights by them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.functions.probability import from_log
 from docketry.functions.text import number_value
 from docketry.operators import mixture, results, weights
 from docketry.operators.mixture import Mixture
-from docketry.operators.relational import small_frame
+from docketry.operators.relational import latest, small_frame
+from docketry.operators.results import VERSION_ORDER
 from docketry.plans.values import WEIGHT_INPUTS, extracted_weights
 from docketry.run import Run
-from docketry.schemas import GROWN_WEIGHTS, RECHECKED_RESULTS, REFERENCE_WEIGHTS, RESULT_FILES, WEIGHT_MIXTURE
+from docketry.schemas import GROWN_WEIGHTS, REFERENCE_WEIGHTS, RESULT_FILES, RESULTS, WEIGHT_MIXTURE
 from docketry.settings import Settings
 from docketry.storage import materialize
 
@@ -74,15 +75,13 @@ def _fit_and_store(run: Run) -> DataFrame:
     return table.read()
 
 
-def _stored_mixture(run: Run) -> Mixture | None:
-    """The stored mixture, fitted first if there is none."""
-    components = run.stored(WEIGHT_MIXTURE).read().collect() or _fit_and_store(run).collect()
+def _mixture_of(components: list[Row]) -> Mixture | None:
     return Mixture.from_rows(components) if components else None
 
 
 def mixture_density_curve(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
-    """Give the density curve of the stored weight mixture, fitting it first if need be."""
-    fitted = _stored_mixture(Run(spark, data_dir, settings, reads=[REFERENCE_WEIGHTS]))
+    """Fit and store the weight mixture of today's reference weights, and give its density curve."""
+    fitted = _mixture_of(fit_weight_mixture(spark, data_dir, settings).collect())
     if fitted is None:
         return small_frame(spark, [], f"point int, x double, density double, {_PARAMETERS}")
     density = from_log(fitted.log_density(F.col("x"))).alias("density")
@@ -92,7 +91,7 @@ def mixture_density_curve(spark: SparkSession, data_dir: str, settings: Settings
 def score_weight_likelihood(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Give each extracted weight its likelihood and load class under the stored mixture, fitting it if need be."""
     run = Run(spark, data_dir, settings, reads=WEIGHT_INPUTS)
-    fitted = _stored_mixture(run)
+    fitted = _mixture_of(run.stored(WEIGHT_MIXTURE).read().collect() or _fit_and_store(run).collect())
     if fitted is None:
         scores = "log_density double, component int, membership double"
         return small_frame(spark, [], f"call_id bigint, value string, {scores}, {_PARAMETERS}")
@@ -101,13 +100,20 @@ def score_weight_likelihood(spark: SparkSession, data_dir: str, settings: Settin
 
 
 def recheck_stored_weights(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
-    """Repeat the extreme value check on current results with today's weights, and store those whose flag changes."""
+    """Repeat the extreme value check on current results with today's weights, and update the flags that change.
+
+    A document's current result is the newest among the result files and the stored ``results``. An update is stored
+    there as a new version, so a second run changes nothing and the ticket load picks it up.
+    """
     run = Run(spark, data_dir, settings, reads=[RESULT_FILES, REFERENCE_WEIGHTS])
-    band = weights.pass_band(run.read(REFERENCE_WEIGHTS))
-    rechecked = results.recheck_weights(results.current_results(run.read(RESULT_FILES)), band)
+    band, table = weights.pass_band(run.read(REFERENCE_WEIGHTS)), run.stored(RESULTS)
+    given = run.read(RESULT_FILES).withColumns({**results.as_of(*VERSION_ORDER), "is_stored": F.lit(False)})
+    versions = given.unionByName(table.read().drop("doc_id", "fields").withColumn("is_stored", F.lit(True)))
+    readable = results.judge_result_files(versions).where("reason IS NULL")
+    rechecked = results.recheck_weights(latest(readable, ["doc_id"], (*VERSION_ORDER, "is_stored")), band)
     verdicts = ("value", "old_check", "new_check", "changed")
-    rechecked = materialize(rechecked.select(*RECHECKED_RESULTS.columns, *verdicts))
-    run.stored(RECHECKED_RESULTS).upsert(rechecked.where("changed"))
+    rechecked = materialize(rechecked.select(*RESULTS.columns, *verdicts))
+    table.upsert(rechecked.where("changed"))
     return rechecked.select("doc_id", *verdicts)
 
 

@@ -10,11 +10,12 @@ from typing import Any, Self
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from docketry import sources
 from docketry.extractors import load_plugin
 from docketry.operators.relational import spread
-from docketry.schemas import INPUT_TABLES, Table, quarantine_of
+from docketry.schemas import DAMAGED_JSON, INPUT_TABLES, Table, quarantine_of
 from docketry.settings import Location, NoiseRates, Settings, SettingsError, Thresholds, require
 from docketry.sinks.tables import MicroBatch, StoredTable
 from docketry.storage import SharedPath, scratch_folder
@@ -47,6 +48,9 @@ class Run:
 
         folder = self.settings.output_dir
         self.output = SharedPath(spark, folder) if folder else scratch_folder(spark, "output")
+        for name, location in self.locations.items():
+            if (damaged := sources.damaged_records(spark, INPUT_TABLES[name], location)) is not None:
+                self.quarantine(DAMAGED_JSON, damaged.withColumn("reason", F.lit(f"Text is not JSON of {name}")))
 
     def read(self, table: Table) -> DataFrame:
         return sources.read_table(self.spark, table, self.locations[table.name])
@@ -62,10 +66,11 @@ class Run:
     def stored(self, table: Table) -> StoredTable:
         return StoredTable(self.output / table.name, table, self._batch)
 
-    def quarantine(self, table: Table, judged: DataFrame) -> None:
-        """Set aside the rows of ``table`` that were given a ``reason``."""
+    def quarantine(self, table: Table, judged: DataFrame, may_recur: bool = False) -> None:
+        """Set aside the rows of ``table`` that were given a ``reason``, and that ``may_recur`` in a later batch."""
         rejects = quarantine_of(table)
-        self.stored(rejects).insert(judged.where("reason IS NOT NULL").dropDuplicates(list(rejects.key)))
+        rejected = judged.where("reason IS NOT NULL").dropDuplicates(list(rejects.key))
+        self.stored(rejects).insert(rejected, may_recur)
 
     def store_report(self, name: str, report: DataFrame) -> DataFrame:
         """Make a frame the whole stored table ``name``, and read it back."""

@@ -9,12 +9,14 @@ class Table:
     """A table's name and columns.
 
     Rows are inserted and upserted by ``key``. In an upsert the greatest ``newest_by`` wins, then the latest write.
+    A row that is null in ``withdrawn_without`` only takes its key out of the table.
     """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
     newest_by: tuple[str, ...] = ()
+    withdrawn_without: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -99,6 +101,7 @@ EXTRACTOR_REPLIES = Table(
     columns(message_id="bigint", topic="string", reply_text="string", published_ts="timestamp"),
     key=("message_id",),
 )
+MATCH_REPLIES = replace(EXTRACTOR_REPLIES, name="match_replies")
 RESULT_FILES = Table(
     "result_files",
     columns(event_id="bigint", bucket_name="string", file_name="string", file_text="string", written_ts="timestamp"),
@@ -126,6 +129,7 @@ INPUT_TABLES = {
         OCR_FIELDS,
         EXTRACTOR_CALLS,
         EXTRACTOR_REPLIES,
+        MATCH_REPLIES,
         RESULT_FILES,
         LABELLED_FIELDS,
         REFERENCE_WEIGHTS,
@@ -145,34 +149,60 @@ CSV_RECORDS = Table(
     columns(file_name="string", record_no="int", record="string"),
     key=("file_name", "record_no", "record"),
 )
-DOCUMENT_ROWS = Table(
-    "document_rows",
-    columns(doc_id="string", task_id="bigint", enqueued_ts="timestamp", rows=_array_of(KV_RECORD)),
+DAMAGED_JSON = Table("json_records", columns(path="string", record="string"), key=("path", "record"))
+
+# The newest message that a document's row answers to. That is mostly the one it was made from, but a row may be amended
+# later, or come back when a newer upload leaves its successor unreadable.
+AS_OF = columns(as_of_ts="timestamp", as_of_id="bigint")
+
+
+def _by_document(name: str, content: str, **types: str) -> Table:
+    return Table(name, columns(doc_id="string", **types, **AS_OF), ("doc_id",), tuple(AS_OF), withdrawn_without=content)
+
+
+DOCUMENT_ROWS = _by_document("document_rows", "rows", task_id="bigint", rows=_array_of(KV_RECORD))
+_KV_FILE = columns(file_name="string", doc_id="string", updated_ts="timestamp")
+KV_ROWS = Table(OCR_FIELDS.name, columns(**_KV_FILE, rows=_array_of(KV_RECORD)), ("file_name",), ("updated_ts",))
+KV_LEDGER = replace(KV_ROWS, name="kv_ledger", columns=_KV_FILE | _counts("n_rows", "n_repeats", "n_bad"))
+OUTSIDE_CALLS = replace(
+    EXTRACTOR_CALLS, columns=columns(**EXTRACTOR_CALLS.columns, doc_id="string"), key=("topic", "call_id")
+)
+# A document's fields as its newest task left them, before any outside reply.
+EXTRACTED_FIELD = columns(
+    field_pos="int", field="string", extractor="string", value_string="string", **FIELD_RESULT, entry_json="string"
+)
+EXTRACTIONS = Table(
+    "extractions",
+    columns(doc_id="string", task_id="bigint", enqueued_ts="timestamp", fields=_array_of(EXTRACTED_FIELD)),
     key=("doc_id",),
     newest_by=("enqueued_ts", "task_id"),
 )
-KV_ROWS = replace(OCR_FIELDS, columns=columns(file_name="string", **OCR_FIELDS.columns), key=("file_name",))
-KV_LEDGER = Table(
-    "kv_ledger",
-    columns(file_name="string", doc_id="string", **_counts("n_rows", "n_repeats", "n_bad")),
-    key=("file_name",),
+# The same fields with the outside replies merged in.
+MERGED_FIELD = columns(
+    field="string",
+    topic="string",
+    message_id="bigint",
+    success="boolean",
+    error_type="string",
+    value="string",
+    entry_json="string",
 )
-OUTSIDE_CALLS = replace(EXTRACTOR_CALLS, key=("topic", "call_id"))
+MERGED_FIELDS = replace(
+    EXTRACTIONS, name="merged_fields", columns={**EXTRACTIONS.columns, "fields": _array_of(MERGED_FIELD)}
+)
+REPLY_LOG = Table("reply_log", columns(**MATCH_REPLIES.columns, micros="bigint"))
 # Each row is a call or a reply. Its time is repeated as a number, by which Parquet can skip whole files.
 TOPIC_LOG = Table("topic_log", {**EXTRACTOR_CALLS.columns, **EXTRACTOR_REPLIES.columns, "micros": "bigint"})
-CALL_OUTCOMES = Table(
-    "call_outcomes",
-    columns(
-        call_id="bigint",
-        timed_out="boolean",
-        n_replies="bigint",
-        message_id="bigint",
-        success="boolean",
-        error_type="string",
-        value="string",
-    ),
-    key=("call_id",),
+CALL_OUTCOME = columns(
+    call_id="bigint",
+    timed_out="boolean",
+    n_replies="bigint",
+    message_id="bigint",
+    success="boolean",
+    error_type="string",
+    value="string",
 )
+CALL_OUTCOMES = Table("call_outcomes", columns(**CALL_OUTCOME, sent_ts="timestamp"), key=("call_id",))
 LATEST_REPLIES = Table(
     "latest_replies",
     columns(topic="string", n_replies="bigint", message_id="bigint", published_ts="timestamp", reply_text="string"),
@@ -181,29 +211,23 @@ LATEST_REPLIES = Table(
 REPLIES = Table(
     "replies", columns(call_id="bigint", topic="string", **FIELD_RESULT, reply_json="string"), key=("call_id",)
 )
-RESULTS = Table(
-    "results",
-    columns(doc_id="string", **RESULT_FILES.columns, fields=_array_of(columns(field="string", **FIELD_RESULT))),
-    key=("doc_id",),
-    newest_by=("written_ts", "event_id"),
-)
-RECHECKED_RESULTS = replace(RESULTS, name="rechecked_results", columns=columns(doc_id="string", **RESULT_FILES.columns))
-FIELD_RESULTS = Table(
-    "field_results", columns(doc_id="string", field="string", **FIELD_RESULT), key=("doc_id", "field")
-)
-TICKETS = Table(
+RESULT_FIELD = columns(field="string", **FIELD_RESULT)
+RESULTS = _by_document("results", "file_text", **RESULT_FILES.columns, fields=_array_of(RESULT_FIELD))
+TICKETS = _by_document(
     "tickets",
-    columns(
-        doc_id="string",
-        event_id="bigint",
-        written_ts="timestamp",
-        image_name="string",
-        image_url="string",
-        expires_ts="timestamp",
-        ticket_json="string",
-    ),
-    key=("doc_id",),
-    newest_by=("written_ts", "event_id"),
+    "ticket_json",
+    event_id="bigint",
+    written_ts="timestamp",
+    image_name="string",
+    image_url="string",
+    expires_ts="timestamp",
+    ticket_json="string",
+)
+WATCHED_FILES = replace(RESULT_FILES, columns=columns(**RESULT_FILES.columns, round_no="int", size_bytes="bigint"))
+FOLDER_LEDGER = Table(
+    "folder_ledger",
+    columns(file_name="string", round_no="int", file_text="string", size_bytes="bigint", image_name="string"),
+    key=("file_name", "round_no"),
 )
 TICKET_VERSIONS = Table("ticket_versions", columns(event_id="bigint", doc_id="string"), key=("event_id",))
 DELIVERIES = Table(
@@ -211,7 +235,16 @@ DELIVERIES = Table(
 )
 UPLOAD_OUTCOMES = Table(
     "upload_outcomes",
-    columns(file_name="string", event_id="bigint", event_ts="timestamp", mapped_name="string", **FIELD_RESULT),
+    columns(
+        file_name="string",
+        event_id="bigint",
+        event_ts="timestamp",
+        mapped_name="string",
+        doc_id="string",
+        rows=DOCUMENT_ROWS.columns["rows"],
+        file_text="string",
+        fields=RESULTS.columns["fields"],
+    ),
     key=("file_name",),
     newest_by=("event_ts", "event_id"),
 )
@@ -237,8 +270,8 @@ HOURLY_FAILURES = Table(
 # The tables that gain a folder with every run or batch.
 GROWING_TABLES = (
     *(MAPPING, CATALOG, OCR_TASKS, OCR_RESPONSES, DOCUMENT_ROWS, KV_ROWS, KV_LEDGER, MATCH_TASKS),
-    *(OUTSIDE_CALLS, REPLIES, TOPIC_LOG, CALL_OUTCOMES, LATEST_REPLIES),
-    *(RESULTS, FIELD_RESULTS, RECHECKED_RESULTS, TICKETS, TICKET_VERSIONS, DELIVERIES),
-    *(UPLOAD_OUTCOMES, HOURLY_FAILURES),
-    *map(quarantine_of, (UPLOAD_EVENTS, TASK_REQUESTS, CSV_RECORDS, EXTRACTOR_CALLS, EXTRACTOR_REPLIES, RESULT_FILES)),
+    *(OUTSIDE_CALLS, EXTRACTIONS, MERGED_FIELDS, REPLY_LOG, REPLIES, TOPIC_LOG, CALL_OUTCOMES, LATEST_REPLIES),
+    *(RESULTS, TICKETS, TICKET_VERSIONS, FOLDER_LEDGER, DELIVERIES, UPLOAD_OUTCOMES, HOURLY_FAILURES),
+    *map(quarantine_of, (UPLOAD_EVENTS, TASK_REQUESTS, EXTRACTOR_CALLS, EXTRACTOR_REPLIES, RESULT_FILES)),
+    *map(quarantine_of, (CSV_RECORDS, DAMAGED_JSON)),
 )

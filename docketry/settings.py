@@ -109,6 +109,8 @@ class Settings:
     backlog_batches: int = 3
     files_per_batch: int = 1000
     poll_seconds: int | None = None
+    late_hours: int = 48
+    watch_folder: str | None = None
 
     ocr_url: str | None = None
     ticket_service_url: str | None = None
@@ -117,9 +119,9 @@ class Settings:
     def __post_init__(self):
         for name in ("image_bucket", "csv_bucket", "result_bucket", "backfill_field", "backfill_extractor"):
             require(_is_text(getattr(self, name)), f"{name} must be a non-empty text")
-        for name in ("output_dir", "ocr_url", "ticket_service_url", "signing_key_file"):
+        for name in ("output_dir", "watch_folder", "ocr_url", "ticket_service_url", "signing_key_file"):
             require(getattr(self, name) is None or _is_text(getattr(self, name)), f"{name} must be a non-empty text")
-        for name in ("link_minutes", "backlog_batches", "files_per_batch"):
+        for name in ("link_minutes", "backlog_batches", "files_per_batch", "late_hours"):
             require(type(getattr(self, name)) is int and getattr(self, name) > 0, f"{name} must be a positive integer")
         require(
             self.poll_seconds is None or (type(self.poll_seconds) is int and self.poll_seconds > 0),

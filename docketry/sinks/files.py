@@ -14,9 +14,16 @@ from pyspark.sql import Column, DataFrame
 
 from docketry.storage import SharedPath
 
-# Characters that would leave the folder or upset a file system, and first characters that hide a file from Spark.
-_UNSAFE = re.compile(r"^[._]|[\x00-\x1f%/:\\]")
+DRAFT_NAME = re.compile(r"\.draft-[0-9a-f]{32}")
+
+# Ends each folder that holds only the start of an overlong name. No escaped name has it otherwise.
+NAME_BREAK = "%/"
+
+# What would leave the folder, upset a file system or look like a draft.
+_UNSAFE = re.compile(r"^\.(?=\.?\Z|draft-)|[\x00-\x1f%/:\\]")
 _LONGEST_NAME_BYTES = 255
+_LONGEST_PATH_BYTES = 3500
+_CHARACTERS_PER_FOLDER = 60
 _UPLOADS_PER_TASK = 16
 
 
@@ -31,11 +38,21 @@ def write_named_files(files: DataFrame, name: Column, text: Column, folder: Shar
 
 
 def safe_file_name(name: str) -> str:
-    """The name with unsafe characters percent-encoded. An overlong name becomes its digest and its last letters."""
-    escaped = _UNSAFE.sub(lambda found: f"%{ord(found[0]):02X}", name)
-    if len(escaped.encode()) <= _LONGEST_NAME_BYTES:
+    """The name with unsafe characters percent-encoded, and cut into nested folders if it is too long for one file.
+
+    Only a name too long for any path cannot be read back: it becomes its digest and its last letters.
+    """
+    if len((escaped := _escaped(name)).encode()) <= _LONGEST_NAME_BYTES:
         return escaped
-    return hashlib.sha256(name.encode()).hexdigest() + escaped[-16:]
+    starts = range(0, len(name), _CHARACTERS_PER_FOLDER)
+    nested = NAME_BREAK.join(_escaped(name[start : start + _CHARACTERS_PER_FOLDER]) for start in starts)
+    if len(nested.encode()) <= _LONGEST_PATH_BYTES:
+        return nested
+    return hashlib.sha256(name.encode()).hexdigest() + _escaped(name[-16:])
+
+
+def _escaped(name: str) -> str:
+    return _UNSAFE.sub(lambda found: f"%{ord(found[0]):02X}", name)
 
 
 def open_folder(location: str) -> tuple[fs.FileSystem, str]:
@@ -51,6 +68,8 @@ def _write_batches(location: str, batches: Iterator[pa.RecordBatch]) -> Iterator
 
     def write(name: str, text: str) -> None:
         target = f"{folder}/{safe_file_name(name)}"
+        if needs_draft and (parent := target.rpartition("/")[0]) != folder:
+            file_system.create_dir(parent)
         draft = f"{folder}/.draft-{uuid.uuid4().hex}" if needs_draft else target
         with file_system.open_output_stream(draft, compression=None) as stream:
             stream.write(text.encode())

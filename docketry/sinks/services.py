@@ -44,6 +44,8 @@ def post_rows(rows: DataFrame, url: str, body_of: Callable[[dict], str], post: P
             time.sleep(pause)
             try:
                 return post(url, body_of(row), headers), None
+            except UnicodeDecodeError:
+                return None, "Answer is not UTF-8 text"
             except (OSError, HTTPException) as error:
                 reason = str(error) or type(error).__name__
                 if _is_refusal(error):

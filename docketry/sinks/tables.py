@@ -7,19 +7,22 @@ table as it was. Upserts are resolved when the table is read. One job at a time
 
 import re
 import uuid
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from docketry.operators.relational import latest, narrowed
 from docketry.schemas import Table
 from docketry.storage import SharedPath
 
-# A stream may never stop, so it compacts a table by itself once this many writes have piled up.
-MOST_STREAM_WRITES = 200
+# A stream may never stop, so it folds its last writes into one when there are this many, and likewise those folds.
+MOST_STREAM_WRITES = 100
 
-_FOLDER_NAME = re.compile(r"(?P<number>\d+)-(?P<mode>append|upsert|replace)-(?P<label>(?P<stream>\w+)-\d+-)?\w+")
+_FOLDER_NAME = re.compile(
+    r"(?P<number>\d+)-(?P<mode>append|upsert|replace)-(folds\.(?P<first>\d+)-)?(?P<label>(?P<stream>\w+)-\d+-)?\w+"
+)
+_WRITTEN_IN = "_metadata.file_path AS written_in"
 
 
 class MicroBatch(NamedTuple):
@@ -44,28 +47,38 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table as it is now. The frame is not affected by later writes."""
+        return self._standing(self._resolved(self._writes()))
+
+    def read_for(self, rows: DataFrame, column: str) -> DataFrame:
+        """The part of ``read`` whose ``column``, which must be fixed by the key, occurs in ``rows``."""
         writes = self._writes()
-        rows = self._scan(writes)
-        if all(write["mode"] != "upsert" for write in writes[1:]):
-            return rows
-        rows = rows.withColumn("written_in", F.col("_metadata.file_path"))
-        return latest(rows, self.table.key, (*self.table.newest_by, "written_in")).select(*self.table.columns)
+        near = self._resolved(writes, narrowed(self._scan(writes, _WRITTEN_IN), rows, column) if writes else None)
+        return self._standing(near).join(rows.select(column).distinct(), column, "left_semi")
 
     def read_versions(self) -> DataFrame:
         """Like ``read``, but with the rows that upserts have replaced. It needs no shuffle."""
         return self._scan(self._writes())
 
-    def append(self, rows: DataFrame, rows_per_file: int | None = None) -> None:
+    def changes_after(self, number: int | None) -> tuple[int | None, DataFrame | None]:
+        """The number of the last write, and the rows written after ``number``, or all for None. Folds bring nothing."""
+        history = self._history()
+        if number is None:
+            writes = _live(history)
+        else:
+            writes = [write for write in history if int(write["number"]) > number and not write["first"]]
+        return (int(history[-1]["number"]), self._standing(self._scan(writes))) if writes else (number, None)
+
+    def append(self, rows: DataFrame) -> None:
         """Add rows whose keys are known to be new."""
-        self._write(rows, "append", **({"maxRecordsPerFile": rows_per_file} if rows_per_file else {}))
+        self._write(rows, "append")
 
-    def insert(self, rows: DataFrame) -> None:
+    def insert(self, rows: DataFrame, may_recur: bool = False) -> None:
         """Add the rows whose keys the table lacks.
 
-        A stream passes on each key once by itself, so its rows are not compared with its own earlier writes.
+        Unless keys ``may_recur`` in a stream, its rows are not compared with its own earlier writes.
         """
-        others = [write for write in self._writes() if not self._batch or write["stream"] != self._batch.stream]
-        if others:
+        trusted = self._batch.stream if self._batch and not may_recur else ""
+        if others := [write for write in self._writes() if write["stream"] != trusted]:
             stored = narrowed(self._scan(others), rows, self.table.key[0]) if self._batch else self._scan(others)
             rows = rows.join(stored, list(self.table.key), "left_anti")
         self.append(rows)
@@ -80,29 +93,57 @@ class StoredTable:
 
     def compact(self) -> None:
         """Fold all writes into one plain Parquet folder, which is cheaper to read and open to any tool."""
-        if len(self._writes()) > 1:
-            StoredTable(self.path, self.table).replace(self.read())
+        if len(writes := self._writes()) > 1:
+            self._save(self.read(), int(writes[-1]["number"]) + 1, "replace-folds.0-")
 
-    def _write(self, rows: DataFrame, mode: str, **options: int) -> None:
-        label = ""
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        history, label = self._history(), ""
+        number = int(history[-1]["number"]) + 1 if history else 0
         if self._batch:
             label = f"{self._batch.stream}-{self._batch.number}-"
-            if any(write["label"] == label for write in self._history()):
+            if any(write["label"] == label for write in history):
                 return
-            if len(self._writes()) >= MOST_STREAM_WRITES:
-                self.compact()
-        number = max((int(write["number"]) + 1 for write in self._history()), default=0)
+            live = _live(history)
+            n_recent = len(list(takewhile(lambda write: not write["first"], reversed(live))))
+            if n_recent >= MOST_STREAM_WRITES:
+                self._fold(live[-n_recent:] if len(live) - n_recent < MOST_STREAM_WRITES else live, number)
+                number += 1
+        self._save(rows, number, f"{mode}-{label}")
+
+    def _fold(self, writes: list[re.Match], number: int) -> None:
+        mode = "upsert" if any(write["mode"] == "upsert" for write in writes) else "append"
+        self._save(self._resolved(writes), number, f"{mode}-folds.{writes[0]['number']}-")
+
+    def _save(self, rows: DataFrame, number: int, description: str) -> None:
         writer = rows.select(*self.table.columns).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.options(**options).parquet(f"{self.path}/{number:010d}-{mode}-{label}{uuid.uuid4().hex[:8]}")
+        writer.parquet(f"{self.path}/{number:010d}-{description}{uuid.uuid4().hex[:8]}")
+
+    def _resolved(self, writes: list[re.Match], versions: DataFrame | None = None) -> DataFrame:
+        rows = self._scan(writes, _WRITTEN_IN) if versions is None else versions
+        if any(write["mode"] == "upsert" for write in writes[1:]):
+            rows = latest(rows, self.table.key, (*self.table.newest_by, "written_in"))
+        return rows.select(*self.table.columns)
+
+    def _standing(self, rows: DataFrame) -> DataFrame:
+        return rows.dropna(subset=self.table.withdrawn_without) if self.table.withdrawn_without else rows
 
     def _history(self) -> list[re.Match]:
         """All complete writes, oldest first."""
         return [write for folder in self.path.folders_holding("_SUCCESS") if (write := _FOLDER_NAME.fullmatch(folder))]
 
     def _writes(self) -> list[re.Match]:
-        """The complete writes from the last replacement on."""
-        history = self._history()
-        return history[max((i for i, write in enumerate(history) if write["mode"] == "replace"), default=0) :]
+        return _live(self._history())
+
+    def _scan(self, writes: list[re.Match], *further: str) -> DataFrame:
+        folders = (f"{self.path}/{write.string}" for write in writes)
+        return self.path.spark.read.schema(self.table.ddl).parquet(*folders).selectExpr("*", *further)
+
 
-    def _scan(self, writes: list[re.Match]) -> DataFrame:
-        return self.path.spark.read.schema(self.table.ddl).parquet(*(f"{self.path}/{write.string}" for write in writes))
+def _live(history: list[re.Match]) -> list[re.Match]:
+    """The writes that no later one has replaced or folded."""
+    live = []
+    for write in history:
+        if write["mode"] == "replace" or write["first"]:
+            live = [older for older in live if int(older["number"]) < int(write["first"] or 0)]
+        live.append(write)
+    return live

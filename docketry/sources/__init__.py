@@ -6,10 +6,10 @@ the loose files that scanners and spreadsheets produce; see ``docketry.sources.f
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docketry.schemas import DOCUMENT_ROWS, GROWING_TABLES, Table
+from docketry.schemas import GROWING_TABLES, Table
 from docketry.settings import Location
 from docketry.sinks.tables import StoredTable
-from docketry.sources.files import FILE_READERS, Reader
+from docketry.sources.files import FILE_READERS, JSON_FORMATS
 from docketry.storage import SharedPath
 
 _STORED_TABLES = {table.name: table for table in GROWING_TABLES}
@@ -20,28 +20,24 @@ def formats_of(table: Table) -> list[str]:
 
 
 def read_table(spark: SparkSession, table: Table, location: Location) -> DataFrame:
+    """The rows of an input, without those of ``damaged_records``."""
+    if location.format == "parquet":
+        return spark.read.schema(table.ddl).parquet(location.path)
     if location.format == "stored":
-        return _read_stored(SharedPath(spark, location.path), table)
-    return _load(spark.read, table, location)
-
+        rows = stored_input(spark, table, location).read()
+        return (rows.selectExpr("doc_id", "inline(rows)") if "rows" in rows.columns else rows).select(*table.columns)
+    rows = FILE_READERS[table.name, location.format](spark, location.path)
+    return (rows.where("record IS NULL") if location.format in JSON_FORMATS else rows).select(*table.columns)
 
-def _read_stored(path: SharedPath, table: Table) -> DataFrame:
-    """The folder's name tells which table the other job keeps there, and so by which rule its versions are resolved."""
-    kept_as = _STORED_TABLES.get(str(path).rpartition("/")[2], table)
-    rows = StoredTable(path, kept_as).read()
-    if kept_as is DOCUMENT_ROWS:
-        rows = rows.selectExpr("doc_id", "inline(rows)")
-    return rows.select(*table.columns)
 
+def damaged_records(spark: SparkSession, table: Table, location: Location) -> DataFrame | None:
+    """The ``path`` and ``record`` of each file or line that is not the JSON it should be. None for other formats."""
+    if location.format not in JSON_FORMATS:
+        return None
+    return FILE_READERS[table.name, location.format](spark, location.path).select("path", "record").dropna()
 
-def stream_table(spark: SparkSession, table: Table, location: Location, files_per_batch: int) -> DataFrame:
-    """The rows of the files that lie in a folder or arrive there later."""
-    if location.format == "stored":
-        location = Location(f"{location.path}/*")
-    return _load(spark.readStream.option("maxFilesPerTrigger", files_per_batch), table, location)
 
-
-def _load(reader: Reader, table: Table, location: Location) -> DataFrame:
-    if location.format == "parquet":
-        return reader.schema(table.ddl).parquet(location.path)
-    return FILE_READERS[table.name, location.format](reader, location.path).select(*table.columns)
+def stored_input(spark: SparkSession, table: Table, location: Location) -> StoredTable:
+    """The folder's name tells which table the other job keeps there, and so by which rule its versions are resolved."""
+    path = SharedPath(spark, location.path)
+    return StoredTable(path, _STORED_TABLES.get(str(path).rpartition("/")[2], table))

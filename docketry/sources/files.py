@@ -1,11 +1,13 @@
-"""Readers for inputs that lie as loose files. Each takes a batch or a stream reader and a file or folder."""
+"""Readers for inputs that lie as loose files. Each takes the session and a file or folder."""
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from docketry.functions.names import stem
+from docketry.operators.relational import computed_once, numbered
 from docketry.schemas import (
     IMAGE_OBJECTS,
     KV_FILES,
@@ -17,11 +19,11 @@ from docketry.schemas import (
     UPLOAD_EVENTS,
 )
 from docketry.settings import require
-from docketry.storage import SharedPath
-
-Reader = DataFrameReader | DataStreamReader
+from docketry.sinks.files import NAME_BREAK
+from docketry.sources.folders import list_files
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+# Readers of these formats also give a row for each damaged file or line, with its ``path`` and its text as ``record``.
+JSON_FORMATS = ("json", "jsonl")
 
 # The headings of a sheet of hand labels.
 _LABEL_HEADINGS = {
@@ -34,55 +36,74 @@ _LABEL_HEADINGS = {
 }
 
 
-def image_folder(reader: Reader, path: str) -> DataFrame:
-    """A listing of images. Their bytes are read only if ``content_id``, a hash of them, is used."""
-    return _files(reader, path).withColumn("content_id", F.xxhash64("content"))
+def as_images(files: DataFrame, folder: str) -> DataFrame:
+    """Listed files named by their path within the folder, as in an object store."""
+    return files.withColumn("file_name", F.col("path"))
 
 
-def upload_folder(reader: Reader, path: str) -> DataFrame:
+def as_uploads(files: DataFrame, folder: str) -> DataFrame:
     """One upload event for each file in an inbox folder."""
-    return _as_events(image_folder(reader, path), path).withColumnRenamed("updated_ts", "event_ts")
+    return _as_events(as_images(files, folder), folder, "event_ts")
 
 
-def text_folder(reader: Reader, path: str) -> DataFrame:
-    """Whole UTF-8 files. Percent escapes in their names, as exports write them, are decoded."""
-    decoded = F.try_url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B")))
+def as_texts(files: DataFrame, folder: str) -> DataFrame:
+    """Whole UTF-8 files. Escapes in their names, as exports write them, are decoded."""
+    unbroken = F.replace("path", F.lit(NAME_BREAK), F.lit(""))
+    decoded = F.try_url_decode(F.replace(unbroken, F.lit("+"), F.lit("%2B")))
     text = F.make_valid_utf8(F.col("content").cast("string"))
-    return _files(reader, path).withColumns({"file_name": F.coalesce(decoded, "file_name"), "file_text": text})
+    return files.withColumns({"file_name": F.coalesce(decoded, "path"), "file_text": text})
 
 
-def result_folder(reader: Reader, path: str) -> DataFrame:
+def as_results(files: DataFrame, folder: str) -> DataFrame:
     """One event for each JSON result file in a folder."""
-    return _as_events(text_folder(reader, path), path).withColumnRenamed("updated_ts", "written_ts")
+    return _as_events(as_texts(files, folder), folder, "written_ts")
 
 
-def ocr_json(reader: Reader, path: str) -> DataFrame:
+def ocr_json(spark: SparkSession, path: str) -> DataFrame:
     """JSON files, each holding one OCR response or a list of them."""
-    return ocr_json_lines(reader.option("multiLine", True), path)
+    return _responses(spark.read.text(path, wholetext=True))
 
 
-def ocr_json_lines(reader: Reader, path: str) -> DataFrame:
+def ocr_json_lines(spark: SparkSession, path: str) -> DataFrame:
     """Files with one OCR response on each line."""
-    return reader.schema(OCR_RESPONSES.ddl).json(path, mode="FAILFAST")
+    return _responses(spark.read.text(path))
 
 
-def mapping_json(reader: Reader, path: str) -> DataFrame:
+def mapping_json(spark: SparkSession, path: str) -> DataFrame:
     """Files that each hold one JSON object from uploaded name to stored name."""
-    entries = F.from_json("value", "map<string, string>", {"mode": "FAILFAST"})
-    return reader.text(path, wholetext=True).select(F.explode(entries).alias("input_name", "mapped_name"))
+    objects = _parsed(spark.read.text(path, wholetext=True), F.col("value"), "map<string, string>")
+    return objects.select("path", "record", F.explode_outer("parsed").alias("input_name", "mapped_name"))
+
+
+def _responses(texts: DataFrame) -> DataFrame:
+    as_list = F.expr(r"IF(value RLIKE r'\A\s*\[', value, concat('[', value, ']'))")
+    return _parsed(texts, as_list, f"array<struct<{OCR_RESPONSES.ddl}>>").selectExpr("*", "inline_outer(parsed)")
+
+
+def _parsed(texts: DataFrame, json: Column, kind: str) -> DataFrame:
+    """Each text that holds anything, as ``parsed`` or else as a damaged ``record``."""
+    wrapped = F.concat(F.lit('{"parsed": '), json, F.lit("}"))
+    outcome = F.from_json(wrapped, f"parsed {kind}, damaged string", {"columnNameOfCorruptRecord": "damaged"})
+    outcomes = texts.where(F.col("value").rlike(r"\S")).select("value", F.col("_metadata.file_path").alias("path"))
+    return (
+        outcomes.withColumn("outcome", computed_once(outcome))
+        .withColumn("record", F.expr("IF(outcome.damaged IS NULL, NULL, value)"))
+        .selectExpr("path", "record", "IF(record IS NULL, outcome.parsed, NULL) AS parsed")
+        .where("record IS NOT NULL OR cardinality(parsed) > 0")
+    )
 
 
-def weights_csv(reader: Reader, path: str) -> DataFrame:
+def weights_csv(spark: SparkSession, path: str) -> DataFrame:
     """CSV with a column ``Weight``. A cell that is no number is read as null."""
-    return _sheet(reader, path, "Weight").select(F.col("Weight").try_cast("double").alias("weight"))
+    return _sheet(spark.read, path, "Weight").select(F.col("Weight").try_cast("double").alias("weight"))
 
 
-def labels_csv(reader: Reader, path: str) -> DataFrame:
+def labels_csv(spark: SparkSession, path: str) -> DataFrame:
     """Key/value CSV with an added column ``Actual Field Name``.
 
-    Without a column ``Document``, each file is one document. Rows are numbered in the order in which they lie.
+    Without a column ``Document``, each file is one document. Rows are numbered by file name, and then as they lie.
     """
-    sheet = _sheet(reader.option("multiLine", True), path, "Field Name", "Actual Field Name")
+    sheet = _sheet(spark.read.option("multiLine", True), path, "Field Name", "Actual Field Name")
 
     def cell(name: str) -> Column:
         heading = _LABEL_HEADINGS[name]
@@ -90,12 +111,12 @@ def labels_csv(reader: Reader, path: str) -> DataFrame:
 
     cells = {name: cell(name) for name in _LABEL_HEADINGS}
     cells["doc_id"] = F.coalesce(cells["doc_id"], stem("_metadata.file_name"))
-    return sheet.withColumns({**cells, "sample_id": F.monotonically_increasing_id()})
+    cells |= {"path": F.col("_metadata.file_path"), "place": F.monotonically_increasing_id()}
+    return numbered(sheet.select(*(value.alias(name) for name, value in cells.items())), "sample_id", "path", "place")
 
 
-def _sheet(reader: Reader, path: str, *headings: str) -> DataFrame:
+def _sheet(reader: DataFrameReader, path: str, *headings: str) -> DataFrame:
     """CSV with every cell as text, so that the caller alone decides the types."""
-    require(isinstance(reader, DataFrameReader), f"CSV sheets cannot be streamed: {path}")
     reader = reader.options(header=True, escape='"')
     found = reader.csv(path).columns
     require(set(headings) <= set(found), f"{path} must have the columns {list(headings)}")
@@ -105,28 +126,25 @@ def _sheet(reader: Reader, path: str, *headings: str) -> DataFrame:
     return reader.csv(path, schema=layout, enforceSchema=False)
 
 
-def _files(reader: Reader, path: str) -> DataFrame:
-    """Every file below a folder, named by its path within that folder as in an object store."""
-    files = reader.format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", True).load(path)
-    root = SharedPath(files.sparkSession, path)
-    folder = str(root).rpartition("/")[0] if root.is_file() else str(root).rstrip("/")
-    return files.select(
-        F.substr("path", F.lit(len(f"{folder}/") + 1)).alias("file_name"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("updated_ts"),
-        "content",
-    )
+def _as_events(files: DataFrame, folder: str, time: str) -> DataFrame:
+    event = {"event_id": F.xxhash64("version", "updated_ts"), "bucket_name": F.lit(folder), time: F.col("updated_ts")}
+    return files.withColumns(event)
 
 
-def _as_events(files: DataFrame, path: str) -> DataFrame:
-    return files.withColumns({"event_id": F.xxhash64("file_name", "updated_ts"), "bucket_name": F.lit(path)})
+def _listed(interpret: Callable[[DataFrame, str], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    return lambda spark, path: interpret(list_files(spark, path), path)
 
 
+# How the files of a folder become the rows of each table that has the format ``files``.
+FOLDER_TABLES = {
+    UPLOAD_EVENTS.name: as_uploads,
+    IMAGE_OBJECTS.name: as_images,
+    KV_FILES.name: as_texts,
+    RESULT_FILES.name: as_results,
+}
+
 FILE_READERS = {
-    (UPLOAD_EVENTS.name, "files"): upload_folder,
-    (IMAGE_OBJECTS.name, "files"): image_folder,
-    (KV_FILES.name, "files"): text_folder,
-    (RESULT_FILES.name, "files"): result_folder,
+    **{(name, "files"): _listed(interpret) for name, interpret in FOLDER_TABLES.items()},
     (OCR_RESPONSES.name, "json"): ocr_json,
     (OCR_RESPONSES.name, "jsonl"): ocr_json_lines,
     (NAME_MAPPINGS.name, "json"): mapping_json,

@@ -1,5 +1,6 @@
 """Access to the cluster's shared file system, and scratch space on it."""
 
+import hashlib
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -36,8 +37,19 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._file_system.getFileStatus(self._path).isFile()
 
-    def size(self) -> int:
-        return self._file_system.getFileStatus(self._path).getLen()
+    def state(self) -> str:
+        """A word that changes when the path does, or the size or time of what lies there."""
+        size = self._file_system.getContentSummary(self._path).getLength()
+        modified = self._file_system.getFileStatus(self._path).getModificationTime()
+        return hashlib.sha256(f"{self} {size} {modified}".encode()).hexdigest()[:16]
+
+    def make_folder(self) -> None:
+        self._file_system.mkdirs(self._path)
+
+    def move_to(self, target: Self) -> None:
+        self._file_system.mkdirs(target._path.getParent())
+        if not self._file_system.rename(self._path, target._path):
+            raise OSError(f"{self} cannot be moved to {target}")
 
     def folders_holding(self, file_name: str) -> list[str]:
         """The sorted names of the subfolders that hold a file of this name."""

@@ -1,14 +1,38 @@
 """Streaming jobs on the calls to extractors and on their replies."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketry.operators import replies
+from docketry.functions.instants import MICROS_PER_SECOND
+from docketry.functions.replies import STILL_WAITING, TIMEOUT_ERROR
+from docketry.operators import matching, replies
+from docketry.operators.ocr import TASK_ORDER
+from docketry.operators.relational import narrowed
 from docketry.plans import stages
+from docketry.plans.extraction import EXTRACTION_INPUTS
 from docketry.plans.values import REPLY_INPUTS, WEIGHT_INPUTS
 from docketry.run import Run
-from docketry.schemas import CALL_OUTCOMES, EXTRACTOR_CALLS, EXTRACTOR_REPLIES, LATEST_REPLIES, REPLIES, TOPIC_LOG
+from docketry.schemas import (
+    CALL_OUTCOME,
+    CALL_OUTCOMES,
+    EXTRACTED_FIELD,
+    EXTRACTIONS,
+    EXTRACTOR_CALLS,
+    EXTRACTOR_REPLIES,
+    LATEST_REPLIES,
+    MATCH_REPLIES,
+    MERGED_FIELD,
+    MERGED_FIELDS,
+    OCR_FIELDS,
+    OUTSIDE_CALLS,
+    REPLIES,
+    REPLY_LOG,
+    TASK_REQUESTS,
+    TOPIC_LOG,
+)
 from docketry.settings import Settings
+from docketry.storage import materialize
+from docketry.streaming.lookups import Lookup
 from docketry.streaming.runner import Stream
 
 
@@ -26,20 +50,92 @@ def stream_reply_timeout(spark: SparkSession, data_dir: str, settings: Settings
     """Pair a stream of calls with a stream of replies, turning calls without a timely reply into timeout errors.
 
     Only the messages' own timestamps decide, so a reply may arrive before its call or days after it. Both are logged,
-    and every batch settles again just the calls that its messages can affect. A call stands as timed out until a
-    timely reply to it has arrived.
+    and every batch settles again just the calls that its messages can affect. An unanswered call is stored with the
+    error type ``waiting``. It times out when the input is used up or, in a polling stream, after ``late_hours``.
     """
     run = Run(spark, data_dir, settings, reads=REPLY_INPUTS)
-    stream = Stream(run, "reply_timeout")
+    stream, outcomes = Stream(run, "reply_timeout"), run.stored(CALL_OUTCOMES)
 
     def handle(run: Run, messages: DataFrame) -> None:
         log = run.stored(TOPIC_LOG)
-        log.append(messages)
+        log.append(messages.sortWithinPartitions("micros"))
         run.stored(CALL_OUTCOMES).upsert(replies.resettle(messages, log.read(), run.settings.timeout_seconds))
 
+    def give_up() -> None:
+        is_over = _wait_is_over(run, outcomes.read_versions(), "sent_ts")
+        overdue = outcomes.read().where(F.expr("n_replies = 0 AND NOT timed_out") & is_over)
+        outcomes.upsert(overdue.withColumns({"timed_out": F.lit(True), "error_type": F.lit(TIMEOUT_ERROR)}))
+
     calls, answers = run.together(lambda: stream.read(EXTRACTOR_CALLS), lambda: stream.read(EXTRACTOR_REPLIES))
-    stream.process(replies.as_log(replies.outside_calls(calls), answers), handle)
-    return run.stored(CALL_OUTCOMES).read()
+    stream.process(replies.as_log(replies.outside_calls(calls), answers), handle, sweep=give_up)
+    return outcomes.read().select(*CALL_OUTCOME)
+
+
+def stream_merge_outside_replies(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Extract fields as tasks arrive, queue calls to outside extractors, and merge their replies into the results.
+
+    A reply may arrive before its task or long after it, since only timestamps decide. Each batch merges again just the
+    documents that its tasks and replies touch. A field whose call is unanswered has the error type ``waiting``, and
+    times out when the input is used up or, in a polling stream, after ``late_hours``. Returns the stored fields.
+    """
+    run = Run(spark, data_dir, settings, reads=[*EXTRACTION_INPUTS, MATCH_REPLIES])
+    stream, merged = Stream(run, "merge_outside_replies"), run.stored(MERGED_FIELDS)
+    arrivals, answers, extractors, rows = run.together(
+        lambda: matching.judge_tasks(stream.read(TASK_REQUESTS), "match").dropDuplicates(["task_id"]),
+        lambda: stream.read(MATCH_REPLIES).withColumn("micros", F.unix_micros("published_ts")),
+        lambda: stages.load_extractors(run),
+        lambda: Lookup(run, OCR_FIELDS, "doc_id"),
+    )
+
+    def handle(run: Run, messages: DataFrame) -> None:
+        tasks, answers = messages.where("task_id IS NOT NULL"), messages.where("task_id IS NULL")
+        requests = matching.explode_requests(matching.winning_tasks(tasks).drop("file_name"))
+        fields = materialize(stages.extract_fields(run, requests, rows.around(tasks, "doc_id"), extractors))
+        queue = run.stored(OUTSIDE_CALLS)
+        run.together(
+            lambda: run.stored(EXTRACTIONS).upsert(_by_task(fields, EXTRACTED_FIELD)),
+            lambda: queue.insert(replies.calls_of(fields)),
+            lambda: run.stored(REPLY_LOG).append(answers.sortWithinPartitions("micros")),
+            lambda: run.quarantine(TASK_REQUESTS, tasks),
+        )
+        answered = narrowed(queue.read(), answers, "topic").select("doc_id")
+        _merge_again(run, materialize(answered.union(fields.select("doc_id")).distinct()), is_over=F.lit(False))
+
+    def give_up() -> None:
+        is_over = _wait_is_over(run, merged.read_versions(), "enqueued_ts")
+        overdue = merged.read().where(F.array_contains("fields.error_type", STILL_WAITING) & is_over)
+        _merge_again(run, materialize(overdue.select("doc_id")), is_over)
+
+    stream.process(arrivals.unionByName(answers, allowMissingColumns=True), handle, sweep=give_up)
+    field, *outcome = MERGED_FIELD
+    return merged.read().select("doc_id", "task_id", F.inline("fields")).select("doc_id", field, "task_id", *outcome)
+
+
+def _merge_again(run: Run, documents: DataFrame, is_over: Column) -> None:
+    """Settle the calls of these documents' newest tasks, and store their results. A timeout never waits again."""
+    timeout, table = run.settings.timeout_seconds, run.stored(MERGED_FIELDS)
+    timed_out = f"exists(fields, f -> isnotnull(f.topic) AND isnull(f.message_id) AND f.error_type = '{TIMEOUT_ERROR}')"
+    closed = table.read_for(documents, "doc_id").where(timed_out).selectExpr("doc_id", "task_id", "true AS is_closed")
+    tasks = run.stored(EXTRACTIONS).read_for(documents, "doc_id").join(closed, ["doc_id", "task_id"], "left")
+    fields = materialize(tasks.selectExpr("* EXCEPT (fields)", "inline(fields)"))
+    calls = replies.calls_of(fields).select("topic", F.unix_micros("sent_ts").alias("micros"))
+    answers = replies.logged_near(run.stored(REPLY_LOG).read(), calls, timeout)
+    merged = materialize(replies.merge_replies(fields, answers, timeout, may_wait=F.isnull("is_closed") & ~is_over))
+    # Results come first: a sweep that is stopped between the two writes still finds these documents waiting.
+    stages.store_changed_results(run, merged)
+    table.upsert(_by_task(merged, MERGED_FIELD))
+
+
+def _by_task(fields: DataFrame, members: dict[str, str]) -> DataFrame:
+    return fields.groupBy("doc_id", *TASK_ORDER).agg(F.sort_array(F.collect_list(F.struct(*members))).alias("fields"))
+
+
+def _wait_is_over(run: Run, calls: DataFrame, sent: str) -> Column:
+    """A stream that ends waits for nothing. A polling one waits until it has seen a call ``late_hours`` younger."""
+    if not run.settings.poll_seconds:
+        return F.lit(True)
+    patience = round((run.settings.late_hours * 3600 + run.settings.timeout_seconds) * MICROS_PER_SECOND)
+    return F.unix_micros(sent) + patience < F.lit(calls.agg(F.max(F.unix_micros(sent))).first()[0])
 
 
 def stream_latest_reply(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:

@@ -1,10 +1,13 @@
 """The four stages as streaming jobs. What they return does not depend on arrival order or batch borders."""
 
+from collections.abc import Callable
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.operators import kv_csv, matching, naming, ocr, results, tickets
-from docketry.operators.relational import narrowed
+from docketry.operators.relational import latest, narrowed, spread
 from docketry.plans import end_to_end, stages
 from docketry.plans.extraction import EXTRACTION_INPUTS
 from docketry.plans.scans import OCR_INPUTS
@@ -14,6 +17,7 @@ from docketry.schemas import (
     CSV_RECORDS,
     DOCUMENT_ROWS,
     FIELD_RESULT,
+    FOLDER_LEDGER,
     IMAGE_OBJECTS,
     KV_FILES,
     KV_LEDGER,
@@ -29,11 +33,16 @@ from docketry.schemas import (
     TICKET_VERSIONS,
     TICKETS,
     UPLOAD_EVENTS,
+    WATCHED_FILES,
 )
-from docketry.settings import Settings
+from docketry.settings import Location, Settings, require
 from docketry.storage import materialize
+from docketry.streaming.lookups import Lookup
 from docketry.streaming.runner import Stream
 
+# Images are laid out by this many first characters of their names.
+_OPENING = 4
+
 
 def stream_receive_images(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Name, catalogue and queue images as they arrive, keeping one mapping across batches and restarts.
@@ -67,13 +76,17 @@ def stream_process_images(spark: SparkSession, data_dir: str, settings: Settings
     A document's rows are stored as one record, so a newer scan replaces them as a whole, even by fewer or none.
     """
     run = Run(spark, data_dir, settings, reads=OCR_INPUTS)
+    all_images, all_responses = run.together(
+        lambda: Lookup(run, IMAGE_OBJECTS, "file_name"), lambda: Lookup(run, OCR_RESPONSES, "content_id")
+    )
 
     def handle(run: Run, tasks: DataFrame) -> None:
-        images = materialize(narrowed(run.read(IMAGE_OBJECTS), tasks, "file_name"))
-        responses = narrowed(run.read(OCR_RESPONSES), images, "content_id")
+        images = materialize(narrowed(all_images.around(tasks, "file_name"), tasks, "file_name"))
+        responses = narrowed(all_responses.around(images, "content_id"), images, "content_id")
         judged = materialize(ocr.judge_ocr_tasks(tasks, images, responses))
+        scans = ocr.current_scans(judged).withColumns(results.as_of(*ocr.TASK_ORDER))
         run.together(
-            lambda: run.stored(DOCUMENT_ROWS).upsert(ocr.with_response_rows(ocr.current_scans(judged), responses)),
+            lambda: run.stored(DOCUMENT_ROWS).upsert(ocr.with_response_rows(scans, responses)),
             lambda: run.quarantine(TASK_REQUESTS, judged),
         )
         stages.queue_matching(run, judged, "match")
@@ -86,32 +99,39 @@ def stream_process_images(spark: SparkSession, data_dir: str, settings: Settings
 
 
 def stream_ingest_kv_files(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
-    """Load key/value CSV files into one table as they arrive. Returns the ledger of good and bad records per file."""
+    """Load key/value CSV files into one table as they arrive. Returns the ledger of good and bad records per file.
+
+    A file's rows are stored as one record, so a file that is written again replaces them as a whole.
+    """
     run = Run(spark, data_dir, settings, reads=[KV_FILES])
 
-    def handle(run: Run, records: DataFrame) -> None:
+    def handle(run: Run, files: DataFrame) -> None:
+        records = materialize(kv_csv.parse_records(latest(spread(files, "file_name"), ["file_name"], ["updated_ts"])))
+        times = files.groupBy("file_name").agg(F.max("updated_ts").alias("updated_ts"))
         run.together(
-            lambda: run.stored(KV_ROWS).insert(kv_csv.good_rows(records).distinct()),
-            lambda: run.stored(KV_LEDGER).insert(kv_csv.record_ledger(records)),
-            lambda: run.quarantine(CSV_RECORDS, records),
+            lambda: run.stored(KV_ROWS).upsert(kv_csv.rows_by_file(records).join(times, "file_name")),
+            lambda: run.stored(KV_LEDGER).upsert(kv_csv.record_ledger(records).join(times, "file_name")),
+            lambda: run.quarantine(CSV_RECORDS, records, may_recur=True),
         )
 
     stream = Stream(run, "ingest_kv_files")
-    files = stream.read(KV_FILES)
-    stream.process(kv_csv.parse_records(files.repartition(spark.sparkContext.defaultParallelism, "file_name")), handle)
-    return run.stored(KV_LEDGER).read()
+    stream.process(stream.read(KV_FILES), handle)
+    return run.stored(KV_LEDGER).read().drop("updated_ts")
 
 
 def stream_extract_fields(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Extract fields as match tasks arrive, keeping each document's stored result at its newest task."""
     run = Run(spark, data_dir, settings, reads=EXTRACTION_INPUTS)
     stream = Stream(run, "extract_fields")
-    arrivals, extractors = run.together(lambda: stream.read(TASK_REQUESTS), lambda: stages.load_extractors(run))
+    arrivals, extractors, rows = run.together(
+        lambda: stream.read(TASK_REQUESTS),
+        lambda: stages.load_extractors(run),
+        lambda: Lookup(run, OCR_FIELDS, "doc_id"),
+    )
 
     def handle(run: Run, tasks: DataFrame) -> None:
         requests = matching.explode_requests(matching.winning_tasks(tasks).drop("file_name"))
-        rows = narrowed(run.read(OCR_FIELDS), tasks, "doc_id")
-        fields = stages.extract_fields(run, requests, rows, extractors)
+        fields = stages.extract_fields(run, requests, rows.around(tasks, "doc_id"), extractors)
         run.together(
             lambda: run.stored(RESULTS).upsert(results.assemble(fields, run.settings.result_bucket)),
             lambda: run.quarantine(TASK_REQUESTS, tasks),
@@ -125,10 +145,10 @@ def stream_extract_fields(spark: SparkSession, data_dir: str, settings: Settings
 def stream_load_tickets(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Load a ticket whenever a result file is written. Returns the tickets and how many versions each has had."""
     run = Run(spark, data_dir, settings, reads=LOAD_INPUTS)
+    load = _ticket_loader(run)
 
     def handle(run: Run, events: DataFrame) -> None:
-        images = tickets.find_images(tickets.documents_named(events), run.read(IMAGE_OBJECTS))
-        run.stored(TICKET_VERSIONS).insert(stages.load_results(run, events, images).where("reason IS NULL"))
+        run.stored(TICKET_VERSIONS).insert(load(run, events).where("reason IS NULL"))
 
     stream = Stream(run, "load_tickets")
     stream.process(stream.read(RESULT_FILES).dropDuplicates(["event_id"]), handle)
@@ -137,17 +157,57 @@ def stream_load_tickets(spark: SparkSession, data_dir: str, settings: Settings |
     return loaded.select("doc_id", "event_id", "n_versions", "image_url", "expires_ts", "ticket_json")
 
 
+def stream_watch_result_folder(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Watch ``watch_folder`` and run the ticket load on every write, also of a name that was written before.
+
+    Each look at the folder that finds writes has the next ``round_no``, and a later one's ticket wins. A rejected file
+    is quarantined and leaves any earlier ticket. Returns the ledger: what each look read under each name, and the image
+    if it was loaded.
+    """
+    settings = settings or Settings()
+    require(settings.watch_folder, "watch_folder must be set")
+    inputs = {**settings.inputs, RESULT_FILES.name: Location(settings.watch_folder, "files")}
+    run = Run(spark, data_dir, replace(settings, inputs=inputs), reads=LOAD_INPUTS)
+    stream = Stream(run, "watch_result_folder")
+    writes, load = run.together(lambda: stream.read(WATCHED_FILES), lambda: _ticket_loader(run))
+
+    def handle(run: Run, events: DataFrame) -> None:
+        loaded = load(run, events).where("reason IS NULL").select("event_id", "image_name")
+        run.stored(FOLDER_LEDGER).insert(events.join(loaded, "event_id", "left"))
+
+    stream.process(writes, handle)
+    return run.stored(FOLDER_LEDGER).read()
+
+
+def _ticket_loader(run: Run) -> Callable[[Run, DataFrame], DataFrame]:
+    """``stages.load_results`` for a batch, which reads only the images whose names open as its documents do."""
+    all_images = Lookup(run, IMAGE_OBJECTS, F.substring("file_name", 1, _OPENING))
+
+    def load(run: Run, events: DataFrame) -> DataFrame:
+        documents = tickets.documents_named(events)
+        if documents.where(F.length("doc_id") < _OPENING).isEmpty():
+            images = all_images.around(documents, F.substring("doc_id", 1, _OPENING))
+        else:
+            images = all_images.whole()
+        return stages.load_results(run, events, tickets.find_images(documents, images))
+
+    return load
+
+
 def stream_uploads_to_tickets(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Run the whole chain continuously: each arriving upload is named, read, matched, checked and loaded."""
     run = Run(spark, data_dir, settings, reads=end_to_end.CHAIN_INPUTS)
     stream = Stream(run, "uploads_to_tickets")
-    arrivals, extractors, _ = run.together(
-        lambda: _arriving_uploads(stream), lambda: stages.load_extractors(run), lambda: stages.seed_image_store(run)
+    arrivals, extractors, all_responses, _ = run.together(
+        lambda: _arriving_uploads(stream),
+        lambda: stages.load_extractors(run),
+        lambda: Lookup(run, OCR_RESPONSES, "content_id"),
+        lambda: stages.seed_image_store(run),
     )
 
     def handle(run: Run, uploads: DataFrame) -> None:
-        responses = narrowed(run.read(OCR_RESPONSES), uploads, "content_id")
+        responses = narrowed(all_responses.around(uploads, "content_id"), uploads, "content_id")
         end_to_end.carry_uploads(run, uploads, responses, extractors)
 
     stream.process(arrivals, handle)
-    return end_to_end.conclude(run)
+    return end_to_end.upload_report(run)

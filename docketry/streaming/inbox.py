@@ -1,0 +1,76 @@
+"""Inputs that Spark's file source cannot watch, because it reads every path once and at first sight.
+
+A single file may grow, a file in a folder may be written again under its name, and a write to a stored table counts
+only once it is complete. So each *pickup* copies what is new in such an input to a folder of its own in an inbox, where
+it appears whole and never changes, and Spark watches the inbox. The inbox is also the memory of what has been taken.
+"""
+
+import math
+import uuid
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from docketry import sources
+from docketry.run import Run
+from docketry.schemas import Table
+from docketry.sources.files import FOLDER_TABLES
+from docketry.sources.folders import list_files
+from docketry.storage import SharedPath, materialize, scratch_scope
+
+
+class Inbox:
+    """The pickups of one input under ``folder``. Each is named by its number and by the state of the input then."""
+
+    def __init__(self, run: Run, table: Table, folder: SharedPath):
+        self._run, self._table, self._location = run, table, run.locations[table.name]
+        self._folder = folder
+        self.pattern = f"{folder}/pickups/*"
+
+    def pickups(self) -> list[str]:
+        return [f"{self._folder}/pickups/{name}" for name in (self._folder / "pickups").folders_holding("_SUCCESS")]
+
+    def collect(self) -> None:
+        """Add a pickup if the input has anything new."""
+        pickups = self.pickups()
+        last_state = pickups[-1].rpartition("-")[2] if pickups else None
+        with scratch_scope():
+            if self._location.format == "files":
+                state, rows = "listed", self._written_files(pickups)
+            elif self._location.format == "stored":
+                stored = sources.stored_input(self._run.spark, self._table, self._location)
+                state, rows = stored.changes_after(int(last_state) if pickups else None)
+            else:
+                state = SharedPath(self._run.spark, self._location.path).state()
+                rows = None if state == last_state else self._unseen_rows(pickups)
+            if rows is not None and (n_rows := rows.count()):
+                self._add(rows, n_rows, f"{len(pickups) + 1:010d}-{state}")
+
+    def _add(self, rows: DataFrame, n_rows: int, name: str) -> None:
+        """Spark streams whole files, so the rows are cut into enough of them for several batches."""
+        draft = self._folder / f"drafts/{uuid.uuid4().hex}"
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.option("maxRecordsPerFile", math.ceil(n_rows / self._run.settings.backlog_batches)).parquet(str(draft))
+        draft.move_to(self._folder / f"pickups/{name}")
+
+    def _unseen_rows(self, pickups: list[str]) -> DataFrame:
+        rows = self._run.read(self._table)
+        if not pickups:
+            return rows
+        taken = self._run.spark.read.schema(self._table.ddl).parquet(*pickups)
+        return materialize(rows.join(taken, list(self._table.key), "left_anti"))
+
+    def _written_files(self, pickups: list[str]) -> DataFrame:
+        """The files that differ from when they were last taken, with the number of this pickup as ``round_no``.
+
+        A file may be moved in with an old time. It is given one after all earlier pickups, so that it still wins.
+        """
+        spark = self._run.spark
+        taken = spark.read.schema("path string, version bigint, updated_ts timestamp").parquet(*pickups)
+        known = taken.groupBy("path").agg(F.max_by("version", "updated_ts").alias("version"))
+        files = list_files(spark, self._location.path, unless=known)
+        [earliest] = taken.selectExpr("unix_micros(max(updated_ts)) + 1").first()
+        updated_ts = F.greatest("updated_ts", F.timestamp_micros(F.lit(earliest).cast("long")))
+        files = files.withColumns({"updated_ts": updated_ts, "round_no": F.lit(len(pickups) + 1)})
+        kept = dict.fromkeys([*self._table.columns, "path", "version", "updated_ts"])
+        return FOLDER_TABLES[self._table.name](files, self._location.path).select(*kept)

@@ -1,0 +1,45 @@
+"""Large tables in which every batch of a stream looks up a few keys."""
+
+import math
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from docketry.run import Run
+from docketry.schemas import Table
+from docketry.storage import scratch_folder
+
+ROWS_PER_BUCKET = 20_000
+
+# The buckets that a batch needs are collected, so their number is bounded.
+MAX_BUCKETS = 50_000
+
+
+class Lookup:
+    """An input laid out once in folders by the hash of ``key``, so that a batch reads only the folders of its keys.
+
+    That holds for a Parquet input while it keeps its files. One that changes under the stream is read as it is then.
+    """
+
+    def __init__(self, run: Run, table: Table, key: Column | str):
+        self._run, self._table, self._files = run, table, None
+        if run.locations[table.name].format == "parquet":
+            rows, folder = run.read(table), str(scratch_folder(run.spark, "lookup"))
+            self._files = set(rows.inputFiles())
+            self._n_buckets = min(MAX_BUCKETS, max(1, math.ceil(rows.count() / ROWS_PER_BUCKET)))
+            bucketed = rows.withColumn("bucket", self._bucket(key))
+            bucketed.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(folder)
+            self._bucketed = run.spark.read.schema(bucketed.schema).parquet(folder)
+
+    def whole(self) -> DataFrame:
+        return self._run.read(self._table)
+
+    def around(self, batch: DataFrame, key: Column | str) -> DataFrame:
+        """At least the rows whose key is some ``key`` of the batch."""
+        if set((rows := self.whole()).inputFiles()) != self._files:
+            return rows
+        [buckets] = batch.agg(F.collect_set(self._bucket(key))).first()
+        return self._bucketed.where(f"bucket IN ({', '.join(map(str, buckets or [-1]))})").drop("bucket")
+
+    def _bucket(self, key: Column | str) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(self._n_buckets)).cast("int")

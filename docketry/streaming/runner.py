@@ -6,18 +6,19 @@ job that is started again on the same folder goes on where it stopped.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from concurrent.futures import Future
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docketry import sources
 from docketry.run import Run
 from docketry.schemas import Table
-from docketry.settings import Location
-from docketry.sinks.tables import MicroBatch, StoredTable
-from docketry.storage import SharedPath, materialize, scratch_scope
+from docketry.sinks.tables import MicroBatch
+from docketry.storage import SharedPath, materialize, scratch_scope, session_options
+from docketry.streaming.inbox import Inbox
+
+# A stream that never ends does its tidying once in this many batches.
+BATCHES_PER_SWEEP = 20
 
 # Ids are remembered for good, so state is kept on disk and only its changes are uploaded.
 _STATE_DEFAULTS = {
@@ -34,65 +35,65 @@ class Stream:
     def __init__(self, run: Run, name: str):
         self._run, self._name = run, name
         self._folder = run.output / f"streams/{name}"
+        self._inboxes: list[Inbox] = []
 
     def read(self, table: Table) -> DataFrame:
-        """An input as a stream. A folder is watched for files; a single file is a backlog, read in several batches."""
+        """An input as a stream. A Parquet folder is watched for new files, and anything else through an ``Inbox``."""
         spark, settings, location = self._run.spark, self._run.settings, self._run.locations[table.name]
-        if SharedPath(spark, location.path).is_file():
-            location = self._split_backlog(table)
+        watched, folders = location.path, [location.path]
+        if location.format != "parquet" or SharedPath(spark, location.path).is_file():
+            self._inboxes.append(inbox := Inbox(self._run, table, self._folder / f"inbox/{table.name}"))
+            inbox.collect()
+            watched, folders = inbox.pattern, inbox.pickups()[-1:]
         files_per_batch = settings.files_per_batch
         if not settings.poll_seconds:
-            waiting = len(sources.read_table(spark, table, location).inputFiles())
+            waiting = len(spark.read.schema(table.ddl).parquet(*folders).inputFiles())
             files_per_batch = min(files_per_batch, max(1, math.ceil(waiting / settings.backlog_batches)))
-        return sources.stream_table(spark, table, location, files_per_batch)
-
-    def _split_backlog(self, table: Table) -> Location:
-        """Spark streams whole files, so the backlog is cut into runs of rows. A restart finds the same cut."""
-        pieces = StoredTable(self._folder / f"backlog/{table.name}", table)
-        if not pieces.exists():
-            rows = self._run.read(table)
-            pieces.append(rows, rows_per_file=math.ceil(rows.count() / self._run.settings.backlog_batches))
-        return Location(pieces.folders()[0])
-
-    def process(self, arrivals: DataFrame, handle: Callable[[Run, DataFrame], None], mode: str = "append") -> None:
+        return spark.readStream.option("maxFilesPerTrigger", files_per_batch).schema(table.ddl).parquet(watched)
+
+    def process(
+        self,
+        arrivals: DataFrame,
+        handle: Callable[[Run, DataFrame], None],
+        mode: str = "append",
+        sweep: Callable[[], None] | None = None,
+    ) -> None:
         """Hand each micro-batch to ``handle``, until the input is used up or, with ``poll_seconds``, for ever.
 
         A batch is computed once, whatever ``handle`` does with it. It is handed over in the job's own session, where
         adaptive execution is on, and with a run whose table writes take effect once even if the batch is replayed.
+        ``sweep`` is called when the input is used up or, with ``poll_seconds``, now and then between batches.
         """
-        run, stream_id = self._run, Future()
+        run, stream_id, poll = self._run, Future(), self._run.settings.poll_seconds
 
         def on_batch(batch: DataFrame, number: int) -> None:
             with scratch_scope():
                 handle(run.in_batch(MicroBatch(stream_id.result(), number)), materialize(batch, run.spark))
+                if sweep and poll and (number + 1) % BATCHES_PER_SWEEP == 0:
+                    sweep()
 
-        poll = run.settings.poll_seconds
         writer = (
             arrivals.writeStream.foreachBatch(on_batch)
             .outputMode(mode)
             .option("checkpointLocation", str(self._folder / "checkpoint"))
             .trigger(**({"processingTime": f"{poll} seconds"} if poll else {"availableNow": True}))
         )
-        with _state_defaults(run.spark):
+        with session_options(run.spark, _open_state_options(run.spark)):
             query = writer.start()
             stream_id.set_result(f"{self._name}_{query.id[:8]}")
         try:
-            query.awaitTermination()
+            while query.awaitTermination(poll) is False:
+                for inbox in self._inboxes:
+                    inbox.collect()
         finally:
             query.stop()
+        if sweep and not poll:
+            sweep()
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the options that the session leaves open, just while a query copies them at its start."""
+def _open_state_options(spark: SparkSession) -> dict[str, str]:
+    """Values for the options that the session leaves open. A query copies them at its start."""
     defaults = dict(_STATE_DEFAULTS)
     if spark.sparkContext.master.startswith("local"):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}

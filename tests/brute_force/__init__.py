@@ -4,14 +4,23 @@ Nothing here uses the library. ``EXPECTED`` gives the rows of jobs with one righ
 rows of jobs that may approximate.
 """
 
+from pathlib import Path
+
 from tests.brute_force import documents, learning, messages
 from tests.brute_force.basics import CONDITIONS, EXPECTED, Tables
 from tests.comparing import assert_same_rows, rows_of
 
-__all__ = ["CONDITIONS", "EXPECTED", "Tables", "assert_right", "documents", "learning", "messages"]
+__all__ = ["CONDITIONS", "EXPECTED", "Tables", "assert_columns", "assert_right", "documents", "learning", "messages"]
+
+COLUMNS = dict(line.split(": ") for line in (Path(__file__).parents[1] / "report_columns.txt").read_text().splitlines())
+
+
+def assert_columns(job, frame):
+    assert ", ".join(map(" ".join, frame.dtypes)) == COLUMNS[job]
 
 
 def assert_right(job, tables, frame):
+    assert_columns(job, frame)
     if job in CONDITIONS:
         CONDITIONS[job](tables, rows_of(frame))
     else:

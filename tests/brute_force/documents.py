@@ -3,6 +3,7 @@
 import re
 from collections import Counter, namedtuple
 from functools import cache
+from operator import attrgetter
 
 from tests.brute_force.basics import (
     RATES,
@@ -12,6 +13,7 @@ from tests.brute_force.basics import (
     expected,
     extension,
     grouped,
+    json_object,
     likelihood,
     newest,
     number_in,
@@ -20,6 +22,7 @@ from tests.brute_force.basics import (
     stem,
     weight_reply,
 )
+from tests.brute_force.messages import read_entry, timely
 from tests.comparing import Satisfying, ending_in_number, json_like
 
 UUID = "[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}"
@@ -450,15 +453,34 @@ def write_result_json(tables):
     return rows
 
 
+def merged_fields(tables):
+    """Each request with its match, its topic and winning message if any, its outcome and its stored entry."""
+    topics = grouped(tables.match_replies, "topic")
+    for request, found, reply in resolved(tables):
+        topic, message_id, outcome, entry = None, None, reply[:3], entry_json(request, found, reply)
+        if found.outcome == "matched" and request.extractor not in (None, "totalWeight"):
+            topic = f"{request.extractor}_{request.doc_id}"
+            if answers := timely(topics[topic], request.task.enqueued_ts):
+                message_id, entry = newest(answers).message_id, json_object(newest(answers).reply_text)
+                outcome = attrgetter("success", "error_type", "value")(read_entry(entry))
+        yield request, found, topic, message_id, outcome, entry
+
+
 @expected
 def call_outside_extractors(tables):
-    """No reply can be there yet on the first run."""
-    rows = []
-    for request, found in matches(tables):
-        if found.value_string and request.extractor not in (None, "", "totalWeight"):
-            topic = f"{request.extractor}_{request.doc_id}_{request.task.task_id}_{request.field_pos}"
-            rows.append((*request[:3], topic, found.value_string, True, False, "timeout", None))
-    return rows
+    return [
+        (*request[:3], topic, found.value_string, message_id is None, *outcome)
+        for request, found, topic, message_id, outcome, _ in merged_fields(tables)
+        if topic
+    ]
+
+
+@expected
+def stream_merge_outside_replies(tables):
+    return [
+        (*request[:2], request.task.task_id, topic, message_id, *outcome, json_like(entry))
+        for request, _, topic, message_id, outcome, entry in merged_fields(tables)
+    ]
 
 
 @expected

@@ -380,3 +380,21 @@ def score_weight_likelihood(tables, rows):
             [terms] = log_terms([float(row[1])], *mixture)
             membership = 1 / np.exp(terms - terms.max()).sum()
             assert row[2:5] == pytest.approx((np.logaddexp.reduce(terms), terms.argmax(), membership))
+
+
+def aligned_characters(observed, actual):
+    while observed or actual:
+        moves = [(observed[:-1], actual)] * bool(observed) + [(observed, actual[:-1])] * bool(actual)
+        if observed and actual:
+            moves = moves * (observed[-1] != actual[-1]) + [(observed[:-1], actual[:-1])]
+        before = min(moves, key=lambda pair: sum(edits(*pair)))
+        yield actual[len(before[1]) :], observed[len(before[0]) :]
+        observed, actual = before
+
+
+@expected
+def character_confusions(tables):
+    texts = [(observed, actual) for _, _, observed, *_, actual in tables.labelled_fields if observed and actual]
+    n_true = Counter(kind for _, actual in texts for character in actual for kind in (character, ""))
+    steps = Counter(step for pair in texts for step in aligned_characters(*pair))
+    return [(true, seen, n, n_true[true], n / n_true[true]) for (true, seen), n in steps.items()]

@@ -5,6 +5,8 @@ import re
 from collections import namedtuple
 from datetime import date, timedelta
 from functools import cache
+from itertools import groupby
+from operator import itemgetter
 
 from tests.brute_force.basics import (
     conditions,
@@ -121,14 +123,18 @@ def waiting_calls(tables):
     return [(call, [reply for reply in topics[call.topic] if reply.published_ts >= call.sent_ts]) for call in calls]
 
 
+def timely(replies, sent):
+    in_time = (reply for reply in replies if sent <= reply.published_ts <= sent + timedelta(seconds=20))
+    return [reply for reply in in_time if json_object(reply.reply_text) is not None]
+
+
 @cache
 def settled(tables):
     outcomes = {}
     for call, later in waiting_calls(tables):
-        timely = [reply for reply in later if reply.published_ts <= call.sent_ts + timedelta(seconds=20)]
-        if timely := [reply for reply in timely if json_object(reply.reply_text) is not None]:
-            winner = newest(timely)
-            outcomes[call.call_id] = len(timely), winner.message_id, read_entry(json_object(winner.reply_text))
+        if counted := timely(later, call.sent_ts):
+            winner = newest(counted)
+            outcomes[call.call_id] = len(counted), winner.message_id, read_entry(json_object(winner.reply_text))
         else:
             outcomes[call.call_id] = 0, None, read_entry({"success": False, "error": {"type": "timeout"}})
     return outcomes
@@ -266,6 +272,21 @@ def read_result_json(tables):
     ]
 
 
+@expected
+def result_field_history(tables):
+    rows = []
+    for doc_id, events in versions(tables).items():
+        events = sorted(events, key=lambda event: (event.written_ts, event.event_id))
+        states = [{name: (*e[:3], ",".join(e.failed)) for name, e in entries(event).items()} for event in events]
+        times = [*(event.written_ts for event in events), None]
+        for field in set().union(*states):
+            runs = groupby(enumerate(state.get(field) for state in states), key=itemgetter(1))
+            for revision, run in enumerate((list(run) for state, run in runs if state), 1):
+                (at, state), n = run[0], len(run)
+                rows.append((doc_id, field, revision, events[at].event_id, times[at], times[at + n], n, *state))
+    return rows
+
+
 @expected
 def stream_hourly_failures(tables):
     events, rows = [event for events in versions(tables).values() for event in events], []

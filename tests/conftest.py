@@ -28,7 +28,7 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_dir(tmp_path_factory):
+def data_dir(spark, tmp_path_factory):
     """Ordinary, awkward and random rows together."""
     return write_mixed_tables(tmp_path_factory.mktemp("mixed"), ODD_ROWS, random_rows(seed=1))
 

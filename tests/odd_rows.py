@@ -180,6 +180,14 @@ REPLIES = [
     *((f"form {number}", text, at(1)) for number, text in enumerate(REPLY_TEXTS)),
 ]
 
+OCR_ROWS += [(f"asks {n}", 0, "Volume", 0.5, [None, "", "6"][n % 3], 0.5) for n in range(len(REPLY_TEXTS))]
+ONE_TOPIC = [("volume", "far"), ("volum", "far")]
+TASKS += [("match", "b", f"asks {n}.csv", ONE_TOPIC, at(0)) for n in range(len(REPLY_TEXTS))]
+MATCH_REPLIES = [
+    *((f"far_asks {number}", text, at(20)) for number, text in enumerate(REPLY_TEXTS)),
+    *(("far_asks 0", json.dumps(success(str(seconds))), at(seconds)) for seconds in (-0.000001, 0, 20.000001)),
+]
+
 RESULT_TEXTS = [
     *REPLY_TEXTS[:12],
     None,
@@ -195,6 +203,7 @@ RESULT_TEXTS = [
     result(success(900, a=True)),
     result(failure("timeout")),
     result("text"),
+    result(success("1", extremeValueCheck=True), image_url=None, serial=10**1200 + 1, note='"' + "7" * 1200),
     json.dumps({"extractedFields": ["a.b", "a.b", "A", 7, None, "extractedFields"], "a.b": success("1"), "a": 1}),
     json.dumps({"extractedFields": [], "total weight": success("900", a=True)}, indent=2),
     json.dumps({"extractedFields": "total weight"}),
@@ -238,6 +247,7 @@ ODD_ROWS = {
     "ocr_fields": OCR_ROWS + OCR_ROWS[:30],
     "extractor_calls": numbered(CALLS),
     "extractor_replies": numbered(REPLIES),
+    "match_replies": numbered(MATCH_REPLIES),
     "result_files": numbered(RESULTS),
     "labelled_fields": _hand_labels(),
     "reference_weights": [(weight,) for weight in (None, math.nan, math.inf, -math.inf, 0.0, -0.0, -3.5, 1200.0)],

@@ -110,4 +110,5 @@ def random_rows(seed, size=150):
         "result_files": messages(lambda: (usually("b"), usually(name(".json")), usually(as_json(result())))),
         "labelled_fields": [(number, doc(), *reading(), usually(field())) for number in ids],
         "reference_weights": [(usually(one_of(1000.0, math.nan, rng.lognormvariate(7, 1))),) for _ in ids],
+        "match_replies": messages(lambda: (f"{one_of('far', '')}_{doc()}", as_json(reply()))),
     }

@@ -6,6 +6,8 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from docketry.schemas import INPUT_TABLES
 
@@ -15,7 +17,7 @@ def sample_folder(name="sf0.001"):
 
 
 def arrow_table(name, rows):
-    schema = pq.read_schema(sample_folder() / f"{name}.parquet")
+    schema = to_arrow_schema(StructType.fromDDL(INPUT_TABLES[name].ddl))
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
 
 
@@ -31,6 +33,6 @@ def write_mixed_tables(folder, *additions):
     """The smallest sample tables with further rows, shuffled so that late rows and repeats cross batch borders."""
     for name in INPUT_TABLES:
         further = [arrow_table(name, rows[name]) for rows in additions]
-        table = pa.concat_tables([pq.read_table(sample_folder() / f"{name}.parquet"), *further])
+        table = pa.concat_tables([pq.read_table(sample_folder() / f"{name}.parquet").cast(further[0].schema), *further])
         pq.write_table(table.take(random.Random(1).sample(range(len(table)), len(table))), f"{folder}/{name}.parquet")
     return str(folder)

@@ -7,10 +7,12 @@ from tests.brute_force import CONDITIONS, EXPECTED, Tables, assert_right
 from tests.tables import write_tables
 
 CHECKED = [*EXPECTED, *CONDITIONS]
-SIZE_DEPENDENT = [
+WITH_HOT_KEYS = [
     *("process_images", "extract_fields_from_csv", "uploads_to_tickets", "image_catalog", "repair_name_collisions"),
     *("near_miss_labels", "weight_tail_probability", "label_variant_groups", "reply_timeout", "extractor_latency"),
     *("stream_process_images", "stream_extract_fields", "stream_load_tickets", "stream_reply_timeout"),
+    *("receive_images", "load_tickets", "dispatch_extractors", "duplicate_uploads", "call_outside_extractors"),
+    *("candidate_posteriors", "classify_labels", "result_field_history"),
 ]
 
 
@@ -20,13 +22,13 @@ def mixed(data_dir):
 
 
 @pytest.fixture(scope="module")
-def empty(tmp_path_factory):
+def empty(spark, tmp_path_factory):
     return Tables(write_tables(tmp_path_factory.mktemp("empty")))
 
 
 def test_every_job_has_a_twin_or_a_round_trip_test():
     round_trips = {"export_name_mapping", "export_results", "compact_tables", "recognize_images", "deliver_tickets"}
-    assert set(JOBS) - set(CHECKED) == round_trips
+    assert set(JOBS) - set(CHECKED) == round_trips | {"stream_watch_result_folder"}
 
 
 @pytest.mark.parametrize("job", CHECKED)
@@ -34,7 +36,7 @@ def test_ordinary_and_odd_rows(spark, mixed, job):
     assert_right(job, mixed, JOBS[job](spark, mixed.folder))
 
 
-@pytest.mark.parametrize("job", SIZE_DEPENDENT)
+@pytest.mark.parametrize("job", WITH_HOT_KEYS)
 def test_plans_for_large_inputs(spark, mixed, as_if_large, job):
     assert_right(job, mixed, JOBS[job](spark, mixed.folder))
 

@@ -39,6 +39,12 @@ def test_salted_join_spreads_a_hot_key_and_loses_nothing(spark, as_if_large):
     assert relational.hot_keys(lookup, "key") == relational.hot_keys(rows.where("id < 0"), "key") == {}
 
 
+def test_numbering_is_spread_although_all_rows_share_their_first_key(spark, as_if_large):
+    rows = relational.numbered(spark.range(9000).selectExpr("'bulk' AS key", "-id AS at"), "number", "key", "at")
+    assert rows.where("number = at + 8999").count() == 9000
+    assert len(rows.inputFiles()) > 4
+
+
 def test_a_batch_too_large_to_broadcast_does_not_narrow(spark, monkeypatch):
     table, batch = spark.range(100), spark.range(5)
     assert relational.narrowed(table, batch, "id").count() == 5
@@ -170,13 +176,13 @@ def test_two_distinct_weights_give_no_mixture(spark):
 
 
 def test_components_across_many_pieces(spark):
-    chain = list(itertools.pairwise(range(1500)))
-    star = [(5000, leaf) for leaf in range(5001, 5800)]
+    chain = list(itertools.pairwise(range(30_000)))
+    star = [(50_000, leaf) for leaf in range(50_001, 70_000)]
     couples = [(node, node + 1) for node in range(-200, -100, 2)]
     a, b = zip(*chain, *star, *couples, strict=True)
     roots = connected_components(frame(spark, a=a, b=b))
     groups = sorted(row[1] for row in roots.groupBy("root").agg(F.sort_array(F.collect_list("node"))).collect())
-    assert groups == [*map(list, couples), list(range(1500)), list(range(5000, 5800))]
+    assert groups == [*map(list, couples), list(range(30_000)), list(range(50_000, 70_000))]
 
 
 def test_similar_pairs_miss_nothing(spark):

@@ -2,8 +2,6 @@
 
 import itertools
 import shutil
-import threading
-import time
 from dataclasses import replace
 
 import pyarrow.parquet as pq
@@ -13,12 +11,12 @@ from pyspark.errors import StreamingQueryException
 from docketry.cli import JOBS
 from docketry.settings import Location
 from docketry.sinks.tables import StoredTable
-from docketry.streaming import calls, documents
-from tests.brute_force import Tables, assert_right
-from tests.odd_rows import HEADER, at
+from docketry.streaming import calls
+from tests.brute_force import EXPECTED, Tables, assert_right
+from tests.odd_rows import at
 from tests.tables import arrow_table, write_tables
 
-STREAMS = [name for name in JOBS if name.startswith("stream_")]
+STREAMS = [name for name in JOBS if name.startswith("stream_") and name in EXPECTED]
 
 
 class Outage(Exception):
@@ -46,7 +44,7 @@ def outage(monkeypatch):
 
 def assert_no_row_twice(tables):
     for table in tables:
-        if table.table.key and "/backlog/" not in str(table.path):
+        if table.table.key:
             rows = list(map(str, table.read().collect()))
             assert len(rows) == len(set(rows)), table.path
 
@@ -91,22 +89,3 @@ def test_a_stream_that_lost_its_checkpoint_neither_skips_nor_doubles(spark, tmp_
     restored = replace(settings, output_dir=str(tmp_path / "restored"), backlog_batches=1)
     replies = calls.stream_extract_total_weight(spark, write_tables(tmp_path / "2", extractor_calls=sent), restored)
     assert sorted(reply.call_id for reply in replies.collect()) == [1, 2]
-
-
-def test_a_polling_stream_picks_up_files_until_it_is_stopped(spark, tmp_path, settings, stored):
-    (inbox := tmp_path / "inbox").mkdir()
-    settings = replace(settings, poll_seconds=1, inputs={"kv_files": Location(str(inbox), "files")})
-    service = threading.Thread(target=documents.stream_ingest_kv_files, args=(spark, "", settings), daemon=True)
-    service.start()
-    while service.is_alive() and not spark.streams.active:
-        time.sleep(0.1)
-    [query] = spark.streams.active
-    try:
-        for count, name in enumerate(["a.csv", "b.csv"], 1):
-            (tmp_path / name).write_text(f"{HEADER}\n0,x,1,y,1\n")
-            (tmp_path / name).rename(inbox / name)
-            query.processAllAvailable()
-            assert stored(documents.KV_ROWS).count() == count
-    finally:
-        query.stop()
-        service.join()

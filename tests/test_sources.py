@@ -1,14 +1,16 @@
 """Inputs that lie as loose files give what the same rows give as tables. All file contents are made up."""
 
 import json
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
 
 from docketry.plans import intake, noise_model, scans, ticketing, weight_study
+from docketry.schemas import DAMAGED_JSON, quarantine_of
 from docketry.settings import Location, Settings, SettingsError
 from tests.brute_force import Tables, assert_right
-from tests.odd_rows import GOOD
+from tests.odd_rows import GOOD, form_field
 from tests.tables import write_tables
 
 
@@ -55,6 +57,22 @@ def test_a_folder_of_images(spark, tmp_path):
     ]
 
 
+def test_empty_and_hidden_files_are_files_like_any_other(spark, tmp_path):
+    sizes = {"a.png": 1, "zero.png": 0, "_DSC1.jpg": 2, ".png": 3, "_in/.deep/b.png": 4}
+    folder = write_files(tmp_path, {name: "x" * size for name, size in sizes.items()})
+    catalog = intake.image_catalog(spark, "", reading(image_objects=(folder, "files")))
+    assert dict(catalog.select("file_name", "size_bytes").collect()) == sizes
+
+
+@pytest.mark.parametrize("kind", ["json", "jsonl"])
+def test_a_damaged_response_is_quarantined(spark, tmp_path, settings, stored, kind):
+    good = json.dumps({"content_id": 1, "pages": [{"form_fields": [form_field("Date", "today")]}]})
+    folder = write_files(tmp_path / "responses", {"good.json": good, "cut.json": good[:-9]})
+    settings = replace(settings, inputs=reading(ocr_responses=(folder, kind)).inputs)
+    assert [row.field_name for row in scans.flatten_ocr(spark, "", settings).collect()] == ["Date"]
+    assert [row.record for row in stored(quarantine_of(DAMAGED_JSON)).collect()] == [good[:-9]]
+
+
 def test_an_inbox_folder_gives_upload_events(spark, tmp_path):
     inbox = write_files(tmp_path / "inbox", {"a.png": "1", "b.jpg.zip": "2"})
     answers = intake.receive_images(spark, write_tables(tmp_path / "data"), reading(upload_events=(inbox, "files")))

@@ -63,6 +63,14 @@ def test_a_long_stream_compacts_by_itself_and_still_ignores_replays(notes, rows,
     assert len(notes.folders()) == 3
 
 
+def test_a_stream_folds_only_its_recent_writes(spark, notes, rows, monkeypatch):
+    monkeypatch.setattr("docketry.sinks.tables.MOST_STREAM_WRITES", 2)
+    for number, name in enumerate("abcac"):
+        StoredTable(notes.path, NOTES, MicroBatch("feed", number)).upsert(rows((name, number, "x")))
+    assert [spark.read.parquet(folder).count() for folder in notes.folders()] == [2, 2, 1]
+    assert sorted(notes.read().drop("text").collect()) == [("a", 3), ("b", 1), ("c", 4)]
+
+
 def test_compacting_gives_one_plain_parquet_folder(spark, notes, rows):
     notes.upsert(rows(("a", 1, "old")))
     notes.upsert(rows(("a", 2, "new")))
@@ -78,7 +86,7 @@ def test_named_files_replace_earlier_ones_and_stay_in_their_folder(spark, tmp_pa
         files = rows(*((name, 0, text) for name in names))
         write_named_files(files, F.col("name"), F.col("text"), SharedPath(spark, str(folder)))
     assert list(tmp_path.iterdir()) == [folder]
-    assert [file.read_text() for file in folder.iterdir()] == ["new"] * len(names)
+    assert [file.read_text() for file in folder.rglob("*") if file.is_file()] == ["new"] * len(names)
     assert (folder / "plain.csv").exists()
 
 

@@ -2,7 +2,6 @@
 
 import json
 from dataclasses import replace
-from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -172,17 +171,40 @@ def test_bad_records_and_tasks_without_a_file_are_quarantined(spark, tmp_path, s
 
 
 def test_an_outside_reply_reaches_the_result_of_its_own_field(spark, tmp_path, settings, stored):
-    tasks = [(1, "match", "b", "d.csv", [("volume", "outside"), ("haulier", "outside")], at(0))]
-    tables = {"task_requests": tasks, "ocr_fields": [("d", 0, "Volume", 1, "6 m3", 1), ("d", 1, "Haulier", 1, "x", 1)]}
-    extraction.call_outside_extractors(spark, write_tables(tmp_path / "1", **tables), settings)
-    [call] = stored(OUTSIDE_CALLS).where("value_string = '6 m3'").toArrow().to_pylist()
-
-    reply = (1, call["topic"], json.dumps(success("6", rangeCheck=False)), call["sent_ts"] + timedelta(seconds=20))
-    data = write_tables(tmp_path / "2", **tables, extractor_replies=[reply])
-    extraction.call_outside_extractors(spark, data, settings)
-    written = json.loads(stored(RESULTS).first().file_text)
-    assert written["volume"] == success("6", rangeCheck=False) and written["haulier"]["error"]["type"] == "timeout"
-    assert stored(OUTSIDE_CALLS).count() == 2
+    tasks = [(1, "match", "b", "d.csv", [("volume", "outside"), ("haulier", "silent")], at(0))]
+    rows = [("d", 0, "Volume", 1, "6 m3", 1), ("d", 1, "Haulier", 1, "x", 1)]
+    reply = {**success("6", rangeCheck=False), "unit": "m3"}
+    published = [(1, "outside_d", json.dumps(reply), at(20))]
+    data = write_tables(tmp_path / "data", task_requests=tasks, ocr_fields=rows, match_replies=published)
+    for _ in range(2):
+        extraction.call_outside_extractors(spark, data, settings)
+        written = json.loads(stored(RESULTS).first().file_text)
+        assert written["volume"] == reply and written["haulier"]["error"]["type"] == "timeout"
+        calls = rows_of(stored(OUTSIDE_CALLS).select("topic", "value_string", "sent_ts"))
+        assert sorted(calls) == [("outside_d", "6 m3", at(0)), ("silent_d", "x", at(0))]
+
+
+def test_a_backfill_and_a_recheck_reach_the_ticket(spark, tmp_path, settings, stored):
+    tables = {
+        "task_requests": [(1, "match", "b", "d.csv", WEIGHT, at(0))],
+        "ocr_fields": [("d", 0, "Total Weigh", 1, "5", 1), ("d", 1, "Net Weight", 1, "900", 1)],
+        "image_objects": [("d.png", 1, 1, at(0))],
+    }
+    lenient = replace(settings, thresholds=Thresholds(likelihood=0.05))
+    extraction.extract_document_fields(spark, write_tables(tmp_path / "1", **tables), lenient)
+    data = write_tables(tmp_path / "2", **tables, reference_weights=[(900.0,)])
+    loading = replace(fed_by(settings, result_files="results"), backlog_batches=1)
+    streams.stream_load_tickets(spark, data, loading)
+    for is_first in (True, False):
+        added = extraction.backfill_new_field(spark, data, settings).select("field", "is_added", "success")
+        assert sorted(added.collect()) == [("net weight", is_first, True), ("total weight", False, True)]
+        assert weight_study.recheck_stored_weights(spark, data, settings).first().changed == is_first
+
+    [ticket] = streams.stream_load_tickets(spark, data, loading).collect()
+    net = {"net weight": success("900", extremeValueCheck=True, decimalPlaceCheck=True)}
+    net["extractedFields"] = ["total weight", "net weight"]
+    wanted = result(success("5", extremeValueCheck=False, decimalPlaceCheck=True), **net, image_url=ticket.image_url)
+    assert (ticket.n_versions, json.loads(ticket.ticket_json)) == (3, json.loads(wanted))
 
 
 def test_a_second_backfill_adds_nothing(spark, data_dir, settings):
@@ -205,12 +227,12 @@ def test_a_second_refresh_adds_no_weight_twice(spark, data_dir, settings):
 
 def test_a_recheck_changes_only_its_flag(spark, tmp_path, settings, stored):
     def text(is_usual):
-        return result(success("5", extremeValueCheck=is_usual, other=True), note=[None, {"é": 1.5}])
+        return result(success("5", extremeValueCheck=is_usual, other=True), note=[None, {"é": 1.5}, 10**42 + 1])
 
     events = [(1, "b", "stale.json", text(True), at(0)), (2, "b", "fine.json", text(False), at(0))]
     data = write_tables(tmp_path, result_files=events, reference_weights=[(900.0,)])
     weight_study.recheck_stored_weights(spark, data, settings)
-    [updated] = stored(weight_study.RECHECKED_RESULTS).collect()
+    [updated] = stored(RESULTS).collect()
     assert (updated.file_name, json.loads(updated.file_text)) == ("stale.json", json.loads(text(False)))
 
 
@@ -220,6 +242,12 @@ def test_scoring_uses_the_stored_mixture(spark, data_dir, tmp_path, settings):
     assert weight_study.score_weight_likelihood(spark, without_weights, settings).first().means == means
 
 
+def test_the_density_curve_follows_the_weights_of_today(spark, tmp_path, settings):
+    for level in (100.0, 5000.0):
+        data = write_tables(tmp_path / str(level), reference_weights=[(level + step,) for step in range(9)])
+        assert min(weight_study.mixture_density_curve(spark, data, settings).first().means) >= level
+
+
 def test_every_call_is_answered_or_quarantined(spark, data_dir, settings, stored):
     report = values.dispatch_extractors(spark, data_dir, settings).collect()
     replies = {row.call_id: json.loads(row.reply_json) for row in stored(REPLIES).collect()}
