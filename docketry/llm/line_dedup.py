@@ -63,10 +63,10 @@ def find_repeated_lines(
 ) -> DataFrame:
     """The ``doc_id`` and ``line_no`` (from 0) of every line that has at least this similarity with an earlier line.
 
-    Lines end at line feeds, and are ordered by ``doc_id`` and then by number, so there are no ties. The earlier line may
-    be in the same document, and may be repeated itself. Words lie between ASCII white space, with A-Z lower-cased; a line
-    without words matches nothing, and neither does a null text. Lines of any length are compared whole. Rows without an
-    id are left out, of rows that share one the greatest text counts, and other columns are ignored.
+    Lines end at line feeds, and are ordered by ``doc_id`` and then by number, so there are no ties. The earlier line
+    may be in the same document, and may be repeated itself. Words lie between ASCII white space, with A-Z lower-cased;
+    a line without words matches nothing, and neither does a null text. Lines of any length are compared whole. Rows
+    without an id are left out, of rows that share one the greatest text counts, and other columns are ignored.
     """
     texts = texts_of(one_per_id(docs.select("doc_id", "text")))
     return _later_lines(texts, JaccardThreshold(similarity), per_block, per_bucket)

@@ -27,6 +27,11 @@ CHUNK_BYTES = 4 << 20
 # The last bits of a key tell its kind: 01 for the end token, 11 for a word, and 0 for a longer n-gram.
 _END_OF_TEXT = np.uint64(1)
 
+_QUESTIONS = "chunk long, is_target boolean, bucket long, keys array<long>, counts array<int>"
+_ANSWERS = (
+    "chunk long, bucket long, target array<long>, background array<long>, "
+    "n_words long, n_target long, n_background long"
+)
 _SCORES = "doc_id long, is_target boolean, n_tokens long, target_loss double, background_loss double"
 
 
@@ -109,9 +114,7 @@ def _corpus_counts(chunks: DataFrame, order: int, n_buckets: int) -> DataFrame:
                 n = len(rows["bucket"])
                 yield pa.record_batch({"chunk": pa.repeat(chunk, n), "is_target": pa.repeat(is_target, n), **rows})
 
-    questions = chunks.mapInArrow(ask, "chunk long, is_target boolean, bucket long, keys array<long>, counts array<int>")
-    counts = "chunk long, bucket long, target array<long>, background array<long>"
-    return questions.groupBy("bucket").applyInArrow(_answer, f"{counts}, n_words long, n_target long, n_background long")
+    return chunks.mapInArrow(ask, _QUESTIONS).groupBy("bucket").applyInArrow(_answer, _ANSWERS)
 
 
 def _answer(questions: pa.Table) -> pa.Table:

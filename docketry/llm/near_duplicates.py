@@ -4,7 +4,8 @@
 2. Similar sets share their first common shingle within short prefixes, rarest first. Each shingle that is in several
    prefixes is *led* by the first document that has it there, and a document joins the group of each of its leaders.
    Only these documents fetch their text, once per group rather than once per shingle.
-3. Each group is stored in a ``SetTrie`` and searched by its members. A task passes on one link per document, never pairs.
+3. Each group is stored in a ``SetTrie`` and searched by its members. A task passes on one link per document, never
+   pairs.
 4. A large group is dealt into blocks. Members that these leave outside the group's largest component search all blocks.
 """
 
@@ -45,8 +46,9 @@ def group_near_duplicates(
 
     A document's set is its distinct runs of ``shingle_words`` words, or all its words as one run if it has fewer. Words
     lie between ASCII white space, with A-Z lower-cased, and texts are taken whole. Two documents are linked if their
-    Jaccard similarity is at least ``similarity``, exactly that included. A null or wordless text is linked with nothing.
-    Rows without an id are left out, of rows that share one the greatest text counts, and other columns are ignored.
+    Jaccard similarity is at least ``similarity``, exactly that included. A null or wordless text is linked with
+    nothing. Rows without an id are left out, of rows that share one the greatest text counts, and other columns are
+    ignored.
     """
     texts = texts_of(one_per_id(docs.select("doc_id", "text")))
     return _components(texts, shingle_words, JaccardThreshold(similarity), per_block)

@@ -2,8 +2,8 @@
 
 1. Every window of the length sought belongs to one piece with one anchor; see ``docketry.llm.anchors``. Equal windows
    have equal anchors, so only pieces whose anchor occurs again fetch their bytes.
-2. The pieces of an anchor are sorted twice by ``docketry.llm.suffix_sort``: by the suffix from the anchor on, and by the
-   bytes before it. A window that starts ``d`` bytes before the anchor is repeated exactly if another piece shares
+2. The pieces of an anchor are sorted twice by ``docketry.llm.suffix_sort``: by the suffix from the anchor on, and by
+   the bytes before it. A window that starts ``d`` bytes before the anchor is repeated exactly if another piece shares
    ``d`` bytes in the second array and the rest of the window in the first.
 3. An anchor with too many pieces for one sort is dealt into blocks. Each block reports its own repeats and passes one
    copy of each piece on. Those are cut into narrower pieces, whose windows have more bytes in common to be grouped by.

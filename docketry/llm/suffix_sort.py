@@ -1,7 +1,7 @@
 """Sort chosen suffixes of a byte string by mergesort, comparing them through prefix hashes.
 
-A comparison finds the longest common extension by binary search on span hashes, and then looks at one byte. The finished
-array is verified against the bytes; after a hash collision the sort starts again with another base.
+A comparison finds the longest common extension by binary search on span hashes, and then looks at one byte. The
+finished array is verified against the bytes; after a hash collision the sort starts again with another base.
 """
 
 from dataclasses import dataclass
@@ -61,7 +61,7 @@ class SuffixSorter:
 
 
 def _suffix_array(suffixes: Suffixes, hashes: PrefixHashes, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Bottom-up mergesort of all groups at once. Each suffix of a right run finds its place in the left by bisection."""
+    """Bottom-up mergesort of all groups at once. A right run's suffixes find their places in the left by bisection."""
     sizes = np.diff(offsets)
     place, order = ranges(0, sizes), np.arange(offsets[-1])
     for width in (1 << level for level in range(int(sizes.max() - 1).bit_length())):

@@ -59,8 +59,8 @@ def write_archives(
     """Write a record for each ``page_id``, ``url`` and ``html`` into a new folder. Gives each ``path`` and ``size``.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the smallest id is a response and the others revisit
-    it. A null html is an empty payload, and a null url is ``about:blank``. Rows without an id are left out, of rows that
-    share one the greatest html counts, other columns are ignored, and an empty table writes no file.
+    it. A null html is an empty payload, and a null url is ``about:blank``. Rows without an id are left out, of rows
+    that share one the greatest html counts, other columns are ignored, and an empty table writes no file.
 
     Each task writes one archive under a hidden name and renames it when it is whole, so a retry replaces it.
     """

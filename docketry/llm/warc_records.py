@@ -89,7 +89,7 @@ def _describe(headers: dict[str, str], block: bytes) -> dict[str, Any]:
 
 
 def _read_headers(stream: BinaryIO) -> dict[str, str] | None:
-    """The named fields after a version line, by lower-cased name; None unless they are well formed and give a length."""
+    """The named fields after a version line, by lower-cased name; None unless well formed and giving a length."""
     if not _VERSION_LINE.fullmatch(stream.readline(len(MAGIC) + 3)):
         return None
     headers, name = {}, None

@@ -22,9 +22,12 @@ def components_of_all_pairs(sets, similarity):
     return labels
 
 
+def shingles(words, width):
+    return {b" ".join(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
+
+
 def groups_of_all_pairs(texts, width=5, similarity=0.8):
-    words = {doc_id: words_of(text) for doc_id, text in texts.items()}
-    sets = {i: {b" ".join(w[at : at + width]) for at in range(max(len(w) - width + 1, bool(w)))} for i, w in words.items()}
+    sets = {doc_id: shingles(words_of(text), width) for doc_id, text in texts.items()}
     return sorted((i, len(sets[i]), label) for i, label in components_of_all_pairs(sets, similarity).items())
 
 
@@ -72,7 +75,8 @@ def test_an_empty_table(spark):
 def test_the_trie_links_what_all_pairs_link(seed):
     rng = random.Random(seed)
     sets = {n: set(rng.sample(range(14), rng.randint(1, 10))) for n in range(60)}
-    trie = SetTrie([np.array(sorted(tokens)) for tokens in sets.values()], list(sets), list(sets), JaccardThreshold(0.7))
+    paths = [np.array(sorted(tokens)) for tokens in sets.values()]
+    trie = SetTrie(paths, list(sets), list(sets), JaccardThreshold(0.7))
     for number in sets:
         trie.link(number)
     found = {n: min(other for other in sets if trie.leader(other) == trie.leader(n)) for n in sets}

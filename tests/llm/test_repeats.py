@@ -17,7 +17,7 @@ from tests.llm.corpora import ODD_TEXTS, corpus, edited, prose, sample_dir, samp
 
 def repeats_by_counting(texts, length):
     contents = {doc_id: (text or "").encode() for doc_id, text in texts.items()}
-    windows = {i: [hash(data[at : at + length]) for at in range(len(data) - length + 1)] for i, data in contents.items()}
+    windows = {i: [hash(b[at : at + length]) for at in range(len(b) - length + 1)] for i, b in contents.items()}
     counts = Counter(window for own in windows.values() for window in own)
     for doc_id, data in sorted(contents.items()):
         stays = bytearray(b"\1" * len(data))
