@@ -85,9 +85,9 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise(run_offsets(portion).tolist()))
 
 
-def text_portions(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
+def text_portions(texts: pa.Array, max_bytes: int, bytes_per_row: int = 1) -> Iterator[slice]:
     """Cut a batch of texts into runs small enough for several temporary arrays of one number per byte."""
-    return portions(pc.binary_length(texts).to_numpy() + 1, max_bytes)
+    return portions(pc.binary_length(texts).to_numpy() + bytes_per_row, max_bytes)
 
 
 def scatter(buckets: np.ndarray, **columns: np.ndarray) -> dict[str, pa.Array]:

@@ -24,6 +24,8 @@ DIMENSIONS = 2048
 # The prototypes travel to every task, so their number is bounded.
 MAX_LANGUAGES = 1000
 
+# Within a portion of texts, each row's profile needs as much memory as this much more text would.
+_BYTES_PER_PROFILE = 512
 _PORTION_BYTES = 1 << 20
 _TRIGRAMS_PER_PRODUCT = 512
 _LETTER_BITS = 21
@@ -52,7 +54,7 @@ class LanguageProfiles:
 
         def nearest(texts: pa.Array) -> pa.Array:
             choices, scores = np.full(len(texts), len(prototypes)), np.zeros(len(texts))
-            for part in text_portions(texts, _PORTION_BYTES) if len(prototypes) else ():
+            for part in text_portions(texts, _PORTION_BYTES, _BYTES_PER_PROFILE) if len(prototypes) else ():
                 profiles = _bundle(*_counted(*_trigrams(texts[part])), (part.stop - part.start, prototypes.shape[1]))
                 norms = np.linalg.norm(profiles, axis=1)
                 lettered = np.flatnonzero(norms)
