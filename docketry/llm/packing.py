@@ -25,7 +25,8 @@ from docketry.settings import require
 SEQUENCE_LENGTH = 2048
 PIECES_PER_SHARD = 32_768
 
-_WORDS_PER_CALL = 2048
+_WORDS_PER_CALL = 128
+_DIVIDER = "^"
 _SPACING_PROBE = " Two  words,\tit's 12 .\r\nA  b\x0b\x0cc \n"
 
 
@@ -150,23 +151,32 @@ class _TextTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         by_word = [token for word in _SPACING_PROBE.split() for token in self._ids(word)]
-        self._cache = WordCache(self._encode_words) if by_word == self._ids(_SPACING_PROBE) else None
+        drops_spaces = by_word == self._ids(_SPACING_PROBE) and len(self._ids(_DIVIDER)) == 1
+        self._cache = WordCache() if drops_spaces else None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self._cache:
-            return self._cache.ids_of(Words.split(texts))
+            return self._cache.ids_of(Words.split(texts), self._encode_words)
         encoded = [np.array(self._ids(text), np.int32) for text in texts.to_pylist()]
         return np.concatenate(encoded), offsets_of([len(ids) for ids in encoded])
 
     def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        encoded = []
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, np.int32).tobytes()
-            borders = 4 * np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-            encoded += [ids[start:stop] for start, stop in pairwise(borders.tolist())]
-        return encoded
+        starts = range(0, len(words), _WORDS_PER_CALL)
+        return [ids for start in starts for ids in self._encode_as_one_text(words[start : start + _WORDS_PER_CALL])]
+
+    def _encode_as_one_text(self, words: list[str]) -> list[bytes]:
+        """A call costs more than a word, so many words are encoded together, with a divider after each.
+
+        If a word brings a divider of its own, each half of the words is tried alone.
+        """
+        ids = np.array(self._ids(f" {_DIVIDER} ".join([*words, ""])), np.int32)
+        dividers, half = np.flatnonzero(ids == ids[-1]), len(words) // 2
+        if not half:
+            return [ids[:-1].tobytes()]
+        if len(dividers) > len(words):
+            return self._encode_as_one_text(words[:half]) + self._encode_as_one_text(words[half:])
+        encoded = ids.tobytes()
+        return [encoded[after + 4 : stop] for after, stop in pairwise([-4, *(4 * dividers).tolist()])]

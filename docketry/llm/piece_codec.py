@@ -80,7 +80,7 @@ class _Encoder:
         self._scores = {text: model.scores[number] for text, number in model.ids_of_type(NORMAL).items()}
         self._alphabet = frozenset(text for text in self._scores if len(text) == 1)
         self._verdicts: dict[int, bool] = {}
-        self._cache = WordCache(lambda words: [self._encode_word(word) for word in words])
+        self._cache = WordCache()
 
         # A piece that merging does not even make of its own text is part of no encoding.
         usable = {text: number for text, number in model.ids_of_type(NORMAL).items() if len(self._merge(text)) == 1}
@@ -102,7 +102,7 @@ class _Encoder:
         is_border[offsets] = True
         borders = np.flatnonzero(is_border)
         words = Words.of(binaries(data, borders).view(pa.string()), np.searchsorted(borders, offsets))
-        return lists(*self._cache.ids_of(words))
+        return lists(*self._cache.ids_of(words, lambda new: map(self._encode_word, new)))
 
     def _encode_word(self, word: str) -> bytes:
         if self._alphabet.issuperset(word):

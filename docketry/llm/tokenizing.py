@@ -1,7 +1,8 @@
 """What the subword tokenizers share: their model files on the executors, and a memory of recent words."""
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from itertools import islice
 from typing import Any
 
 import numpy as np
@@ -44,31 +45,25 @@ def once_per_worker(spark: SparkSession, build: Callable[[bytes], Any], model: b
 
 
 class WordCache:
-    """Tokenizes texts word by word, and asks ``encode`` only about words that it has not seen lately.
+    """Tokenizes texts word by word, and remembers the ids of up to about ``capacity`` words.
 
-    ``encode`` gives each word's ids as the bytes of 32-bit integers. Two generations of words are kept.
+    A full cache keeps the half of its words that it met first, which are mostly the common ones; that way a hit costs
+    no bookkeeping.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], words_per_generation: int = 300_000):
-        self._encode = encode
-        self._limit = words_per_generation
-        self._recent: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
-
-    def ids_of(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and the offsets of the texts."""
-        if len(self._recent) > self._limit:
-            self._older, self._recent = self._recent, {}
-        recent, older = self._recent, self._older
-        spellings = words.distinct.to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(recent.get, spellings))
-        absent = [place for place, ids in enumerate(encoded) if ids is None]
-        found = {spellings[place]: older.pop(spellings[place], None) for place in absent}
-        new = [word for word, ids in found.items() if ids is None]
-        found.update(zip(new, self._encode(new), strict=True))
-        for place, ids in zip(absent, found.values(), strict=True):
-            encoded[place] = ids
-        recent.update(found)
+    def __init__(self, capacity: int = 800_000):
+        self._capacity = capacity
+        self._known: dict[str, bytes] = {}
+
+    def ids_of(self, words: Words, encode: Callable[[list[str]], Iterable[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and their offsets. ``encode`` gives new words' ids as 32-bit integers."""
+        if len(self._known) > self._capacity:
+            self._known = dict(islice(self._known.items(), self._capacity // 2))
+        spellings = words.distinct.to_numpy(zero_copy_only=False)
+        encoded = np.fromiter(map(self._known.get, spellings), object, len(spellings))
+        is_new = np.equal(encoded, None)
+        encoded[is_new] = np.fromiter(encode(spellings[is_new].tolist()), object)
+        self._known.update(zip(spellings[is_new], encoded[is_new], strict=True))
 
         known = offsets_of(np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4)
         lengths = np.diff(known)[words.indices]

@@ -51,7 +51,7 @@ def test_the_tree_always_finds_the_tightest_bin(capacity):
 
 @pytest.mark.parametrize("name", [queries.PACKING_TOKENIZER, "byte_bpe_50k.json"])
 def test_odd_rows_over_several_shards_end_up_in_their_sequences(spark, name):
-    texts = dict(enumerate([*ODD_TEXTS, *ODD_TEXTS, "a " * 31, "a " * 32, "a " * 63, prose(1, 20_000)]))
+    texts = dict(enumerate([*ODD_TEXTS, *ODD_TEXTS, "^ x^y ^^ z", "a " * 31, "a " * 32, "a " * 63, prose(1, 20_000)]))
     packed = pack_pieces(cut_pieces(untidy(corpus(spark, texts)), tokenizer_file(name), 32), 32, per_shard=500)
     rows = sorted(packed.collect())
     assert [row[:6] for row in rows] == list(plain_pieces(texts, 32, name))
@@ -74,7 +74,8 @@ def test_an_empty_table(spark):
 
 
 def test_the_word_cache_stays_right_while_it_forgets():
-    cache = WordCache(lambda words: [word.encode("utf-32-le") for word in words], words_per_generation=20)
+    cache = WordCache(capacity=30)
     for seed in range(30):
-        ids, _ = cache.ids_of(Words.split(pa.array([text := prose(seed, 25, vocabulary=80)])))
+        text = prose(seed, 25, vocabulary=80)
+        ids, _ = cache.ids_of(Words.split(pa.array([text])), lambda words: [word.encode("utf-32-le") for word in words])
         assert "".join(map(chr, ids)) == text.replace(" ", "")
