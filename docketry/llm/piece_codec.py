@@ -1,4 +1,4 @@
-"""SentencePiece encoding and decoding for merge-type models, as column functions.
+"""SentencePiece encoding and decoding for merge-type models.
 
 Merging the best pair again and again gives the one sequence of pieces in which all neighbours are *compatible*: merged
 afresh, their joint text falls into the same two pieces. So a text can be encoded from left to right. Take the longest
@@ -9,17 +9,18 @@ last piece back. No position fails twice, which makes the time linear (van Antwe
 import math
 import re
 from array import array
+from collections.abc import Iterator
 from itertools import groupby, pairwise
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.llm.arrays import binaries, bytes_of, lists, offsets_of, owners, portions, ranges, text_portions
-from docketry.llm.corpus import text_or_empty
+from docketry.llm.corpus import text_or_empty, texts_of
 from docketry.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
 from docketry.llm.tokenizing import PORTION_BYTES, WordCache, once_per_worker, read_model
 from docketry.llm.words import Words
@@ -32,7 +33,7 @@ _IDS_PER_PORTION = 1 << 18
 class PieceCodec:
     """Encodes and decodes as the ``sentencepiece`` library does with the model at ``model_path``.
 
-    Both functions work row by row without a shuffle, on texts of any length: repeated rows give repeated results,
+    All three methods work row by row without a shuffle, on texts of any length: repeated rows give repeated results,
     empty tables give none and other columns play no part.
     """
 
@@ -70,6 +71,22 @@ class PieceCodec:
 
         return F.arrow_udf(decode, "string")(ids)
 
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """For every row its ``doc_id``, the ``ids`` of its ``text``, and those ids ``decoded`` again.
+
+        The two column functions would need a Python worker each, and hold a whole batch's ids in both.
+        """
+        encoder, decoder = self._encoder, self._decoder
+
+        def there_and_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part in text_portions(batch["text"], PORTION_BYTES):
+                    ids = encoder().encode(batch["text"][part])
+                    decoded = decoder().decode(ids.flatten(), pc.list_value_length(ids).to_numpy())
+                    yield pa.record_batch({"doc_id": batch["doc_id"][part], "ids": ids, "decoded": decoded})
+
+        return texts_of(docs).mapInArrow(there_and_back, "doc_id long, ids array<int>, decoded string")
+
 
 class _Encoder:
     def __init__(self, content: bytes):

@@ -16,7 +16,7 @@ from docketry.llm.packing import cut_pieces, pack_pieces
 from docketry.llm.piece_codec import PieceCodec
 from docketry.llm.repeats import find_repeats
 from docketry.llm.tokenizing import tokenizer_file
-from docketry.operators.relational import computed_once, spread
+from docketry.operators.relational import spread
 from docketry.storage import scratch_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -91,12 +91,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document as SentencePiece ids and decode them again. Gives their number and digests of both."""
     codec = PieceCodec(spark, tokenizer_file(PIECE_MODEL, tokenizer_dir))
-    docs = read_table(spark, data_dir, "documents")
-    return docs.select("doc_id", computed_once(codec.encode("text")).alias("ids")).select(
+    return codec.round_trip(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
