@@ -13,7 +13,7 @@ from docketry.llm.language import learn_languages
 from docketry.llm.line_dedup import remove_repeated_lines
 from docketry.llm.near_duplicates import drop_near_duplicates
 from docketry.llm.packing import cut_pieces, pack_pieces
-from docketry.llm.queries import PACKING_TOKENIZER, read_table
+from docketry.llm.queries import PACKING_TOKENIZER, read_documents
 from docketry.llm.repeats import remove_repeats
 from docketry.llm.scratch import leaving_only_its_result, save
 from docketry.llm.tokenizing import tokenizer_file
@@ -66,7 +66,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``<sf_dir>/documents.parquet``. Each result is written as Parquet and read by the next."""
-    return _through_all_stages(read_table(spark, sf_dir, "documents"), sf_dir)
+    return _through_all_stages(read_documents(spark, sf_dir), sf_dir)
 
 
 @leaving_only_its_result

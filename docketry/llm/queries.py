@@ -1,6 +1,6 @@
 """Each corpus operator applied, with its usual parameters, to a whole table in ``<data_dir>/<table>.parquet``.
 
-These reports describe texts by sizes and digests. The operators that they call give the texts, ids and files themselves.
+These reports describe texts by sizes and digests. The operators give the texts, ids and files themselves.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,10 +36,8 @@ FROM originals
 """
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table whose first column is its id, spread over all cores if it has too few files to fill them."""
-    rows = spark.read.parquet(f"{data_dir}/{name}.parquet")
-    return spread(rows, rows.columns[0])
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +48,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the language of every document. A third are ``held_out`` from learning, to measure accuracy on."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     found = learn_languages(docs.where(~held_out)).identify("text")
     predictions = docs.select("doc_id", held_out.alias("held_out"), found.alias("found"))
@@ -72,14 +70,14 @@ def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's ``text`` without the lines that nearly repeat an earlier one, and how many characters went."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", F.length("text").alias("n_before"))
+    docs = read_documents(spark, data_dir).select("doc_id", "text", F.length("text").alias("n_before"))
     n_removed = F.coalesce(F.col("n_before") - F.length("text"), F.lit(0)).cast("long")
     return remove_repeated_lines(docs).select("doc_id", n_removed.alias("n_chars_removed"), "text")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document lies in strings of 400 bytes that occur again, and a digest of the rest."""
-    return find_repeats(read_table(spark, data_dir, "documents")).selectExpr(
+    return find_repeats(read_documents(spark, data_dir)).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
@@ -91,7 +89,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document as SentencePiece ids and decode them again. Gives their number and digests of both."""
     codec = PieceCodec(spark, tokenizer_file(PIECE_MODEL, tokenizer_dir))
-    return codec.round_trip(read_table(spark, data_dir, "documents")).select(
+    return codec.round_trip(read_documents(spark, data_dir)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
@@ -103,16 +101,16 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by how like those labelled as good and not toxic it is; the lower, the more alike."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     good = labels.where("quality = 1 AND toxic IS DISTINCT FROM 1").selectExpr("doc_id", "true AS is_good").distinct()
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
     return score_cross_entropy(docs.join(good.hint("shuffle_hash"), "doc_id", "left"), F.col("is_good"))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group all documents that are linked by a Jaccard similarity of 0.8 or more between their five-word shingles."""
-    return group_near_duplicates(read_table(spark, data_dir, "documents"))
+    return group_near_duplicates(read_documents(spark, data_dir))
 
 
 def packing_plan(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where every piece of every document goes when the corpus is packed into sequences of 2,048 tokens."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     return pack_pieces(cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)).drop("ids"))
