@@ -105,7 +105,8 @@ def _candidate_groups(texts: DataFrame, order: RarityOrder, threshold: JaccardTh
     def group(postings: pa.Table) -> pa.Table:
         return _group_postings(postings, threshold, last_rare)
 
-    buckets = texts.mapInArrow(post, _POSTINGS).groupBy("bucket")
+    # Which copies of a line meet in a batch must be the same when a lost task runs again, hence the order.
+    buckets = texts.sortWithinPartitions("doc_id").mapInArrow(post, _POSTINGS).groupBy("bucket")
     groups = buckets.applyInArrow(group, "group long, doc_id long, line_no int").distinct()
     return save(groups).withColumns({"member": F.hash(*_LINE), "weight": F.lit(1)})
 
@@ -127,7 +128,7 @@ def _word_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _postings(
     batches: Iterator[pa.RecordBatch], sets_of: _SetsOf, threshold: JaccardThreshold, n_buckets: int, rare: int
 ) -> Iterator[pa.RecordBatch]:
-    """A posting for each prefix token of each line.
+    """A posting for each prefix token of each line, from documents in the order of their ids.
 
     Of the exact copies of a line that are at hand, only the first posts its prefix. The others get one posting of size
     0, whose token names the first and is their group. Those postings and the ones of common tokens, which are groups
@@ -135,7 +136,7 @@ def _postings(
     """
     for batch in batches:
         for part in text_portions(batch["text"], PORTION_BYTES):
-            docs = batch[part].sort_by("doc_id")
+            docs = batch[part]
             lines = pc.split_pattern(docs["text"], "\n")
             n_lines = pc.list_value_length(lines).to_numpy()
             doc_id, line_no = docs["doc_id"].to_numpy().repeat(n_lines), ranges(0, n_lines).astype(np.int32)
