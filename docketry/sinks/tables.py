@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from docketry.operators.relational import latest, narrowed
 from docketry.schemas import Table
-from docketry.storage import SharedPath
+from docketry.storage import MARK_SUCCESS, SharedPath
 
 # A stream may never stop, so it folds its last writes into one when there are this many, and likewise those folds.
 MOST_STREAM_WRITES = 100
@@ -115,7 +115,7 @@ class StoredTable:
         self._save(self._resolved(writes), number, f"{mode}-folds.{writes[0]['number']}-")
 
     def _save(self, rows: DataFrame, number: int, description: str) -> None:
-        writer = rows.select(*self.table.columns).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer = rows.select(*self.table.columns).write.options(**MARK_SUCCESS)
         writer.parquet(f"{self.path}/{number:010d}-{description}{uuid.uuid4().hex[:8]}")
 
     def _resolved(self, writes: list[re.Match], versions: DataFrame | None = None) -> DataFrame:

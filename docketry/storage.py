@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docketry.settings import require
 
+# A folder counts as complete once it holds a file ``_SUCCESS``, which a cluster may otherwise have turned off.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+
 _scope_folders: ContextVar[list["SharedPath"] | None] = ContextVar("scope_folders", default=None)
 
 

@@ -181,12 +181,12 @@ def stream_watch_result_folder(spark: SparkSession, data_dir: str, settings: Set
 
 def _ticket_loader(run: Run) -> Callable[[Run, DataFrame], DataFrame]:
     """``stages.load_results`` for a batch, which reads only the images whose names open as its documents do."""
-    all_images = Lookup(run, IMAGE_OBJECTS, F.substring("file_name", 1, _OPENING))
+    all_images = Lookup(run, IMAGE_OBJECTS, f"left(file_name, {_OPENING})")
 
     def load(run: Run, events: DataFrame) -> DataFrame:
         documents = tickets.documents_named(events)
         if documents.where(F.length("doc_id") < _OPENING).isEmpty():
-            images = all_images.around(documents, F.substring("doc_id", 1, _OPENING))
+            images = all_images.around(documents, f"left(doc_id, {_OPENING})")
         else:
             images = all_images.whole()
         return stages.load_results(run, events, tickets.find_images(documents, images))

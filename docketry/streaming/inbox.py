@@ -16,7 +16,7 @@ from docketry.run import Run
 from docketry.schemas import Table
 from docketry.sources.files import FOLDER_TABLES
 from docketry.sources.folders import list_files
-from docketry.storage import SharedPath, materialize, scratch_scope
+from docketry.storage import MARK_SUCCESS, SharedPath, materialize, scratch_scope
 
 
 class Inbox:
@@ -49,7 +49,7 @@ class Inbox:
     def _add(self, rows: DataFrame, n_rows: int, name: str) -> None:
         """Spark streams whole files, so the rows are cut into enough of them for several batches."""
         draft = self._folder / f"drafts/{uuid.uuid4().hex}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer = rows.write.options(**MARK_SUCCESS)
         writer.option("maxRecordsPerFile", math.ceil(n_rows / self._run.settings.backlog_batches)).parquet(str(draft))
         draft.move_to(self._folder / f"pickups/{name}")
 

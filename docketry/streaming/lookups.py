@@ -1,13 +1,15 @@
 """Large tables in which every batch of a stream looks up a few keys."""
 
 import math
+import re
+import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketry.run import Run
 from docketry.schemas import Table
-from docketry.storage import scratch_folder
+from docketry.storage import MARK_SUCCESS, SharedPath
 
 ROWS_PER_BUCKET = 20_000
 
@@ -18,28 +20,36 @@ MAX_BUCKETS = 50_000
 class Lookup:
     """An input laid out once in folders by the hash of ``key``, so that a batch reads only the folders of its keys.
 
-    That holds for a Parquet input while it keeps its files. One that changes under the stream is read as it is then.
+    The layout is kept under the output folder for later runs. It serves a Parquet input for as long as that stays the
+    same; one that changes under the stream, or has another format, is read as it is then.
     """
 
-    def __init__(self, run: Run, table: Table, key: Column | str):
-        self._run, self._table, self._files = run, table, None
+    def __init__(self, run: Run, table: Table, key: str):
+        self._run, self._table, self._state = run, table, None
+        self._input = SharedPath(run.spark, run.locations[table.name].path)
         if run.locations[table.name].format == "parquet":
-            rows, folder = run.read(table), str(scratch_folder(run.spark, "lookup"))
-            self._files = set(rows.inputFiles())
+            self._state = self._input.state()
+            rows = self.whole()
             self._n_buckets = min(MAX_BUCKETS, max(1, math.ceil(rows.count() / ROWS_PER_BUCKET)))
-            bucketed = rows.withColumn("bucket", self._bucket(key))
-            bucketed.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(folder)
-            self._bucketed = run.spark.read.schema(bucketed.schema).parquet(folder)
+            name = "-".join([*re.findall(r"\w+", key), str(self._n_buckets), self._state])
+            self._bucketed = _laid_out(rows.withColumn("bucket", self._bucket(key)), run.output / f"lookups/{name}")
 
     def whole(self) -> DataFrame:
         return self._run.read(self._table)
 
-    def around(self, batch: DataFrame, key: Column | str) -> DataFrame:
-        """At least the rows whose key is some ``key`` of the batch."""
-        if set((rows := self.whole()).inputFiles()) != self._files:
-            return rows
+    def around(self, batch: DataFrame, key: str) -> DataFrame:
+        """At least the rows whose key is some ``key`` of the batch. Keys are SQL expressions."""
+        if self._state is None or self._state != self._input.state():
+            return self.whole()
         [buckets] = batch.agg(F.collect_set(self._bucket(key))).first()
         return self._bucketed.where(f"bucket IN ({', '.join(map(str, buckets or [-1]))})").drop("bucket")
 
-    def _bucket(self, key: Column | str) -> Column:
-        return F.pmod(F.xxhash64(key), F.lit(self._n_buckets)).cast("int")
+    def _bucket(self, key: str) -> Column:
+        return F.expr(f"int(pmod(xxhash64({key}), {self._n_buckets}))")
+
+
+def _laid_out(rows: DataFrame, attempts: SharedPath) -> DataFrame:
+    if not attempts.folders_holding("_SUCCESS"):
+        writer = rows.hint("rebalance", "bucket").write.options(**MARK_SUCCESS).partitionBy("bucket")
+        writer.parquet(f"{attempts}/{uuid.uuid4().hex}")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{attempts}/{attempts.folders_holding('_SUCCESS')[0]}")
