@@ -27,6 +27,7 @@ from docketry.llm.groups import against_all_blocks, in_blocks, map_groups
 from docketry.llm.scratch import leaving_only_its_result, save
 from docketry.llm.token_sets import PORTION_BYTES, JaccardThreshold, RarityOrder, TokenSets
 from docketry.llm.words import Words
+from docketry.operators.relational import computed_once
 
 SIMILARITY = 0.8
 LINES_PER_BLOCK = 2048
@@ -52,7 +53,7 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     lines = marked.withColumn("lines", F.when(F.col("gone").isNotNull(), F.split("row.text", "\n")))
     kept = F.expr("transform(array_except(sequence(0, size(lines) - 1), gone), line_no -> lines[line_no])")
     text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
-    return lines.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    return lines.select(computed_once(F.col("row").withField("text", text)).alias("row")).select("row.*")
 
 
 def find_repeated_lines(

@@ -70,29 +70,26 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, per_shard: i
 
     Pieces are dealt by the hash of ``doc_id`` and ``piece`` into shards of about ``per_shard``, so every shard has the
     corpus's mix of lengths, however common one length or long one document is. Packing shards apart leaves about one
-    more partly filled sequence each. Equal lengths are placed in the order of ``doc_id`` and ``piece``.
+    more partly filled sequence each. Equal lengths are placed in the order of ``doc_id`` and ``piece``. A task that
+    packs sees only lengths, never token ids.
 
     Every row comes back with its other columns; earlier columns of the two new names are replaced. A row whose length
     is null, not positive or above ``capacity`` gets nulls.
     """
-    rows = save(pieces.drop("sequence_id", "offset"))
+    whole = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"))
+    rows = save(whole.withColumn("number", F.monotonically_increasing_id()))
     n_shards = max(1, math.ceil(rows.count() / per_shard))
-    shard = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(n_shards)).alias("shard")
-    dealt = rows.select(shard, "doc_id", "piece", F.col("length").cast("long"), F.struct("*").alias("row"))
-
-    def pack(table: pa.Table) -> pa.Table:
-        keys = table.select(["length", "doc_id", "piece"]).append_column("at", pa.array(np.arange(len(table))))
-        keys = keys.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
-        lengths = keys["length"].fill_null(0).to_numpy()
-        fits = (lengths > 0) & (lengths <= capacity)
-        places = np.full((len(table), 2), -1)
-        places[keys["at"].to_numpy()[fits]] = np.reshape(best_fit(lengths[fits].tolist(), capacity), (-1, 2))
-        bins, offsets = places.T
-        sequence_ids = pa.array(bins * n_shards + table["shard"][0].as_py(), mask=bins < 0)
-        return pa.table({"row": table["row"], "sequence_id": sequence_ids, "offset": pa.array(offsets, mask=bins < 0)})
-
-    schema = dealt.select("row").schema.add("sequence_id", "long").add("offset", "long")
-    return dealt.groupBy("shard").applyInArrow(pack, schema).select("row.*", "sequence_id", "offset")
+    sizes = rows.select("number", "row.doc_id", "row.piece", F.col("row.length").cast("long").alias("length"))
+
+    def pack(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
+        bins, offsets = np.array(best_fit(shard["length"].to_pylist(), capacity)).T
+        return pa.table({"number": shard["number"], "sequence_id": bins * n_shards + key[0].as_py(), "offset": offsets})
+
+    dealt = sizes.withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(n_shards)))
+    shards = dealt.where(F.col("length").between(1, capacity)).groupBy("shard")
+    places = shards.applyInArrow(pack, "number long, sequence_id long, offset long")
+    return rows.join(places.hint("shuffle_hash"), "number", "left").select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

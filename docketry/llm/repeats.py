@@ -23,6 +23,7 @@ from docketry.llm.corpus import one_per_id, with_findings
 from docketry.llm.groups import in_blocks, map_groups
 from docketry.llm.scratch import leaving_only_its_result, save
 from docketry.llm.suffix_sort import Suffixes, SuffixSorter
+from docketry.operators.relational import computed_once
 from docketry.settings import require
 
 MIN_REPEAT_BYTES = 400
@@ -68,7 +69,8 @@ def _with_cuts(docs: DataFrame, window: int, per_block: int, whole_characters: b
     texts = docs.select(F.col("doc_id").cast("long"), _bytes("text").alias("text"))
     cut_out = F.arrow_udf(cut, "spans array<struct<start: long, end: long>>, kept binary")
     marked = with_findings(docs, _repeated_spans(texts, window, per_block))
-    return marked.withColumn("cut", cut_out(_bytes("row.text"), "spans.repeat_start", "spans.repeat_end"))
+    outcome = cut_out(_bytes("row.text"), "spans.repeat_start", "spans.repeat_end")
+    return marked.withColumn("cut", computed_once(outcome))
 
 
 @leaving_only_its_result

@@ -10,6 +10,9 @@ from docketry.storage import SharedPath, scratch_folder, scratch_scope, session_
 # Rows may hold megabytes each, so row groups are kept small and their size is checked after every row.
 _PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
 
+# Tasks work on a few megabytes at a time, while both the JVM and Python hold on to the memory of their largest batch.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+
 # Once a step is saved its shuffle files are never read again, so they need not wait for a garbage collection.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -18,7 +21,8 @@ def save(frame: DataFrame, folder: SharedPath | None = None) -> DataFrame:
     """Compute a frame once, and give a frame without lineage that reads the result."""
     spark = frame.sparkSession
     path = str(folder or scratch_folder(spark, "step"))
-    frame.write.options(**_PARQUET_OPTIONS).parquet(path)
+    with session_options(spark, _SMALL_BATCHES):
+        frame.write.options(**_PARQUET_OPTIONS).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

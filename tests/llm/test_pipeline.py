@@ -1,7 +1,6 @@
 import pytest
 
 import corpus_pipeline
-from docketry.llm.scratch import save
 from docketry.operators.relational import small_frame
 from tests.llm.corpora import ODD_TEXTS, corpus, sample_rows, untidy
 from tests.llm.test_packing import count_gapless_sequences, plain_pieces
@@ -30,9 +29,11 @@ def story():
 
 
 @pytest.mark.parametrize("number", range(4))
-def test_each_stage_acts_on_its_own_case_and_leaves_the_rest_alone(spark, story, number):
+def test_each_stage_acts_on_its_own_case_and_leaves_the_rest_alone(spark, story, capsys, number):
     docs = untidy(documents(spark, story[number]))
-    result = save(corpus_pipeline.STAGES[number][1](spark, docs, ""))
+    result = corpus_pipeline.STAGES[number][1](spark, docs, "")
+    result.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") <= 1
     assert result.dtypes == docs.dtypes
     assert sorted(row[:5] for row in result.collect()) == documents(spark, story[number + 1]).collect()
 
