@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from docketry.llm.arrays import elements, ranges, run_starts, scatter, text_portions
+from docketry.operators.relational import shuffle_partitions
 from docketry.settings import require
 
 PORTION_BYTES = 2 << 20
@@ -18,7 +19,8 @@ PORTION_BYTES = 2 << 20
 # Tokens are counted in 2 ** 21 cells, so what is collected and broadcast has one size for every corpus.
 _CELL_BITS = 21
 _REST_BITS = 64 - _CELL_BITS
-_CELLS_PER_BUCKET = 1 << 15
+
+Tokenize = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
 class JaccardThreshold:
@@ -83,20 +85,8 @@ class RarityOrder:
     some candidates but never a match, because prefix filters are exact under any order.
     """
 
-    def __init__(self, texts: DataFrame, tokenize: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]):
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            seen = np.zeros(1 << _CELL_BITS, np.int64)
-            for batch in batches:
-                for part in text_portions(batch["text"], PORTION_BYTES):
-                    tokens, _ = tokenize(batch["text"][part])
-                    np.add.at(seen, (tokens >> _REST_BITS).view(np.int64), 1)
-            cells = np.flatnonzero(seen).astype(np.int32)
-            yield pa.record_batch(scatter(cells // _CELLS_PER_BUCKET, cells=cells, counts=seen[cells]))
-
-        schema = "bucket long, cells array<int>, counts array<long>"
-        totals = texts.select("text").mapInArrow(count, schema).groupBy("bucket").applyInArrow(_add_up, schema).toArrow()
-        counts = np.zeros(1 << _CELL_BITS, np.int64)
-        counts[elements(totals["cells"])[0]] = elements(totals["counts"])[0]
+    def __init__(self, texts: DataFrame, tokenize: Tokenize):
+        counts = _cell_counts(texts, tokenize)
         by_count = np.argsort(counts, kind="stable")
         ranks = np.empty(len(counts), np.uint32)
         ranks[by_count] = np.arange(len(counts))
@@ -123,11 +113,28 @@ class RarityOrder:
         return (int(n_rare_cells) << _REST_BITS) - 1
 
 
-def _add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    first_cell = key[0].as_py() * _CELLS_PER_BUCKET
-    counts = np.zeros(_CELLS_PER_BUCKET, np.int64)
-    for batch in batches:
-        np.add.at(counts, elements(batch["cells"])[0] - first_cell, elements(batch["counts"])[0])
-    used = np.flatnonzero(counts)
-    cells = (used + first_cell).astype(np.int32)
-    yield pa.record_batch(scatter(cells // _CELLS_PER_BUCKET, cells=cells, counts=counts[used]))
+def _cell_counts(texts: DataFrame, tokenize: Tokenize) -> np.ndarray:
+    """Every task counts into cells of its own, and ranges of cells are added up on all tasks."""
+    per_bucket = -(-(1 << _CELL_BITS) // (4 * shuffle_partitions(texts)))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(1 << _CELL_BITS, np.int64)
+        for batch in batches:
+            for part in text_portions(batch["text"], PORTION_BYTES):
+                tokens, _ = tokenize(batch["text"][part])
+                np.add.at(seen, (tokens >> _REST_BITS).view(np.int64), 1)
+        cells = np.flatnonzero(seen).astype(np.int32)
+        yield pa.record_batch(scatter(cells // per_bucket, cells=cells % per_bucket, counts=seen[cells]))
+
+    def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(per_bucket, np.int64)
+        for batch in batches:
+            np.add.at(sums, elements(batch["cells"])[0], elements(batch["counts"])[0])
+        yield pa.record_batch({"bucket": [key[0].as_py()], "counts": [sums]})
+
+    partial = texts.select("text").mapInArrow(count, "bucket long, cells array<int>, counts array<long>")
+    totals = partial.groupBy("bucket").applyInArrow(add_up, "bucket long, counts array<long>").toArrow()
+    counts = np.zeros((1 << _CELL_BITS) + per_bucket, np.int64)
+    sums, offsets = elements(totals["counts"])
+    counts[ranges(np.asarray(totals["bucket"]) * per_bucket, np.diff(offsets))] = sums
+    return counts[: 1 << _CELL_BITS]
