@@ -8,10 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.llm.arrays import portions, run_offsets
-from docketry.operators.relational import salted_join
+from docketry.llm.scratch import save
+from docketry.llm.token_sets import JaccardThreshold
+from docketry.operators.relational import salted_join, shuffle_partitions
 
 _ROWS_PER_CALL = 2048
 
+# A group of less weight than this is never worth splitting for balance.
+_LEAST_CAPACITY = 100
+
 GroupFunction = Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch]
 
 
@@ -41,27 +46,58 @@ def map_groups(
     return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
 
 
-def in_blocks(members: DataFrame, capacity: int, name: str = "block", min_members: int = 2) -> DataFrame:
+def in_blocks(members: DataFrame, capacity: int, min_members: int = 2) -> DataFrame:
     """Deal the members of each ``group`` into blocks whose ``weight`` adds up to about ``capacity`` at most.
 
-    ``member`` tells the rows of a group apart. Adds the columns ``block`` and ``n_blocks``, or the like for another
-    ``name``, and leaves out the groups with fewer than ``min_members``.
+    ``member`` tells the rows of a group apart. Adds the columns ``block`` and ``n_blocks``, and leaves out the groups
+    with fewer than ``min_members``.
+    """
+    sizes = members.groupBy("group").agg(F.sum("weight").alias("total"), F.count("*").alias("n_members"))
+    sizes = save(sizes.where(F.col("n_members") >= min_members))
+    counts = sizes.select("group", F.ceil(F.col("total") / _balanced(capacity, sizes)).alias("n_blocks"))
+    sized = _with_group_figures(members.drop("block", "n_blocks"), counts)
+    return sized.withColumn("block", F.expr("pmod(xxhash64(group, member, n_blocks), n_blocks)"))
+
+
+def with_enough_left(members: DataFrame, threshold: JaccardThreshold) -> DataFrame:
+    """The positional filter for whole groups of sets, which keeps a common template from making a crowd.
+
+    ``rest`` is how many tokens of a set of this ``size`` remain from the first that put it in its group. A member goes
+    if that is too few even for the group's smallest set. It ``is_strong`` if that would do for a set of its own size,
+    which holds for the smaller of any two similar sets.
     """
-    count = f"n_{name}s"
-    sizes = members.groupBy("group").agg(F.ceil(F.sum("weight") / capacity).alias(count), F.count("*").alias("size"))
-    sizes = sizes.where(F.col("size") >= min_members).drop("size").hint("shuffle_hash")
-    sized = salted_join(members.drop(name, count), sizes, "group", spread_by="member", how="inner")
-    return sized.withColumn(name, F.pmod(F.xxhash64("group", "member", count), F.col(count)))
+    sized = _with_group_figures(members, members.groupBy("group").agg(F.min("size").alias("least")))
+    rest, size = F.col("rest"), F.col("size")
+    hopeful = sized.where(threshold.is_met(rest, size, F.col("least")))
+    return save(hopeful.withColumn("is_strong", threshold.is_met(rest, size, size)).drop("size", "rest", "least"))
 
 
-def against_all_blocks(members: DataFrame, probes: DataFrame) -> DataFrame:
-    """Let each of a few ``probes`` meet all ``members`` of its group, in cells of bounded size.
+def against_all_members(members: DataFrame, probes: DataFrame, capacity: int) -> DataFrame:
+    """Let some members, the ``probes``, meet all ``members`` of their group where one of the two ``is_strong``.
 
-    The members have been dealt into blocks; the probes are some of them, dealt again under the name ``part``. A cell
-    is a value of ``group``, ``block`` and ``part``, and ``is_probe`` tells its two kinds of row apart.
+    They meet in cells of bounded weight, which are the values of ``group``, ``block`` and ``part``. There ``is_probe``
+    tells the two kinds of row apart.
     """
-    part_counts = probes.select("group", "n_parts").distinct()
-    stored = salted_join(members, part_counts, "group", spread_by="member", how="inner")
-    stored = stored.withColumn("part", F.expr("explode(sequence(0L, n_parts - 1))"))
-    asking = probes.withColumn("block", F.expr("explode(sequence(0L, n_blocks - 1))"))
-    return stored.withColumn("is_probe", F.lit(False)).unionByName(asking.withColumn("is_probe", F.lit(True)))
+    stored = members.selectExpr("*", "false AS is_probe", "explode(array_distinct(array(true, NOT is_strong))) AS kind")
+    asking = probes.selectExpr("*", "true AS is_probe", "is_strong AS kind")
+    rows = stored.unionByName(asking).withColumn("group", F.xxhash64("group", "kind")).drop("block", "n_blocks")
+    totals = "sum(weight) FILTER (WHERE NOT is_probe) AS total", "sum(weight) FILTER (WHERE is_probe) AS asking"
+    sizes = save(rows.groupBy("group").agg(*map(F.expr, totals)).dropna())
+    capacity = _balanced(capacity, sizes)
+    counts = sizes.selectExpr("group", f"ceil(total / {capacity}) AS n_blocks", f"ceil(asking / {capacity}) AS n_parts")
+    cells = _with_group_figures(rows, counts).selectExpr(
+        "*",
+        "pmod(xxhash64(member), IF(is_probe, n_parts, n_blocks)) AS own",
+        "explode(sequence(0L, IF(is_probe, n_blocks, n_parts) - 1)) AS other",
+    )
+    return cells.selectExpr("*", "IF(is_probe, other, own) AS block", "IF(is_probe, own, other) AS part")
+
+
+def _with_group_figures(members: DataFrame, figures: DataFrame) -> DataFrame:
+    return salted_join(members, figures.hint("shuffle_hash"), "group", spread_by="member", how="inner")
+
+
+def _balanced(capacity: int, sizes: DataFrame) -> int:
+    """A block is kept below the capacity if that is more than a task's share of all weight."""
+    share = (sizes.agg(F.sum("total")).first()[0] or 0) // shuffle_partitions(sizes)
+    return min(capacity, max(share, _LEAST_CAPACITY))

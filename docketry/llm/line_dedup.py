@@ -13,7 +13,7 @@ import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +21,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.llm.arrays import elements, mix, owners, ranges, run_offsets, scatter, text_portions, unite
+from docketry.llm.arrays import elements, mix, ranges, run_offsets, scatter, text_portions, unite
 from docketry.llm.corpus import one_per_id, texts_of, with_findings
-from docketry.llm.groups import against_all_blocks, in_blocks, map_groups
+from docketry.llm.groups import against_all_members, in_blocks, map_groups, with_enough_left
 from docketry.llm.scratch import leaving_only_its_result, save
 from docketry.llm.token_sets import PORTION_BYTES, JaccardThreshold, RarityOrder, TokenSets
 from docketry.llm.words import Words
@@ -33,6 +33,7 @@ SIMILARITY = 0.8
 LINES_PER_BLOCK = 2048
 POSTINGS_PER_BUCKET = 250_000
 
+_STEPS_BETWEEN_UNIONS = 16
 _LINE = ["doc_id", "line_no"]
 _POSTINGS = (
     "bucket long, token array<long>, doc_id array<long>, line_no array<int>, size array<int>, position array<int>, "
@@ -84,17 +85,18 @@ def _later_lines(texts: DataFrame, threshold: JaccardThreshold, per_block: int,
 
     members = _with_lines(texts, in_blocks(_candidate_groups(texts, order, threshold, per_bucket), per_block))
     found = matched(members, "group", "block")
-    standing = split = members.where("n_blocks > 1")
-    n_crowded = math.inf
-    while not split.isEmpty():
-        standing = save(in_blocks(standing.join(found, _LINE, "left_anti"), per_block, "part", min_members=1))
-        crowded, n_before = standing.where("n_parts > 1"), n_crowded
-        # Every block of copies leaves its first line standing, so many of those are first matched among themselves.
+    if (split := members.where("n_blocks > 1")).isEmpty():
+        return found.distinct()
+
+    # Every block of copies leaves its first line standing. Those are matched with each other while that halves them.
+    standing, n_before = split, math.inf
+    while True:
+        standing = save(in_blocks(standing.join(found, _LINE, "left_anti"), per_block, min_members=1))
+        crowded = standing.where("n_blocks > 1")
         if not 0 < (n_crowded := crowded.count()) < n_before / 2:
-            found = found.union(matched(against_all_blocks(split, standing), "group", "block", "part"))
             break
-        found = found.union(matched(crowded, "group", "part"))
-    return found.distinct()
+        found, n_before = found.union(matched(crowded, "group", "block")), n_crowded
+    return found.union(matched(against_all_members(split, standing, per_block), "group", "block", "part")).distinct()
 
 
 def _candidate_groups(texts: DataFrame, order: RarityOrder, threshold: JaccardThreshold, per_bucket: int) -> DataFrame:
@@ -108,8 +110,9 @@ def _candidate_groups(texts: DataFrame, order: RarityOrder, threshold: JaccardTh
 
     # Which copies of a line meet in a batch must be the same when a lost task runs again, hence the order.
     buckets = texts.sortWithinPartitions("doc_id").mapInArrow(post, _POSTINGS).groupBy("bucket")
-    groups = buckets.applyInArrow(group, "group long, doc_id long, line_no int").distinct()
-    return save(groups).withColumns({"member": F.hash(*_LINE), "weight": F.lit(1)})
+    members = buckets.applyInArrow(group, "group long, doc_id long, line_no int, size long, rest long")
+    members = save(members.groupBy("group", *_LINE).agg(F.max("size").alias("size"), F.max("rest").alias("rest")))
+    return with_enough_left(members.withColumns({"member": F.hash(*_LINE), "weight": F.lit(1)}), threshold)
 
 
 def _with_lines(texts: DataFrame, members: DataFrame) -> DataFrame:
@@ -165,47 +168,60 @@ def _group_postings(postings: pa.Table, threshold: JaccardThreshold, rare: int)
     columns = {name: elements(postings[name])[0] for name in postings.column_names if name != "bucket"}
     group, size = columns["token"].view(np.uint64).copy(), columns["size"].astype(np.int64)
     is_member = (group > rare) | (size == 0)
+    rest = size - columns["position"]
 
     rows = np.flatnonzero(~is_member)
     rows = rows[np.lexsort((size[rows], group[rows]))]
+    rows = rows[threshold.is_met(rest[rows], size[rows], size[rows][_list_starts(group[rows])])]
     bits = (columns[name][rows].view(np.uint64) for name in ("low_bits", "high_bits"))
-    roots = _connect_candidates(group[rows], size[rows], columns["position"][rows], *bits, threshold)
+    roots = _connect_candidates(group[rows], size[rows], rest[rows], *bits, threshold)
 
     # A group is named after a line, not its token, so lines that share many prefix tokens are still one group.
     least_names = np.full(len(rows), np.iinfo(np.uint64).max)
     np.minimum.at(least_names, roots, _line_names(columns["doc_id"][rows], columns["line_no"][rows]))
     group[rows], is_member[rows] = least_names[roots], np.bincount(roots)[roots] > 1
-    return pa.table({"group": group.view(np.int64), **{name: columns[name] for name in _LINE}}).filter(is_member)
+    lines = {name: columns[name] for name in _LINE}
+    return pa.table({"group": group.view(np.int64), **lines, "size": size, "rest": rest}).filter(is_member)
+
+
+def _list_starts(token: np.ndarray) -> np.ndarray:
+    """For each of the sorted postings, the first one of its token."""
+    offsets = run_offsets(token)
+    return offsets[:-1].repeat(np.diff(offsets))
 
 
 def _connect_candidates(
     token: np.ndarray,
     size: np.ndarray,
-    position: np.ndarray,
+    rest: np.ndarray,
     low_bits: np.ndarray,
     high_bits: np.ndarray,
     threshold: JaccardThreshold,
 ) -> np.ndarray:
     """Connect the postings, sorted by token and size, that no filter tells apart. Gives the root of each one.
 
-    All postings step through their longer partners together. They skip runs of partners that they are connected with
-    already, so a crowd of near copies costs no more than its size.
+    All postings first try the shortest line of their token, and then step together through their longer partners. They
+    skip runs of partners that they are connected with already, so a crowd of near copies costs no more than its size.
     """
-    n = len(token)
-    lists_before = owners(np.diff(run_offsets(token))) << 32
-    stop = np.searchsorted(lists_before + threshold.least_partner(size), lists_before + size, side="right")
+
+    def possible(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        # Each token flips one of 128 bits, so every bit that differs is a token that only one of the lines has.
+        n_apart = np.bitwise_count(low_bits[a] ^ low_bits[b]) + np.bitwise_count(high_bits[a] ^ high_bits[b])
+        most_shared = np.minimum((size[a] + size[b] - n_apart) // 2, np.minimum(rest[a], rest[b]))
+        passes = threshold.is_met(most_shared, size[a], size[b])
+        return np.array([a[passes], b[passes]])
+
+    n, starts = len(token), _list_starts(token)
+    longest = np.clip(threshold.largest_partner(size, rest), 0, size.max(initial=0))
+    stop = np.searchsorted(starts << 32 | size, starts << 32 | longest, side="right")
     roots, run_end = np.arange(n), np.arange(1, n + 1)
-    a, b, links, step = np.arange(n), np.arange(1, n + 1), [], 0
+    a, b, links, step = roots, run_end, [possible(starts, roots)], 0
     while len(a):
         within_length = b < stop[a]
         a, b, step = a[within_length], b[within_length], step + 1
-        needed = threshold.least_overlap(size[a], size[b])
-        # Each token flips one of 128 bits, so every bit that differs is a token that only one of the lines has.
-        n_apart = np.bitwise_count(low_bits[a] ^ low_bits[b]) + np.bitwise_count(high_bits[a] ^ high_bits[b])
-        possible = (size[a] + size[b] - n_apart >= 2 * needed) & (size[a] - position[a] >= needed)
-        possible &= size[b] - position[b] >= needed
-        links.append(np.array([a[possible], b[possible]]))
-        if step.bit_count() == 1 or sum(found.shape[1] for found in links) > n or not len(a):
+        if (found := possible(a, b)).size or not links:
+            links.append(found)
+        if step.bit_count() == 1 or len(links) > _STEPS_BETWEEN_UNIONS or not len(a):
             roots, links = unite(roots, *np.hstack(links)), []
             runs = run_offsets(roots)
             run_end = runs[1:].repeat(np.diff(runs))
@@ -225,25 +241,27 @@ def _join_cells(
         index = defaultdict(list)
         for row in range(start, stop):
             tokens = sets[row].tolist()
-            prefix, whole = tokens[: threshold.prefix_length(len(tokens))], frozenset(tokens)
+            size, whole = len(tokens), frozenset(tokens)
+            n_strong = size - threshold.least_overlap(size, size) + 1
+            prefix = [(tokens[at], size - at, at < n_strong) for at in range(threshold.prefix_length(size))]
             if roles[row] is not False and _has_match(names[row], prefix, whole, index, threshold):
                 repeated.append(row)
             if not roles[row] and row + 1 < stop:
-                for position, token in enumerate(prefix):
-                    index[token].append((names[row], position, whole))
+                for token, rest, is_strong in prefix:
+                    index[token, is_strong].append((names[row], rest, whole))
     return rows.select(_LINE).take(pa.array(repeated, pa.int64()))
 
 
-def _has_match(name: int, prefix: list[int], tokens: frozenset[int], index: dict, threshold: JaccardThreshold) -> bool:
+def _has_match(name: int, prefix: list[tuple], tokens: frozenset, index: dict, threshold: JaccardThreshold) -> bool:
+    """The first common token of similar lines is *strong* in one of them: early enough for a partner of equal size."""
     size, tried = len(tokens), {name}
-    for position, token in enumerate(prefix):
-        for other_name, other_position, other in index.get(token, ()):
-            if other_name in tried or min(size, len(other)) < threshold.least_partner(max(size, len(other))):
-                continue
-            tried.add(other_name)
-            needed = threshold.least_overlap(size, len(other))
-            if min(size - position, len(other) - other_position) >= needed and len(tokens & other) >= needed:
-                return True
+    for token, rest, is_strong in prefix:
+        weak = index.get((token, False), ()) if is_strong else ()
+        for other_name, other_rest, other in chain(index.get((token, True), ()), weak):
+            if other_name not in tried and threshold.is_met(min(rest, other_rest), size, len(other)):
+                if threshold.is_met(len(tokens & other), size, len(other)):
+                    return True
+                tried.add(other_name)
     return False
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from docketry.llm.arrays import lists, mix, offsets_of, ranges, text_portions
 from docketry.llm.corpus import one_per_id, texts_of, with_findings
-from docketry.llm.groups import against_all_blocks, in_blocks, map_groups
+from docketry.llm.groups import against_all_members, in_blocks, map_groups, with_enough_left
 from docketry.llm.scratch import leaving_only_its_result, save
 from docketry.llm.set_trie import SetTrie
 from docketry.llm.token_sets import PORTION_BYTES, JaccardThreshold, RarityOrder, TokenSets
@@ -74,7 +74,7 @@ def _components(texts: DataFrame, shingle_words: int, threshold: JaccardThreshol
     copies = salted_join(profiles.drop("prefix"), firsts, "low", "high", spread_by="doc_id")
     copies = save(copies.selectExpr("doc_id", "n_shingles", "coalesce(first, doc_id) AS first"))
     distinct = profiles.join(copies.where("first != doc_id").hint("shuffle_hash"), "doc_id", "left_anti")
-    members = _with_texts(texts, in_blocks(_candidate_groups(distinct), per_block))
+    members = _with_texts(texts, in_blocks(with_enough_left(_candidate_groups(distinct), threshold), per_block))
 
     components = _link_members(members, partial(_join_cells, sets_of=sets_of, threshold=threshold), per_block)
     grouped = salted_join(copies, components.withColumnRenamed("doc_id", "first"), "first", spread_by="doc_id")
@@ -84,15 +84,18 @@ def _components(texts: DataFrame, shingle_words: int, threshold: JaccardThreshol
 def _candidate_groups(profiles: DataFrame) -> DataFrame:
     """Rows of ``group`` and ``doc_id``, such that any two similar documents are in one group."""
     postings = profiles.selectExpr("doc_id", "n_leading", "posexplode(prefix) AS (position, token)")
-    postings = postings.selectExpr("doc_id", "token", "position < n_leading AS is_leading")
-    leader = F.min(F.when(F.col("is_leading"), F.col("doc_id"))).alias("leader")
+    postings = postings.selectExpr("doc_id", "token", "IF(position < n_leading, position, NULL) AS position")
+    leader = F.expr("min(IF(position IS NULL, NULL, doc_id)) AS leader")
     leaders = save(postings.groupBy("token").agg(leader, F.count("*").alias("n")).where("n > 1").drop("n"))
     shared = salted_join(postings, leaders.hint("shuffle_hash"), "token", spread_by="doc_id", how="inner")
-    groups = F.collect_set(F.when(F.col("is_leading"), F.col("leader"))).alias("groups")
-    sharing = shared.groupBy("doc_id").agg(groups, F.count("*").alias("n_shared"))
+    by_group = shared.groupBy("doc_id", F.expr("IF(position IS NULL, NULL, leader) AS group"))
+    by_group = by_group.agg(F.min("position").alias("position"), F.count("*").alias("n"))
+    groups = F.collect_list(F.struct("group", "position")).alias("groups")
+    sharing = by_group.groupBy("doc_id").agg(groups, F.sum("n").alias("n_shared"))
     hopeful = sharing.join(profiles.drop("prefix"), "doc_id").where("n_shared >= n_needed")
-    weight = f"1 + n_shingles DIV {_SHINGLES_PER_WEIGHT} AS weight"
-    return save(hopeful.selectExpr("explode(groups) AS group", "doc_id", "doc_id AS member", weight))
+    members = hopeful.selectExpr("doc_id", "n_shingles AS size", "inline(groups)").where("group IS NOT NULL")
+    weight = f"1 + size DIV {_SHINGLES_PER_WEIGHT} AS weight"
+    return save(members.selectExpr("group", "doc_id", "doc_id AS member", "size", "size - position AS rest", weight))
 
 
 def _with_texts(texts: DataFrame, members: DataFrame) -> DataFrame:
@@ -118,8 +121,7 @@ def _link_members(members: DataFrame, join: Callable, per_block: int) -> DataFra
     sizes = split.groupBy("group", "label").count()
     largest = sizes.groupBy("group").agg(F.max(F.struct("count", "label"))["label"].alias("largest"))
     outside = salted_join(split, largest, "group", spread_by="doc_id").where("label != largest").drop("largest")
-    probes = save(in_blocks(save(outside), per_block, "part", min_members=1))
-    further = links_within(against_all_blocks(split, probes), "group", "block", "part")
+    further = links_within(against_all_members(split, save(outside), per_block), "group", "block", "part")
     return labels if further.isEmpty() else _least_linked(links.union(further))
 
 

@@ -38,6 +38,14 @@ class JaccardThreshold:
         """Sets of these sizes are similar exactly if they share this many tokens."""
         return -(-(size + other_size) * self._above // (self._above + self._below))
 
+    def is_met(self, overlap, size, other_size):
+        """Whether this overlap makes sets of these sizes similar. This also works on columns."""
+        return overlap * (self._above + self._below) >= (size + other_size) * self._above
+
+    def largest_partner(self, size, overlap):
+        """The size of the largest set that this overlap makes similar to one of this size."""
+        return overlap * (self._above + self._below) // self._above - size
+
     def prefix_length(self, size):
         """The first token that two similar sets share is among this many first tokens of each."""
         return size - self.least_partner(size) + (size > 0)

@@ -59,6 +59,14 @@ def test_a_line_and_its_variants_in_every_document(spark):
     assert sorted(found) == [(n, line_no) for n in range(6000) for line_no in (1, 2)][1:]
 
 
+@pytest.mark.parametrize("per_bucket", [1000, 10**6])
+def test_templates_just_below_the_threshold_are_not_compared_pair_by_pair(spark, per_bucket):
+    texts = [f"all rights reserved by owner{n}\nthis page was visited {n}" for n in range(100_000)]
+    texts[70_000] = "this page was visited"
+    found = find_repeated_lines(corpus(spark, texts), per_bucket=per_bucket).collect()
+    assert sorted(found) == [(70_000, 0), *((n, 1) for n in range(70_001, 100_000))]
+
+
 def test_odd_rows_keep_their_other_columns(spark):
     long = prose(2, 200_000, vocabulary=10**9)
     exactly_similar = ["a b c d", "A  b c d e\r\n\n \nb c d e f\na b c x y"]

@@ -56,6 +56,13 @@ def test_thousands_of_exact_and_of_near_copies(spark):
     assert dict(found) == {n: n if n % 3 == 2 else n % 3 for n in range(9000)}
 
 
+def test_templates_just_below_the_threshold_are_linked_only_through_a_bare_one(spark):
+    templates = prose(0, 44), prose(1, 44)
+    texts = [f"{templates[n % 2]} {n} a b c {n} e f" for n in range(10_000)] + [templates[0]]
+    found = group_near_duplicates(corpus(spark, texts), per_block=100).select("doc_id", "component_id").collect()
+    assert dict(found) == {n: n if n % 2 else 0 for n in range(10_001)}
+
+
 def test_odd_rows_and_dropping(spark):
     long = prose(2, 200_000)
     at_the_threshold = ["a b c d e f g h", "A B c d\te f g h i", "k l m n o p q", "k l m n o p q r", "É", "é"]
