@@ -18,7 +18,7 @@ from docketry.operators.relational import salted_join
 from docketry.storage import materialize
 
 # Every core gets a piece, as long as the pieces stay between these sizes.
-MIN_PIECE_EDGES = 500
+MIN_PIECE_EDGES = 1000
 MAX_PIECE_EDGES = 500_000
 
 
@@ -46,7 +46,8 @@ def _contract(links: DataFrame, n_links: int, level: int) -> DataFrame:
 
     # A range keeps a node's edges to better-ranked neighbours together, yet splits a hub over several pieces.
     ranked = links.selectExpr("a", "b", f"xxhash64(a, {level}) AS rank_a", f"xxhash64(b, {level}) AS rank_b")
-    pieces = ranked.repartitionByRange(n_pieces, F.greatest("rank_a", "rank_b"), F.least("rank_a", "rank_b"))
+    order = F.greatest("rank_a", "rank_b"), F.least("rank_a", "rank_b")
+    pieces = ranked.repartitionByRange(n_pieces, *order) if n_pieces > 1 else ranked.coalesce(1)
     local = pieces.mapInArrow(_local_roots, "node bigint, root bigint")
     return materialize(local.groupBy("node").agg(F.min("root").alias("parent"), F.collect_set("root").alias("roots")))
 
