@@ -53,7 +53,7 @@ def in_blocks(members: DataFrame, capacity: int, min_members: int = 2) -> DataFr
     with fewer than ``min_members``.
     """
     sizes = members.groupBy("group").agg(F.sum("weight").alias("total"), F.count("*").alias("n_members"))
-    sizes = save(sizes.where(F.col("n_members") >= min_members))
+    sizes = sizes.where(F.col("n_members") >= min_members)
     counts = sizes.select("group", F.ceil(F.col("total") / _balanced(capacity, sizes)).alias("n_blocks"))
     sized = _with_group_figures(members.drop("block", "n_blocks"), counts)
     return sized.withColumn("block", F.expr("pmod(xxhash64(group, member, n_blocks), n_blocks)"))
@@ -82,7 +82,7 @@ def against_all_members(members: DataFrame, probes: DataFrame, capacity: int) ->
     asking = probes.selectExpr("*", "true AS is_probe", "is_strong AS kind")
     rows = stored.unionByName(asking).withColumn("group", F.xxhash64("group", "kind")).drop("block", "n_blocks")
     totals = "sum(weight) FILTER (WHERE NOT is_probe) AS total", "sum(weight) FILTER (WHERE is_probe) AS asking"
-    sizes = save(rows.groupBy("group").agg(*map(F.expr, totals)).dropna())
+    sizes = rows.groupBy("group").agg(*map(F.expr, totals)).dropna()
     capacity = _balanced(capacity, sizes)
     counts = sizes.selectExpr("group", f"ceil(total / {capacity}) AS n_blocks", f"ceil(asking / {capacity}) AS n_parts")
     cells = _with_group_figures(rows, counts).selectExpr(

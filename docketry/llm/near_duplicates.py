@@ -107,13 +107,13 @@ def _link_members(members: DataFrame, join: Callable, per_block: int) -> DataFra
 
     def links_within(rows: DataFrame, *cell: str) -> DataFrame:
         rows = rows.select(*cell, "label", "text", *{"is_probe"}.intersection(rows.columns))
-        return save(map_groups(rows, cell, join, "a long, b long"))
+        return map_groups(rows, cell, join, "a long, b long")
 
     # A split group is dealt a second time, across the first deal, so that the links of its blocks join up.
     split = members.where("n_blocks > 1")
     across = split.withColumn("block", F.expr("n_blocks + pmod(hash(doc_id), n_blocks)"))
     links = links_within(members.union(across).withColumn("label", F.col("doc_id")), "group", "block")
-    labels = _least_linked(links)
+    labels = save(_least_linked(links))
     if split.isEmpty():
         return labels
 
@@ -122,13 +122,17 @@ def _link_members(members: DataFrame, join: Callable, per_block: int) -> DataFra
     largest = sizes.groupBy("group").agg(F.max(F.struct("count", "label"))["label"].alias("largest"))
     outside = salted_join(split, largest, "group", spread_by="doc_id").where("label != largest").drop("largest")
     further = links_within(against_all_members(split, save(outside), per_block), "group", "block", "part")
-    return labels if further.isEmpty() else _least_linked(links.union(further))
+
+    # Those links are between labels, so they make a much smaller graph of their own.
+    merged = _least_linked(further)
+    renamed = salted_join(labels, merged.toDF("label", "new_label"), "label", spread_by="doc_id")
+    return renamed.selectExpr("doc_id", "coalesce(new_label, label) AS label").union(merged).distinct()
 
 
 def _least_linked(links: DataFrame) -> DataFrame:
     roots = connected_components(links)
     labels = roots.groupBy("root").agg(F.min("node").alias("label"))
-    return save(salted_join(roots, labels, "root", spread_by="node").selectExpr("node AS doc_id", "label"))
+    return salted_join(roots, labels, "root", spread_by="node").selectExpr("node AS doc_id", "label")
 
 
 def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
