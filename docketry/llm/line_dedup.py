@@ -26,7 +26,7 @@ from docketry.llm.corpus import one_per_id, texts_of, with_findings
 from docketry.llm.groups import against_all_members, in_blocks, map_groups, with_enough_left
 from docketry.llm.scratch import leaving_only_its_result, save
 from docketry.llm.token_sets import PORTION_BYTES, JaccardThreshold, RarityOrder, TokenSets
-from docketry.llm.words import Words
+from docketry.llm.words import hashed_words
 from docketry.operators.relational import computed_once
 
 SIMILARITY = 0.8
@@ -76,7 +76,7 @@ def find_repeated_lines(
 
 @leaving_only_its_result
 def _later_lines(texts: DataFrame, threshold: JaccardThreshold, per_block: int, per_bucket: int) -> DataFrame:
-    order = RarityOrder(texts, _word_tokens)
+    order = RarityOrder(texts, hashed_words)
     join = partial(_join_cells, sets_of=order.sets_function(), threshold=threshold)
 
     def matched(rows: DataFrame, *cell: str) -> DataFrame:
@@ -124,11 +124,6 @@ def _with_lines(texts: DataFrame, members: DataFrame) -> DataFrame:
     return save(rows.withColumn("line", F.expr("lines[line_no]")).drop("lines"))
 
 
-def _word_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words = Words.split(texts)
-    return words.hashes(), words.offsets
-
-
 def _postings(
     batches: Iterator[pa.RecordBatch], sets_of: _SetsOf, threshold: JaccardThreshold, n_buckets: int, rare: int
 ) -> Iterator[pa.RecordBatch]:

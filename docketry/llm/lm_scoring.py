@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from docketry.llm.arrays import elements, lists, mix, owners, scatter, text_portions
 from docketry.llm.corpus import text_or_empty
 from docketry.llm.scratch import leaving_only_its_result, save
-from docketry.llm.words import Words
+from docketry.llm.words import hashed_words
 from docketry.settings import require
 
 CHUNK_BYTES = 4 << 20
@@ -172,9 +172,9 @@ def _ngram_keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np
 
     A text's end token also serves as the whole context of its first token.
     """
-    words = Words.split(texts)
-    tokens = np.insert(words.hashes() | np.uint64(3), words.offsets[1:], _END_OF_TEXT)
-    offsets = words.offsets + np.arange(len(words.offsets))
+    words, word_offsets = hashed_words(texts)
+    tokens = np.insert(words | np.uint64(3), word_offsets[1:], _END_OF_TEXT)
+    offsets = word_offsets + np.arange(len(word_offsets))
     previous = np.arange(-1, len(tokens) - 1)
     previous[offsets[:-1]] = offsets[1:] - 1
     keys = [tokens]

@@ -24,7 +24,7 @@ from docketry.llm.groups import against_all_members, in_blocks, map_groups, with
 from docketry.llm.scratch import leaving_only_its_result, save
 from docketry.llm.set_trie import SetTrie
 from docketry.llm.token_sets import PORTION_BYTES, JaccardThreshold, RarityOrder, TokenSets
-from docketry.llm.words import Words
+from docketry.llm.words import hashed_words
 from docketry.operators.components import connected_components
 from docketry.operators.relational import salted_join
 from docketry.settings import require
@@ -137,14 +137,14 @@ def _least_linked(links: DataFrame) -> DataFrame:
 
 def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of each run of words. Zeros after each text fill up the one run of a short text."""
-    words = Words.split(texts)
-    n_words = np.diff(words.offsets)
-    padded = np.insert(words.hashes(), words.offsets[1:].repeat(width), 0)
+    words, offsets = hashed_words(texts)
+    n_words = np.diff(offsets)
+    padded = np.insert(words, offsets[1:].repeat(width), 0)
     hashes = np.zeros(len(padded) - width + 1, np.uint64)
     for place, factor in enumerate(mix(np.arange(width, dtype=np.uint64)) | np.uint64(1)):
         hashes += padded[place : place + len(hashes)] * factor
     counts = np.maximum(n_words - width + 1, n_words > 0)
-    starts = words.offsets[:-1] + width * np.arange(len(texts))
+    starts = offsets[:-1] + width * np.arange(len(texts))
     return hashes[ranges(starts, counts)], offsets_of(counts)
 
 

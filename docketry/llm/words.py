@@ -1,4 +1,4 @@
-"""The words of a batch of texts. Costly work is done once for each distinct word."""
+"""The words of a batch of texts, as numbers in a dictionary of the batch or as hashes."""
 
 from dataclasses import dataclass
 from typing import Self
@@ -8,7 +8,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from docketry.llm.arrays import offsets_of
+from docketry.llm.arrays import bytes_of, mix, offsets_of
+
+_SHORT_WORD_BYTES = 32
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+_BY_LENGTH = mix(np.arange(_SHORT_WORD_BYTES + 1, dtype=np.uint64))
 
 
 @dataclass(frozen=True)
@@ -33,7 +37,24 @@ class Words:
         words = pc.ascii_split_whitespace(texts)
         return cls.of(words.flatten(), offsets_of(pc.list_value_length(words).to_numpy()))
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash for each occurrence of a word, the same for A-Z as for a-z."""
-        spellings = pc.ascii_lower(self.distinct).cast(pa.binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))[self.indices]
+
+def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word between ASCII white space, the same for A-Z as for a-z, and the texts' offsets.
+
+    All short words are hashed together, eight bytes at a time.
+    """
+    data, offsets = bytes_of(pc.ascii_lower(texts))
+    data = np.insert(data, np.pad(offsets, (0, 8), "edge"), ord(" "))
+    in_word = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+    starts, ends = (np.flatnonzero(in_word[1:] != in_word[:-1]) + 1).reshape(-1, 2).T
+    lengths, eights = ends - starts, np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+
+    hashes = mix(eights[starts] & _FIRST_BYTES.take(lengths, mode="clip") ^ _BY_LENGTH.take(lengths, mode="clip"))
+    longer = np.flatnonzero(lengths > 8)
+    for done in range(8, _SHORT_WORD_BYTES, 8):
+        left = lengths[longer] - done
+        hashes[longer] = mix(hashes[longer] ^ eights[starts[longer] + done] & _FIRST_BYTES.take(left, mode="clip"))
+        longer = longer[left > 8]
+    spans = zip(starts[longer].tolist(), ends[longer].tolist(), strict=True)
+    hashes[longer] = np.fromiter((xxhash.xxh3_64_intdigest(data[start:end]) for start, end in spans), np.uint64)
+    return hashes, np.searchsorted(starts, offsets + np.arange(len(offsets)))
