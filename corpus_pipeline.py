@@ -23,7 +23,7 @@ MIN_PASSAGE_BYTES = 200
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages in ``lang``, and drop the documents that are no closer to any of them than by chance.
+    """Learn the languages in ``lang``, and drop the documents that fit none of them as a text of their length should.
 
     Null and letterless texts go, and a null ``lang`` is no reason to go. If no document names its language there is
     nothing to compare with, and every text with a letter stays.
@@ -32,7 +32,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     profiles = learn_languages(docs)
     if not profiles.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.where(profiles.identify("text")["score"] > 2 * profiles.chance_deviation)
+    return docs.where(profiles.recognizes("text"))
 
 
 def remove_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

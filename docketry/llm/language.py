@@ -21,6 +21,9 @@ from docketry.settings import require
 UNDETERMINED = "und"
 DIMENSIONS = 2048
 
+# The share of the expected cosine that a text must reach to count as written in a language.
+LEAST_FIT = 0.5
+
 # The prototypes travel to every task, so their number is bounded.
 MAX_LANGUAGES = 1000
 
@@ -34,10 +37,11 @@ _GAP = 0
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """One prototype of length 1 for each language, in alphabetical order."""
+    """For each language, in alphabetical order, a prototype of length 1 and the effective number of its trigrams."""
 
     languages: list[str]
     prototypes: np.ndarray
+    variety: np.ndarray
 
     @property
     def chance_deviation(self) -> float:
@@ -50,20 +54,45 @@ class LanguageProfiles:
         A text that is null or has no letter is ``und`` with score 0, as is every text if no language was learned.
         Ties go to the first language. The result depends on the text alone, so repeated rows get the same one.
         """
-        names, prototypes = pa.array([*self.languages, UNDETERMINED]), self.prototypes
+        names = pa.array([*self.languages, UNDETERMINED])
 
         def nearest(texts: pa.Array) -> pa.Array:
-            choices, scores = np.full(len(texts), len(prototypes)), np.zeros(len(texts))
-            for part in text_portions(texts, _PORTION_BYTES, _BYTES_PER_PROFILE) if len(prototypes) else ():
-                profiles = _bundle(*_counted(*_trigrams(texts[part])), (part.stop - part.start, prototypes.shape[1]))
-                norms = np.linalg.norm(profiles, axis=1)
-                lettered = np.flatnonzero(norms)
-                cosines = np.einsum("td,ld->tl", profiles[lettered], prototypes) / norms[lettered, None]
-                choices[part][lettered], scores[part][lettered] = cosines.argmax(axis=1), cosines.max(axis=1)
-            return pa.StructArray.from_arrays([names.take(choices), pa.array(scores.clip(0, 1))], ["lang", "score"])
+            choices, scores, _ = self._compare(texts)
+            return pa.StructArray.from_arrays([names.take(choices), pa.array(scores)], ["lang", "score"])
 
         return F.arrow_udf(nearest, "lang string, score double")(text_or_empty(text))
 
+    def recognizes(self, text: Column | str, least_fit: float = LEAST_FIT) -> Column:
+        """Whether a whole text is written in its nearest language, and not merely nearer to it than to the others.
+
+        No fixed score can tell that, because a longer text covers more of its language: ``n`` trigrams drawn from one
+        reach a cosine of about ``sqrt(n / (n + variety))`` or more. A text is rejected if its score is more than two
+        chance deviations below ``least_fit`` of that, as with unlearned languages and long gibberish, or within two of
+        0. So a null or letterless text gives false, as does every text if no language was learned.
+        """
+        variety, noise = np.append(self.variety, 1), 2 * self.chance_deviation
+
+        def fits(texts: pa.Array) -> pa.Array:
+            choices, scores, lengths = self._compare(texts)
+            expected = np.sqrt(lengths / (lengths + variety[choices]))
+            return pa.array(scores > np.maximum(noise, least_fit * expected - noise))
+
+        return F.arrow_udf(fits, "boolean")(text_or_empty(text))
+
+    def _compare(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each text the number of its nearest language, or one past the last, its score and its trigram count."""
+        n_languages, dimensions = self.prototypes.shape
+        choices, (scores, lengths) = np.full(len(texts), n_languages), np.zeros((2, len(texts)))
+        for part in text_portions(texts, _PORTION_BYTES, _BYTES_PER_PROFILE) if n_languages else ():
+            trigrams, rows, counts = _counted(*_trigrams(texts[part]))
+            profiles = _bundle(trigrams, rows, counts, (part.stop - part.start, dimensions))
+            norms = np.linalg.norm(profiles, axis=1)
+            lettered = np.flatnonzero(norms)
+            cosines = np.einsum("td,ld->tl", profiles[lettered], self.prototypes) / norms[lettered, None]
+            choices[part][lettered], scores[part][lettered] = cosines.argmax(axis=1), cosines.max(axis=1)
+            lengths[part] = np.bincount(rows, counts, len(profiles))
+        return choices, scores.clip(0, 1), lengths
+
 
 def learn_languages(examples: DataFrame, dimensions: int = DIMENSIONS) -> LanguageProfiles:
     """Learn a prototype for each ``lang`` from the whole ``text`` of all its examples.
@@ -78,8 +107,12 @@ def learn_languages(examples: DataFrame, dimensions: int = DIMENSIONS) -> Langua
         for batch in batches:
             batch = batch.sort_by("trigram")
             langs = batch["lang"].dictionary_encode()
-            counted = batch["trigram"].to_numpy(), langs.indices.to_numpy(), batch["n"].to_numpy()
-            sums = _bundle(*counted, (len(langs.dictionary), dimensions), np.float64)
+            rows, counts, n_languages = langs.indices.to_numpy(), batch["n"].to_numpy(), len(langs.dictionary)
+            profiles = _bundle(batch["trigram"].to_numpy(), rows, counts, (n_languages, dimensions), np.float64)
+
+            # The summed weights and their summed squares travel as two further dimensions.
+            moments = (np.bincount(rows, _weights(counts) ** power, n_languages) for power in (1, 2))
+            sums = np.column_stack([profiles, *moments])
             lang, dimension = np.indices(sums.shape).reshape(2, -1)
             yield pa.record_batch({"lang": langs.dictionary.take(lang), "dimension": dimension, "value": sums.ravel()})
 
@@ -88,10 +121,12 @@ def learn_languages(examples: DataFrame, dimensions: int = DIMENSIONS) -> Langua
     totals = counts.groupBy("lang", "trigram").agg(F.sum("n").alias("n"))
     partial = totals.mapInArrow(bundle, "lang string, dimension long, value double")
     cells = partial.groupBy("lang", "dimension").agg(F.sum("value").alias("value"))
-    table = cells.orderBy("lang", "dimension").limit(MAX_LANGUAGES * dimensions + 1).toArrow()
-    require(len(table) <= MAX_LANGUAGES * dimensions, f"the examples name more than {MAX_LANGUAGES} languages")
-    sums = np.asarray(table["value"]).reshape(-1, dimensions)
-    return LanguageProfiles(table["lang"].unique().to_pylist(), sums / np.linalg.norm(sums, axis=1, keepdims=True))
+    most_cells = MAX_LANGUAGES * (dimensions + 2)
+    table = cells.orderBy("lang", "dimension").limit(most_cells + 1).toArrow()
+    require(len(table) <= most_cells, f"the examples name more than {MAX_LANGUAGES} languages")
+    sums, moments = np.hsplit(np.asarray(table["value"]).reshape(-1, dimensions + 2), [dimensions])
+    prototypes = sums / np.linalg.norm(sums, axis=1, keepdims=True)
+    return LanguageProfiles(table["lang"].unique().to_pylist(), prototypes, moments[:, 0] ** 2 / moments[:, 1])
 
 
 def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,15 +184,19 @@ def _bind(trigrams: np.ndarray, dimensions: int) -> np.ndarray:
     return np.unpackbits(bits.view(np.uint8), axis=1).view(np.int8) * np.int8(2) - np.int8(1)
 
 
+def _weights(counts: np.ndarray) -> np.ndarray:
+    """A trigram weighs the root of its count, so that a few common ones do not drown the rest.
+
+    The weights are scaled and rounded to whole numbers, whose sum does not depend on the order of adding.
+    """
+    return np.rint(8 * np.sqrt(counts))
+
+
 def _bundle(
     trigrams: np.ndarray, rows: np.ndarray, counts: np.ndarray, shape: tuple[int, int], precision: type = np.float32
 ) -> np.ndarray:
-    """One profile per row, from counted trigrams of which equal ones lie together.
-
-    A trigram weighs the root of its count, so that a few common ones do not drown the rest. The weights are scaled
-    and rounded to whole numbers, whose sum does not depend on the order of adding.
-    """
-    weights = np.rint(8 * np.sqrt(counts))
+    """One profile per row, from counted trigrams of which equal ones lie together."""
+    weights = _weights(counts)
     encoded = pa.array(trigrams).dictionary_encode()
     distinct, columns = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
     profiles = np.zeros(shape, precision)

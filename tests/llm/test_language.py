@@ -28,6 +28,15 @@ def identify(spark, profiles, texts):
     return [tuple(row[1]) for row in sorted(found.collect())]
 
 
+def recognized(spark, profiles, texts):
+    return [row[1] for row in sorted(corpus(spark, texts).select("doc_id", profiles.recognizes("text")).collect())]
+
+
+def varied_prose():
+    """The language and text of the sample documents that have many different words."""
+    return [(row["lang"], row["text"]) for row in sample_rows("documents") if len(set(row["text"].split())) >= 150]
+
+
 def plain_profile(text):
     def letter_vector(letter):
         words = np.arange(language.DIMENSIONS // 64, dtype=np.uint64) | np.uint64(ord(letter) << 32)
@@ -57,6 +66,28 @@ def test_scores_are_cosines_of_bound_and_bundled_letter_vectors(spark):
         assert (lang, score) == (name, pytest.approx(cosine))
 
 
+def test_a_language_that_was_not_learned_is_rejected(spark):
+    rows = varied_prose()
+    profiles = language.learn_languages(examples(spark, [row for row in rows[::2] if row[0] != "de"]))
+    held_out = rows[1::2]
+    verdicts = recognized(spark, profiles, [text for _, text in held_out])
+    tally = Counter((lang == "de", verdict) for (lang, _), verdict in zip(held_out, verdicts, strict=True))
+    assert tally[False, False] == 0
+    assert tally[True, False] > 20 * tally[True, True]
+
+
+def test_a_flood_of_copied_junk_does_not_get_prose_rejected(spark):
+    rows = varied_prose()
+    profiles = language.learn_languages(examples(spark, rows + [("de", "spam " * 400)] * (len(rows) // 2)))
+    assert all(recognized(spark, profiles, [text for _, text in rows]))
+
+
+def test_the_same_score_passes_a_short_text_and_fails_a_long_one(spark):
+    profiles = language.learn_languages(examples(spark, varied_prose()))
+    texts = ["with with", "with " * 5_000, None, "", "12 345"]
+    assert recognized(spark, profiles, texts) == [True, False, False, False, False]
+
+
 def test_odd_rows(spark):
     rows = [*EXAMPLES, *EXAMPLES[1:], (None, "ohne Sprache"), ("xx", None), ("yy", "123"), ("zz", EXAMPLES[0][1])]
     profiles = language.learn_languages(with_clashing_columns(examples(spark, rows)))
@@ -75,4 +106,5 @@ def test_a_very_long_text_is_judged_whole(spark):
 def test_empty_tables(spark):
     profiles = language.learn_languages(examples(spark, []))
     assert identify(spark, profiles, ["words"]) == [("und", 0)]
+    assert recognized(spark, profiles, ["words"]) == [False]
     assert corpus(spark, []).select(profiles.identify(F.col("text"))).collect() == []
