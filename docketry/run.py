@@ -32,6 +32,7 @@ class Run:
         self.spark = spark
         self.settings = settings or Settings()
         self._batch: MicroBatch | None = None
+        self._known_writes: dict[str, list] = {}
 
         for plugin in self.settings.plugins:
             load_plugin(plugin)
@@ -64,7 +65,7 @@ class Run:
         return spread(self.read(table), *table.key)
 
     def stored(self, table: Table) -> StoredTable:
-        return StoredTable(self.output / table.name, table, self._batch)
+        return StoredTable(self.output / table.name, table, self._batch, self._known_writes.setdefault(table.name, []))
 
     def quarantine(self, table: Table, judged: DataFrame, may_recur: bool = False) -> None:
         """Set aside the rows of ``table`` that were given a ``reason``, and that ``may_recur`` in a later batch."""

@@ -33,10 +33,14 @@ class MicroBatch(NamedTuple):
 
 
 class StoredTable:
-    """A table under ``path``. Given a ``batch``, a write is skipped if that batch has already made it."""
+    """A table under ``path``. Given a ``batch``, a write is skipped if that batch has already made it.
 
-    def __init__(self, path: SharedPath, table: Table, batch: MicroBatch | None = None):
+    Handles that share the list of ``known`` writes list the table's folders once, and again only if others write to it.
+    """
+
+    def __init__(self, path: SharedPath, table: Table, batch: MicroBatch | None = None, known: list | None = None):
         self.path, self.table, self._batch = path, table, batch
+        self._known: list[re.Match] = [] if known is None else known
 
     def exists(self) -> bool:
         return bool(self._writes())
@@ -61,7 +65,7 @@ class StoredTable:
 
     def changes_after(self, number: int | None) -> tuple[int | None, DataFrame | None]:
         """The number of the last write, and the rows written after ``number``, or all for None. Folds bring nothing."""
-        history = self._history()
+        history = self._listing()
         if number is None:
             writes = _live(history)
         else:
@@ -93,12 +97,11 @@ class StoredTable:
 
     def compact(self) -> None:
         """Fold all writes into one plain Parquet folder, which is cheaper to read and open to any tool."""
-        if len(writes := self._writes()) > 1:
-            self._save(self.read(), int(writes[-1]["number"]) + 1, "replace-folds.0-")
+        if len(self._writes()) > 1:
+            self._save(self.read(), "replace-folds.0-")
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         history, label = self._history(), ""
-        number = int(history[-1]["number"]) + 1 if history else 0
         if self._batch:
             label = f"{self._batch.stream}-{self._batch.number}-"
             if any(write["label"] == label for write in history):
@@ -106,17 +109,19 @@ class StoredTable:
             live = _live(history)
             n_recent = len(list(takewhile(lambda write: not write["first"], reversed(live))))
             if n_recent >= MOST_STREAM_WRITES:
-                self._fold(live[-n_recent:] if len(live) - n_recent < MOST_STREAM_WRITES else live, number)
-                number += 1
-        self._save(rows, number, f"{mode}-{label}")
+                self._fold(live[-n_recent:] if len(live) - n_recent < MOST_STREAM_WRITES else live)
+        self._save(rows, f"{mode}-{label}")
 
-    def _fold(self, writes: list[re.Match], number: int) -> None:
+    def _fold(self, writes: list[re.Match]) -> None:
         mode = "upsert" if any(write["mode"] == "upsert" for write in writes) else "append"
-        self._save(self._resolved(writes), number, f"{mode}-folds.{writes[0]['number']}-")
+        self._save(self._resolved(writes), f"{mode}-folds.{writes[0]['number']}-")
 
-    def _save(self, rows: DataFrame, number: int, description: str) -> None:
-        writer = rows.select(*self.table.columns).write.options(**MARK_SUCCESS)
-        writer.parquet(f"{self.path}/{number:010d}-{description}{uuid.uuid4().hex[:8]}")
+    def _save(self, rows: DataFrame, description: str) -> None:
+        history = self._history()
+        folder = f"{_next_number(history)}-{description}{uuid.uuid4().hex[:8]}"
+        self._next_mark(history).make_folder()
+        rows.select(*self.table.columns).write.options(**MARK_SUCCESS).parquet(f"{self.path}/{folder}")
+        self._known[:] = _live([*history, _FOLDER_NAME.fullmatch(folder)])
 
     def _resolved(self, writes: list[re.Match], versions: DataFrame | None = None) -> DataFrame:
         rows = self._scan(writes, _WRITTEN_IN) if versions is None else versions
@@ -128,6 +133,17 @@ class StoredTable:
         return rows.dropna(subset=self.table.withdrawn_without) if self.table.withdrawn_without else rows
 
     def _history(self) -> list[re.Match]:
+        """At least the live writes, oldest first."""
+        history = list(self._known)
+        if not history or self._next_mark(history).exists():
+            self._known[:] = history = self._listing()
+        return history
+
+    def _next_mark(self, history: list[re.Match]) -> SharedPath:
+        """Every write leaves this mark before it begins, so one probe tells whether a history is still whole."""
+        return self.path / f"_begun/{_next_number(history)}"
+
+    def _listing(self) -> list[re.Match]:
         """All complete writes, oldest first."""
         return [write for folder in self.path.folders_holding("_SUCCESS") if (write := _FOLDER_NAME.fullmatch(folder))]
 
@@ -139,6 +155,10 @@ class StoredTable:
         return self.path.spark.read.schema(self.table.ddl).parquet(*folders).selectExpr("*", *further)
 
 
+def _next_number(history: list[re.Match]) -> str:
+    return f"{int(history[-1]['number']) + 1 if history else 0:010d}"
+
+
 def _live(history: list[re.Match]) -> list[re.Match]:
     """The writes that no later one has replaced or folded."""
     live = []

@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from docketry.operators.relational import small_frame
+from docketry.run import Run
 from docketry.schemas import Table, columns
 from docketry.sinks.files import write_named_files
 from docketry.sinks.tables import MicroBatch, StoredTable
@@ -71,6 +72,28 @@ def test_a_stream_folds_only_its_recent_writes(spark, notes, rows, monkeypatch):
     assert sorted(notes.read().drop("text").collect()) == [("a", 3), ("b", 1), ("c", 4)]
 
 
+def test_a_running_stream_lists_its_table_again_only_after_another_writer(spark, settings, rows, monkeypatch):
+    monkeypatch.setattr("docketry.sinks.tables.MOST_STREAM_WRITES", 2)
+    run = Run(spark, "", settings, reads=[])
+
+    def write(number):
+        run.in_batch(MicroBatch("feed", number)).stored(NOTES).upsert(rows((str(number), 1, "x")))
+
+    write(0)
+    with monkeypatch.context() as patch:
+        patch.setattr(SharedPath, "folders_holding", lambda *_: pytest.fail("the table was listed again"))
+        for number in (1, 2, 2, 3):
+            write(number)
+        assert run.stored(NOTES).read().count() == 4
+
+    other = Run(spark, "", settings, reads=[]).stored(NOTES)
+    other.upsert(rows(("z", 1, "x")))
+    other.compact()
+    write(4)
+    for table in (run.stored(NOTES), other):
+        assert sorted(row.name for row in table.read().collect()) == list("01234z")
+
+
 def test_compacting_gives_one_plain_parquet_folder(spark, notes, rows):
     notes.upsert(rows(("a", 1, "old")))
     notes.upsert(rows(("a", 2, "new")))
