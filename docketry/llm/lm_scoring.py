@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketry.llm.arrays import elements, lists, mix, owners, scatter, text_portions
+from docketry.llm.arrays import binaries, bytes_of, elements, lists, mix, owners, scatter, text_portions
 from docketry.llm.corpus import text_or_empty
 from docketry.llm.scratch import leaving_only_its_result, save
 from docketry.llm.words import hashed_words
@@ -27,6 +27,7 @@ CHUNK_BYTES = 4 << 20
 # The last bits of a key tell its kind: 01 for the end token, 11 for a word, and 0 for a longer n-gram.
 _END_OF_TEXT = np.uint64(1)
 
+_CHUNKS = "is_target boolean, n_bytes long, doc_ids array<long>, offsets array<long>, packed binary"
 _QUESTIONS = "chunk long, is_target boolean, bucket long, keys array<long>, counts array<int>"
 _ANSWERS = (
     "chunk long, bucket long, target array<long>, background array<long>, "
@@ -80,15 +81,11 @@ def score_cross_entropy(
             for kind in (False, True):
                 rows = batch.filter(pc.equal(batch["is_target"], kind))
                 for part in text_portions(rows["text"], chunk_bytes):
-                    ids, texts = rows["doc_id"][part], rows["text"][part]
-                    n_bytes, whole = pc.sum(pc.binary_length(texts)).as_py() + len(ids), np.array([0, len(ids)])
-                    chunk = {"doc_ids": lists(ids, whole), "texts": lists(texts, whole)}
-                    yield pa.record_batch({"is_target": [kind], "n_bytes": [n_bytes], **chunk})
+                    yield _as_chunk(rows[part])
 
     flag = F.coalesce(is_target, F.lit(False)).alias("is_target")
     rows = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"), flag)
-    chunks = rows.mapInArrow(chunked, "is_target boolean, n_bytes long, doc_ids array<long>, texts array<string>")
-    chunks = save(chunks.withColumn("chunk", F.monotonically_increasing_id()))
+    chunks = save(rows.mapInArrow(chunked, _CHUNKS).withColumn("chunk", F.monotonically_increasing_id()))
 
     # A bucket gets about as many n-grams as two chunks have.
     n_buckets = math.ceil((chunks.agg(F.sum("n_bytes")).first()[0] or 1) / (2 * chunk_bytes))
@@ -103,13 +100,33 @@ def score_cross_entropy(
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
+def _as_chunk(docs: pa.RecordBatch) -> pa.RecordBatch:
+    """One row for these documents. Their texts are compressed, so Spark stores, sorts and shuffles a small value."""
+    data, offsets = bytes_of(docs["text"])
+    return pa.record_batch(
+        {
+            "is_target": docs["is_target"][:1],
+            "n_bytes": [len(data) + len(docs)],
+            "doc_ids": lists(docs["doc_id"], np.array([0, len(docs)])),
+            "offsets": [offsets],
+            "packed": [pa.compress(data, "zstd", asbytes=True)],
+        }
+    )
+
+
+def _texts_in(chunks: pa.RecordBatch | pa.Table, row: int) -> pa.Array:
+    offsets = chunks["offsets"][row].values.to_numpy()
+    data = pa.decompress(chunks["packed"][row].as_buffer(), offsets[-1], "zstd")
+    return binaries(np.frombuffer(data, np.uint8), offsets).view(pa.string())
+
+
 def _corpus_counts(chunks: DataFrame, order: int, n_buckets: int) -> DataFrame:
     """For each chunk and bucket, the ``target`` and ``background`` counts of the chunk's n-grams in ascending order."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk, is_target, texts in zip(batch["chunk"], batch["is_target"], batch["texts"], strict=True):
-                keys, counts = np.unique(_ngram_keys(texts.values, order)[0], return_counts=True)
+            for row, (chunk, is_target) in enumerate(zip(batch["chunk"], batch["is_target"], strict=True)):
+                keys, counts = np.unique(_ngram_keys(_texts_in(batch, row), order)[0], return_counts=True)
                 rows = scatter(_bucket_of(keys, n_buckets), keys=keys.view(np.int64), counts=counts.astype(np.int32))
                 n = len(rows["bucket"])
                 yield pa.record_batch({"chunk": pa.repeat(chunk, n), "is_target": pa.repeat(is_target, n), **rows})
@@ -140,7 +157,7 @@ def _answer(questions: pa.Table) -> pa.Table:
 
 
 def _score_chunk(chunk: pa.Table, answers: pa.Table, model: NgramModel, totals: _Totals) -> pa.Table:
-    keys, previous, lengths = _ngram_keys(chunk["texts"][0].values, model.order)
+    keys, previous, lengths = _ngram_keys(_texts_in(chunk, 0), model.order)
     doc_of, is_target = owners(lengths), chunk["is_target"][0].as_py()
     _, places = np.unique(keys, return_inverse=True)
     own_counts = [_multiplicity(doc_of << 32 | place) for place in places]
