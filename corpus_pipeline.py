@@ -8,6 +8,7 @@ greatest text, and an empty table stays empty.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docketry.llm import cli
 from docketry.llm.corpus import one_per_id
 from docketry.llm.language import learn_languages
 from docketry.llm.line_dedup import remove_repeated_lines
@@ -82,3 +83,7 @@ def _edited(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+if __name__ == "__main__":
+    cli.main(jobs=[run])

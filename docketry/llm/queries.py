@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.llm import warc
+from docketry.llm.fingerprints import fingerprint
 from docketry.llm.language import learn_languages
 from docketry.llm.line_dedup import remove_repeated_lines
 from docketry.llm.lm_scoring import score_cross_entropy
@@ -68,6 +69,11 @@ def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None
     )
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's ``fingerprint``, by which a later version can be compared with it once its text is gone."""
+    return read_documents(spark, data_dir).select("doc_id", fingerprint("text").alias("fingerprint"))
+
+
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's ``text`` without the lines that nearly repeat an earlier one, and how many characters went."""
     docs = read_documents(spark, data_dir).select("doc_id", "text", F.length("text").alias("n_before"))
