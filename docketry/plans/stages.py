@@ -1,6 +1,6 @@
 """The steps of the four stages. Batch and streaming jobs share them, and repeating any of them does no harm."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,10 +25,11 @@ from docketry.schemas import (
     RESULTS,
     TICKETS,
     UPLOAD_EVENTS,
+    Table,
 )
 from docketry.settings import WEIGHT_EXTRACTOR
 from docketry.sinks.tables import StoredTable
-from docketry.storage import materialize
+from docketry.storage import SharedPath, materialize
 
 INTAKE_INPUTS = (UPLOAD_EVENTS, NAME_MAPPINGS, IMAGE_OBJECTS)
 
@@ -36,18 +37,31 @@ INTAKE_INPUTS = (UPLOAD_EVENTS, NAME_MAPPINGS, IMAGE_OBJECTS)
 def seed_mapping(run: Run) -> StoredTable:
     """The stored mapping, once the names that the job was given are in it."""
     mapping = run.stored(MAPPING)
-    mapping.insert(run.read(NAME_MAPPINGS).withColumn("is_new", F.lit(False)))
+    _seed(run, NAME_MAPPINGS, mapping, lambda given: mapping.insert(given.withColumn("is_new", F.lit(False))))
     return mapping
 
 
 def seed_image_store(run: Run) -> None:
     """Bring the stored mapping and catalogue up to date with the names and images that the job was given."""
     catalog = run.stored(CATALOG)
-    listed = run.read(IMAGE_OBJECTS).selectExpr("*", "bigint(NULL) AS event_id")
-    if catalog.exists():
-        stored = catalog.read().selectExpr("file_name AS stored_name", "updated_ts AS stored_ts")
-        listed = listed.join(stored, F.expr("file_name = stored_name AND updated_ts <= stored_ts"), "left_anti")
-    run.together(lambda: seed_mapping(run), lambda: catalog.upsert(listed))
+
+    def add_newer(images: DataFrame) -> None:
+        if catalog.exists():
+            stored = catalog.read().selectExpr("file_name AS stored_name", "updated_ts AS stored_ts")
+            images = images.join(stored, F.expr("file_name = stored_name AND updated_ts <= stored_ts"), "left_anti")
+        catalog.upsert(images.selectExpr("*", "bigint(NULL) AS event_id"))
+
+    run.together(lambda: seed_mapping(run), lambda: _seed(run, IMAGE_OBJECTS, catalog, add_newer))
+
+
+def _seed(run: Run, given: Table, stored: StoredTable, merge: Callable[[DataFrame], None]) -> None:
+    """Merge an input into a stored table, unless it is Parquet and has not changed since an earlier run did so."""
+    location = run.locations[given.name]
+    if location.format != "parquet":
+        merge(run.read(given))
+    elif not (mark := stored.path / f"_seeded/{SharedPath(run.spark, location.path).state()}").exists():
+        merge(run.read(given))
+        mark.make_folder()
 
 
 def name_uploads(run: Run, uploads: DataFrame) -> DataFrame:

@@ -14,11 +14,12 @@ from docketry.plans import (
     maintenance,
     noise_model,
     scans,
+    stages,
     ticketing,
     values,
     weight_study,
 )
-from docketry.run import load_settings
+from docketry.run import Run, load_settings
 from docketry.schemas import (
     CATALOG,
     CSV_RECORDS,
@@ -269,3 +270,16 @@ def test_tuned_rates_and_thresholds_load_as_settings(spark, data_dir, settings):
     tuned = load_settings(spark, *(f"{settings.output_dir}/settings/{name}.json" for name in ("rates", "thresholds")))
     assert list(tuned.rates) == pytest.approx(learning.fit(learning.pairs(Tables(data_dir))))
     assert tuned.thresholds == Thresholds(*best[:2])
+
+
+def test_given_names_and_images_are_merged_again_only_when_they_change(spark, tmp_path, settings):
+    folder = write_tables(tmp_path / "in", name_mappings=[("a.jpg", "x.jpg")], image_objects=[("x.jpg", 1, 10, at(0))])
+
+    def seeded():
+        run = Run(spark, folder, settings, reads=stages.INTAKE_INPUTS)
+        stages.seed_image_store(run)
+        return [(len(table.folders()), table.read().count()) for table in map(run.stored, (MAPPING, CATALOG))]
+
+    assert seeded() == seeded() == [(1, 1), (1, 1)]
+    write_tables(folder, name_mappings=[("b.jpg", "y.jpg")], image_objects=[("y.jpg", 2, 10, at(0))])
+    assert seeded() == seeded() == [(2, 2), (2, 2)]
