@@ -11,10 +11,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from docketry.operators.relational import salted_join
+from docketry.operators.relational import salted_join, written
 from docketry.storage import materialize
 
 # Every core gets a piece, as long as the pieces stay between these sizes.
@@ -24,17 +24,21 @@ MAX_PIECE_EDGES = 500_000
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges between distinct bigint nodes ``a`` and ``b``: each ``node`` with the ``root`` of its component."""
-    levels = []
-    links = materialize(edges.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-    roots = links.selectExpr("a AS node", "b AS root")
-    while n_links := links.count():
-        levels.append(_contract(links, n_links, len(levels)))
-        links = levels[-1].selectExpr("parent AS a", "explode(roots) AS b").where("a != b").distinct()
+    links, n_links, _ = written(edges.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+    levels, roots = [], links.selectExpr("a AS node", "b AS root")
+    while n_links:
+        # A level's own write tells how many links it leaves at most, and which parents are hot on the way back.
+        left = Observation()
+        nodes = _contract(links, n_links, len(levels)).observe(left, F.sum(F.size("roots") - 1).alias("links"))
+        levels.append(written(nodes, "parent"))
+        links = levels[-1].rows.selectExpr("parent AS a", "explode(roots) AS b").where("a != b").distinct()
+        n_links = left.get["links"]
 
     if levels:
-        roots = levels.pop().selectExpr("node", "parent AS root")
-    for parents in reversed(levels):
-        joined = salted_join(parents.drop("roots"), roots.toDF("parent", "root"), "parent", spread_by="node")
+        roots = levels.pop().rows.selectExpr("node", "parent AS root")
+    for level in reversed(levels):
+        above = roots.toDF("parent", "root")
+        joined = salted_join(level.rows.drop("roots"), above, "parent", spread_by="node", hot=level.hot)
         roots = joined.selectExpr("node", "coalesce(root, parent) AS root")
     return materialize(roots)
 
@@ -49,7 +53,7 @@ def _contract(links: DataFrame, n_links: int, level: int) -> DataFrame:
     order = F.greatest("rank_a", "rank_b"), F.least("rank_a", "rank_b")
     pieces = ranked.repartitionByRange(n_pieces, *order) if n_pieces > 1 else ranked.coalesce(1)
     local = pieces.mapInArrow(_local_roots, "node bigint, root bigint")
-    return materialize(local.groupBy("node").agg(F.min("root").alias("parent"), F.collect_set("root").alias("roots")))
+    return local.groupBy("node").agg(F.min("root").alias("parent"), F.collect_set("root").alias("roots"))
 
 
 def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

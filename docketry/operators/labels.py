@@ -11,7 +11,7 @@ from docketry.functions.edits import edit_counts
 from docketry.functions.probability import noise_log_likelihood
 from docketry.operators.components import connected_components
 from docketry.operators.matching import WITHOUT_VALUE, field_length_scale, slices
-from docketry.operators.relational import salted_join, spread
+from docketry.operators.relational import salted_join, spread, written
 from docketry.settings import NoiseRates
 from docketry.storage import materialize
 
@@ -37,13 +37,13 @@ def variant_groups(rows: DataFrame) -> DataFrame:
     labels = materialize(counted.withColumn("node", F.monotonically_increasing_id()))
 
     roots = connected_components(_single_edit_links(labels))
-    members = materialize(labels.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    members, _, hot = written(labels.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "root")
     groups = members.groupBy("root").agg(
         F.expr("min(struct(-n_rows, label)).label AS group_label"),
         F.count("*").alias("group_size"),
         F.sum("n_rows").alias("group_rows"),
     )
-    return salted_join(members, groups, "root", spread_by="node").drop("root", "node")
+    return salted_join(members, groups, "root", spread_by="node", hot=hot).drop("root", "node")
 
 
 def _single_edit_links(labels: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from docketry.functions.edits import edit_counts_of_each
 from docketry.functions.names import stem
 from docketry.functions.probability import array_total, from_log, noise_log_likelihood
 from docketry.operators.ocr import TASK_ORDER
-from docketry.operators.relational import computed_once, latest, narrowed, salted_join
+from docketry.operators.relational import computed_once, latest, salted_join, written
 from docketry.operators.validation import TASK
 from docketry.settings import RATE_LENGTH, NoiseRates, Thresholds
 from docketry.storage import materialize
@@ -63,18 +63,27 @@ def slices(rows: DataFrame, identity: Sequence[str] = CANDIDATE, *figures: Colum
     return rows.groupBy("doc_id", F.expr(f"{_SLICE_NUMBER} AS slice")).agg(candidates.alias("candidates"), *figures)
 
 
+def further_slices(rows: DataFrame) -> DataFrame:
+    """The ``doc_id`` and number of each ``slice`` other than 0. Parquet skips the row groups of ordinary documents."""
+    beyond_first = rows.where(f"row_idx < 0 OR row_idx >= {1 << SLICE_BITS}")
+    return beyond_first.selectExpr("doc_id", f"{_SLICE_NUMBER} AS slice")
+
+
 def requested_slices(requests: DataFrame, rows: DataFrame, identity: Sequence[str] = CANDIDATE) -> DataFrame:
     """Each request with each of its document's ``slices``. Every request has slice 0, if only with null candidates.
 
     Rows of documents that nobody asks about are dropped as they are scanned.
     """
-    requests = materialize(requests)
-    beyond_first = rows.where(f"row_idx < 0 OR row_idx >= {1 << SLICE_BITS}")
-    further = beyond_first.selectExpr("doc_id", f"{_SLICE_NUMBER} AS slice").distinct()
-    per_slice = salted_join(further, requests, "doc_id", spread_by="slice", how="inner")
-    per_slice = per_slice.unionByName(requests.withColumn("slice", F.lit(0)))
-    sliced = slices(narrowed(rows, requests, "doc_id"), identity)
-    return per_slice.join(sliced.hint("merge"), ["doc_id", "slice"], "left")
+    asked = written(requests)
+    sliced = slices(asked.keys("doc_id").within(rows), identity)
+    return _per_slice(asked.rows, further_slices(rows)).join(sliced.hint("merge"), ["doc_id", "slice"], "left")
+
+
+def _per_slice(requests: DataFrame, further: DataFrame) -> DataFrame:
+    """A row lists up to 4,096 slices of a document, which has at most 2,048 such rows. So no key here can be hot."""
+    listed = further.groupBy("doc_id", F.shiftright("slice", 12)).agg(F.collect_set("slice").alias("slices"))
+    beyond_first = requests.join(listed, "doc_id").select(*requests.columns, F.explode("slices").alias("slice"))
+    return beyond_first.unionByName(requests.withColumn("slice", F.lit(0)))
 
 
 def field_length_scale() -> Column:
@@ -202,10 +211,10 @@ def _reach(rates: NoiseRates, negligible: float) -> int:
 def posteriors(scored: DataFrame) -> DataFrame:
     """One row for each candidate of each request, with its ``row_idx``, ``likelihood`` and ``posterior``."""
     slice_sum = array_total("likelihoods").alias("slice_sum")
-    scored = materialize(scored.select(*REQUEST, "slice", "candidates.row_idx", "likelihoods", slice_sum))
+    scored, _, hot = written(scored.select(*REQUEST, "slice", "candidates.row_idx", "likelihoods", slice_sum), *REQUEST)
     totals = scored.groupBy(*REQUEST).agg(F.sum("slice_sum").alias("total"))
     return (
-        salted_join(scored, totals, *REQUEST, spread_by="slice")
+        salted_join(scored, totals, *REQUEST, spread_by="slice", hot=hot)
         .selectExpr(*REQUEST, "total", "inline(arrays_zip(row_idx, likelihoods)) AS (row_idx, likelihood)")
         .selectExpr("* EXCEPT (total)", "try_divide(likelihood, total) AS posterior")
     )
@@ -237,13 +246,10 @@ def top_candidates(scored: DataFrame, thresholds: Thresholds, places: int) -> Da
 def near_misses(matches: DataFrame) -> DataFrame:
     """For each field, the labels that came closest where it was absent, and their share of its absences."""
     closest = F.expr("IF(likelihood > 0, lower(best.field_name), NULL) AS label")
-    tallies = materialize(
-        matches.where("outcome = 'absent'")
-        .groupBy("field", closest)
-        .agg(F.count("*").alias("n_documents"), F.max("likelihood").alias("likelihood"))
-    )
+    figures = F.count("*").alias("n_documents"), F.max("likelihood").alias("likelihood")
+    tallies, _, hot = written(matches.where("outcome = 'absent'").groupBy("field", closest).agg(*figures), "field")
     absences = tallies.groupBy("field").agg(F.sum("n_documents").alias("n_absent"))
-    return salted_join(tallies.where("label IS NOT NULL"), absences, "field", spread_by="label").selectExpr(
+    return salted_join(tallies.where("label IS NOT NULL"), absences, "field", spread_by="label", hot=hot).selectExpr(
         "field",
         "label",
         "n_documents",

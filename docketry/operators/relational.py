@@ -1,12 +1,13 @@
 """General building blocks that stay balanced when one key holds a large part of the rows."""
 
+import json
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from itertools import accumulate
-from typing import Any
+from typing import Any, NamedTuple, Self
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,15 +17,18 @@ from docketry.storage import materialize
 # Spark's increasing ids count a partition's rows in this many bits, below the partition's number.
 _ROW_NUMBER_BITS = 33
 
-# A key with fewer rows than this is never worth splitting.
-MIN_HOT_ROWS = 500
+# At most this many of the commonest keys are salted, which bounds the sketch that each task reports.
+_MAX_HOT_KEYS = 2000
 
-# Spark's sketch of the commonest values tracks at most this many.
-_MAX_TRACKED_KEYS = 1_000_000
-
-# Up to this many 8-byte key hashes may be broadcast.
+# Up to this many keys are written into a filter, and up to this many 8-byte key hashes may be broadcast.
+MAX_LISTED_KEYS = 1000
 MAX_BROADCAST_KEYS = 2_000_000
 
+# For the hash of each key that holds over a quarter of a task's share: into how many such pieces it falls.
+HotKeys = Mapping[int, int]
+
+Write = Callable[[DataFrame], DataFrame]
+
 
 def shuffle_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -70,45 +74,121 @@ def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(layout)), layout)
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, *key: str, spread_by: str, how: str = "left") -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, *key: str, spread_by: str, how: str = "left", hot: HotKeys | None = None
+) -> DataFrame:
     """Join ``rows`` with the ``lookup`` row of their key, spreading hot keys over as many tasks as they need.
 
     The rows of a hot key are salted by the column ``spread_by``, and its lookup row is repeated for each salt. Which
-    keys count as hot affects only the balance, never the result. ``how`` is ``left`` or ``inner``.
+    keys count as ``hot`` affects only the balance, never the result. They are best taken from a write that happens
+    anyway (see ``written``), since finding them here computes ``rows`` once more. ``how`` is ``left`` or ``inner``.
     """
-    ways_by_hash = hot_keys(rows, *key)
-    if not ways_by_hash:
+    hot = hot_keys(rows, *key) if hot is None else hot
+    if not hot:
         return rows.join(lookup, list(key), how)
-    hot = F.broadcast(small_frame(rows.sparkSession, list(ways_by_hash.items()), "hot_hash long, ways int"))
+    hashes, hashed = ", ".join(map(sql_literal, hot)), _hash_of(key)
+    pieces = f"map_from_arrays(array({hashes}), array({', '.join(map(str, hot.values()))}))"
+    ways = F.expr(f"IF({hashed} IN ({hashes}), {pieces}[{hashed}], 1)")
+    repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    return rows.withColumn("salt", F.pmod(F.hash(spread_by), ways)).join(repeated, [*key, "salt"], how).drop("salt")
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(hot, F.xxhash64(*key) == F.col("hot_hash"), "left")
-        return marked.withColumn("salt", salt).drop("hot_hash", "ways")
 
-    ways = F.coalesce("ways", F.lit(1))
-    repeated = salted(lookup, F.explode(F.sequence(F.lit(0), ways - 1)))
-    return salted(rows, F.pmod(F.hash(spread_by), ways)).join(repeated, [*key, "salt"], how).drop("salt")
+def hot_keys(rows: DataFrame, *key: str) -> HotKeys:
+    """The hot keys of a frame, from a sketching pass of its own over the key."""
+    return _sketched(rows, key)[1]
 
 
-def hot_keys(rows: DataFrame, *key: str) -> dict[int, int]:
-    """The hashes of the keys that hold over a quarter of a task's share, and into how many such pieces each falls.
+def _sketched(rows: DataFrame, key: Sequence[str]) -> tuple[int, HotKeys]:
+    n_rows, commonest = rows.select(F.count("*"), _commonest(rows, key)).first()
+    return n_rows, _pieces(rows, n_rows, commonest)
 
-    There are at most four such keys per shuffle partition. Finding them takes one sketching pass over the key.
-    """
-    n_pieces = min(4 * shuffle_partitions(rows), _MAX_TRACKED_KEYS // 10)
-    sketch = f"approx_top_k(xxhash64({', '.join(key)}), {n_pieces}, {max(1000, 10 * n_pieces)})"
-    n_rows, commonest = rows.selectExpr("count(*)", sketch).first()
-    piece = max(MIN_HOT_ROWS, n_rows / n_pieces)
-    return {key_hash: math.ceil(count / piece) for key_hash, count in commonest if count > piece}
+
+def _hash_of(key: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(key)})"
+
+
+def _commonest(rows: DataFrame, key: Sequence[str]) -> Column:
+    n_keys = min(4 * shuffle_partitions(rows), _MAX_HOT_KEYS)
+    return F.expr(f"approx_top_k({_hash_of(key)}, {n_keys}, {max(1000, 10 * n_keys)})")
+
+
+def _pieces(rows: DataFrame, n_rows: int, counts: Iterable[tuple[int, int]]) -> HotKeys:
+    piece = max(1, n_rows / (4 * shuffle_partitions(rows)))
+    return {key_hash: math.ceil(count / piece) for key_hash, count in counts if count > piece}
+
+
+def sql_literal(value: str | int) -> str:
+    """A text or integer as SQL. Texts go as hexadecimal, so that no character of theirs needs escaping."""
+    return f"string(X'{value.encode().hex()}')" if isinstance(value, str) else f"{value}L"
+
+
+class Keys(NamedTuple):
+    """What is known of one text or integer ``column`` of some ``rows``. ``listed`` is None for many values."""
+
+    rows: DataFrame
+    column: str
+    n_rows: int
+    listed: list | None
+    hot: HotKeys | None = None
+
+    @classmethod
+    def of(cls, rows: DataFrame, column: str) -> Self:
+        """For a frame that was not ``written``. One pass tells everything if the values are few, else it takes two."""
+        counts = rows.groupBy(column).count().select(column, F.xxhash64(column), "count").take(MAX_LISTED_KEYS + 1)
+        if len(counts) > MAX_LISTED_KEYS:
+            n_rows, hot = _sketched(rows, [column])
+            return cls(rows, column, n_rows, None, hot)
+        n_rows = sum(count for *_, count in counts)
+        hot = _pieces(rows, n_rows, (row[1:] for row in counts))
+        return cls(rows, column, n_rows, _listable([row[0] for row in counts]), hot)
+
+    def within(self, table: DataFrame) -> DataFrame:
+        """At least the rows of a large table that hold one of the keys, found without shuffling the table.
+
+        Listed keys become a filter, by which Spark skips buckets and Parquet pages. More keys are broadcast as hashes,
+        and thin the table as it is scanned. If they are too many for that as well, the table is returned whole.
+        """
+        if self.listed is not None:
+            return table.where(f"{self.column} IN ({', '.join(map(sql_literal, self.listed)) or 'NULL'})")
+        if self.n_rows > MAX_BROADCAST_KEYS:
+            return table
+        wanted = F.broadcast(self.rows.select(F.xxhash64(self.column).alias("wanted_hash")))
+        return table.join(wanted, F.xxhash64(self.column) == F.col("wanted_hash"), "left_semi")
+
+
+def _listable(values: list) -> list | None:
+    """The distinct values in order. A text that is no UTF-8 reaches Python with U+FFFD in it, and cannot be listed."""
+    distinct = sorted(set(values) - {None})
+    return None if any("\ufffd" in str(value) for value in distinct) else distinct
 
 
 def narrowed(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """Drop, while scanning a large table, the rows that a small batch of ``rows`` cannot join with.
+    """Drop, while reading a large table, the rows that a batch of ``rows`` cannot join with; see ``Keys.within``."""
+    return Keys.of(rows, key).within(table)
 
-    The join that follows then shuffles only what the batch needs. If the batch is too large to broadcast its key
-    hashes, the table is returned whole.
-    """
-    if rows.count() > MAX_BROADCAST_KEYS:
-        return table
-    wanted = F.broadcast(rows.select(F.xxhash64(key).alias("wanted_hash")))
-    return table.join(wanted, F.xxhash64(key) == F.col("wanted_hash"), "left_semi")
+
+class Written(NamedTuple):
+    """A computed frame, and what its own write has seen of it."""
+
+    rows: DataFrame
+    n_rows: int
+    hot: HotKeys
+
+    def keys(self, column: str) -> Keys:
+        is_small = self.n_rows <= MAX_LISTED_KEYS
+        listed = _listable([row[0] for row in self.rows.select(column).collect()]) if is_small else None
+        return Keys(self.rows, column, self.n_rows, listed)
+
+
+def observed(frame: DataFrame, *figures: Column, write: Write = materialize) -> tuple:
+    """The written frame, followed by the values of some aggregates, which the write works out as the rows pass."""
+    observation = Observation()
+    rows = write(frame.observe(observation, *(figure.alias(f"figure_{n}") for n, figure in enumerate(figures))))
+    return rows, *(observation.get[f"figure_{n}"] for n in range(len(figures)))
+
+
+def written(frame: DataFrame, *key: str, write: Write = materialize) -> Written:
+    """Compute a frame once, and learn its size and the hot values of ``key`` without a further job."""
+    commonest = F.to_json(_commonest(frame, key)) if key else F.lit("[]")
+    rows, n_rows, counts = observed(frame, F.count("*"), commonest, write=write)
+    return Written(rows, n_rows, _pieces(rows, n_rows, (entry.values() for entry in json.loads(counts))))

@@ -1,7 +1,6 @@
 import pytest
 from pyspark.sql import SparkSession
 
-from docketry.operators import relational
 from docketry.run import Run
 from docketry.settings import Settings
 from tests.odd_rows import ODD_ROWS
@@ -46,9 +45,8 @@ def stored(spark, settings):
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Makes the hot keys of tiny inputs count as hot, and keeps Spark from broadcasting or merging their partitions."""
-    monkeypatch.setattr(relational, "MIN_HOT_ROWS", 1)
+def as_if_large(spark):
+    """Keeps Spark from broadcasting tiny inputs or merging their partitions."""
     options = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     for name, value in options.items():
         spark.conf.set(name, value)

@@ -3,7 +3,9 @@
 import itertools
 import math
 import random
+import uuid
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -45,9 +47,44 @@ def test_numbering_is_spread_although_all_rows_share_their_first_key(spark, as_i
     assert len(rows.inputFiles()) > 4
 
 
+def jobs_of(spark, action):
+    """How many Spark jobs an action runs."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "counted")
+    action()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
+def test_a_write_finds_its_own_hot_keys_without_a_further_job(spark, as_if_large):
+    rows, found = spark.range(24_000).selectExpr("id", "IF(id % 3 = 0, 7, id) AS key"), []
+    assert jobs_of(spark, lambda: found.append(relational.written(rows, "key"))) == 1
+    [(stored, n_rows, hot)] = found
+    assert n_rows == 24_000 and hot.keys() == relational.Keys.of(rows, "key").hot.keys() and len(hot) == 1
+
+    lookup = spark.range(24_000).selectExpr("id AS key", "-id AS found")
+    join = partial(relational.salted_join, stored, lookup, "key", spread_by="id", hot=hot)
+    assert jobs_of(spark, join) == 0
+    assert largest_partition(join()) < 24_000 / 4 and join().where("found = -key").count() == 24_000
+    assert relational.written(rows.where("false"), "key")[1:] == (0, {})
+
+
+def test_listed_keys_may_hold_any_character(spark):
+    names = ["", "it's", "back\\slash", "${spark.master}", "line\nbreak", "📎"]
+    table = frame(spark, name=[*names, "other", None])
+    keys = relational.Keys.of(frame(spark, name=[*names, *names, None]), "name")
+    assert (keys.n_rows, keys.listed) == (13, sorted(names))
+    assert sorted(row.name for row in keys.within(table).collect()) == keys.listed
+    damaged = spark.sql("SELECT string(X'61ff') AS name")
+    assert relational.narrowed(table.union(damaged), damaged, "name").count() == 1
+    assert relational.narrowed(table, table.where("false"), "name").count() == 0
+
+
 def test_a_batch_too_large_to_broadcast_does_not_narrow(spark, monkeypatch):
     table, batch = spark.range(100), spark.range(5)
     assert relational.narrowed(table, batch, "id").count() == 5
+    monkeypatch.setattr(relational, "MAX_LISTED_KEYS", 4)
+    assert relational.Keys.of(batch, "id").listed is None and relational.narrowed(table, batch, "id").count() == 5
     monkeypatch.setattr(relational, "MAX_BROADCAST_KEYS", 4)
     assert relational.narrowed(table, batch, "id") is table
 
