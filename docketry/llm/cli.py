@@ -22,6 +22,9 @@ JOBS: tuple[Job, ...] = (
     queries.quality_scores,
     queries.near_duplicate_groups,
     queries.packing_plan,
+    queries.embedding_codes,
+    queries.top_phrases,
+    queries.byte_round_trip,
 )
 
 

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.llm import warc
+from docketry.llm.byte_codec import ByteCodec
+from docketry.llm.collocations import find_collocations, top_collocations
 from docketry.llm.fingerprints import fingerprint
 from docketry.llm.language import learn_languages
 from docketry.llm.line_dedup import remove_repeated_lines
@@ -17,11 +19,15 @@ from docketry.llm.packing import cut_pieces, pack_pieces
 from docketry.llm.piece_codec import PieceCodec
 from docketry.llm.repeats import find_repeats
 from docketry.llm.tokenizing import tokenizer_file
-from docketry.operators.relational import spread
+from docketry.llm.vector_codes import compress_vectors
+from docketry.operators.relational import salted_join, spread
 from docketry.storage import scratch_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "word_bpe_49k.json"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
+
+PHRASES_PER_LANGUAGE = 2000
 
 # What ``archived_pages`` must read back, in DuckDB's dialect.
 ARCHIVED_PAGES_SQL = """
@@ -95,12 +101,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document as SentencePiece ids and decode them again. Gives their number and digests of both."""
     codec = PieceCodec(spark, tokenizer_file(PIECE_MODEL, tokenizer_dir))
-    return codec.round_trip(read_documents(spark, data_dir)).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    return _digests(codec.round_trip(read_documents(spark, data_dir)), ",")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,3 +121,40 @@ def packing_plan(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     """Where every piece of every document goes when the corpus is packed into sequences of 2,048 tokens."""
     docs = read_documents(spark, data_dir)
     return pack_pieces(cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)).drop("ids"))
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress every embedding to 16 bytes. Gives each code with its squared error, and that of its whole label."""
+    compressed = compress_vectors(spread(spark.read.parquet(f"{data_dir}/embeddings.parquet"), "vec_id"))
+    # Inside a struct, null labels are equal to each other.
+    codes = compressed.codes.selectExpr("row.vec_id", "struct(row.label) AS label", "code", "error", "n_rescans")
+    by_label = codes.groupBy("label").agg(F.sum("error").alias("label_error"))
+    return salted_join(codes, by_label, "label", spread_by="vec_id").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(compressed.digest()).alias("codebooks_sha256"),
+        "n_rescans",
+    )
+
+
+def top_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of two or three words in each language, with the counts behind their scores."""
+    ranked = top_collocations(find_collocations(read_documents(spark, data_dir)), PHRASES_PER_LANGUAGE)
+    return ranked.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def byte_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every document as byte-level BPE ids and decode them again. Gives their number and digests of both."""
+    codec = ByteCodec(spark, tokenizer_file(BYTE_RANKS, tokenizer_dir))
+    return _digests(codec.round_trip(read_documents(spark, data_dir)), " ")
+
+
+def _digests(round_trip: DataFrame, separator: str) -> DataFrame:
+    return round_trip.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), separator), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
