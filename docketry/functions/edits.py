@@ -9,6 +9,8 @@ character the names are swapped: a lost start counts as insertions and a surplus
 noise rates were fitted under this convention.
 """
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,6 +24,10 @@ EDIT_COUNTS = tuple(f"n_{operation}" for operation in OPERATIONS)
 _RESULT_TYPE = StructType([StructField(name, IntegerType()) for name in EDIT_COUNTS])
 _LENGTH_CLASSES = (16, 32, 64, 1024, 8192, 65536)
 _CHARACTERS_AT_ONCE = 250_000
+_CELLS_AT_ONCE = 1 << 23
+
+# The direction bits of a step. One that aligns two characters has both.
+_TAKES_OBSERVED, _TAKES_TRUE = 1, 2
 
 
 def edit_counts(observed: Column | str, target: Column | str) -> Column:
@@ -42,31 +48,7 @@ def alignment(observed: Column | str, target: Column | str) -> Column:
 
     One of the two is empty where a character was added or lost.
     """
-
-    def align_each(observed: pa.Array, target: pa.Array) -> pa.Array:
-        step = pa.struct({"true_char": pa.string(), "observed_char": pa.string()})
-        texts = (side.fill_null("").to_pylist() for side in (observed, target))
-        return pa.array(map(_steps, *texts), pa.list_(step))
-
-    return F.arrow_udf(align_each, "array<struct<true_char: string, observed_char: string>>")(observed, target)
-
-
-def _steps(observed: str, target: str) -> list[tuple[str, str]]:
-    costs = [list(range(len(target) + 1))]
-    for i, seen in enumerate(observed):
-        above, row = costs[i], [i + 1]
-        for j, wanted in enumerate(target):
-            row.append(above[j] if seen == wanted else 1 + min(above[j + 1], row[j], above[j]))
-        costs.append(row)
-
-    steps, i, j = [], len(observed), len(target)
-    while i or j:
-        moves = [(1, 1)] if i and j and observed[i - 1] == target[j - 1] else [(1, 0), (0, 1), (1, 1)]
-        sources = [(i - up, j - left) for up, left in moves if up <= i and left <= j]
-        from_i, from_j = min(sources, key=lambda cell: costs[cell[0]][cell[1]])
-        steps.append((target[from_j:j], observed[from_i:i]))
-        i, j = from_i, from_j
-    return steps[::-1]
+    return F.arrow_udf(trace_edits, "array<struct<true_char: string, observed_char: string>>")(observed, target)
 
 
 def _count_edits_of_each(observed: pa.Array, target: pa.Array) -> pa.Array:
@@ -77,19 +59,64 @@ def _count_edits_of_each(observed: pa.Array, target: pa.Array) -> pa.Array:
 
 def count_edits(observed: pa.Array, target: pa.Array) -> pa.Array:
     """Edit counts for one Arrow batch. Labels repeat heavily, so each distinct pair is aligned only once."""
-    left, right = _Texts(observed), _Texts(target)
-    pairs, pair_of_row = np.unique(left.of_row * len(right.lengths) + right.of_row, return_inverse=True)
-    left_ids, right_ids = np.divmod(pairs, len(right.lengths))
+    pairs = _Pairs(observed, target)
+    counts = np.empty((len(EDIT_COUNTS), pairs.count), dtype=np.int32)
+    for chosen, texts in pairs.in_blocks(lambda height, width: _CHARACTERS_AT_ONCE // max(height, width)):
+        counts[:, chosen] = _align(*texts)
+    return pa.StructArray.from_arrays([count[pairs.of_row] for count in counts], names=EDIT_COUNTS)
+
 
-    # Pairs of similar lengths are aligned together, so that one long text does not pad all the others.
-    size_class = left.length_classes[left_ids] * (len(_LENGTH_CLASSES) + 1) + right.length_classes[right_ids]
-    counts = np.empty((len(EDIT_COUNTS), len(pairs)), dtype=np.int32)
-    for size in np.unique(size_class):
-        alike = np.flatnonzero(size_class == size)
-        longest = max(left.lengths[left_ids[alike]].max(), right.lengths[right_ids[alike]].max(), 1)
-        for chosen in np.array_split(alike, min(len(alike), len(alike) * longest // _CHARACTERS_AT_ONCE + 1)):
-            counts[:, chosen] = _align(*left.padded(left_ids[chosen]), *right.padded(right_ids[chosen]))
-    return pa.StructArray.from_arrays([count[pair_of_row] for count in counts], names=EDIT_COUNTS)
+def trace_edits(observed: pa.Array, target: pa.Array) -> pa.Array:
+    """The steps of ``alignment`` for one Arrow batch, from the same kernel that counts them.
+
+    The kernel stores every cell's direction bits. All pairs of a block then walk back from their last cells together.
+    """
+    pairs, steps = _Pairs(observed, target), [np.empty((3, 0), np.int64)]
+    for chosen, texts in pairs.in_blocks(lambda height, width: _CELLS_AT_ONCE // (height * width)):
+        seen, i, wanted, j = texts
+        moves = np.zeros((len(seen) + 1, len(wanted) + 1, len(chosen)), np.uint8)
+        moves[1:, 0], moves[0, 1:] = _TAKES_OBSERVED, _TAKES_TRUE
+        _align(*texts, moves)
+        seen, wanted = (np.pad(text.astype(np.int64), [(1, 0), (0, 0)], constant_values=-1) for text in (seen, wanted))
+        while len(walking := np.flatnonzero(i | j)):
+            move = moves[i[walking], j[walking], walking]
+            up, left = move & _TAKES_OBSERVED > 0, move & _TAKES_TRUE > 0
+            steps.append([chosen[walking], wanted[j[walking] * left, walking], seen[i[walking] * up, walking]])
+            i[walking] -= up
+            j[walking] -= left
+    steps = np.concatenate(steps[::-1], axis=1)
+    pair, *points = steps[:, np.argsort(steps[0], kind="stable")]
+    described = pa.StructArray.from_arrays(list(map(_characters, points)), ["true_char", "observed_char"])
+    return pa.ListArray.from_arrays(np.searchsorted(pair, np.arange(pairs.count + 1)), described).take(pairs.of_row)
+
+
+def _characters(points: np.ndarray) -> pa.Array:
+    """Each code point as a text; -1 is the empty one."""
+    distinct, which = np.unique(points, return_inverse=True)
+    return pa.array([chr(point) if point >= 0 else "" for point in distinct.tolist()], pa.string()).take(which)
+
+
+class _Pairs:
+    """The distinct pairs of two Arrow arrays of texts, and which of them each row holds."""
+
+    def __init__(self, observed: pa.Array, target: pa.Array):
+        self._left, self._right = left, right = _Texts(observed), _Texts(target)
+        pairs, self.of_row = np.unique(left.of_row * len(right.lengths) + right.of_row, return_inverse=True)
+        self._left_ids, self._right_ids = np.divmod(pairs, len(right.lengths))
+        self.count = len(pairs)
+
+    def in_blocks(self, most_pairs: Callable[[int, int], int]) -> Iterator[tuple[np.ndarray, tuple[np.ndarray, ...]]]:
+        """Some pairs' numbers with the arguments of ``_align``. ``most_pairs`` gets the height and width of their table.
+
+        A block holds pairs of similar lengths, so that one long text does not pad all the others.
+        """
+        left, right, left_ids, right_ids = self._left, self._right, self._left_ids, self._right_ids
+        size_class = left.length_classes[left_ids] * (len(_LENGTH_CLASSES) + 1) + right.length_classes[right_ids]
+        for size in np.unique(size_class):
+            alike = np.flatnonzero(size_class == size)
+            most = most_pairs(left.lengths[left_ids[alike]].max() + 1, right.lengths[right_ids[alike]].max() + 1)
+            for chosen in np.array_split(alike, -(-len(alike) // max(1, most))):
+                yield chosen, (*left.padded(left_ids[chosen]), *right.padded(right_ids[chosen]))
 
 
 class _Texts:
@@ -110,12 +137,18 @@ class _Texts:
         return self._points.take(positions, mode="clip"), lengths
 
 
-def _align(observed: np.ndarray, observed_lengths: np.ndarray, target: np.ndarray, target_lengths: np.ndarray):
+def _align(
+    observed: np.ndarray,
+    observed_lengths: np.ndarray,
+    target: np.ndarray,
+    target_lengths: np.ndarray,
+    moves: np.ndarray | None = None,
+) -> tuple[np.ndarray, ...]:
     """Fill the alignment tables of many pairs at once, one anti-diagonal per step.
 
     A cell packs (cost, preference, insertions, deletions) into one integer, so a plain minimum picks the cheapest
     move, breaks ties and carries the counts along. Only two earlier anti-diagonals are kept, indexed by the number
-    of target characters consumed.
+    of target characters consumed. Given a table of ``moves``, each inner cell also leaves its direction bits there.
     """
     height, width, n_pairs = len(observed), len(target), len(target_lengths)
     bits = (max(height, width) + 1).bit_length()
@@ -130,9 +163,12 @@ def _align(observed: np.ndarray, observed_lengths: np.ndarray, target: np.ndarra
         first, stop = max(1, step - height), min(width, step - 1) + 1
         here, before = slice(first, stop), slice(first - 1, stop - 1)
         cheapest = np.minimum(old[here] + (cost + insertion), old[before] + (cost + preference + deletion))
-        cheapest = np.minimum(cheapest, older[before] + (cost + 2 * preference)) & ~(3 * preference)
+        cheapest = np.minimum(cheapest, older[before] + (cost + 2 * preference))
         equal = backwards[height - step + first : height - step + stop] == target[before]
-        new[here] = np.where(equal, older[before], cheapest)
+        new[here] = np.where(equal, older[before], cheapest & ~(3 * preference))
+        if moves is not None:
+            columns = np.arange(first, stop)
+            moves[step - columns, columns] = np.where(equal, _TAKES_OBSERVED | _TAKES_TRUE, cheapest // preference % 4 + 1)
         if step <= height:
             new[0] = step * (cost + deletion)
         if step <= width:

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from docketry.functions.edits import count_edits, edit_counts
+from docketry.functions.edits import count_edits, edit_counts, trace_edits
 from docketry.functions.probability import from_log, log_factorial, noise_log_likelihood
 from docketry.functions.text import first_number, has_usual_decimals, number_value, probability_text, tidy
 from docketry.settings import NoiseRates
@@ -49,6 +49,19 @@ def test_edit_counts_equal_the_plain_table(pairs):
     assert counted(pairs) == [edits(*pair) for pair in pairs]
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.tuples(TEXTS, TEXTS), max_size=12))
+def test_the_traced_steps_spell_both_texts_and_are_the_counted_ones(pairs):
+    traced = trace_edits(*(pa.array([pair[side] for pair in pairs], pa.string()) for side in (0, 1))).to_pylist()
+    for pair, steps in zip(pairs, traced, strict=True):
+        observed, target, counts = "", "", [0, 0, 0]
+        for true_char, observed_char in (step.values() for step in steps):
+            observed, target = observed + observed_char, target + true_char
+            kind = 2 if true_char and observed_char else int(bool(true_char) == bool(observed and target))
+            counts[kind] += true_char != observed_char
+        assert (observed, target) == pair and tuple(counts) == edits(*pair)
+
+
 @pytest.mark.parametrize("length", [14, 15, 16, 510, 511, 512, 20_000])
 def test_edit_counts_do_not_overflow(length):
     pairs = [("x" * length, "ab"), ("ab", "x" * length), ("x" * length, ""), ("", "x" * length)]
