@@ -25,12 +25,12 @@ from docketry.plans import (
 from docketry.run import Run, load_settings
 from docketry.settings import SettingsError
 from docketry.storage import scratch_scope
-from docketry.streaming import calls, documents, monitors
+from docketry.streaming import calls, documents, images, monitors
 
 _JOB_MODULES = (
     *(end_to_end, intake, scans, field_matching, extraction, values, ticketing, audits),
     *(noise_model, weight_study, vocabulary, maintenance),
-    *(documents, calls, monitors),
+    *(documents, images, calls, monitors),
 )
 
 JOBS: dict[str, Callable[..., DataFrame]] = {

@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
+SECONDS_PER_HOUR = 3600
 MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 
 
@@ -18,3 +19,8 @@ def utc_date(timestamp: Column | str) -> Column:
 
 def minutes_after(timestamp: Column | str, minutes: int) -> Column:
     return F.timestamp_micros(F.unix_micros(timestamp) + minutes * 60 * MICROS_PER_SECOND)
+
+
+def in_micros(seconds: float) -> int:
+    """A span of time as whole microseconds, and at least one."""
+    return max(1, round(seconds * MICROS_PER_SECOND))

@@ -1,18 +1,24 @@
-"""Change members of a JSON object and keep the text of all others.
+"""Scanning JSON text for its members, and changing some while the text of all others is kept.
 
-Spark can only write a parsed object anew, which rounds long numbers. So the object is cut into its members by a small
-Arrow UDF; pass it null for the rows that need no change.
+Spark can only write a parsed object anew, which rounds long numbers, and its parser has limits of depth and length. The
+scanner here has neither recursion nor limits: it cuts a text at its brackets and works out each one's depth by counting.
+These functions take and give SQL expressions, all of which run in the JVM.
 """
 
-import json
-import re
-from collections.abc import Mapping
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PUNCTUATION = re.compile(r"\s*[{:,]?\s*")
+from docketry.operators.relational import sql_literal
+
+# A JSON string, or what is left of one in a text that is cut off.
+STRING = r'"(?:[^"\\]++|\\.)*+"?'
+
+OPENS_OBJECT = r"r'\A[ \t\n\r]*+\{'"
+
+# No well-formed JSON text holds this control character, so it can stand in for the commas between members.
+_MEMBER_BREAK = "char(1)"
 
 
 def json_value(value: Column) -> Column:
@@ -20,37 +26,58 @@ def json_value(value: Column) -> Column:
     return F.regexp_extract(F.to_json(F.array(value), {"ignoreNullFields": "false"}), r"(?s)\A\[(.*)\]\z", 1)
 
 
-def with_member_texts(text: Column, changes: Mapping[tuple[str, ...], Column]) -> Column:
-    """A well-formed object with a JSON text put at each path of member names. A step that is no object becomes one."""
-    paths = list(changes)
-
-    def edit(texts: pa.Array, values: pa.Array) -> pa.Array:
-        edited = texts.to_pylist()
-        for row in (row for row, old in enumerate(edited) if old is not None):
-            for path, value in zip(paths, values[row].as_py(), strict=True):
-                edited[row] = put_member(edited[row], path, value)
-        return pa.array(edited, pa.string())
-
-    return F.arrow_udf(edit, "string")(text, F.array(*changes.values()))
-
-
-def put_member(text: str, path: tuple[str, ...], value: str) -> str:
-    """One change of ``with_member_texts`` to one text."""
-    if not path:
-        return value
-    members = _members(text) if text.lstrip().startswith("{") else {}
-    spelled, old = members.get(path[0], (json.dumps(path[0]), ""))
-    members[path[0]] = spelled, put_member(old, path[1:], value)
-    return "{" + ", ".join(map(": ".join, members.values())) + "}"
-
-
-def _members(text: str) -> dict[str, tuple[str, str]]:
-    """By name, the text of each member's name and of its value. Of equally named members the last counts."""
-    scan = json.JSONDecoder(parse_int=str, parse_float=str).raw_decode
-    members, at = {}, _PUNCTUATION.match(text).end()
-    while text[at] == '"':
-        name, name_end = scan(text, at)
-        start = _PUNCTUATION.match(text, name_end).end()
-        _, end = scan(text, start)
-        members[name], at = (text[at:name_end], text[start:end]), _PUNCTUATION.match(text, end).end()
-    return members
+def let(name: str, value: str, body: str) -> str:
+    """``body``, in which ``name`` stands for a value that is computed only once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def segments(text: str) -> str:
+    """The text cut before every bracket outside strings: each ``piece`` with its ``place``, and whether it ``opens``.
+
+    The ``depth`` after a bracket needs no running sum. If it is number ``k`` among its own kind, all other brackets
+    before it are of the other kind.
+    """
+    pieces = rf"""regexp_extract_all({text}, r'(?s)[\[\]{{}}](?:[^\[\]{{}}"]++|{STRING})*+', 0)"""
+    placed = f"transform({pieces}, (piece, place) -> (place AS place, piece AS piece, left(piece, 1) IN ('[', '{{') AS opens))"
+
+    def with_depth(kind: str, depth: str) -> str:
+        described = f"(cut.place AS place, cut.piece AS piece, cut.opens AS opens, {depth} AS depth)"
+        return f"transform(filter(cuts, cut -> {kind}), (cut, k) -> {described})"
+
+    opening, closing = with_depth("cut.opens", "2 * k + 1 - cut.place"), with_depth("NOT cut.opens", "cut.place - 2 * k - 1")
+    return let("cuts", placed, f"sort_array(concat({opening}, {closing}))")
+
+
+def member_texts(text: str) -> str:
+    """The members of a well-formed object in order: each one's ``name``, and its ``spelling`` and ``value`` as written."""
+    commas_marked = rf"""regexp_replace(segment.piece, r'(?s)\G((?:[^",]++|{STRING})*+),', '$1' || {_MEMBER_BREAK})"""
+    marked = f"transform({segments(text)}, segment -> IF(segment.depth = 1, {commas_marked}, segment.piece))"
+    written = rf"split(regexp_extract(concat_ws('', {marked}), r'(?s)\{{(.*)\}}', 1), {_MEMBER_BREAK})"
+    value = f"regexp_extract(written, r'(?s){STRING}[^:]*+:(.*)', 1)"
+    described = f"(string(try_parse_json(spelling)) AS name, spelling AS spelling, {value} AS value)"
+    member = let("spelling", f"regexp_extract(written, r'(?s){STRING}', 0)", described)
+    return f"transform(filter({written}, written -> contains(written, ':')), written -> {member})"
+
+
+def with_members_put(text: str, changes: str) -> str:
+    """A well-formed object with a map of ``changes``, from name to JSON text, as its last members.
+
+    They replace all members of their names. A text that is null or no object counts as an empty object.
+    """
+    others = f"filter({_members_if_any(text)}, kept -> NOT nvl(map_contains_key(put, kept.name), false))"
+    kept = f"transform({others}, kept -> kept.spelling || ':' || kept.value)"
+    added = "transform(map_entries(put), new -> btrim(to_json(array(new.key)), '[]') || ':' || new.value)"
+    return let("put", changes, f"'{{' || concat_ws(',', {kept}, {added}) || '}}'")
+
+
+def with_path_put(text: str, path: Sequence[str], value: str) -> str:
+    """``with_members_put`` for one JSON text at the end of a path of names. Of equally named members the last counts."""
+    name, rest = sql_literal(path[0]), path[1:]
+    if rest:
+        inner = f"try_element_at(filter({_members_if_any(text)}, found -> found.name = {name}), -1).value"
+        value = let(f"inner_{len(rest)}", inner, with_path_put(f"inner_{len(rest)}", rest, value))
+    return with_members_put(text, f"map({name}, {value})")
+
+
+def _members_if_any(text: str) -> str:
+    return member_texts(f"IF({text} RLIKE {OPENS_OBJECT}, {text}, '{{}}')")

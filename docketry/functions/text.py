@@ -21,6 +21,12 @@ def tidy(text: Column) -> Column:
     return F.replace(F.btrim(text, F.lit(_characters(str.isspace))), F.lit("\n"), F.lit(" "))
 
 
+def bare_label(text: Column | str) -> Column:
+    """The text without Unicode punctuation, and then without white space at its ends. Null gives the empty text."""
+    unpunctuated = F.translate(F.coalesce(text, F.lit("")), _characters(_is_punctuation), "")
+    return F.btrim(unpunctuated, F.lit(_characters(str.isspace)))
+
+
 def first_number(text: Column | str) -> Column:
     """The first number, as text, once commas and spaces are gone; null if there is no digit.
 
@@ -55,6 +61,10 @@ def probability_text(probability: Column) -> Column:
     return F.translate(F.regexp_replace(text, r"E-(\d)$", "E-0$1"), "E", "e")
 
 
+def _is_punctuation(character: str) -> bool:
+    return unicodedata.category(character).startswith("P")
+
+
 @cache
 def _characters(belongs: Callable[[str], bool]) -> str:
     return "".join(filter(belongs, map(chr, range(_END_OF_SCRIPTS))))

@@ -1,27 +1,89 @@
-"""Strict parsing of texts that should each be one JSON object."""
+"""Strict parsing of texts that should each be one JSON object.
+
+Spark's parser refuses some well-formed texts: those with equally named members, very deep nesting, or a very long name,
+number or string. A text that it refuses is therefore *respelled* without those traits and parsed again. Respelling
+keeps a well-formed text well-formed and a damaged one damaged, so Spark's parser still has the last word.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.functions.json_values import as_list, as_object
+from docketry.functions.json_edits import OPENS_OBJECT, STRING, let, segments
 from docketry.operators.relational import computed_once
 
-# A JSON string, or else a long run of digits.
-_STRING_OR_DIGITS = r'(?s)("(?:[^"\\]++|\\.)*+"?)|([0-9]{40})[0-9]++'
+# No job reads deeper than a result's entry's checks. Below that, the objects of a respelled text have other names.
+READ_DEPTH = 3
+
+# Spark's parser takes this many levels with ease, and no string of this many characters.
+LEVELS_PER_BAND = 200
+LONGEST_STRING = 20_000_000
+
+_WELL_FORMED_STRING = r'\A"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"[ \t\n\r]*+\z'
 
 
 def with_members(frame: DataFrame, text: str) -> DataFrame:
     """Add the map ``members``, which is null unless ``text`` is exactly one well-formed JSON object.
 
-    Of equally named members the last counts, which takes the session option set here. Spark stops reading after the
-    first JSON value. To notice anything behind it, the text is parsed as the list ``[text, hash of text]``, and the
-    hash must come out second. Spark also refuses very long numbers, so a text that it refuses is tried again with those
-    cut short; numbers are never read from ``members``.
+    Of equally named members the last counts. Spark stops reading after the first JSON value. To notice anything behind
+    it, the text is parsed as the list ``[text, hash of text]``, and the hash must come out second. Numbers are never
+    read from ``members``, and a string of ``LONGEST_STRING`` bytes or more may be null there.
     """
-    frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    spellings = F.col(text), F.regexp_replace(text, _STRING_OR_DIGITS, "$1$2")
-    seal = F.concat(F.lit(","), F.xxhash64(text), F.lit("]"))
-    sealed = as_list(F.coalesce(*(F.try_parse_json(F.concat(F.lit("["), spelling, seal)) for spelling in spellings)))
-    is_whole = F.expr(f"to_json(get(sealed, 1)) = string(xxhash64({text}))")
-    members = F.when(is_whole, as_object(F.get("sealed", 0)))
-    return frame.withColumn("sealed", sealed).withColumn("members", computed_once(members)).drop("sealed")
+    seal = f"',' || xxhash64({text})"
+
+    def as_list(elements: str) -> str:
+        return f"try_cast(try_parse_json('[' || {elements} || ']') AS array<variant>)"
+
+    def only_value(sealed: str) -> str:
+        return f"IF(to_json(get({sealed}, 1)) = string(xxhash64({text})), get({sealed}, 0), NULL)"
+
+    respelled = let("resealed", as_list(_in_bands(_with_short_tokens(text), seal)), only_value("resealed"))
+    second_try = f"IF(sealed IS NULL AND {text} RLIKE {OPENS_OBJECT}, {_with_own_names(respelled, READ_DEPTH)}, NULL)"
+    members = F.expr(f"coalesce(try_cast({only_value('sealed')} AS map<string, variant>), {second_try})")
+    parsed = frame.withColumn("sealed", F.expr(as_list(f"{text} || {seal}")))
+    return parsed.withColumn("members", computed_once(members)).drop("sealed")
+
+
+def _with_short_tokens(text: str) -> str:
+    """Long numbers are cut short, and the member ``"name": value`` at token 7 becomes ``"7a": "name", "7b": value``."""
+
+    def short(string: str) -> str:
+        is_too_long = f"octet_length({string}) >= {LONGEST_STRING} AND {string} RLIKE r'{_WELL_FORMED_STRING}'"
+        return f"IF({is_too_long}, ' null ', {string})"
+
+    tokens = rf"""regexp_extract_all({text}, r'(?s){STRING}(?:[ \t\n\r]*+:)?|[^"]++', 0)"""
+    respelled = f"""
+        CASE WHEN left(token, 1) != '"' THEN regexp_replace(token, '([0-9]{{40}})[0-9]++', '$1')
+             WHEN right(token, 1) != ':' THEN {short("token")}
+             ELSE format_string('"%010da":%s,"%010db":', number, {short("left(token, length(token) - 1)")}, number)
+        END"""
+    return f"concat_ws('', transform({tokens}, (token, number) -> {respelled}))"
+
+
+def _in_bands(text: str, seal: str) -> str:
+    """Values that lie a whole band of levels deep are replaced by null, and follow the ``seal`` as further elements."""
+    band, levels = f"greatest(segment.depth - 1, 0) DIV {LEVELS_PER_BAND}", LEVELS_PER_BAND
+
+    def part(shift: int, piece: str) -> str:
+        return f"({band} + {shift} AS band, segment.place AS place, {piece} AS piece)"
+
+    parts = f"""
+        CASE WHEN segment.opens AND segment.depth > 1 AND (segment.depth - 1) % {levels} = 0
+             THEN array({part(-1, "' null '")}, {part(0, "',' || segment.piece")})
+             WHEN NOT segment.opens AND segment.depth > 0 AND segment.depth % {levels} = 0
+             THEN array({part(1, "left(segment.piece, 1)")}, {part(0, "substr(segment.piece, 2)")})
+             ELSE array({part(0, "segment.piece")})
+        END"""
+    sealed = f"array_append(flatten(transform({segments(text)}, segment -> {parts})), (1L AS band, -1 AS place, {seal} AS piece))"
+    return f"concat_ws('', sort_array({sealed}).piece)"
+
+
+def _with_own_names(value: str, depth: int) -> str:
+    """The members of a respelled object by their own names, down to this depth. Null for any other JSON value."""
+    halves, entries, entry = (f"{name}_{depth}" for name in ("halves", "entries", "entry"))
+    names = f"transform({halves}, (half, k) -> (IF(k % 2 = 0, string(half), NULL) AS name, k + 1 AS at))"
+    content = f"{halves}[{entry}.at]"
+    if depth > 1:
+        content = f"coalesce(to_variant_object({_with_own_names(content, depth - 1)}), {content})"
+    last_of_each = f"filter({entries}, (one, k) -> one.name IS NOT NULL AND NOT one.name <=> get({entries}, k + 1).name)"
+    members = f"map_from_entries(transform({last_of_each}, {entry} -> ({entry}.name, {content})))"
+    return let(halves, f"map_values(try_cast({value} AS map<string, variant>))", let(entries, f"sort_array({names})", members))

@@ -28,6 +28,7 @@ WITHOUT_VALUE = ("row_idx", "field_name")
 
 # A document is handled in slices of 2 ** SLICE_BITS consecutive row numbers. An ordinary one has only slice 0.
 SLICE_BITS = 9
+SLICE_KEY = "slice_key"
 _SLICE_NUMBER = f"shiftright(row_idx, {SLICE_BITS})"
 
 # Row numbers below this are those of ordinary documents; see ``match_nearby``.
@@ -59,8 +60,11 @@ def slices(rows: DataFrame, identity: Sequence[str] = CANDIDATE, *figures: Colum
     Rows are the same if they agree in ``identity``. This one shuffle drops repeats (already on the map side), cuts a
     huge document into bounded pieces, and lays the pieces out for the join with the requests.
     """
-    candidates = F.sort_array(F.collect_set(F.when(F.expr("field_name != ''"), F.struct(*identity))))
-    return rows.groupBy("doc_id", F.expr(f"{_SLICE_NUMBER} AS slice")).agg(candidates.alias("candidates"), *figures)
+    return rows.groupBy("doc_id", F.expr(f"{_SLICE_NUMBER} AS slice")).agg(_candidates(identity), *figures)
+
+
+def _candidates(identity: Sequence[str]) -> Column:
+    return F.sort_array(F.collect_set(F.when(F.expr("field_name != ''"), F.struct(*identity)))).alias("candidates")
 
 
 def further_slices(rows: DataFrame) -> DataFrame:
@@ -72,13 +76,39 @@ def further_slices(rows: DataFrame) -> DataFrame:
 def requested_slices(requests: DataFrame, rows: DataFrame, identity: Sequence[str] = CANDIDATE) -> DataFrame:
     """Each request with each of its document's ``slices``. Every request has slice 0, if only with null candidates.
 
-    Rows of documents that nobody asks about are dropped as they are scanned.
+    Rows of documents that nobody asks about are dropped as they are scanned. Rows that are ``keyed_by_slice`` and
+    bucketed by that key are not shuffled at all.
     """
+    if SLICE_KEY in rows.columns:
+        return _slices_by_key(requests, rows, identity)
     asked = written(requests)
     sliced = slices(asked.keys("doc_id").within(rows), identity)
     return _per_slice(asked.rows, further_slices(rows)).join(sliced.hint("merge"), ["doc_id", "slice"], "left")
 
 
+def keyed_by_slice(rows: DataFrame) -> DataFrame:
+    """The rows with one key for each slice of a document, by which even a huge document spreads over all buckets.
+
+    A lookup knows only the key of slice 0. So that key also gets a signpost to each further slice: a row with the
+    slice's first row number and no label, which is no candidate.
+    """
+    further = further_slices(rows).distinct()
+    signposts = further.selectExpr("doc_id", f"shiftleft(slice, {SLICE_BITS}) AS row_idx", _key_of_slice("0"))
+    return rows.selectExpr("*", _key_of_slice(_SLICE_NUMBER)).unionByName(signposts, allowMissingColumns=True)
+
+
+def _key_of_slice(number: str) -> str:
+    return f"concat(string({number}), ':', doc_id) AS {SLICE_KEY}"
+
+
+def _slices_by_key(requests: DataFrame, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+    asked = written(requests.selectExpr("*", _key_of_slice("0")))
+    signposts = further_slices(asked.keys(SLICE_KEY).within(rows.where(F.col(SLICE_KEY).startswith("0:"))))
+    wanted = written(_per_slice(asked.rows.drop(SLICE_KEY), signposts).selectExpr("*", _key_of_slice("slice")))
+    sliced = wanted.keys(SLICE_KEY).within(rows).groupBy(SLICE_KEY).agg(_candidates(identity))
+    return wanted.rows.join(sliced.hint("merge"), SLICE_KEY, "left").drop(SLICE_KEY)
+
+
 def _per_slice(requests: DataFrame, further: DataFrame) -> DataFrame:
     """A row lists up to 4,096 slices of a document, which has at most 2,048 such rows. So no key here can be hot."""
     listed = further.groupBy("doc_id", F.shiftright("slice", 12)).agg(F.collect_set("slice").alias("slices"))
@@ -190,7 +220,7 @@ def _thinned(rows: DataFrame, requests: DataFrame, reach: Column, pick_reach: in
     label = F.lower("field_name")
     is_close = F.exists(F.lit(fields), lambda field: F.levenshtein(label, field, pick_reach) >= 0)
     value = F.when(F.lit(len(fields) == _MOST_LISTED_FIELDS) | is_close, F.col("field_value"))
-    return rows.where(F.length(label) <= len(fields[0]) + reach).withColumn("field_value", value)
+    return rows.where(F.zeroifnull(F.length(label)) <= len(fields[0]) + reach).withColumn("field_value", value)
 
 
 def _reach(rates: NoiseRates, negligible: float) -> int:

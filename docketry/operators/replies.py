@@ -7,7 +7,7 @@ laid on one timeline, the timeline is cut into periods, and running aggregates a
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docketry.functions.instants import MICROS_PER_SECOND, period_number
+from docketry.functions.instants import MICROS_PER_SECOND, in_micros, period_number
 from docketry.functions.json_values import json_text
 from docketry.functions.replies import (
     REPLY_COLUMNS,
@@ -19,15 +19,11 @@ from docketry.functions.replies import (
     weight_check_columns,
 )
 from docketry.operators.json_objects import with_members
-from docketry.operators.relational import narrowed, salted_join
+from docketry.operators.relational import salted_join
 from docketry.settings import WEIGHT_EXTRACTOR
-from docketry.storage import materialize
 
 _SENDING = ("topic", "sent_ts")
 
-# A log is read in at most this many stretches of time.
-_MOST_STRETCHES = 48
-
 _LATENCY_PERIOD = 60 * MICROS_PER_SECOND
 _LATENCY_QUANTILES = {"p50_seconds": 0.5, "p95_seconds": 0.95, "p99_seconds": 0.99}
 
@@ -72,10 +68,6 @@ def well_formed(replies: DataFrame) -> DataFrame:
     return with_members(replies, "reply_text").where("members IS NOT NULL")
 
 
-def _micros(seconds: float) -> int:
-    return max(1, round(seconds * MICROS_PER_SECOND))
-
-
 def _period(timestamp: str, width: int) -> Column:
     return period_number(F.unix_micros(timestamp), width).alias("period")
 
@@ -102,7 +94,7 @@ def settle_calls(
         .groupBy("topic", "published_ts")
         .agg(F.count("*").alias("n"), F.max_by(reply, "message_id").alias("reply"))
     )
-    instants = _wait(calls.select(*_SENDING).distinct(), answers, _micros(timeout_seconds))
+    instants = _wait(calls.select(*_SENDING).distinct(), answers, in_micros(timeout_seconds))
     waits = salted_join(calls.dropDuplicates(["call_id", "topic"]), instants, *_SENDING, spread_by="call_id")
 
     is_unanswered, may_wait = F.col("n_replies") == 0, F.lit(may_wait)
@@ -135,38 +127,28 @@ def _wait(calls: DataFrame, answers: DataFrame, timeout: int) -> DataFrame:
     )
 
 
-def as_log(calls: DataFrame, replies: DataFrame) -> DataFrame:
-    """Calls and replies in one frame, each with its time in ``micros``."""
-    messages = calls.unionByName(replies, allowMissingColumns=True)
-    return messages.withColumn("micros", F.unix_micros(F.coalesce("sent_ts", "published_ts")))
-
-
-def logged_near(log: DataFrame, messages: DataFrame, reach_seconds: float) -> DataFrame:
-    """At least the logged rows on the ``topic`` of some message and within this reach of its ``micros``.
-
-    Only the stretches of time that hold messages are read, so one late message does not bring the days between along.
-    """
-    first, last = messages.selectExpr("nvl(min(micros), 0)", "nvl(max(micros), 0)").first()
-    stretch = period_number(F.col("micros") - first, (last - first) // _MOST_STRETCHES + 1)
-    stretches, reach = messages.groupBy(stretch).agg(F.min("micros"), F.max("micros")).collect(), _micros(reach_seconds)
-    is_near = " OR ".join(f"micros >= {low - reach} AND micros <= {high + reach}" for _, low, high in stretches)
-    return narrowed(log.where(is_near or "false"), messages, "topic")
-
+def outcomes_of_winners(calls: DataFrame) -> DataFrame:
+    """Spell out the outcome of each call ``id`` whose ``n_replies``, winning ``reply_text`` and timeout are known."""
+    reply, is_answered = reply_columns(F.col("members")), F.col("n_replies") > 0
+    silence = F.when(F.col("timed_out"), TIMEOUT_ERROR).otherwise(STILL_WAITING)
+    return with_members(calls, "reply_text").withColumns(
+        {
+            "call_id": F.col("id"),
+            "sent_ts": F.timestamp_micros("micros"),
+            "success": is_answered & reply["success"],
+            "error_type": F.when(is_answered, reply["error_type"]).otherwise(silence),
+            "value": reply["value"],
+        }
+    )
 
-def resettle(arrivals: DataFrame, log: DataFrame, timeout_seconds: float) -> DataFrame:
-    """Settle the logged calls that newly logged messages can affect; the unanswered ones are left waiting.
 
-    Both frames are formed by ``as_log``.
-    """
-    timeout = _micros(timeout_seconds)
-    nearby = materialize(logged_near(log, arrivals, 2 * timeout_seconds))
-
-    is_call = F.isnotnull("call_id")
-    by_calls = arrivals.where(is_call).select("topic", _period("sent_ts", timeout))
-    touched = by_calls.union(arrivals.where(~is_call).select("topic", _answered_periods(timeout))).distinct()
-    logged = nearby.where(is_call).select("call_id", "extractor", *_SENDING, _period("sent_ts", timeout))
-    calls = salted_join(logged, touched, "topic", "period", spread_by="call_id", how="inner").drop("period")
-    return settle_calls(calls, nearby.where(~is_call), timeout_seconds, may_wait=True)
+def settle_logged(log: DataFrame, timeout_seconds: float, waits_since: int) -> DataFrame:
+    """``settle_calls`` on rows of the topic log. An unanswered call still waits if it first arrived after that time."""
+    timed = log.withColumn("at", F.timestamp_micros("micros"))
+    sendings = timed.where("reply_text IS NULL").groupBy("id", "topic", "at").agg(F.min("arrived").alias("arrived"))
+    calls = sendings.selectExpr("id AS call_id", "string(NULL) AS extractor", "topic", "at AS sent_ts", "arrived")
+    answers = timed.dropna(subset="reply_text").selectExpr("id AS message_id", "topic", "reply_text", "at AS published_ts")
+    return settle_calls(calls, answers, timeout_seconds, may_wait=F.col("arrived") > waits_since)
 
 
 def reply_delays(calls: DataFrame, replies: DataFrame) -> DataFrame:

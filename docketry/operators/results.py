@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketry.extractors import Extractors
-from docketry.functions.json_edits import json_value, with_member_texts
+from docketry.functions.json_edits import json_value, member_texts, with_members_put, with_path_put
 from docketry.functions.json_values import as_list, as_object, as_string, json_text
 from docketry.functions.names import stem
 from docketry.functions.replies import (
@@ -19,7 +19,7 @@ from docketry.functions.replies import (
 )
 from docketry.functions.text import is_plain_number, probability_text
 from docketry.operators.json_objects import with_members
-from docketry.operators.relational import computed_once, latest
+from docketry.operators.relational import computed_once, latest, sql_literal
 from docketry.operators.validation import RESULT
 from docketry.operators.weights import PassBand, is_finite
 from docketry.schemas import AS_OF, RESULT_FIELD, RESULT_FILES
@@ -66,16 +66,44 @@ def assemble(resolved: DataFrame, bucket: str) -> DataFrame:
     """One result for each task, as JSON text and as typed ``fields``, both in request order.
 
     A result has as many entries as its task's ``field_map``. It takes the task's id and time as its version, so that
-    it can be fed to the ticket load like any other result file.
+    it can be fed to the ticket load like any other result file. One that holds the outcome of outside calls lists those
+    fields in ``called``, and ``is_amended``.
     """
     member = F.when(F.col("field") != FIELD_LIST, F.concat(json_value(F.col("field")), F.lit(":"), "entry_json"))
-    typed = F.struct(*RESULT_FIELD)
-    parts = F.sort_array(F.collect_list(F.struct("field_pos", typed.alias("typed"), member.alias("member"))))
+    is_called = F.isnotnull("topic") if "topic" in resolved.columns else F.lit(False)
+    call = F.when(is_called & F.isnotnull(member), F.expr("(field AS name, entry_json AS value)"))
+    part = F.struct("field_pos", F.struct(*RESULT_FIELD).alias("typed"), member.alias("member"), call.alias("call"))
+    parts = F.sort_array(F.collect_list(part))
     documents = resolved.groupBy("doc_id", F.col("task_id").alias("event_id"), F.col("enqueued_ts").alias("written_ts"))
     members = F.concat_ws(",", F.concat(F.lit(f'"{FIELD_LIST}":'), F.to_json("parts.typed.field")), "parts.member")
     content = {"file_text": F.concat(F.lit("{"), members, F.lit("}")), "fields": F.col("parts.typed")}
     assembled = documents.agg(parts.alias("parts")).withColumns(content | result_file(bucket) | as_of(*VERSION_ORDER))
-    return assembled.drop("parts")
+    calls = "array_compact(parts.call) AS called", "IF(size(called) > 0, true, NULL) AS is_amended"
+    return assembled.selectExpr("* EXCEPT (parts)", *calls)
+
+
+def changed_results(assembled: DataFrame, stored: DataFrame) -> DataFrame:
+    """The results that change what is ``stored``, each as a newer file to the ticket load.
+
+    A newer task replaces a result whole, and so does the same task if it now gives another text. But what a backfill, a
+    recheck or a reply has amended is kept: the same task then changes only the fields that its own calls settle.
+    """
+    order = "(as_of_ts, as_of_id) {} (old.as_of_ts, old.as_of_id)"
+    entries = f"transform({member_texts('old.file_text')}, entry -> (entry.name AS name, entry.value AS value))"
+    differs = f"IF(old.is_amended, is_amended AND size(array_except(called, {entries})) > 0, file_text != old.file_text)"
+    joined = assembled.join(stored.select("doc_id", F.struct("*").alias("old")), "doc_id", "left")
+    due = joined.where(f"old IS NULL OR {order.format('>')} OR {order.format('=')} AND {differs}")
+
+    settled = "filter(fields, new -> new.field = kept.field AND array_contains(called.name, new.field))"
+    patched = {
+        "file_text": with_members_put("old.file_text", "map_from_entries(called)"),
+        "fields": f"transform(old.fields, kept -> nvl(get({settled}, 0), kept))",
+    }
+    is_patched = f"{order.format('=')} AND old.is_amended"
+    due = due.withColumns({name: F.expr(f"IF({is_patched}, {value}, {name})") for name, value in patched.items()})
+    looks_older = F.expr("(written_ts, event_id) <= (old.written_ts, old.event_id)")
+    newer = next_version("old.written_ts")
+    return due.withColumns({name: F.when(looks_older, value).otherwise(F.col(name)) for name, value in newer.items()})
 
 
 def next_version(previous_ts: Column | str = "written_ts") -> dict[str, Column]:
@@ -85,7 +113,7 @@ def next_version(previous_ts: Column | str = "written_ts") -> dict[str, Column]:
 
 
 def with_added_field(stored: DataFrame, added: DataFrame, field: str, bucket: str) -> DataFrame:
-    """The ``stored`` results, with ``is_amended`` for those that gain their resolved row of ``added``.
+    """The ``stored`` results, with ``has_gained`` for those that gain their resolved row of ``added``.
 
     A document without a result gets one that is dated to the epoch, so that the result of any task replaces it.
     """
@@ -94,11 +122,14 @@ def with_added_field(stored: DataFrame, added: DataFrame, field: str, bucket: st
     epoch = F.timestamp_seconds(F.lit(0))
     blank = {"file_text": F.lit("{}"), "written_ts": epoch, "as_of_ts": epoch, **result_file(bucket)}
     joined = joined.withColumns({name: F.coalesce(name, value) for name, value in blank.items()})
-    fields, is_amended = F.coalesce(F.concat("fields", "more"), "fields", "more"), F.isnotnull("more")
-    changes = {(field,): F.col("entry_json")} | {(FIELD_LIST,): F.to_json(fields["field"])}
-    text = F.coalesce(with_member_texts(F.when(is_amended, F.col("file_text")), changes), "file_text")
-    joined = joined.withColumns({"fields": fields, "file_text": text, "is_amended": is_amended})
-    version = {name: F.when(is_amended, value).otherwise(F.col(name)) for name, value in next_version().items()}
+    has_gained = F.isnotnull("more")
+    joined = joined.withColumn("fields", F.coalesce(F.concat("fields", "more"), "fields", "more"))
+    changes = {field: "entry_json"} | {FIELD_LIST: "to_json(fields.field)"}
+    text = with_members_put("file_text", f"map({', '.join(f'{sql_literal(name)}, {new}' for name, new in changes.items())})")
+    amendment = {"file_text": F.expr(text), "is_amended": F.lit(True)}
+    joined = joined.withColumns({name: F.when(has_gained, new).otherwise(F.col(name)) for name, new in amendment.items()})
+    version = {name: F.when(has_gained, value).otherwise(F.col(name)) for name, value in next_version().items()}
+    version["has_gained"] = has_gained
     return joined.withColumns(version).drop("entry_json", "more")
 
 
@@ -158,12 +189,16 @@ def with_total_weight(results: DataFrame) -> DataFrame:
     return _with_entry(results, entry).withColumn("trusted_weight", F.when(is_trusted, weight))
 
 
+def read_weights(results: DataFrame) -> DataFrame:
+    """``with_total_weight`` for the results whose total weight was read as a plain number, whatever its checks say."""
+    return with_total_weight(results).where(F.col("success") & is_plain_number("value"))
+
+
 def recheck_weights(results: DataFrame, band: PassBand) -> DataFrame:
     """Repeat the extreme value check on successful total weights. A result is amended if its verdict ``changed``."""
     new_check = band.admits(F.col("value").try_cast("double"))
     checked = (
-        with_total_weight(results)
-        .where(F.col("success") & is_plain_number("value"))
+        read_weights(results)
         .withColumns({"old_check": F.col("checks")[EXTREME_VALUE_CHECK], "new_check": new_check})
         .withColumn("changed", F.expr("old_check IS DISTINCT FROM new_check"))
     )
@@ -175,10 +210,10 @@ def recheck_weights(results: DataFrame, band: PassBand) -> DataFrame:
         values = {"field": field, **reply, **checks}
         return F.struct(*(values[name].alias(name) for name in RESULT_FIELD))
 
-    flag = {(TOTAL_WEIGHT, "checks", EXTREME_VALUE_CHECK): F.col("new_check").cast("string")}
-    text = with_member_texts(F.expr("IF(changed, file_text, NULL)"), flag)
+    flagged = with_path_put("file_text", (TOTAL_WEIGHT, "checks", EXTREME_VALUE_CHECK), "string(new_check)")
+    text = F.when(F.col("changed"), F.expr(flagged))
     fields = F.when(F.col("changed"), F.transform(_listed_fields(), typed))
-    return checked.withColumns({"file_text": text, "fields": fields}).withColumns(next_version())
+    return checked.withColumns({"file_text": text, "fields": fields, "is_amended": F.lit(True)}).withColumns(next_version())
 
 
 def audit_results(events: DataFrame) -> DataFrame:

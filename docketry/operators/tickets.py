@@ -1,10 +1,12 @@
 """A ticket is a document's result with a link to its one image."""
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketry.functions.instants import minutes_after, utc_date
-from docketry.functions.json_edits import json_value, with_member_texts
+from docketry.functions.json_edits import json_value, with_members_put
 from docketry.functions.names import stem
 from docketry.operators.relational import latest, narrowed, salted_join
 from docketry.operators.results import IMAGE_URL, judge_result_files, with_total_weight
@@ -15,6 +17,8 @@ from docketry.settings import Settings
 NO_IMAGE = "Image cannot be found"
 SEVERAL_IMAGES = "Cannot reconcile filename to unique image"
 
+_LINK_NAME = f'"{IMAGE_URL}":'
+
 
 def documents_named(events: DataFrame) -> DataFrame:
     """The ``doc_id`` of every event that has a file name."""
@@ -28,7 +32,7 @@ def find_images(documents: DataFrame, images: DataFrame) -> DataFrame:
     row. A name that is listed twice is counted twice, but is still one image.
     """
     found = (
-        narrowed(possible_documents(images, documents), documents, "doc_id")
+        narrowed(possible_documents(images, id_shapes(documents)), documents, "doc_id")
         .groupBy("doc_id")
         .agg(
             F.expr("count(*) AS n"),
@@ -50,13 +54,18 @@ def find_images(documents: DataFrame, images: DataFrame) -> DataFrame:
     )
 
 
-def possible_documents(images: DataFrame, documents: DataFrame) -> DataFrame:
+def id_shapes(documents: DataFrame) -> DataFrame:
+    """The ``length`` of each ``doc_id``, and one of 64 bits for its ``opening``. Few shapes are distinct."""
+    return documents.select(F.length("doc_id").alias("length"), _opening("doc_id").alias("opening"))
+
+
+def possible_documents(images: DataFrame, shapes: DataFrame) -> DataFrame:
     """Each image with the prefixes of its name that may be a ``doc_id``, which turns "starts with" into equality.
 
     Names are cut only to the lengths that ids have, and only within the stem, as ids have no dot. A 64-bit signature
     of how the ids of each length begin rules out most cuts before any shuffle.
     """
-    lengths = documents.groupBy(F.length("doc_id").alias("length")).agg(F.bit_or(_opening("doc_id")).alias("openings"))
+    lengths = shapes.groupBy("length").agg(F.bit_or("opening").alias("openings"))
     stems = images.select(
         "file_name",
         stem("file_name").alias("stem"),
@@ -84,18 +93,20 @@ def with_ticket(results: DataFrame, settings: Settings) -> DataFrame:
     """Add the image link, its expiry and the ticket's JSON to parsed results that have an ``image_name``."""
     linked = results.withColumn(IMAGE_URL, F.concat(F.lit(f"{settings.image_bucket}/"), "image_name"))
     expiry = minutes_after("written_ts", settings.link_minutes)
-    return linked.withColumns({"expires_ts": expiry, "ticket_json": _ticket_json()}).drop("members")
+    linked = linked.withColumn("link_json", json_value(F.col(IMAGE_URL)))
+    return linked.withColumns({"expires_ts": expiry, "ticket_json": _ticket_json()}).drop("members", "link_json")
 
 
 def _ticket_json() -> Column:
     """The link is appended to the file's own text. Only a result that already has a link is cut into members."""
-    members = F.col("members")
-    unclosed = F.regexp_extract("file_text", r"(?s)(.*)\}", 1)
-    link = F.substr(F.to_json(F.struct(IMAGE_URL)), F.lit(2))
-    needs_rewriting = F.map_contains_key(members, IMAGE_URL) | (F.size(members) == 0)
-    new_link = {(IMAGE_URL,): F.when(needs_rewriting, json_value(F.col(IMAGE_URL)))}
-    rewritten = with_member_texts(F.when(needs_rewriting, F.col("file_text")), new_link)
-    return F.coalesce(rewritten, F.concat_ws(", ", unclosed, link))
+    appended = F.concat(F.regexp_extract("file_text", r"(?s)(.*)\}", 1), F.lit(f", {_LINK_NAME}"), "link_json", F.lit("}"))
+    rewritten = F.expr(with_members_put("file_text", f"map('{IMAGE_URL}', link_json)"))
+    return F.when(F.map_contains_key("members", IMAGE_URL) | (F.size("members") == 0), rewritten).otherwise(appended)
+
+
+def with_other_link(ticket_json: str, link: str) -> str:
+    """A stored ticket's JSON with its link, which is always its last member, replaced."""
+    return f"{ticket_json.rpartition(_LINK_NAME)[0]}{_LINK_NAME}{json.dumps(link)}}}"
 
 
 def newest_tickets(tickets: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from docketry.functions.probability import LOG_ROOT_TWO_PI, from_log, normal_log_density
 from docketry.functions.text import number_value
 from docketry.operators.ranking import Ranking, cumulative_counts
-from docketry.operators.relational import salted_join
+from docketry.operators.relational import numbered, salted_join, written
 
 # A weight is extreme if under one in this many reference weights are at most it, or at least it.
 TAIL_ONE_IN = 20
@@ -23,6 +23,9 @@ HISTOGRAM_BINS = 100
 CURVE_POINTS = 10_000
 CURVE_END = 10_000
 
+# The coefficient of the two-sample Kolmogorov-Smirnov bound at 5%.
+DRIFT_COEFFICIENT = 1.358
+
 _SKETCH_ACCURACY = 10_000
 
 
@@ -87,6 +90,28 @@ def with_tail_probability(values: DataFrame, weights: DataFrame, spread_by: str)
     )
 
 
+def drift(values: DataFrame, weights: DataFrame, group: str, spread_by: str) -> DataFrame:
+    """For each ``group`` of values ``x``, the exact Kolmogorov-Smirnov ``distance`` from the reference weights.
+
+    A group's share only rises at its own values, so the greatest gap lies at one of those or just before it. All values
+    are ranked among the weights at once, and within their groups by one distributed sort, so no group meets the
+    weights on its own or has to fit into a task.
+    """
+    values, _, hot = written(values, "x")
+    ranks = cumulative_counts(finite_weights(weights).union(values.selectExpr("x", "0L")))
+    placed = numbered(salted_join(values, ranks, "x", spread_by=spread_by, how="inner", hot=hot), "place", group, "x", spread_by)
+    groups = placed.groupBy(group).agg(F.min("place").alias("first_place"), F.count("*").alias("n_weights"))
+    at_value = "(place - first_place + 1) / n_weights - try_divide(n_at_most, n_all)"
+    just_before = "try_divide(n_all - n_at_least, n_all) - (place - first_place) / n_weights"
+    return (
+        salted_join(placed, groups, group, spread_by="place")
+        .groupBy(group, "n_weights", F.col("n_all").alias("n_reference"))
+        .agg(F.expr(f"max(greatest({at_value}, {just_before})) AS distance"))
+        .withColumn("critical_distance", DRIFT_COEFFICIENT * F.expr("sqrt(1 / n_weights + try_divide(1, n_reference))"))
+        .withColumn("is_drifted", F.expr("nvl(distance > critical_distance, false)"))
+    )
+
+
 def normal_fit(weights: DataFrame) -> DataFrame:
     """One row: the likeliest single normal distribution and the weights' log-likelihood under it."""
     moments = finite_weights(weights).selectExpr("count(*) AS n_weights", "avg(x) AS mean", "stddev_pop(x) AS stddev")

@@ -7,7 +7,7 @@ from docketry.extractors import Extractors
 from docketry.functions.names import stem
 from docketry.operators import matching, naming, ocr, results, tickets
 from docketry.operators.ocr import TASK_ORDER
-from docketry.operators.relational import latest, narrowed, salted_join
+from docketry.operators.relational import latest, salted_join, written
 from docketry.plans import stages
 from docketry.run import Run
 from docketry.schemas import (
@@ -15,6 +15,7 @@ from docketry.schemas import (
     CATALOG,
     DOCUMENT_ROWS,
     FIELD_RESULT,
+    ID_SHAPES,
     OCR_RESPONSES,
     REFERENCE_WEIGHTS,
     RESULT_FILES,
@@ -26,6 +27,7 @@ from docketry.schemas import (
     Table,
 )
 from docketry.settings import Settings
+from docketry.sinks import ranges
 from docketry.storage import materialize
 
 CHAIN_INPUTS = (*stages.INTAKE_INPUTS, OCR_RESPONSES, REFERENCE_WEIGHTS)
@@ -55,7 +57,11 @@ def carry_uploads(run: Run, uploads: DataFrame, responses: DataFrame, extractors
         contents = results.assemble(fields, run.settings.result_bucket).select("event_id", "file_text", "fields")
         upload = "input_name AS file_name", "task_id AS event_id", "enqueued_ts AS event_ts", "file_name AS mapped_name"
         outcomes = scans.selectExpr(*upload, "doc_id", "rows").join(contents, "event_id", "left")
-        run.together(lambda: run.stored(UPLOAD_OUTCOMES).upsert(outcomes), lambda: run.quarantine(TASK_REQUESTS, scans))
+        run.together(
+            lambda: run.stored(UPLOAD_OUTCOMES).upsert(outcomes),
+            lambda: run.stored(ID_SHAPES).upsert(tickets.id_shapes(scans).distinct()),
+            lambda: run.quarantine(TASK_REQUESTS, scans),
+        )
 
     run.together(read_fields, lambda: stages.store_uploads(run, named))
     _settle_documents(run, named.selectExpr("mapped_name AS file_name").dropna())
@@ -67,24 +73,25 @@ def _settle_documents(run: Run, new_images: DataFrame) -> None:
     They come from the newest readable one among the current uploads of the document's names, whichever batch brought
     that. So what is stored does not depend on batch borders, and what a document has lost is withdrawn.
     """
-    outcomes = run.stored(UPLOAD_OUTCOMES)
-    uploads = outcomes.read_for(tickets.possible_documents(new_images, outcomes.read_versions()), "doc_id")
+    touched = tickets.possible_documents(new_images, run.stored(ID_SHAPES).read_versions())
+    uploads = run.stored(UPLOAD_OUTCOMES).read_for(materialize(touched.select("doc_id")))
     order = F.struct(F.col("event_ts").alias("as_of_ts"), F.col("event_id").alias("as_of_id"))
     content = F.struct("event_id", F.col("event_ts").alias("written_ts"), "rows", "file_text", "fields")
     choice = F.max(order).alias("newest"), F.max_by(content, F.when(F.isnotnull("rows"), order)).alias("chosen")
-    documents = materialize(uploads.groupBy("doc_id").agg(*choice).select("doc_id", "newest.*", "chosen.*"))
+    settled = written(uploads.groupBy("doc_id").agg(*choice).select("doc_id", "newest.*", "chosen.*"))
+    documents, ids = settled.rows, settled.keys("doc_id")
     readable = documents.where("rows IS NOT NULL").withColumns(results.result_file(run.settings.result_bucket))
 
     def store(table: Table, rows: DataFrame) -> None:
         stored = run.stored(table)
         if stored.exists():
             lost = documents.select("doc_id", *AS_OF).join(rows, "doc_id", "left_anti")
-            withdrawn = lost.join(narrowed(stored.read_versions(), documents, "doc_id"), "doc_id", "left_semi")
+            withdrawn = lost.join(ids.within(stored.read_versions(ranges.at(ids))), "doc_id", "left_semi")
             rows = rows.unionByName(withdrawn, allowMissingColumns=True)
         stored.upsert(rows)
 
     def load() -> None:
-        images = tickets.find_images(readable, run.stored(CATALOG).read_versions())
+        images = tickets.find_images(readable, run.stored(CATALOG).read_versions(ranges.under(ids)))
         judged = stages.judge_loads(run, readable.drop("rows", "fields"), images)
         run.together(
             lambda: store(TICKETS, judged.where("reason IS NULL")),
@@ -92,7 +99,8 @@ def _settle_documents(run: Run, new_images: DataFrame) -> None:
         )
 
     scans = readable.withColumnRenamed("event_id", "task_id")
-    run.together(load, lambda: store(RESULTS, readable), lambda: store(DOCUMENT_ROWS, scans))
+    unamended = readable.selectExpr("*", "boolean(NULL) AS is_amended")
+    run.together(load, lambda: store(RESULTS, unamended), lambda: store(DOCUMENT_ROWS, scans))
 
 
 def _resolve(scans: DataFrame, extractors: Extractors, settings: Settings) -> DataFrame:

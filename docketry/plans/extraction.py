@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docketry.indexes.mirrors import OcrRows
 from docketry.operators import kv_csv, matching, replies, results
 from docketry.operators.matching import REQUEST
 from docketry.operators.relational import salted_join, spread
@@ -45,7 +46,7 @@ def extract_document_fields(spark: SparkSession, data_dir: str, settings: Settin
 
 def _extract(run: Run) -> DataFrame:
     requests = current_requests(run).drop("file_name")
-    return materialize(stages.extract_fields(run, requests, run.read(OCR_FIELDS), stages.load_extractors(run)))
+    return materialize(stages.extract_fields(run, requests, OcrRows(run).read(), stages.load_extractors(run)))
 
 
 def _store(run: Run, fields: DataFrame) -> None:
@@ -142,9 +143,9 @@ def backfill_new_field(spark: SparkSession, data_dir: str, settings: Settings |
     requests = due.unionByName(further, allowMissingColumns=True)
     extracted = materialize(stages.extract_fields(run, requests, rows, stages.load_extractors(run)))
 
-    fresh = results.assemble(extracted.where("task_id IS NOT NULL"), bucket).withColumn("is_fresh", F.lit(True))
-    before = fresh.unionByName(kept.withColumn("is_fresh", F.lit(False)))
+    fresh = results.assemble(extracted.where("task_id IS NOT NULL"), bucket).drop("called")
+    before = fresh.withColumn("is_fresh", F.lit(True)).unionByName(kept.withColumn("is_fresh", F.lit(False)))
     merged = materialize(results.with_added_field(before, extracted.where("task_id IS NULL"), field, bucket))
-    table.upsert(merged.where("is_fresh OR is_amended"))
-    is_added = (F.col("is_amended") & (F.col("field") == field)).alias("is_added")
-    return merged.select("doc_id", "is_amended", F.inline("fields")).select(*REQUEST, is_added, *FIELD_RESULT)
+    table.upsert(merged.where("is_fresh OR has_gained"))
+    is_added = (F.col("has_gained") & (F.col("field") == field)).alias("is_added")
+    return merged.select("doc_id", "has_gained", F.inline("fields")).select(*REQUEST, is_added, *FIELD_RESULT)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from docketry.functions.edits import edit_counts
 from docketry.functions.probability import from_log, noise_log_likelihood
 from docketry.functions.text import first_number
+from docketry.indexes.mirrors import OcrRows
 from docketry.operators import matching
 from docketry.operators.matching import CANDIDATE, REQUEST
 from docketry.run import Run
@@ -26,7 +27,7 @@ def current_requests(run: Run, queue: str = "match") -> DataFrame:
 
 
 def _requests_and_rows(run: Run) -> tuple[DataFrame, DataFrame]:
-    return current_requests(run).select(*REQUEST), run.read(OCR_FIELDS)
+    return current_requests(run).select(*REQUEST), OcrRows(run).read()
 
 
 def requested_fields(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.functions.edits import EDIT_COUNTS, OPERATIONS
-from docketry.operators import evaluation, matching, noise
+from docketry.operators import evaluation, hand_labels, matching, noise
 from docketry.operators.matching import REQUEST
 from docketry.plans.field_matching import MATCH_INPUTS, current_requests
 from docketry.run import Run
-from docketry.schemas import LABELLED_FIELDS, NOISE_TOTALS, OCR_FIELDS
+from docketry.schemas import AUDITED_LABELS, CLEAN_LABELS, LABELLED_FIELDS, NOISE_TOTALS, OCR_FIELDS, quarantine_of
 from docketry.settings import TOTAL_WEIGHT, NoiseRates, Settings, Thresholds
+from docketry.storage import materialize
 
 EVALUATED_FIELDS = (TOTAL_WEIGHT, "net weight", "ticket no", "date")
 THRESHOLD_GRID = [Thresholds(*pair) for pair in product((0.001, 0.01, 0.02, 0.05, 0.1), (0.6, 0.7, 0.8, 0.9))]
@@ -30,6 +31,25 @@ def store_rates(run: Run, totals: Row) -> NoiseRates:
     return rates
 
 
+def audit_hand_labels(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Audit the hand-labelled sheet before a fit: find pasted rows, and skipped, disputed and untidy labels.
+
+    Rows that print the same label vote on its true name. The usable rows are stored with their tidy labels as
+    ``clean_labels``, which any job reads as ``labelled_fields`` in the format ``stored``. The others are quarantined
+    with the consensus, and their verdict as the reason. New rows can overturn a vote, so each audit replaces both.
+    """
+    run = Run(spark, data_dir, settings, reads=[LABELLED_FIELDS])
+    audited = materialize(hand_labels.audit(run.read(LABELLED_FIELDS)))
+    is_usable = F.col("verdict").isin(*hand_labels.USABLE_VERDICTS)
+    clean = audited.where(is_usable).withColumn("actual_field_name", F.col("tidy_label"))
+    doubtful = audited.where(~is_usable).withColumnRenamed("verdict", "reason")
+    run.together(
+        lambda: run.stored(CLEAN_LABELS).replace(clean),
+        lambda: run.stored(quarantine_of(AUDITED_LABELS)).replace(doubtful),
+    )
+    return audited.select("sample_id", "tidy_label", "n_votes", "consensus", "verdict")
+
+
 def edit_operations(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Split the edit distance from each true label to its reading into insertions, deletions and replacements."""
     run = Run(spark, data_dir, settings, reads=[LABELLED_FIELDS])

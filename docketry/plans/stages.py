@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.extractors import Extractors
+from docketry.indexes.used_names import UsedNames
 from docketry.operators import matching, naming, results, tickets
-from docketry.operators.relational import narrowed, salted_join
+from docketry.operators.relational import Keys, salted_join
 from docketry.operators.validation import CALL
 from docketry.operators.weights import pass_band
 from docketry.run import Run
@@ -28,6 +29,7 @@ from docketry.schemas import (
     Table,
 )
 from docketry.settings import WEIGHT_EXTRACTOR
+from docketry.sinks import ranges
 from docketry.sinks.tables import StoredTable
 from docketry.storage import SharedPath, materialize
 
@@ -37,7 +39,11 @@ INTAKE_INPUTS = (UPLOAD_EVENTS, NAME_MAPPINGS, IMAGE_OBJECTS)
 def seed_mapping(run: Run) -> StoredTable:
     """The stored mapping, once the names that the job was given are in it."""
     mapping = run.stored(MAPPING)
-    _seed(run, NAME_MAPPINGS, mapping, lambda given: mapping.insert(given.withColumn("is_new", F.lit(False))))
+
+    def add_unknown(names: DataFrame) -> None:
+        mapping.insert(names.withColumn("is_new", F.lit(False)), ranged_like=names if run.keeps_indexes else None)
+
+    _seed(run, NAME_MAPPINGS, mapping, add_unknown)
     return mapping
 
 
@@ -46,10 +52,11 @@ def seed_image_store(run: Run) -> None:
     catalog = run.stored(CATALOG)
 
     def add_newer(images: DataFrame) -> None:
+        ranged_like = images if run.keeps_indexes else None
         if catalog.exists():
             stored = catalog.read().selectExpr("file_name AS stored_name", "updated_ts AS stored_ts")
             images = images.join(stored, F.expr("file_name = stored_name AND updated_ts <= stored_ts"), "left_anti")
-        catalog.upsert(images.selectExpr("*", "bigint(NULL) AS event_id"))
+        catalog.upsert(images.selectExpr("*", "bigint(NULL) AS event_id"), ranged_like)
 
     run.together(lambda: seed_mapping(run), lambda: _seed(run, IMAGE_OBJECTS, catalog, add_newer))
 
@@ -67,20 +74,19 @@ def _seed(run: Run, given: Table, stored: StoredTable, merge: Callable[[DataFram
 def name_uploads(run: Run, uploads: DataFrame) -> DataFrame:
     """Add ``mapped_name`` and ``is_new`` to judged uploads; both are null for rejected ones.
 
-    New names are stored before anything uses them, so a job that stops later finds the same names again.
+    New names are stored before anything uses them, so a job that stops later finds the same names again. A run that
+    keeps indexes reads only the mapping's pages around its own names, and scans nothing unless a drawn name may be taken.
     """
     mapping = run.stored(MAPPING)
     uploads = uploads.withColumn("input_name", F.expr("IF(reason IS NULL, file_name, NULL)"))
-    known = narrowed(mapping.read(), uploads, "input_name")
+    names = Keys.of(uploads, "input_name")
+    known = names.within(mapping.read(ranges.at(names)))
     unknown = uploads.select("input_name").dropna().distinct().join(known, "input_name", "left_anti")
-    in_use = naming.names_in_use(mapping.read(), run.stored(CATALOG).read_versions())
-    fresh = naming.fresh_names(unknown, in_use).withColumn("is_new", F.lit(True))
-
-    _, named = run.together(
-        lambda: mapping.append(fresh),
-        lambda: materialize(salted_join(uploads, known.unionByName(fresh), "input_name", spread_by="event_id")),
-    )
-    return named
+    in_use = naming.names_in_use(mapping.read_versions(), run.stored(CATALOG).read_versions())
+    suspects = UsedNames(run).suspects if run.keeps_indexes else None
+    fresh = naming.fresh_names(unknown, in_use, suspects).withColumn("is_new", F.lit(True))
+    named = salted_join(uploads, known.unionByName(fresh), "input_name", spread_by="event_id", hot=names.hot)
+    return run.together(lambda: materialize(named), lambda: mapping.append(fresh))[0]
 
 
 def ocr_tasks(run: Run, named: DataFrame) -> DataFrame:
@@ -146,17 +152,9 @@ def extract_fields(
 
 
 def store_changed_results(run: Run, resolved: DataFrame) -> None:
-    """Upsert the results of resolved fields. One that replaces a stored result is a newer file to the ticket load."""
+    """Upsert the results of resolved fields where they change what is stored; see ``results.changed_results``."""
     table, assembled = run.stored(RESULTS), results.assemble(resolved, run.settings.result_bucket)
-    if table.exists():
-        stored = table.read_for(resolved, "doc_id").select("doc_id", F.struct("*").alias("old"))
-        order = "(as_of_ts, as_of_id) {} (old.as_of_ts, old.as_of_id)"
-        is_due = f"old IS NULL OR {order.format('>')} OR {order.format('=')} AND file_text != old.file_text"
-        looks_older = F.expr("(written_ts, event_id) <= (old.written_ts, old.event_id)")
-        newer = results.next_version("old.written_ts")
-        version = {name: F.when(looks_older, value).otherwise(F.col(name)) for name, value in newer.items()}
-        assembled = assembled.join(stored, "doc_id", "left").where(is_due).withColumns(version)
-    table.upsert(assembled)
+    table.upsert(results.changed_results(assembled, table.read_for(resolved)) if table.exists() else assembled)
 
 
 def judge_loads(run: Run, events: DataFrame, found_images: DataFrame) -> DataFrame:

@@ -1,12 +1,10 @@
 """Jobs on finished results: loading them as tickets, delivering those, and reporting on them."""
 
-import json
 import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketry.functions.json_edits import put_member
 from docketry.functions.names import stem
 from docketry.operators import history, results, tickets
 from docketry.operators.relational import latest, spread
@@ -53,7 +51,7 @@ def deliver_tickets(
 
     def body_of(ticket: dict) -> str:
         link = signed_link(ticket[IMAGE_URL], int(time.time()) + lifetime, key)
-        return put_member(ticket["ticket_json"], (IMAGE_URL,), json.dumps(link))
+        return tickets.with_other_link(ticket["ticket_json"], link)
 
     deliveries = run.stored(DELIVERIES)
     request_key = F.sha2(F.concat_ws("\n", "event_id", "ticket_json"), 256).alias("request_key")

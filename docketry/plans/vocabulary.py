@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.functions.edits import EDIT_COUNTS
-from docketry.operators import labels, noise
+from docketry.operators import labels, layouts, matching, noise
+from docketry.operators.relational import salted_join, written
 from docketry.plans.noise_model import store_rates
 from docketry.run import Run
-from docketry.schemas import LABELLED_FIELDS, OCR_FIELDS
-from docketry.settings import Settings
+from docketry.schemas import LABELLED_FIELDS, LAYOUTS, OCR_FIELDS
+from docketry.settings import TOTAL_WEIGHT, Settings
 from docketry.storage import materialize
 
 # Labels on 1% of the documents are wanted. The bar is lower by many standard errors, so that no estimate misses one.
@@ -41,3 +42,28 @@ def classify_labels(spark: SparkSession, data_dir: str, settings: Settings | Non
     prior = (F.col("n_pairs") / (totals.n_pairs or 1)).alias("prior")
     fields = run.store_report("known_fields", by_field.select("field", prior))
     return labels.classify(run.read(OCR_FIELDS), fields, rates, _MAX_MISREADINGS)
+
+
+def discover_ticket_layouts(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Group documents by the printed form that their labels suggest, and tell how often each form lacks a total weight.
+
+    A share near 1 points to a form that names the weight otherwise, and a low one to single bad scans. Each layout is
+    stored in ``ticket_layouts`` with its model's common labels. A document without common labels has no layout.
+    """
+    run = Run(spark, data_dir, settings, reads=[OCR_FIELDS])
+    rows, table = run.read(OCR_FIELDS), run.stored(LAYOUTS)
+    sliced = matching.slices(rows, matching.WITHOUT_VALUE).withColumn("field", F.lit(TOTAL_WEIGHT))
+    outcome = matching.best_match(run.settings.thresholds)["outcome"].alias("outcome")
+    outcomes, n_documents, _ = written(matching.score(sliced, run.settings.rates).groupBy("doc_id").agg(outcome))
+    assigned = layouts.assign_layouts(layouts.common_label_sets(rows, n_documents))
+    documents, _, hot = written(outcomes.join(assigned, "doc_id", "left"), "layout_id")
+
+    figures = (
+        F.expr("any_value(IF(doc_id = layout_id, labels, NULL), true) AS labels"),
+        F.expr("count(*) AS layout_size"),
+        F.expr("count_if(outcome = 'absent') / count(*) AS absent_share"),
+    )
+    table.replace(documents.dropna(subset="layout_id").groupBy("layout_id").agg(*figures))
+    described = salted_join(documents, table.read().drop("labels"), "layout_id", spread_by="doc_id", hot=hot)
+    layout = ("layout_id", "similarity", "layout_size", "absent_share")
+    return described.selectExpr("doc_id", "nvl(array_size(labels), 0) AS n_labels", "outcome", *layout)

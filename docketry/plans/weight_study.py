@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from docketry.functions.instants import utc_date
 from docketry.functions.probability import from_log
 from docketry.functions.text import number_value
 from docketry.operators import mixture, results, weights
@@ -108,7 +109,7 @@ def recheck_stored_weights(spark: SparkSession, data_dir: str, settings: Setting
     run = Run(spark, data_dir, settings, reads=[RESULT_FILES, REFERENCE_WEIGHTS])
     band, table = weights.pass_band(run.read(REFERENCE_WEIGHTS)), run.stored(RESULTS)
     given = run.read(RESULT_FILES).withColumns({**results.as_of(*VERSION_ORDER), "is_stored": F.lit(False)})
-    versions = given.unionByName(table.read().drop("doc_id", "fields").withColumn("is_stored", F.lit(True)))
+    versions = given.unionByName(table.read().drop("doc_id", "fields", "is_amended").selectExpr("*", "true AS is_stored"))
     readable = results.judge_result_files(versions).where("reason IS NULL")
     rechecked = results.recheck_weights(latest(readable, ["doc_id"], (*VERSION_ORDER, "is_stored")), band)
     verdicts = ("value", "old_check", "new_check", "changed")
@@ -117,6 +118,18 @@ def recheck_stored_weights(spark: SparkSession, data_dir: str, settings: Setting
     return rechecked.select("doc_id", *verdicts)
 
 
+def detect_weight_drift(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Tell day by day whether the weights read from tickets still follow the reference weights.
+
+    Each document's current total weight belongs to the UTC date of its result. A day has drifted if the exact
+    Kolmogorov-Smirnov distance between its weights and the reference weights is too large for chance, at 5%.
+    """
+    run = Run(spark, data_dir, settings, reads=[RESULT_FILES, REFERENCE_WEIGHTS])
+    read = results.read_weights(results.current_results(run.read(RESULT_FILES)))
+    dated = read.select("doc_id", utc_date("written_ts").alias("result_date"), F.col("value").cast("double").alias("x"))
+    return weights.drift(dated, run.read(REFERENCE_WEIGHTS), "result_date", spread_by="doc_id")
+
+
 def refresh_reference_weights(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Grow the reference weights with the trusted weights of finished documents, and show how the pass band moves.
 

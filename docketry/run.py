@@ -17,7 +17,8 @@ from docketry.extractors import load_plugin
 from docketry.operators.relational import spread
 from docketry.schemas import DAMAGED_JSON, INPUT_TABLES, Table, quarantine_of
 from docketry.settings import Location, NoiseRates, Settings, SettingsError, Thresholds, require
-from docketry.sinks.tables import MicroBatch, StoredTable
+from docketry.sinks.ranges import Spans
+from docketry.sinks.tables import Listing, MicroBatch, StoredTable
 from docketry.storage import SharedPath, scratch_folder
 
 
@@ -25,14 +26,16 @@ class Run:
     """Checks a job's settings and inputs up front, then hands out its input frames and output tables.
 
     An input lies at ``<data_dir>/<table>.parquet`` unless ``settings.inputs`` says otherwise. Outputs go under
-    ``settings.output_dir``, or to a new scratch folder if that is not set.
+    ``settings.output_dir``, or to a new scratch folder if that is not set. A run ``keeps_indexes`` if something can use
+    them again: a later run on the same output folder, or a later batch of a stream.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings | None, reads: Iterable[Table]):
         self.spark = spark
         self.settings = settings or Settings()
         self._batch: MicroBatch | None = None
-        self._known_writes: dict[str, list] = {}
+        self._listings: dict[str, Listing] = {}
+        self.keeps_indexes = self.settings.output_dir is not None
 
         for plugin in self.settings.plugins:
             load_plugin(plugin)
@@ -53,8 +56,9 @@ class Run:
             if (damaged := sources.damaged_records(spark, INPUT_TABLES[name], location)) is not None:
                 self.quarantine(DAMAGED_JSON, damaged.withColumn("reason", F.lit(f"Text is not JSON of {name}")))
 
-    def read(self, table: Table) -> DataFrame:
-        return sources.read_table(self.spark, table, self.locations[table.name])
+    def read(self, table: Table, spans: Spans = None) -> DataFrame:
+        """An input, or at least its rows whose ``sorted_by`` column lies within the spans."""
+        return sources.read_table(self.spark, table, self.locations[table.name], spans)
 
     def read_once(self, table: Table) -> DataFrame:
         """Messages are delivered at least once; this gives each of them once."""
@@ -65,7 +69,7 @@ class Run:
         return spread(self.read(table), *table.key)
 
     def stored(self, table: Table) -> StoredTable:
-        return StoredTable(self.output / table.name, table, self._batch, self._known_writes.setdefault(table.name, []))
+        return StoredTable(self.output / table.name, table, self._batch, self._listings.setdefault(table.name, Listing()))
 
     def quarantine(self, table: Table, judged: DataFrame, may_recur: bool = False) -> None:
         """Set aside the rows of ``table`` that were given a ``reason``, and that ``may_recur`` in a later batch."""
@@ -83,7 +87,7 @@ class Run:
         """Write a tuned setting to ``settings/<name>.json``, which ``load_settings`` reads."""
         (self.output / f"settings/{name}.json").write_text(json.dumps({name: asdict(value)}, indent=2) + "\n")
 
-    def in_batch(self, batch: MicroBatch) -> Self:
+    def in_batch(self, batch: MicroBatch | None) -> Self:
         """This run within one micro-batch of a stream: a table that the batch has written is not written again."""
         run = copy.copy(self)
         run._batch = batch

@@ -9,7 +9,8 @@ class Table:
     """A table's name and columns.
 
     Rows are inserted and upserted by ``key``. In an upsert the greatest ``newest_by`` wins, then the latest write.
-    A row that is null in ``withdrawn_without`` only takes its key out of the table.
+    A row that is null in ``withdrawn_without`` only takes its key out of the table. Rows are looked up by the column
+    that the table is ``sorted_by`` when it is stored.
     """
 
     name: str
@@ -17,6 +18,7 @@ class Table:
     key: tuple[str, ...] = ()
     newest_by: tuple[str, ...] = ()
     withdrawn_without: str | None = None
+    sorted_by: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -33,7 +35,13 @@ def _counts(*names: str) -> dict[str, str]:
 
 def quarantine_of(table: Table) -> Table:
     """Where a table's rejected rows go: unchanged, so that they can be mended and sent again, plus the reason."""
-    return Table(f"quarantine/{table.name}", columns(**table.columns, reason="string"), key=(*table.key, "reason"))
+    rejected = columns(**table.columns, reason="string")
+    return Table(f"quarantine/{table.name}", rejected, key=(*table.key, "reason"), sorted_by=table.key[0])
+
+
+def seen_by(stream: str) -> Table:
+    """The ``id`` of every message that a stream has handled, in the order in which they were ``sent``."""
+    return Table(f"seen_ids/{stream}", _counts("id", "sent", "arrived"), sorted_by="sent")
 
 
 _OCR_TEXT = "struct<text_anchor: struct<content: string>, confidence: double>"
@@ -68,11 +76,14 @@ UPLOAD_EVENTS = Table(
     ),
     key=("event_id",),
 )
-NAME_MAPPINGS = Table("name_mappings", columns(input_name="string", mapped_name="string"), key=("input_name",))
+NAME_MAPPINGS = Table(
+    "name_mappings", columns(input_name="string", mapped_name="string"), key=("input_name",), sorted_by="input_name"
+)
 IMAGE_OBJECTS = Table(
     "image_objects",
     columns(file_name="string", content_id="bigint", size_bytes="bigint", updated_ts="timestamp"),
     key=("file_name",),
+    sorted_by="file_name",
 )
 TASK_REQUESTS = Table(
     "task_requests",
@@ -85,12 +96,15 @@ TASK_REQUESTS = Table(
         enqueued_ts="timestamp",
     ),
     key=("task_id",),
+    sorted_by="task_id",
+)
+OCR_RESPONSES = Table(
+    "ocr_responses", columns(content_id="bigint", pages=OCR_PAGES), key=("content_id",), sorted_by="content_id"
 )
-OCR_RESPONSES = Table("ocr_responses", columns(content_id="bigint", pages=OCR_PAGES), key=("content_id",))
 KV_FILES = Table(
     "kv_files", columns(file_name="string", file_text="string", updated_ts="timestamp"), key=("file_name",)
 )
-OCR_FIELDS = Table("ocr_fields", columns(doc_id="string", **KV_RECORD), key=("doc_id", "row_idx"))
+OCR_FIELDS = Table("ocr_fields", columns(doc_id="string", **KV_RECORD), key=("doc_id", "row_idx"), sorted_by="doc_id")
 EXTRACTOR_CALLS = Table(
     "extractor_calls",
     columns(call_id="bigint", extractor="string", topic="string", value_string="string", sent_ts="timestamp"),
@@ -157,15 +171,21 @@ AS_OF = columns(as_of_ts="timestamp", as_of_id="bigint")
 
 
 def _by_document(name: str, content: str, **types: str) -> Table:
-    return Table(name, columns(doc_id="string", **types, **AS_OF), ("doc_id",), tuple(AS_OF), withdrawn_without=content)
+    layout = columns(doc_id="string", **types, **AS_OF)
+    return Table(name, layout, ("doc_id",), tuple(AS_OF), withdrawn_without=content, sorted_by="doc_id")
 
 
 DOCUMENT_ROWS = _by_document("document_rows", "rows", task_id="bigint", rows=_array_of(KV_RECORD))
 _KV_FILE = columns(file_name="string", doc_id="string", updated_ts="timestamp")
-KV_ROWS = Table(OCR_FIELDS.name, columns(**_KV_FILE, rows=_array_of(KV_RECORD)), ("file_name",), ("updated_ts",))
+KV_ROWS = Table(
+    OCR_FIELDS.name, columns(**_KV_FILE, rows=_array_of(KV_RECORD)), ("file_name",), ("updated_ts",), sorted_by="doc_id"
+)
 KV_LEDGER = replace(KV_ROWS, name="kv_ledger", columns=_KV_FILE | _counts("n_rows", "n_repeats", "n_bad"))
 OUTSIDE_CALLS = replace(
-    EXTRACTOR_CALLS, columns=columns(**EXTRACTOR_CALLS.columns, doc_id="string"), key=("topic", "call_id")
+    EXTRACTOR_CALLS,
+    columns=columns(**EXTRACTOR_CALLS.columns, doc_id="string"),
+    key=("topic", "call_id"),
+    sorted_by="topic",
 )
 # A document's fields as its newest task left them, before any outside reply.
 EXTRACTED_FIELD = columns(
@@ -176,6 +196,7 @@ EXTRACTIONS = Table(
     columns(doc_id="string", task_id="bigint", enqueued_ts="timestamp", fields=_array_of(EXTRACTED_FIELD)),
     key=("doc_id",),
     newest_by=("enqueued_ts", "task_id"),
+    sorted_by="doc_id",
 )
 # The same fields with the outside replies merged in.
 MERGED_FIELD = columns(
@@ -190,9 +211,13 @@ MERGED_FIELD = columns(
 MERGED_FIELDS = replace(
     EXTRACTIONS, name="merged_fields", columns={**EXTRACTIONS.columns, "fields": _array_of(MERGED_FIELD)}
 )
-REPLY_LOG = Table("reply_log", columns(**MATCH_REPLIES.columns, micros="bigint"))
-# Each row is a call or a reply. Its time is repeated as a number, by which Parquet can skip whole files.
-TOPIC_LOG = Table("topic_log", {**EXTRACTOR_CALLS.columns, **EXTRACTOR_REPLIES.columns, "micros": "bigint"})
+REPLY_LOG = Table("reply_log", columns(**MATCH_REPLIES.columns, micros="bigint"), sorted_by="micros")
+# Each row is a reply or, without a ``reply_text``, a call. Slots are numbered in the order of time.
+TOPIC_LOG = Table(
+    "topic_log",
+    columns(topic="string", reply_text="string", **_counts("slot", "micros", "id", "arrived")),
+    sorted_by="slot",
+)
 CALL_OUTCOME = columns(
     call_id="bigint",
     timed_out="boolean",
@@ -202,17 +227,28 @@ CALL_OUTCOME = columns(
     error_type="string",
     value="string",
 )
-CALL_OUTCOMES = Table("call_outcomes", columns(**CALL_OUTCOME, sent_ts="timestamp"), key=("call_id",))
+# Replies only ever add up, so the outcome that has seen most of them is the right one, whenever it was written.
+CALL_OUTCOMES = Table(
+    "call_outcomes", columns(**CALL_OUTCOME, sent_ts="timestamp"), ("call_id",), newest_by=("n_replies", "timed_out")
+)
 LATEST_REPLIES = Table(
     "latest_replies",
     columns(topic="string", n_replies="bigint", message_id="bigint", published_ts="timestamp", reply_text="string"),
     key=("topic",),
+    sorted_by="topic",
 )
 REPLIES = Table(
-    "replies", columns(call_id="bigint", topic="string", **FIELD_RESULT, reply_json="string"), key=("call_id",)
+    "replies",
+    columns(call_id="bigint", topic="string", **FIELD_RESULT, reply_json="string"),
+    key=("call_id",),
+    sorted_by="call_id",
 )
 RESULT_FIELD = columns(field="string", **FIELD_RESULT)
-RESULTS = _by_document("results", "file_text", **RESULT_FILES.columns, fields=_array_of(RESULT_FIELD))
+# A result that ``is_amended``, which is true or null, gives way only to another amendment or to a newer task.
+RESULTS = replace(
+    _by_document("results", "file_text", **RESULT_FILES.columns, fields=_array_of(RESULT_FIELD), is_amended="boolean"),
+    newest_by=(*AS_OF, "is_amended"),
+)
 TICKETS = _by_document(
     "tickets",
     "ticket_json",
@@ -228,8 +264,25 @@ FOLDER_LEDGER = Table(
     "folder_ledger",
     columns(file_name="string", round_no="int", file_text="string", size_bytes="bigint", image_name="string"),
     key=("file_name", "round_no"),
+    sorted_by="file_name",
+)
+UPLOADED_FILES = replace(UPLOAD_EVENTS, columns=columns(**UPLOAD_EVENTS.columns, round_no="int", path="string"))
+UPLOAD_LEDGER = Table(
+    "upload_ledger",
+    columns(file_name="string", round_no="int", status_code="int", known_name="string", mapped_name="string"),
+    key=("file_name", "round_no"),
+)
+# Whose bytes lay in the image store under each unique name after each round.
+IMAGE_FILES = Table(
+    "image_files",
+    columns(mapped_name="string", round_no="int", file_name="string", stored_sha256="string"),
+    key=("mapped_name", "round_no"),
+    newest_by=("file_name",),
+    sorted_by="mapped_name",
+)
+TICKET_VERSIONS = Table(
+    "ticket_versions", columns(event_id="bigint", doc_id="string"), key=("event_id",), sorted_by="event_id"
 )
-TICKET_VERSIONS = Table("ticket_versions", columns(event_id="bigint", doc_id="string"), key=("event_id",))
 DELIVERIES = Table(
     "deliveries", columns(request_key="string", doc_id="string", event_id="bigint"), key=("request_key",)
 )
@@ -247,10 +300,21 @@ UPLOAD_OUTCOMES = Table(
     ),
     key=("file_name",),
     newest_by=("event_ts", "event_id"),
+    sorted_by="doc_id",
 )
+# The lengths and openings that the ids in ``upload_outcomes`` have; see ``tickets.id_shapes``.
+ID_SHAPES = Table("indexes/id_shapes", columns(length="int", opening="bigint"), key=("length", "opening"))
+USED_NAMES = Table("indexes/used_names", columns(block="bigint", words="array<bigint>"), sorted_by="block")
 
 # What the models and monitors store.
 
+CLEAN_LABELS = replace(LABELLED_FIELDS, name="clean_labels")
+AUDITED_LABELS = replace(LABELLED_FIELDS, columns=columns(**LABELLED_FIELDS.columns, consensus="string"))
+LAYOUTS = Table(
+    "ticket_layouts",
+    columns(layout_id="string", labels="array<string>", layout_size="bigint", absent_share="double"),
+    key=("layout_id",),
+)
 NOISE_TOTALS = Table("noise_totals", _counts("n_pairs", "n_chars", "n_ins", "n_del", "n_rep"))
 WEIGHT_MIXTURE = Table(
     "weight_mixture",
@@ -272,6 +336,7 @@ GROWING_TABLES = (
     *(MAPPING, CATALOG, OCR_TASKS, OCR_RESPONSES, DOCUMENT_ROWS, KV_ROWS, KV_LEDGER, MATCH_TASKS),
     *(OUTSIDE_CALLS, EXTRACTIONS, MERGED_FIELDS, REPLY_LOG, REPLIES, TOPIC_LOG, CALL_OUTCOMES, LATEST_REPLIES),
     *(RESULTS, TICKETS, TICKET_VERSIONS, FOLDER_LEDGER, DELIVERIES, UPLOAD_OUTCOMES, HOURLY_FAILURES),
+    *(UPLOAD_LEDGER, IMAGE_FILES, ID_SHAPES),
     *map(quarantine_of, (UPLOAD_EVENTS, TASK_REQUESTS, EXTRACTOR_CALLS, EXTRACTOR_REPLIES, RESULT_FILES)),
     *map(quarantine_of, (CSV_RECORDS, DAMAGED_JSON)),
 )

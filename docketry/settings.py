@@ -95,6 +95,7 @@ class Settings:
     rates: NoiseRates = NoiseRates()
     thresholds: Thresholds = Thresholds()
     timeout_seconds: float = 20.0
+    wait_seconds: float = 20.0
     plugins: tuple[str, ...] = ()
 
     image_bucket: str = "ticket-images"
@@ -111,6 +112,8 @@ class Settings:
     poll_seconds: int | None = None
     late_hours: int = 48
     watch_folder: str | None = None
+    upload_folder: str | None = None
+    image_store: str | None = None
 
     ocr_url: str | None = None
     ticket_service_url: str | None = None
@@ -119,7 +122,8 @@ class Settings:
     def __post_init__(self):
         for name in ("image_bucket", "csv_bucket", "result_bucket", "backfill_field", "backfill_extractor"):
             require(_is_text(getattr(self, name)), f"{name} must be a non-empty text")
-        for name in ("output_dir", "watch_folder", "ocr_url", "ticket_service_url", "signing_key_file"):
+        folders = ("output_dir", "watch_folder", "upload_folder", "image_store")
+        for name in (*folders, "ocr_url", "ticket_service_url", "signing_key_file"):
             require(getattr(self, name) is None or _is_text(getattr(self, name)), f"{name} must be a non-empty text")
         for name in ("link_minutes", "backlog_batches", "files_per_batch", "late_hours"):
             require(type(getattr(self, name)) is int and getattr(self, name) > 0, f"{name} must be a positive integer")
@@ -127,7 +131,8 @@ class Settings:
             self.poll_seconds is None or (type(self.poll_seconds) is int and self.poll_seconds > 0),
             "poll_seconds must be a positive integer",
         )
-        require(_is_number(self.timeout_seconds) and self.timeout_seconds > 0, "timeout_seconds must be above 0")
+        for name in ("timeout_seconds", "wait_seconds"):
+            require(_is_number(getattr(self, name)) and getattr(self, name) > 0, f"{name} must be above 0")
         require(isinstance(self.fields, Mapping) and self.fields, "fields must map at least one field to an extractor")
         require(all(map(_is_text, (*self.fields, *self.fields.values()))), "fields must hold non-empty names")
         require(not isinstance(self.plugins, str) and all(map(_is_text, self.plugins)), "plugins must list modules")

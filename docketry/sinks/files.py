@@ -3,38 +3,30 @@
 import hashlib
 import re
 import uuid
-from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator
+from contextlib import nullcontext
 from functools import partial
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from docketry.storage import SharedPath
-
-DRAFT_NAME = re.compile(r"\.draft-[0-9a-f]{32}")
+from docketry.object_store import Folder
+from docketry.operators.relational import spread
+from docketry.storage import SharedPath, materialize
 
 # Ends each folder that holds only the start of an overlong name. No escaped name has it otherwise.
-NAME_BREAK = "%/"
+_NAME_BREAK = "%/"
+
+# In a folder of images, the names that cannot be paths lie escaped below this one.
+_ESCAPED_OBJECTS = "%escaped/"
 
 # What would leave the folder, upset a file system or look like a draft.
 _UNSAFE = re.compile(r"^\.(?=\.?\Z|draft-)|[\x00-\x1f%/:\\]")
 _LONGEST_NAME_BYTES = 255
 _LONGEST_PATH_BYTES = 3500
 _CHARACTERS_PER_FOLDER = 60
-_UPLOADS_PER_TASK = 16
-
-
-def write_named_files(files: DataFrame, name: Column, text: Column, folder: SharedPath) -> None:
-    """Write each row's ``text`` to ``folder/<name>`` from the executors, replacing any file of that name.
-
-    A file appears whole or not at all, so a retried task does no harm. Names must be unique.
-    """
-    contents = files.select(name.alias("name"), text.alias("text"))
-    written = contents.mapInArrow(partial(_write_batches, str(folder)), "n_files long")
-    written.write.format("noop").mode("append").save()
+_COPY_BYTES = 1 << 20
 
 
 def safe_file_name(name: str) -> str:
@@ -45,39 +37,86 @@ def safe_file_name(name: str) -> str:
     if len((escaped := _escaped(name)).encode()) <= _LONGEST_NAME_BYTES:
         return escaped
     starts = range(0, len(name), _CHARACTERS_PER_FOLDER)
-    nested = NAME_BREAK.join(_escaped(name[start : start + _CHARACTERS_PER_FOLDER]) for start in starts)
+    nested = _NAME_BREAK.join(_escaped(name[start : start + _CHARACTERS_PER_FOLDER]) for start in starts)
     if len(nested.encode()) <= _LONGEST_PATH_BYTES:
         return nested
     return hashlib.sha256(name.encode()).hexdigest() + _escaped(name[-16:])
 
 
+def unescaped_name(path: Column | str) -> Column:
+    """The inverse of ``safe_file_name``. A path that cannot be decoded is its own name."""
+    unbroken = F.replace(path, F.lit(_NAME_BREAK), F.lit(""))
+    return F.coalesce(F.try_url_decode(F.replace(unbroken, F.lit("+"), F.lit("%2B"))), path)
+
+
+def object_path(name: str) -> str:
+    """Where an image lies in its folder: under its own name, with slashes making subfolders, or else escaped.
+
+    Only files have a dot in such a path, so no file can be in the way of a folder.
+    """
+    *folders, file = parts = name.split("/")
+    is_plain = all(part and part == safe_file_name(part) for part in parts) and len(name.encode()) <= _LONGEST_PATH_BYTES
+    return name if is_plain and "." in file and "." not in "".join(folders) else _ESCAPED_OBJECTS + safe_file_name(name)
+
+
+def object_name(path: Column) -> Column:
+    """The inverse of ``object_path``. Files that others have put in the folder keep their names as they are."""
+    escaped = F.substr(path, F.lit(len(_ESCAPED_OBJECTS) + 1))
+    return F.when(path.startswith(_ESCAPED_OBJECTS), unescaped_name(escaped)).otherwise(path)
+
+
 def _escaped(name: str) -> str:
     return _UNSAFE.sub(lambda found: f"%{ord(found[0]):02X}", name)
 
 
-def open_folder(location: str) -> tuple[fs.FileSystem, str]:
-    """An Arrow file system and the path on it, for a qualified Hadoop location."""
-    return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", location), safe=":/@"))
-
-
-def _write_batches(location: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, folder = open_folder(location)
-    file_system.create_dir(folder)
-    # An object store shows an object only when it is complete; a real file system needs a draft and a rename.
-    needs_draft = file_system.type_name in ("local", "hdfs")
-
-    def write(name: str, text: str) -> None:
-        target = f"{folder}/{safe_file_name(name)}"
-        if needs_draft and (parent := target.rpartition("/")[0]) != folder:
-            file_system.create_dir(parent)
-        draft = f"{folder}/.draft-{uuid.uuid4().hex}" if needs_draft else target
-        with file_system.open_output_stream(draft, compression=None) as stream:
-            stream.write(text.encode())
-        if needs_draft:
-            file_system.move(draft, target)
-
-    with ThreadPoolExecutor(_UPLOADS_PER_TASK) as pool:
-        apply = map if file_system.type_name == "local" else pool.map
-        for batch in batches:
-            written = list(apply(write, *batch.to_pydict().values()))
-            yield pa.record_batch({"n_files": [len(written)]})
+def write_named_files(
+    files: DataFrame, name: Column, content: Column, folder: SharedPath, path_of: Callable[[str], str] = safe_file_name
+) -> None:
+    """Write each row's text or bytes to ``folder/<name>`` from the executors, replacing any file of that name.
+
+    A file appears whole or not at all, so a retried task does no harm. Names must be unique.
+    """
+    folder.make_folder()
+    contents = files.select(name.alias("name"), content.cast("binary").alias("content"))
+    written = contents.mapInArrow(partial(_write_batches, str(folder), path_of), "n_files long")
+    written.write.format("noop").mode("append").save()
+
+
+def _write_batches(
+    location: str, path_of: Callable[[str], str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    folder = Folder(location)
+
+    def write(name: str, content: bytes) -> None:
+        with folder.replacing(path_of(name)) as stream:
+            stream.write(content)
+
+    for batch in batches:
+        yield pa.record_batch({"n_files": [len(folder.for_each(write, *batch.to_pydict().values()))]})
+
+
+def copy_images(files: DataFrame, name: Column, source: SharedPath, store: SharedPath) -> DataFrame:
+    """Copy the file at each row's ``path`` in ``source`` to its unique ``name`` in ``store``, unless that is null.
+
+    Returns the rows with the ``sha256`` of each file, which is null if it has gone. The bytes go straight from store to
+    store in the executors' Python workers, so they are never shuffled or held whole.
+    """
+    locations = str(source), str(store)
+
+    def copy_each(paths: pa.Array, names: pa.Array) -> pa.Array:
+        origin, target = map(Folder, locations)
+
+        def copy(path: str, name: str | None) -> str | None:
+            if (stream := origin.open(path)) is None:
+                return None
+            digest = hashlib.sha256()
+            with stream, target.replacing(object_path(name)) if name else nullcontext(pa.MockOutputStream()) as copied:
+                while chunk := stream.read(_COPY_BYTES):
+                    digest.update(chunk)
+                    copied.write(chunk)
+            return digest.hexdigest()
+
+        return pa.array(origin.for_each(copy, paths.to_pylist(), names.to_pylist()), pa.string())
+
+    copied = F.arrow_udf(copy_each, "string").asNondeterministic()
+    return materialize(spread(files, "path").withColumn("sha256", copied("path", name)))

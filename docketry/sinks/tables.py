@@ -3,17 +3,22 @@
 Each write goes to a numbered folder of its own and counts only once Spark has marked it complete. Nothing is
 rewritten or removed, so a write costs what its rows cost, whatever the table's size, and a stopped job leaves the
 table as it was. Upserts are resolved when the table is read. One job at a time may write to a table.
+
+A table that is ``sorted_by`` a column is laid out as in ``docketry.sinks.ranges``, and can be read in part.
 """
 
 import re
 import uuid
+from dataclasses import dataclass, field
 from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from docketry.operators.relational import latest, narrowed
+from docketry.operators.relational import Keys, latest
 from docketry.schemas import Table
+from docketry.sinks import ranges
+from docketry.sinks.ranges import Spans
 from docketry.storage import MARK_SUCCESS, SharedPath
 
 # A stream may never stop, so it folds its last writes into one when there are this many, and likewise those folds.
@@ -21,6 +26,7 @@ MOST_STREAM_WRITES = 100
 
 _FOLDER_NAME = re.compile(
     r"(?P<number>\d+)-(?P<mode>append|upsert|replace)-(folds\.(?P<first>\d+)-)?(?P<label>(?P<stream>\w+)-\d+-)?\w+"
+    r"(?P<ranged>\.ranges)?"
 )
 _WRITTEN_IN = "_metadata.file_path AS written_in"
 
@@ -32,111 +38,132 @@ class MicroBatch(NamedTuple):
     number: int
 
 
-class StoredTable:
-    """A table under ``path``. Given a ``batch``, a write is skipped if that batch has already made it.
+@dataclass
+class Listing:
+    """What a run has seen of a table's folders, so that it lists them again only after they have changed."""
+
+    writes: list[re.Match] = field(default_factory=list)
+    ranged: tuple[list[str], DataFrame] | None = None
 
-    Handles that share the list of ``known`` writes list the table's folders once, and again only if others write to it.
-    """
 
-    def __init__(self, path: SharedPath, table: Table, batch: MicroBatch | None = None, known: list | None = None):
+class StoredTable:
+    """A table under ``path``. Given a ``batch``, a write is skipped if that batch has already made it."""
+
+    def __init__(self, path: SharedPath, table: Table, batch: MicroBatch | None = None, known: Listing | None = None):
         self.path, self.table, self._batch = path, table, batch
-        self._known: list[re.Match] = [] if known is None else known
+        self._known = known or Listing()
 
     def exists(self) -> bool:
         return bool(self._writes())
 
+    def has_other_writers(self) -> bool:
+        """Whether the table may hold rows that the stream of this batch has not written."""
+        return any(write["stream"] != self._batch.stream for write in self._writes())
+
     def folders(self) -> list[str]:
         """The folders that make up the table now. All others are superseded or were never completed."""
-        return [f"{self.path}/{write.string}" for write in self._writes()]
+        return self._paths(self._writes())
 
-    def read(self) -> DataFrame:
-        """The table as it is now. The frame is not affected by later writes."""
-        return self._standing(self._resolved(self._writes()))
-
-    def read_for(self, rows: DataFrame, column: str) -> DataFrame:
-        """The part of ``read`` whose ``column``, which must be fixed by the key, occurs in ``rows``."""
+    def read(self, spans: Spans = None) -> DataFrame:
+        """The table as it is now, or at least its rows within the spans. The frame is not affected by later writes."""
         writes = self._writes()
-        near = self._resolved(writes, narrowed(self._scan(writes, _WRITTEN_IN), rows, column) if writes else None)
-        return self._standing(near).join(rows.select(column).distinct(), column, "left_semi")
+        return self.standing(self._resolved(writes, self._scan(writes, spans, _WRITTEN_IN)))
+
+    def read_for(self, rows: DataFrame) -> DataFrame:
+        """The part of ``read`` whose ``sorted_by`` column, which must be fixed by the key, occurs in ``rows``."""
+        writes, column = self._writes(), self.table.sorted_by
+        near = self._resolved(writes, self._scan_for(writes, rows, _WRITTEN_IN))
+        return self.standing(near).join(rows.select(column).distinct(), column, "left_semi")
 
-    def read_versions(self) -> DataFrame:
+    def read_versions(self, spans: Spans = None) -> DataFrame:
         """Like ``read``, but with the rows that upserts have replaced. It needs no shuffle."""
-        return self._scan(self._writes())
-
-    def changes_after(self, number: int | None) -> tuple[int | None, DataFrame | None]:
-        """The number of the last write, and the rows written after ``number``, or all for None. Folds bring nothing."""
-        history = self._listing()
-        if number is None:
-            writes = _live(history)
-        else:
-            writes = [write for write in history if int(write["number"]) > number and not write["first"]]
-        return (int(history[-1]["number"]), self._standing(self._scan(writes))) if writes else (number, None)
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows whose keys are known to be new."""
-        self._write(rows, "append")
-
-    def insert(self, rows: DataFrame, may_recur: bool = False) -> None:
+        return self._scan(self._writes(), spans)
+
+    def last_number(self) -> int:
+        """The number of the last write, or -1."""
+        return int(_next_number(self._history())) - 1
+
+    def folders_after(self, number: int) -> list[str]:
+        """The names of the folders that hold what was written after that write. Folds bring nothing new."""
+        return [write.string for write in self._writes_after(number)]
+
+    def versions_after(self, number: int) -> DataFrame:
+        """The rows in ``folders_after``."""
+        return self._scan(self._writes_after(number))
+
+    def standing(self, rows: DataFrame) -> DataFrame:
+        """Rows of this table without those that only withdraw a key."""
+        return rows.dropna(subset=self.table.withdrawn_without) if self.table.withdrawn_without else rows
+
+    def append(self, rows: DataFrame, ranged_like: DataFrame | None = None) -> None:
+        """Add rows whose keys are known to be new.
+
+        A bulk write names a frame that is cheap to sample in ``ranged_like``, and is partitioned to suit its keys.
+        """
+        self._write(rows, "append", ranged_like)
+
+    def insert(self, rows: DataFrame, may_recur: bool = False, ranged_like: DataFrame | None = None) -> None:
         """Add the rows whose keys the table lacks.
 
         Unless keys ``may_recur`` in a stream, its rows are not compared with its own earlier writes.
         """
         trusted = self._batch.stream if self._batch and not may_recur else ""
         if others := [write for write in self._writes() if write["stream"] != trusted]:
-            stored = narrowed(self._scan(others), rows, self.table.key[0]) if self._batch else self._scan(others)
+            stored = self._scan_for(others, rows) if self._batch else self._scan(others)
             rows = rows.join(stored, list(self.table.key), "left_anti")
-        self.append(rows)
+        self.append(rows, ranged_like)
 
-    def upsert(self, rows: DataFrame) -> None:
+    def upsert(self, rows: DataFrame, ranged_like: DataFrame | None = None) -> None:
         """Add rows, one per key, each replacing the stored row of its key unless that one is newer."""
-        self._write(rows, "upsert")
+        self._write(rows, "upsert", ranged_like)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, ranged_like: DataFrame | None = None) -> None:
         """Make these rows the whole table."""
-        self._write(rows, "replace")
+        self._write(rows, "replace", ranged_like)
 
     def compact(self) -> None:
         """Fold all writes into one plain Parquet folder, which is cheaper to read and open to any tool."""
         if len(self._writes()) > 1:
-            self._save(self.read(), "replace-folds.0-")
-
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        history, label = self._history(), ""
+            self._save(self.read(), "replace-folds.0-", self.read_versions())
+
+    def fold(self) -> None:
+        """Fold the recent writes into one if they have become many."""
+        live = self._writes()
+        n_recent = len(list(takewhile(lambda write: not (write["first"] or write["ranged"]), reversed(live))))
+        if max(n_recent, len(live) - n_recent - 1) >= MOST_STREAM_WRITES:
+            writes = live[-n_recent:] if len(live) - n_recent < MOST_STREAM_WRITES else live
+            mode = "upsert" if any(write["mode"] == "upsert" for write in writes) else "append"
+            versions = self._scan(writes, None, _WRITTEN_IN)
+            self._save(self._resolved(writes, versions), f"{mode}-folds.{writes[0]['number']}-", versions)
+
+    def _write(self, rows: DataFrame, mode: str, ranged_like: DataFrame | None) -> None:
+        label = ""
         if self._batch:
             label = f"{self._batch.stream}-{self._batch.number}-"
-            if any(write["label"] == label for write in history):
+            if any(write["label"] == label for write in self._history()):
                 return
-            live = _live(history)
-            n_recent = len(list(takewhile(lambda write: not write["first"], reversed(live))))
-            if n_recent >= MOST_STREAM_WRITES:
-                self._fold(live[-n_recent:] if len(live) - n_recent < MOST_STREAM_WRITES else live)
-        self._save(rows, f"{mode}-{label}")
-
-    def _fold(self, writes: list[re.Match]) -> None:
-        mode = "upsert" if any(write["mode"] == "upsert" for write in writes) else "append"
-        self._save(self._resolved(writes), f"{mode}-folds.{writes[0]['number']}-")
-
-    def _save(self, rows: DataFrame, description: str) -> None:
-        history = self._history()
-        folder = f"{_next_number(history)}-{description}{uuid.uuid4().hex[:8]}"
+            self.fold()
+        self._save(rows, f"{mode}-{label}", ranged_like)
+
+    def _save(self, rows: DataFrame, description: str, ranged_like: DataFrame | None) -> None:
+        history, rows, key = self._history(), rows.select(*self.table.columns), self.table.sorted_by
+        borders = ranges.range_borders(ranged_like, key) if key and ranged_like is not None else []
+        folder = f"{_next_number(history)}-{description}{uuid.uuid4().hex[:8]}{'.ranges' if borders else ''}"
         self._next_mark(history).make_folder()
-        rows.select(*self.table.columns).write.options(**MARK_SUCCESS).parquet(f"{self.path}/{folder}")
-        self._known[:] = _live([*history, _FOLDER_NAME.fullmatch(folder)])
+        writer = ranges.sorted_writer(rows, key, borders) if key else rows.write
+        writer.options(**MARK_SUCCESS).parquet(f"{self.path}/{folder}")
+        self._known.writes = _live([*history, _FOLDER_NAME.fullmatch(folder)])
 
-    def _resolved(self, writes: list[re.Match], versions: DataFrame | None = None) -> DataFrame:
-        rows = self._scan(writes, _WRITTEN_IN) if versions is None else versions
+    def _resolved(self, writes: list[re.Match], versions: DataFrame) -> DataFrame:
         if any(write["mode"] == "upsert" for write in writes[1:]):
-            rows = latest(rows, self.table.key, (*self.table.newest_by, "written_in"))
-        return rows.select(*self.table.columns)
-
-    def _standing(self, rows: DataFrame) -> DataFrame:
-        return rows.dropna(subset=self.table.withdrawn_without) if self.table.withdrawn_without else rows
+            versions = latest(versions, self.table.key, (*self.table.newest_by, "written_in"))
+        return versions.select(*self.table.columns)
 
     def _history(self) -> list[re.Match]:
         """At least the live writes, oldest first."""
-        history = list(self._known)
+        history = self._known.writes
         if not history or self._next_mark(history).exists():
-            self._known[:] = history = self._listing()
+            self._known.writes = history = self._listing()
         return history
 
     def _next_mark(self, history: list[re.Match]) -> SharedPath:
@@ -150,9 +177,40 @@ class StoredTable:
     def _writes(self) -> list[re.Match]:
         return _live(self._history())
 
-    def _scan(self, writes: list[re.Match], *further: str) -> DataFrame:
-        folders = (f"{self.path}/{write.string}" for write in writes)
-        return self.path.spark.read.schema(self.table.ddl).parquet(*folders).selectExpr("*", *further)
+    def _writes_after(self, number: int) -> list[re.Match]:
+        later = [write for write in self._writes() if int(write["number"]) > number]
+        if number < 0 or not any(write["first"] for write in later):
+            return later
+        return [write for write in self._listing() if int(write["number"]) > number and not write["first"]]
+
+    def _paths(self, writes: list[re.Match]) -> list[str]:
+        return [f"{self.path}/{write.string}" for write in writes]
+
+    def _scan_for(self, writes: list[re.Match], rows: DataFrame, *further: str) -> DataFrame:
+        if not writes:
+            return self._scan(writes, None, *further)
+        keys = Keys.of(rows, self.table.sorted_by or self.table.key[0])
+        return keys.within(self._scan(writes, ranges.at(keys) if self.table.sorted_by else None, *further))
+
+    def _scan(self, writes: list[re.Match], spans: Spans = None, *further: str) -> DataFrame:
+        columns = (*self.table.columns, *further)
+        plain = self._paths([write for write in writes if not write["ranged"]])
+        rows = self.path.spark.read.schema(self.table.ddl).parquet(*plain).selectExpr(*columns)
+        if ranged := self._paths([write for write in writes if write["ranged"]]):
+            rows = rows.union(self._ranges(ranged).where(ranges.folder_filter(spans)).selectExpr(*columns))
+        return rows if spans is None else rows.where(ranges.row_filter(self.table.sorted_by, spans))
+
+    def _ranges(self, folders: list[str]) -> DataFrame:
+        """Partitioned writes have many files, so the frame that has listed them is kept."""
+        known = self._known.ranged
+        if not known or known[0] != folders:
+            reader = self.path.spark.read.schema(f"{self.table.ddl}, {ranges.RANGE_COLUMNS}")
+            self._known.ranged = known = folders, reader.option("ignoreInvalidPartitionPaths", True).parquet(*folders)
+        return known[1]
+
+
+def write_number(folder: str) -> int:
+    return int(_FOLDER_NAME.fullmatch(folder)["number"])
 
 
 def _next_number(history: list[re.Match]) -> str:

@@ -8,25 +8,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docketry.schemas import GROWING_TABLES, Table
 from docketry.settings import Location
+from docketry.sinks.ranges import Spans
 from docketry.sinks.tables import StoredTable
-from docketry.sources.files import FILE_READERS, JSON_FORMATS
+from docketry.sources.files import FILE_FORMATS, JSON_FORMATS
 from docketry.storage import SharedPath
 
 _STORED_TABLES = {table.name: table for table in GROWING_TABLES}
 
 
 def formats_of(table: Table) -> list[str]:
-    return ["parquet", "stored", *(kind for name, kind in FILE_READERS if name == table.name)]
+    return ["parquet", "stored", *(kind for name, kind in FILE_FORMATS if name == table.name)]
 
 
-def read_table(spark: SparkSession, table: Table, location: Location) -> DataFrame:
-    """The rows of an input, without those of ``damaged_records``."""
+def read_table(spark: SparkSession, table: Table, location: Location, spans: Spans = None) -> DataFrame:
+    """The rows of an input, without those of ``damaged_records``. A stored table is read only around the spans."""
     if location.format == "parquet":
         return spark.read.schema(table.ddl).parquet(location.path)
     if location.format == "stored":
-        rows = stored_input(spark, table, location).read()
+        stored = stored_input(spark, table, location)
+        rows = stored.read(spans if stored.table.sorted_by == table.sorted_by else None)
         return (rows.selectExpr("doc_id", "inline(rows)") if "rows" in rows.columns else rows).select(*table.columns)
-    rows = FILE_READERS[table.name, location.format](spark, location.path)
+    rows = FILE_FORMATS[table.name, location.format].read(spark, location.path)
     return (rows.where("record IS NULL") if location.format in JSON_FORMATS else rows).select(*table.columns)
 
 
@@ -34,7 +36,7 @@ def damaged_records(spark: SparkSession, table: Table, location: Location) -> Da
     """The ``path`` and ``record`` of each file or line that is not the JSON it should be. None for other formats."""
     if location.format not in JSON_FORMATS:
         return None
-    return FILE_READERS[table.name, location.format](spark, location.path).select("path", "record").dropna()
+    return FILE_FORMATS[table.name, location.format].read(spark, location.path).select("path", "record").dropna()
 
 
 def stored_input(spark: SparkSession, table: Table, location: Location) -> StoredTable:

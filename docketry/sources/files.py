@@ -1,10 +1,10 @@
-"""Readers for inputs that lie as loose files. Each takes the session and a file or folder."""
+"""Inputs that lie as loose files: which kind of file each format has, and how its rows become those of the table."""
 
 from collections.abc import Callable
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from docketry.functions.names import stem
 from docketry.operators.relational import computed_once, numbered
@@ -19,12 +19,19 @@ from docketry.schemas import (
     UPLOAD_EVENTS,
 )
 from docketry.settings import require
-from docketry.sinks.files import NAME_BREAK
-from docketry.sources.folders import list_files
+from docketry.sinks.files import object_name, unescaped_name
+from docketry.sources.folders import ENTRIES, list_entries, list_files, locate, read_entries
+from docketry.storage import materialize
 
 # Readers of these formats also give a row for each damaged file or line, with its ``path`` and its text as ``record``.
 JSON_FORMATS = ("json", "jsonl")
 
+# What the writers of Hadoop and Spark leave beside their data files: staging folders, marks, checksums and drafts.
+_WRITERS_OWN = (
+    r"(\A|/)((_temporary|_spark_metadata|\.spark-staging-[^/]*)/"
+    r"|(_SUCCESS|_metadata|_common_metadata|_(started|committed)_\d+|\.[^/]*\.crc|[^/]*\._COPYING_)\z)"
+)
+
 # The headings of a sheet of hand labels.
 _LABEL_HEADINGS = {
     "doc_id": "Document",
@@ -35,23 +42,57 @@ _LABEL_HEADINGS = {
     "actual_field_name": "Actual Field Name",
 }
 
+_TEXTS = "path string, value string"
+_RECORDS = "path string, record_no bigint, cells map<string, string>"
+
+
+class FileFormat(NamedTuple):
+    """Files of this ``kind`` are read as these ``columns``, which ``interpret`` turns into rows of a table.
+
+    It takes the input's path too, works on streams as well, and keeps the columns it is given.
+    """
+
+    kind: str
+    columns: str
+    interpret: Callable[[DataFrame, str], DataFrame]
+    headings: tuple[str, ...] = ()
+
+    def data_files(self, entries: DataFrame, location: str) -> DataFrame:
+        """The listed files that hold input. Every sheet must have the format's ``headings``."""
+        entries = entries if self.kind == "entries" else entries.where(is_data_file("path"))
+        if self.headings:
+            headers = read_entries(entries, location, "headings", _RECORDS)
+            lacking = headers.where(F.size(F.array_except(F.lit(list(self.headings)), F.map_keys("cells"))) > 0).first()
+            require(not lacking, f"{location}/{lacking and lacking.path} must have the columns {list(self.headings)}")
+        return entries
+
+    def read(self, spark: SparkSession, path: str) -> DataFrame:
+        if self.kind == "entries":
+            return self.interpret(list_files(spark, path), path)
+        location, _ = locate(spark, path)
+        entries = self.data_files(materialize(list_entries(spark, path)), location)
+        return self.interpret(read_entries(entries, location, self.kind, self.columns), path)
+
+
+def is_data_file(path: Column | str) -> Column:
+    """Whether a path within a folder is anything but a writer's own file. A leading ``_`` or ``.`` hides nothing."""
+    return ~F.regexp_like(path, F.lit(_WRITERS_OWN))
+
 
 def as_images(files: DataFrame, folder: str) -> DataFrame:
     """Listed files named by their path within the folder, as in an object store."""
-    return files.withColumn("file_name", F.col("path"))
+    return files.withColumn("file_name", object_name(F.col("path")))
 
 
 def as_uploads(files: DataFrame, folder: str) -> DataFrame:
-    """One upload event for each file in an inbox folder."""
+    """One upload event for each file in an upload folder."""
     return _as_events(as_images(files, folder), folder, "event_ts")
 
 
 def as_texts(files: DataFrame, folder: str) -> DataFrame:
     """Whole UTF-8 files. Escapes in their names, as exports write them, are decoded."""
-    unbroken = F.replace("path", F.lit(NAME_BREAK), F.lit(""))
-    decoded = F.try_url_decode(F.replace(unbroken, F.lit("+"), F.lit("%2B")))
     text = F.make_valid_utf8(F.col("content").cast("string"))
-    return files.withColumns({"file_name": F.coalesce(decoded, "path"), "file_text": text})
+    return files.withColumns({"file_name": unescaped_name("path"), "file_text": text})
 
 
 def as_results(files: DataFrame, folder: str) -> DataFrame:
@@ -59,23 +100,19 @@ def as_results(files: DataFrame, folder: str) -> DataFrame:
     return _as_events(as_texts(files, folder), folder, "written_ts")
 
 
-def ocr_json(spark: SparkSession, path: str) -> DataFrame:
-    """JSON files, each holding one OCR response or a list of them."""
-    return _responses(spark.read.text(path, wholetext=True))
-
-
-def ocr_json_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Files with one OCR response on each line."""
-    return _responses(spark.read.text(path))
+def _as_events(files: DataFrame, folder: str, time: str) -> DataFrame:
+    event = {"event_id": F.xxhash64("version", "updated_ts"), "bucket_name": F.lit(folder), time: F.col("updated_ts")}
+    return files.withColumns(event)
 
 
-def mapping_json(spark: SparkSession, path: str) -> DataFrame:
-    """Files that each hold one JSON object from uploaded name to stored name."""
-    objects = _parsed(spark.read.text(path, wholetext=True), F.col("value"), "map<string, string>")
-    return objects.select("path", "record", F.explode_outer("parsed").alias("input_name", "mapped_name"))
+def as_mapping(texts: DataFrame, folder: str) -> DataFrame:
+    """Texts that each hold one JSON object from uploaded name to stored name."""
+    objects = _parsed(texts, F.col("value"), "map<string, string>")
+    return objects.select("*", F.explode_outer("parsed").alias("input_name", "mapped_name"))
 
 
-def _responses(texts: DataFrame) -> DataFrame:
+def as_responses(texts: DataFrame, folder: str) -> DataFrame:
+    """Texts that each hold one OCR response or a list of them."""
     as_list = F.expr(r"IF(value RLIKE r'\A\s*\[', value, concat('[', value, ']'))")
     return _parsed(texts, as_list, f"array<struct<{OCR_RESPONSES.ddl}>>").selectExpr("*", "inline_outer(parsed)")
 
@@ -84,70 +121,46 @@ def _parsed(texts: DataFrame, json: Column, kind: str) -> DataFrame:
     """Each text that holds anything, as ``parsed`` or else as a damaged ``record``."""
     wrapped = F.concat(F.lit('{"parsed": '), json, F.lit("}"))
     outcome = F.from_json(wrapped, f"parsed {kind}, damaged string", {"columnNameOfCorruptRecord": "damaged"})
-    outcomes = texts.where(F.col("value").rlike(r"\S")).select("value", F.col("_metadata.file_path").alias("path"))
     return (
-        outcomes.withColumn("outcome", computed_once(outcome))
+        texts.where(F.col("value").rlike(r"\S"))
+        .withColumn("outcome", computed_once(outcome))
         .withColumn("record", F.expr("IF(outcome.damaged IS NULL, NULL, value)"))
-        .selectExpr("path", "record", "IF(record IS NULL, outcome.parsed, NULL) AS parsed")
+        .selectExpr("* EXCEPT (value, outcome)", "IF(record IS NULL, outcome.parsed, NULL) AS parsed")
         .where("record IS NOT NULL OR cardinality(parsed) > 0")
     )
 
 
-def weights_csv(spark: SparkSession, path: str) -> DataFrame:
+def as_weights(records: DataFrame, folder: str) -> DataFrame:
     """CSV with a column ``Weight``. A cell that is no number is read as null."""
-    return _sheet(spark.read, path, "Weight").select(F.col("Weight").try_cast("double").alias("weight"))
+    return records.withColumn("weight", _cell("Weight", "double"))
 
 
-def labels_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Key/value CSV with an added column ``Actual Field Name``.
+def as_labels(records: DataFrame, folder: str) -> DataFrame:
+    """Key/value CSV with an added column ``Actual Field Name``. Without a column ``Document``, a file is one document.
 
-    Without a column ``Document``, each file is one document. Rows are numbered by file name, and then as they lie.
+    Rows are numbered by file name, and then as they lie. A stream cannot know what files will follow, so there a row is
+    known by its file and its place, and a sheet that is written again brings the rows that were added at its end.
     """
-    sheet = _sheet(spark.read.option("multiLine", True), path, "Field Name", "Actual Field Name")
-
-    def cell(name: str) -> Column:
-        heading = _LABEL_HEADINGS[name]
-        return (F.col(heading) if heading in sheet.columns else F.lit(None)).try_cast(LABELLED_FIELDS.columns[name])
-
-    cells = {name: cell(name) for name in _LABEL_HEADINGS}
-    cells["doc_id"] = F.coalesce(cells["doc_id"], stem("_metadata.file_name"))
-    cells |= {"path": F.col("_metadata.file_path"), "place": F.monotonically_increasing_id()}
-    return numbered(sheet.select(*(value.alias(name) for name, value in cells.items())), "sample_id", "path", "place")
-
-
-def _sheet(reader: DataFrameReader, path: str, *headings: str) -> DataFrame:
-    """CSV with every cell as text, so that the caller alone decides the types."""
-    reader = reader.options(header=True, escape='"')
-    found = reader.csv(path).columns
-    require(set(headings) <= set(found), f"{path} must have the columns {list(headings)}")
-
-    # Every file's header is checked against this one. Spark calls an unnamed first column "_c0".
-    layout = StructType([StructField("" if name == "_c0" else name, StringType()) for name in found])
-    return reader.csv(path, schema=layout, enforceSchema=False)
-
-
-def _as_events(files: DataFrame, folder: str, time: str) -> DataFrame:
-    event = {"event_id": F.xxhash64("version", "updated_ts"), "bucket_name": F.lit(folder), time: F.col("updated_ts")}
-    return files.withColumns(event)
-
-
-def _listed(interpret: Callable[[DataFrame, str], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
-    return lambda spark, path: interpret(list_files(spark, path), path)
-
-
-# How the files of a folder become the rows of each table that has the format ``files``.
-FOLDER_TABLES = {
-    UPLOAD_EVENTS.name: as_uploads,
-    IMAGE_OBJECTS.name: as_images,
-    KV_FILES.name: as_texts,
-    RESULT_FILES.name: as_results,
-}
-
-FILE_READERS = {
-    **{(name, "files"): _listed(interpret) for name, interpret in FOLDER_TABLES.items()},
-    (OCR_RESPONSES.name, "json"): ocr_json,
-    (OCR_RESPONSES.name, "jsonl"): ocr_json_lines,
-    (NAME_MAPPINGS.name, "json"): mapping_json,
-    (REFERENCE_WEIGHTS.name, "csv"): weights_csv,
-    (LABELLED_FIELDS.name, "csv"): labels_csv,
+    cells = {name: _cell(heading, LABELLED_FIELDS.columns[name]) for name, heading in _LABEL_HEADINGS.items()}
+    cells["doc_id"] = F.coalesce(cells["doc_id"], stem(F.substring_index("path", "/", -1)))
+    rows = records.withColumns(cells).drop("cells")
+    if rows.isStreaming:
+        return rows.withColumn("sample_id", F.xxhash64("path", "record_no"))
+    return numbered(rows, "sample_id", "path", "record_no")
+
+
+def _cell(heading: str, kind: str) -> Column:
+    return F.nullif(F.col("cells")[heading], F.lit("")).try_cast(kind)
+
+
+FILE_FORMATS = {
+    (UPLOAD_EVENTS.name, "files"): FileFormat("entries", ENTRIES, as_uploads),
+    (IMAGE_OBJECTS.name, "files"): FileFormat("entries", ENTRIES, as_images),
+    (KV_FILES.name, "files"): FileFormat("entries", ENTRIES, as_texts),
+    (RESULT_FILES.name, "files"): FileFormat("entries", ENTRIES, as_results),
+    (OCR_RESPONSES.name, "json"): FileFormat("text", _TEXTS, as_responses),
+    (OCR_RESPONSES.name, "jsonl"): FileFormat("lines", _TEXTS, as_responses),
+    (NAME_MAPPINGS.name, "json"): FileFormat("text", _TEXTS, as_mapping),
+    (REFERENCE_WEIGHTS.name, "csv"): FileFormat("csv", _RECORDS, as_weights, ("Weight",)),
+    (LABELLED_FIELDS.name, "csv"): FileFormat("sheet", _RECORDS, as_labels, ("Field Name", "Actual Field Name")),
 }

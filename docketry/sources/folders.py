@@ -1,90 +1,195 @@
-"""Every file below a folder, listed and read on the executors.
+"""A Spark data source for every file below a folder.
 
-Spark's own file sources pass over empty files and names that start with ``_`` or ``.``. In a store of scans and results
-those are files like any other.
+Spark's own file sources pass over empty files and names that start with ``_`` or ``.``, and their streams read each
+path only once. In a store of scans and results those are files like any other, and every write counts.
+
+As a batch source this one lists the folder, in one task for each range of prefixes. As a streaming source it reads the
+writes that such listings have found; see ``docketry.streaming.arrivals``. Files are always read where they lie.
 """
 
-import hashlib
-from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
-from functools import partial, reduce
-from typing import Any
+import json
+import math
+from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
-from pyarrow import fs
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from docketry.object_store import Folder, digest_of
 from docketry.operators.relational import small_frame, spread
-from docketry.sinks.files import DRAFT_NAME, open_folder
-from docketry.storage import SharedPath, materialize
+from docketry.sources.pieces import PIECE_BYTES, SPLITTABLE, read_pieces
+from docketry.storage import SharedPath, materialize, note_name
+
+ENTRIES = "path string, size_bytes bigint, modified_micros bigint, version bigint"
+
+# The file of a journal that holds the last offset given to Spark.
+OFFERED = "offered.json"
+
+_LEAST_FILES_PER_TASK = 50
+
+
+class FolderSource(DataSource):
+    """Options are the folder's ``path``, the most ``tasks`` to use and, for a stream, its ``journal`` and its ``kind``."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "docketry_folder"
+
+    def schema(self) -> str:
+        return ENTRIES
+
+    def reader(self, schema: StructType) -> DataSourceReader:
+        return _Lister(dict(self.options), to_arrow_schema(schema))
 
-_ENTRIES = "path string, size_bytes bigint, modified_ns bigint, is_file boolean"
-_ENTRIES_PER_BATCH = 10_000
-_DOWNLOADS_PER_TASK = 16
+    def streamReader(self, schema: StructType) -> DataSourceStreamReader:
+        return _Arrivals(dict(self.options), to_arrow_schema(schema))
 
 
-def list_files(spark: SparkSession, path: str, unless: DataFrame | None = None) -> DataFrame:
-    """Each file's ``path`` within the folder, ``size_bytes``, ``updated_ts``, ``content_id`` and ``content``.
+class _Lister(DataSourceReader):
+    def __init__(self, options: dict[str, str], schema: pa.Schema):
+        self._location, self._n_tasks, self._schema = options["path"], int(options["tasks"]), schema
 
-    ``version`` changes whenever the file is written, and the versions in ``unless`` are left out. A file is opened only
-    if its content or the id of that is used; both are null if it has gone. Each level's folders are listed in parallel.
+    def partitions(self) -> list[InputPartition]:
+        return list(map(InputPartition, Folder(self._location).split(self._n_tasks)))
+
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        entries = (entry._asdict() for entry in Folder(self._location).walk(partition.value))
+        return read_pieces(self._location, "entries", self._schema, entries)
+
+
+class _Arrivals(DataSourceStreamReader):
+    """Each *look* in the journal names the files that had been written by then, in pages of a batch's size.
+
+    A *step* is one micro-batch: a page, or one of the ``cuts`` of a page. An offset is the look and step that come next.
+    """
+
+    def __init__(self, options: dict[str, str], schema: pa.Schema):
+        self._options, self._schema = options, schema
+        self._last_look: tuple[int, dict, list[str]] | None = None
+
+    def initialOffset(self) -> dict:
+        return {"look": 0, "step": 0}
+
+    def latestOffset(self) -> dict:
+        """One step further. Spark does not tell a restarted source where it stood, so each offer is written down."""
+        journal = Folder(self._options["journal"])
+        offset = json.loads(journal.read(OFFERED) or "null") or self.initialOffset()
+        if journal.entry(note_name(offset["look"])):
+            offset = self._after(offset)
+            with journal.replacing(OFFERED) as stream:
+                stream.write(json.dumps(offset).encode())
+        return offset
+
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        pieces = []
+        while start != end:
+            pieces += self._pieces(**start)
+            start = self._after(start)
+        n_bytes = sum(piece["size_bytes"] / piece["n_parts"] for piece in pieces)
+        for_files = min(int(self._options["tasks"]), len(pieces) // _LEAST_FILES_PER_TASK)
+        n_tasks = max(1, for_files, min(len(pieces), math.ceil(n_bytes / PIECE_BYTES)))
+        pieces.sort(key=lambda piece: piece["size_bytes"] / piece["n_parts"])
+        return [InputPartition(pieces[task::n_tasks]) for task in range(n_tasks)]
+
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        options = self._options
+        return read_pieces(options["path"], options["kind"], self._schema, partition.value, options.get("unique"))
+
+    def _look(self, number: int) -> tuple[dict, list[str]]:
+        if not self._last_look or self._last_look[0] != number:
+            journal = Folder(self._options["journal"])
+            note = json.loads(journal.read(note_name(number)))
+            pages = sorted(entry.path for entry in journal.walk(below=f"{note['pages']}/"))
+            self._last_look = number, note, [page for page in pages if page.endswith(".parquet")]
+        return self._last_look[1:]
+
+    def _after(self, offset: dict) -> dict:
+        note, pages = self._look(offset["look"])
+        looks_done, step = divmod(offset["step"] + 1, max(1, len(pages) * note["cuts"]))
+        return {"look": offset["look"] + looks_done, "step": step}
+
+    def _pieces(self, look: int, step: int) -> list[dict]:
+        """A cut takes its share of the page's files, or of the rows in each if there are too few files."""
+        note, pages = self._look(look)
+        if not pages:
+            return []
+        page, cut = divmod(step, note["cuts"])
+        content = pa.BufferReader(Folder(self._options["journal"]).read(pages[page]))
+        files, pieces = pq.ParquetFile(content).read().to_pylist(), []
+        for file in files:
+            least = note["cuts"] if len(files) < note["cuts"] else 1
+            n_parts = max(least, math.ceil(file["size_bytes"] / PIECE_BYTES)) if self._options["kind"] in SPLITTABLE else 1
+            arrival = {"round_no": look + 1, "arrived_ts": note["micros"], "n_parts": n_parts}
+            pieces += [file | arrival | {"part": part} for part in range(n_parts)]
+        return pieces[len(pieces) * cut // note["cuts"] : len(pieces) * (cut + 1) // note["cuts"]]
+
+
+def source_options(spark: SparkSession, location: str) -> dict:
+    """Register the source with the session, and give what ``load`` needs to read the folder at this location."""
+    spark.dataSource.register(FolderSource)
+    return {"format": FolderSource.name(), "path": location, "tasks": spark.sparkContext.defaultParallelism}
+
+
+def locate(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """The location of a folder and None, or the location and name of a single file."""
+    qualified = SharedPath(spark, path)
+    return tuple(str(qualified).rsplit("/", 1)) if qualified.is_file() else (str(qualified), None)
+
+
+def list_entries(spark: SparkSession, path: str) -> DataFrame:
+    """The ``ENTRIES`` of a file or of all files below a folder. A folder is listed anew by every action."""
+    location, name = locate(spark, path)
+    if name is not None:
+        return small_frame(spark, [Folder(location).entry(name)], ENTRIES)
+    return spark.read.load(schema=ENTRIES, **source_options(spark, location))
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files that lie at or below a path now, with the columns of ``with_contents``."""
+    return with_contents(spread(materialize(list_entries(spark, path)), "path"), locate(spark, path)[0])
+
+
+def with_contents(entries: DataFrame, location: str) -> DataFrame:
+    """Add each listed file's ``updated_ts``, ``content`` and ``content_id``.
+
+    A file is opened only if its content or the id of that is used; both are null if it has gone.
     """
-    root = SharedPath(spark, path)
-    location, _, first = str(root).rpartition("/") if root.is_file() else (str(root).rstrip("/"), "", "")
-    levels, waiting = [], small_frame(spark, [(first,)], "path string")
-    while not waiting.isEmpty():
-        levels.append(materialize(waiting.mapInArrow(partial(_list_entries, location), _ENTRIES)))
-        waiting = spread(levels[-1].where("NOT is_file"), "path")
 
     def contents(paths: pa.Array) -> pa.Array:
-        return pa.array(_read_each(location, paths, bytes), pa.binary())
+        folder = Folder(location)
+        return pa.array(folder.for_each(folder.read, paths.to_pylist()), pa.binary())
 
     def content_ids(paths: pa.Array) -> pa.Array:
-        return pa.array(_read_each(location, paths, _digest), pa.int64())
-
-    files = reduce(DataFrame.union, levels).where("is_file")
-    files = files.withColumn("version", F.xxhash64("path", "size_bytes", "modified_ns"))
-    if unless is not None:
-        files = materialize(files.join(unless, ["path", "version"], "left_anti"))
-    return spread(files, "path").select(
-        "path",
-        "size_bytes",
-        F.expr("timestamp_micros(modified_ns DIV 1000) AS updated_ts"),
-        "version",
-        F.arrow_udf(content_ids, "bigint")("path").alias("content_id"),
-        F.arrow_udf(contents, "binary")("path").alias("content"),
-    )
+        folder = Folder(location)
 
+        def content_id(path: str) -> int | None:
+            return None if (content := folder.read(path)) is None else digest_of(content)
 
-def _list_entries(location: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, root = open_folder(location)
-    for path in (path for batch in batches for path in batch["path"].to_pylist()):
-        own = file_system.get_file_info(f"{root}/{path}")
-        entries = [own] if own.is_file else file_system.get_file_info(fs.FileSelector(own.path, allow_not_found=True))
-        kinds = (fs.FileType.File, fs.FileType.Directory)
-        entries = [entry for entry in entries if entry.type in kinds and not DRAFT_NAME.fullmatch(entry.base_name)]
-        for first in range(0, len(entries), _ENTRIES_PER_BATCH):
-            rows = [
-                (entry.path[len(root) :].lstrip("/"), entry.size or 0, entry.mtime_ns or 0, entry.is_file)
-                for entry in entries[first : first + _ENTRIES_PER_BATCH]
-            ]
-            yield pa.record_batch(list(zip(*rows, strict=True)), names=["path", "size_bytes", "modified_ns", "is_file"])
+        return pa.array(folder.for_each(content_id, paths.to_pylist()), pa.int64())
 
+    return entries.withColumns(
+        {
+            "updated_ts": F.timestamp_micros("modified_micros"),
+            "content_id": F.arrow_udf(content_ids, "bigint")("path"),
+            "content": F.arrow_udf(contents, "binary")("path"),
+        }
+    )
 
-def _read_each(location: str, paths: pa.Array, keep: Callable[[bytes], Any]) -> list:
-    file_system, root = open_folder(location)
-
-    def read(path: str) -> Any:
-        try:
-            with file_system.open_input_stream(f"{root}/{path}", compression=None) as stream:
-                return keep(stream.read())
-        except FileNotFoundError:
-            return None
 
-    with ThreadPoolExecutor(_DOWNLOADS_PER_TASK) as pool:
-        return list((map if file_system.type_name == "local" else pool.map)(read, paths.to_pylist()))
+def read_entries(entries: DataFrame, location: str, kind: str, columns: str) -> DataFrame:
+    """The rows in listed files of one ``kind``; see ``read_pieces``. Large files are read by several tasks."""
+    n_parts = f"greatest(1L, ceil(size_bytes / {PIECE_BYTES}))" if kind in SPLITTABLE else "1L"
+    pieces = entries.selectExpr("*", f"{n_parts} AS n_parts").selectExpr("*", "explode(sequence(0, n_parts - 1)) AS part")
+    [n_bytes] = entries.selectExpr("nvl(sum(size_bytes), 0)").first()
+    n_tasks = max(entries.sparkSession.sparkContext.defaultParallelism, math.ceil(n_bytes / PIECE_BYTES))
+    read = partial(read_pieces, location, kind, to_arrow_schema(StructType.fromDDL(columns)))
 
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return read(piece for batch in batches for piece in batch.to_pylist())
 
-def _digest(content: bytes) -> int:
-    return int.from_bytes(hashlib.sha256(content).digest()[:8], signed=True)
+    return pieces.repartition(n_tasks, "path", "part").mapInArrow(rows, columns)

@@ -1,6 +1,7 @@
 """Access to the cluster's shared file system, and scratch space on it."""
 
 import hashlib
+import json
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -54,6 +55,13 @@ class SharedPath:
         if not self._file_system.rename(self._path, target._path):
             raise OSError(f"{self} cannot be moved to {target}")
 
+    def remove(self) -> None:
+        """Only for a folder that this run has made itself."""
+        self._file_system.delete(self._path, True)
+
+    def count(self, pattern: str) -> int:
+        return len(self._file_system.globStatus((self / pattern)._path))
+
     def folders_holding(self, file_name: str) -> list[str]:
         """The sorted names of the subfolders that hold a file of this name."""
         statuses = self._file_system.globStatus((self / f"*/{file_name}")._path)
@@ -74,6 +82,28 @@ class SharedPath:
             stream.close()
 
 
+def note_name(number: int) -> str:
+    return f"note-{number:010d}.json"
+
+
+class Notes:
+    """Small JSON notes in a folder, numbered from 0. Each appears whole, and ``last`` is empty if there is none."""
+
+    def __init__(self, folder: SharedPath):
+        self._folder = folder
+        self.count = folder.count("note-*.json")
+        self.last = self.read(self.count - 1) if self.count else {}
+
+    def read(self, number: int) -> dict:
+        return json.loads((self._folder / note_name(number)).read_text())
+
+    def add(self, note: dict) -> None:
+        draft = self._folder / f"draft-{uuid.uuid4().hex}"
+        draft.write_text(json.dumps(note))
+        draft.move_to(self._folder / note_name(self.count))
+        self.last, self.count = note, self.count + 1
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> SharedPath:
     """A new folder under the shared folder that the cluster names in ``spark.checkpoint.dir``."""
     context = spark.sparkContext
@@ -98,7 +128,7 @@ def scratch_scope() -> Iterator[None]:
     finally:
         _scope_folders.reset(token)
         for folder in made:
-            folder._file_system.delete(folder._path, True)
+            folder.remove()
 
 
 @contextmanager

@@ -1,13 +1,18 @@
 """Streaming jobs on the calls to extractors and on their replies."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import Self
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketry.functions.instants import MICROS_PER_SECOND
+from docketry.functions.instants import in_micros
 from docketry.functions.replies import STILL_WAITING, TIMEOUT_ERROR
+from docketry.indexes.mirrors import OcrRows
 from docketry.operators import matching, replies
 from docketry.operators.ocr import TASK_ORDER
-from docketry.operators.relational import narrowed
+from docketry.operators.relational import latest, narrowed
 from docketry.plans import stages
 from docketry.plans.extraction import EXTRACTION_INPUTS
 from docketry.plans.values import REPLY_INPUTS, WEIGHT_INPUTS
@@ -23,105 +28,170 @@ from docketry.schemas import (
     MATCH_REPLIES,
     MERGED_FIELD,
     MERGED_FIELDS,
-    OCR_FIELDS,
     OUTSIDE_CALLS,
     REPLIES,
     REPLY_LOG,
     TASK_REQUESTS,
     TOPIC_LOG,
 )
-from docketry.settings import Settings
+from docketry.settings import WEIGHT_EXTRACTOR, Settings
+from docketry.sinks.ranges import stretches
 from docketry.storage import materialize
-from docketry.streaming.lookups import Lookup
+from docketry.streaming import arrivals, waiting
 from docketry.streaming.runner import Stream
 
+_TASK = ["doc_id", "task_id"]
+
 
 def stream_extract_total_weight(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Serve the weight extractor on a stream of calls, storing exactly one reply for each valid call."""
     run = Run(spark, data_dir, settings, reads=WEIGHT_INPUTS)
     stream = Stream(run, "extract_total_weight")
-    arrivals, extractors = run.together(lambda: stream.read(EXTRACTOR_CALLS), lambda: stages.load_extractors(run))
-    calls = stages.weight_calls(arrivals).dropDuplicates(["call_id"])
+    calls, extractors = run.together(
+        lambda: stages.weight_calls(stream.read_once(EXTRACTOR_CALLS, f"extractor = '{WEIGHT_EXTRACTOR}'")),
+        lambda: stages.load_extractors(run),
+    )
     stream.process(replies.with_reply_json(extractors.reply(calls, run.settings.timeout_seconds)), stages.store_replies)
     return run.stored(REPLIES).read()
 
 
+class CallSettler:
+    """Keeps the stored outcome of every call to an outside extractor current as calls and replies arrive.
+
+    Only the messages' own timestamps decide which replies count, so a reply may arrive before its call or days after
+    it. An unanswered call is stored with the error type ``waiting``, and times out ``wait_seconds`` after its arrival.
+    A timely reply that is delivered later still replaces that timeout.
+
+    Calls wait in keyed state; see ``docketry.streaming.waiting``. All messages are also logged, and the log is read
+    only for the slots that the state has forgotten or found too crowded.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, settings: Settings | None = None):
+        self._run = run = Run(spark, data_dir, settings, reads=REPLY_INPUTS)
+        self._stream = stream = Stream(run, "reply_timeout")
+        calls, answers = run.together(lambda: stream.read(EXTRACTOR_CALLS), lambda: stream.read(EXTRACTOR_REPLIES))
+        patience = waiting.Patience(run.settings.timeout_seconds, run.settings.wait_seconds, stream.memory_seconds)
+        self._changes = waiting.settle_in_state(replies.outside_calls(calls), replies.well_formed(answers), patience)
+
+    def outcomes(self) -> DataFrame:
+        """Every call's outcome as it is stored now."""
+        return self._run.stored(CALL_OUTCOMES).read().select(*CALL_OUTCOME)
+
+    def work_off(self) -> None:
+        """Run until the input is used up, and time out what still waits then. With ``poll_seconds``, run for ever."""
+        self._stream.process(self._changes, self._store, has_timers=True)
+        if not self._run.settings.poll_seconds:
+            outcomes = self._run.stored(CALL_OUTCOMES)
+            unanswered = outcomes.read().where("n_replies = 0 AND NOT timed_out")
+            outcomes.upsert(unanswered.withColumns({"timed_out": F.lit(True), "error_type": F.lit(TIMEOUT_ERROR)}))
+
+    @contextmanager
+    def running(self) -> Iterator[Self]:
+        """Keep the job running inside the block, with only the clock to time calls out."""
+        with self._stream.running(self._changes, self._store, by_clock=True):
+            yield self
+
+    def wait_until_settled(self) -> None:
+        """While ``running``: take in all that has been written, and return when none of its calls waits any more."""
+        self._stream.catch_up(then_wait_seconds=self._run.settings.wait_seconds)
+
+    def _store(self, run: Run, changes: DataFrame) -> None:
+        log, messages = run.stored(TOPIC_LOG), changes.where("kind = 'message'")
+        unheld = changes.where("kind = 'crowded'").select("slot")
+        if (forgotten := self._stream.forgotten(log, messages)) is not None:
+            reopened = messages.select("slot").distinct().join(forgotten.select("slot").distinct(), "slot")
+            unheld = materialize(unheld.union(reopened))
+        _, holds_all = run.together(lambda: log.append(messages), unheld.isEmpty)
+
+        outcomes = replies.outcomes_of_winners(changes.where("kind = 'outcome'")).select(*CALL_OUTCOMES.columns)
+        if not holds_all:
+            waits_since = arrivals.now_micros() - in_micros(run.settings.wait_seconds)
+            logged = replies.settle_logged(materialize(log.read_for(unheld)), run.settings.timeout_seconds, waits_since)
+            outcomes = latest(outcomes.union(logged.select(*outcomes.columns)), ["call_id"], CALL_OUTCOMES.newest_by)
+        run.stored(CALL_OUTCOMES).upsert(outcomes)
+
+
 def stream_reply_timeout(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Pair a stream of calls with a stream of replies, turning calls without a timely reply into timeout errors.
 
-    Only the messages' own timestamps decide, so a reply may arrive before its call or days after it. Both are logged,
-    and every batch settles again just the calls that its messages can affect. An unanswered call is stored with the
-    error type ``waiting``. It times out when the input is used up or, in a polling stream, after ``late_hours``.
+    A call times out after ``wait_seconds`` by the clock, or when the input is used up. A timely reply counts however
+    late it is delivered, and then replaces the timeout.
     """
-    run = Run(spark, data_dir, settings, reads=REPLY_INPUTS)
-    stream, outcomes = Stream(run, "reply_timeout"), run.stored(CALL_OUTCOMES)
+    settler = CallSettler(spark, data_dir, settings)
+    settler.work_off()
+    return settler.outcomes()
 
-    def handle(run: Run, messages: DataFrame) -> None:
-        log = run.stored(TOPIC_LOG)
-        log.append(messages.sortWithinPartitions("micros"))
-        run.stored(CALL_OUTCOMES).upsert(replies.resettle(messages, log.read(), run.settings.timeout_seconds))
 
-    def give_up() -> None:
-        is_over = _wait_is_over(run, outcomes.read_versions(), "sent_ts")
-        overdue = outcomes.read().where(F.expr("n_replies = 0 AND NOT timed_out") & is_over)
-        outcomes.upsert(overdue.withColumns({"timed_out": F.lit(True), "error_type": F.lit(TIMEOUT_ERROR)}))
+def stream_expire_waiting_calls(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Time out unanswered calls by the clock alone, and correct the outcomes whose timely reply is delivered later.
 
-    calls, answers = run.together(lambda: stream.read(EXTRACTOR_CALLS), lambda: stream.read(EXTRACTOR_REPLIES))
-    stream.process(replies.as_log(replies.outside_calls(calls), answers), handle, sweep=give_up)
-    return outcomes.read().select(*CALL_OUTCOME)
+    Unlike ``stream_reply_timeout``, it does not give up when the input is used up. It goes on until every call has had
+    its ``wait_seconds``, also those that an earlier run left waiting. With ``poll_seconds`` the two are the same job.
+    """
+    if settings and settings.poll_seconds:
+        return stream_reply_timeout(spark, data_dir, settings)
+    with CallSettler(spark, data_dir, settings).running() as settler:
+        settler.wait_until_settled()
+    return settler.outcomes()
 
 
 def stream_merge_outside_replies(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Extract fields as tasks arrive, queue calls to outside extractors, and merge their replies into the results.
 
     A reply may arrive before its task or long after it, since only timestamps decide. Each batch merges again just the
-    documents that its tasks and replies touch. A field whose call is unanswered has the error type ``waiting``, and
-    times out when the input is used up or, in a polling stream, after ``late_hours``. Returns the stored fields.
+    documents that its tasks, replies and timers touch. A field whose call is unanswered has the error type ``waiting``,
+    and times out after ``wait_seconds`` by the clock, or when the input is used up. Returns the stored fields.
     """
     run = Run(spark, data_dir, settings, reads=[*EXTRACTION_INPUTS, MATCH_REPLIES])
     stream, merged = Stream(run, "merge_outside_replies"), run.stored(MERGED_FIELDS)
-    arrivals, answers, extractors, rows = run.together(
-        lambda: matching.judge_tasks(stream.read(TASK_REQUESTS), "match").dropDuplicates(["task_id"]),
+    arriving, answers, extractors, rows = run.together(
+        lambda: matching.judge_tasks(stream.read(TASK_REQUESTS), "match"),
         lambda: stream.read(MATCH_REPLIES).withColumn("micros", F.unix_micros("published_ts")),
         lambda: stages.load_extractors(run),
-        lambda: Lookup(run, OCR_FIELDS, "doc_id"),
+        lambda: OcrRows(run),
     )
+    alarms = waiting.alarms(arriving.where("reason IS NULL").select(*_TASK), run.settings.wait_seconds)
 
     def handle(run: Run, messages: DataFrame) -> None:
-        tasks, answers = messages.where("task_id IS NOT NULL"), messages.where("task_id IS NULL")
+        tasks, answers = messages.where("task_id IS NOT NULL"), messages.where("message_id IS NOT NULL")
         requests = matching.explode_requests(matching.winning_tasks(tasks).drop("file_name"))
-        fields = materialize(stages.extract_fields(run, requests, rows.around(tasks, "doc_id"), extractors))
+        fields = materialize(stages.extract_fields(run, requests, rows.read(tasks), extractors))
         queue = run.stored(OUTSIDE_CALLS)
         run.together(
             lambda: run.stored(EXTRACTIONS).upsert(_by_task(fields, EXTRACTED_FIELD)),
-            lambda: queue.insert(replies.calls_of(fields)),
-            lambda: run.stored(REPLY_LOG).append(answers.sortWithinPartitions("micros")),
-            lambda: run.quarantine(TASK_REQUESTS, tasks),
+            lambda: queue.insert(replies.calls_of(fields), may_recur=True),
+            lambda: run.stored(REPLY_LOG).append(answers),
+            lambda: run.quarantine(TASK_REQUESTS, tasks, may_recur=True),
         )
-        answered = narrowed(queue.read(), answers, "topic").select("doc_id")
-        _merge_again(run, materialize(answered.union(fields.select("doc_id")).distinct()), is_over=F.lit(False))
-
-    def give_up() -> None:
-        is_over = _wait_is_over(run, merged.read_versions(), "enqueued_ts")
-        overdue = merged.read().where(F.array_contains("fields.error_type", STILL_WAITING) & is_over)
-        _merge_again(run, materialize(overdue.select("doc_id")), is_over)
+        rung = messages.where("alarm IS NOT NULL").select("alarm.*")
+        overdue = materialize(_waiting_tasks(merged.read_for(rung)).join(rung, _TASK, "left_semi"))
+        touched = queue.read_for(answers).select("doc_id").union(fields.select("doc_id")).union(overdue.select("doc_id"))
+        _merge_again(run, materialize(touched.distinct()), overdue)
 
-    stream.process(arrivals.unionByName(answers, allowMissingColumns=True), handle, sweep=give_up)
+    messages = arriving.unionByName(answers, allowMissingColumns=True).unionByName(alarms, allowMissingColumns=True)
+    stream.process(messages, handle, has_timers=True)
+    if not run.settings.poll_seconds:
+        overdue = materialize(_waiting_tasks(merged.read()))
+        _merge_again(run, overdue, overdue)
     field, *outcome = MERGED_FIELD
-    return merged.read().select("doc_id", "task_id", F.inline("fields")).select("doc_id", field, "task_id", *outcome)
+    return merged.read().select(*_TASK, F.inline("fields")).select("doc_id", field, "task_id", *outcome)
 
 
-def _merge_again(run: Run, documents: DataFrame, is_over: Column) -> None:
+def _waiting_tasks(merged: DataFrame) -> DataFrame:
+    return merged.where(F.array_contains("fields.error_type", STILL_WAITING)).select(*_TASK)
+
+
+def _merge_again(run: Run, documents: DataFrame, overdue: DataFrame) -> None:
     """Settle the calls of these documents' newest tasks, and store their results. A timeout never waits again."""
     timeout, table = run.settings.timeout_seconds, run.stored(MERGED_FIELDS)
     timed_out = f"exists(fields, f -> isnotnull(f.topic) AND isnull(f.message_id) AND f.error_type = '{TIMEOUT_ERROR}')"
-    closed = table.read_for(documents, "doc_id").where(timed_out).selectExpr("doc_id", "task_id", "true AS is_closed")
-    tasks = run.stored(EXTRACTIONS).read_for(documents, "doc_id").join(closed, ["doc_id", "task_id"], "left")
-    fields = materialize(tasks.selectExpr("* EXCEPT (fields)", "inline(fields)"))
+    before, tasks = run.together(lambda: table.read_for(documents), lambda: run.stored(EXTRACTIONS).read_for(documents))
+    closed = before.where(timed_out).select(*_TASK).union(overdue).distinct().withColumn("is_closed", F.lit(True))
+    fields = materialize(tasks.join(closed, _TASK, "left").selectExpr("* EXCEPT (fields)", "inline(fields)"))
     calls = replies.calls_of(fields).select("topic", F.unix_micros("sent_ts").alias("micros"))
-    answers = replies.logged_near(run.stored(REPLY_LOG).read(), calls, timeout)
-    merged = materialize(replies.merge_replies(fields, answers, timeout, may_wait=F.isnull("is_closed") & ~is_over))
-    # Results come first: a sweep that is stopped between the two writes still finds these documents waiting.
+    answers = narrowed(run.stored(REPLY_LOG).read(stretches(calls, "micros", in_micros(timeout))), calls, "topic")
+    merged = materialize(replies.merge_replies(fields, answers, timeout, may_wait=F.isnull("is_closed")))
+    # Results come first: a job that is stopped between the two writes still finds these documents waiting.
     stages.store_changed_results(run, merged)
     table.upsert(_by_task(merged, MERGED_FIELD))
 
@@ -130,20 +200,17 @@ def _by_task(fields: DataFrame, members: dict[str, str]) -> DataFrame:
     return fields.groupBy("doc_id", *TASK_ORDER).agg(F.sort_array(F.collect_list(F.struct(*members))).alias("fields"))
 
 
-def _wait_is_over(run: Run, calls: DataFrame, sent: str) -> Column:
-    """A stream that ends waits for nothing. A polling one waits until it has seen a call ``late_hours`` younger."""
-    if not run.settings.poll_seconds:
-        return F.lit(True)
-    patience = round((run.settings.late_hours * 3600 + run.settings.timeout_seconds) * MICROS_PER_SECOND)
-    return F.unix_micros(sent) + patience < F.lit(calls.agg(F.max(F.unix_micros(sent))).first()[0])
-
-
 def stream_latest_reply(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Keep the newest well-formed reply on every topic, and their number, as replies are published and redelivered."""
     run = Run(spark, data_dir, settings, reads=[EXTRACTOR_REPLIES])
+
+    def handle(run: Run, messages: DataFrame) -> None:
+        table = run.stored(LATEST_REPLIES)
+        fresh = replies.well_formed(messages).withColumn("n_replies", F.lit(1)).select(*LATEST_REPLIES.columns)
+        newest = F.max(F.struct("published_ts", "message_id", "reply_text")).alias("newest")
+        topics = fresh.unionByName(table.read_for(messages)).groupBy("topic")
+        table.upsert(topics.agg(F.sum("n_replies").alias("n_replies"), newest).select("*", "newest.*"))
+
     stream = Stream(run, "latest_reply")
-    messages = replies.well_formed(stream.read(EXTRACTOR_REPLIES).dropDuplicates(["message_id"]))
-    newest = F.max(F.struct("published_ts", "message_id", "reply_text")).alias("newest")
-    topics = messages.groupBy("topic").agg(F.count("*").alias("n_replies"), newest).select("*", "newest.*")
-    stream.process(topics.drop("newest"), lambda run, changed: run.stored(LATEST_REPLIES).upsert(changed), "update")
+    stream.process(stream.read_once(EXTRACTOR_REPLIES), handle)
     return run.stored(LATEST_REPLIES).read()

@@ -6,8 +6,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docketry.indexes.mirrors import OcrRows, SortedInput
 from docketry.operators import kv_csv, matching, naming, ocr, results, tickets
-from docketry.operators.relational import latest, narrowed, spread
+from docketry.operators.relational import Keys, latest, spread, written
 from docketry.plans import end_to_end, stages
 from docketry.plans.extraction import EXTRACTION_INPUTS
 from docketry.plans.scans import OCR_INPUTS
@@ -24,7 +25,6 @@ from docketry.schemas import (
     KV_RECORD,
     KV_ROWS,
     MAPPING,
-    OCR_FIELDS,
     OCR_RESPONSES,
     OCR_TASKS,
     RESULT_FILES,
@@ -37,12 +37,8 @@ from docketry.schemas import (
 )
 from docketry.settings import Location, Settings, require
 from docketry.storage import materialize
-from docketry.streaming.lookups import Lookup
 from docketry.streaming.runner import Stream
 
-# Images are laid out by this many first characters of their names.
-_OPENING = 4
-
 
 def stream_receive_images(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Name, catalogue and queue images as they arrive, keeping one mapping across batches and restarts.
@@ -67,7 +63,7 @@ def stream_receive_images(spark: SparkSession, data_dir: str, settings: Settings
 
 
 def _arriving_uploads(stream: Stream) -> DataFrame:
-    return naming.judge_uploads(stream.read(UPLOAD_EVENTS).dropDuplicates(["event_id"]))
+    return naming.judge_uploads(stream.read_once(UPLOAD_EVENTS))
 
 
 def stream_process_images(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
@@ -76,14 +72,17 @@ def stream_process_images(spark: SparkSession, data_dir: str, settings: Settings
     A document's rows are stored as one record, so a newer scan replaces them as a whole, even by fewer or none.
     """
     run = Run(spark, data_dir, settings, reads=OCR_INPUTS)
-    all_images, all_responses = run.together(
-        lambda: Lookup(run, IMAGE_OBJECTS, "file_name"), lambda: Lookup(run, OCR_RESPONSES, "content_id")
+    stream = Stream(run, "process_images")
+    arrivals, all_images, all_responses = run.together(
+        lambda: stream.read_once(TASK_REQUESTS, "queue_name = 'ocr'"),
+        lambda: SortedInput(run, IMAGE_OBJECTS),
+        lambda: SortedInput(run, OCR_RESPONSES),
     )
 
     def handle(run: Run, tasks: DataFrame) -> None:
-        images = materialize(narrowed(all_images.around(tasks, "file_name"), tasks, "file_name"))
-        responses = narrowed(all_responses.around(images, "content_id"), images, "content_id")
-        judged = materialize(ocr.judge_ocr_tasks(tasks, images, responses))
+        images = written(all_images.at(Keys.of(tasks, "file_name")))
+        responses = all_responses.at(images.keys("content_id"))
+        judged = materialize(ocr.judge_ocr_tasks(tasks, images.rows, responses))
         scans = ocr.current_scans(judged).withColumns(results.as_of(*ocr.TASK_ORDER))
         run.together(
             lambda: run.stored(DOCUMENT_ROWS).upsert(ocr.with_response_rows(scans, responses)),
@@ -91,8 +90,7 @@ def stream_process_images(spark: SparkSession, data_dir: str, settings: Settings
         )
         stages.queue_matching(run, judged, "match")
 
-    stream = Stream(run, "process_images")
-    stream.process(stream.read(TASK_REQUESTS).where("queue_name = 'ocr'").dropDuplicates(["task_id"]), handle)
+    stream.process(arrivals, handle)
     row_idx, *reading = KV_RECORD
     rows = run.stored(DOCUMENT_ROWS).read().select("doc_id", "task_id", F.inline("rows"))
     return rows.select("doc_id", row_idx, "task_id", *reading)
@@ -124,20 +122,20 @@ def stream_extract_fields(spark: SparkSession, data_dir: str, settings: Settings
     run = Run(spark, data_dir, settings, reads=EXTRACTION_INPUTS)
     stream = Stream(run, "extract_fields")
     arrivals, extractors, rows = run.together(
-        lambda: stream.read(TASK_REQUESTS),
+        lambda: stream.read_once(TASK_REQUESTS, "queue_name = 'match'"),
         lambda: stages.load_extractors(run),
-        lambda: Lookup(run, OCR_FIELDS, "doc_id"),
+        lambda: OcrRows(run),
     )
 
     def handle(run: Run, tasks: DataFrame) -> None:
         requests = matching.explode_requests(matching.winning_tasks(tasks).drop("file_name"))
-        fields = stages.extract_fields(run, requests, rows.around(tasks, "doc_id"), extractors)
+        fields = stages.extract_fields(run, requests, rows.read(tasks), extractors)
         run.together(
             lambda: run.stored(RESULTS).upsert(results.assemble(fields, run.settings.result_bucket)),
             lambda: run.quarantine(TASK_REQUESTS, tasks),
         )
 
-    stream.process(matching.judge_tasks(arrivals, "match").dropDuplicates(["task_id"]), handle)
+    stream.process(matching.judge_tasks(arrivals, "match"), handle)
     stored = run.stored(RESULTS).read().selectExpr("doc_id", "event_id AS task_id", "inline(fields)")
     return stored.select("doc_id", "field", "task_id", *FIELD_RESULT)
 
@@ -145,13 +143,13 @@ def stream_extract_fields(spark: SparkSession, data_dir: str, settings: Settings
 def stream_load_tickets(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Load a ticket whenever a result file is written. Returns the tickets and how many versions each has had."""
     run = Run(spark, data_dir, settings, reads=LOAD_INPUTS)
-    load = _ticket_loader(run)
+    stream = Stream(run, "load_tickets")
+    arrivals, load = run.together(lambda: stream.read_once(RESULT_FILES), lambda: _ticket_loader(run))
 
     def handle(run: Run, events: DataFrame) -> None:
         run.stored(TICKET_VERSIONS).insert(load(run, events).where("reason IS NULL"))
 
-    stream = Stream(run, "load_tickets")
-    stream.process(stream.read(RESULT_FILES).dropDuplicates(["event_id"]), handle)
+    stream.process(arrivals, handle)
     versions = run.stored(TICKET_VERSIONS).read().groupBy("doc_id").agg(F.count("*").alias("n_versions"))
     loaded = run.stored(TICKETS).read().join(versions, "doc_id")
     return loaded.select("doc_id", "event_id", "n_versions", "image_url", "expires_ts", "ticket_json")
@@ -180,15 +178,12 @@ def stream_watch_result_folder(spark: SparkSession, data_dir: str, settings: Set
 
 
 def _ticket_loader(run: Run) -> Callable[[Run, DataFrame], DataFrame]:
-    """``stages.load_results`` for a batch, which reads only the images whose names open as its documents do."""
-    all_images = Lookup(run, IMAGE_OBJECTS, f"left(file_name, {_OPENING})")
+    """``stages.load_results`` for a batch, which reads only the images whose names start with one of its documents."""
+    all_images = SortedInput(run, IMAGE_OBJECTS)
 
     def load(run: Run, events: DataFrame) -> DataFrame:
         documents = tickets.documents_named(events)
-        if documents.where(F.length("doc_id") < _OPENING).isEmpty():
-            images = all_images.around(documents, f"left(doc_id, {_OPENING})")
-        else:
-            images = all_images.whole()
+        images = all_images.under(Keys.of(documents, "doc_id"))
         return stages.load_results(run, events, tickets.find_images(documents, images))
 
     return load
@@ -201,13 +196,12 @@ def stream_uploads_to_tickets(spark: SparkSession, data_dir: str, settings: Sett
     arrivals, extractors, all_responses, _ = run.together(
         lambda: _arriving_uploads(stream),
         lambda: stages.load_extractors(run),
-        lambda: Lookup(run, OCR_RESPONSES, "content_id"),
+        lambda: SortedInput(run, OCR_RESPONSES),
         lambda: stages.seed_image_store(run),
     )
 
     def handle(run: Run, uploads: DataFrame) -> None:
-        responses = narrowed(all_responses.around(uploads, "content_id"), uploads, "content_id")
-        end_to_end.carry_uploads(run, uploads, responses, extractors)
+        end_to_end.carry_uploads(run, uploads, all_responses.at(Keys.of(uploads, "content_id")), extractors)
 
     stream.process(arrivals, handle)
     return end_to_end.upload_report(run)

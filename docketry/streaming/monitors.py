@@ -1,6 +1,8 @@
-"""Streaming jobs that keep running figures."""
+"""Streaming jobs that keep running figures. Each batch adds its own counts to the stored ones, exactly once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.functions.edits import OPERATIONS
@@ -10,6 +12,7 @@ from docketry.plans.noise_model import store_rates
 from docketry.run import Run
 from docketry.schemas import HOURLY_FAILURES, LABELLED_FIELDS, NOISE_TOTALS, RESULT_FILES
 from docketry.settings import Settings
+from docketry.storage import materialize
 from docketry.streaming.runner import Stream
 
 _HOURLY_COUNTS = {
@@ -26,27 +29,36 @@ def stream_noise_rates(spark: SparkSession, data_dir: str, settings: Settings |
     """Keep the noise rates fitted to all hand labels so far, storing them as a settings file after each batch."""
     run = Run(spark, data_dir, settings, reads=[LABELLED_FIELDS])
 
-    def handle(run: Run, totals: DataFrame) -> None:
-        run.together(lambda: run.stored(NOISE_TOTALS).replace(totals), lambda: store_rates(run, totals.first()))
+    def handle(run: Run, labelled: DataFrame) -> None:
+        totals = run.stored(NOISE_TOTALS)
+        added = noise.distinct_pairs(labelled).agg(*noise.pair_totals())
+        totals.replace(added.unionByName(totals.read()).agg(*_sums(NOISE_TOTALS.columns)))
+        store_rates(run, totals.read().first())
 
     stream = Stream(run, "noise_rates")
-    stream.process(noise.labelled_pairs(stream.read(LABELLED_FIELDS)).agg(*noise.pair_totals()), handle, "complete")
+    stream.process(stream.read_once(LABELLED_FIELDS), handle)
 
     # Summing gives one row even if no batch has come yet.
-    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in NOISE_TOTALS.columns)
     rates = (noise.fitted_rate(operation).alias(f"{operation}_rate") for operation in OPERATIONS)
-    return run.stored(NOISE_TOTALS).read().agg(*sums).select("n_pairs", "n_chars", *rates)
+    return run.stored(NOISE_TOTALS).read().agg(*_sums(NOISE_TOTALS.columns)).select("n_pairs", "n_chars", *rates)
 
 
 def stream_hourly_failures(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Count unmatched labels, unreadable values, timeouts and failed checks in arriving results, by UTC hour."""
     run = Run(spark, data_dir, settings, reads=[RESULT_FILES])
+
+    def handle(run: Run, events: DataFrame) -> None:
+        fields, table = results.result_fields(results.readable_results(events)), run.stored(HOURLY_FAILURES)
+        counts = (F.expr(f"count_if({condition}) AS {name}") for name, condition in _HOURLY_COUNTS.items())
+        hours = fields.groupBy(F.window("written_ts", "1 hour")).agg(*counts)
+        added = materialize(hours.selectExpr("window.start AS hour_start", *_HOURLY_COUNTS))
+        before = table.read().join(added, "hour_start", "left_semi")
+        table.upsert(added.unionByName(before).groupBy("hour_start").agg(*_sums(_HOURLY_COUNTS)))
+
     stream = Stream(run, "hourly_failures")
-    fields = results.result_fields(results.readable_results(stream.read(RESULT_FILES).dropDuplicates(["event_id"])))
-    hours = (
-        fields.groupBy(F.window("written_ts", "1 hour"))
-        .agg(*(F.expr(f"count_if({condition}) AS {name}") for name, condition in _HOURLY_COUNTS.items()))
-        .withColumn("hour_start", F.col("window.start"))
-    )
-    stream.process(hours, lambda run, changed: run.stored(HOURLY_FAILURES).upsert(changed), "update")
+    stream.process(stream.read_once(RESULT_FILES), handle)
     return run.stored(HOURLY_FAILURES).read()
+
+
+def _sums(names: Iterable[str]) -> list[Column]:
+    return [F.zeroifnull(F.sum(name)).alias(name) for name in names]

@@ -1,94 +1,179 @@
 """Running a job on Structured Streaming.
 
-The jobs drop no message for being late, so they use no watermark: repeats are told by id in the state store, and the
-newest version of a row by its own timestamp when it is upserted. Checkpoints lie under the job's output folder, so a
-job that is started again on the same folder goes on where it stopped.
+No message is dropped for being late. State lives for ``late_hours`` from a message's arrival, whatever the message's
+own timestamp says, and stored tables back what it has forgotten. Checkpoints lie under the job's output folder, so a job
+that is started again on the same folder goes on where it stopped.
 """
 
-import math
-from collections.abc import Callable
+import time
+import uuid
+from collections.abc import Callable, Iterator
 from concurrent.futures import Future
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from docketry.functions.instants import MICROS_PER_SECOND, SECONDS_PER_HOUR
+from docketry.operators.relational import observed
 from docketry.run import Run
-from docketry.schemas import Table
-from docketry.sinks.tables import MicroBatch
-from docketry.storage import SharedPath, materialize, scratch_scope, session_options
-from docketry.streaming.inbox import Inbox
+from docketry.schemas import Table, seen_by
+from docketry.sinks.ranges import stretches
+from docketry.sinks.tables import MicroBatch, StoredTable
+from docketry.storage import MARK_SUCCESS, materialize, scratch_scope, session_options
+from docketry.streaming import arrivals
 
-# A stream that never ends does its tidying once in this many batches.
-BATCHES_PER_SWEEP = 20
+Handler = Callable[[Run, DataFrame], None]
 
-# Ids are remembered for good, so state is kept on disk and only its changes are uploaded.
+# State is kept on disk, and only its changes are uploaded.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_BATCHES_WITHOUT_INPUT = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
 class Stream:
-    """The sources and the query of one streaming job."""
+    """The sources and the query of one streaming job. Its rows carry the time they ``arrived``, in microseconds."""
 
     def __init__(self, run: Run, name: str):
+        run.keeps_indexes = True
         self._run, self._name = run, name
-        self._folder = run.output / f"streams/{name}"
-        self._inboxes: list[Inbox] = []
+        self._checkpoint = run.output / f"streams/{name}"
+        self._watchers: list[arrivals.Watcher] = []
+        self._messages: Table | None = None
+        self._query: StreamingQuery | None = None
+        self._n_batches = 0
+        self.memory_seconds = run.settings.late_hours * SECONDS_PER_HOUR
 
     def read(self, table: Table) -> DataFrame:
-        """An input as a stream. A Parquet folder is watched for new files, and anything else through an ``Inbox``."""
-        spark, settings, location = self._run.spark, self._run.settings, self._run.locations[table.name]
-        watched, folders = location.path, [location.path]
-        if location.format != "parquet" or SharedPath(spark, location.path).is_file():
-            self._inboxes.append(inbox := Inbox(self._run, table, self._folder / f"inbox/{table.name}"))
-            inbox.collect()
-            watched, folders = inbox.pattern, inbox.pickups()[-1:]
-        files_per_batch = settings.files_per_batch
-        if not settings.poll_seconds:
-            waiting = len(spark.read.schema(table.ddl).parquet(*folders).inputFiles())
-            files_per_batch = min(files_per_batch, max(1, math.ceil(waiting / settings.backlog_batches)))
-        return spark.readStream.option("maxFilesPerTrigger", files_per_batch).schema(table.ddl).parquet(watched)
-
-    def process(
-        self,
-        arrivals: DataFrame,
-        handle: Callable[[Run, DataFrame], None],
-        mode: str = "append",
-        sweep: Callable[[], None] | None = None,
-    ) -> None:
+        """An input as a stream. A file that is written again brings all its rows again."""
+        return _in_micros(self._watch(table).stream())
+
+    def read_once(self, table: Table, where: str = "true") -> DataFrame:
+        """The chosen messages of an input, each handled once however late it is repeated. A job has one such input.
+
+        The watermark follows the time of arrival, so it expires ids but can never find a message late. An id leaves the
+        state when the watermark, which itself trails by one delay, is one delay past it.
+        """
+        self._messages = table
+        messages = self._watch(table).stream(unique=table.key[0]).where(where)
+        remembered = messages.withWatermark("arrived_ts", f"{self.memory_seconds // 2 + 1} seconds")
+        return _in_micros(remembered.dropDuplicatesWithinWatermark(list(table.key)))
+
+    def _watch(self, table: Table) -> arrivals.Watcher:
+        self._watchers.append(watcher := arrivals.Watcher(self._run, table, self._checkpoint / f"looks/{table.name}"))
+        watcher.look()
+        return watcher
+
+    def forgotten(self, backing: StoredTable, rows: DataFrame) -> DataFrame | None:
+        """What the state may no longer hold of a table that backs it, near the rows in its ``sorted_by`` column.
+
+        Backing tables are sorted by time, so a batch without very late rows reads next to nothing of them. There is
+        nothing to read at all, and this gives None, until the stream is older than its memory.
+        """
+        times = [micros for watcher in self._watchers for micros in watcher.times()]
+        began, horizon = min(times), max(arrivals.now_micros(), *times) - self.memory_seconds * MICROS_PER_SECOND
+        if horizon < began and not backing.has_other_writers():
+            return None
+        near = backing.read_versions(stretches(rows, backing.table.sorted_by))
+        return near.where(F.col("arrived") < max(began, horizon + 1))
+
+    def process(self, rows: DataFrame, handle: Handler, has_timers: bool = False) -> None:
         """Hand each micro-batch to ``handle``, until the input is used up or, with ``poll_seconds``, for ever.
 
         A batch is computed once, whatever ``handle`` does with it. It is handed over in the job's own session, where
         adaptive execution is on, and with a run whose table writes take effect once even if the batch is replayed.
-        ``sweep`` is called when the input is used up or, with ``poll_seconds``, now and then between batches.
+        A polling query that ``has_timers`` also runs while its input is quiet.
         """
-        run, stream_id, poll = self._run, Future(), self._run.settings.poll_seconds
+        poll = self._run.settings.poll_seconds
+        with self.running(rows, handle, by_clock=has_timers and bool(poll)):
+            if not poll:
+                self._query.processAllAvailable()
+            while poll and not self._query.awaitTermination(poll):
+                self._look()
+
+    @contextmanager
+    def running(self, rows: DataFrame, handle: Handler, by_clock: bool) -> Iterator[None]:
+        """Keep the query running inside the block; ``by_clock`` it runs a batch at every trigger, input or not."""
+        run, stream_id = self._run, Future()
 
         def on_batch(batch: DataFrame, number: int) -> None:
-            with scratch_scope():
-                handle(run.in_batch(MicroBatch(stream_id.result(), number)), materialize(batch, run.spark))
-                if sweep and poll and (number + 1) % BATCHES_PER_SWEEP == 0:
-                    sweep()
-
-        writer = (
-            arrivals.writeStream.foreachBatch(on_batch)
-            .outputMode(mode)
-            .option("checkpointLocation", str(self._folder / "checkpoint"))
-            .trigger(**({"processingTime": f"{poll} seconds"} if poll else {"availableNow": True}))
-        )
-        with session_options(run.spark, _open_state_options(run.spark)):
-            query = writer.start()
-            stream_id.set_result(f"{self._name}_{query.id[:8]}")
+            with self._pinned(batch, number) as pinned, scratch_scope():
+                if pinned is not None:
+                    self._handle_once(run.in_batch(MicroBatch(stream_id.result(), number)), pinned, handle)
+            self._n_batches += 1
+
+        # Spark fires no timer, not even one from before a restart, until a query has had a first batch.
+        if by_clock:
+            self._watchers[0].nudge()
+        interval = run.settings.poll_seconds or int(by_clock)
+        writer = rows.writeStream.foreachBatch(on_batch).trigger(processingTime=f"{interval} seconds")
+        with session_options(run.spark, _open_state_options(run.spark) | {_BATCHES_WITHOUT_INPUT: str(by_clock)}):
+            self._query = writer.start(checkpointLocation=str(self._checkpoint))
+            stream_id.set_result(f"{self._name}_{self._query.id[:8]}")
         try:
-            while query.awaitTermination(poll) is False:
-                for inbox in self._inboxes:
-                    inbox.collect()
+            yield
         finally:
-            query.stop()
-        if sweep and not poll:
-            sweep()
+            self._query.stop()
+
+    def catch_up(self, then_wait_seconds: float) -> None:
+        """In a query that runs by the clock: take in all that was written, and let the timers of this long fire."""
+        self._look()
+        self._wait_until(lambda: all(watcher.is_used_up() for watcher in self._watchers))
+        self._wait_for_a_whole_batch()
+        deadline = time.monotonic() + then_wait_seconds
+        self._wait_until(lambda: time.monotonic() > deadline)
+        self._wait_for_a_whole_batch()
+
+    def _look(self) -> None:
+        for watcher in self._watchers:
+            watcher.look()
+
+    def _wait_for_a_whole_batch(self) -> None:
+        running = self._n_batches + 1
+        self._wait_until(lambda: self._n_batches > running)
+
+    def _wait_until(self, condition: Callable[[], bool]) -> None:
+        while not condition():
+            if self._query.awaitTermination(0.1):
+                raise RuntimeError(f"the stream {self._name} was stopped")
+
+    @contextmanager
+    def _pinned(self, batch: DataFrame, number: int) -> Iterator[DataFrame | None]:
+        """The batch's rows, or None if it has none. They are kept until they are handled.
+
+        So a replay gets the very rows that some tables already hold, even if their files have been written again.
+        """
+        spark, attempts = self._run.spark, self._checkpoint / "batches"
+        earlier = [name for name in attempts.folders_holding("_SUCCESS") if name.startswith(f"{number}-")]
+        own = attempts / f"{number}-{len(earlier):04d}-{uuid.uuid4().hex}"
+        _, n_rows = observed(batch, F.count("*"), write=lambda rows: rows.write.options(**MARK_SUCCESS).parquet(str(own)))
+        first = attempts / earlier[0] if earlier else own
+        yield spark.read.schema(batch.schema).parquet(str(first)) if n_rows or earlier else None
+        own.remove()
+
+    def _handle_once(self, run: Run, rows: DataFrame, handle: Handler) -> None:
+        """Drop the messages whose ids only the stored table remembers, and store the ids of the others."""
+        if not (table := self._messages):
+            return handle(run, rows)
+        [key], seen = table.key, run.stored(seen_by(self._name))
+        sent = next((f"unix_micros({name})" for name, kind in table.columns.items() if kind == "timestamp"), key)
+
+        def ids_of(messages: DataFrame) -> DataFrame:
+            return messages.dropna(subset=key).selectExpr(f"{key} AS id", f"nvl({sent}, 0) AS sent", "arrived")
+
+        if (earlier := self.forgotten(seen, ids_of(rows))) is not None:
+            rows = materialize(rows.join(earlier.selectExpr(f"id AS {key}"), key, "left_anti"))
+        handle(run, rows)
+        return seen.append(ids_of(rows))
+
+
+def _in_micros(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("* EXCEPT (arrived_ts)", "unix_micros(arrived_ts) AS arrived")
 
 
 def _open_state_options(spark: SparkSession) -> dict[str, str]:

@@ -1,9 +1,12 @@
 """The noise model, the weight models and the label vocabulary."""
 
 import math
+import unicodedata
+from bisect import bisect_right
 from collections import Counter, defaultdict, namedtuple
+from datetime import UTC
 from functools import cache
-from itertools import product
+from itertools import combinations, product
 from statistics import NormalDist, fmean, pstdev
 
 import numpy as np
@@ -18,10 +21,11 @@ from tests.brute_force.basics import (
     grouped,
     likelihood,
     log_poisson,
+    newest,
     ratio,
 )
 from tests.brute_force.documents import Record, match, matches, scanned
-from tests.brute_force.messages import current_weights, extracted, is_trusted
+from tests.brute_force.messages import current_weights, extracted, is_plain_success, is_trusted, versions
 
 OPERATIONS = ("ins", "del", "rep")
 GRID = [point * 10000 / 9999 for point in range(10000)]
@@ -398,3 +402,66 @@ def character_confusions(tables):
     n_true = Counter(kind for _, actual in texts for character in actual for kind in (character, ""))
     steps = Counter(step for pair in texts for step in aligned_characters(*pair))
     return [(true, seen, n, n_true[true], n / n_true[true]) for (true, seen), n in steps.items()]
+
+
+@expected
+def audit_hand_labels(tables):
+    def tidy(row):
+        return "".join(c for c in row.actual_field_name or "" if unicodedata.category(c)[0] != "P").strip()
+
+    first_of_each = (min(row[0] for row in rows) for rows in grouped(tables.labelled_fields, lambda r: repr(r[1:])).values())
+    originals, votes, audited = set(first_of_each), defaultdict(list), []
+    for row in tables.labelled_fields:
+        if row.field_name and row.sample_id in originals:
+            votes[row.field_name.lower()].append(tidy(row).lower())
+    majorities = {name: vote for name, cast in votes.items() for vote, n in Counter(cast).items() if 2 * n > len(cast)}
+    for row in tables.labelled_fields:
+        printed, label = (row.field_name or "").lower(), tidy(row)
+        consensus = majorities.get(printed)
+        verdicts = {
+            "pasted": row.sample_id not in originals,
+            "skipped": not label and consensus,
+            "disputed": consensus not in (None, label.lower()),
+            "untidy": row.actual_field_name not in (None, label),
+            "ok": True,
+        }
+        audited.append((row.sample_id, label, len(votes[printed]), consensus, next(filter(verdicts.get, verdicts))))
+    return audited
+
+
+@expected
+def detect_weight_drift(tables):
+    days, reference, rows = defaultdict(list), finite_weights(tables), []
+    for doc_id, entry in current_weights(tables).items():
+        if is_plain_success(entry):
+            days[newest(versions(tables)[doc_id]).written_ts.astimezone(UTC).date()].append(float(entry.value))
+    for day, values in days.items():
+        values, n, m, distance, critical = sorted(values), len(values), len(reference), None, None
+        if reference:
+            distance = max(abs(bisect_right(values, x) / n - bisect_right(reference, x) / m) for x in values + reference)
+            critical = 1.358 * math.sqrt(1 / n + 1 / m)
+        rows.append((day, n, m, distance, critical, bool(reference) and distance > critical))
+    return rows
+
+
+@conditions
+def discover_ticket_layouts(tables, rows):
+    printed = {doc_id: {row.field_name for row in own if row.field_name} for doc_id, own in scanned(tables).items()}
+    reach = Counter(label for labels in printed.values() for label in labels)
+    common = {label for label, n in reach.items() if n >= 2 and 100 * n >= len(printed)}
+    labels = {doc_id: own & common for doc_id, own in printed.items()}
+
+    def similarity(one, other):
+        return len(labels[one] & labels[other]) / len(labels[one] | labels[other])
+
+    assert sorted(row[0] for row in rows) == sorted(printed)
+    members = grouped((row for row in rows if row[1]), lambda row: row[3])
+    assert all(similarity(*models) < 0.5 for models in combinations(members, 2))
+    for doc_id, n_labels, outcome, *layout in rows:
+        assert (n_labels, outcome) == (len(labels[doc_id]), match(scanned(tables)[doc_id], "total weight").outcome)
+        if n_labels:
+            model = min(members, key=lambda model: (-similarity(doc_id, model), model))
+            absent_share = sum(row[2] == "absent" for row in members[model]) / len(members[model])
+            assert layout == [model, similarity(doc_id, model), len(members[model]), absent_share] and layout[1] >= 0.5
+        else:
+            assert layout == [None] * 4

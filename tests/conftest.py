@@ -9,15 +9,25 @@ from tests.tables import write_mixed_tables
 
 pytest.register_assert_rewrite("tests.brute_force", "tests.comparing")
 
+# One plain file with whole paths in it, for ``tests.measuring``.
+EVENT_LOG = {
+    "spark.eventLog.enabled": True,
+    "spark.eventLog.compress": False,
+    "spark.eventLog.rolling.enabled": False,
+    "spark.sql.maxMetadataStringLength": 300,
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """The time zone is a half-hour one on purpose: no result may depend on it."""
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.driver.memory", "4g")
+        .config(map=EVENT_LOG | {"spark.eventLog.dir": str(tmp_path_factory.mktemp("events"))})
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

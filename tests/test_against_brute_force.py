@@ -13,6 +13,7 @@ WITH_HOT_KEYS = [
     *("stream_process_images", "stream_extract_fields", "stream_load_tickets", "stream_reply_timeout"),
     *("receive_images", "load_tickets", "dispatch_extractors", "duplicate_uploads", "call_outside_extractors"),
     *("candidate_posteriors", "classify_labels", "result_field_history"),
+    *("audit_hand_labels", "discover_ticket_layouts", "detect_weight_drift"),
 ]
 
 
@@ -28,7 +29,8 @@ def empty(spark, tmp_path_factory):
 
 def test_every_job_has_a_twin_or_a_round_trip_test():
     round_trips = {"export_name_mapping", "export_results", "compact_tables", "recognize_images", "deliver_tickets"}
-    assert set(JOBS) - set(CHECKED) == round_trips | {"stream_watch_result_folder"}
+    fed_in_rounds = {"stream_watch_result_folder", "stream_store_image_files", "stream_expire_waiting_calls"}
+    assert set(JOBS) - set(CHECKED) == round_trips | fed_in_rounds
 
 
 @pytest.mark.parametrize("job", CHECKED)

@@ -1,37 +1,42 @@
 """Streams take up every change to their input, and what they store does not depend on batch borders."""
 
+import io
 import json
 import os
 import threading
 import time
 from contextlib import contextmanager
 from dataclasses import replace
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from docketry.operators.relational import small_frame
 from docketry.plans import end_to_end
 from docketry.run import Run
 from docketry.schemas import (
-    CALL_OUTCOMES,
     DOCUMENT_ROWS,
     EXTRACTOR_CALLS,
+    KV_FILES,
     KV_LEDGER,
     KV_ROWS,
-    OCR_FIELDS,
+    LABELLED_FIELDS,
+    OCR_RESPONSES,
     OUTSIDE_CALLS,
+    REFERENCE_WEIGHTS,
     RESULT_FILES,
     RESULTS,
     TICKETS,
     quarantine_of,
 )
 from docketry.settings import Location, SettingsError
-from docketry.streaming import calls, documents, lookups, runner
-from docketry.streaming.inbox import Inbox
+from docketry.streaming import arrivals, calls, documents
+from docketry.streaming.runner import Stream
 from tests.brute_force import assert_columns
 from tests.comparing import assert_same_rows, rows_of
 from tests.odd_rows import GOOD, HEADER, RESPONSES, at, success
-from tests.tables import write_tables
+from tests.tables import arrow_table, write_tables
 
 TWINS = {"name_mappings": [("a.jpg", "twin.jpg"), ("b.jpg", "twin.jpg")], "ocr_responses": RESPONSES}
 UPLOADS = [
@@ -58,7 +63,7 @@ def polling(spark, job, data_dir, settings):
     [query] = spark.streams.active
     try:
         yield wait_until
-        query.processAllAvailable()
+        wait_until(lambda: not query.status["isTriggerActive"] or query.lastProgress.numInputRows == 0)
     finally:
         query.stop()
         service.join()
@@ -88,13 +93,12 @@ def test_only_complete_writes_to_a_stored_table_arrive_and_compaction_brings_not
     call(2).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(
         f"{source.path}/0000000001-append-unfinished"
     )
-    inputs = {"extractor_calls": Location(str(source.path), "stored")}
-    run = Run(spark, "", replace(settings, inputs=inputs), reads=[EXTRACTOR_CALLS])
-    inbox = Inbox(run, EXTRACTOR_CALLS, run.output / "inbox")
-    for change in (lambda: None, lambda: source.append(call(3)), source.compact, lambda: source.append(call(4))):
-        change()
-        inbox.collect()
-    assert sorted(row.call_id for row in spark.read.parquet(inbox.pattern).collect()) == [1, 3, 4]
+    arrived = []
+    for changes in ([], [lambda: source.append(call(3)), source.compact], [lambda: source.append(call(4))]):
+        for change in changes:
+            change()
+        arrived += streamed(spark, settings, EXTRACTOR_CALLS, Location(str(source.path), "stored"))
+    assert [row.call_id for rows in arrived for row in rows] == [1, 3, 4]
 
 
 def test_a_polling_stream_picks_up_new_empty_and_rewritten_files(spark, tmp_path, settings, stored):
@@ -159,15 +163,6 @@ def test_a_running_chain_withdraws_a_ticket_at_once(spark, tmp_path, settings, s
         wait_until(lambda: [ticket.event_id for ticket in stored(TICKETS).collect()] == [1])
 
 
-def test_a_call_waits_until_much_younger_calls_have_arrived(spark, tmp_path, settings, stored, monkeypatch):
-    monkeypatch.setattr(runner, "BATCHES_PER_SWEEP", 1)
-    sent = [(number, "outside", "t", "x", at(hours * 3600)) for number, hours in enumerate([0, 2, 49])]
-    data = write_tables(tmp_path, extractor_calls=sent)
-    wanted = {(0, True, "timeout"), (1, False, "waiting"), (2, False, "waiting")}
-    with polling(spark, calls.stream_reply_timeout, data, settings) as wait_until:
-        wait_until(lambda: set(stored(CALL_OUTCOMES).select("call_id", "timed_out", "error_type").collect()) == wanted)
-
-
 def test_each_state_of_a_merged_result_is_a_newer_version(spark, tmp_path, settings):
     tables = {
         "task_requests": [(1, "match", "b", "d.csv", [("volume", "far")], at(0))],
@@ -175,7 +170,7 @@ def test_each_state_of_a_merged_result_is_a_newer_version(spark, tmp_path, setti
     }
     for published in ([], [(7, "far_d", json.dumps(success("6")), at(20))]):
         data = write_tables(tmp_path / "data", **tables, match_replies=published)
-        calls.stream_merge_outside_replies(spark, data, settings)
+        calls.stream_merge_outside_replies(spark, data, replace(settings, wait_seconds=3600))
     run = Run(spark, "", settings, reads=[])
     versions = run.stored(RESULTS).read_versions().orderBy("written_ts", "event_id").collect()
     assert [version.fields[0].error_type for version in versions] == ["waiting", "timeout", None]
@@ -183,13 +178,47 @@ def test_each_state_of_a_merged_result_is_a_newer_version(spark, tmp_path, setti
     assert run.stored(OUTSIDE_CALLS).read().select("topic", "value_string").collect() == [("far_d", "6 m3")]
 
 
-def test_a_small_batch_reads_a_small_part_of_a_table_until_that_changes(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(lookups, "ROWS_PER_BUCKET", 50)
-    rows = small_frame(spark, [(str(number), 0, "x", 1, "y", 1) for number in range(1000)], OCR_FIELDS.ddl)
-    rows.write.parquet(str(tmp_path / "ocr_fields.parquet"))
-    lookup = lookups.Lookup(Run(spark, str(tmp_path), None, reads=[OCR_FIELDS]), OCR_FIELDS, "doc_id")
-    batch = rows.where("doc_id = '7'")
-    near = [row.doc_id for row in lookup.around(batch, "doc_id").collect()]
-    assert "7" in near and len(near) < 100
-    batch.write.mode("append").parquet(str(tmp_path / "ocr_fields.parquet"))
-    assert lookup.around(batch, "doc_id").where("doc_id = '7'").count() == 2
+def streamed(spark, settings, table, location):
+    """The rows that one run of a stream on this output folder is handed, batch by batch."""
+    run, batches = Run(spark, "", replace(settings, inputs={table.name: location}), reads=[table]), []
+    stream = Stream(run, "probe")
+    stream.process(stream.read(table), lambda _, rows: batches.append(rows.collect()))
+    return batches
+
+
+def parquet_of(value):
+    pq.write_table(arrow_table("reference_weights", [(value,)]), content := io.BytesIO())
+    return content.getvalue()
+
+
+# For each format: a table, the column that holds a file's one value, and the file of a value.
+FORMATS = {
+    "files": (KV_FILES, "file_text", lambda value: b"%d" % value),
+    "json": (OCR_RESPONSES, "content_id", lambda value: b'{\n"content_id": %d}' % value),
+    "jsonl": (OCR_RESPONSES, "content_id", lambda value: b'{"content_id": %d}\n' % value),
+    "csv": (LABELLED_FIELDS, "field_name", lambda value: b"Field Name,Actual Field Name\n%d,x\n" % value),
+    "parquet": (REFERENCE_WEIGHTS, "weight", parquet_of),
+}
+
+
+@pytest.mark.parametrize("kind", FORMATS)
+def test_hidden_and_rewritten_files_arrive_once_across_restarts(spark, tmp_path, settings, monkeypatch, kind):
+    """The second write keeps the file's size and time."""
+    monkeypatch.setattr(arrivals, "MOST_KNOWN_FOLDERS", 1)
+    (table, column, content_of), folder = FORMATS[kind], tmp_path / "in put"
+    (folder / "_deep").mkdir(parents=True)
+    for values in [{"a": 1, "_b": 2, ".c": 3, "_deep/d": 4}, {"_b": 5}, {}]:
+        for name, value in values.items():
+            (path := folder / f"{name}.{kind}").write_bytes(content_of(value))
+            os.utime(path, (0, 0))
+        batches = streamed(spark, replace(settings, backlog_batches=2), table, Location(str(folder), kind))
+        assert sorted(int(row[column]) for rows in batches for row in rows) == list(values.values())
+        assert len(batches) == min(2, len(values))
+    assert not list(Path(settings.output_dir, "streams/probe/batches").iterdir())
+
+
+def test_a_newer_row_of_a_known_file_replaces_it(spark, tmp_path, settings):
+    for second, n_rows in enumerate([1, 2]):
+        text = HEADER + "".join(f"\n{i},x,1,y,1" for i in range(n_rows))
+        data = write_tables(tmp_path / "data", kv_files=[("a.csv", text, at(second))])
+        assert documents.stream_ingest_kv_files(spark, data, settings).select("n_rows").collect() == [(n_rows,)]

@@ -89,3 +89,13 @@ def test_a_stream_that_lost_its_checkpoint_neither_skips_nor_doubles(spark, tmp_
     restored = replace(settings, output_dir=str(tmp_path / "restored"), backlog_batches=1)
     replies = calls.stream_extract_total_weight(spark, write_tables(tmp_path / "2", extractor_calls=sent), restored)
     assert sorted(reply.call_id for reply in replies.collect()) == [1, 2]
+
+
+def test_an_input_that_is_rewritten_during_an_outage_loses_and_doubles_nothing(spark, tmp_path, settings, outage):
+    sent = [(number, "totalWeight", "t", "5" * (number % 2), at(0)) for number in range(6)]
+    settings, written = replace(settings, backlog_batches=1), outage(lambda table: table.table.name == "replies")
+    with pytest.raises(StreamingQueryException, match="Outage"):
+        calls.stream_extract_total_weight(spark, write_tables(tmp_path, extractor_calls=sent[:3]), settings)
+    replies = calls.stream_extract_total_weight(spark, write_tables(tmp_path, extractor_calls=sent[::-1]), settings)
+    assert sorted(reply.call_id for reply in replies.collect()) == [1, 3, 5]
+    assert_no_row_twice(written)

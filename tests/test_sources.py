@@ -1,14 +1,17 @@
 """Inputs that lie as loose files give what the same rows give as tables. All file contents are made up."""
 
+import gzip
 import json
 from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
 
+from docketry import object_store
 from docketry.plans import intake, noise_model, scans, ticketing, weight_study
 from docketry.schemas import DAMAGED_JSON, quarantine_of
 from docketry.settings import Location, Settings, SettingsError
+from docketry.sources import folders
 from tests.brute_force import Tables, assert_right
 from tests.odd_rows import GOOD, form_field
 from tests.tables import write_tables
@@ -104,3 +107,33 @@ def test_hand_labels_as_csv(spark, tmp_path):
     rates = dict(noise_model.fit_noise_rates(spark, "", settings).select("operation", "rate_per_char").collect())
     assert rates == {"ins": 1 / 25, "del": 0, "rep": 1 / 25}
     assert noise_model.match_accuracy(spark, "", settings).where("field = 'total weight'").first().n_present == 1
+
+
+@pytest.mark.parametrize("kind", ["json", "jsonl"])
+def test_hidden_responses_count_but_the_marks_of_writers_do_not(spark, tmp_path, settings, stored, kind):
+    def response(number):
+        return json.dumps({"content_id": number, "pages": [{"form_fields": [form_field("Date", "today")]}]})
+
+    names = ["a.json", "_DSC1.json", ".b.json", "_temporary/0/a.json"]
+    folder = write_files(tmp_path / "in", {name: response(n) for n, name in enumerate(names)} | {".a.json.crc": "crc"})
+    (folder / "packed.json.gz").write_bytes(gzip.compress(response(9).encode()))
+    settings = replace(settings, inputs=reading(ocr_responses=(folder, kind)).inputs)
+    assert sorted(row.content_id for row in scans.flatten_ocr(spark, "", settings).collect()) == [0, 1, 2, 9]
+    assert stored(quarantine_of(DAMAGED_JSON)).isEmpty()
+
+
+def test_a_large_hidden_sheet_is_read_in_pieces_that_lose_and_double_no_line(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "PIECE_BYTES", 500)
+    write_files(tmp_path, {"_w.csv": "\ufeffWeight,Truck\n" + "".join(f"{n},é\n" for n in range(1001))})
+    fit = weight_study.weight_normal_fit(spark, "", reading(reference_weights=(tmp_path, "csv")))
+    assert fit.first()[:2] == (1001, 500.0)
+
+
+@pytest.mark.parametrize("pattern", ["IMG_{:04d}.jpg", "gate {0:x}/IMG_{0}.jpg"])
+def test_a_listing_is_split_by_prefix_even_in_one_flat_folder(spark, tmp_path, monkeypatch, pattern):
+    monkeypatch.setattr(object_store, "SAMPLED_NAMES", 1000)
+    names = [*map(pattern.format, range(1500)), "gate", "gate 1/a/b", "é📎"]
+    folder = object_store.Folder(f"file:{write_files(tmp_path, dict.fromkeys(names, ''))}")
+    shares = [[entry.path for entry in folder.walk(prefixes)] for prefixes in folder.split(8)]
+    assert sorted(sum(shares, [])) == sorted(names) and max(map(len, shares)) < len(names) / 2
+    assert sorted(row.path for row in folders.list_entries(spark, str(tmp_path)).collect()) == sorted(names)

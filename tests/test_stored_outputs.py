@@ -17,14 +17,17 @@ from docketry.plans import (
     stages,
     ticketing,
     values,
+    vocabulary,
     weight_study,
 )
 from docketry.run import Run, load_settings
 from docketry.schemas import (
+    AUDITED_LABELS,
     CATALOG,
     CSV_RECORDS,
     DOCUMENT_ROWS,
     EXTRACTOR_CALLS,
+    LAYOUTS,
     MAPPING,
     MATCH_TASKS,
     OCR_TASKS,
@@ -208,6 +211,27 @@ def test_a_backfill_and_a_recheck_reach_the_ticket(spark, tmp_path, settings, st
     assert (ticket.n_versions, json.loads(ticket.ticket_json)) == (3, json.loads(wanted))
 
 
+def test_amendments_last_until_a_newer_task(spark, tmp_path, settings):
+    def exported(folder):
+        return json.loads(extraction.write_result_json(spark, folder, settings).first().result_json)
+
+    task = (1, "match", "b", "d.csv", [*WEIGHT, ("volume", "far")], at(0))
+    rows = [("d", 0, "Total Weight", 1, "5", 1), ("d", 1, "Net Weight", 1, "900", 1), ("d", 2, "Volume", 1, "6", 1)]
+    data = write_tables(tmp_path / "1", task_requests=[task], ocr_fields=rows)
+    extraction.backfill_new_field(spark, data, settings)
+    weight_study.recheck_stored_weights(spark, write_tables(tmp_path / "2", reference_weights=[(900.0,)]), settings)
+    published = [(1, "far_d", json.dumps(success("6")), at(1))]
+    data = write_tables(tmp_path / "3", task_requests=[task], ocr_fields=rows, match_replies=published)
+    extraction.call_outside_extractors(spark, data, settings)
+
+    amended = exported(data)
+    assert amended["extractedFields"] == ["total weight", "volume", "net weight"]
+    assert amended["total weight"]["checks"]["extremeValueCheck"] is False
+    assert (amended["volume"], amended["net weight"]["value"]) == (success("6"), "900")
+    newer = write_tables(tmp_path / "4", task_requests=[(2, *task[1:4], WEIGHT, at(1))], ocr_fields=rows)
+    assert exported(newer)["extractedFields"] == ["total weight"]
+
+
 def test_a_second_backfill_adds_nothing(spark, data_dir, settings):
     first, second = (extraction.backfill_new_field(spark, data_dir, settings) for _ in range(2))
     assert second.where("is_added").isEmpty()
@@ -283,3 +307,24 @@ def test_given_names_and_images_are_merged_again_only_when_they_change(spark, tm
     assert seeded() == seeded() == [(1, 1), (1, 1)]
     write_tables(folder, name_mappings=[("b.jpg", "y.jpg")], image_objects=[("y.jpg", 2, 10, at(0))])
     assert seeded() == seeded() == [(2, 2), (2, 2)]
+
+
+def test_noise_rates_can_be_fitted_on_the_audited_sheet(spark, tmp_path, settings, stored):
+    labels = ["Date", "Date", " Date: ", "DATE", "Rate", None]
+    sheet = [(number, str(number), "Date:", 1, "x", 1, label) for number, label in enumerate(labels)]
+    noise_model.audit_hand_labels(spark, write_tables(tmp_path, labelled_fields=[*sheet, (9, *sheet[0][1:])]), settings)
+    rejects = stored(quarantine_of(AUDITED_LABELS)).select("sample_id", "reason", "consensus")
+    assert sorted(rejects.collect()) == [(4, "disputed", "date"), (5, "skipped", "date"), (9, "pasted", "date")]
+    fit = noise_model.fit_noise_rates(spark, "", fed_by(settings, labelled_fields="clean_labels"))
+    assert dict(fit.select("operation", "rate_per_char").collect()) == {"ins": 4 / 20, "del": 0, "rep": 3 / 20}
+
+
+def test_layouts_that_take_many_passes_are_right_and_stored(spark, data_dir, settings, stored, monkeypatch):
+    monkeypatch.setattr("docketry.operators.layouts.MODELS_PER_PASS", 25)
+    monkeypatch.setattr("docketry.operators.layouts._LABELS_AT_ONCE", 16)
+    report = vocabulary.discover_ticket_layouts(spark, data_dir, settings)
+    assert_right("discover_ticket_layouts", Tables(data_dir), report)
+    models = report.where("doc_id = layout_id").select("layout_id", "n_labels", "layout_size", "absent_share")
+    kept = stored(LAYOUTS).selectExpr("layout_id", "size(labels)", "layout_size", "absent_share")
+    assert_same_rows(kept.collect(), models.collect())
+    assert kept.count() > 25
