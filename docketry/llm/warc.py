@@ -27,9 +27,10 @@ from docketry.llm import warc_records
 from docketry.llm.arrays import portions
 from docketry.llm.corpus import one_per_id
 from docketry.llm.scratch import leaving_only_its_result, save
+from docketry.object_store import open_folder
 from docketry.operators.relational import salted_join
 from docketry.settings import require
-from docketry.sinks.files import open_folder
+from docketry.sources.folders import list_entries, locate
 from docketry.storage import SharedPath
 
 MIN_REVISIT_BYTES = 100
@@ -96,9 +97,10 @@ def page_id_of(record_id: Column | str) -> Column:
 
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` and ``size`` of every ``.warc`` and ``.warc.gz`` file under a folder."""
-    files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
-    return files.selectExpr("path", "length AS size")
+    """The ``path`` and ``size`` of every ``.warc`` and ``.warc.gz`` file under a folder, hidden ones too."""
+    files = list_entries(spark, folder).where(F.col("path").rlike(r"\.warc(\.gz)?\z"))
+    path = F.concat(F.lit(f"{locate(spark, folder)[0]}/"), "path")
+    return save(files.select(path.alias("path"), F.col("size_bytes").alias("size")))
 
 
 def read_archives(archives: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:

@@ -1,6 +1,7 @@
 """All pages and archives here are made up, and some are damaged on purpose."""
 
 import gzip
+import hashlib
 import random
 from pathlib import Path
 
@@ -87,3 +88,31 @@ def test_untidy_pages_are_written_once_each(spark, tmp_path):
 
 def test_an_empty_table(spark, tmp_path):
     assert warc.read_archives(warc.write_archives(pages(spark, []), str(tmp_path / "none"))).collect() == []
+
+
+def test_hidden_archives_are_listed(spark, tmp_path):
+    for number, name in enumerate([".b.warc", "_x.warc", "a.warc", "a.warc.txt"]):
+        (tmp_path / name).write_bytes(record(number, b"%d" % number))
+    assert [row.payload for row in read(spark, tmp_path, 1 << 20)] == [b"0", b"1", b"2"]
+
+
+def test_the_report_is_what_a_sequential_reader_finds_in_the_archives(spark, tmp_path):
+    htmls = [*ODD_TEXTS, prose(1, 90), record(0, b"quoted").decode()] * 2
+    pages(spark, [(number, "u", html) for number, html in enumerate(htmls)]).write.parquet(f"{tmp_path}/pages.parquet")
+    report = sorted(queries.archived_pages(spark, str(tmp_path), str(tmp_path / "archives")).collect())
+
+    records = {}
+    for path in (tmp_path / "archives").glob("*.warc.gz"):
+        with gzip.open(path) as stream:
+            while stream.readline():
+                header = dict(line.decode().rstrip().split(": ", 1) for line in iter(stream.readline, b"\r\n"))
+                block = stream.read(int(header["Content-Length"]))
+                records[header["WARC-Record-ID"]] = header, block.partition(b"\r\n\r\n")[2]
+                assert stream.read(4) == b"\r\n\r\n"
+    assert len(records) == len(report) == len(htmls)
+    for row, html in zip(report, htmls, strict=True):
+        header, payload = records[f"<urn:page:{row.page_id}>"]
+        original = header.get("WARC-Refers-To")
+        payload = records[original][1] if original else payload
+        assert payload == (html or "").encode() and row[1:3] == (len(payload), hashlib.sha256(payload).hexdigest())
+        assert (header["WARC-Type"], original) == (row.record_type, original and f"<urn:page:{row.refers_to}>")
