@@ -7,7 +7,7 @@ across matches, so above them a join is a plain concatenation. Decoding concaten
 import base64
 from array import array
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 from itertools import accumulate, chain, pairwise
 
 import numpy as np
@@ -41,9 +41,14 @@ _NEWER_CHARACTERS = (
 )
 _UNASSIGNED = "\U0010ffff"
 
-_PORTION_BYTES = 1 << 20
+# No match of that pattern has a space behind a character that is not white. These bytes may end a white one.
+_MAY_END_WHITE = np.zeros(256, bool)
+_MAY_END_WHITE[[character.encode()[-1] for character in map(chr, range(0x3001)) if character.isspace()]] = True
+
+_PORTION_BYTES = 2 << 20
 _IDS_PER_PORTION = 1 << 18
-_REMEMBERED_MATCHES = 600_000
+_REMEMBERED_STRETCHES = 500_000
+_REMEMBERED_MATCHES = 300_000
 
 
 class ByteCodec:
@@ -101,19 +106,40 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
+def _stretches(texts: pa.Array) -> Words:
+    """The texts cut before every space that surely follows a character that is not white."""
+    data, offsets = bytes_of(texts)
+    is_border = np.zeros(len(data) + 1, bool)
+    is_border[1:-1] = (data[1:] == ord(" ")) & ~_MAY_END_WHITE[data[:-1]]
+    is_border[offsets] = True
+    borders = np.flatnonzero(is_border)
+    return Words.of(binaries(data, borders).view(pa.string()), np.searchsorted(borders, offsets))
+
+
 class _Encoder:
     def __init__(self, content: bytes, pattern: str):
         self._ranks = parse_ranks(content)
         self._monoid = MergeMonoid(self._ranks)
         self._find_all = regex.compile(pattern).findall
-        self._cache = WordCache(_REMEMBERED_MATCHES)
+        self._is_cut_at_spaces = pattern == SPLIT_PATTERN
+        self._cache = WordCache(_REMEMBERED_STRETCHES)
+        self._remembered_ids = lru_cache(_REMEMBERED_MATCHES)(self._ids)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        has_newer = pc.match_substring_regex(texts, _NEWER_CHARACTERS).to_pylist()
-        matches = list(map(self._split, texts.to_pylist(), has_newer))
+        """With the usual pattern, texts are first cut where a match must end, and only new stretches are matched."""
+        if self._is_cut_at_spaces:
+            return lists(*self._cache.ids_of(_stretches(texts), self._ids_of_stretches))
+        matches = self._matches(texts.to_pylist())
         words = Words.of(pa.array(list(chain(*matches)), pa.string()), offsets_of(list(map(len, matches))))
         return lists(*self._cache.ids_of(words, partial(map, self._ids)))
 
+    def _ids_of_stretches(self, stretches: list[str]) -> list[bytes]:
+        return [b"".join(map(self._remembered_ids, matches)) for matches in self._matches(stretches)]
+
+    def _matches(self, texts: list[str]) -> list[list[str]]:
+        has_newer = pc.match_substring_regex(pa.array(texts, pa.string()), _NEWER_CHARACTERS)
+        return list(map(self._split, texts, has_newer.to_numpy(zero_copy_only=False).tolist()))
+
     def _split(self, text: str, has_newer: bool) -> list[str]:
         if not has_newer:
             return self._find_all(text)
