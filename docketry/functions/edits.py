@@ -106,7 +106,7 @@ class _Pairs:
         self.count = len(pairs)
 
     def in_blocks(self, most_pairs: Callable[[int, int], int]) -> Iterator[tuple[np.ndarray, tuple[np.ndarray, ...]]]:
-        """Some pairs' numbers with the arguments of ``_align``. ``most_pairs`` gets the height and width of their table.
+        """Some pairs' numbers with the arguments of ``_align``. ``most_pairs`` gets their table's height and width.
 
         A block holds pairs of similar lengths, so that one long text does not pad all the others.
         """
@@ -167,8 +167,8 @@ def _align(
         equal = backwards[height - step + first : height - step + stop] == target[before]
         new[here] = np.where(equal, older[before], cheapest & ~(3 * preference))
         if moves is not None:
-            columns = np.arange(first, stop)
-            moves[step - columns, columns] = np.where(equal, _TAKES_OBSERVED | _TAKES_TRUE, cheapest // preference % 4 + 1)
+            columns, preferred = np.arange(first, stop), cheapest // preference % 4 + 1
+            moves[step - columns, columns] = np.where(equal, _TAKES_OBSERVED | _TAKES_TRUE, preferred)
         if step <= height:
             new[0] = step * (cost + deletion)
         if step <= width:

@@ -1,7 +1,7 @@
 """Scanning JSON text for its members, and changing some while the text of all others is kept.
 
 Spark can only write a parsed object anew, which rounds long numbers, and its parser has limits of depth and length. The
-scanner here has neither recursion nor limits: it cuts a text at its brackets and works out each one's depth by counting.
+scanner here has neither recursion nor limits: it cuts a text at its brackets and finds their depths by counting.
 These functions take and give SQL expressions, all of which run in the JVM.
 """
 
@@ -38,18 +38,20 @@ def segments(text: str) -> str:
     before it are of the other kind.
     """
     pieces = rf"""regexp_extract_all({text}, r'(?s)[\[\]{{}}](?:[^\[\]{{}}"]++|{STRING})*+', 0)"""
-    placed = f"transform({pieces}, (piece, place) -> (place AS place, piece AS piece, left(piece, 1) IN ('[', '{{') AS opens))"
+    cut = "(place AS place, piece AS piece, left(piece, 1) IN ('[', '{') AS opens)"
+    placed = f"transform({pieces}, (piece, place) -> {cut})"
 
     def with_depth(kind: str, depth: str) -> str:
         described = f"(cut.place AS place, cut.piece AS piece, cut.opens AS opens, {depth} AS depth)"
         return f"transform(filter(cuts, cut -> {kind}), (cut, k) -> {described})"
 
-    opening, closing = with_depth("cut.opens", "2 * k + 1 - cut.place"), with_depth("NOT cut.opens", "cut.place - 2 * k - 1")
+    opening = with_depth("cut.opens", "2 * k + 1 - cut.place")
+    closing = with_depth("NOT cut.opens", "cut.place - 2 * k - 1")
     return let("cuts", placed, f"sort_array(concat({opening}, {closing}))")
 
 
 def member_texts(text: str) -> str:
-    """The members of a well-formed object in order: each one's ``name``, and its ``spelling`` and ``value`` as written."""
+    """The members of a well-formed object in order: the ``name``, and the ``spelling`` and ``value`` as written."""
     commas_marked = rf"""regexp_replace(segment.piece, r'(?s)\G((?:[^",]++|{STRING})*+),', '$1' || {_MEMBER_BREAK})"""
     marked = f"transform({segments(text)}, segment -> IF(segment.depth = 1, {commas_marked}, segment.piece))"
     written = rf"split(regexp_extract(concat_ws('', {marked}), r'(?s)\{{(.*)\}}', 1), {_MEMBER_BREAK})"
@@ -71,7 +73,7 @@ def with_members_put(text: str, changes: str) -> str:
 
 
 def with_path_put(text: str, path: Sequence[str], value: str) -> str:
-    """``with_members_put`` for one JSON text at the end of a path of names. Of equally named members the last counts."""
+    """``with_members_put`` for one JSON text at a path of names. Of equally named members the last counts."""
     name, rest = sql_literal(path[0]), path[1:]
     if rest:
         inner = f"try_element_at(filter({_members_if_any(text)}, found -> found.name = {name}), -1).value"

@@ -27,7 +27,8 @@ def audit(labelled: DataFrame) -> DataFrame:
     """
     readings = {"tidy_label": bare_label("actual_field_name"), "printed": F.expr("nvl(lower(field_name), '')")}
     rows, _, hot = written(_with_pasted(labelled).withColumns(readings), "printed")
-    tallies = rows.where("printed != '' AND NOT is_pasted").groupBy("printed", F.lower("tidy_label").alias("vote")).count()
+    voters = rows.where("printed != '' AND NOT is_pasted")
+    tallies = voters.groupBy("printed", F.lower("tidy_label").alias("vote")).count()
     majority = F.expr("IF(2 * max(count) > sum(count), max_by(vote, count), NULL) AS consensus")
     groups = tallies.groupBy("printed").agg(F.sum("count").alias("n_votes"), majority)
     return salted_join(rows, groups, "printed", spread_by="sample_id", hot=hot).selectExpr(

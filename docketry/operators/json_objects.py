@@ -73,7 +73,8 @@ def _in_bands(text: str, seal: str) -> str:
              THEN array({part(1, "left(segment.piece, 1)")}, {part(0, "substr(segment.piece, 2)")})
              ELSE array({part(0, "segment.piece")})
         END"""
-    sealed = f"array_append(flatten(transform({segments(text)}, segment -> {parts})), (1L AS band, -1 AS place, {seal} AS piece))"
+    banded = f"flatten(transform({segments(text)}, segment -> {parts}))"
+    sealed = f"array_append({banded}, (1L AS band, -1 AS place, {seal} AS piece))"
     return f"concat_ws('', sort_array({sealed}).piece)"
 
 
@@ -84,6 +85,8 @@ def _with_own_names(value: str, depth: int) -> str:
     content = f"{halves}[{entry}.at]"
     if depth > 1:
         content = f"coalesce(to_variant_object({_with_own_names(content, depth - 1)}), {content})"
-    last_of_each = f"filter({entries}, (one, k) -> one.name IS NOT NULL AND NOT one.name <=> get({entries}, k + 1).name)"
+    is_last = f"one.name IS NOT NULL AND NOT one.name <=> get({entries}, k + 1).name"
+    last_of_each = f"filter({entries}, (one, k) -> {is_last})"
     members = f"map_from_entries(transform({last_of_each}, {entry} -> ({entry}.name, {content})))"
-    return let(halves, f"map_values(try_cast({value} AS map<string, variant>))", let(entries, f"sort_array({names})", members))
+    names_and_values = f"map_values(try_cast({value} AS map<string, variant>))"
+    return let(halves, names_and_values, let(entries, f"sort_array({names})", members))

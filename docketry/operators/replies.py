@@ -147,7 +147,8 @@ def settle_logged(log: DataFrame, timeout_seconds: float, waits_since: int) -> D
     timed = log.withColumn("at", F.timestamp_micros("micros"))
     sendings = timed.where("reply_text IS NULL").groupBy("id", "topic", "at").agg(F.min("arrived").alias("arrived"))
     calls = sendings.selectExpr("id AS call_id", "string(NULL) AS extractor", "topic", "at AS sent_ts", "arrived")
-    answers = timed.dropna(subset="reply_text").selectExpr("id AS message_id", "topic", "reply_text", "at AS published_ts")
+    published = timed.where("reply_text IS NOT NULL")
+    answers = published.selectExpr("id AS message_id", "topic", "reply_text", "at AS published_ts")
     return settle_calls(calls, answers, timeout_seconds, may_wait=F.col("arrived") > waits_since)
 
 

@@ -90,7 +90,8 @@ def changed_results(assembled: DataFrame, stored: DataFrame) -> DataFrame:
     """
     order = "(as_of_ts, as_of_id) {} (old.as_of_ts, old.as_of_id)"
     entries = f"transform({member_texts('old.file_text')}, entry -> (entry.name AS name, entry.value AS value))"
-    differs = f"IF(old.is_amended, is_amended AND size(array_except(called, {entries})) > 0, file_text != old.file_text)"
+    has_new_entry = f"is_amended AND size(array_except(called, {entries})) > 0"
+    differs = f"IF(old.is_amended, {has_new_entry}, file_text != old.file_text)"
     joined = assembled.join(stored.select("doc_id", F.struct("*").alias("old")), "doc_id", "left")
     due = joined.where(f"old IS NULL OR {order.format('>')} OR {order.format('=')} AND {differs}")
 
@@ -102,8 +103,11 @@ def changed_results(assembled: DataFrame, stored: DataFrame) -> DataFrame:
     is_patched = f"{order.format('=')} AND old.is_amended"
     due = due.withColumns({name: F.expr(f"IF({is_patched}, {value}, {name})") for name, value in patched.items()})
     looks_older = F.expr("(written_ts, event_id) <= (old.written_ts, old.event_id)")
-    newer = next_version("old.written_ts")
-    return due.withColumns({name: F.when(looks_older, value).otherwise(F.col(name)) for name, value in newer.items()})
+    return _changed_where(due, looks_older, next_version("old.written_ts"))
+
+
+def _changed_where(rows: DataFrame, condition: Column, changes: dict[str, Column]) -> DataFrame:
+    return rows.withColumns({name: F.when(condition, new).otherwise(F.col(name)) for name, new in changes.items()})
 
 
 def next_version(previous_ts: Column | str = "written_ts") -> dict[str, Column]:
@@ -122,15 +126,12 @@ def with_added_field(stored: DataFrame, added: DataFrame, field: str, bucket: st
     epoch = F.timestamp_seconds(F.lit(0))
     blank = {"file_text": F.lit("{}"), "written_ts": epoch, "as_of_ts": epoch, **result_file(bucket)}
     joined = joined.withColumns({name: F.coalesce(name, value) for name, value in blank.items()})
-    has_gained = F.isnotnull("more")
-    joined = joined.withColumn("fields", F.coalesce(F.concat("fields", "more"), "fields", "more"))
+    fields, has_gained = F.coalesce(F.concat("fields", "more"), "fields", "more"), F.isnotnull("more")
     changes = {field: "entry_json"} | {FIELD_LIST: "to_json(fields.field)"}
-    text = with_members_put("file_text", f"map({', '.join(f'{sql_literal(name)}, {new}' for name, new in changes.items())})")
-    amendment = {"file_text": F.expr(text), "is_amended": F.lit(True)}
-    joined = joined.withColumns({name: F.when(has_gained, new).otherwise(F.col(name)) for name, new in amendment.items()})
-    version = {name: F.when(has_gained, value).otherwise(F.col(name)) for name, value in next_version().items()}
-    version["has_gained"] = has_gained
-    return joined.withColumns(version).drop("entry_json", "more")
+    entries = ", ".join(f"{sql_literal(name)}, {new}" for name, new in changes.items())
+    amendment = {"file_text": F.expr(with_members_put("file_text", f"map({entries})")), "is_amended": F.lit(True)}
+    amended = _changed_where(joined.withColumns({"fields": fields, "has_gained": has_gained}), has_gained, amendment)
+    return _changed_where(amended, has_gained, next_version()).drop("entry_json", "more")
 
 
 def judge_result_files(events: DataFrame) -> DataFrame:
@@ -213,7 +214,8 @@ def recheck_weights(results: DataFrame, band: PassBand) -> DataFrame:
     flagged = with_path_put("file_text", (TOTAL_WEIGHT, "checks", EXTREME_VALUE_CHECK), "string(new_check)")
     text = F.when(F.col("changed"), F.expr(flagged))
     fields = F.when(F.col("changed"), F.transform(_listed_fields(), typed))
-    return checked.withColumns({"file_text": text, "fields": fields, "is_amended": F.lit(True)}).withColumns(next_version())
+    amended = checked.withColumns({"file_text": text, "fields": fields, "is_amended": F.lit(True)})
+    return amended.withColumns(next_version())
 
 
 def audit_results(events: DataFrame) -> DataFrame:

@@ -99,7 +99,8 @@ def with_ticket(results: DataFrame, settings: Settings) -> DataFrame:
 
 def _ticket_json() -> Column:
     """The link is appended to the file's own text. Only a result that already has a link is cut into members."""
-    appended = F.concat(F.regexp_extract("file_text", r"(?s)(.*)\}", 1), F.lit(f", {_LINK_NAME}"), "link_json", F.lit("}"))
+    unclosed = F.regexp_extract("file_text", r"(?s)(.*)\}", 1)
+    appended = F.concat(unclosed, F.lit(f", {_LINK_NAME}"), "link_json", F.lit("}"))
     rewritten = F.expr(with_members_put("file_text", f"map('{IMAGE_URL}', link_json)"))
     return F.when(F.map_contains_key("members", IMAGE_URL) | (F.size("members") == 0), rewritten).otherwise(appended)
 

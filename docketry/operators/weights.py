@@ -99,7 +99,8 @@ def drift(values: DataFrame, weights: DataFrame, group: str, spread_by: str) ->
     """
     values, _, hot = written(values, "x")
     ranks = cumulative_counts(finite_weights(weights).union(values.selectExpr("x", "0L")))
-    placed = numbered(salted_join(values, ranks, "x", spread_by=spread_by, how="inner", hot=hot), "place", group, "x", spread_by)
+    ranked = salted_join(values, ranks, "x", spread_by=spread_by, how="inner", hot=hot)
+    placed = numbered(ranked, "place", group, "x", spread_by)
     groups = placed.groupBy(group).agg(F.min("place").alias("first_place"), F.count("*").alias("n_weights"))
     at_value = "(place - first_place + 1) / n_weights - try_divide(n_at_most, n_all)"
     just_before = "try_divide(n_all - n_at_least, n_all) - (place - first_place) / n_weights"

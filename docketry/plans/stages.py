@@ -75,7 +75,7 @@ def name_uploads(run: Run, uploads: DataFrame) -> DataFrame:
     """Add ``mapped_name`` and ``is_new`` to judged uploads; both are null for rejected ones.
 
     New names are stored before anything uses them, so a job that stops later finds the same names again. A run that
-    keeps indexes reads only the mapping's pages around its own names, and scans nothing unless a drawn name may be taken.
+    keeps indexes reads only the pages around its own names, and scans nothing unless a drawn name may be taken.
     """
     mapping = run.stored(MAPPING)
     uploads = uploads.withColumn("input_name", F.expr("IF(reason IS NULL, file_name, NULL)"))

@@ -109,8 +109,8 @@ def recheck_stored_weights(spark: SparkSession, data_dir: str, settings: Setting
     run = Run(spark, data_dir, settings, reads=[RESULT_FILES, REFERENCE_WEIGHTS])
     band, table = weights.pass_band(run.read(REFERENCE_WEIGHTS)), run.stored(RESULTS)
     given = run.read(RESULT_FILES).withColumns({**results.as_of(*VERSION_ORDER), "is_stored": F.lit(False)})
-    versions = given.unionByName(table.read().drop("doc_id", "fields", "is_amended").selectExpr("*", "true AS is_stored"))
-    readable = results.judge_result_files(versions).where("reason IS NULL")
+    stored = table.read().drop("doc_id", "fields", "is_amended").withColumn("is_stored", F.lit(True))
+    readable = results.judge_result_files(given.unionByName(stored)).where("reason IS NULL")
     rechecked = results.recheck_weights(latest(readable, ["doc_id"], (*VERSION_ORDER, "is_stored")), band)
     verdicts = ("value", "old_check", "new_check", "changed")
     rechecked = materialize(rechecked.select(*RESULTS.columns, *verdicts))

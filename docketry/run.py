@@ -69,7 +69,8 @@ class Run:
         return spread(self.read(table), *table.key)
 
     def stored(self, table: Table) -> StoredTable:
-        return StoredTable(self.output / table.name, table, self._batch, self._listings.setdefault(table.name, Listing()))
+        known = self._listings.setdefault(table.name, Listing())
+        return StoredTable(self.output / table.name, table, self._batch, known)
 
     def quarantine(self, table: Table, judged: DataFrame, may_recur: bool = False) -> None:
         """Set aside the rows of ``table`` that were given a ``reason``, and that ``may_recur`` in a later batch."""

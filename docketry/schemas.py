@@ -303,7 +303,7 @@ UPLOAD_OUTCOMES = Table(
     sorted_by="doc_id",
 )
 # The lengths and openings that the ids in ``upload_outcomes`` have; see ``tickets.id_shapes``.
-ID_SHAPES = Table("indexes/id_shapes", columns(length="int", opening="bigint"), key=("length", "opening"))
+ID_SHAPES = Table("id_shapes", columns(length="int", opening="bigint"), key=("length", "opening"))
 USED_NAMES = Table("indexes/used_names", columns(block="bigint", words="array<bigint>"), sorted_by="block")
 
 # What the models and monitors store.

@@ -55,8 +55,9 @@ def object_path(name: str) -> str:
     Only files have a dot in such a path, so no file can be in the way of a folder.
     """
     *folders, file = parts = name.split("/")
-    is_plain = all(part and part == safe_file_name(part) for part in parts) and len(name.encode()) <= _LONGEST_PATH_BYTES
-    return name if is_plain and "." in file and "." not in "".join(folders) else _ESCAPED_OBJECTS + safe_file_name(name)
+    is_plain = all(part and part == safe_file_name(part) for part in parts)
+    fits = len(name.encode()) <= _LONGEST_PATH_BYTES and "." in file and "." not in "".join(folders)
+    return name if is_plain and fits else _ESCAPED_OBJECTS + safe_file_name(name)
 
 
 def object_name(path: Column) -> Column:

@@ -34,7 +34,7 @@ _LEAST_FILES_PER_TASK = 50
 
 
 class FolderSource(DataSource):
-    """Options are the folder's ``path``, the most ``tasks`` to use and, for a stream, its ``journal`` and its ``kind``."""
+    """Options are the folder's ``path``, the most ``tasks`` to use and, for a stream, ``journal`` and ``kind``."""
 
     @classmethod
     def name(cls) -> str:
@@ -65,7 +65,7 @@ class _Lister(DataSourceReader):
 class _Arrivals(DataSourceStreamReader):
     """Each *look* in the journal names the files that had been written by then, in pages of a batch's size.
 
-    A *step* is one micro-batch: a page, or one of the ``cuts`` of a page. An offset is the look and step that come next.
+    A *step* is one micro-batch: a page, or one of the ``cuts`` of a page. An offset is the next look and step.
     """
 
     def __init__(self, options: dict[str, str], schema: pa.Schema):
@@ -121,9 +121,9 @@ class _Arrivals(DataSourceStreamReader):
         page, cut = divmod(step, note["cuts"])
         content = pa.BufferReader(Folder(self._options["journal"]).read(pages[page]))
         files, pieces = pq.ParquetFile(content).read().to_pylist(), []
+        least, is_splittable = note["cuts"] if len(files) < note["cuts"] else 1, self._options["kind"] in SPLITTABLE
         for file in files:
-            least = note["cuts"] if len(files) < note["cuts"] else 1
-            n_parts = max(least, math.ceil(file["size_bytes"] / PIECE_BYTES)) if self._options["kind"] in SPLITTABLE else 1
+            n_parts = max(least, math.ceil(file["size_bytes"] / PIECE_BYTES)) if is_splittable else 1
             arrival = {"round_no": look + 1, "arrived_ts": note["micros"], "n_parts": n_parts}
             pieces += [file | arrival | {"part": part} for part in range(n_parts)]
         return pieces[len(pieces) * cut // note["cuts"] : len(pieces) * (cut + 1) // note["cuts"]]
@@ -184,7 +184,8 @@ def with_contents(entries: DataFrame, location: str) -> DataFrame:
 def read_entries(entries: DataFrame, location: str, kind: str, columns: str) -> DataFrame:
     """The rows in listed files of one ``kind``; see ``read_pieces``. Large files are read by several tasks."""
     n_parts = f"greatest(1L, ceil(size_bytes / {PIECE_BYTES}))" if kind in SPLITTABLE else "1L"
-    pieces = entries.selectExpr("*", f"{n_parts} AS n_parts").selectExpr("*", "explode(sequence(0, n_parts - 1)) AS part")
+    counted = entries.selectExpr("*", f"{n_parts} AS n_parts")
+    pieces = counted.selectExpr("*", "explode(sequence(0, n_parts - 1)) AS part")
     [n_bytes] = entries.selectExpr("nvl(sum(size_bytes), 0)").first()
     n_tasks = max(entries.sparkSession.sparkContext.defaultParallelism, math.ceil(n_bytes / PIECE_BYTES))
     read = partial(read_pieces, location, kind, to_arrow_schema(StructType.fromDDL(columns)))

@@ -53,10 +53,14 @@ def _opened(folder: Folder, pieces: Iterable[dict]) -> Iterator[tuple[pa.NativeF
     for piece in pieces:
         if piece["size_bytes"] and (file := folder.open(piece["path"])) is not None:
             with file:
-                if "arrived_ts" not in piece or ((now := folder.entry(piece["path"])) and now.version == piece["version"]):
+                if "arrived_ts" not in piece or _is_as_listed(folder, piece):
                     yield file, piece
 
 
+def _is_as_listed(folder: Folder, piece: dict) -> bool:
+    return (entry := folder.entry(piece["path"])) is not None and entry.version == piece["version"]
+
+
 def _share(total: int, piece: dict) -> tuple[int, int]:
     return total * piece["part"] // piece["n_parts"], total * (piece["part"] + 1) // piece["n_parts"]
 
@@ -91,7 +95,8 @@ def _lines(file: pa.NativeFile, path: str, start: int, end: float) -> Iterator[s
     if codec := _CODECS.get(path.rpartition(".")[2]):
         end = math.inf if start == 0 < end else 0
     file.seek(max(0, start - 1))
-    stream = io.BufferedReader(pa.CompressedInputStream(file.get_stream(0, file.size()), codec) if codec else file, 1 << 20)
+    content = pa.CompressedInputStream(file.get_stream(0, file.size()), codec) if codec else file
+    stream = io.BufferedReader(content, 1 << 20)
     try:
         at = start - 1 + len(stream.readline()) if 0 < start < end else start
         while at < end and (line := stream.readline()):

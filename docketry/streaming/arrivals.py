@@ -23,6 +23,7 @@ from docketry.schemas import Table
 from docketry.sinks.tables import write_number
 from docketry.sources import folders
 from docketry.sources.files import FILE_FORMATS, FileFormat
+from docketry.sources.pieces import SPLITTABLE
 from docketry.storage import Notes, SharedPath, scratch_scope
 
 # What earlier looks have seen is folded into one table when it lies in this many.
@@ -37,7 +38,7 @@ def now_micros() -> int:
 
 
 class Watcher:
-    """The looks at one input. Rows of the ``stream`` have the table's columns, and their look's time as ``arrived_ts``."""
+    """The looks at one input. Its ``stream`` has the table's columns, and the look's time as ``arrived_ts``."""
 
     def __init__(self, run: Run, table: Table, journal: SharedPath):
         self._spark, self._settings, self._table = run.spark, run.settings, table
@@ -45,8 +46,8 @@ class Watcher:
         self._times = [self._looks.read(0)["micros"], self._looks.last["micros"]] if self._looks.count else []
         self._location, self._only_file = folders.locate(run.spark, self._input.path)
         self._stored = sources.stored_input(run.spark, table, self._input) if self._input.format == "stored" else None
-        as_it_is = FileFormat("parquet", table.ddl, lambda rows, _: self._stored.standing(rows) if self._stored else rows)
-        self._format = FILE_FORMATS.get((table.name, self._input.format), as_it_is)
+        parquet = FileFormat("parquet", table.ddl, lambda rows, folder: rows)
+        self._format = FILE_FORMATS.get((table.name, self._input.format), parquet)
 
     def stream(self, unique: str | None = None) -> DataFrame:
         """Copies of a row with a ``unique`` id are thinned as they are read, so that no id can flood one task."""
@@ -57,6 +58,8 @@ class Watcher:
         )
         if self._format.kind == "entries":
             rows = folders.with_contents(rows, self._location)
+        elif self._stored:
+            rows = self._stored.standing(rows)
         return self._format.interpret(rows, self._input.path).select(*self._table.columns, "arrived_ts")
 
     def times(self) -> list[int]:
@@ -75,7 +78,7 @@ class Watcher:
         n_files, seen = find(last if last.get("input") == self._input.path else {}, pages)
         if n_files:
             wanted = 1 if self._settings.poll_seconds else self._settings.backlog_batches
-            if self._format.kind not in folders.SPLITTABLE:
+            if self._format.kind not in SPLITTABLE:
                 wanted = min(wanted, n_files)
             cuts = math.ceil(wanted / math.ceil(n_files / self._settings.files_per_batch))
             self._enter({"input": self._input.path, "pages": pages, "cuts": cuts, **seen})

@@ -165,7 +165,8 @@ def stream_merge_outside_replies(spark: SparkSession, data_dir: str, settings: S
         )
         rung = messages.where("alarm IS NOT NULL").select("alarm.*")
         overdue = materialize(_waiting_tasks(merged.read_for(rung)).join(rung, _TASK, "left_semi"))
-        touched = queue.read_for(answers).select("doc_id").union(fields.select("doc_id")).union(overdue.select("doc_id"))
+        answered = queue.read_for(answers).select("doc_id")
+        touched = answered.union(fields.select("doc_id")).union(overdue.select("doc_id"))
         _merge_again(run, materialize(touched.distinct()), overdue)
 
     messages = arriving.unionByName(answers, allowMissingColumns=True).unionByName(alarms, allowMissingColumns=True)

@@ -1,8 +1,8 @@
 """Running a job on Structured Streaming.
 
 No message is dropped for being late. State lives for ``late_hours`` from a message's arrival, whatever the message's
-own timestamp says, and stored tables back what it has forgotten. Checkpoints lie under the job's output folder, so a job
-that is started again on the same folder goes on where it stopped.
+own timestamp says, and stored tables back what it has forgotten. Checkpoints lie under the job's output folder, so a
+job that is started again on the same folder goes on where it stopped.
 """
 
 import time
@@ -21,7 +21,7 @@ from docketry.run import Run
 from docketry.schemas import Table, seen_by
 from docketry.sinks.ranges import stretches
 from docketry.sinks.tables import MicroBatch, StoredTable
-from docketry.storage import MARK_SUCCESS, materialize, scratch_scope, session_options
+from docketry.storage import MARK_SUCCESS, Notes, materialize, scratch_scope, session_options
 from docketry.streaming import arrivals
 
 Handler = Callable[[Run, DataFrame], None]
@@ -43,6 +43,7 @@ class Stream:
         run.keeps_indexes = True
         self._run, self._name = run, name
         self._checkpoint = run.output / f"streams/{name}"
+        self._replays = Notes(self._checkpoint / "replays")
         self._watchers: list[arrivals.Watcher] = []
         self._messages: Table | None = None
         self._query: StreamingQuery | None = None
@@ -73,14 +74,15 @@ class Stream:
         """What the state may no longer hold of a table that backs it, near the rows in its ``sorted_by`` column.
 
         Backing tables are sorted by time, so a batch without very late rows reads next to nothing of them. There is
-        nothing to read at all, and this gives None, until the stream is older than its memory.
+        nothing to read at all, and this gives None, until the stream is older than its memory or has replayed a batch.
         """
-        times = [micros for watcher in self._watchers for micros in watcher.times()]
-        began, horizon = min(times), max(arrivals.now_micros(), *times) - self.memory_seconds * MICROS_PER_SECOND
-        if horizon < began and not backing.has_other_writers():
+        times = self._look_times()
+        whole_since = self._replays.last.get("micros", min(times))
+        horizon = max(arrivals.now_micros(), *times) - self.memory_seconds * MICROS_PER_SECOND
+        if horizon < min(times) == whole_since and not backing.has_other_writers():
             return None
         near = backing.read_versions(stretches(rows, backing.table.sorted_by))
-        return near.where(F.col("arrived") < max(began, horizon + 1))
+        return near.where(F.col("arrived") < max(whole_since, horizon + 1))
 
     def process(self, rows: DataFrame, handle: Handler, has_timers: bool = False) -> None:
         """Hand each micro-batch to ``handle``, until the input is used up or, with ``poll_seconds``, for ever.
@@ -129,6 +131,9 @@ class Stream:
         self._wait_until(lambda: time.monotonic() > deadline)
         self._wait_for_a_whole_batch()
 
+    def _look_times(self) -> list[int]:
+        return [micros for watcher in self._watchers for micros in watcher.times()]
+
     def _look(self) -> None:
         for watcher in self._watchers:
             watcher.look()
@@ -147,11 +152,14 @@ class Stream:
         """The batch's rows, or None if it has none. They are kept until they are handled.
 
         So a replay gets the very rows that some tables already hold, even if their files have been written again.
+        The state misses the rows of such files, so from then on it is trusted only with what arrives later.
         """
         spark, attempts = self._run.spark, self._checkpoint / "batches"
         earlier = [name for name in attempts.folders_holding("_SUCCESS") if name.startswith(f"{number}-")]
         own = attempts / f"{number}-{len(earlier):04d}-{uuid.uuid4().hex}"
-        _, n_rows = observed(batch, F.count("*"), write=lambda rows: rows.write.options(**MARK_SUCCESS).parquet(str(own)))
+        if earlier:
+            self._replays.add({"micros": max(self._look_times()) + 1})
+        _, n_rows = observed(batch, F.count("*"), write=lambda new: new.write.save(str(own), "parquet", **MARK_SUCCESS))
         first = attempts / earlier[0] if earlier else own
         yield spark.read.schema(batch.schema).parquet(str(first)) if n_rows or earlier else None
         own.remove()

@@ -74,8 +74,8 @@ def settle_in_state(calls: DataFrame, replies: DataFrame, patience: Patience) ->
         if changes:
             yield pd.DataFrame({"change": changes})
 
-    timers = GroupStateTimeout.ProcessingTimeTimeout
-    return messages.groupBy("slot").applyInPandasWithState(settle, _CHANGE, _SLOT_STATE, "append", timers).select("change.*")
+    slots, timers = messages.groupBy("slot"), GroupStateTimeout.ProcessingTimeTimeout
+    return slots.applyInPandasWithState(settle, _CHANGE, _SLOT_STATE, "append", timers).select("change.*")
 
 
 class _Slot:
@@ -132,7 +132,7 @@ class _Slot:
 
 
 def alarms(rows: DataFrame, wait_seconds: float) -> DataFrame:
-    """Give each row of a stream back as the struct ``alarm`` after this long by the clock. State holds it until then."""
+    """Hold each row of a stream in state for this long by the clock, and then give it back as the struct ``alarm``."""
     kind, wait = rows.schema.simpleString(), round(wait_seconds * 1000)
 
     def ring(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:

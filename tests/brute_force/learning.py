@@ -409,8 +409,8 @@ def audit_hand_labels(tables):
     def tidy(row):
         return "".join(c for c in row.actual_field_name or "" if unicodedata.category(c)[0] != "P").strip()
 
-    first_of_each = (min(row[0] for row in rows) for rows in grouped(tables.labelled_fields, lambda r: repr(r[1:])).values())
-    originals, votes, audited = set(first_of_each), defaultdict(list), []
+    copies = grouped(tables.labelled_fields, lambda row: repr(row[1:]))
+    originals, votes, audited = {min(row[0] for row in rows) for rows in copies.values()}, defaultdict(list), []
     for row in tables.labelled_fields:
         if row.field_name and row.sample_id in originals:
             votes[row.field_name.lower()].append(tidy(row).lower())
@@ -438,7 +438,8 @@ def detect_weight_drift(tables):
     for day, values in days.items():
         values, n, m, distance, critical = sorted(values), len(values), len(reference), None, None
         if reference:
-            distance = max(abs(bisect_right(values, x) / n - bisect_right(reference, x) / m) for x in values + reference)
+            gaps = (bisect_right(values, x) / n - bisect_right(reference, x) / m for x in values + reference)
+            distance = max(map(abs, gaps))
             critical = 1.358 * math.sqrt(1 / n + 1 / m)
         rows.append((day, n, m, distance, critical, bool(reference) and distance > critical))
     return rows

@@ -17,7 +17,7 @@ from docketry.operators import bloom
 from docketry.operators.relational import Keys, small_frame
 from docketry.plans import end_to_end, field_matching, maintenance
 from docketry.run import Run
-from docketry.schemas import CATALOG, IMAGE_OBJECTS, MAPPING, Table, columns
+from docketry.schemas import CATALOG, GROWING_TABLES, IMAGE_OBJECTS, MAPPING, Table, columns
 from docketry.sinks import ranges
 from docketry.sinks.ranges import Span
 from docketry.streaming import documents
@@ -82,7 +82,8 @@ def test_a_second_match_neither_copies_nor_shuffles_the_ocr_rows(spark, data_dir
     monkeypatch.setattr("docketry.operators.relational.MAX_LISTED_KEYS", most_listed)
     assert_right("match_fields_approx", Tables(data_dir), field_matching.match_fields_approx(spark, data_dir, settings))
     with rows_read(spark) as read_from:
-        assert_right("match_fields", Tables(data_dir), matches := field_matching.match_fields(spark, data_dir, settings))
+        matches = field_matching.match_fields(spark, data_dir, settings)
+        assert_right("match_fields", Tables(data_dir), matches)
     [operators] = plan_above_scans(matches, "docketry_ocr_fields")
     assert "Bucketed: true" in operators and "SortMergeJoin" in operators and "Exchange" not in operators
     assert read_from("ocr_fields.parquet") <= 1 < read_from("indexes/ocr_fields")
@@ -107,7 +108,8 @@ def test_the_bucketed_rows_take_appends_and_one_task_reads_little(spark, tmp_pat
 
 def test_short_ids_and_a_shared_opening_read_few_images(spark, tmp_path, settings):
     names = [*(f"IMG_{n:05d}.jpg" for n in range(20_000)), "7.png", "a.png", "a_small.png"]
-    events = [(n, "b", f"{doc_id}.json", GOOD, at(0)) for n, doc_id in enumerate(["7", "a", "IMG_12345", "IMG_0001", "z"])]
+    ids = ["7", "a", "IMG_12345", "IMG_0001", "z"]
+    events = [(n, "b", f"{doc_id}.json", GOOD, at(0)) for n, doc_id in enumerate(ids)]
     data = write_tables(tmp_path / "data", image_objects=[(name, 1, 1, at(0)) for name in names], result_files=events)
     with rows_read(spark) as read_from:
         loaded = documents.stream_load_tickets(spark, data, replace(settings, backlog_batches=1)).collect()
@@ -131,14 +133,16 @@ def test_one_upload_reads_a_bounded_part_of_every_table_and_a_planted_collision_
         "name_mappings": [(f"{i}.png", f"{made_up_uuid(i)}.png") for i in range(n)],
         "image_objects": [(f"{taken}_small.png", 1, 1, at(0))],
         "ocr_responses": RESPONSES,
+        "upload_events": [(i, "in", f"{i}.png", 1, 1, at(0)) for i in range(n)],
     }
-    data = write_tables(tmp_path / "data", upload_events=[(i, "in", f"{i}.png", 1, 1, at(0)) for i in range(n)], **tables)
+    data = write_tables(tmp_path / "data", **tables)
     end_to_end.uploads_to_tickets(spark, data, settings)
     maintenance.compact_tables(spark, "", settings)
     UsedNames(Run(spark, "", settings, reads=[])).suspects(small_frame(spark, [], "uuid string"))
 
     def carry(number, name):
-        pq.write_table(arrow_table("upload_events", [(number, "in", name, 1, 1, at(9))]), f"{data}/upload_events.parquet")
+        uploads = arrow_table("upload_events", [(number, "in", name, 1, 1, at(9))])
+        pq.write_table(uploads, f"{data}/upload_events.parquet")
         with rows_read(spark) as read_from, pytest.MonkeyPatch.context() as without_report:
             without_report.setattr(end_to_end, "upload_report", lambda run: run)
             run = documents.stream_uploads_to_tickets(spark, data, settings)
@@ -146,8 +150,8 @@ def test_one_upload_reads_a_bounded_part_of_every_table_and_a_planted_collision_
 
     upload, read_from = carry(n, "new.png")
     assert upload.status == "loaded"
-    for table in ("name_mappings", "image_objects", "upload_outcomes", "ocr_tasks", "results", "tickets", "document_rows"):
-        assert read_from(f"put/{table}/") < n / 5, table
+    for table in GROWING_TABLES:
+        assert read_from(f"put/{table.name}/") < n / 5, table.name
     upload, read_from = carry(n + 1, "unlucky.png")
     assert upload.status == "loaded" and not upload.mapped_name.startswith(taken)
     assert read_from("put/name_mappings/") >= n

@@ -24,7 +24,8 @@ def random_json(rng, depth, is_object=False):
     gap = rng.choice(["", "", " ", "\n\t"])
     values = [random_json(rng, depth - 1) for _ in range(rng.randrange(4))]
     if is_object or rng.random() < 0.6:
-        return "{" + f"{gap},".join(f"{json.dumps(rng.choice(NAMES))}{gap}:{gap}{value}" for value in values) + gap + "}"
+        members = (f"{json.dumps(rng.choice(NAMES))}{gap}:{gap}{value}" for value in values)
+        return "{" + f"{gap},".join(members) + gap + "}"
     return "[" + gap + ",".join(values) + "]"
 
 
@@ -63,7 +64,8 @@ def test_exactly_the_well_formed_objects_are_read(spark, monkeypatch, levels):
 
 def test_a_string_too_long_for_the_parser_is_still_checked(spark, monkeypatch):
     monkeypatch.setattr(json_objects, "LONGEST_STRING", 12)
-    texts = {f'{{"a": 1, "a": 2, "b": "0123456789{end}"}}': end in ("", "\\u00e9") for end in ("", "\\u00e9", "\\x", "\n")}
+    ends = {"": True, "\\u00e9": True, "\\x": False, "\n": False}
+    texts = {f'{{"a": 1, "a": 2, "b": "0123456789{end}"}}': is_allowed for end, is_allowed in ends.items()}
     parsed = json_objects.with_members(frame_of(spark, list(texts)), "text")
     assert dict(parsed.selectExpr("text", "members IS NOT NULL").collect()) == texts
 
@@ -84,10 +86,12 @@ def test_deep_and_long_named_results_load_unchanged(spark, tmp_path):
     members = {"named": f'"{name}":1', "deep": f'"note":{deep}', "number": f'"n":{"7" * 5000}'}
     texts = {doc_id: f"{{{member}}}" for doc_id, member in members.items()}
     texts["linked"] = f'{{"image_url": "stale", {members["deep"]}}}'
-    texts["fields"] = result(success("5", **{name: False}), **{"extractedFields": ["total weight", name], name: success("6")})
+    further = {"extractedFields": ["total weight", name], name: success("6")}
+    texts["fields"] = result(success("5", **{name: False}), **further)
     texts["cut"] = texts["deep"][:-2] + "}"
     events = [(number, "b", f"{doc_id}.json", text, at(0)) for number, (doc_id, text) in enumerate(texts.items())]
-    data = write_tables(tmp_path, result_files=events, image_objects=[(f"{doc_id}.png", 1, 1, at(0)) for doc_id in texts])
+    images = [(f"{doc_id}.png", 1, 1, at(0)) for doc_id in texts]
+    data = write_tables(tmp_path, result_files=events, image_objects=images)
 
     loaded = dict(ticketing.load_tickets(spark, data).select("doc_id", "ticket_json").collect())
     assert loaded.keys() == texts.keys() - {"cut"}
