@@ -3,6 +3,8 @@
 These reports describe texts by sizes and digests. The operators give the texts, ids and files themselves.
 """
 
+from importlib.resources import files
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from docketry.llm.near_duplicates import group_near_duplicates
 from docketry.llm.neighbours import build_index, search_index
 from docketry.llm.packing import cut_pieces, pack_pieces
 from docketry.llm.piece_codec import PieceCodec
-from docketry.llm.repeats import find_repeats
+from docketry.llm.repeats import MIN_PASSAGE_BYTES, MIN_REPEAT_BYTES, find_repeats_of_lengths
 from docketry.llm.tokenizing import tokenizer_file
 from docketry.llm.vector_codes import compress_vectors
 from docketry.operators.relational import salted_join, spread
@@ -42,6 +44,10 @@ SELECT page_id, strlen(payload) AS payload_bytes, sha256(payload) AS payload_dig
 FROM originals
 """
 
+# Likewise for ``embedding_codes`` and ``top_phrases``.
+EMBEDDING_CODES_SQL = (files("docketry.llm") / "sql/embedding_codes.sql").read_text()
+TOP_PHRASES_SQL = (files("docketry.llm") / "sql/top_phrases.sql").read_text()
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id")
@@ -88,14 +94,21 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of every document lies in strings of 400 bytes that occur again, and a digest of the rest."""
-    return find_repeats(read_documents(spark, data_dir)).selectExpr(
-        "doc_id",
-        "n_bytes",
-        "n_bytes - length(kept) AS n_removed",
-        "cast(size(spans) AS long) AS n_spans",
-        "sha2(kept, 256) AS kept_sha256",
-    )
+    """How much of every document lies in strings of 400 bytes that occur again, and a digest of the rest.
+
+    A passage of some fifty words is shorter than that. So the same three figures follow for strings of 200 bytes.
+    """
+
+    def figures(cut: str, suffix: str) -> tuple[str, ...]:
+        return (
+            f"n_bytes - length({cut}.kept) AS n_removed{suffix}",
+            f"cast(size({cut}.spans) AS long) AS n_spans{suffix}",
+            f"sha2({cut}.kept, 256) AS kept_sha256{suffix}",
+        )
+
+    lengths = {"usual": MIN_REPEAT_BYTES, "short": MIN_PASSAGE_BYTES}
+    found = find_repeats_of_lengths(read_documents(spark, data_dir), lengths)
+    return found.selectExpr("doc_id", "n_bytes", *figures("usual", ""), *figures("short", f"_{MIN_PASSAGE_BYTES}"))
 
 
 def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -5,11 +5,12 @@
 2. The pieces of an anchor are sorted twice by ``docketry.llm.suffix_sort``: by the suffix from the anchor on, and by
    the bytes before it. A window that starts ``d`` bytes before the anchor is repeated exactly if another piece shares
    ``d`` bytes in the second array and the rest of the window in the first.
-3. An anchor with too many pieces for one sort is dealt into blocks. Each block reports its own repeats and passes one
-   copy of each piece on. Those are cut into narrower pieces, whose windows have more bytes in common to be grouped by.
+3. An anchor with too many pieces for one sort is dealt into blocks. Each block reports its own repeats, cuts its pieces
+   into narrower ones, whose windows have more bytes in common to be grouped by, and passes one copy of each on.
    In the end a piece is one window and a group its copies, of which every block passes on only one.
 """
 
+from collections.abc import Mapping
 from functools import partial, reduce
 
 import numpy as np
@@ -27,6 +28,10 @@ from docketry.operators.relational import computed_once
 from docketry.settings import require
 
 MIN_REPEAT_BYTES = 400
+
+# Fifty words of ordinary prose take more bytes than this, even if they are short ones.
+MIN_PASSAGE_BYTES = 200
+
 PIECES_PER_BLOCK = 1024
 
 _NARROWING = 8
@@ -41,9 +46,16 @@ def find_repeats(docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES, per_block:
     may be in the same document and overlap it, and no occurrence is spared, so there are no ties. Rows without an id
     are left out, of rows that share one the greatest text counts, and other columns are ignored.
     """
+    return find_repeats_of_lengths(docs, {"cut": min_bytes}, per_block).select("doc_id", "n_bytes", "cut.*")
+
+
+def find_repeats_of_lengths(
+    docs: DataFrame, lengths: Mapping[str, int], per_block: int = PIECES_PER_BLOCK
+) -> DataFrame:
+    """``find_repeats`` for several named ``min_bytes``, each giving a struct of ``spans`` and ``kept``."""
     texts = one_per_id(docs.selectExpr("cast(doc_id AS long)", "text"))
-    cut = _with_cuts(texts, min_bytes, per_block, whole_characters=False)
-    return cut.select("doc_id", F.length(_bytes("row.text")).cast("long").alias("n_bytes"), "cut.spans", "cut.kept")
+    cut = _with_cuts(texts, lengths, per_block, whole_characters=False)
+    return cut.select("doc_id", F.length(_bytes("row.text")).cast("long").alias("n_bytes"), "cuts.*")
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES, per_block: int = PIECES_PER_BLOCK) -> DataFrame:
@@ -51,8 +63,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES, per_block
 
     A character that a span cuts through goes too, so texts stay valid. A null text stays null.
     """
-    cut = _with_cuts(one_per_id(docs), min_bytes, per_block, whole_characters=True)
-    text = F.when(F.col("row.text").isNotNull(), F.col("cut.kept").cast("string"))
+    cut = _with_cuts(one_per_id(docs), {"cut": min_bytes}, per_block, whole_characters=True)
+    text = F.when(F.col("row.text").isNotNull(), F.col("cuts.cut.kept").cast("string"))
     return cut.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
@@ -60,17 +72,20 @@ def _bytes(text: str) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
-def _with_cuts(docs: DataFrame, window: int, per_block: int, whole_characters: bool) -> DataFrame:
-    require(2 <= window <= 10_000 and per_block >= 2, "a repeat has 2 to 10,000 bytes, and a block at least 2 pieces")
+def _with_cuts(docs: DataFrame, windows: Mapping[str, int], per_block: int, whole_characters: bool) -> DataFrame:
+    is_usable = all(2 <= window <= 10_000 for window in windows.values()) and per_block >= 2
+    require(is_usable, "a repeat has 2 to 10,000 bytes, and a block at least 2 pieces")
 
     def cut(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
         return _cut_out(texts, starts, ends, whole_characters)
 
     texts = docs.select(F.col("doc_id").cast("long"), _bytes("text").alias("text"))
     cut_out = F.arrow_udf(cut, "spans array<struct<start: long, end: long>>, kept binary")
-    marked = with_findings(docs, _repeated_spans(texts, window, per_block))
-    outcome = cut_out(_bytes("row.text"), "spans.repeat_start", "spans.repeat_end")
-    return marked.withColumn("cut", computed_once(outcome))
+    spans = (_repeated_spans(texts, window, per_block).toDF("doc_id", name) for name, window in windows.items())
+    marked = with_findings(docs, reduce(lambda found, more: found.join(more, "doc_id", "full"), spans))
+    text = _bytes("row.text")
+    outcomes = (cut_out(text, f"{name}.repeat_start", f"{name}.repeat_end").alias(name) for name in windows)
+    return marked.withColumn("cuts", computed_once(F.struct(*outcomes)))
 
 
 @leaving_only_its_result
@@ -87,14 +102,14 @@ def _repeated_spans(texts: DataFrame, window: int, per_block: int) -> DataFrame:
     sort = partial(_sort_blocks, window=window, sorter=SuffixSorter())
     width = window - anchors.anchor_length(window) + 1
     while True:
+        width = -(-width // _NARROWING)
         blocks = blocks.select("group", "block", "n_blocks", "doc_id", "start", "anchor", "context")
-        outcome = save(map_groups(blocks, ["group", "block"], sort, _SORTED))
+        outcome = save(map_groups(blocks, ["group", "block"], partial(sort, width=width), _SORTED))
         found.append(outcome.select("doc_id", "repeat_start", "repeat_end"))
         passed_on = outcome.where("context IS NOT NULL")
         if passed_on.isEmpty():
             break
-        width = -(-width // _NARROWING)
-        blocks = _blocked(_narrowed(passed_on, window, width), per_block)
+        blocks = _blocked(_regrouped(passed_on, window, width), per_block)
 
     spans = reduce(DataFrame.union, found).where("repeat_end IS NOT NULL")
     return spans.groupBy("doc_id").agg(F.collect_list(F.struct("repeat_start", "repeat_end")).alias("spans"))
@@ -104,46 +119,63 @@ def _blocked(pieces: DataFrame, per_block: int) -> DataFrame:
     return in_blocks(pieces.withColumns({"member": F.hash("doc_id", "start"), "weight": F.lit(1)}), per_block)
 
 
-def _narrowed(pieces: DataFrame, window: int, width: int) -> DataFrame:
-    """Cut pieces by how far before the anchor their windows start, in steps of ``width``.
-
-    The new group also depends on the bytes that all windows of a step contain, so equal windows stay together.
-    """
-    nearest = f"anchor - (length(context) - {window})"
-    steps = pieces.selectExpr("*", f"explode(sequence(({nearest}) DIV {width}, anchor DIV {width})) AS step")
-    steps = steps.withColumn("step", F.expr(f"cast(step * {width} AS int)"))
-    steps = steps.selectExpr("*", f"greatest({nearest}, step) AS near", f"least(anchor, step + {width - 1}) AS far")
-    return steps.selectExpr(
-        "doc_id",
-        f"xxhash64(group, step, substring(context, anchor - step + 1, {window - width + 1})) AS group",
-        "start + anchor - far AS start",
-        f"substring(context, anchor - far + 1, {window} + far - near) AS context",
-        "far AS anchor",
-    )
+def _regrouped(pieces: DataFrame, window: int, width: int) -> DataFrame:
+    """The new group also depends on the bytes that all windows of a step hold, so equal windows stay together."""
+    in_all_windows = f"substring(context, anchor % {width} + 1, {window - width + 1})"
+    return pieces.withColumn("group", F.expr(f"xxhash64(group, anchor DIV {width}, {in_all_windows})"))
 
 
-def _sort_blocks(pieces: pa.RecordBatch, blocks: np.ndarray, window: int, sorter: SuffixSorter) -> pa.RecordBatch:
-    """Each piece that has repeated windows, with their span, or that is passed on, with its context."""
+def _sort_blocks(
+    pieces: pa.RecordBatch, blocks: np.ndarray, window: int, width: int, sorter: SuffixSorter
+) -> pa.RecordBatch:
+    """A row with the span of each piece that has repeated windows, and one with each context that is passed on."""
     data, offsets = bytes_of(pieces["context"])
     anchor = pieces["anchor"].to_numpy().astype(np.int64)
     at = offsets[:-1] + anchor
     before, after = sorter.sort(blocks, Suffixes(data, at, anchor, backward=True), Suffixes(data, at, offsets[1:] - at))
     nearest, farthest = _repeated_windows(blocks, before, after, window)
-    unique, position = farthest < 0, pieces["start"].to_numpy() + anchor
-
-    split = np.flatnonzero(pieces["n_blocks"].to_numpy() > 1)
-    contexts = pieces["context"].take(split).dictionary_encode().indices.to_numpy()
-    copies = owners(np.diff(blocks))[split] << 32 | contexts
-    passed_on = np.zeros(len(pieces), bool)
-    passed_on[split[np.unique(copies, return_index=True)[1]]] = True
-    outcome = {
-        "doc_id": pieces["doc_id"],
-        "repeat_start": pa.array(position - farthest, mask=unique),
-        "repeat_end": pa.array(position - nearest + window, mask=unique),
-        **{name: pieces[name] for name in ("group", "start", "anchor")},
-        "context": pieces["context"].take(pa.array(np.arange(len(pieces)), mask=~passed_on)),
-    }
-    return pa.record_batch(outcome).filter(passed_on | ~unique)
+    repeated, position = np.flatnonzero(farthest >= 0), pieces["start"].to_numpy() + anchor
+
+    parents, anchors_on, contexts = _narrowed(pieces, owners(np.diff(blocks)), window, width)
+    rows = np.concatenate([repeated, parents])
+    is_passed_on, anchors_on = np.arange(len(rows)) >= len(repeated), np.pad(anchors_on, (len(repeated), 0))
+    return pa.record_batch(
+        {
+            "doc_id": pieces["doc_id"].take(rows),
+            "repeat_start": pa.array((position - farthest)[rows], mask=is_passed_on),
+            "repeat_end": pa.array((position - nearest + window)[rows], mask=is_passed_on),
+            "group": pieces["group"].take(pa.array(rows, mask=~is_passed_on)),
+            "start": pa.array(position[rows] - anchors_on, mask=~is_passed_on),
+            "anchor": anchors_on.astype(np.int32),
+            "context": pa.concat_arrays([pa.nulls(len(repeated), pa.binary()), contexts]),
+        }
+    )
+
+
+def _narrowed(
+    pieces: pa.RecordBatch, block: np.ndarray, window: int, width: int
+) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Cut the pieces of split groups by how far before the anchor their windows start, in steps of ``width``.
+
+    Gives the row, anchor and context of each narrower piece. Near copies share most of those, and a block needs to pass
+    on only one of each.
+    """
+
+    def one_per_block(rows: np.ndarray, contexts: pa.Array) -> np.ndarray:
+        return np.unique(block[rows] << 32 | contexts.dictionary_encode().indices.to_numpy(), return_index=True)[1]
+
+    (data, offsets), split = bytes_of(pieces["context"]), np.flatnonzero(pieces["n_blocks"].to_numpy() > 1)
+    split = split[one_per_block(split, pieces["context"].take(split))]
+    anchor = pieces["anchor"].to_numpy().astype(np.int64)
+    nearest = anchor - (np.diff(offsets) - window)
+    n_steps = (anchor // width - nearest // width + 1)[split]
+    rows, step = split.repeat(n_steps), ranges(nearest[split] // width, n_steps) * width
+    near, far = np.maximum(nearest[rows], step), np.minimum(anchor[rows], step + width - 1)
+    starts, content = offsets[rows] + anchor[rows] - far, data.tobytes()
+    spans = zip(starts.tolist(), (starts + window + far - near).tolist(), strict=True)
+    contexts = pa.array([content[start:end] for start, end in spans], pa.binary())
+    kept = one_per_block(rows, contexts)
+    return rows[kept], far[kept], contexts.take(kept)
 
 
 def _repeated_windows(

@@ -27,10 +27,11 @@ def repeats_by_counting(texts, length):
 
 
 def test_sample_documents(spark):
-    wanted = [
-        (doc_id, n_bytes, n_bytes - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, n_bytes, spans, kept in repeats_by_counting(sample_texts(), 400)
-    ]
+    def figures(length):
+        for doc_id, n_bytes, spans, kept in repeats_by_counting(sample_texts(), length):
+            yield doc_id, n_bytes, n_bytes - len(kept), len(spans), hashlib.sha256(kept).hexdigest()
+
+    wanted = [usual + short[2:] for usual, short in zip(figures(400), figures(200), strict=True)]
     assert sorted(queries.repeated_passages(spark, sample_dir()).collect()) == wanted
 
 
