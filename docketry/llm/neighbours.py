@@ -26,7 +26,10 @@ SEARCH_BEAM = 128
 # The row count of each vector length is collected, so their number is bounded.
 MAX_LENGTHS = 1000
 
-_QUERIES_RESCORED_AT_ONCE = 256
+# Unit vectors that agree in this many bits differ only by rounding, and have the same direction.
+_DIRECTION_BITS = 46
+
+_QUERIES_RESCORED_AT_ONCE = 128
 _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -36,13 +39,15 @@ def build_index(
     """Index every ``vec_id`` and ``embedding``. The index is a plain table, to be stored and searched many times.
 
     A row is a ``node`` of the graph of one ``dimensions`` and ``shard``, with its ``embedding``, its ``neighbours`` and
-    whether it ``is_entry``. Equal vectors of a shard are one node with several ``vec_ids``: as separate nodes they
-    would crowd all other edges out.
+    whether it ``is_entry``. Vectors of a shard that have the same direction, such as scaled copies, are one node with
+    several ``vec_ids``: they tie for every query, and as separate nodes they would crowd all other edges out.
     """
 
     def build(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("vec_id")
-        points, node_of = np.unique(_matrix(rows), axis=0, return_inverse=True)
+        directions = np.rint(np.ldexp(_unit(_matrix(rows)), _DIRECTION_BITS)).astype(np.int64)
+        _, firsts, node_of = np.unique(directions, axis=0, return_index=True, return_inverse=True)
+        points = _matrix(rows)[firsts]
         graph, entries = build_graph(_unit(points), settings)
         n, is_edge = len(points), graph < len(points)
         members = rows["vec_id"].to_numpy()[np.argsort(node_of, kind="stable")]
@@ -106,15 +111,17 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int, beam: int) -> Iterat
     graph[owners(degrees), ranges(0, degrees)] = edges
     found = beam_search(_unit(points), graph, np.flatnonzero(shard["is_entry"]), _unit(queries), beam)
 
-    points, queries = _scaled(points), _scaled(queries)
+    # With spare digits, cosines that are equal round to the same double, so that the ids decide and not the noise.
+    points, queries = _scaled(points).astype(np.longdouble), _scaled(queries).astype(np.longdouble)
     point_norms, query_norms = np.linalg.norm(points, axis=1), np.linalg.norm(queries, axis=1)
     for first in range(0, len(queries), _QUERIES_RESCORED_AT_ONCE):
         asker, slot = np.nonzero(found[first : first + _QUERIES_RESCORED_AT_ONCE] < len(points))
         asker += first
         node = found[asker, slot]
-        score = (points[node] * queries[asker]).sum(axis=1) / (point_norms[node] * query_norms[asker])
+        products = np.einsum("id,id->i", points[node], queries[asker])
+        score = (products / (point_norms[node] * query_norms[asker])).astype(np.float64)
 
-        # Of equal vectors only the smallest ids can win, one of which may be the query's own.
+        # Of a node's vectors only the smallest ids can win, one of which may be the query's own.
         counts = np.minimum(np.diff(member_offsets)[node], k + 1)
         hits = [query_ids[asker].repeat(counts), members[ranges(member_offsets[node], counts)], score.repeat(counts)]
         ranked = pa.record_batch(hits, _HITS).filter(hits[0] != hits[1])
@@ -156,4 +163,4 @@ def _scaled(points: np.ndarray) -> np.ndarray:
 
 def _unit(points: np.ndarray) -> np.ndarray:
     points = _scaled(points)
-    return (points / np.linalg.norm(points, axis=1, keepdims=True)).astype(np.float32)
+    return points / np.linalg.norm(points, axis=1, keepdims=True)

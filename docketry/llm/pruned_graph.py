@@ -1,7 +1,8 @@
 """One shard's robust-pruned neighbour graph over unit vectors (Subramanya et al., "DiskANN", 2019).
 
 Many searches and prunings advance in step, so that NumPy works on matrices. Rows of neighbours are padded with the
-number of nodes, which stands for no node.
+number of nodes, which stands for no node. Distances come from differences, and not from cosines, in whose last digits
+all members of a tight crowd would look alike.
 """
 
 from dataclasses import dataclass
@@ -13,6 +14,9 @@ from docketry.settings import require
 
 _ROWS_AT_ONCE = 256
 
+# All edges of a node in a tight crowd stay inside it, so a walk starts from this many nodes spread over the graph.
+_ENTRIES = 64
+
 
 @dataclass(frozen=True)
 class GraphSettings:
@@ -30,18 +34,20 @@ class GraphSettings:
 
 
 def build_graph(vectors: np.ndarray, settings: GraphSettings) -> tuple[np.ndarray, np.ndarray]:
-    """The neighbours of each node, and the entry nodes: the most central one and any that it does not lead to."""
+    """Each node's neighbours, and the entry nodes: the central one, some random ones and any they do not lead to."""
     n = len(vectors)
     graph = np.full((n, settings.degree + settings.degree // 2), n, np.int32)
     centre = np.array([np.argmax(vectors @ vectors.mean(axis=0))])
     waiting = np.random.RandomState(0).permutation(np.delete(np.arange(n), centre))
+    entries = np.concatenate([centre, waiting[: _ENTRIES - 1]])
     while len(waiting):
+        n_added = n - len(waiting)
         # Nodes that are added together do not see each other, so they are few beside those already there.
-        nodes, waiting = np.split(waiting, [min(_ROWS_AT_ONCE, 1 + (n - len(waiting)) // 8)])
-        _, visited = _search_in_step(vectors, graph, centre, vectors[nodes], settings.build_beam)
+        nodes, waiting = np.split(waiting, [min(_ROWS_AT_ONCE, 1 + n_added // 8)])
+        _, visited = _search_in_step(vectors, graph, entries[:n_added], vectors[nodes], settings.build_beam)
         graph[nodes, : settings.degree] = robust_prune(vectors, nodes, visited, settings)
         _add_reverse_edges(vectors, graph, nodes, settings)
-    return graph, _entries_covering(graph, centre)
+    return graph, _entries_covering(graph, entries)
 
 
 def beam_search(
@@ -55,16 +61,15 @@ def beam_search(
 def robust_prune(vectors: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, settings: GraphSettings) -> np.ndarray:
     """For each node: keep the nearest candidate, drop those that it covers, and repeat."""
     n, rows = len(vectors), np.arange(len(nodes))
-    points = vectors[np.minimum(candidates, n - 1)]
-    distances = 1 - np.einsum("ncd,nd->nc", points, vectors[nodes])
-    distances[candidates == n] = np.inf
-    # One minus the cosine is half the squared distance, hence the square of alpha.
-    relaxed = settings.alpha**2 * (1 - points @ points.transpose(0, 2, 1))
+    offsets = vectors[np.minimum(candidates, n - 1)] - vectors[nodes, None]
+    squares, products = np.einsum("ncd,ncd->nc", offsets, offsets), offsets @ offsets.transpose(0, 2, 1)
+    distances = np.where(candidates == n, np.inf, squares)
     kept = np.full((len(nodes), settings.degree), n, np.int32)
     for slot in range(min(settings.degree, candidates.shape[1])):
         nearest = distances.argmin(axis=1)
         kept[:, slot] = np.where(np.isfinite(distances[rows, nearest]), candidates[rows, nearest], n)
-        distances[relaxed[rows, nearest] < distances] = np.inf
+        from_nearest = squares + squares[rows, nearest, None] - 2 * products[rows, nearest]
+        distances[settings.alpha**2 * from_nearest < distances] = np.inf
         distances[rows, nearest] = np.inf
     return kept
 
@@ -77,14 +82,14 @@ def _search_in_step(
     seen = np.zeros((len(queries), n + 1), bool)
     seen[:, n] = True
     beam = np.full((len(queries), width), n, np.int32)
-    distances = np.full(beam.shape, np.inf, np.float32)
+    distances = np.full(beam.shape, np.inf)
     is_open = np.zeros(beam.shape, bool)
     proposed, expanded = np.tile(entries.astype(np.int32), (len(queries), 1)), []
     while True:
         is_new = ~seen[rows, proposed]
         seen[rows, proposed] = True
-        found = np.full(proposed.shape, np.inf, np.float32)
-        found[is_new] = 1 - np.einsum("id,id->i", vectors[proposed[is_new]], queries[np.nonzero(is_new)[0]])
+        found, offsets = np.full(proposed.shape, np.inf), vectors[proposed[is_new]] - queries[np.nonzero(is_new)[0]]
+        found[is_new] = np.einsum("id,id->i", offsets, offsets)
         distances = np.hstack([distances, found])
         best = np.argpartition(distances, width - 1, axis=1)[:, :width] + rows * distances.shape[1]
         distances, is_open = distances.take(best), np.hstack([is_open, is_new]).take(best)
@@ -119,9 +124,9 @@ def _add_reverse_edges(vectors: np.ndarray, graph: np.ndarray, nodes: np.ndarray
         graph[targets[part]] = np.pad(kept, [(0, 0), (0, room - settings.degree)], constant_values=n)
 
 
-def _entries_covering(graph: np.ndarray, centre: np.ndarray) -> np.ndarray:
+def _entries_covering(graph: np.ndarray, start: np.ndarray) -> np.ndarray:
     reached = np.append(np.zeros(len(graph), bool), True)
-    entries, start = [], centre
+    entries = []
     while len(start):
         entries.append(frontier := start)
         while len(frontier):

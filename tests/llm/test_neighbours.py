@@ -80,3 +80,22 @@ def test_pruning_keeps_diverse_edges_and_relaxing_it_keeps_more():
         for alpha in (1.0, 1.2)
     )
     assert (strict, relaxed) == ([1, 4, 5], [1, 4, 3])
+
+
+@pytest.mark.parametrize("crowd", ["near", "scaled", "scaled in single precision"])
+def test_recall_with_a_third_of_all_vectors_in_one_crowd(spark, crowd):
+    """A hit is right if no more than rounding tells it from the fifth best."""
+    rng = np.random.default_rng(3)
+    points = rng.normal(size=(3000, 64))
+    near, scaled = points[0] + rng.normal(size=(1000, 64)) * 1e-5, points[0] * rng.random((1000, 1))
+    points[::3] = near if crowd == "near" else scaled
+    points = points.astype(np.float32 if "single" in crowd else float).astype(float)
+    rows = table(spark, dict(enumerate(points.tolist())))
+    found = sorted(search_index(build_index(rows), rows.where("vec_id % 50 = 0")).collect())
+
+    units = points / np.linalg.norm(points, axis=1, keepdims=True)
+    cosines = {query: units @ units[query] for query in range(0, 3000, 50)}
+    is_right = [cosines[query][hit] >= np.sort(cosines[query])[-6] - 1e-15 for query, _, hit, _ in found]
+    assert len(found) == 300 and np.mean(is_right) >= 0.95
+    if crowd == "scaled":
+        assert [row[2:] for row in found if row.query_id == 150] == [(vec_id, 1.0) for vec_id in (0, 3, 6, 9, 12)]
