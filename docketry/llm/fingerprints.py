@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from docketry.llm.arrays import binaries, bytes_of, code_points, portions, text_portions
+from docketry.llm.arrays import binaries, bytes_of, code_points, mix, owners, portions, text_portions
 from docketry.llm.corpus import text_or_empty
 from docketry.llm.polyhash import PolynomialHash, PrefixHashes, longest_agreeing
 
@@ -22,21 +22,45 @@ _PORTION_BYTES = 128 << 10
 # Rungs are the lengths with at most four significant bits: 0, 1, ... 16, 18, ... 32, 36, and so on. A fingerprint
 # keeps the highest rungs that its text reaches, which go down to a sixteenth of its length.
 _N_RUNGS = 32
-_LAYOUT = np.dtype([("length", ">u4"), ("whole", ">u8"), ("starts", ">u4", _N_RUNGS), ("ends", ">u4", _N_RUNGS)])
+
+# All spans of this length are dealt into bins by their hash, and each bin keeps its least. That choice depends on the
+# content alone, so an edit changes only the bins of the spans that it touches.
+_SPAN_LENGTH = 16
+_N_BINS = 64
+_EMPTY_BIN = 0xFFFF
+
+_LAYOUT = np.dtype(
+    [
+        ("length", ">u4"),
+        ("whole", ">u8"),
+        ("starts", ">u4", _N_RUNGS),
+        ("ends", ">u4", _N_RUNGS),
+        ("inner", ">u2", _N_BINS),
+    ]
+)
 
 
 def fingerprint(text: Column | str) -> Column:
-    """268 bytes for a text of any length: its length, its hash, and the hashes of 32 of its starts and of its ends."""
+    """396 bytes for any text: its length, its hash, and the hashes of 32 starts, 32 ends and 64 inner spans."""
     return F.arrow_udf(_fingerprints, "binary")(text_or_empty(text))
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:
+    """From two fingerprints alone: about what share of the longer text both have, wherever they were edited.
+
+    This is the greater of ``common_ends`` and an estimate from the inner spans, whose standard error is about 0.06. It
+    is 1 exactly for equal texts, and null unless both values are fingerprints.
+    """
+    return F.greatest(common_ends(one, other), F.arrow_udf(_inner_shares, "double")(one, other))
+
+
+def common_ends(one: Column | str, other: Column | str) -> Column:
     """From two fingerprints alone: the share of the longer text that lies in the start or end common to both.
 
     This is 1 exactly for equal texts, empty ones too. Each common extension is rounded down to a rung, by less than
     a ninth, and counts as none below a sixteenth of the longer text. Null unless both values are fingerprints.
     """
-    return F.arrow_udf(_likenesses, "double")(one, other)
+    return F.arrow_udf(_end_shares, "double")(one, other)
 
 
 def common_extension(text: Column | str, start: Column | int, other: Column | str, other_start: Column | int) -> Column:
@@ -80,13 +104,41 @@ def _fingerprints(texts: pa.Array) -> pa.Array:
         records["whole"][part] = hashes.of_spans(offsets[:-1], lengths)
         records["starts"][part] = hashes.of_spans(offsets[:-1, None], rungs) >> 32
         records["ends"][part] = hashes.of_spans(offsets[1:, None] - rungs, rungs) >> 32
+        records["inner"][part] = _least_spans(hashes, offsets) >> 16 & _EMPTY_BIN
     return binaries(records.view(np.uint8), np.arange(len(texts) + 1) * _LAYOUT.itemsize)
 
 
-def _likenesses(one: pa.Array, other: pa.Array) -> pa.Array:
+def _least_spans(hashes: PrefixHashes, offsets: np.ndarray) -> np.ndarray:
+    spans = mix(hashes.of_windows(_SPAN_LENGTH))
+    rows = owners(np.diff(offsets))
+    least = np.full((len(offsets) - 1) * _N_BINS, np.iinfo(np.uint64).max)
+    spans[rows[: len(spans)] != rows[_SPAN_LENGTH - 1 :]] = np.iinfo(np.uint64).max
+    np.minimum.at(least, rows[: len(spans)] * _N_BINS + (spans.view(np.int64) & _N_BINS - 1), spans)
+    return least.reshape(-1, _N_BINS)
+
+
+def _unpacked(one: pa.Array, other: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which rows hold two fingerprints, and the records of those."""
     one, other = one.fill_null(b""), other.fill_null(b"")
     valid = np.all([np.diff(bytes_of(side)[1]) == _LAYOUT.itemsize for side in (one, other)], axis=0)
-    a, b = (bytes_of(side.filter(valid))[0].view(_LAYOUT) for side in (one, other))
+    return valid, *(bytes_of(side.filter(valid))[0].view(_LAYOUT) for side in (one, other))
+
+
+def _inner_shares(one: pa.Array, other: pa.Array) -> pa.Array:
+    """The share of bins that agree estimates the Jaccard similarity of the spans, and so how many are common."""
+    valid, a, b = _unpacked(one, other)
+    is_used = (a["inner"] != _EMPTY_BIN) | (b["inner"] != _EMPTY_BIN)
+    jaccard = (is_used & (a["inner"] == b["inner"])).sum(axis=1) / np.maximum(is_used.sum(axis=1), 1)
+    lengths = np.array([a["length"], b["length"]], np.int64)
+    n_spans = np.maximum(lengths - _SPAN_LENGTH + 1, 0)
+    common = np.minimum(jaccard / (1 + jaccard) * n_spans.sum(axis=0), n_spans.min(axis=0))
+    shares = np.zeros(len(valid))
+    shares[valid] = common / np.maximum(lengths.max(axis=0), 1)
+    return pa.array(shares, mask=~valid)
+
+
+def _end_shares(one: pa.Array, other: pa.Array) -> pa.Array:
+    valid, a, b = _unpacked(one, other)
     lengths = np.array([a["length"], b["length"]], np.int64)
     tops = _top_rung(lengths)
     below = tops.max(axis=0) - _N_RUNGS

@@ -1,10 +1,10 @@
 import random
-from itertools import product
+from itertools import pairwise, product
 from os.path import commonprefix
 
 from pyspark.sql import functions as F
 
-from docketry.llm.fingerprints import common_extension, fingerprint, likeness, spans_equal
+from docketry.llm.fingerprints import common_ends, common_extension, fingerprint, likeness, spans_equal
 from docketry.operators.relational import small_frame
 from tests.llm.corpora import ODD_TEXTS, corpus, prose, with_clashing_columns
 
@@ -19,13 +19,13 @@ def test_texts_have_equal_fingerprints_exactly_if_they_are_equal(spark):
         assert (found[a] == found[b]) == ((texts[a] or "") == (texts[b] or ""))
 
 
-def test_likeness_follows_the_common_start_and_end(spark):
+def test_the_common_start_and_end_are_found_to_a_rung(spark):
     rng, pairs = random.Random(2), list(product(ODD_TEXTS, repeat=2))
     for seed in range(300):
         text = prose(seed, rng.randrange(1, 300))
         start, stop = sorted(rng.choices(range(len(text) + 1), k=2))
         pairs.append((text, text[:start] + "é" * rng.randrange(60) + text[stop:]))
-    rows = small_frame(spark, pairs, "a string, b string").select("*", likeness(fingerprint("a"), fingerprint("b")))
+    rows = small_frame(spark, pairs, "a string, b string").select("*", common_ends(fingerprint("a"), fingerprint("b")))
     for a, b, found in rows.fillna("").collect():
         ends = [len(commonprefix(pair)) for pair in ((a, b), (a[::-1], b[::-1]))]
         shorter, longer = sorted([len(a), len(b)])
@@ -33,6 +33,14 @@ def test_likeness_follows_the_common_start_and_end(spark):
         assert found == 1 if a == b else min(least, shorter) / longer <= found <= min(sum(ends), shorter) / longer < 1
 
 
+def test_a_text_edited_at_both_ends_is_far_more_alike_than_an_unrelated_one(spark):
+    texts = [prose(seed, 400) for seed in range(41)]
+    pairs = [(text, other) for text, unrelated in pairwise(texts) for other in (f"?{text[1:-1]}?", unrelated)]
+    rows = small_frame(spark, pairs, "a string, b string").select(likeness(fingerprint("a"), fingerprint("b")))
+    found = [row[0] for row in rows.collect()]
+    assert 0.9 < min(found[::2]) <= max(found[::2]) < 1 and max(found[1::2]) < 0.1
+
+
 def test_extensions_and_spans_against_slicing(spark):
     rng = random.Random(3)
     texts = [None, "", *("".join(rng.choices("a📎", [9, 1], k=rng.randrange(80))) for _ in range(30))]
