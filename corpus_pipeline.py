@@ -2,36 +2,34 @@
 
 A stage takes the session, the documents that the stage before it kept, and the data folder. All but the last give
 documents with the columns that they got. Rows without a ``doc_id`` go, rows that share one count as the one with the
-greatest text, and an empty table stays empty.
+greatest text, and an empty table stays empty. Every stage takes a text whole, however long it is, and further columns
+pass through the first four untouched, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.llm import cli
-from docketry.llm.corpus import one_per_id
+from docketry.llm.corpus import one_per_id, with_findings
 from docketry.llm.language import learn_languages
 from docketry.llm.line_dedup import remove_repeated_lines
-from docketry.llm.near_duplicates import drop_near_duplicates
+from docketry.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from docketry.llm.packing import cut_pieces, pack_pieces
 from docketry.llm.queries import PACKING_TOKENIZER, read_documents
-from docketry.llm.repeats import remove_repeats
+from docketry.llm.repeats import MIN_PASSAGE_BYTES, remove_repeats
 from docketry.llm.scratch import leaving_only_its_result, save
 from docketry.llm.tokenizing import tokenizer_file
-
-# Fifty words of ordinary prose take more bytes than this, even if they are short ones.
-MIN_PASSAGE_BYTES = 200
+from docketry.storage import SharedPath
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages in ``lang``, and drop the documents that fit none of them as a text of their length should.
 
-    Null and letterless texts go, and a null ``lang`` is no reason to go. If no document names its language there is
-    nothing to compare with, and every text with a letter stays.
+    Null and letterless texts go, and a null ``lang`` is no reason to go. If no document names its language, or the
+    column is missing, there is nothing to compare with, and every text with a letter stays.
     """
     docs = one_per_id(docs)
-    profiles = learn_languages(docs)
-    if not profiles.languages:
+    if "lang" not in docs.columns or not (profiles := learn_languages(docs)).languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(profiles.recognizes("text"))
 
@@ -42,17 +40,37 @@ def remove_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the smallest ``doc_id``. A null or wordless text is a group of its own."""
+    """Of each group of near duplicates, keep the smallest ``doc_id``. A null or wordless text is a group of its own.
+
+    Of a near copy, the stage before leaves just the few lines that differ, and those resemble nothing. So the documents
+    are first grouped by the texts that they have in the data folder, if it holds them, and then by their present ones.
+    """
+    if sf_dir and SharedPath(spark, f"{sf_dir}/documents.parquet").exists():
+        docs = _without_remains_of_copies(one_per_id(docs), read_documents(spark, sf_dir))
     return drop_near_duplicates(docs)
 
 
+@leaving_only_its_result
+def _without_remains_of_copies(docs: DataFrame, uncut: DataFrame) -> DataFrame:
+    """An uncut text belongs to a document if it has the same id and holds the document's greatest line."""
+    kept = docs.select("doc_id", F.xxhash64(F.array_max(F.split("text", "\n"))).alias("kept_line"))
+    holds_line = F.exists(F.split("row.text", "\n"), lambda line: F.xxhash64(line) == F.col("kept_line"))
+    texts = save(with_findings(uncut.select("doc_id", "text"), kept, "inner").where(holds_line).select("row.*"))
+    copies = group_near_duplicates(texts).where("component_id != doc_id")
+    return with_findings(docs, copies, "left_anti").select("row.*")
+
+
 def remove_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove every occurrence of the long passages that still repeat. Documents that have no words left go."""
     return _edited(remove_repeats(docs, MIN_PASSAGE_BYTES))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents, and give each piece with its ``ids`` a ``sequence_id`` and an ``offset``."""
+    """Tokenize the documents, and give each piece with its ``ids`` a ``sequence_id`` and an ``offset``.
+
+    A null or empty text is the end token alone, and a long one is cut into as many pieces as it needs. Pieces of equal
+    length are placed in the order of their ids. Other columns are ignored.
+    """
     return pack_pieces(cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER)))
 
 
