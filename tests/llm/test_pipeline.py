@@ -2,7 +2,7 @@ import pytest
 
 import corpus_pipeline
 from docketry.operators.relational import small_frame
-from tests.llm.corpora import ODD_TEXTS, corpus, sample_rows, untidy
+from tests.llm.corpora import ODD_TEXTS, corpus, prose, sample_rows, untidy
 from tests.llm.test_packing import count_gapless_sequences, plain_pieces
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -54,3 +54,25 @@ def test_without_any_language_only_letterless_texts_go(spark):
     docs = corpus(spark, ODD_TEXTS).selectExpr("*", "string(NULL) AS lang")
     kept = [row.text for row in sorted(corpus_pipeline.keep_known_languages(spark, docs, "").collect())]
     assert kept == [text for text in ODD_TEXTS if any(map(str.isalpha, text or ""))]
+
+
+def test_a_near_copy_of_many_lines_leaves_no_fragment(spark, tmp_path):
+    lines = [prose(seed, 12) for seed in range(40)]
+    texts = {0: "\n".join(lines), 1: "\n".join([*lines[:20], prose(99, 12), *lines[21:]]), 2: "\n".join(lines)}
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    docs = corpus_pipeline.remove_lines(spark, documents(spark, texts | {2: "another text under a known id"}), "")
+    assert docs.where("doc_id = 1").first().text == prose(99, 12)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, str(tmp_path))
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 2]
+
+
+@pytest.mark.parametrize("number", range(4))
+def test_a_very_long_clean_text_passes_a_stage_whole_even_without_a_language(spark, number):
+    text = "\n".join(prose(seed, 500) for seed in range(400))
+    assert corpus_pipeline.STAGES[number][1](spark, corpus(spark, [text]), "").collect() == [(0, text)]
+
+
+def test_packing_takes_odd_long_and_equal_texts(spark):
+    texts = dict(enumerate([*ODD_TEXTS, prose(1, 200_000), "a tie", "a tie"]))
+    rows = sorted(corpus_pipeline.pack_sequences(spark, untidy(documents(spark, texts)), "").collect())
+    assert [row[:6] for row in rows] == list(plain_pieces(texts)) and count_gapless_sequences(rows) > 100
