@@ -18,6 +18,7 @@ from docketry.llm.polyhash import PolynomialHash, PrefixHashes, longest_agreeing
 
 _SEED = 20_250_301
 _PORTION_BYTES = 128 << 10
+_SPANS_AT_ONCE = 1 << 13
 
 # Rungs are the lengths with at most four significant bits: 0, 1, ... 16, 18, ... 32, 36, and so on. A fingerprint
 # keeps the highest rungs that its text reaches, which go down to a sixteenth of its length.
@@ -109,11 +110,12 @@ def _fingerprints(texts: pa.Array) -> pa.Array:
 
 
 def _least_spans(hashes: PrefixHashes, offsets: np.ndarray) -> np.ndarray:
-    spans = mix(hashes.of_windows(_SPAN_LENGTH))
-    rows = owners(np.diff(offsets))
     least = np.full((len(offsets) - 1) * _N_BINS, np.iinfo(np.uint64).max)
-    spans[rows[: len(spans)] != rows[_SPAN_LENGTH - 1 :]] = np.iinfo(np.uint64).max
-    np.minimum.at(least, rows[: len(spans)] * _N_BINS + (spans.view(np.int64) & _N_BINS - 1), spans)
+    for first in range(0, offsets[-1], _SPANS_AT_ONCE):
+        spans = mix(hashes.of_windows(first, _SPANS_AT_ONCE, _SPAN_LENGTH))
+        rows = owners(np.diff(offsets.clip(first, first + _SPANS_AT_ONCE + _SPAN_LENGTH - 1)))
+        spans[rows[: len(spans)] != rows[_SPAN_LENGTH - 1 :]] = np.iinfo(np.uint64).max
+        np.minimum.at(least, rows[: len(spans)] * _N_BINS + (spans.view(np.int64) & _N_BINS - 1), spans)
     return least.reshape(-1, _N_BINS)
 
 

@@ -42,11 +42,11 @@ class PrefixHashes:
             hashes = hashes << 32 | _reduced(shifted * inverse_powers[starts], self.modulus)
         return hashes
 
-    def of_windows(self, length: int) -> np.ndarray:
-        """The 32 bits of the first base for the span of this length at every position where one fits."""
-        sums = self.sums[0]
+    def of_windows(self, first: int, count: int, length: int) -> np.ndarray:
+        """The 32 bits of the first base for the spans of this length at ``count`` positions, as far as they fit."""
+        sums = self.sums[0][first : first + count + length]
         shifted = _reduced(sums[length:] - sums[:-length], self.modulus)
-        return _reduced(shifted * self.inverse_powers[0][: len(shifted)], self.modulus)
+        return _reduced(shifted * self.inverse_powers[0][first : first + len(shifted)], self.modulus)
 
     def equal(self, a: np.ndarray, b: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Whether the spans at ``a`` and ``b`` hash alike. Equal spans always do."""
