@@ -2,6 +2,7 @@
 
 import json
 import math
+import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from itertools import accumulate
 from typing import Any, NamedTuple, Self
@@ -118,8 +119,10 @@ def _pieces(rows: DataFrame, n_rows: int, counts: Iterable[tuple[int, int]]) ->
 
 
 def sql_literal(value: str | int) -> str:
-    """A text or integer as SQL. Texts go as hexadecimal, so that no character of theirs needs escaping."""
-    return f"string(X'{value.encode().hex()}')" if isinstance(value, str) else f"{value}L"
+    """A text or integer as SQL. A text that might need escaping goes as hexadecimal."""
+    if not isinstance(value, str):
+        return f"{value}L"
+    return f"'{value}'" if re.fullmatch(r"[\w .:/-]*", value, re.ASCII) else f"string(X'{value.encode().hex()}')"
 
 
 class Keys(NamedTuple):
@@ -132,11 +135,11 @@ class Keys(NamedTuple):
     hot: HotKeys | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, column: str) -> Self:
+    def of(cls, rows: DataFrame, column: str, finds_hot: bool = True) -> Self:
         """For a frame that was not ``written``. One pass tells everything if the values are few, else it takes two."""
         counts = rows.groupBy(column).count().select(column, F.xxhash64(column), "count").take(MAX_LISTED_KEYS + 1)
         if len(counts) > MAX_LISTED_KEYS:
-            n_rows, hot = _sketched(rows, [column])
+            n_rows, hot = _sketched(rows, [column]) if finds_hot else (rows.count(), None)
             return cls(rows, column, n_rows, None, hot)
         n_rows = sum(count for *_, count in counts)
         hot = _pieces(rows, n_rows, (row[1:] for row in counts))
@@ -164,7 +167,7 @@ def _listable(values: list) -> list | None:
 
 def narrowed(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """Drop, while reading a large table, the rows that a batch of ``rows`` cannot join with; see ``Keys.within``."""
-    return Keys.of(rows, key).within(table)
+    return Keys.of(rows, key, finds_hot=False).within(table)
 
 
 class Written(NamedTuple):
