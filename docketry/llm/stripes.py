@@ -19,7 +19,6 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from docketry.llm.arrays import (
     binaries,
