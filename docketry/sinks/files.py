@@ -2,7 +2,6 @@
 
 import hashlib
 import re
-import uuid
 from collections.abc import Callable, Iterator
 from contextlib import nullcontext
 from functools import partial
