@@ -1,12 +1,11 @@
 """Score documents by the cross-entropy difference of two n-gram models (Moore and Lewis, 2010).
 
 The models are as large as the corpus, so they are never gathered anywhere. The corpus is cut into chunks of a few
-megabytes. Each chunk sends its distinct n-grams with their counts to the buckets that own them, each bucket answers
-with the corpus totals in the same order, and the chunk scores its documents from those answers. However common an
-n-gram is, a chunk names it once.
+megabytes. Each chunk sends its distinct n-grams with their counts up the levels of ``count_levels``, gets the corpus
+totals back in the same order, and scores its documents from those. However common an n-gram is, a chunk names it once,
+and no cell hears of it from more than a few hundred others.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,8 +15,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketry.llm.arrays import binaries, bytes_of, elements, lists, mix, owners, scatter, text_portions
+from docketry.llm.arrays import binaries, bytes_of, lists, mix, owners, text_portions
 from docketry.llm.corpus import text_or_empty
+from docketry.llm.count_levels import FAN_IN, MESSAGES, Level, answer, totals_in
 from docketry.llm.scratch import leaving_only_its_result, save
 from docketry.llm.words import hashed_words
 from docketry.settings import require
@@ -27,12 +27,10 @@ CHUNK_BYTES = 4 << 20
 # The last bits of a key tell its kind: 01 for the end token, 11 for a word, and 0 for a longer n-gram.
 _END_OF_TEXT = np.uint64(1)
 
-_CHUNKS = "is_target boolean, n_bytes long, doc_ids array<long>, offsets array<long>, packed binary"
-_QUESTIONS = "chunk long, is_target boolean, bucket long, keys array<long>, counts array<int>"
-_ANSWERS = (
-    "chunk long, bucket long, target array<long>, background array<long>, "
-    "n_words long, n_target long, n_background long"
-)
+# An n-gram is counted in the target documents and in all documents.
+_N_MODELS = 2
+
+_CHUNKS = "is_target boolean, doc_ids array<long>, offsets array<long>, packed binary"
 _SCORES = "doc_id long, is_target boolean, n_tokens long, target_loss double, background_loss double"
 
 
@@ -54,14 +52,18 @@ class NgramModel:
 
 @dataclass(frozen=True)
 class _Totals:
-    n_words: int
-    n_target: int
-    n_background: int
+    n_words: int = 0
+    n_target: int = 0
+    n_background: int = 0
 
 
 @leaving_only_its_result
 def score_cross_entropy(
-    docs: DataFrame, is_target: Column, model: NgramModel = NgramModel(), chunk_bytes: int = CHUNK_BYTES
+    docs: DataFrame,
+    is_target: Column,
+    model: NgramModel = NgramModel(),
+    chunk_bytes: int = CHUNK_BYTES,
+    fan_in: int = FAN_IN,
 ) -> DataFrame:
     """How much better a model of the target documents predicts each document than a model of all documents does.
 
@@ -87,16 +89,14 @@ def score_cross_entropy(
     rows = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"), flag)
     chunks = save(rows.mapInArrow(chunked, _CHUNKS).withColumn("chunk", F.monotonically_increasing_id()))
 
-    # A bucket gets about as many n-grams as two chunks have.
-    n_buckets = math.ceil((chunks.agg(F.sum("n_bytes")).first()[0] or 1) / (2 * chunk_bytes))
-    answers = save(_corpus_counts(chunks, model.order, n_buckets))
-    totals = _Totals(*answers.agg(F.sum("n_words"), F.sum("n_target"), F.sum("n_background")).first())
+    level = Level.first(chunks.count(), fan_in)
+    answers, sums = answer(_questions(chunks, model.order, level), level, _N_MODELS, _word_totals)
+    totals = _Totals(*sums)
 
-    def score(chunk: pa.Table, counts: pa.Table) -> pa.Table:
-        return _score_chunk(chunk, counts.sort_by("bucket"), model, totals)
+    def score(chunk: pa.Table, own_answers: pa.Table) -> pa.Table:
+        return _score_chunk(chunk, *totals_in(own_answers, _N_MODELS), model, totals)
 
-    counts = answers.select("chunk", "bucket", "target", "background")
-    losses = chunks.groupBy("chunk").cogroup(counts.groupBy("chunk")).applyInArrow(score, _SCORES)
+    losses = chunks.groupBy("chunk").cogroup(answers.groupBy("asker")).applyInArrow(score, _SCORES)
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
@@ -106,7 +106,6 @@ def _as_chunk(docs: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch(
         {
             "is_target": docs["is_target"][:1],
-            "n_bytes": [len(data) + len(docs)],
             "doc_ids": lists(docs["doc_id"], np.array([0, len(docs)])),
             "offsets": [offsets],
             "packed": [pa.compress(data, "zstd", asbytes=True)],
@@ -120,51 +119,34 @@ def _texts_in(chunks: pa.RecordBatch | pa.Table, row: int) -> pa.Array:
     return binaries(np.frombuffer(data, np.uint8), offsets).view(pa.string())
 
 
-def _corpus_counts(chunks: DataFrame, order: int, n_buckets: int) -> DataFrame:
-    """For each chunk and bucket, the ``target`` and ``background`` counts of the chunk's n-grams in ascending order."""
+def _questions(chunks: DataFrame, order: int, level: Level) -> DataFrame:
+    """Each chunk's distinct n-grams, with what it adds to their target and background counts."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, (chunk, is_target) in enumerate(zip(batch["chunk"], batch["is_target"], strict=True)):
                 keys, counts = np.unique(_ngram_keys(_texts_in(batch, row), order)[0], return_counts=True)
-                rows = scatter(_bucket_of(keys, n_buckets), keys=keys.view(np.int64), counts=counts.astype(np.int32))
-                n = len(rows["bucket"])
-                yield pa.record_batch({"chunk": pa.repeat(chunk, n), "is_target": pa.repeat(is_target, n), **rows})
-
-    return chunks.mapInArrow(ask, _QUESTIONS).groupBy("bucket").applyInArrow(_answer, _ANSWERS)
-
-
-def _answer(questions: pa.Table) -> pa.Table:
-    """Add up one bucket. Its first answer also carries the bucket's share of the vocabulary and of the token totals."""
-    keys, offsets = elements(questions["keys"])
-    counts, _ = elements(questions["counts"])
-    encoded = pa.array(keys).dictionary_encode()
-    numbers, is_word = encoded.indices.to_numpy(), encoded.dictionary.to_numpy() % 2 == 1
-    from_target = np.repeat(np.asarray(questions["is_target"]), np.diff(offsets))
-    target, background = (np.bincount(numbers, weights).astype(np.int64) for weights in (counts * from_target, counts))
-    is_first = np.arange(len(questions)) == 0
-    return pa.table(
-        {
-            "chunk": questions["chunk"],
-            "bucket": questions["bucket"],
-            "target": lists(target[numbers], offsets),
-            "background": lists(background[numbers], offsets),
-            "n_words": is_first * is_word.sum(),
-            "n_target": is_first * target[is_word].sum(),
-            "n_background": is_first * background[is_word].sum(),
-        }
-    )
+                yield level.questions_of_chunk(chunk.as_py(), keys, np.array([counts * is_target.as_py(), counts]))
 
+    return chunks.mapInArrow(ask, MESSAGES)
 
-def _score_chunk(chunk: pa.Table, answers: pa.Table, model: NgramModel, totals: _Totals) -> pa.Table:
+
+def _word_totals(keys: np.ndarray, totals: np.ndarray) -> list[int]:
+    """These keys' share of the vocabulary, of the target's tokens and of all tokens."""
+    is_word = keys % 2 == 1
+    return [int(is_word.sum()), *totals[:, is_word].sum(axis=1).tolist()]
+
+
+def _score_chunk(
+    chunk: pa.Table, target: np.ndarray, background: np.ndarray, model: NgramModel, totals: _Totals
+) -> pa.Table:
     keys, previous, lengths = _ngram_keys(_texts_in(chunk, 0), model.order)
     doc_of, is_target = owners(lengths), chunk["is_target"][0].as_py()
     _, places = np.unique(keys, return_inverse=True)
     own_counts = [_multiplicity(doc_of << 32 | place) for place in places]
     n_target = totals.n_target - is_target * lengths
 
-    def loss(column: str, holds_chunk: bool, n_tokens: np.ndarray) -> np.ndarray:
-        corpus_counts = elements(answers[column])[0]
+    def loss(corpus_counts: np.ndarray, holds_chunk: bool, n_tokens: np.ndarray) -> np.ndarray:
         scale = (n_target / np.maximum(n_tokens, 1))[doc_of]
         counts = [(corpus_counts[at] - holds_chunk * own) * scale for at, own in zip(places, own_counts, strict=True)]
         probability = (counts[0] + model.word_prior) / (n_target + model.word_prior * totals.n_words)[doc_of]
@@ -178,8 +160,8 @@ def _score_chunk(chunk: pa.Table, answers: pa.Table, model: NgramModel, totals:
             "doc_id": chunk["doc_ids"][0].values,
             "is_target": np.full(len(lengths), is_target),
             "n_tokens": lengths,
-            "target_loss": loss("target", is_target, n_target),
-            "background_loss": loss("background", True, totals.n_background - lengths),
+            "target_loss": loss(target, is_target, n_target),
+            "background_loss": loss(background, True, totals.n_background - lengths),
         }
     )
 
@@ -201,11 +183,6 @@ def _ngram_keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np
     return np.array(keys), previous, np.diff(offsets)
 
 
-def _bucket_of(keys: np.ndarray, n_buckets: int) -> np.ndarray:
-    """Buckets are ranges of keys, so answers in the order of buckets are in the order of keys."""
-    return (keys >> 32) * np.uint64(n_buckets) >> 32
-
-
 def _multiplicity(values: np.ndarray) -> np.ndarray:
     numbers = pa.array(values).dictionary_encode().indices.to_numpy()
     return np.bincount(numbers)[numbers]

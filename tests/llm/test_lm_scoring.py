@@ -9,7 +9,16 @@ from pyspark.sql import functions as F
 from docketry.llm import queries
 from docketry.llm.lm_scoring import NgramModel, score_cross_entropy
 from docketry.operators.relational import small_frame
-from tests.llm.corpora import ODD_TEXTS, corpus, prose, sample_dir, sample_rows, with_clashing_columns, words_of
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    corpus,
+    prose,
+    sample_dir,
+    sample_rows,
+    sample_texts,
+    with_clashing_columns,
+    words_of,
+)
 
 
 def events(text, order):
@@ -18,9 +27,17 @@ def events(text, order):
     return [[(tuple(tokens[at - n : at]), tokens[at]) for n in range(order)] for at in range(order, len(tokens))]
 
 
+def counts_of(texts, order):
+    """How often each event occurs in these texts, and each context."""
+    counts = Counter(event for text in texts for token in events(text, order) for event in token)
+    return counts, Counter(context for context, _ in counts.elements())
+
+
 def plain_loss(text, training, mass, n_words, model):
-    counts = Counter(event for other in training for token in events(other, model.order) for event in token)
-    contexts = Counter(context for context, _ in counts.elements())
+    return loss_under(text, *counts_of(training, model.order), mass, n_words, model)
+
+
+def loss_under(text, counts, contexts, mass, n_words, model):
     scale, bits = mass / max(contexts[()], 1), []
     for word, *longer in events(text, model.order):
         probability = (scale * counts[word] + model.word_prior) / (mass + model.word_prior * n_words)
@@ -31,14 +48,16 @@ def plain_loss(text, training, mass, n_words, model):
     return np.mean(bits)
 
 
-@pytest.mark.parametrize("model", [NgramModel(), NgramModel(order=1), NgramModel(order=3, context_prior=2)])
-def test_losses_equal_those_of_models_trained_without_each_document(spark, model):
+@pytest.mark.parametrize(
+    ("model", "fan_in"), [(NgramModel(), 512), (NgramModel(order=1), 3), (NgramModel(order=3, context_prior=2), 2)]
+)
+def test_losses_equal_those_of_models_trained_without_each_document(spark, model, fan_in):
     rng = random.Random(1)
     texts = [*ODD_TEXTS, *(prose(n, rng.randrange(40), vocabulary=rng.choice([4, 12])) for n in range(40))]
     rows = [(n or None, text, rng.choice([True, False, None])) for n, text in enumerate(texts)]
     rows += rows[-3:]
     docs = with_clashing_columns(small_frame(spark, rows, "doc_id long, text string, wanted boolean"))
-    found = score_cross_entropy(docs, F.col("wanted"), model, chunk_bytes=300).collect()
+    found = score_cross_entropy(docs, F.col("wanted"), model, chunk_bytes=300, fan_in=fan_in).collect()
 
     n_words = len({word for text in texts for word in words_of(text)}) + 1
     assert Counter(row.doc_id for row in found) == Counter(row[0] for row in rows)
@@ -52,6 +71,26 @@ def test_losses_equal_those_of_models_trained_without_each_document(spark, model
         assert row[3:] == pytest.approx((*losses, losses[0] - losses[1]))
 
 
+def test_sample_scores_equal_those_of_plain_counters(spark):
+    model, texts = NgramModel(), sample_texts()
+    good = {row["doc_id"] for row in sample_rows("labels") if row["quality"] == 1 and row["toxic"] != 1} & set(texts)
+    target, background = (counts_of([texts[doc_id] for doc_id in ids], model.order) for ids in (good, texts))
+    n_words = sum(context == () for context, _ in background[0])
+
+    found = queries.quality_scores(spark, sample_dir()).collect()
+    assert sorted(row[:2] for row in found) == [(doc_id, doc_id in good) for doc_id in sorted(texts)]
+    for row in found:
+        text = texts[row.doc_id]
+        own = counts_of([text], model.order)
+        holders = [pair for trained in [background] + [target] * row.is_target for pair in zip(trained, own)]
+        for counter, part in holders:
+            counter.subtract(part)
+        losses = [loss_under(text, *trained, target[1][()], n_words, model) for trained in (target, background)]
+        assert row[2:] == pytest.approx((len(words_of(text)) + 1, *losses, losses[0] - losses[1]))
+        for counter, part in holders:
+            counter.update(part)
+
+
 def test_documents_labelled_as_bad_score_worse_than_good_ones(spark):
     scores = {row.doc_id: row.score for row in queries.quality_scores(spark, sample_dir()).collect()}
     assert len(scores) == len(sample_rows("documents"))
