@@ -3,7 +3,8 @@
 A line is the set of its words, rarest first. Similar lines share a token within their short prefixes.
 
 1. Every prefix token sends a small posting to the task that owns the token. Length, position and bitmap filters there
-   rule out almost all pairs. Lines that the remaining pairs connect form a group; pairs themselves never leave a task.
+   rule out almost all pairs, and a long list is first split by the second token that its lines may share. Lines that
+   the remaining pairs connect form a group; pairs themselves never leave a task.
 2. Only lines in a group fetch their text. Each group is joined with itself in the order of the corpus, with the Jaccard
    similarity verified, and the search for a line ends at its first match.
 3. A large group is dealt into blocks. The few lines that match nothing in their own block then meet all other blocks.
@@ -21,9 +22,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.llm.arrays import elements, mix, ranges, run_offsets, scatter, text_portions, unite
+from docketry.llm.arrays import binaries, bytes_of, elements, mix, offsets_of, ranges, scatter, text_portions
 from docketry.llm.corpus import one_per_id, texts_of, with_findings
 from docketry.llm.groups import against_all_members, in_blocks, map_groups, with_enough_left
+from docketry.llm.posting_lists import MARK, Postings, connect_candidates, list_starts, marks_of, n_followers
 from docketry.llm.scratch import leaving_only_its_result, save
 from docketry.llm.token_sets import PORTION_BYTES, JaccardThreshold, RarityOrder, TokenSets
 from docketry.llm.words import hashed_words
@@ -33,11 +35,10 @@ SIMILARITY = 0.8
 LINES_PER_BLOCK = 2048
 POSTINGS_PER_BUCKET = 250_000
 
-_STEPS_BETWEEN_UNIONS = 16
 _LINE = ["doc_id", "line_no"]
 _POSTINGS = (
     "bucket long, token array<long>, doc_id array<long>, line_no array<int>, size array<int>, position array<int>, "
-    "low_bits array<long>, high_bits array<long>"
+    "low_bits array<long>, high_bits array<long>, followers binary"
 )
 
 _SetsOf = Callable[[pa.Array], TokenSets]
@@ -156,20 +157,34 @@ def _postings(
             low, high = (sets.parity(bit * half)[set_of[line]] for half in (~is_high, is_high))
             bucket = np.where((token > rare) | (size == 0), names[line], token) % np.uint64(n_buckets)
             columns = {"token": token.view(np.int64), "doc_id": doc_id[line], "line_no": line_no[line], "size": size}
-            yield pa.record_batch(scatter(bucket, **columns, position=position, low_bits=low, high_bits=high))
+            columns |= {"position": position, "low_bits": low, "high_bits": high}
+            bundles = scatter(bucket, **columns, set_start=sets.offsets[set_of[line]])
+            yield pa.record_batch(_with_followers(bundles, sets, threshold))
+
+
+def _with_followers(bundles: dict[str, pa.Array], sets: TokenSets, threshold: JaccardThreshold) -> dict[str, pa.Array]:
+    """In place of each posting's ``set_start``, the marks of its followers, in one string of bytes for each bundle."""
+    columns = dict(bundles)
+    set_start, offsets = elements(columns.pop("set_start"))
+    size, position = (elements(columns[name])[0].astype(np.int64) for name in ("size", "position"))
+    lengths = n_followers(size, size - position, threshold)
+    marks = marks_of(sets.tokens)[ranges(set_start + position + 1, lengths)]
+    return columns | {"followers": binaries(marks.view(np.uint8), offsets_of(lengths)[offsets] * MARK.itemsize)}
 
 
 def _group_postings(postings: pa.Table, threshold: JaccardThreshold, rare: int) -> pa.Table:
-    columns = {name: elements(postings[name])[0] for name in postings.column_names if name != "bucket"}
+    columns = {name: elements(postings[name])[0] for name in set(postings.column_names) - {"bucket", "followers"}}
     group, size = columns["token"].view(np.uint64).copy(), columns["size"].astype(np.int64)
     is_member = (group > rare) | (size == 0)
     rest = size - columns["position"]
+    marks = bytes_of(postings["followers"].combine_chunks())[0].view(MARK)
+    first_mark = offsets_of(n_followers(size, rest, threshold))
 
     rows = np.flatnonzero(~is_member)
     rows = rows[np.lexsort((size[rows], group[rows]))]
-    rows = rows[threshold.is_met(rest[rows], size[rows], size[rows][_list_starts(group[rows])])]
+    rows = rows[threshold.is_met(rest[rows], size[rows], size[rows][list_starts(group[rows])])]
     bits = (columns[name][rows].view(np.uint64) for name in ("low_bits", "high_bits"))
-    roots = _connect_candidates(group[rows], size[rows], rest[rows], *bits, threshold)
+    roots = connect_candidates(Postings(group[rows], size[rows], rest[rows], *bits), marks, first_mark[rows], threshold)
 
     # A group is named after a line, not its token, so lines that share many prefix tokens are still one group.
     least_names = np.full(len(rows), np.iinfo(np.uint64).max)
@@ -179,51 +194,6 @@ def _group_postings(postings: pa.Table, threshold: JaccardThreshold, rare: int)
     return pa.table({"group": group.view(np.int64), **lines, "size": size, "rest": rest}).filter(is_member)
 
 
-def _list_starts(token: np.ndarray) -> np.ndarray:
-    """For each of the sorted postings, the first one of its token."""
-    offsets = run_offsets(token)
-    return offsets[:-1].repeat(np.diff(offsets))
-
-
-def _connect_candidates(
-    token: np.ndarray,
-    size: np.ndarray,
-    rest: np.ndarray,
-    low_bits: np.ndarray,
-    high_bits: np.ndarray,
-    threshold: JaccardThreshold,
-) -> np.ndarray:
-    """Connect the postings, sorted by token and size, that no filter tells apart. Gives the root of each one.
-
-    All postings first try the shortest line of their token, and then step together through their longer partners. They
-    skip runs of partners that they are connected with already, so a crowd of near copies costs no more than its size.
-    """
-
-    def possible(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        # Each token flips one of 128 bits, so every bit that differs is a token that only one of the lines has.
-        n_apart = np.bitwise_count(low_bits[a] ^ low_bits[b]) + np.bitwise_count(high_bits[a] ^ high_bits[b])
-        most_shared = np.minimum((size[a] + size[b] - n_apart) // 2, np.minimum(rest[a], rest[b]))
-        passes = threshold.is_met(most_shared, size[a], size[b])
-        return np.array([a[passes], b[passes]])
-
-    n, starts = len(token), _list_starts(token)
-    longest = np.clip(threshold.largest_partner(size, rest), 0, size.max(initial=0))
-    stop = np.searchsorted(starts << 32 | size, starts << 32 | longest, side="right")
-    roots, run_end = np.arange(n), np.arange(1, n + 1)
-    a, b, links, step = roots, run_end, [possible(starts, roots)], 0
-    while len(a):
-        within_length = b < stop[a]
-        a, b, step = a[within_length], b[within_length], step + 1
-        if (found := possible(a, b)).size or not links:
-            links.append(found)
-        if step.bit_count() == 1 or len(links) > _STEPS_BETWEEN_UNIONS or not len(a):
-            roots, links = unite(roots, *np.hstack(links)), []
-            runs = run_offsets(roots)
-            run_end = runs[1:].repeat(np.diff(runs))
-        b = np.where(roots[a] == roots[b], run_end[b], b + 1)
-    return roots
-
-
 def _join_cells(
     rows: pa.RecordBatch, cells: np.ndarray, sets_of: _SetsOf, threshold: JaccardThreshold
 ) -> pa.RecordBatch:

@@ -52,6 +52,14 @@ def test_crowds_of_lines_around_the_threshold(spark, similarity, limits):
     assert sorted(found.collect()) == repeated_lines(texts, similarity)
 
 
+def test_long_posting_lists_of_a_small_vocabulary(spark):
+    rng = random.Random(2)
+    lines = [prose(n, rng.randrange(1, 25), vocabulary=30) for n in range(2500)]
+    lines += [edited(rng, line, 2, vocabulary=30) for line in lines[::5]]
+    texts = {doc_id: "\n".join(lines[doc_id::300]) for doc_id in range(300)}
+    assert sorted(find_repeated_lines(corpus(spark, texts), per_bucket=4000).collect()) == repeated_lines(texts)
+
+
 def test_a_line_and_its_variants_in_every_document(spark):
     common = prose(0, 30)
     texts = [f"{prose(n + 1, 12)}\n{common} only{n}\n{common}" for n in range(6000)]
