@@ -1,6 +1,7 @@
 import re
 import zlib
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pytest
@@ -37,19 +38,41 @@ def varied_prose():
     return [(row["lang"], row["text"]) for row in sample_rows("documents") if len(set(row["text"].split())) >= 150]
 
 
-def plain_profile(text):
-    def letter_vector(letter):
-        words = np.arange(language.DIMENSIONS // 64, dtype=np.uint64) | np.uint64(ord(letter) << 32)
-        return 1 - 2 * np.unpackbits(mix(words).view(np.uint8)).astype(int)
+@cache
+def letter_vector(letter, shift):
+    words = np.arange(language.DIMENSIONS // 64, dtype=np.uint64) | np.uint64(ord(letter) << 32)
+    return np.roll(1 - 2 * np.unpackbits(mix(words).view(np.uint8)).astype(np.int32), shift)
 
+
+def trigrams_of(text):
     letters = "\0" + "\0".join(re.findall(r"[^\W\d_]+", text.lower())) + "\0"
+    return zip(letters, letters[1:], letters[2:], strict=False)
+
+
+def plain_profile(*texts):
     profile = sum(
-        round(8 * count**0.5) * np.roll(letter_vector(a), 128) * np.roll(letter_vector(b), 64) * letter_vector(c)
-        for (a, b, c), count in Counter(zip(letters, letters[1:], letters[2:], strict=False)).items()
+        round(8 * count**0.5) * letter_vector(a, 128) * letter_vector(b, 64) * letter_vector(c, 0)
+        for (a, b, c), count in Counter(trigram for text in texts for trigram in trigrams_of(text)).items()
     )
     return profile / np.linalg.norm(profile)
 
 
+def test_sample_predictions_equal_those_of_plain_profiles(spark):
+    docs = {row["doc_id"]: row for row in sample_rows("documents")}
+    learned = [row for i, row in docs.items() if zlib.crc32(str(i).encode()) % 3 != 1 and row["lang"] is not None]
+    names = sorted({row["lang"] for row in learned})
+    prototypes = np.array([plain_profile(*(row["text"] for row in learned if row["lang"] == name)) for name in names])
+
+    found = queries.document_languages(spark, sample_dir()).collect()
+    assert sorted(row.doc_id for row in found) == sorted(docs)
+    for row in found:
+        text, expected = docs[row.doc_id]["text"], ("und", 0)
+        if any(map(str.isalpha, text)):
+            cosines = (prototypes * plain_profile(text)).sum(axis=1)
+            expected = names[cosines.argmax()], pytest.approx(max(cosines.max(), 0), abs=1e-6)
+        assert (row.lang_pred, row.score) == expected
+
+
 def test_held_out_accuracy(spark):
     truth = {row["doc_id"]: row["lang"] for row in sample_rows("documents")}
     rows = queries.document_languages(spark, sample_dir()).collect()
