@@ -6,10 +6,11 @@ and holds about as many keys as one chunk. The last level has one region and the
 way the questions came. Keys are evenly spread 64-bit hashes, and only travel upwards.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
-from itertools import count, pairwise
+from itertools import pairwise
 from typing import Self
 
 import numpy as np
@@ -20,7 +21,7 @@ from docketry.llm.arrays import mix, run_offsets, run_starts
 from docketry.llm.scratch import save
 from docketry.settings import require
 
-FAN_IN = 512
+FAN_IN = 128
 
 MESSAGES = "cell long, asker long, n_keys long, packed binary"
 
@@ -30,22 +31,24 @@ Summary = Callable[[np.ndarray, np.ndarray], list[int]]
 
 @dataclass(frozen=True)
 class Level:
-    """The cells of one level. Each hears from ``fan`` askers or fewer on average."""
+    """The cells of one level. Each hears from ``fan_in`` askers or fewer on average.
+
+    Regions are as large as that allows, because the more askers a cell has, the more of their keys coincide.
+    """
 
     n_regions: int
     n_ranges: int
-    fan: int
+    fan_in: int
 
     @classmethod
     def first(cls, n_chunks: int, fan_in: int = FAN_IN) -> Self:
-        """The lowest of the fewest levels, two at least, that gather this many chunks within ``fan_in``."""
+        """The level that this many chunks ask. It is never the last, so a small corpus takes a large one's way."""
         require(fan_in >= 2, "a cell must be able to hear from two askers")
-        depth = next(depth for depth in count(2) if fan_in**depth >= n_chunks)
-        fan = next(fan for fan in count(2) if fan**depth >= n_chunks)
-        return cls(fan ** (depth - 1), fan, fan)
+        return cls(max(n_chunks, 1), 1, fan_in).above(least_regions=2)
 
-    def above(self) -> Self:
-        return type(self)(self.n_regions // self.fan, self.n_ranges * self.fan, self.fan)
+    def above(self, least_regions: int = 1) -> Self:
+        n_regions = max(least_regions, math.ceil(self.n_regions / self.fan_in))
+        return type(self)(n_regions, self.n_ranges * math.ceil(self.n_regions / n_regions), self.fan_in)
 
     def questions_of_chunk(self, chunk: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         """``MESSAGES`` for a chunk's ascending, distinct ``keys``. ``counts`` has a row for each kind of count."""

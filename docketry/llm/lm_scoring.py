@@ -3,7 +3,7 @@
 The models are as large as the corpus, so they are never gathered anywhere. The corpus is cut into chunks of a few
 megabytes. Each chunk sends its distinct n-grams with their counts up the levels of ``count_levels``, gets the corpus
 totals back in the same order, and scores its documents from those. However common an n-gram is, a chunk names it once,
-and no cell hears of it from more than a few hundred others.
+and no cell hears of it much more often than ``fan_in`` times.
 """
 
 from collections.abc import Iterator

@@ -29,14 +29,17 @@ def test_every_chunk_learns_the_totals_of_its_keys(spark, fan_in):
         assert totals.tolist() == [expected[key] for key in keys.tolist()]
 
 
-@pytest.mark.parametrize(("n_chunks", "depth"), [(0, 2), (1, 2), (FAN_IN**2, 2), (FAN_IN**2 + 1, 3), (50_000_000, 3)])
+@pytest.mark.parametrize(("n_chunks", "depth"), [(0, 2), (1, 2), (FAN_IN**2, 2), (FAN_IN**2 + 1, 3), (50_000_000, 4)])
 def test_levels_are_added_so_that_the_fan_stays_bounded(n_chunks, depth):
-    level = Level.first(n_chunks)
-    assert level.fan <= FAN_IN
-    assert level.n_regions * level.n_ranges == level.fan**depth >= n_chunks
+    level, n_below = Level.first(n_chunks), n_chunks
+    for levels_left in reversed(range(depth)):
+        assert (level.n_regions == 1) == (levels_left == 0)
+        assert n_below <= FAN_IN * level.n_regions
+        assert level.n_regions * level.n_ranges >= n_chunks
+        level, n_below = level.above(), level.n_regions
 
 
 def test_a_key_of_every_chunk_is_spread_over_all_regions():
-    level, key, count = Level.first(10_000), np.ones(1, np.uint64), np.ones((1, 1), np.int64)
+    level, key, count = Level.first(10_000, 100), np.ones(1, np.uint64), np.ones((1, 1), np.int64)
     heard = Counter(level.questions_of_chunk(n << 33, key, count)["cell"][0].as_py() for n in range(10_000))
     assert len(heard) == 100 and max(heard.values()) < 150
