@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from docketry.indexes.mirrors import OcrRows
 from docketry.operators import kv_csv, matching, replies, results
 from docketry.operators.matching import REQUEST
-from docketry.operators.relational import salted_join, spread
+from docketry.operators.relational import salted_join, spread, written
 from docketry.plans import stages
 from docketry.plans.field_matching import current_requests
 from docketry.run import Run
@@ -87,12 +87,13 @@ def extract_fields_from_csv(spark: SparkSession, data_dir: str, settings: Settin
     """
     run = Run(spark, data_dir, settings, reads=[TASK_REQUESTS, KV_FILES, REFERENCE_WEIGHTS])
     files = run.read(KV_FILES).where(kv_csv.is_kv_file("file_name"))
-    tasks = matching.judge_tasks(run.read(TASK_REQUESTS), "match_csv")
+    queued = matching.judge_tasks(run.read(TASK_REQUESTS), "match_csv")
+    tasks, _, hot = written(queued.dropDuplicates(["task_id"]), "file_name")
     winners = matching.winning_tasks(tasks)
 
     def quarantine_tasks() -> None:
         present = files.selectExpr("file_name", "true AS has_file")
-        located = salted_join(tasks.dropDuplicates(["task_id"]), present, "file_name", spread_by="task_id")
+        located = salted_join(tasks, present, "file_name", spread_by="task_id", hot=hot)
         reason = F.expr("coalesce(reason, IF(has_file, NULL, 'File cannot be found'))")
         run.quarantine(TASK_REQUESTS, located.withColumn("reason", reason))
 
