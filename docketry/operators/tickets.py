@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from docketry.functions.instants import minutes_after, utc_date
 from docketry.functions.json_edits import json_value, with_members_put
 from docketry.functions.names import stem
-from docketry.operators.relational import latest, narrowed, salted_join
+from docketry.operators.relational import HotKeys, Keys, latest, narrowed, salted_join
 from docketry.operators.results import IMAGE_URL, judge_result_files, with_total_weight
 from docketry.schemas import TICKETS
 from docketry.settings import Settings
@@ -25,14 +25,16 @@ def documents_named(events: DataFrame) -> DataFrame:
     return events.where("file_name != ''").select(stem("file_name").alias("doc_id"))
 
 
-def find_images(documents: DataFrame, images: DataFrame) -> DataFrame:
+def find_images(documents: DataFrame, images: DataFrame, ids: Keys | None = None) -> DataFrame:
     """For each distinct ``doc_id``, count the image names that start with it, and give the one image or an ``error``.
 
     The prefixes of the names are aggregated before they are joined, so even an id that starts every name costs one
-    row. A name that is listed twice is counted twice, but is still one image.
+    row. A name that is listed twice is counted twice, but is still one image. A caller that already knows the
+    documents' ``ids`` spares the passes that count them.
     """
+    prefixes = possible_documents(images, id_shapes(documents))
     found = (
-        narrowed(possible_documents(images, id_shapes(documents)), documents, "doc_id")
+        (ids.within(prefixes) if ids else narrowed(prefixes, documents, "doc_id"))
         .groupBy("doc_id")
         .agg(
             F.expr("count(*) AS n"),
@@ -82,10 +84,11 @@ def _opening(text: str) -> Column:
     return F.expr(f"shiftleft(1L, pmod(hash(left({text}, 3)), 64))")
 
 
-def judge_loads(events: DataFrame, found_images: DataFrame) -> DataFrame:
+def judge_loads(events: DataFrame, found_images: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Result file events with their ``image_name`` or, if they cannot be loaded, the ``reason``."""
     named = events.withColumn("doc_id", stem("file_name"))
-    located = salted_join(named, found_images.select("doc_id", "image_name", "error"), "doc_id", spread_by="event_id")
+    images = found_images.select("doc_id", "image_name", "error")
+    located = salted_join(named, images, "doc_id", spread_by="event_id", hot=hot)
     return judge_result_files(located).withColumn("reason", F.coalesce("reason", "error")).drop("error")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from docketry.extractors import Extractors
 from docketry.indexes.used_names import UsedNames
 from docketry.operators import matching, naming, results, tickets
-from docketry.operators.relational import Keys, salted_join
+from docketry.operators.relational import HotKeys, Keys, salted_join
 from docketry.operators.validation import CALL
 from docketry.operators.weights import pass_band
 from docketry.run import Run
@@ -157,18 +157,18 @@ def store_changed_results(run: Run, resolved: DataFrame) -> None:
     table.upsert(results.changed_results(assembled, table.read_for(resolved)) if table.exists() else assembled)
 
 
-def judge_loads(run: Run, events: DataFrame, found_images: DataFrame) -> DataFrame:
+def judge_loads(run: Run, events: DataFrame, found_images: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Result file events with their ticket or, if they are rejected, their ``reason`` and their text."""
-    judged = tickets.with_ticket(tickets.judge_loads(events, found_images), run.settings)
+    judged = tickets.with_ticket(tickets.judge_loads(events, found_images, hot), run.settings)
     return materialize(judged.withColumn("file_text", F.expr("IF(reason IS NULL, NULL, file_text)")))
 
 
-def load_results(run: Run, events: DataFrame, found_images: DataFrame) -> DataFrame:
+def load_results(run: Run, events: DataFrame, found_images: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Upsert a ticket for each document with a loadable result file, and quarantine the other events.
 
     Returns the events, with a ``reason`` for the rejected ones.
     """
-    judged = judge_loads(run, events, found_images).withColumns(results.as_of(*results.VERSION_ORDER))
+    judged = judge_loads(run, events, found_images, hot).withColumns(results.as_of(*results.VERSION_ORDER))
     run.together(
         lambda: run.quarantine(RESULT_FILES, judged),
         lambda: run.stored(TICKETS).upsert(tickets.newest_tickets(judged.where("reason IS NULL"))),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from docketry.functions.names import stem
 from docketry.operators import history, results, tickets
-from docketry.operators.relational import latest, spread
+from docketry.operators.relational import latest, spread, written
 from docketry.operators.results import IMAGE_URL, VERSION_ORDER
 from docketry.operators.validation import status_code
 from docketry.plans import stages
@@ -30,7 +30,10 @@ def load_tickets(spark: SparkSession, data_dir: str, settings: Settings | None =
 
 
 def _loaded_tickets(run: Run) -> DataFrame:
-    stages.load_results(run, run.read_once(RESULT_FILES), _found_images(run))
+    """One pass over the file names tells how many documents there are and which are hot; a second reads the texts."""
+    names = written(run.read(RESULT_FILES).select("file_name", stem("file_name").alias("doc_id")), "doc_id")
+    images = tickets.find_images(tickets.documents_named(names.rows), run.read(IMAGE_OBJECTS), names.keys("doc_id"))
+    stages.load_results(run, run.read_once(RESULT_FILES), images, names.hot)
     return run.stored(TICKETS).read()
 
 
