@@ -91,8 +91,9 @@ def _settle_documents(run: Run, new_images: DataFrame) -> None:
         stored.upsert(rows)
 
     def load() -> None:
-        images = tickets.find_images(readable, run.stored(CATALOG).read_versions(ranges.under(ids)))
-        judged = stages.judge_loads(run, readable.drop("rows", "fields"), images)
+        images = tickets.find_images(readable, run.stored(CATALOG).read_versions(ranges.under(ids)), ids)
+        # Each document is one row here, so none can be hot.
+        judged = stages.judge_loads(run, readable.drop("rows", "fields"), images, hot={})
         run.together(
             lambda: store(TICKETS, judged.where("reason IS NULL")),
             lambda: run.quarantine(RESULT_FILES, judged, may_recur=True),

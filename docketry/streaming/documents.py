@@ -183,8 +183,8 @@ def _ticket_loader(run: Run) -> Callable[[Run, DataFrame], DataFrame]:
 
     def load(run: Run, events: DataFrame) -> DataFrame:
         documents = tickets.documents_named(events)
-        images = all_images.under(Keys.of(documents, "doc_id"))
-        return stages.load_results(run, events, tickets.find_images(documents, images))
+        ids = Keys.of(documents, "doc_id", finds_hot=False)
+        return stages.load_results(run, events, tickets.find_images(documents, all_images.under(ids), ids))
 
     return load
 
