@@ -1,14 +1,17 @@
 """A larger backlog of files makes larger batches, not more of them. The files' contents are made up."""
 
+import hashlib
 from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
+from docketry.object_store import Folder
 from docketry.schemas import KV_FILES, TICKETS
 from docketry.settings import Location, Settings, SettingsError
 from docketry.streaming import arrivals
 from docketry.streaming.documents import stream_watch_result_folder
+from docketry.streaming.images import stream_store_image_files
 from tests.odd_rows import GOOD, at
 from tests.tables import write_tables
 from tests.test_arrivals import streamed
@@ -49,3 +52,22 @@ def test_thousands_of_results_are_loaded_in_the_batches_asked_for(spark, tmp_pat
     assert n_batches(settings) == 2
     assert sorted(ledger.collect()) == [(f"{doc_id}.json", 1, GOOD, len(GOOD), f"{doc_id}.png") for doc_id in ids]
     assert stored(TICKETS).count() == len(ids)
+
+
+def test_thousands_of_uploads_are_stored_in_the_batches_asked_for(spark, tmp_path, settings):
+    texts, store = {f"{number}.jpg": str(number) for number in range(3100)}, tmp_path / "store"
+    uploads = folder_of(tmp_path / "uploads", texts)
+    settings = replace(settings, upload_folder=uploads, image_store=str(store), backlog_batches=1)
+    ledger = stream_store_image_files(spark, write_tables(tmp_path / "data"), settings).collect()
+    assert n_batches(settings) == 1
+    kept = sorted((row.file_name, (store / row.mapped_name).read_text(), row.stored_sha256) for row in ledger)
+    assert kept == sorted((name, text, hashlib.sha256(text.encode()).hexdigest()) for name, text in texts.items())
+
+
+def test_drafts_that_lie_apart_are_never_listed_and_leave_nothing_behind(tmp_path):
+    folder = Folder(f"file:{tmp_path}")
+    with folder.drafting_apart(), folder.replacing("gate/a.jpg") as stream:
+        stream.write(b"a")
+        assert len(list(tmp_path.glob(".draft-*/*"))) == 1 and not list(folder.walk())
+    assert sorted(tmp_path.rglob("*")) == [tmp_path / "gate", tmp_path / "gate/a.jpg"]
+    assert folder.read("gate/a.jpg") == b"a"
