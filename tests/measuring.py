@@ -14,9 +14,9 @@ def _scans(plan):
 
 
 @contextmanager
-def rows_read(spark):
-    """Gives a function that tells, after the block, how many rows its scans have read from paths that hold a text."""
-    context, by_location = spark.sparkContext, Counter()
+def _logged_events(spark):
+    """Gives a list that holds, after the block, the events of the block."""
+    context, events = spark.sparkContext, []
     [log] = Path(context.getConf().get("spark.eventLog.dir")).glob(f"{context.applicationId}*")
 
     def flushed_size():
@@ -24,11 +24,30 @@ def rows_read(spark):
         return log.stat().st_size
 
     start = flushed_size()
-    yield lambda part: sum(n_rows for location, n_rows in by_location.items() if part in location)
+    yield events
     end = flushed_size()
     with log.open("rb") as file:
         file.seek(start)
-        events = [json.loads(line) for line in file.read(end - start).split(b"\n")[:-1] if line.startswith(b'{"Event"')]
+        lines = file.read(end - start).split(b"\n")[:-1]
+    events += [json.loads(line) for line in lines if line.startswith(b'{"Event"')]
+
+
+@contextmanager
+def rows_shuffled(spark):
+    """Gives a list that holds, after the block, how many rows each of its tasks has read from a shuffle."""
+    by_task = []
+    with _logged_events(spark) as events:
+        yield by_task
+    tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
+    by_task += [task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks]
+
+
+@contextmanager
+def rows_read(spark):
+    """Gives a function that tells, after the block, how many rows its scans have read from paths that hold a text."""
+    by_location = Counter()
+    with _logged_events(spark) as events:
+        yield lambda part: sum(n_rows for location, n_rows in by_location.items() if part in location)
     locations = dict(scan for event in events if "sparkPlanInfo" in event for scan in _scans(event["sparkPlanInfo"]))
     for event in (event for event in events if event["Event"] == "SparkListenerTaskEnd"):
         for metric in event["Task Info"]["Accumulables"]:
