@@ -58,3 +58,12 @@ def test_each_range_is_written_by_a_task_of_its_own(spark, tmp_path, monkeypatch
     sizes = sorted(size for _, size in spark.read.parquet(path).groupBy("range_start").count().collect())
     assert sorted(filter(None, by_task)) == sizes
     assert sum(sizes) == 20_000 and len(sizes) == len(borders) + 1 > 10
+
+
+def test_the_scan_stream_indexes_long_responses_in_several_tasks(spark, long_responses, settings):
+    with rows_shuffled(spark) as by_task:
+        rows = documents.stream_process_images(spark, long_responses, replace(settings, backlog_batches=1))
+    lengths = rows.selectExpr("doc_id", "row_idx", "length(field_value)").collect()
+    assert sorted(lengths) == [("a", 0, 8), ("a", 1, 100_000)]
+    assert len(list(Path(settings.output_dir, "indexes/ocr_responses").rglob("range_end=*"))) >= 3
+    assert max(by_task) < N_RESPONSES / 2
