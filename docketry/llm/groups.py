@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from docketry.llm.arrays import portions, run_offsets
 from docketry.llm.scratch import save
 from docketry.llm.token_sets import JaccardThreshold
-from docketry.operators.relational import salted_join, shuffle_partitions
+from docketry.operators.relational import hot_keys, salted_join, shuffle_partitions, sql_literal
 
 _ROWS_PER_CALL = 2048
 
@@ -46,16 +46,18 @@ def map_groups(
     return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
 
 
-def in_blocks(members: DataFrame, capacity: int, min_members: int = 2) -> DataFrame:
+def in_blocks(members: DataFrame, capacity: int, min_members: int = 2, crowds_stay: bool = False) -> DataFrame:
     """Deal the members of each ``group`` into blocks whose ``weight`` adds up to about ``capacity`` at most.
 
     ``member`` tells the rows of a group apart. Adds the columns ``block`` and ``n_blocks``, and leaves out the groups
-    with fewer than ``min_members``.
+    with fewer than ``min_members``. If ``crowds_stay``, the members of the largest groups are not shuffled to learn
+    their block. That takes a further scan, which pays where members may be wide.
     """
     sizes = members.groupBy("group").agg(F.sum("weight").alias("total"), F.count("*").alias("n_members"))
     sizes = sizes.where(F.col("n_members") >= min_members)
     counts = sizes.select("group", F.ceil(F.col("total") / _balanced(capacity, sizes)).alias("n_blocks"))
-    sized = _with_group_figures(members.drop("block", "n_blocks"), counts)
+    with_figures = _with_figures_sent_to_crowds if crowds_stay else _with_group_figures
+    sized = with_figures(members.drop("block", "n_blocks"), counts)
     return sized.withColumn("block", F.expr("pmod(xxhash64(group, member, n_blocks), n_blocks)"))
 
 
@@ -97,6 +99,15 @@ def _with_group_figures(members: DataFrame, figures: DataFrame) -> DataFrame:
     return salted_join(members, figures.hint("shuffle_hash"), "group", spread_by="member", how="inner")
 
 
+def _with_figures_sent_to_crowds(members: DataFrame, figures: DataFrame) -> DataFrame:
+    """Hot groups are bounded in number, so their one row each is broadcast. Only the other groups are shuffled."""
+    if not (hot := hot_keys(members, "group")):
+        return members.join(figures.hint("shuffle_hash"), "group")
+    is_crowd = F.expr(f"xxhash64(group) IN ({', '.join(map(sql_literal, hot))})")
+    crowds = members.where(is_crowd).join(F.broadcast(figures.where(is_crowd)), "group")
+    return members.where(~is_crowd).join(figures.hint("shuffle_hash"), "group").union(crowds)
+
+
 def _balanced(capacity: int, sizes: DataFrame) -> int:
     """A block is kept below the capacity if that is more than a task's share of all weight."""
     share = (sizes.agg(F.sum("total")).first()[0] or 0) // shuffle_partitions(sizes)

@@ -116,7 +116,8 @@ def _repeated_spans(texts: DataFrame, window: int, per_block: int) -> DataFrame:
 
 
 def _blocked(pieces: DataFrame, per_block: int) -> DataFrame:
-    return in_blocks(pieces.withColumns({"member": F.hash("doc_id", "start"), "weight": F.lit(1)}), per_block)
+    members = pieces.withColumns({"member": F.hash("doc_id", "start"), "weight": F.lit(1)})
+    return in_blocks(members, per_block, crowds_stay=True)
 
 
 def _regrouped(pieces: DataFrame, window: int, width: int) -> DataFrame:
