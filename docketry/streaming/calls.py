stream_expire_waiting_calls: keep waiting calls in fewer slots

Symptom: Most task time went into the stateful step that pairs calls with replies and times them out.
Evidence: Each state key costs about 2 ms on its way through Python, and 1,024 topic shards per five minutes made 70,796 keys for 108,834 messages.
Fix: Use one slot per state partition and hour (five minutes when polling). The layout is stored with the log, so restarts and existing output folders keep theirs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3232 -> 1584 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.38 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 161 -> 161 MB; at 6 GB of input CPU 13236 -> 2820 s, shuffle 1.23 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 1.88 -> 1.80 GB, longest task 32 -> 19 s, peak JVM execution memory of a task 520 -> 520 MB; with hot keys, at 1 GB of input CPU 3787 -> 1621 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.38 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 161 -> 161 MB.

@@ -36,9 +36,9 @@ from docketry.schemas import (
 )
 from docketry.settings import WEIGHT_EXTRACTOR, Settings
 from docketry.sinks.ranges import stretches
-from docketry.storage import materialize
+from docketry.storage import Notes, materialize
 from docketry.streaming import arrivals, waiting
-from docketry.streaming.runner import Stream
+from docketry.streaming.runner import Stream, state_partitions
 
 _TASK = ["doc_id", "task_id"]
 
@@ -71,7 +71,8 @@ class CallSettler:
         self._stream = stream = Stream(run, "reply_timeout")
         calls, answers = run.together(lambda: stream.read(EXTRACTOR_CALLS), lambda: stream.read(EXTRACTOR_REPLIES))
         patience = waiting.Patience(run.settings.timeout_seconds, run.settings.wait_seconds, stream.memory_seconds)
-        self._changes = waiting.settle_in_state(replies.outside_calls(calls), replies.well_formed(answers), patience)
+        calls, answers = replies.outside_calls(calls), replies.well_formed(answers)
+        self._changes = waiting.settle_in_state(calls, answers, patience, _slot_layout(run))
 
     def outcomes(self) -> DataFrame:
         """Every call's outcome as it is stored now."""
@@ -111,6 +112,18 @@ class CallSettler:
         run.stored(CALL_OUTCOMES).upsert(outcomes)
 
 
+def _slot_layout(run: Run) -> waiting.SlotLayout:
+    """The state and the log name slots by number, so the layout of the first start is noted beside the log and kept.
+
+    A log without that note has the default layout.
+    """
+    log = run.stored(TOPIC_LOG)
+    notes = Notes(log.path / "_layout")
+    if not notes.count and not log.exists():
+        notes.add(waiting.SlotLayout.suited_to(state_partitions(run.spark), bool(run.settings.poll_seconds))._asdict())
+    return waiting.SlotLayout(**notes.last)
+
+
 def stream_reply_timeout(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Pair a stream of calls with a stream of replies, turning calls without a timely reply into timeout errors.
 

@@ -180,6 +180,12 @@ class Stream:
         return seen.append(ids_of(rows))
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """Over how many partitions a query that starts afresh spreads its state."""
+    option = "spark.sql.shuffle.partitions"
+    return int(_open_state_options(spark).get(option) or spark.conf.get(option))
+
+
 def _in_micros(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("* EXCEPT (arrived_ts)", "unix_micros(arrived_ts) AS arrived")
 

@@ -1,26 +1,25 @@
 """Keyed state with timers: calls that wait for their replies, and alarms that ring by the clock.
 
-Calls and replies meet in *slots*. A slot is one shard of the topics during five minutes of their own timestamps, so the
+Calls and replies meet in *slots*. A slot is one shard of the topics during one period of their own timestamps, so the
 number of keys does not grow with the traffic, and even the busiest topic is spread over many of them.
 """
 
 from bisect import bisect_left
 from collections.abc import Iterator
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from docketry.functions.instants import MICROS_PER_SECOND, in_micros, period_number
+from docketry.functions.instants import SECONDS_PER_HOUR, in_micros, period_number
 
 SHARDS = 1024
 
 # A slot that gets more messages, as when a busy sender's clock is stuck, holds none and is settled from the log.
 SLOT_CAPACITY = 100_000
 
-_SLOT_MICROS = 300 * MICROS_PER_SECOND
 _CHANGES_AT_ONCE = 10_000
 
 _PLACE = "topic: string, micros: bigint, id: bigint"
@@ -42,7 +41,22 @@ class Patience(NamedTuple):
     memory: float
 
 
-def settle_in_state(calls: DataFrame, replies: DataFrame, patience: Patience) -> DataFrame:
+class SlotLayout(NamedTuple):
+    """Into how many shards the topics fall, and how many seconds a period lasts unless the timeout is longer."""
+
+    shards: int = SHARDS
+    seconds: int = 300
+
+    @classmethod
+    def suited_to(cls, n_partitions: int, is_polling: bool) -> Self:
+        """A slot's trip through Python costs far more than a message's, so a period has one slot for each partition.
+
+        A polling job writes its newest slots again at every trigger, and keeps them short. A backlog has few batches.
+        """
+        return cls(n_partitions) if is_polling else cls(n_partitions, SECONDS_PER_HOUR)
+
+
+def settle_in_state(calls: DataFrame, replies: DataFrame, patience: Patience, layout: SlotLayout) -> DataFrame:
     """Pair a stream of calls with a stream of well-formed replies. Gives changes of three values of ``kind``.
 
     An ``outcome`` tells, for the call with this ``id``, its ``n_replies``, the winner's ``message_id`` and
@@ -50,14 +64,14 @@ def settle_in_state(calls: DataFrame, replies: DataFrame, patience: Patience) ->
     ``message`` is an arrival, for the log: a reply if it has a ``reply_text``, else a call. ``crowded`` names a slot
     whose calls must be settled from the log.
     """
-    timeout = in_micros(patience.timeout)
+    timeout, shards = in_micros(patience.timeout), layout.shards
 
     def slotted(messages: DataFrame, number: str, time: str, text: str, reach: int) -> DataFrame:
-        micros, width = F.unix_micros(time), max(timeout, _SLOT_MICROS)
+        micros, width = F.unix_micros(time), max(timeout, in_micros(layout.seconds))
         periods = F.sequence(period_number(micros - reach, width), period_number(micros, width))
         message = f"struct(topic, unix_micros({time}) AS micros, {number} AS id, {text} AS reply_text, arrived)"
         placed = messages.dropna(subset=["topic", number, time]).withColumn("period", F.explode(periods))
-        return placed.selectExpr(f"period * {SHARDS} + pmod(hash(topic), {SHARDS}) AS slot", f"{message} AS message")
+        return placed.selectExpr(f"period * {shards} + pmod(hash(topic), {shards}) AS slot", f"{message} AS message")
 
     messages = slotted(calls, "call_id", "sent_ts", "string(NULL)", 0)
     messages = messages.union(slotted(replies, "message_id", "published_ts", "reply_text", timeout))
