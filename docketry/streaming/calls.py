@@ -36,12 +36,17 @@ from docketry.schemas import (
 )
 from docketry.settings import WEIGHT_EXTRACTOR, Settings
 from docketry.sinks.ranges import stretches
+from docketry.sinks.tables import StoredTable
 from docketry.storage import Notes, materialize
 from docketry.streaming import arrivals, waiting
 from docketry.streaming.runner import Stream, state_partitions
 
 _TASK = ["doc_id", "task_id"]
 
+# What the merged ``fields`` of a task say of its calls.
+_WAITS = f"array_contains(fields.error_type, '{STILL_WAITING}')"
+_TIMED_OUT = f"exists(fields, f -> isnotnull(f.topic) AND isnull(f.message_id) AND f.error_type = '{TIMEOUT_ERROR}')"
+
 
 def stream_extract_total_weight(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Serve the weight extractor on a stream of calls, storing exactly one reply for each valid call."""
@@ -163,7 +168,8 @@ def stream_merge_outside_replies(spark: SparkSession, data_dir: str, settings: S
         lambda: stages.load_extractors(run),
         lambda: OcrRows(run),
     )
-    alarms = waiting.alarms(arriving.where("reason IS NULL").select(*_TASK), run.settings.wait_seconds)
+    may_call = F.exists(F.map_values("field_map"), lambda extractor: ~extractor.isin(extractors.names))
+    alarms = waiting.alarms(arriving.where(F.isnull("reason") & may_call).select(*_TASK), run.settings.wait_seconds)
 
     def handle(run: Run, messages: DataFrame) -> None:
         tasks, answers = messages.where("task_id IS NOT NULL"), messages.where("message_id IS NOT NULL")
@@ -177,34 +183,47 @@ def stream_merge_outside_replies(spark: SparkSession, data_dir: str, settings: S
             lambda: run.quarantine(TASK_REQUESTS, tasks, may_recur=True),
         )
         rung = messages.where("alarm IS NOT NULL").select("alarm.*")
-        overdue = materialize(_waiting_tasks(merged.read_for(rung)).join(rung, _TASK, "left_semi"))
-        answered = queue.read_for(answers).select("doc_id")
-        touched = answered.union(fields.select("doc_id")).union(overdue.select("doc_id"))
-        _merge_again(run, materialize(touched.distinct()), overdue)
+        touched = queue.read_for(answers).select("doc_id").union(fields.select("doc_id"))
+        _merge_again(run, materialize(_due_documents(merged, touched, rung)))
 
     messages = arriving.unionByName(answers, allowMissingColumns=True).unionByName(alarms, allowMissingColumns=True)
     stream.process(messages, handle, has_timers=True)
     if not run.settings.poll_seconds:
-        overdue = materialize(_waiting_tasks(merged.read()))
-        _merge_again(run, overdue, overdue)
+        _merge_again(run, materialize(_waiting_tasks(merged.read()).withColumnRenamed("task_id", "closed_task")))
     field, *outcome = MERGED_FIELD
     return merged.read().select(*_TASK, F.inline("fields")).select("doc_id", field, "task_id", *outcome)
 
 
 def _waiting_tasks(merged: DataFrame) -> DataFrame:
-    return merged.where(F.array_contains("fields.error_type", STILL_WAITING)).select(*_TASK)
+    return merged.where(_WAITS).select(*_TASK)
+
+
+def _due_documents(merged: StoredTable, touched: DataFrame, rung: DataFrame) -> DataFrame:
+    """The documents that are touched, or whose waiting task has rung, from one lookup in the merged fields.
+
+    ``closed_task`` names the stored task if its calls may wait no more. A timeout never waits again.
+    """
+    named = touched.selectExpr("doc_id", "true AS is_touched").union(rung.selectExpr("doc_id", "false"))
+    named = materialize(named.groupBy("doc_id").agg(F.bool_or("is_touched").alias("is_touched")))
+    before = merged.read_for(named).selectExpr(*_TASK, f"{_WAITS} AS waits", f"{_TIMED_OUT} AS timed_out")
+    closed = (
+        before.where("waits OR timed_out")
+        .join(rung.distinct().withColumn("has_rung", F.lit(True)), _TASK, "left")
+        .where("has_rung OR timed_out")
+        .selectExpr("doc_id", "task_id AS closed_task", "waits AND has_rung AS is_overdue")
+    )
+    return named.join(closed, "doc_id", "left").where("is_touched OR is_overdue").select("doc_id", "closed_task")
 
 
-def _merge_again(run: Run, documents: DataFrame, overdue: DataFrame) -> None:
-    """Settle the calls of these documents' newest tasks, and store their results. A timeout never waits again."""
+def _merge_again(run: Run, documents: DataFrame) -> None:
+    """Settle the calls of these documents' newest tasks, and store their results. A ``closed_task`` waits no more."""
     timeout, table = run.settings.timeout_seconds, run.stored(MERGED_FIELDS)
-    timed_out = f"exists(fields, f -> isnotnull(f.topic) AND isnull(f.message_id) AND f.error_type = '{TIMEOUT_ERROR}')"
-    before, tasks = run.together(lambda: table.read_for(documents), lambda: run.stored(EXTRACTIONS).read_for(documents))
-    closed = before.where(timed_out).select(*_TASK).union(overdue).distinct().withColumn("is_closed", F.lit(True))
-    fields = materialize(tasks.join(closed, _TASK, "left").selectExpr("* EXCEPT (fields)", "inline(fields)"))
-    calls = replies.calls_of(fields).select("topic", F.unix_micros("sent_ts").alias("micros"))
+    tasks = run.stored(EXTRACTIONS).read_for(documents).join(documents.dropna(subset="closed_task"), "doc_id", "left")
+    fields = materialize(tasks.selectExpr("* EXCEPT (fields)", "inline(fields)"))
+    calls = materialize(replies.calls_of(fields).select("topic", F.unix_micros("sent_ts").alias("micros")))
     answers = narrowed(run.stored(REPLY_LOG).read(stretches(calls, "micros", in_micros(timeout))), calls, "topic")
-    merged = materialize(replies.merge_replies(fields, answers, timeout, may_wait=F.isnull("is_closed")))
+    may_wait = F.expr("task_id IS DISTINCT FROM closed_task")
+    merged = materialize(replies.merge_replies(fields, answers, timeout, may_wait))
     # Results come first: a job that is stopped between the two writes still finds these documents waiting.
     stages.store_changed_results(run, merged)
     table.upsert(_by_task(merged, MERGED_FIELD))
